@@ -1,7 +1,7 @@
 """Wall-clock times, converted and printed alike under every session time zone.
 
 ``date_format``, ``unix_millis`` and casts to ``timestamp`` pass through the session's zone and
-shift times that fall in a daylight-saving gap, so none of them is used on a time of day here.
+shift times that fall in a daylight-saving gap, so none of them is used here.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import let
+from visitlore.functions.text import fill
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 
@@ -17,6 +18,9 @@ _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
 FIRST_MILLI = -62_135_596_800_000
 LAST_MILLI = 253_402_300_799_999
 
+_LONG_FORM = "{month} {day}, {year} at {hour}:{minute} {half}"
+_MONTHS = "January February March April May June July August September October November December"
+
 _DATE_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
 
 
@@ -34,15 +38,20 @@ def to_epoch_millis(time: Column) -> Column:
 def long_form(time: Column) -> Column:
     """A wall-clock time as text like ``March 05, 2024 at 09:05 AM``."""
 
+    def padded(number: Column, digits: int = 2) -> Column:
+        return F.lpad(number.cast("string"), digits, "0")
+
     def spelled_out(value: Column) -> Column:
         hour = F.hour(value)
-        return F.concat(
-            F.date_format(F.to_date(value), "MMMM dd, yyyy 'at '"),
-            F.lpad(((hour + 11) % 12 + 1).cast("string"), 2, "0"),
-            F.lit(":"),
-            F.lpad(F.minute(value).cast("string"), 2, "0"),
-            F.when(hour < 12, " AM").otherwise(" PM"),
-        )
+        parts = {
+            "month": F.element_at(F.split(F.lit(_MONTHS), " "), F.month(value)),
+            "day": padded(F.day(value)),
+            "year": padded(F.year(value), 4),
+            "hour": padded((hour + 11) % 12 + 1),
+            "minute": padded(F.minute(value)),
+            "half": F.when(hour < 12, "AM").otherwise("PM"),
+        }
+        return fill(_LONG_FORM, parts)
 
     return let(time, spelled_out)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -30,6 +32,19 @@ def has_direction(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     return is_usable(column, width) & not_zero
 
 
+def usable_rows(
+    vectors: pa.Array | pa.ChunkedArray, width: int = EMBEDDING_WIDTH
+) -> tuple[np.ndarray, np.ndarray]:
+    """``is_usable`` for a batch that is already in a task: a mask, and those vectors as a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    usable = vectors.value_lengths().fill_null(0).to_numpy() == width
+    whole = vectors if usable.all() else vectors.filter(usable)
+    matrix = whole.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+    usable[usable.copy()] = finite = np.isfinite(matrix).all(axis=1)
+    return usable, matrix if finite.all() else matrix[finite]
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow batch of equally wide vectors as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -66,27 +81,27 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, lengths[:, None], out=np.empty_like(matrix), casting="same_kind")
 
 
-def inner_product(left: Column | str, right: Column | str) -> Column:
-    """The inner product of two columns of usable vectors; null where either is null."""
-    return _paired(row_products, left, right)
+def inner_product(left: str, right: str, width: int = EMBEDDING_WIDTH) -> Column:
+    """The inner product of two columns; null unless both vectors are usable."""
+    return _paired(row_products, width)(left, right)
 
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine of two columns of vectors that have a direction; null where either is null."""
+def cosine(left: str, right: str, width: int = EMBEDDING_WIDTH) -> Column:
+    """The cosine of two columns; null unless both vectors have a direction."""
 
     def cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return row_products(a, b) / (np.sqrt(row_products(a, a)) * np.sqrt(row_products(b, b)))
+        with np.errstate(invalid="ignore"):
+            return row_products(a, b) / (np.sqrt(row_products(a, a)) * np.sqrt(row_products(b, b)))
 
-    return _paired(cosines, left, right)
+    return _paired(cosines, width)(left, right)
 
 
-def _paired(measure, left: Column | str, right: Column | str) -> Column:
+def _paired(measure: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int):
     @F.arrow_udf("double")
-    def paired(a: pa.Array, b: pa.Array) -> pa.Array:
-        present = np.asarray(a.is_valid()) & np.asarray(b.is_valid())
-        values = np.zeros(len(a))
-        if present.any():
-            values[present] = measure(to_matrix(a.filter(present)), to_matrix(b.filter(present)))
-        return pa.array(values, mask=~present)
-
-    return paired(left, right)
+    def paired(left: pa.Array, right: pa.Array) -> pa.Array:
+        (in_a, a), (in_b, b) = usable_rows(left, width), usable_rows(right, width)
+        values = np.full(len(left), np.nan)
+        values[in_a & in_b] = measure(a[in_b[in_a]], b[in_a[in_b]])
+        return pa.array(values, mask=np.isnan(values))
+
+    return paired

@@ -102,7 +102,7 @@ class ApproximateIndex:
         """The probing that finds the target share of a sample's exact hits; none if it has none."""
         sample = prompts.orderBy(seeded_hash(0, "calibration", "prompt_id"))
         sample = materialize(sample.limit(CALIBRATION_PROMPTS), "calibration")
-        exact = nearest(sample, self.entries.read(), selection, ["cell"], False, self.width)
+        exact = nearest(sample, self.entries.read(), selection, columns=["cell"], ranked=False, width=self.width)
         # At most one row per sampled prompt and cell.
         found = exact.groupBy("prompt_id", "cell").count().toArrow().to_pandas()
         if found.empty:

@@ -7,18 +7,21 @@ on how Spark cut the blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from visitlore.functions.vectors import row_lengths, row_products, to_matrix
+from visitlore.functions.vectors import row_lengths, row_products
 
 INNER_PRODUCT = "inner_product"
 L2 = "l2"
 
+# Gives a mask of a table's usable rows, and their vectors as a single-precision matrix.
+ReadVectors = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
 _PRODUCT_CELLS = 1 << 21
 _PAIRS_PER_OUTPUT = 1 << 18
 _PAIRS_PER_RESCORE = 256
@@ -46,13 +49,13 @@ class Selection:
 
 
 class Block:
-    """Rows of one side, from Arrow columns: an id, ``embedding`` and ``scopes``."""
+    """The usable rows of one side, from Arrow columns: an id, ``scopes``, and what ``vectors`` reads."""
 
-    def __init__(self, rows: pa.Table, id_column: str):
-        self.ids = rows[id_column].combine_chunks()
-        self.vectors = to_matrix(rows["embedding"])
+    def __init__(self, rows: pa.Table, id_column: str, vectors: ReadVectors):
+        usable, self.vectors = vectors(rows)
         self.lengths = row_lengths(self.vectors)
-        scopes = rows["scopes"].combine_chunks()
+        self.ids = rows[id_column].filter(usable).combine_chunks()
+        scopes = rows["scopes"].filter(usable).combine_chunks()
         self.scopes = scopes.flatten()
         self.scope_owners = np.repeat(np.arange(len(scopes)), scopes.value_lengths())
 
@@ -64,8 +67,16 @@ class Block:
         return np.split(self.scope_owners[order], starts)[1:]
 
 
-def block_hits(prompts: Block, entries: Block, selection: Selection) -> Iterator[pa.RecordBatch]:
-    """The hits among the pairs of the two blocks that share a scope."""
+def block_hits(
+    prompts: Block, rows: pa.Table, vectors: ReadVectors, selection: Selection
+) -> Iterator[pa.RecordBatch]:
+    """The prompts' hits among the entries in ``rows`` that they share a scope with."""
+    scopes = rows["scopes"].combine_chunks()
+    asked_for = pc.list_parent_indices(scopes).filter(pc.is_in(scopes.flatten(), prompts.scopes))
+    if not len(asked_for):
+        return
+    asked_for = asked_for.unique()
+    entries = Block(rows if len(asked_for) == len(rows) else rows.take(asked_for), "record_id", vectors)
     id_order = pc.rank(entries.ids).to_numpy()
     for prompt_rows, entry_rows in _in_batches(_shortlists(prompts, entries, id_order, selection)):
         pairs = np.unique(prompt_rows * len(id_order) + entry_rows)

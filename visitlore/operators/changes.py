@@ -16,8 +16,9 @@ from visitlore.functions.json_values import (
     string_member,
 )
 from visitlore.functions.times import from_epoch_millis, to_epoch_millis
-from visitlore.operators.merge import latest
+from visitlore.operators.merge import latest, overlay
 from visitlore.schemas import DATABASE, SCHEDULING, TOPIC_PREFIX, struct_of, topic_of
+from visitlore.sources.tables import Tables
 
 # How an image carries the types that JSON lacks: the type on the wire, and the way back.
 _WIRE_TYPES = {
@@ -119,6 +120,16 @@ def row_changes(messages: DataFrame, tables: Sequence[str]) -> DataFrame:
     return latest(changes.select("topic", *typed, "seq", "deleted"), ["topic", "id"])
 
 
+def of_table(changes: DataFrame, table: str) -> DataFrame:
+    """Those of the ``row_changes`` that belong to one table."""
+    return changes.where(f"topic = '{topic_of(table)}'")
+
+
+def changed_tables(snapshot: Tables, changes: DataFrame) -> Tables:
+    """The tables after their ``row_changes``."""
+    return {name: overlay(rows, of_table(changes, name), ["id"]) for name, rows in snapshot.items()}
+
+
 def enrolment_changes(messages: DataFrame) -> DataFrame:
     """Changes to ``study_subject``, which has no key, as ``copies`` of a row gained or lost.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.binding import with_column_once
 from visitlore.functions.text import words
+from visitlore.operators.balance import spread
 
 KEYWORD_FIELDS = ("study_name", "visit_template")
 
@@ -33,7 +34,7 @@ def mentions(texts: DataFrame, key: Sequence[str], text: str, known: DataFrame)
     phrases, is a word sequence looked up. So texts and phrases of any length are matched by
     equi-joins, and never one against the other.
     """
-    worded = texts.select(*key, words(text).alias("words"))
+    worded = spread(texts, key[0]).select(*key, words(text).alias("words"))
     openings = known.selectExpr(
         "substring_index(phrase, ' ', 1) AS word", "size(split(phrase, ' ')) AS length"
     ).distinct()

@@ -12,6 +12,7 @@ from visitlore.functions.identifiers import patient_identifiers
 from visitlore.functions.json_values import parse_object, string_member
 from visitlore.functions.vectors import is_usable
 from visitlore.operators import keywords
+from visitlore.operators.balance import join_each
 from visitlore.operators.blocks import Selection
 from visitlore.operators.similarity import nearest
 from visitlore.schemas import EMBEDDING_WIDTH
@@ -44,21 +45,20 @@ def valid_prompts(requests: DataFrame) -> DataFrame:
 
 def patient_matches(prompts: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries of the patients that each prompt names, and which identifier led to them."""
-    scoped = (
-        side.selectExpr(key, f"explode({scopes}) AS scope").where("scope != '*'")
-        for side, key, scopes in (
-            (prompts, "prompt_id", _PROMPT_SCOPES),
-            (entries, "record_id", _ENTRY_SCOPES),
-        )
+    held = entries.selectExpr(
+        "record_id", "metadata.patient_name", "metadata.patient_mrn", f"explode({_ENTRY_SCOPES}) scope"
     )
-    asked, held = scoped
+    asked = prompts.selectExpr("prompt_id", "names", "mrns", f"explode({_PROMPT_SCOPES}) AS scope")
     return (
-        asked.join(held, "scope")
-        .groupBy("prompt_id", "record_id")
-        .agg(
-            F.expr("bool_or(startswith(scope, 'name:')) AS by_name"),
-            F.expr("bool_or(startswith(scope, 'mrn:')) AS by_mrn"),
+        join_each(held.where("scope != '*'"), "record_id", {"scope": asked}, "inner")
+        .selectExpr(
+            "*",
+            "array_contains(names, patient_name) IS TRUE AS by_name",
+            "array_contains(mrns, patient_mrn) IS TRUE AS by_mrn",
         )
+        # A pair that matches both ways is kept where its name matched, so none is shuffled again.
+        .where("startswith(scope, 'name:') OR NOT by_name")
+        .select("prompt_id", "record_id", "by_name", "by_mrn")
     )
 
 

@@ -8,7 +8,7 @@ scopes. Rows whose vector is unusable take no part.
 Candidate pairs are never emitted as rows. Tasks multiply blocks of vectors and emit only their
 hits, and the blocks meet in one of two ways:
 
-* Prompts that fit the session's broadcast limit go to the entries, which are only scanned.
+* Prompts that are measured to be small enough go to the entries, which are only scanned.
 * Otherwise both sides are shuffled into tiles of bounded size. Scopes are hashed to buckets, and a
   bucket that is large on either side, such as that of a hot patient, is cut into a grid of tiles.
 """
@@ -16,22 +16,31 @@ hits, and the blocks meet in one of two ways:
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import is_usable
+from visitlore.functions.vectors import usable_rows
+from visitlore.operators.balance import broadcast_limit
 from visitlore.operators.blocks import Block, Selection, block_hits
+from visitlore.operators.encoders import Encoder
 from visitlore.operators.ordering import with_total_before
 from visitlore.schemas import EMBEDDING_WIDTH
 
 # Rows per side of a tile. Larger tiles shuffle fewer copies; the largest holds 100 MB of vectors.
 TILE_SIDE = (1_024, 32_768)
 
+# The session's broadcast limit is meant for compressed files, and prompts are measured as raw
+# vectors, so they may be this many times as large, but never larger than one side of a tile.
+_PROMPT_BROADCAST_FACTOR = 5
+_MAX_PROMPT_BROADCAST = 50 << 20
+_HIT_BYTES = 64
+
 _ROWS_PER_BUCKET = 2_048
 _MAX_BUCKETS = 1 << 20
 _MAX_TASKS = 1 << 17
@@ -42,26 +51,31 @@ def nearest(
     prompts: DataFrame,
     entries: DataFrame,
     selection: Selection,
+    *,
     columns: Sequence[str] = (),
     ranked: bool = True,
     width: int = EMBEDDING_WIDTH,
+    encoder: Encoder | None = None,
     tile_side: tuple[int, int] = TILE_SIDE,
 ) -> DataFrame:
     """Each prompt's hits: ``prompt_id``, ``record_id``, ``rank``, ``score`` and entry ``columns``.
 
     Ranks run from 1 by descending score, ties by ascending ``record_id``. Without ``ranked``, a
-    search that has no ``k`` leaves them out and saves sorting its hits.
+    search that has no ``k`` leaves them out and saves sorting its hits. With an ``encoder``,
+    entries need no vectors: each task embeds the ``document`` of those that it has prompts for.
     """
-    asking = _side(prompts, "prompt_id").where(is_usable("embedding", width))
-    offered = _side(entries, "record_id")
+    search = _Search(selection, encoder.width if encoder else width, encoder)
+    asking = _side(prompts, "prompt_id", "embedding")
+    asking = asking.where(f"size(embedding) = {search.width}")
+    offered = _side(entries, "record_id", "document" if encoder else "embedding")
     n_prompts, scope_bytes = asking.selectExpr(
         "count(*)", "coalesce(sum(octet_length(CAST(scopes AS string))), 0)"
     ).first()
-    few = n_prompts * (4 * width + 8) + scope_bytes <= broadcast_limit(prompts.sparkSession)
-    if few:
-        hits = _scan_with_prompts(asking, offered, selection, width)
+    limit = _PROMPT_BROADCAST_FACTOR * broadcast_limit(prompts.sparkSession)
+    if n_prompts * (4 * search.width + 8) + scope_bytes <= min(limit, _MAX_PROMPT_BROADCAST):
+        hits = _scan_with_prompts(asking, offered, search)
     else:
-        hits = _meet_in_tiles(asking, offered, selection, width, n_prompts, tile_side)
+        hits = _meet_in_tiles(asking, offered, search, n_prompts, tile_side)
 
     # A pair that shares two scopes may have been found in two tiles, with the very same score.
     best_first = [F.desc("score"), "record_id"]
@@ -76,51 +90,57 @@ def nearest(
 
     listed = [name for name in ("prompt_id", "record_id", "rank", "score") if name in hits.columns]
     if columns:
-        # A few prompts' top hits are smaller than their vectors, which were just broadcast.
-        bounded = few and selection.k and selection.k <= width // 16
+        few = selection.k and n_prompts * selection.k * _HIT_BYTES <= broadcast_limit(hits.sparkSession)
         hits = entries.select("record_id", *columns).join(
-            F.broadcast(hits) if bounded else hits, "record_id"
+            F.broadcast(hits) if few else hits, "record_id"
         )
     return hits.select(*listed, *columns)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session lets a join broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** (" kmgtp".index(unit or " "))
+@dataclass(frozen=True)
+class _Search:
+    """What the tasks of one search run."""
+
+    selection: Selection
+    width: int
+    encoder: Encoder | None
+
+    def hits(self, prompts: pa.Table, entries: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+        def stored(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            return usable_rows(rows["embedding"], self.width)
+
+        def embedded(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            texts = rows["document"].combine_chunks().fill_null("")
+            return np.ones(len(texts), dtype=bool), encode(texts).astype(np.float32, copy=False)
 
+        encode = self.encoder.load() if self.encoder else None
+        asking = Block(prompts, "prompt_id", stored)
+        for rows in entries:
+            yield from block_hits(asking, rows, embedded if encode else stored, self.selection)
 
-def _side(rows: DataFrame, id_column: str) -> DataFrame:
+
+def _side(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     scopes = "scopes" if "scopes" in rows.columns else "array(0) AS scopes"
-    return rows.selectExpr(id_column, "embedding", scopes)
+    return rows.selectExpr(id_column, content, scopes)
 
 
 def _hit_schema(prompts: DataFrame, entries: DataFrame) -> str:
     return f"prompt_id {prompts.dtypes[0][1]}, record_id {entries.dtypes[0][1]}, score double"
 
 
-def _scan_with_prompts(
-    prompts: DataFrame, entries: DataFrame, selection: Selection, width: int
-) -> DataFrame:
-    table = prompts.toArrow()
-    shared = prompts.sparkSession.sparkContext.broadcast(table)
+def _scan_with_prompts(prompts: DataFrame, entries: DataFrame, search: _Search) -> DataFrame:
+    shared = prompts.sparkSession.sparkContext.broadcast(prompts.toArrow())
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        asking = None
-        for batch in filter(len, batches):
-            asking = asking or Block(shared.value, "prompt_id")
-            yield from block_hits(asking, Block(pa.table(batch), "record_id"), selection)
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search.hits(shared.value, map(pa.table, batches))
 
-    wanted = is_usable("embedding", width) if table.num_rows else F.lit(False)
-    return entries.where(wanted).mapInArrow(search, _hit_schema(prompts, entries))
+    return entries.mapInArrow(search_partition, _hit_schema(prompts, entries))
 
 
 def _meet_in_tiles(
     prompts: DataFrame,
     entries: DataFrame,
-    selection: Selection,
-    width: int,
+    search: _Search,
     n_prompts: int,
     tile_side: tuple[int, int],
 ) -> DataFrame:
@@ -147,22 +167,19 @@ def _meet_in_tiles(
         transform(sequence(0L, down - 1), i -> first_tile + i * across + pmod(salt, across)))"""
     n_tasks = min(_MAX_TASKS, max(1, n_tiles))
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        asking = tile.filter(tile["prompt_id"].is_valid())
-        offered = tile.filter(tile["prompt_id"].is_null())
-        if asking.num_rows and offered.num_rows:
-            yield from block_hits(Block(asking, "prompt_id"), Block(offered, "record_id"), selection)
+        asking, offered = (tile.filter(side(tile["prompt_id"])) for side in (pc.is_valid, pc.is_null))
+        return search.hits(asking, [offered])
 
     return (
-        rows.where(is_usable("embedding", width))
-        .join(F.broadcast(spark.createDataFrame(grids)), "bucket")
+        rows.join(F.broadcast(spark.createDataFrame(grids)), "bucket")
         .withColumn("salt", F.xxhash64("prompt_id", "record_id"))
-        .selectExpr("prompt_id", "record_id", "embedding", "scopes", f"explode({tiles}) AS tile")
+        .selectExpr(*sorted({*prompts.columns, *entries.columns}), f"explode({tiles}) AS tile")
         .withColumn("task", F.expr(f"CAST(tile % {n_tasks} AS int)"))
         .repartitionById(n_tasks, "task")
         .groupBy("task", "tile")
-        .applyInArrow(search, _hit_schema(prompts, entries))
+        .applyInArrow(search_tile, _hit_schema(prompts, entries))
     )
 
 

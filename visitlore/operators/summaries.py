@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitlore.operators.balance import join_each
 from visitlore.sources.tables import Tables
 
 # Visit links that a summary shows by name, and the column that shows each. The tables that grow
@@ -25,28 +26,19 @@ NAMED_LINKS = {
 }
 
 
-def with_link_names(visits: DataFrame, tables: Tables) -> DataFrame:
-    """Visits with their links to the given tables replaced by names; null if a link dangles."""
-    for link, shown_as in NAMED_LINKS.items():
-        if link in tables:
-            names = tables[link].selectExpr("id AS _link", f"name AS {shown_as}")
-            visits = visits.withColumnRenamed(link, "_link").join(names, "_link", "left")
-            visits = visits.drop("_link")
-    return visits
+def with_lookups(visits: DataFrame, tables: Tables) -> DataFrame:
+    """Visits with what their links lead to in those tables that are given; null if one dangles."""
+    named = [link for link in NAMED_LINKS if link in tables]
+    lookups = {link: tables[link].selectExpr(f"id AS {link}", f"name AS _{link}") for link in named}
+    if "subject" in tables:
+        lookups = {"subject_mrn": _patients(tables), **lookups}
+    joined = join_each(visits, "id", lookups).drop(*named)
+    return joined.withColumnsRenamed({f"_{link}": NAMED_LINKS[link] for link in named})
 
 
 def appointment_summary(tables: Tables) -> DataFrame:
     """One row per visit with its patient, record number, study and codes looked up."""
-    subjects = tables["subject"].selectExpr(
-        "id AS patient_id", "concat(first_name, ' ', last_name) AS patient_name"
-    )
-    patients = (
-        tables["subject_mrn"]
-        .join(subjects, F.expr("subject = patient_id"), "left")
-        .selectExpr("id AS subject_mrn", "patient_id", "patient_name", "mrn AS patient_mrn")
-    )
-    visits = tables["booked_visit"].join(patients, "subject_mrn", "left")
-    return with_link_names(visits, tables).selectExpr(
+    return with_lookups(tables["booked_visit"], tables).selectExpr(
         "id AS appointment_id", *list(APPOINTMENT.columns)[1:]
     )
 
@@ -142,8 +134,7 @@ def approx_visit_summary(tables: Tables, sketch_bits: int = 13) -> DataFrame:
     """
     sketch = F.hll_sketch_agg("subject", sketch_bits)
     per_study = (
-        tables["booked_visit"]
-        .join(_patient_links(tables), "subject_mrn", "left")
+        join_each(tables["booked_visit"], "id", {"subject_mrn": _patient_links(tables)})
         .groupBy("visit_template", "study")
         .agg(F.count("*").alias("bookings"), F.hll_sketch_estimate(sketch).alias("subjects"))
     )
@@ -190,6 +181,16 @@ def _rolled_up() -> list[Column]:
     ]
 
 
+def _patients(tables: Tables) -> DataFrame:
+    """Record numbers with their patient. Joining these first saves a shuffle of the visits."""
+    subjects = tables["subject"].selectExpr(
+        "id AS subject", "id AS patient_id", "concat(first_name, ' ', last_name) AS patient_name"
+    )
+    return join_each(tables["subject_mrn"], "id", {"subject": subjects}).selectExpr(
+        "id AS subject_mrn", "patient_id", "patient_name", "mrn AS patient_mrn"
+    )
+
+
 def _patient_links(tables: Tables) -> DataFrame:
     return tables["subject_mrn"].selectExpr("id AS subject_mrn", "subject")
 

@@ -27,7 +27,7 @@ def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = grading.annotated_questions(
         read_requests(spark, data_dir), read_table(spark, data_dir, "study")
     )
-    return grading.with_true_counts(questions, read_entries(spark, data_dir))
+    return grading.with_true_counts(questions, read_table(spark, data_dir, "vector_entry"))
 
 
 def cosine_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +107,9 @@ def answer_text_grading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each recorded answer to an annotated question by the appointments it describes."""
     requests, studies = read_requests(spark, data_dir), read_table(spark, data_dir, "study")
     questions = grading.annotated_questions(requests, studies)
-    replies = read_table(spark, data_dir, "model_reply", spread=True).join(questions, "prompt_id")
-    assembled = answers.assemble_replies(replies).select(
-        "reply_id", "prompt_id", "wanted", "failed", "answer"
-    )
-    return grading.grade_answers(materialize(assembled, "answers"), read_entries(spark, data_dir))
+    assembled = answers.assemble_replies(read_table(spark, data_dir, "model_reply", spread=True))
+    asked = assembled.select("reply_id", "prompt_id", "failed", "answer").join(questions, "prompt_id")
+    return grading.grade_answers(materialize(asked, "answers"), read_entries(spark, data_dir))
 
 
 def _scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

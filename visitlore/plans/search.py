@@ -32,7 +32,7 @@ def read_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vector_entry")
+    return read_table(spark, data_dir, "vector_entry", spread=True)
 
 
 def prompt_validate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def metadata_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the study and visit template names that each prompt mentions."""
     prompts = retrieval.with_prompt(read_requests(spark, data_dir))
-    return keywords.keyword_matches(prompts, read_entries(spark, data_dir))
+    return keywords.keyword_matches(prompts, read_table(spark, data_dir, "vector_entry"))
 
 
 def topk_inner_product(spark: SparkSession, data_dir: str, k: int = CONTEXT_SIZE) -> DataFrame:
@@ -134,13 +134,10 @@ def snapshot_question_search(
     prompts = read_prompts(spark, data_dir).select(
         "prompt_id", "names", "mrns", embed("prompt", encoder).alias("embedding")
     )
-    appointments = with_summary_document(read_appointments(spark, data_dir, spread=True)).select(
-        F.col("appointment_id").alias("record_id"),
-        "metadata",
-        embed("document", encoder).alias("embedding"),
-    )
+    rendered = with_summary_document(read_appointments(spark, data_dir, spread=True))
+    appointments = rendered.withColumn("record_id", F.col("appointment_id"))
     hits = retrieval.filtered_search(
-        materialize(prompts, "embedded-prompts"), appointments, Selection(k), width=encoder.width
+        materialize(prompts, "embedded-prompts"), appointments, Selection(k), encoder=encoder
     )
     return hits.selectExpr(
         "prompt_id", "rank", "record_id AS appointment_id", "round(score, 6) AS score"

@@ -1,7 +1,7 @@
 """The results of the summary jobs, in DuckDB SQL."""
 
 from visitlore.plans.loading_sql import changed_table, snapshot_table
-from visitlore.schemas import SCHEDULING
+from visitlore.schemas import RECORD, RECORD_TIMES, SCHEDULING, SUMMARY_TOPIC
 
 _SNAPSHOT = {name: snapshot_table(name) for name in SCHEDULING}
 _CHANGED = {name: changed_table(name) for name in SCHEDULING}
@@ -81,6 +81,27 @@ CURRENT_TEMPLATES = _TEMPLATES.format(**_CHANGED)
 CURRENT_RESOURCES = _RESOURCES.format(**_CHANGED)
 
 
+def _image(side: str) -> str:
+    fields = ", ".join(
+        f"'{name}', " + (f"epoch_ms({side}.{name})" if name in RECORD_TIMES else f"{side}.{name}")
+        for name in RECORD
+    )
+    return f"if({side}.appointment_id IS NULL, NULL, json_object({fields}))"
+
+
+APPOINTMENT_CHANGES = f"""
+SELECT appointment_id,
+       CASE WHEN earlier.appointment_id IS NULL THEN 'c'
+            WHEN later.appointment_id IS NULL THEN 'd' ELSE 'u' END AS op,
+       '{SUMMARY_TOPIC}' AS topic,
+       json_object('before', {_image("earlier")}, 'after', {_image("later")},
+                   'source', json_object('db', 'scheduler', 'table', 'appointment_summary'),
+                   'op', op)::VARCHAR AS value
+FROM ({APPOINTMENTS}) AS earlier FULL JOIN ({CURRENT_APPOINTMENTS}) AS later USING (appointment_id)
+WHERE earlier IS DISTINCT FROM later
+"""
+
+
 def _violations(name: str, rows: str, key: str) -> str:
     return f"""(
         WITH summary AS ({rows}), cells AS (

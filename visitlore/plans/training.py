@@ -11,7 +11,7 @@ from visitlore.operators import grading, metrics, pairs, prose, retrieval, tunin
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, has_vector
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.operators.pairs import DEFAULT_SEED, PAIR_COLUMNS, QUICK_RUN_ROWS
-from visitlore.operators.summaries import APPOINTMENT, with_link_names
+from visitlore.operators.summaries import APPOINTMENT, with_lookups
 from visitlore.plans.evaluation import read_questions
 from visitlore.plans.search import read_requests
 from visitlore.plans.summaries import read_appointments
@@ -40,7 +40,7 @@ def query_intent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive from each appointment's status, reason and study the query that it should answer."""
     sources = ["booked_visit", "study", "appointment_status", "appointment_status_reason"]
     tables = read_scheduling(spark, data_dir, sources)
-    visits = prose.with_intent(with_link_names(tables["booked_visit"], tables))
+    visits = prose.with_intent(with_lookups(tables["booked_visit"], tables))
     return visits.selectExpr("id AS appointment_id", "rule_number", "base_query")
 
 
@@ -111,11 +111,13 @@ def encoder_finetune(
 ) -> DataFrame:
     """Tune an adapter on the labelled pairs; store every evaluation and the best one's weights."""
     output_dir = output_dir or new_folder(spark, "tuning")
-    labelled = read_table(spark, data_dir, "training_pair").where(metrics.is_scorable())
-    split = pairs.with_split(labelled, seed)
-    checkpoints = tuning.fit_adapter(split.where("split = 'train'"), schedule=tuning.Schedule(seed=seed))
+    labelled = read_table(spark, data_dir, "training_pair").drop("query_text", "passage")
+    with tuning.sharded(labelled.where(metrics.is_scorable()), labelled.count()) as shards:
+        split = pairs.with_split(shards, seed)
+        train = split.where("split = 'train'")
+        checkpoints = tuning.fit_adapter(train, schedule=tuning.Schedule(seed=seed))
+        cosines = materialize(tuning.checkpoint_cosines(split, checkpoints), "cosines")
 
-    cosines = materialize(tuning.checkpoint_cosines(split, checkpoints), "cosines")
     evaluations = materialize(tuning.checkpoint_metrics(cosines, len(checkpoints)), "evaluations")
     best = tuning.best_evaluation(evaluations)
     save_matrix(spark, checkpoints[best], f"{output_dir}/adapter")
@@ -134,12 +136,14 @@ def summary_to_tuned_encoder(
     output_dir = output_dir or new_folder(spark, "tuning")
     saved, n_positive, n_negative = _export_pairs(_stored_examples(spark, data_dir), output_dir, seed)
     scorable = has_vector("query_text", encoder) & has_vector("passage", encoder)
-    dropped = materialize(saved.where(~scorable).select("pair_id"), "unscorable-pairs")
-    split = pairs.with_split(saved.join(dropped, "pair_id", "left_anti"), seed)
-
     vectors = tuning.PairVectors(encoder)
-    train, validation = split.where("split = 'train'"), split.where("split = 'validation'")
-    frozen, *_, tuned = tuning.fit_adapter(train, vectors, tuning.Schedule(seed=seed))
+    usable = saved.where(scorable).select("pair_id", *vectors.columns)
+    with tuning.sharded(usable, n_positive + n_negative) as shards:
+        split = pairs.with_split(shards, seed)
+        train, validation = split.where("split = 'train'"), split.where("split = 'validation'")
+        frozen, *_, tuned = tuning.fit_adapter(train, vectors, tuning.Schedule(seed=seed))
+        cosines = tuning.checkpoint_cosines(validation, [frozen, tuned], vectors)
+        cosines = materialize(cosines, "cosines")
     save_matrix(spark, tuned, f"{output_dir}/adapter")
 
     def outcome(evaluation: int, name: str):
@@ -153,7 +157,6 @@ def summary_to_tuned_encoder(
             metrics.pearson(among).alias("pearson"),
         )
 
-    cosines = tuning.checkpoint_cosines(validation, [frozen, tuned], vectors)
     outcomes = cosines.agg(F.array(outcome(0, "frozen"), outcome(1, "tuned")).alias("outcomes"))
     return outcomes.select(F.inline("outcomes"))
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from visitlore.operators.merge import merge_newer
 from visitlore.sources.files import Folder
+from visitlore.sources.workspace import PARQUET_OPTIONS
 
 _MARKER = "_COMMITTED"
 _PART_NAME = re.compile(r"v(\d+)-from(\d+)-(.+)")
@@ -136,7 +137,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, tag: str, first: int | None = None) -> None:
         number = 1 + max((part.number for part in self._listed()), default=0)
         name = f"v{number:010d}-from{number if first is None else first}-{tag}"
-        rows.write.parquet(f"{self.folder.path}/{name}")
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.folder.path}/{name}")
         self.folder.create_text(f"{name}/{_MARKER}", "")
         self._written_here.add(name)
         self._schema = self._schema or rows.schema

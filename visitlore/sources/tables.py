@@ -5,16 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from visitlore.operators import balance
 from visitlore.schemas import FILES, LOOKUP_KINDS, SCHEDULING, ddl
-from visitlore.sources.files import Folder
 
 Tables = dict[str, DataFrame]
 
-# Below this size per core, a Parquet table may have fewer row groups than there are cores.
-_SPLITTABLE_BYTES_PER_CORE = 32 << 20
-
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column, or holds it with another type."""
@@ -25,17 +21,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One table of the folder.
-
-    ``spread`` is for jobs that do much work per row: a table too small to be scanned by all cores
-    is dealt out to them. A large one is never shuffled for this.
-    """
+    """One table of the folder. Jobs that do much work per row ``spread`` it over all cores."""
     table = spark.read.schema(ddl(FILES[name])).parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if Folder(spark, data_dir).size(f"{name}.parquet") < cores * _SPLITTABLE_BYTES_PER_CORE:
-            return table.repartition(cores, next(iter(FILES[name])))
-    return table
+    return balance.spread(table, next(iter(FILES[name]))) if spread else table
 
 
 def read_scheduling(
@@ -51,7 +39,7 @@ def read_scheduling(
     if kinds := [name for name in names if name in LOOKUP_KINDS]:
         stacked = read_table(spark, data_dir, "lookup_name")
         for kind in kinds:
-            tables[kind] = stacked.where(F.col("kind") == kind).select("id", "name")
+            tables[kind] = stacked.where(f"kind = '{kind}'").drop("kind")
     return tables
 
 

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The numbers of a vector neither repeat nor get filtered on, and they are most of what is written.
+PARQUET_OPTIONS = {
+    "parquet.enable.dictionary#embedding.list.element": "false",
+    "parquet.column.statistics.enabled#embedding.list.element": "false",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -37,7 +43,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     The rows are computed once, outlive any executor, and have a true size for the planner.
     """
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.operators import answers, records
+from visitlore.operators.balance import spread
 from visitlore.operators.changes import on_topics
 from visitlore.schemas import SUMMARY_TOPIC
 from visitlore.sources.stored import StoredTable
@@ -19,12 +20,12 @@ def unseen(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
     The table is the only state, so there is no watermark to fall behind. Only its key column is
     read, and only from the row groups that overlap the batch's range of keys.
     """
+    batch = spread(batch, key)
     if table.exists():
         lowest, highest = batch.agg(F.min(key), F.max(key)).first()
         stored = table.read().select(key).where(F.col(key).between(lowest, highest))
         batch = batch.join(stored, key, "left_anti")
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.dropDuplicates([key]).repartition(cores, key)
+    return batch.dropDuplicates([key])
 
 
 class TopicLanding:
