@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import entry, rows_of, vector, write_data
 from visitlore.operators import encoders
+from visitlore.operators.models import LinearAdapter, TunedEncoder, WordVectors
 from visitlore.operators.onnx_encoder import TOKENIZER_FILE, OnnxEncoder
 from visitlore.plans import indexing
 from visitlore.sources.collection import VectorCollection
@@ -41,9 +42,15 @@ def test_hashing_matches_a_word_by_word_version(spark):
 
 def test_an_adapter_follows_the_base_encoder():
     weights = np.random.default_rng(0).standard_normal((384, 384))
-    adapted = encoders.AdaptedEncoder(encoders.DEFAULT_ENCODER, weights).load()(pa.array(["a b", ""]))
+    adapted = TunedEncoder(LinearAdapter(encoders.DEFAULT_ENCODER), weights).load()(pa.array(["a b", ""]))
     expected = weights @ hashed("a b")
-    np.testing.assert_allclose(adapted, [expected / np.linalg.norm(expected), np.zeros(384)])
+    np.testing.assert_allclose(adapted, [expected / np.linalg.norm(expected), np.zeros(384)], atol=1e-6)
+
+
+def test_word_vectors_start_as_the_hashing_encoder():
+    untuned = TunedEncoder(WordVectors(), WordVectors().initial_weights()).load()
+    np.testing.assert_allclose(untuned(pa.array(TEXTS)), list(map(hashed, TEXTS)), atol=1e-6)
+    assert not untuned(pa.array([""])).any()
 
 
 def test_a_model_reads_a_long_text_to_its_end(spark, tmp_path, monkeypatch):

@@ -2,11 +2,12 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import entry, request, rows_of, run_sql, vector, write_data
-from visitlore.operators import pairs, prose, tuning
+from visitlore.operators import models, pairs, prose, tuning
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.plans import evaluation, evaluation_sql, training, training_sql
 from visitlore.sources.stored import StoredTable
@@ -125,17 +126,16 @@ def test_every_epoch_has_its_own_order_and_a_short_last_batch(spark):
 
 def test_the_gradient_matches_finite_differences():
     chance = np.random.default_rng(0)
-    weights, queries, passages, direction = chance.standard_normal((4, 5, 5))
+    vectors, direction = chance.standard_normal((2, 10, 4))
     labels = np.array([1.0, 0.0, 1.0, 1.0, 0.0])
 
     def loss(at):
-        a, b = queries @ at.T, passages @ at.T
+        a, b = at[:5], at[5:]
         cosines = (a * b).sum(1) / np.linalg.norm(a, axis=1) / np.linalg.norm(b, axis=1)
-        return ((cosines - labels) ** 2).sum()
+        return ((cosines - labels) ** 2).mean()
 
-    slope = (loss(weights + 1e-6 * direction) - loss(weights - 1e-6 * direction)) / 2e-6
-    gradient = tuning.loss_gradient(weights, queries, passages, labels)
-    assert (gradient * direction).sum() == pytest.approx(slope, rel=1e-5)
+    slope = (loss(vectors + 1e-6 * direction) - loss(vectors - 1e-6 * direction)) / 2e-6
+    assert (models.loss_slopes(vectors, labels) * direction).sum() == pytest.approx(slope, rel=1e-5)
 
 
 def test_the_rate_warms_up_over_the_first_tenth():
@@ -150,7 +150,7 @@ def test_the_best_checkpoint_is_the_earliest_trained_one_of_highest_spearman(spa
 
 def test_tuning_lowers_the_held_out_loss_and_saves_the_best_weights(spark, sample_dir, tmp_path):
     graded = training.retune_and_reindex(spark, sample_dir, str(tmp_path))
-    evaluations = sorted(StoredTable(spark, str(tmp_path / "tuning_metrics")).read().collect())
+    evaluations = sorted(StoredTable(spark, str(tmp_path / "adapter_metrics")).read().collect())
     first, last, (best,) = evaluations[0], evaluations[6], [e for e in evaluations if e.is_best]
     assert [each.evaluation for each in evaluations] == list(range(7))
     assert first.n_val == (first.n_train + first.n_val) * 15 // 100
@@ -170,6 +170,20 @@ def test_tuning_lowers_the_held_out_loss_and_saves_the_best_weights(spark, sampl
         assert totals[1:4] == (grades.total(), grades["Correct"], grades["Partially Correct"])
 
 
+def test_tuning_all_weights_lowers_the_held_out_loss(spark, sample_dir, tmp_path):
+    evaluations = sorted(training.transformer_finetune(spark, sample_dir, str(tmp_path)).collect())
+    assert evaluations[6].val_loss < 0.9 * evaluations[0].val_loss
+
+    (best,) = [each for each in evaluations if each.is_best]
+    weights = load_matrix(spark, str(tmp_path / "encoder"))
+    encode = models.TunedEncoder(models.WordVectors(), weights).load()
+    labelled = pq.read_table(f"{sample_dir}/training_pair.parquet")
+    queries, passages = (encode(labelled[name].combine_chunks()) for name in models.TEXT_COLUMNS)
+    loss = np.mean(((queries * passages).sum(axis=1) - labelled["label"].to_numpy()) ** 2)
+    overall = np.average([best.train_loss, best.val_loss], weights=[best.n_train, best.n_val])
+    assert loss == pytest.approx(overall, rel=1e-5)
+
+
 def test_the_snapshot_yields_a_tuned_encoder(spark, tiny_dir, tmp_path):
     frozen, tuned = sorted(training.summary_to_tuned_encoder(spark, tiny_dir, str(tmp_path)).collect())
     assert frozen[1:4] == tuned[1:4]

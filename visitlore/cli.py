@@ -11,10 +11,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitlore.operators.encoders import DEFAULT_ENCODER, AdaptedEncoder, Encoder
+from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder
 from visitlore.operators.generators import Generator, HttpGenerator, extractive_generator
 from visitlore.operators.matrices import load_matrix
+from visitlore.operators.models import LinearAdapter, TunedEncoder, WordVectors
 from visitlore.operators.onnx_encoder import OnnxEncoder
+from visitlore.operators.transformer import Transformer
 from visitlore.plans import (
     answering,
     evaluation,
@@ -81,6 +83,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--result-dir", help="a new folder for the result, instead of a preview")
         if "encoder" in parameters:
             command.add_argument("--onnx-dir", help="an ONNX sentence encoder, instead of hashing")
+            command.add_argument("--pretrained", help="a sentence-transformers model, likewise")
+            command.add_argument("--tuned-dir", help="the weights that transformer_finetune saved")
             command.add_argument("--adapter-dir", help="a tuned adapter to put on the encoder")
         if "generator" in parameters:
             command.add_argument("--hosted-model", nargs=2, metavar=("URL", "NAME"))
@@ -91,9 +95,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _encoder(spark: SparkSession, options: argparse.Namespace) -> Encoder:
-    encoder = OnnxEncoder.distribute(spark, options.onnx_dir) if options.onnx_dir else DEFAULT_ENCODER
+    encoder = DEFAULT_ENCODER
+    if options.onnx_dir:
+        encoder = OnnxEncoder.distribute(spark, options.onnx_dir)
+    elif options.pretrained or options.tuned_dir:
+        model = Transformer(options.pretrained) if options.pretrained else WordVectors()
+        tuned = options.tuned_dir
+        encoder = TunedEncoder(model, load_matrix(spark, tuned) if tuned else model.initial_weights())
     if options.adapter_dir:
-        return AdaptedEncoder(encoder, load_matrix(spark, options.adapter_dir))
+        encoder = TunedEncoder(LinearAdapter(encoder), load_matrix(spark, options.adapter_dir))
     return encoder
 
 

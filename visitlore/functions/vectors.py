@@ -81,6 +81,15 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return np.divide(matrix, lengths[:, None], out=np.empty_like(matrix), casting="same_kind")
 
 
+def sums_by(groups: np.ndarray, matrix: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum of the rows of each group, the groups being numbered from 0."""
+    order = np.argsort(groups, kind="stable")
+    present, starts = np.unique(groups[order], return_index=True)
+    sums = np.zeros((n_groups, matrix.shape[1]), matrix.dtype)
+    sums[present] = np.add.reduceat(matrix[order], starts)
+    return sums
+
+
 def inner_product(left: str, right: str, width: int = EMBEDDING_WIDTH) -> Column:
     """The inner product of two columns; null unless both vectors are usable."""
     return _paired(row_products, width)(left, right)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import is_usable, to_matrix, unit_rows
+from visitlore.functions.vectors import is_usable, sums_by, to_matrix, unit_rows
 from visitlore.operators.blocks import Selection
 from visitlore.operators.matrices import load_matrix, save_matrix, sum_over_partitions
 from visitlore.operators.ordering import seeded_hash
@@ -209,9 +209,7 @@ def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
         for batch in batches:
             vectors = batch["embedding"]
             cells = _nearest_cells(vectors, centroids)
-            order = np.argsort(cells)
-            present, starts = np.unique(cells[order], return_index=True)
-            sums[present] += np.add.reduceat(_with_intercept(to_matrix(vectors))[order], starts)
+            sums += sums_by(cells, _with_intercept(to_matrix(vectors)), len(centroids))
         return sums
 
     return sum_over_partitions(sample, partial, centroids.shape)

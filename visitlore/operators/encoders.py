@@ -35,7 +35,7 @@ class HashingEncoder:
     """Signed feature hashing of words (Weinberger et al., 2009), scaled to length 1.
 
     It needs no weights, so search works offline, but it is lexical: only shared words make texts
-    alike. A word's MD5 gives its position (the first 32 bits) and its sign (the 36th bit).
+    alike.
     """
 
     width: int = EMBEDDING_WIDTH
@@ -44,50 +44,39 @@ class HashingEncoder:
         return self.encode
 
     def encode(self, texts: pa.Array) -> np.ndarray:
-        # Rendered records repeat most of their text, so each distinct chunk between spaces is
-        # lower-cased and split once per batch, and each distinct word is hashed once.
-        chunks = pc.ascii_split_whitespace(texts)
-        chunk_codes = chunks.flatten().dictionary_encode()
-        lowered = pa.array(map(str.lower, chunk_codes.dictionary.to_numpy(False)), pa.string())
-        chunk_words = pc.split_pattern_regex(lowered, f"[^{WORD_CHARACTERS}]+")
-        word_codes = chunk_words.flatten().dictionary_encode()
-        positions, signs = self._hash(word_codes.dictionary)
-
-        occurrences = pa.ListArray.from_arrays(chunk_words.offsets, word_codes.indices)
-        occurrences = occurrences.take(chunk_codes.indices)
-        words = occurrences.flatten().to_numpy()
-        rows = np.repeat(np.arange(len(texts)), chunks.value_lengths())
-        rows = np.repeat(rows, occurrences.value_lengths())
-        cells = rows * self.width + positions[words]
-        counts = np.bincount(cells, signs[words], len(texts) * self.width).astype(float, copy=False)
+        owners, hashes, signs = hashed_words(texts)
+        cells = owners * self.width + hashes % np.uint32(self.width)
+        counts = np.bincount(cells, signs, len(texts) * self.width).astype(float, copy=False)
         return unit_rows(counts.reshape(len(texts), self.width))
 
-    def _hash(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = words.cast(pa.binary()).to_numpy(False)
-        digests = b"".join([hashlib.md5(word, usedforsecurity=False).digest() for word in encoded])
-        quarters = np.frombuffer(digests, ">u4").reshape(-1, 4).astype(np.int64)
-        signs = 1.0 - 2.0 * (quarters[:, 1] >> 28 & 1)
-        # Splitting leaves an empty string where a chunk starts or ends with punctuation.
-        return quarters[:, 0] % self.width, signs * (pc.binary_length(words).to_numpy() > 0)
 
+DEFAULT_ENCODER = HashingEncoder()
 
-@dataclass(frozen=True, eq=False)
-class AdaptedEncoder:
-    """Another encoder followed by a tuned linear map, for documents and prompts alike."""
-
-    base: Encoder
-    weights: np.ndarray
-
-    @property
-    def width(self) -> int:
-        return len(self.weights)
 
-    def load(self) -> Encode:
-        encode = self.base.load()
-        return lambda texts: unit_rows(encode(texts) @ self.weights.T)
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word of the texts: the text's row, a 32-bit hash, and a sign of 1 or -1.
 
-
-DEFAULT_ENCODER = HashingEncoder()
+    The hash is the start of the word's MD5, and the sign its 36th bit. Some entries are no word and
+    have a sign of 0. Rendered records repeat most of their text, so each distinct chunk between
+    spaces is lower-cased and split once, and each distinct word is hashed once.
+    """
+    chunks = pc.ascii_split_whitespace(texts)
+    chunk_codes = chunks.flatten().dictionary_encode()
+    lowered = pa.array(list(map(str.lower, chunk_codes.dictionary.to_numpy(False))), pa.string())
+    chunk_words = pc.split_pattern_regex(lowered, f"[^{WORD_CHARACTERS}]+")
+    word_codes = chunk_words.flatten().dictionary_encode()
+
+    distinct = word_codes.dictionary.cast(pa.binary())
+    digests = [hashlib.md5(word, usedforsecurity=False).digest() for word in distinct.to_numpy(False)]
+    quarters = np.frombuffer(b"".join(digests), ">u4").reshape(-1, 4).astype(np.uint32)
+    signs = 1 - 2 * (quarters[:, 1] >> 28 & 1).astype(np.float32)
+    signs[pc.binary_length(distinct).to_numpy() == 0] = 0
+
+    occurrences = pa.ListArray.from_arrays(chunk_words.offsets, word_codes.indices)
+    occurrences = occurrences.take(chunk_codes.indices)
+    words = occurrences.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(texts)), chunks.value_lengths())
+    return np.repeat(owners, occurrences.value_lengths()), quarters[words, 0], signs[words]
 
 
 def embed(text: Column | str, encoder: Encoder = DEFAULT_ENCODER) -> Column:

@@ -1,0 +1,82 @@
+"""A pretrained transformer from the sentence-transformers package, to embed with or to tune.
+
+That package and PyTorch must be installed on every node, and are imported only on use.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from visitlore.operators.models import TEXT_COLUMNS, Learner
+from visitlore.schemas import EMBEDDING_WIDTH
+
+
+@dataclass(frozen=True)
+class Transformer:
+    """A model for ``tuning``. ``name`` is a model name or a path that every node can open."""
+
+    name: str
+    width: int = EMBEDDING_WIDTH
+    columns = TEXT_COLUMNS
+
+    def initial_weights(self) -> np.ndarray:
+        return _TorchLearner(self, None).weights
+
+    def load(self, weights: np.ndarray) -> Learner:
+        return _TorchLearner(self, weights)
+
+
+class _TorchLearner:
+    def __init__(self, model: Transformer, weights: np.ndarray | None):
+        try:
+            import torch
+            from sentence_transformers import SentenceTransformer
+        except ImportError as missing:
+            raise ImportError("Install visitlore[transformers] on every node") from missing
+        self._torch = torch
+        self._width = model.width
+        self._network = SentenceTransformer(model.name)
+        self._parameters = list(self._network.parameters())
+        if weights is not None:
+            flat = torch.tensor(weights.ravel(), dtype=torch.float32, device=self._network.device)
+            torch.nn.utils.vector_to_parameters(flat, self._parameters)
+        self._optimizer = torch.optim.AdamW(self._parameters)
+
+    @property
+    def weights(self) -> np.ndarray:
+        flat = self._torch.nn.utils.parameters_to_vector(self._parameters).detach().cpu().numpy()
+        return np.pad(flat, (0, -len(flat) % self._width)).reshape(-1, self._width)
+
+    def embed(self, inputs: pa.Array) -> np.ndarray:
+        self._network.eval()
+        with self._torch.no_grad():
+            parts = [self._vectors(inputs[start : start + 64]) for start in range(0, len(inputs), 64)]
+        return self._torch.cat(parts).cpu().numpy()
+
+    def step(self, queries: pa.Array, passages: pa.Array, labels: np.ndarray, rate: float) -> None:
+        self._network.train()
+        cosines = (self._vectors(queries) * self._vectors(passages)).sum(dim=1)
+        self._optimizer.zero_grad()
+        self._torch.nn.functional.mse_loss(cosines, cosines.new_tensor(labels)).backward()
+        self._torch.nn.utils.clip_grad_norm_(self._parameters, 1.0)
+        self._optimizer.param_groups[0]["lr"] = rate
+        self._optimizer.step()
+
+    def _vectors(self, texts: pa.Array):
+        """Unit vectors. A text longer than the model's window is pooled over several windows."""
+        windows = self._network.tokenizer(
+            texts.to_pylist(),
+            max_length=self._network.max_seq_length,
+            truncation=True,
+            return_overflowing_tokens=True,
+            padding=True,
+            return_tensors="pt",
+        ).to(self._network.device)
+        owners = windows.pop("overflow_to_sample_mapping")
+        sizes = windows["attention_mask"].sum(dim=1, keepdim=True)
+        pooled = self._network(dict(windows))["sentence_embedding"] * sizes
+        sums = pooled.new_zeros((len(texts), self._width)).index_add(0, owners, pooled)
+        return self._torch.nn.functional.normalize(sums, dim=1)

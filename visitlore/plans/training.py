@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.operators import grading, metrics, pairs, prose, retrieval, tuning
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, has_vector
 from visitlore.operators.matrices import load_matrix, save_matrix
+from visitlore.operators.models import LinearAdapter, Model, WordVectors
 from visitlore.operators.pairs import DEFAULT_SEED, PAIR_COLUMNS, QUICK_RUN_ROWS
 from visitlore.operators.summaries import APPOINTMENT, with_lookups
+from visitlore.operators.transformer import Transformer
 from visitlore.plans.evaluation import read_questions
 from visitlore.plans.search import read_requests
 from visitlore.plans.summaries import read_appointments
@@ -110,19 +113,29 @@ def encoder_finetune(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Tune an adapter on the labelled pairs; store every evaluation and the best one's weights."""
+    schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed)
+    labelled = read_table(spark, data_dir, "training_pair")
     output_dir = output_dir or new_folder(spark, "tuning")
-    labelled = read_table(spark, data_dir, "training_pair").drop("query_text", "passage")
-    with tuning.sharded(labelled.where(metrics.is_scorable()), labelled.count()) as shards:
-        split = pairs.with_split(shards, seed)
-        train = split.where("split = 'train'")
-        checkpoints = tuning.fit_adapter(train, schedule=tuning.Schedule(seed=seed))
-        cosines = materialize(tuning.checkpoint_cosines(split, checkpoints), "cosines")
+    return _tune(labelled, metrics.is_scorable(), LinearAdapter(), schedule, f"{output_dir}/adapter")
 
-    evaluations = materialize(tuning.checkpoint_metrics(cosines, len(checkpoints)), "evaluations")
-    best = tuning.best_evaluation(evaluations)
-    save_matrix(spark, checkpoints[best], f"{output_dir}/adapter")
-    marked = evaluations.withColumn("is_best", F.col("evaluation") == best)
-    return save(marked, f"{output_dir}/tuning_metrics")
+
+def transformer_finetune(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pretrained: str | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tune all weights of a sentence encoder on the pairs' texts, and store the best checkpoint.
+
+    ``pretrained`` names a sentence-transformers model. Without one there is no transformer to
+    tune, and the job tunes the word vectors of the offline encoder instead.
+    """
+    model = Transformer(pretrained) if pretrained else WordVectors()
+    schedule = replace(tuning.FULL_SCHEDULE, seed=seed)
+    labelled = read_table(spark, data_dir, "training_pair")
+    output_dir = output_dir or new_folder(spark, "tuning")
+    return _tune(labelled, F.lit(True), model, schedule, f"{output_dir}/encoder")
 
 
 def summary_to_tuned_encoder(
@@ -136,14 +149,14 @@ def summary_to_tuned_encoder(
     output_dir = output_dir or new_folder(spark, "tuning")
     saved, n_positive, n_negative = _export_pairs(_stored_examples(spark, data_dir), output_dir, seed)
     scorable = has_vector("query_text", encoder) & has_vector("passage", encoder)
-    vectors = tuning.PairVectors(encoder)
-    usable = saved.where(scorable).select("pair_id", *vectors.columns)
-    with tuning.sharded(usable, n_positive + n_negative) as shards:
+    model = LinearAdapter(encoder)
+    # Pairs that share a passage stay together, so that a batch embeds and maps it only once.
+    schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed, shuffled_by="passage_id")
+    with tuning.sharded(saved.where(scorable), n_positive + n_negative, schedule) as shards:
         split = pairs.with_split(shards, seed)
         train, validation = split.where("split = 'train'"), split.where("split = 'validation'")
-        frozen, *_, tuned = tuning.fit_adapter(train, vectors, tuning.Schedule(seed=seed))
-        cosines = tuning.checkpoint_cosines(validation, [frozen, tuned], vectors)
-        cosines = materialize(cosines, "cosines")
+        frozen, *_, tuned = tuning.fit(train, model, schedule)
+        cosines = materialize(tuning.checkpoint_cosines(validation, model, [frozen, tuned]), "cosines")
     save_matrix(spark, tuned, f"{output_dir}/adapter")
 
     def outcome(evaluation: int, name: str):
@@ -208,6 +221,23 @@ def retune_and_reindex(
     return graded("frozen", requests, exported).unionByName(tuned)
 
 
+def _tune(
+    labelled: DataFrame, usable: Column, model: Model, schedule: tuning.Schedule, weights_dir: str
+) -> DataFrame:
+    """Save the weights that validate best, and beside them the metrics of every evaluation."""
+    used = labelled.where(usable).select("pair_id", "label", *model.columns)
+    with tuning.sharded(used, labelled.count(), schedule) as shards:
+        split = pairs.with_split(shards, schedule.seed)
+        checkpoints = tuning.fit(split.where("split = 'train'"), model, schedule)
+        cosines = materialize(tuning.checkpoint_cosines(split, model, checkpoints), "cosines")
+
+    evaluations = materialize(tuning.checkpoint_metrics(cosines, len(checkpoints)), "evaluations")
+    best = tuning.best_evaluation(evaluations)
+    save_matrix(labelled.sparkSession, checkpoints[best], weights_dir)
+    marked = evaluations.withColumn("is_best", F.col("evaluation") == best)
+    return save(marked, f"{weights_dir}_metrics")
+
+
 def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(pairs.examples(read_appointments(spark, data_dir, spread=True)), "examples")
 

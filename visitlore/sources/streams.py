@@ -21,6 +21,8 @@ def file_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table of the data folder as a stream, from its oldest file on."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(ddl(FILES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
