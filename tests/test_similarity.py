@@ -108,7 +108,8 @@ def test_shortlisting_in_single_precision_loses_nothing_at_any_scale(seed, scale
         return usable_rows(rows["embedding"], WIDTH)
 
     prompts, entries = sides(seed, scale=scale)
-    batches = block_hits(Block(prompts, "prompt_id", stored), entries, stored, selection)
+    blocks = [entries[:150], entries[150:151], entries[151:]] if seed % 2 else [entries]
+    batches = block_hits(Block(prompts, "prompt_id", stored), blocks, stored, selection)
     found = [(hit["prompt_id"], hit["record_id"]) for batch in batches for hit in batch.to_pylist()]
     assert sorted(found) == [hit[:2] for hit in brute_force(prompts, entries, selection)]
 

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder
-from visitlore.operators.generators import Generator, HttpGenerator, extractive_generator
+from visitlore.operators.generators import CallPolicy, Generator, HttpGenerator
 from visitlore.operators.matrices import load_matrix
 from visitlore.operators.models import LinearAdapter, TunedEncoder, WordVectors
 from visitlore.operators.onnx_encoder import OnnxEncoder
@@ -29,11 +29,37 @@ from visitlore.plans import (
 )
 from visitlore.session import build_session
 from visitlore.sources.database import Database
+from visitlore.streaming.subscription import Subscription
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (loading, summaries, messages, indexing, search, answering, training, evaluation)
-_PLAIN_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
+_PLAIN_TYPES = {"str": str, "str | None": str, "int": int, "int | None": int, "float": float}
+
+# The options that stand for a parameter which is neither a number nor text.
+_OPTIONS_OF = {
+    "encoder": {
+        "--hashing": {"action": "store_true", "help": "the offline encoder"},
+        "--onnx-dir": {"help": "a sentence encoder as model.onnx and tokenizer.json"},
+        "--pretrained": {"help": "a sentence-transformers model"},
+        "--tuned-dir": {"help": "the weights that transformer_finetune saved"},
+        "--adapter-dir": {"help": "a tuned adapter to put on the encoder"},
+    },
+    "generator": {"--hosted-model": {"nargs": 2, "metavar": ("URL", "NAME")}},
+    "policy": {
+        "--calling-tasks": {"type": int, "help": "how many tasks call the model"},
+        "--calls-per-task": {"type": int, "default": 1, "help": "how many calls each has open"},
+    },
+    "subscription": {
+        "--kafka-servers": {"help": "read changes from Kafka instead of the data folder"},
+        "--kafka-options": {"type": Path, "help": "a JSON file of options for Spark's reader"},
+        "--every": {"help": "keep running, with a micro-batch at this interval"},
+    },
+    "database": {
+        "--jdbc-url": {"required": True},
+        "--jdbc-options": {"type": Path, "help": "a JSON file of options, for credentials"},
+    },
+}
 
 
 def jobs() -> dict[str, Job]:
@@ -44,7 +70,7 @@ def jobs() -> dict[str, Job]:
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
-        and not name.startswith(("_", "read_"))
+        and not name.startswith("_")
     }
 
 
@@ -54,13 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("visitlore").setLevel(logging.INFO)
     spark = build_session()
     job = jobs()[options.job]
-    builders = {"encoder": _encoder, "generator": _generator, "database": _database}
-    arguments = {
-        name: builders[name](spark, options) if name in builders else getattr(options, name)
-        for name in inspect.signature(job).parameters
-        if name in builders or hasattr(options, name)
-    }
-    result = job(spark, **arguments)
+    given = {name: _argument(name, spark, options) for name in inspect.signature(job).parameters}
+    result = job(spark, **{name: value for name, value in given.items() if value is not None})
     if options.result_dir:
         result.write.parquet(options.result_dir)
     else:
@@ -74,43 +95,50 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         about = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        parameters = inspect.signature(job).parameters
-        for parameter in parameters.values():
+        for parameter in inspect.signature(job).parameters.values():
             if kind := _PLAIN_TYPES.get(parameter.annotation):
-                required = parameter.default is parameter.empty
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, type=kind, required=required, default=parameter.default)
-        command.add_argument("--result-dir", help="a new folder for the result, instead of a preview")
-        if "encoder" in parameters:
-            command.add_argument("--onnx-dir", help="an ONNX sentence encoder, instead of hashing")
-            command.add_argument("--pretrained", help="a sentence-transformers model, likewise")
-            command.add_argument("--tuned-dir", help="the weights that transformer_finetune saved")
-            command.add_argument("--adapter-dir", help="a tuned adapter to put on the encoder")
-        if "generator" in parameters:
-            command.add_argument("--hosted-model", nargs=2, metavar=("URL", "NAME"))
-        if "database" in parameters:
-            command.add_argument("--jdbc-url", required=True)
-            command.add_argument("--jdbc-options", type=Path, help="a JSON file, for credentials")
+                command.add_argument(flag, type=kind, required=parameter.default is parameter.empty)
+            for flag, settings in _OPTIONS_OF.get(parameter.name, {}).items():
+                command.add_argument(flag, **settings)
+        command.add_argument("--result-dir", help="a new folder for the result, not a preview")
     return parser
 
 
-def _encoder(spark: SparkSession, options: argparse.Namespace) -> Encoder:
-    encoder = DEFAULT_ENCODER
+def _argument(name: str, spark: SparkSession, options: argparse.Namespace) -> object:
+    """What the options say about one of a job's parameters; none to leave it at its default."""
+    match name:
+        case "encoder":
+            return _encoder(spark, options)
+        case "generator":
+            return _generator(options)
+        case "policy":
+            return CallPolicy(concurrent_calls=options.calls_per_task, tasks=options.calling_tasks)
+        case "subscription":
+            return Subscription(options.kafka_servers, options.every, _json(options.kafka_options))
+        case "database":
+            return Database(options.jdbc_url, _json(options.jdbc_options))
+    return getattr(options, name, None)
+
+
+def _encoder(spark: SparkSession, options: argparse.Namespace) -> Encoder | None:
+    encoder = DEFAULT_ENCODER if options.hashing or options.adapter_dir else None
     if options.onnx_dir:
         encoder = OnnxEncoder.distribute(spark, options.onnx_dir)
-    elif options.pretrained or options.tuned_dir:
+    elif options.tuned_dir:
         model = Transformer(options.pretrained) if options.pretrained else WordVectors()
-        tuned = options.tuned_dir
-        encoder = TunedEncoder(model, load_matrix(spark, tuned) if tuned else model.initial_weights())
+        encoder = TunedEncoder(model, load_matrix(spark, options.tuned_dir))
+    elif options.pretrained:
+        model = Transformer(options.pretrained)
+        encoder = TunedEncoder(model, model.initial_weights())
     if options.adapter_dir:
         encoder = TunedEncoder(LinearAdapter(encoder), load_matrix(spark, options.adapter_dir))
     return encoder
 
 
-def _generator(spark: SparkSession, options: argparse.Namespace) -> Generator:
-    return HttpGenerator(*options.hosted_model) if options.hosted_model else extractive_generator
+def _generator(options: argparse.Namespace) -> Generator | None:
+    return HttpGenerator(*options.hosted_model) if options.hosted_model else None
 
 
-def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
-    extra = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
-    return Database(options.jdbc_url, extra)
+def _json(path: Path | None) -> dict[str, str]:
+    return json.loads(path.read_text()) if path else {}

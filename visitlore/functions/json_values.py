@@ -15,9 +15,9 @@ def parse_object(text: Column) -> Column:
     head of a list that must go on with the text's own hash proves that nothing follows.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.when(text.rlike(r"\A\s*\{"), F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
     return let(
-        F.try_parse_json(sealed),
+        F.try_parse_json(F.when(text.rlike(r"\A\s*\{"), sealed)),
         lambda items: F.when(
             F.try_variant_get(items, "$[1]", "string") == seal,
             F.try_variant_get(items, "$[0]", "variant"),
@@ -32,8 +32,9 @@ def member(value: Column, path: str) -> Column:
 
 def has_keys(value: Column, path: str) -> Column:
     """Whether the path holds an object with at least one key; never null."""
-    keys = F.array_size(F.map_keys(F.try_variant_get(value, f"$.{path}", "map<string, variant>")))
-    return F.coalesce(keys > 0, F.lit(False))
+    # Asking for values of a type that they rarely have leaves them null, and saves copying them.
+    keys = F.map_keys(F.try_variant_get(value, f"$.{path}", "map<string, array<boolean>>"))
+    return F.coalesce(F.array_size(keys) > 0, F.lit(False))
 
 
 def string_member(value: Column, path: str) -> Column:

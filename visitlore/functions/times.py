@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visitlore.functions.binding import let
 from visitlore.functions.text import fill
 
 _EPOCH = "timestamp_ntz'1970-01-01 00:00:00'"
@@ -20,6 +19,8 @@ LAST_MILLI = 253_402_300_799_999
 
 _LONG_FORM = "{month} {day}, {year} at {hour}:{minute} {half}"
 _MONTHS = "January February March April May June July August September October November December"
+_MONTH_NAMES = ",".join(f"{number:02d}:{name}" for number, name in enumerate(_MONTHS.split(), 1))
+_CLOCK_HOURS = ",".join(f"{hour:02d}:{hour % 12 or 12:02d}" for hour in range(24))
 
 _DATE_TIME_TEXT = r"\A(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
 
@@ -37,23 +38,17 @@ def to_epoch_millis(time: Column) -> Column:
 
 def long_form(time: Column) -> Column:
     """A wall-clock time as text like ``March 05, 2024 at 09:05 AM``."""
-
-    def padded(number: Column, digits: int = 2) -> Column:
-        return F.lpad(number.cast("string"), digits, "0")
-
-    def spelled_out(value: Column) -> Column:
-        hour = F.hour(value)
-        parts = {
-            "month": F.element_at(F.split(F.lit(_MONTHS), " "), F.month(value)),
-            "day": padded(F.day(value)),
-            "year": padded(F.year(value), 4),
-            "hour": padded((hour + 11) % 12 + 1),
-            "minute": padded(F.minute(value)),
-            "half": F.when(hour < 12, "AM").otherwise("PM"),
-        }
-        return fill(_LONG_FORM, parts)
-
-    return let(time, spelled_out)
+    text = time.cast("string")
+    hour = F.substring(text, 12, 2)
+    parts = {
+        "month": F.str_to_map(F.lit(_MONTH_NAMES))[F.substring(text, 6, 2)],
+        "day": F.substring(text, 9, 2),
+        "year": F.substring(text, 1, 4),
+        "hour": F.str_to_map(F.lit(_CLOCK_HOURS))[hour],
+        "minute": F.substring(text, 15, 2),
+        "half": F.when(hour < "12", "AM").otherwise("PM"),
+    }
+    return fill(_LONG_FORM, parts)
 
 
 def format_epoch_millis(millis: Column) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from visitlore.schemas import EMBEDDING_WIDTH
 
+Rows = TypeVar("Rows", np.ndarray, pa.Array, pa.RecordBatch)
+
 
 def is_usable(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     """Whether the column holds exactly ``width`` finite numbers; never null.
@@ -32,10 +35,15 @@ def has_direction(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     return is_usable(column, width) & not_zero
 
 
+def length(column: str) -> Column:
+    """The vector's Euclidean length in double precision."""
+    return F.expr(f"sqrt(aggregate({column}, 0D, (total, x) -> total + double(x) * x))")
+
+
 def usable_rows(
     vectors: pa.Array | pa.ChunkedArray, width: int = EMBEDDING_WIDTH
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``is_usable`` for a batch that is already in a task: a mask, and those vectors as a matrix."""
+    """``is_usable`` for a batch within a task: a mask, and those vectors as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     usable = vectors.value_lengths().fill_null(0).to_numpy() == width
@@ -60,6 +68,11 @@ def from_matrix(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Arr
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=pa.array(~present))
 
 
+def in_slices(rows: Rows, size: int) -> Iterator[Rows]:
+    """The rows, so many at a time, without copying them."""
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
 def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The inner product of each row pair in double precision.
 
@@ -84,9 +97,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def sums_by(groups: np.ndarray, matrix: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum of the rows of each group, the groups being numbered from 0."""
     order = np.argsort(groups, kind="stable")
-    present, starts = np.unique(groups[order], return_index=True)
+    starts = np.searchsorted(groups[order], np.arange(n_groups + 1))
     sums = np.zeros((n_groups, matrix.shape[1]), matrix.dtype)
-    sums[present] = np.add.reduceat(matrix[order], starts)
+    sums[groups] = matrix
+    for group in np.flatnonzero(np.diff(starts) > 1):
+        sums[group] = matrix[order[starts[group] : starts[group + 1]]].sum(axis=0)
     return sums
 
 

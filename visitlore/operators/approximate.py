@@ -11,6 +11,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,14 @@ class Probing:
     affinity: float = math.inf
 
 
+class _Layout(NamedTuple):
+    """Cells as they were trained on so many entries. Each stored entry names its layout."""
+
+    number: int
+    trained_on: int
+    centroids: np.ndarray
+
+
 class ApproximateIndex:
     """Entries stored by cell, and the centroids of each layout of cells that they have had."""
 
@@ -56,16 +65,11 @@ class ApproximateIndex:
         self.path = path
         self.width = width
         self.entries = StoredTable(spark, f"{path}/entries", _ENTRY_SCHEMA)
+        self._layout_by_version: dict[int, _Layout] = {}
 
     def build(self, entries: DataFrame, tag: str = "whole") -> None:
         """Replace the index by one of these entries."""
-        usable = self._usable(entries, "record_id")
-        n_entries = usable.count()
-        layout = self.entries.version() + 1
-        centroids = _train_centroids(usable, n_entries, self.width)
-        save_matrix(self.spark, centroids, f"{self.path}/layout-{layout}")
-        placed = _placed(usable, centroids, layout, n_entries)
-        self.entries.replace(placed, tag)
+        self._lay_out(self._usable(entries, "record_id"), entries.count(), tag)
 
     def add(self, entries: DataFrame, tag: str) -> None:
         """Add new entries, once per tag.
@@ -77,61 +81,84 @@ class ApproximateIndex:
         if self.entries.has(tag):
             return
         added, stored = self._usable(entries, "record_id"), self.entries.read()
-        current = stored.select("layout", "trained_on").first()
-        if current is None or stored.count() + added.count() > 2 * current.trained_on:
-            self.build(stored.select(*added.columns).unionByName(added), tag)
+        layout, n_entries = self._layout(), stored.select().union(entries.select()).count()
+        if layout is None or n_entries > 2 * layout.trained_on:
+            self._lay_out(stored.select(*added.columns).unionByName(added), n_entries, tag)
         else:
-            self.entries.append(_placed(added, self._centroids(current.layout), *current), tag)
+            self.entries.append(_placed(added, layout), tag)
+            self._layout_by_version = {self.entries.version(): layout}
 
     def search(
         self, prompts: DataFrame, selection: Selection, probing: Probing | None = None, **options
     ) -> DataFrame:
         """``nearest`` within the probed cells; by default, enough of them for ``TARGET_RECALL``."""
         asking, stored = self._usable(prompts, "prompt_id"), self.entries.read()
-        if current := stored.select("layout").first():
-            centroids = self._centroids(current.layout)
-            if probing := probing or self._calibrate(asking, centroids, selection):
-                log.info("Searching %d cells with %s", len(centroids), probing)
-                asking = materialize(asking.withColumn("scopes", _probed(centroids, probing)), "probes")
-                stored = stored.withColumn("scopes", F.array("cell"))
+        layout = self._layout()
+        if layout and not probing:
+            probing = _calibrate(asking, stored, layout.centroids, selection)
+        if layout and probing:
+            log.info("Searching %d cells with %s", len(layout.centroids), probing)
+            probes = asking.withColumn("scopes", _probed(layout.centroids, probing))
+            asking, stored = materialize(probes, "probes"), stored.selectExpr("*", "cell AS scope")
         return nearest(asking, stored, selection, width=self.width, **options)
 
-    def _calibrate(
-        self, prompts: DataFrame, centroids: np.ndarray, selection: Selection
-    ) -> Probing | None:
-        """The probing that finds the target share of a sample's exact hits; none if it has none."""
-        sample = prompts.orderBy(seeded_hash(0, "calibration", "prompt_id"))
-        sample = materialize(sample.limit(CALIBRATION_PROMPTS), "calibration")
-        exact = nearest(sample, self.entries.read(), selection, columns=["cell"], ranked=False, width=self.width)
-        # At most one row per sampled prompt and cell.
-        found = exact.groupBy("prompt_id", "cell").count().toArrow().to_pandas()
-        if found.empty:
-            return None
-        vectors = sample.toArrow().sort_by("prompt_id")
-        affinities = _affinities(to_matrix(vectors["embedding"]), centroids)
-        at = np.searchsorted(vectors["prompt_id"], found["prompt_id"]), found["cell"]
-        found["affinity"] = affinities[at]
-        found["place"] = np.argsort(np.argsort(-affinities))[at] + 1
-
-        def quantile(values, share: float, weights=None) -> float:
-            return np.quantile(values, share, weights=weights, method="inverted_cdf").item()
-
-        if selection.k:
-            return Probing(quantile(found["place"], TARGET_RECALL, found["count"]))
-        # Without k, some prompts have hits in many cells, so cells are chosen by their affinity.
-        # The target has to hold for all hits together and for the average prompt.
-        per_prompt = found.groupby("prompt_id")
-        weightings = found["count"], found["count"] / per_prompt["count"].transform("sum")
-        lowest = min(quantile(found["affinity"], 1 - TARGET_RECALL, each) for each in weightings)
-        return Probing(quantile(per_prompt["place"].min(), TARGET_RECALL), lowest - 1e-4)
-
-    def _centroids(self, layout: int) -> np.ndarray:
-        return load_matrix(self.spark, f"{self.path}/layout-{layout}").astype(np.float32)
+    def _lay_out(self, usable: DataFrame, n_entries: int, tag: str) -> None:
+        centroids = _train_centroids(usable, n_entries, self.width)
+        layout = _Layout(self.entries.version() + 1, n_entries * centroids.any(), centroids)
+        save_matrix(self.spark, centroids, f"{self.path}/layout-{layout.number}")
+        self.entries.replace(_placed(usable, layout), tag)
+        self._layout_by_version = {self.entries.version(): layout}
+
+    def _layout(self) -> _Layout | None:
+        """The layout of the stored entries; none if there are none."""
+        version = self.entries.version()
+        if version and version not in self._layout_by_version:
+            for number, trained_on in self.entries.read().select("layout", "trained_on").head(1):
+                centroids = load_matrix(self.spark, f"{self.path}/layout-{number}")
+                layout = _Layout(number, trained_on, centroids.astype(np.float32))
+                self._layout_by_version = {version: layout}
+        return self._layout_by_version.get(version)
 
     def _usable(self, rows: DataFrame, id_column: str) -> DataFrame:
         return rows.where(is_usable("embedding", self.width)).select(id_column, "embedding")
 
 
+def _calibrate(
+    prompts: DataFrame, entries: DataFrame, centroids: np.ndarray, selection: Selection
+) -> Probing | None:
+    """The probing that finds the target share of a sample's exact hits; none if it has none."""
+    shuffled = prompts.orderBy(seeded_hash(0, "calibration", "prompt_id"))
+    sample = shuffled.limit(CALIBRATION_PROMPTS).toArrow().sort_by("prompt_id")
+    exact = nearest(
+        prompts.sparkSession.createDataFrame(sample),
+        entries.selectExpr("concat(record_id, ' ', cell) AS record_id", "embedding"),
+        selection,
+        ranked=False,
+        width=centroids.shape[1] - 1,
+    )
+    # At most one row per sampled prompt and cell.
+    cell = F.expr("CAST(substring_index(record_id, ' ', -1) AS int) AS cell")
+    found = exact.groupBy("prompt_id", cell).count().toArrow().to_pandas()
+    if found.empty:
+        return None
+    affinities = _affinities(to_matrix(sample["embedding"]), centroids)
+    at = np.searchsorted(sample["prompt_id"], found["prompt_id"]), found["cell"]
+    found["affinity"] = affinities[at]
+    found["place"] = np.argsort(np.argsort(-affinities))[at] + 1
+
+    def quantile(values, share: float, weights=None) -> float:
+        return np.quantile(values, share, weights=weights, method="inverted_cdf").item()
+
+    if selection.k:
+        return Probing(quantile(found["place"], TARGET_RECALL, found["count"]))
+    # Without k, some prompts have hits in many cells, so cells are chosen by their affinity.
+    # The target has to hold for all hits together and for the average prompt.
+    per_prompt = found.groupby("prompt_id")
+    weightings = found["count"], found["count"] / per_prompt["count"].transform("sum")
+    lowest = min(quantile(found["affinity"], 1 - TARGET_RECALL, each) for each in weightings)
+    return Probing(quantile(per_prompt["place"].min(), TARGET_RECALL), lowest - 1e-4)
+
+
 def _with_intercept(vectors: np.ndarray) -> np.ndarray:
     """Unit rows with a final 1, so that one matrix product can also subtract a mean."""
     return np.hstack([unit_rows(vectors), np.ones((len(vectors), 1), vectors.dtype)])
@@ -151,16 +178,16 @@ def _nearest_cells(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([_affinities(step, centroids).argmax(axis=1) for step in steps])
 
 
-def _placed(entries: DataFrame, centroids: np.ndarray, layout: int, trained_on: int) -> DataFrame:
+def _placed(entries: DataFrame, layout: _Layout) -> DataFrame:
     """Entries with their ``cell``, clustered by it. Rebalancing splits a crowded cell."""
 
     @F.arrow_udf("int")
     def cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(_nearest_cells(vectors, centroids), pa.int32())
+        return pa.array(_nearest_cells(vectors, layout.centroids), pa.int32())
 
     return (
         entries.withColumn("cell", cell("embedding"))
-        .selectExpr("*", f"{layout} AS layout", f"{trained_on}L AS trained_on")
+        .selectExpr("*", f"{layout.number} AS layout", f"{layout.trained_on}L AS trained_on")
         .hint("rebalance", "cell")
         .sortWithinPartitions("cell")
     )
@@ -182,17 +209,17 @@ def _probed(centroids: np.ndarray, probing: Probing) -> Column:
 
 def _train_centroids(entries: DataFrame, n_entries: int, width: int) -> np.ndarray:
     """Spherical k-means on a sample, as rows that give a vector's affinity with each cell."""
-    if not n_entries:
-        return np.zeros((1, width + 1), np.float32)
+    n_entries = max(1, n_entries)
     n_cells = min(MAX_CELLS, math.ceil(min(4 * math.sqrt(n_entries), n_entries / 4)))
     draw = seeded_hash(0, "cells", "record_id")
     sample = entries.where(F.pmod(draw, F.lit(n_entries)) < _TRAINING_ROWS_PER_CELL * n_cells)
     tasks = min(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(n_cells / 64))
     sample = materialize(sample.repartition(tasks, "record_id"), "cell-training")
 
-    whitening = _whitening(sample, width)
-    seeds = to_matrix(sample.orderBy(draw).limit(n_cells).toArrow()["embedding"])
-    sums = _with_intercept(seeds)
+    seeds = sample.orderBy(draw).limit(n_cells).toArrow()["embedding"]
+    if not len(seeds):
+        return np.zeros((1, width + 1), np.float32)
+    whitening, sums = _whitening(sample, width), _with_intercept(to_matrix(seeds))
     for _ in range(_TRAINING_PASSES):
         sums = _cell_sums(sample, _as_centroids(sums, whitening))
         sums = sums[sums[:, -1] > 0]

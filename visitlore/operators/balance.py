@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Below this size per core, a Parquet table may have fewer row groups than there are cores.
-_SPLITTABLE_BYTES_PER_CORE = 32 << 20
+_SPLITTABLE_BYTES_PER_CORE = 16 << 20
 
 _SAMPLED_ROWS = 100_000
 # Rarer keys are left to Spark's adaptive skew handling. At most a thousand can be this common.
@@ -41,7 +41,8 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A large one is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if input_bytes(df) < cores * _SPLITTABLE_BYTES_PER_CORE else df
+    is_small = input_bytes(df) < cores * _SPLITTABLE_BYTES_PER_CORE
+    return df.repartition(cores, key) if is_small else df
 
 
 def crowds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Crowd]:

@@ -1,4 +1,4 @@
-"""What one search task does: compare a block of prompts with a block of entries.
+"""What one search task does: compare a block of prompts with a stream of blocks of entries.
 
 A single-precision matrix product, widened by its worst rounding error, shortlists the pairs that
 could be hits. Only those are scored in double precision, so results are exact and do not depend
@@ -7,14 +7,14 @@ on how Spark cut the blocks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from visitlore.functions.vectors import row_lengths, row_products
+from visitlore.functions.vectors import in_slices, row_lengths, row_products
 
 INNER_PRODUCT = "inner_product"
 L2 = "l2"
@@ -22,11 +22,14 @@ L2 = "l2"
 # Gives a mask of a table's usable rows, and their vectors as a single-precision matrix.
 ReadVectors = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
 
-_PRODUCT_CELLS = 1 << 21
+_PRODUCT_SHAPE = (512, 2_048)
+_PAIRS_WORTH_A_PRODUCT = 128
 _PAIRS_PER_OUTPUT = 1 << 18
 _PAIRS_PER_RESCORE = 256
 _STRIPES_PER_HIT = 16
 
+_BEST_FIRST = [("asker", "ascending"), ("score", "descending"), ("record_id", "ascending")]
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -49,96 +52,129 @@ class Selection:
 
 
 class Block:
-    """The usable rows of one side, from Arrow columns: an id, ``scopes``, and what ``vectors`` reads."""
+    """The usable rows of one side, which has an id, ``scopes``, and what ``vectors`` reads."""
 
     def __init__(self, rows: pa.Table, id_column: str, vectors: ReadVectors):
         usable, self.vectors = vectors(rows)
         self.lengths = row_lengths(self.vectors)
         self.ids = rows[id_column].filter(usable).combine_chunks()
-        scopes = rows["scopes"].filter(usable).combine_chunks()
-        self.scopes = scopes.flatten()
-        self.scope_owners = np.repeat(np.arange(len(scopes)), scopes.value_lengths())
+        self.scopes = rows["scopes"].filter(usable).combine_chunks()
 
-    def members(self, scopes: pa.Array) -> list[np.ndarray]:
-        """For each of the scopes, the rows that have it."""
-        codes = pc.index_in(self.scopes, scopes).fill_null(-1).to_numpy()
+    def members(self, scopes: pa.Array) -> pa.ListArray:
+        """For each of the scopes, the rows that have it, in ascending order."""
+        codes = pc.index_in(self.scopes.flatten(), scopes).fill_null(-1).to_numpy()
+        owners = np.repeat(np.arange(len(self.scopes)), self.scopes.value_lengths())
         order = np.argsort(codes, kind="stable")
-        starts = np.searchsorted(codes[order], np.arange(len(scopes)))
-        return np.split(self.scope_owners[order], starts)[1:]
+        starts = np.searchsorted(codes[order], np.arange(len(scopes) + 1))
+        return pa.ListArray.from_arrays(starts, owners[order])
 
 
 def block_hits(
-    prompts: Block, rows: pa.Table, vectors: ReadVectors, selection: Selection
+    prompts: Block, offered: Iterable[pa.Table], vectors: ReadVectors, selection: Selection
 ) -> Iterator[pa.RecordBatch]:
-    """The prompts' hits among the entries in ``rows`` that they share a scope with."""
-    scopes = rows["scopes"].combine_chunks()
-    asked_for = pc.list_parent_indices(scopes).filter(pc.is_in(scopes.flatten(), prompts.scopes))
-    if not len(asked_for):
-        return
-    asked_for = asked_for.unique()
-    entries = Block(rows if len(asked_for) == len(rows) else rows.take(asked_for), "record_id", vectors)
-    id_order = pc.rank(entries.ids).to_numpy()
-    for prompt_rows, entry_rows in _in_batches(_shortlists(prompts, entries, id_order, selection)):
-        pairs = np.unique(prompt_rows * len(id_order) + entry_rows)
-        prompt_rows, entry_rows = np.divmod(pairs, len(id_order))
-        scores = _exact_scores(prompts, prompt_rows, entries, entry_rows, selection.metric)
-        keep = np.arange(len(scores))
-        if selection.k:
-            keep = np.lexsort((id_order[entry_rows], -scores, prompt_rows))
-            keep = keep[_places_in_runs(prompt_rows[keep]) < selection.k]
-        if selection.threshold is not None:
-            keep = keep[scores[keep] >= selection.threshold]
-        yield pa.record_batch(
-            {
-                "prompt_id": prompts.ids.take(prompt_rows[keep]),
-                "record_id": entries.ids.take(entry_rows[keep]),
-                "score": scores[keep] + 0.0,
-            }
-        )
-
-
-def _shortlists(
-    prompts: Block, entries: Block, id_order: np.ndarray, selection: Selection
-) -> Iterator[np.ndarray]:
-    """Row numbers of pairs that include all hits, as arrays of shape (2, pairs)."""
-    shared = entries.scopes.filter(pc.is_in(entries.scopes, prompts.scopes)).unique()
-    for asking, offered in zip(prompts.members(shared), entries.members(shared), strict=True):
-        if selection.k and len(offered) > _STRIPES_PER_HIT * selection.k:
-            offered = _first_copies(entries.vectors, offered, id_order, selection.k)
-        vectors, lengths = entries.vectors[offered], entries.lengths[offered]
-        step = max(1, _PRODUCT_CELLS // len(offered))
-        for start in range(0, len(asking), step):
-            rows = asking[start : start + step]
-            possible = _possible_hits(
-                prompts.vectors[rows], prompts.lengths[rows], vectors, lengths, selection
-            )
-            at_prompt, at_entry = np.divmod(np.flatnonzero(possible), len(offered))
-            yield np.stack([rows[at_prompt], offered[at_entry]])
-
-
-def _possible_hits(
-    prompts: np.ndarray,
-    prompt_lengths: np.ndarray,
-    entries: np.ndarray,
-    entry_lengths: np.ndarray,
-    selection: Selection,
-) -> np.ndarray:
-    """A matrix that is true for every pair that rounding leaves a chance of being a hit."""
-    longest = entry_lengths.max()
-    magnitude = prompt_lengths * longest + (longest**2 if selection.metric == L2 else 0)
-    precision = np.float32 if magnitude.max() < 1e30 else np.float64
-    rough = prompts.astype(precision, copy=False) @ entries.astype(precision, copy=False).T
-    limits = np.finfo(precision)
-    error = (prompts.shape[1] + 2) * (float(limits.eps) * magnitude + float(limits.tiny))
-
-    floor = np.full(len(prompts), -np.inf if selection.threshold is None else selection.threshold)
-    if selection.metric == L2:
-        # Minus the squared distance is twice this, less the prompt's squared length.
-        rough -= (entry_lengths**2 / 2).astype(precision)
-        floor = (floor + prompt_lengths**2) / 2
-    if selection.k and len(entries) > selection.k:
-        floor = np.maximum(floor, _at_most_kth_best(rough, selection.k) - error)
-    return rough >= (floor - error).astype(precision)[:, None]
+    """The prompts' hits among the offered entries that they share a scope with."""
+    comparison = _Comparison(prompts, selection)
+    found = (hits for rows in offered for hits in comparison.candidates(rows, vectors))
+    for hits in comparison.best_of(found) if selection.k else found:
+        yield from hits.set_column(0, "prompt_id", prompts.ids.take(hits["asker"])).to_batches()
+
+
+class _Comparison:
+    """Prompts with the score that a hit of each must reach, which rises as entries go by."""
+
+    def __init__(self, prompts: Block, selection: Selection):
+        self.prompts = prompts
+        self.k, self.metric = selection.k, selection.metric
+        self.scopes = prompts.scopes.flatten().unique()
+        self.askers = prompts.members(self.scopes)
+        lowest = -np.inf if selection.threshold is None else selection.threshold
+        self.floors = np.full(len(prompts.ids), lowest, dtype=np.float64)
+
+    def candidates(self, rows: pa.Table, vectors: ReadVectors) -> Iterator[pa.Table]:
+        """The pairs that reach their floor: ``asker``, a prompt's row, ``record_id``, ``score``."""
+        scopes = rows["scopes"].combine_chunks()
+        asked_for = pc.list_parent_indices(scopes).filter(pc.is_in(scopes.flatten(), self.scopes))
+        if not len(asked_for := asked_for.unique()):
+            return
+        # In the order of their ids, the earlier of two entries wins a tie.
+        by_id = asked_for.take(pc.sort_indices(rows["record_id"].take(asked_for)))
+        entries = Block(rows.take(by_id), "record_id", vectors)
+        for askers, holders in _in_batches(self._shortlists(entries)):
+            askers, holders = np.divmod(pc.unique(askers * len(by_id) + holders), len(by_id))
+            scores = self._exact_scores(askers, entries, holders)
+            pairs = {"asker": askers, "record_id": entries.ids.take(holders), "score": scores}
+            yield pa.table(pairs).filter(scores >= self.floors[askers])
+
+    def best_of(self, candidates: Iterable[pa.Table]) -> list[pa.Table]:
+        """Each prompt's best ``k`` distinct candidates, as at most one table."""
+        best = []
+        for more in filter(len, candidates):
+            hits = pa.concat_tables([*best, more]).combine_chunks().sort_by(_BEST_FIRST)
+            askers, ids = hits["asker"].to_numpy(), hits["record_id"]
+            is_new = (askers[1:] != askers[:-1]) | pc.not_equal(ids[1:], ids[:-1]).to_numpy()
+            hits = hits.filter(np.append(True, is_new))
+            places = _places_in_runs(hits["asker"].to_numpy())
+            last = hits.filter(places == self.k - 1)
+            np.maximum.at(self.floors, last["asker"].to_numpy(), last["score"].to_numpy())
+            best = [hits.filter(places < self.k)]
+        return best
+
+    def _shortlists(self, entries: Block) -> Iterator[np.ndarray]:
+        """Rows of prompts and entries that include all hits, as arrays of shape (2, pairs)."""
+        holders = entries.members(self.scopes)
+        n_pairs = np.multiply(self.askers.value_lengths(), holders.value_lengths(), dtype=np.int64)
+        small = np.flatnonzero(n_pairs < _PAIRS_WORTH_A_PRODUCT)
+        offered = holders.take(small)
+        asking = self.askers.take(np.repeat(small, offered.value_lengths()))
+        yield np.stack([asking.flatten(), np.repeat(offered.flatten(), asking.value_lengths())])
+
+        for scope in np.flatnonzero(n_pairs >= _PAIRS_WORTH_A_PRODUCT):
+            asking, offered = (side[scope].values.to_numpy() for side in (self.askers, holders))
+            if self.k and len(offered) > _STRIPES_PER_HIT * self.k:
+                offered = _first_copies(entries.vectors, offered, self.k)
+            for columns in in_slices(offered, _PRODUCT_SHAPE[1]):
+                vectors, lengths = entries.vectors[columns], entries.lengths[columns]
+                for rows in in_slices(asking, _PRODUCT_SHAPE[0]):
+                    askers, places = self._possible_hits(rows, vectors, lengths)
+                    yield np.stack([askers, columns[places]])
+
+    def _possible_hits(
+        self, rows: np.ndarray, entries: np.ndarray, entry_lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The prompt's row and the entry's place of each pair that rounding leaves a chance."""
+        lengths, longest = self.prompts.lengths[rows], entry_lengths.max()
+        magnitude = (lengths + longest) ** 2 if self.metric == L2 else lengths * longest
+        precision = np.float32 if magnitude.max() < 1e30 else np.float64
+        rough = np.matmul(self.prompts.vectors[rows], entries.T, dtype=precision)
+        if self.metric == L2:
+            rough *= 2
+            rough -= (entry_lengths**2).astype(precision)
+            rough -= (lengths**2).astype(precision)[:, None]
+        elif self.k:
+            # A prompt of zeros ties with every entry, so only the first ones can be its hits.
+            rough[lengths == 0, self.k :] = -np.inf
+        limits = np.finfo(precision)
+        error = (entries.shape[1] + 4) * (float(limits.eps) * magnitude + float(limits.tiny))
+
+        if not (hopeful := rough.max(axis=1) >= self.floors[rows] - error).all():
+            rows, rough, error = rows[hopeful], rough[hopeful], error[hopeful]
+        if self.k and len(entries) > self.k and len(rows):
+            assured = _at_most_kth_best(rough, self.k) - error
+            self.floors[rows] = np.maximum(self.floors[rows], assured)
+        possible = rough >= (self.floors[rows] - error).astype(precision)[:, None]
+        at_row, places = np.divmod(np.flatnonzero(possible), len(entries))
+        return rows[at_row], places
+
+    def _exact_scores(self, askers: np.ndarray, entries: Block, holders: np.ndarray) -> np.ndarray:
+        scores = np.zeros(len(askers))
+        for start in range(0, len(scores), _PAIRS_PER_RESCORE):
+            part = slice(start, start + _PAIRS_PER_RESCORE)
+            left, right = self.prompts.vectors[askers[part]], entries.vectors[holders[part]]
+            if self.metric == L2:
+                left = np.subtract(left, right, dtype=np.float64)
+                right = -left
+            scores[part] += row_products(left, right)
+        return scores
 
 
 def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -148,29 +184,13 @@ def _at_most_kth_best(scores: np.ndarray, k: int) -> np.ndarray:
     return np.partition(whole.reshape(len(scores), -1, stripes).max(axis=1), -k, axis=1)[:, -k]
 
 
-def _first_copies(
-    vectors: np.ndarray, rows: np.ndarray, id_order: np.ndarray, k: int
-) -> np.ndarray:
-    """The rows without those that k equal vectors of lower id would always beat."""
-    chosen = vectors[rows]
-    raw = pa.Array.from_buffers(pa.binary(chosen[0].nbytes), len(rows), [None, pa.py_buffer(chosen)])
+def _first_copies(vectors: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    """The rows without those that k earlier ones of the same vector would always beat."""
+    buffers = [None, pa.py_buffer(vectors[rows])]
+    raw = pa.Array.from_buffers(pa.binary(vectors[0].nbytes), len(rows), buffers)
     codes = raw.dictionary_encode().indices.to_numpy()
-    order = np.lexsort((id_order[rows], codes))
-    return rows[order[_places_in_runs(codes[order]) < k]]
-
-
-def _exact_scores(
-    prompts: Block, prompt_rows: np.ndarray, entries: Block, entry_rows: np.ndarray, metric: str
-) -> np.ndarray:
-    scores = np.empty(len(prompt_rows))
-    for start in range(0, len(scores), _PAIRS_PER_RESCORE):
-        part = slice(start, start + _PAIRS_PER_RESCORE)
-        left, right = prompts.vectors[prompt_rows[part]], entries.vectors[entry_rows[part]]
-        if metric == L2:
-            left = np.subtract(left, right, dtype=np.float64)
-            right = -left
-        scores[part] = row_products(left, right)
-    return scores
+    order = np.argsort(codes, kind="stable")
+    return rows[np.sort(order[_places_in_runs(codes[order]) < k])]
 
 
 def _places_in_runs(ascending: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -24,6 +25,9 @@ Encode = Callable[[pa.Array], np.ndarray]
 
 
 class Encoder(Protocol):
+    """Encoders of one ``name`` give the same vectors."""
+
+    name: str
     width: int
 
     def load(self) -> Encode:
@@ -39,6 +43,7 @@ class HashingEncoder:
     """
 
     width: int = EMBEDDING_WIDTH
+    name = "hashing"
 
     def load(self) -> Encode:
         return self.encode
@@ -67,7 +72,8 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word_codes = chunk_words.flatten().dictionary_encode()
 
     distinct = word_codes.dictionary.cast(pa.binary())
-    digests = [hashlib.md5(word, usedforsecurity=False).digest() for word in distinct.to_numpy(False)]
+    md5 = partial(hashlib.md5, usedforsecurity=False)
+    digests = [md5(word).digest() for word in distinct.to_numpy(False)]
     quarters = np.frombuffer(b"".join(digests), ">u4").reshape(-1, 4).astype(np.uint32)
     signs = 1 - 2 * (quarters[:, 1] >> 28 & 1).astype(np.float32)
     signs[pc.binary_length(distinct).to_numpy() == 0] = 0

@@ -10,9 +10,11 @@ from visitlore.functions.vectors import is_usable
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.prose import index_text
 from visitlore.operators.records import latest_writes, with_document
+from visitlore.operators.summaries import appointment_summary
 from visitlore.schemas import EMBEDDING_WIDTH, RECORD, RECORD_TIMES
 from visitlore.sources.collection import COLUMNS
 from visitlore.sources.stored import as_initial
+from visitlore.sources.tables import Tables
 
 
 def summary_record() -> Column:
@@ -85,11 +87,33 @@ def drift(entries: DataFrame, appointments: DataFrame) -> DataFrame:
     )
 
 
+def changes_since(snapshot: Tables, entries: DataFrame) -> DataFrame:
+    """Each document of a collection that started from the snapshot, with its ``change`` since.
+
+    Only the entries that have been written again are compared, with their original rendered anew.
+    """
+    written = entries.where("seq IS NOT NULL")
+    written_ids = written.selectExpr("metadata.appointment_id AS id")
+    visits = snapshot["booked_visit"].join(written_ids, "id", "left_semi")
+    originals = with_summary_document(appointment_summary({**snapshot, "booked_visit": visits}))
+    compared = written.join(
+        originals.selectExpr("record_id", "document AS original"), "record_id", "left"
+    ).selectExpr(
+        "record_id",
+        "document",
+        """CASE WHEN original IS NULL THEN 'new'
+                WHEN original = document THEN 'same'
+                ELSE 'rewritten' END AS change""",
+    )
+    untouched = entries.where("seq IS NULL").selectExpr("record_id", "document", "'same' AS change")
+    return untouched.unionByName(compared)
+
+
 def _embedded(rendered: DataFrame, encoder: Encoder) -> DataFrame:
     """Tombstones keep nothing of the deleted row but its id."""
-    content = {name: F.expr(f"if(deleted, NULL, {name})") for name in ("document", "metadata", "image")}
+    content = ("document", "metadata", "image")
     return (
-        rendered.withColumns(content)
+        rendered.withColumns({name: F.expr(f"if(deleted, NULL, {name})") for name in content})
         .withColumn("embedding", embed("document", encoder))
         .select(*COLUMNS)
     )

@@ -24,6 +24,7 @@ GRADES = (
 SETUPS = ("l2_top5", "ip_050", "filtered_040")
 
 _CONDITIONS = ("patient_id", "appointment_status", "study_name")
+_CLAIM_FIELDS = ("visit_template", "study_name")
 
 _SET_GRADE = """CASE WHEN n_both = n_true AND n_both = {found} THEN 'Correct'
                      WHEN n_both > 0 THEN 'Partially Correct'
@@ -32,11 +33,12 @@ _SET_GRADE = """CASE WHEN n_both = n_true AND n_both = {found} THEN 'Correct'
 
 def graded_replies(replies: DataFrame) -> DataFrame:
     """The replies that have a known grade, in its standard spelling, with its ``weight``."""
-    spellings = F.create_map(*(F.lit(text) for name, _, _ in GRADES for text in (name.lower(), name)))
-    weights = F.create_map(*(F.lit(item) for name, _, weight in GRADES for item in (name, weight)))
+    names, _, weights = map(list, zip(*GRADES, strict=True))
+    spellings = F.map_from_arrays(F.lit([name.lower() for name in names]), F.lit(names))
     grade = F.try_element_at(spellings, F.lower(strip("grade")))
     graded = with_column_once(replies, "grade", grade).where("grade IS NOT NULL")
-    return graded.withColumn("weight", weights[F.col("grade")])
+    weight = F.map_from_arrays(F.lit(names), F.lit(weights))[F.col("grade")]
+    return graded.withColumn("weight", weight)
 
 
 def scores(graded: DataFrame, *by: str) -> DataFrame:
@@ -77,25 +79,29 @@ def grade_counts(replies: DataFrame, setups: Sequence[str] = SETUPS) -> DataFram
 def paired_comparison(replies: DataFrame) -> DataFrame:
     """Per model and pair of set-ups, their scores and wins on the prompts graded under both.
 
-    Repeated tries are first reduced to the last, so a prompt has one row per set-up to pair up.
+    Replies are never paired. A prompt's tries are reduced to a scorecard of one weight per set-up,
+    equal scorecards are counted, and only the few distinct ones are compared set-up by set-up.
     """
-    last = (
+    scorecards = (
         graded_replies(replies)
         .where("setup IS NOT NULL")
         .groupBy("model_name", "prompt_id", "setup")
         .agg(F.expr("max_by(weight, reply_id) AS weight"))
+        .groupBy("model_name", "prompt_id")
+        .agg(F.expr("sort_array(collect_list(struct(setup, weight))) AS card"))
+        .groupBy("model_name", "card")
+        .agg(F.expr("count(*) AS prompts"))
     )
-    a, b = (last.toDF("model_name", "prompt_id", f"setup_{s}", f"weight_{s}") for s in "ab")
     return (
-        a.join(b, ["model_name", "prompt_id"])
-        .where("setup_a < setup_b")
-        .groupBy("model_name", "setup_a", "setup_b")
+        scorecards.selectExpr("*", "posexplode(card) AS (place, b)")
+        .selectExpr("*", "explode(slice(card, 1, place)) AS a")
+        .groupBy("model_name", F.expr("a.setup AS setup_a"), F.expr("b.setup AS setup_b"))
         .agg(
-            F.expr("count(*) AS n_prompts"),
-            F.expr("sum(weight_a) AS score_a"),
-            F.expr("sum(weight_b) AS score_b"),
-            F.expr("count_if(weight_a > weight_b) AS wins_a"),
-            F.expr("count_if(weight_b > weight_a) AS wins_b"),
+            F.expr("sum(prompts) AS n_prompts"),
+            F.expr("sum(prompts * a.weight) AS score_a"),
+            F.expr("sum(prompts * b.weight) AS score_b"),
+            F.expr("sum(if(a.weight > b.weight, prompts, 0)) AS wins_a"),
+            F.expr("sum(if(b.weight > a.weight, prompts, 0)) AS wins_b"),
         )
     )
 
@@ -136,18 +142,24 @@ def grade_retrieval(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Each question's hits, which have their ``metadata``, against its true records.
 
     ``questions`` comes from ``with_true_counts``. The true records are never listed: a hit is one
-    of them if its own metadata meets the conditions.
+    of them if its own metadata meets the conditions. Hits are counted after an inner join, in
+    which Spark can split a question that has very many.
     """
     is_true = " AND ".join(
         f"(wanted.{name} IS NULL OR wanted.{name} = metadata.{name})" for name in _CONDITIONS
     )
-    return (
-        hits.join(questions, "prompt_id", "right")
-        .groupBy("prompt_id", "n_true")
+    found = (
+        hits.join(questions.select("prompt_id", "wanted"), "prompt_id")
+        .groupBy("prompt_id")
         .agg(
-            F.expr("count(record_id) AS n_retrieved"),
+            F.expr("count(*) AS n_retrieved"),
             F.expr(f"count_if(wanted IS NOT NULL AND {is_true}) AS n_both"),
         )
+    )
+    return (
+        questions.select("prompt_id", "n_true")
+        .join(found, "prompt_id", "left")
+        .fillna(0)
         .selectExpr(
             "*",
             _SET_GRADE.format(found="n_retrieved") + " AS grade",
@@ -157,6 +169,11 @@ def grade_retrieval(questions: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def retrieval_scores(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """One row of ``scores`` for the grades of ``grade_retrieval``."""
+    return scores(grade_retrieval(questions, hits))
+
+
 def grade_answers(answers: DataFrame, entries: DataFrame) -> DataFrame:
     """Answers, which have their question's ``wanted``, graded by the appointments they describe.
 
@@ -192,9 +209,6 @@ def grade_answers(answers: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-_CLAIM_FIELDS = ("visit_template", "study_name")
-
-
 def _claims(answers: DataFrame, known: DataFrame) -> DataFrame:
     """Each answer's distinct claims: per line, the first and longest template and study name."""
     lines = answers.select("reply_id", F.posexplode(F.split("answer", "\n")).alias("line", "text"))
@@ -213,6 +227,7 @@ def _claims(answers: DataFrame, known: DataFrame) -> DataFrame:
 def _conditions_met(entries: DataFrame) -> DataFrame:
     """One copy of each entry for every set of conditions that it meets, as ``wanted``."""
     for name in _CONDITIONS:
-        entries = entries.withColumn(name, F.expr(f"explode(array_distinct(array(NULL, metadata.{name})))"))
-    wanted = F.struct(*_CONDITIONS)
-    return entries.dropna(how="all", subset=_CONDITIONS).withColumn("wanted", wanted).drop(*_CONDITIONS)
+        set_or_not = F.expr(f"array_distinct(array(NULL, metadata.{name}))")
+        entries = entries.withColumn(name, F.explode(set_or_not))
+    conditioned = entries.dropna(how="all", subset=_CONDITIONS)
+    return conditioned.withColumn("wanted", F.struct(*_CONDITIONS)).drop(*_CONDITIONS)

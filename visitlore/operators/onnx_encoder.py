@@ -32,6 +32,10 @@ class OnnxEncoder:
     max_tokens: int = 256
     batch_size: int = 64
 
+    @property
+    def name(self) -> str:
+        return f"onnx {self.folder_name}"
+
     @classmethod
     def distribute(cls, spark: SparkSession, model_dir: str, **options: int) -> OnnxEncoder:
         """Send a folder with the model and its tokenizer to every executor, new ones included.

@@ -6,6 +6,7 @@ slices, number the rows within each slice, and add the sizes of the slices befor
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from visitlore.sources.workspace import materialize, materialize_counted
 
-# Up to this many narrow rows in all, no group is worth slicing.
+# A group of up to this many narrow rows is not worth slicing.
 SMALL_ENOUGH_FOR_ONE_TASK = 50_000
 
 _MAX_SLICE_BITS = 16
@@ -94,15 +95,20 @@ def with_total_before(
     order: Sequence[Column | str],
     weight: Column,
     small: int = SMALL_ENOUGH_FOR_ONE_TASK,
+    at_most: float = math.inf,
 ) -> DataFrame:
-    """Rows with ``total_before`` and ``total_tied``, the weight of those of their group that come
-    before them in the order and that tie with them, themselves included.
+    """Rows with the weight of those before them in their group, and of those tied with them.
+
+    The columns are ``total_before`` and ``total_tied``, which includes the row itself. A caller
+    that knows how many rows there are ``at_most`` may save measuring them.
 
     Slices are sampled ranges of the order, so they are even for any distribution. Rows that tie
     share a slice: aggregate them first if there can be many.
     """
+    if at_most <= small:
+        return _with_totals(rows, within, order, weight)
     stored, count = materialize_counted(rows, "unordered")
-    if count <= small:
+    if count <= small or stored.groupBy(*within).count().where(f"count > {small}").isEmpty():
         return _with_totals(stored, within, order, weight)
     # Sampled bounds differ from run to run; storing the slices fixes them for both uses below.
     sliced = stored.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
@@ -122,5 +128,6 @@ def _with_totals(
     rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
     ordered = Window.partitionBy(*within).orderBy(*order)
+    so_far = F.sum(weight).over(ordered)
     tied = F.sum(weight).over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-    return rows.withColumns({"total_before": F.sum(weight).over(ordered) - tied, "total_tied": tied})
+    return rows.withColumns({"total_before": so_far - tied, "total_tied": tied})

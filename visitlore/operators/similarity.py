@@ -3,7 +3,8 @@
 Prompts have ``prompt_id`` and ``embedding``; entries have ``record_id`` and ``embedding``. Both
 may have ``scopes``, an array of keys: an entry is then a candidate only for the prompts that it
 shares a key with. Patient filters, keyword filters and the cells of an approximate index are all
-scopes. Rows whose vector is unusable take no part.
+scopes. Entries that have just one may hold it as ``scope``. Rows whose vector is unusable take no
+part.
 
 Candidate pairs are never emitted as rows. Tasks multiply blocks of vectors and emit only their
 hits, and the blocks meet in one of two ways:
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlore.functions.vectors import usable_rows
-from visitlore.operators.balance import broadcast_limit
+from visitlore.operators.balance import broadcast_limit, spread
 from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
 from visitlore.operators.ordering import with_total_before
@@ -40,6 +41,8 @@ TILE_SIDE = (1_024, 32_768)
 _PROMPT_BROADCAST_FACTOR = 5
 _MAX_PROMPT_BROADCAST = 50 << 20
 _HIT_BYTES = 64
+# With fewer prompts, searching an entry costs less than sending it to another core.
+_PROMPTS_WORTH_SPREADING = 2_048
 
 _ROWS_PER_BUCKET = 2_048
 _MAX_BUCKETS = 1 << 20
@@ -66,13 +69,15 @@ def nearest(
     """
     search = _Search(selection, encoder.width if encoder else width, encoder)
     asking = _side(prompts, "prompt_id", "embedding")
-    asking = asking.where(f"size(embedding) = {search.width}")
     offered = _side(entries, "record_id", "document" if encoder else "embedding")
     n_prompts, scope_bytes = asking.selectExpr(
         "count(*)", "coalesce(sum(octet_length(CAST(scopes AS string))), 0)"
     ).first()
+    asking = asking.where(f"size(embedding) = {search.width}")
     limit = _PROMPT_BROADCAST_FACTOR * broadcast_limit(prompts.sparkSession)
     if n_prompts * (4 * search.width + 8) + scope_bytes <= min(limit, _MAX_PROMPT_BROADCAST):
+        if n_prompts >= _PROMPTS_WORTH_SPREADING and not encoder:
+            offered = spread(offered, "record_id")
         hits = _scan_with_prompts(asking, offered, search)
     else:
         hits = _meet_in_tiles(asking, offered, search, n_prompts, tile_side)
@@ -83,17 +88,17 @@ def nearest(
         rank = F.dense_rank().over(Window.partitionBy("prompt_id").orderBy(*best_first))
         hits = hits.withColumn("rank", rank).where(f"rank <= {selection.k}").distinct()
     else:
-        hits = hits.distinct() if "scopes" in prompts.columns else hits
+        hits = hits.distinct() if "scopes" in entries.columns else hits
         if ranked:
             hits = with_total_before(hits, ["prompt_id"], best_first, F.lit(1))
             hits = hits.withColumn("rank", F.expr("CAST(total_before + 1 AS int)"))
 
     listed = [name for name in ("prompt_id", "record_id", "rank", "score") if name in hits.columns]
     if columns:
-        few = selection.k and n_prompts * selection.k * _HIT_BYTES <= broadcast_limit(hits.sparkSession)
-        hits = entries.select("record_id", *columns).join(
-            F.broadcast(hits) if few else hits, "record_id"
-        )
+        most_hits = n_prompts * selection.k if selection.k else math.inf
+        if most_hits * _HIT_BYTES <= broadcast_limit(hits.sparkSession):
+            hits = F.broadcast(hits)
+        hits = entries.select("record_id", *columns).join(hits, "record_id")
     return hits.select(*listed, *columns)
 
 
@@ -115,13 +120,13 @@ class _Search:
 
         encode = self.encoder.load() if self.encoder else None
         asking = Block(prompts, "prompt_id", stored)
-        for rows in entries:
-            yield from block_hits(asking, rows, embedded if encode else stored, self.selection)
+        return block_hits(asking, entries, embedded if encode else stored, self.selection)
 
 
 def _side(rows: DataFrame, id_column: str, content: str) -> DataFrame:
-    scopes = "scopes" if "scopes" in rows.columns else "array(0) AS scopes"
-    return rows.selectExpr(id_column, content, scopes)
+    if "scopes" not in rows.columns:
+        rows = rows.withColumn("scopes", F.array("scope" if "scope" in rows.columns else F.lit(0)))
+    return rows.select(id_column, content, "scopes")
 
 
 def _hit_schema(prompts: DataFrame, entries: DataFrame) -> str:
@@ -169,8 +174,8 @@ def _meet_in_tiles(
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        asking, offered = (tile.filter(side(tile["prompt_id"])) for side in (pc.is_valid, pc.is_null))
-        return search.hits(asking, [offered])
+        is_prompt = pc.is_valid(tile["prompt_id"])
+        return search.hits(tile.filter(is_prompt), [tile.filter(pc.invert(is_prompt))])
 
     return (
         rows.join(F.broadcast(spark.createDataFrame(grids)), "bucket")

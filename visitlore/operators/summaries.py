@@ -45,28 +45,22 @@ def appointment_summary(tables: Tables) -> DataFrame:
 
 def patient_summary(tables: Tables) -> DataFrame:
     """Demographics, visit count and time span per patient and medical record number."""
-    per_link = _bookings(tables["booked_visit"], "subject_mrn")
+    numbers = tables["subject_mrn"].withColumnRenamed("id", "subject_mrn")
     per_number = (
-        tables["subject_mrn"]
-        .selectExpr("id AS subject_mrn", "subject AS id", "mrn")
-        .join(per_link, "subject_mrn", "left")
-        .groupBy("id", "mrn")
+        numbers.join(_bookings(tables["booked_visit"], "subject_mrn"), "subject_mrn", "left")
+        .groupBy("subject", "mrn")
         .agg(*_rolled_up())
     )
-    return (
-        tables["subject"]
-        .join(per_number, "id", "left")
-        .selectExpr(
-            "id AS subject_id",
-            "mrn",
-            "first_name",
-            "last_name",
-            "birthdate",
-            "gender",
-            "coalesce(bookings, 0) AS total_booked_visits",
-            "first_start AS first_visit",
-            "last_end AS last_visit",
-        )
+    return _per_parent(tables, "subject", per_number, numbers).selectExpr(
+        "subject AS subject_id",
+        "mrn",
+        "first_name",
+        "last_name",
+        "birthdate",
+        "gender",
+        "coalesce(bookings, 0) AS total_booked_visits",
+        "first_start AS first_visit",
+        "last_end AS last_visit",
     )
 
 
@@ -109,12 +103,12 @@ def study_summary(tables: Tables) -> DataFrame:
 def visit_summary(tables: Tables) -> DataFrame:
     """Bookings, distinct patients and time span per visit template and study."""
     per_study = (
-        _bookings_by_patient(tables)
+        _bookings(_visits_with_subject(tables), "visit_template", "study", "subject")
         .groupBy("visit_template", "study")
-        .agg(*_rolled_up(), F.count_distinct("subject").alias("subjects"))
+        .agg(*_rolled_up(), F.count("subject").alias("subjects"))
         .join(tables["study"].selectExpr("id AS study", "name AS study_name"), "study", "left")
     )
-    return _per_template(tables["visit_template"], per_study).selectExpr(
+    return _per_parent(tables, "visit_template", per_study, tables["booked_visit"]).selectExpr(
         "visit_template AS visit_id",
         "name AS visit_name",
         "study AS study_id",
@@ -134,11 +128,11 @@ def approx_visit_summary(tables: Tables, sketch_bits: int = 13) -> DataFrame:
     """
     sketch = F.hll_sketch_agg("subject", sketch_bits)
     per_study = (
-        join_each(tables["booked_visit"], "id", {"subject_mrn": _patient_links(tables)})
+        _visits_with_subject(tables)
         .groupBy("visit_template", "study")
         .agg(F.count("*").alias("bookings"), F.hll_sketch_estimate(sketch).alias("subjects"))
     )
-    return _per_template(tables["visit_template"], per_study).selectExpr(
+    return _per_parent(tables, "visit_template", per_study, tables["booked_visit"]).selectExpr(
         "visit_template AS visit_id",
         "study AS study_id",
         "coalesce(bookings, 0) AS total_bookings",
@@ -191,19 +185,20 @@ def _patients(tables: Tables) -> DataFrame:
     )
 
 
-def _patient_links(tables: Tables) -> DataFrame:
-    return tables["subject_mrn"].selectExpr("id AS subject_mrn", "subject")
-
+def _visits_with_subject(tables: Tables) -> DataFrame:
+    links = tables["subject_mrn"].selectExpr("id AS subject_mrn", "subject")
+    return join_each(tables["booked_visit"], "id", {"subject_mrn": links})
 
-def _bookings_by_patient(tables: Tables) -> DataFrame:
-    per_link = _bookings(tables["booked_visit"], "visit_template", "study", "subject_mrn")
-    return per_link.join(_patient_links(tables), "subject_mrn", "left")
 
+def _per_parent(tables: Tables, link: str, groups: DataFrame, members: DataFrame) -> DataFrame:
+    """The left join of the linked table with the groups that were made of the members.
 
-def _per_template(templates: DataFrame, per_study: DataFrame) -> DataFrame:
-    return templates.withColumnRenamed("id", "visit_template").join(
-        per_study, "visit_template", "left"
-    )
+    Spark splits a parent that has most of the groups only in an inner join, so the parents that
+    have none are added separately.
+    """
+    parents = tables[link].withColumnRenamed("id", link)
+    childless = parents.join(members.select(link).distinct(), link, "left_anti")
+    return groups.join(parents, link).unionByName(childless, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

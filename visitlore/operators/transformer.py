@@ -10,9 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from visitlore.functions.vectors import in_slices
 from visitlore.operators.models import TEXT_COLUMNS, Learner
 from visitlore.schemas import EMBEDDING_WIDTH
 
+_TEXTS_PER_CALL = 64
+
 
 @dataclass(frozen=True)
 class Transformer:
@@ -53,7 +56,7 @@ class _TorchLearner:
     def embed(self, inputs: pa.Array) -> np.ndarray:
         self._network.eval()
         with self._torch.no_grad():
-            parts = [self._vectors(inputs[start : start + 64]) for start in range(0, len(inputs), 64)]
+            parts = [self._vectors(texts) for texts in in_slices(inputs, _TEXTS_PER_CALL)]
         return self._torch.cat(parts).cpu().numpy()
 
     def step(self, queries: pa.Array, passages: pa.Array, labels: np.ndarray, rate: float) -> None:

@@ -11,25 +11,13 @@ from pyspark.sql import functions as F
 from visitlore.operators import answers, grading, metrics, retrieval
 from visitlore.operators.blocks import L2, Selection
 from visitlore.operators.similarity import nearest
-from visitlore.plans.search import (
-    L2_NEIGHBOURS,
-    UNFILTERED_THRESHOLD,
-    read_entries,
-    read_requests,
-)
+from visitlore.plans.inputs import read_entries, read_questions, read_requests
+from visitlore.plans.search import L2_NEIGHBOURS, UNFILTERED_THRESHOLD
 from visitlore.sources.stored import save
 from visitlore.sources.tables import read_table
 from visitlore.sources.workspace import materialize, new_folder
 
 
-def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotated questions with their conditions and their number of true records."""
-    questions = grading.annotated_questions(
-        read_requests(spark, data_dir), read_table(spark, data_dir, "study")
-    )
-    return grading.with_true_counts(questions, read_table(spark, data_dir, "vector_entry"))
-
-
 def cosine_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the mean squared difference between cosine and label on the labelled pairs."""
     return metrics.cosine_loss(metrics.pair_cosines(read_table(spark, data_dir, "training_pair")))
@@ -97,7 +85,7 @@ def retrieval_setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     questions = materialize(read_questions(spark, data_dir), "questions")
     scores = (
-        grading.scores(grading.grade_retrieval(questions, hits)).selectExpr(f"'{name}' AS setup", "*")
+        grading.retrieval_scores(questions, hits).selectExpr(f"'{name}' AS setup", "*")
         for name, hits in hits_of.items()
     )
     return reduce(DataFrame.unionByName, scores).drop("n_graded")
@@ -108,8 +96,9 @@ def answer_text_grading(spark: SparkSession, data_dir: str) -> DataFrame:
     requests, studies = read_requests(spark, data_dir), read_table(spark, data_dir, "study")
     questions = grading.annotated_questions(requests, studies)
     assembled = answers.assemble_replies(read_table(spark, data_dir, "model_reply", spread=True))
-    asked = assembled.select("reply_id", "prompt_id", "failed", "answer").join(questions, "prompt_id")
-    return grading.grade_answers(materialize(asked, "answers"), read_entries(spark, data_dir))
+    given = assembled.select("reply_id", "prompt_id", "failed", "answer")
+    asked = materialize(given.join(questions, "prompt_id"), "answers")
+    return grading.grade_answers(asked, read_entries(spark, data_dir))
 
 
 def _scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

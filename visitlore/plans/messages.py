@@ -5,72 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlore.operators import changes, records
+from visitlore.plans.inputs import read_messages
+from visitlore.schemas import SUMMARY_TOPIC
 from visitlore.sources.stored import save
-from visitlore.sources.streams import file_stream
-from visitlore.sources.tables import read_table
 from visitlore.sources.workspace import new_folder
 from visitlore.streaming.landing import DeadLetters, TopicLanding
-from visitlore.streaming.runner import drain
+from visitlore.streaming.subscription import CATCH_UP, Subscription
 
 
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every message, wrapped or bare, into its envelope."""
-    return changes.envelopes(_messages(spark, data_dir))
+    return changes.envelopes(read_messages(spark, data_dir))
 
 
 def cdc_capture_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the appointment summary's events, without deletes and schema changes."""
-    return changes.capture_filter(_messages(spark, data_dir))
+    return changes.capture_filter(read_messages(spark, data_dir))
 
 
 def cdc_after_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the summary topic into a typed history of its rows."""
-    return records.after_rows(_messages(spark, data_dir))
+    return records.after_rows(read_messages(spark, data_dir))
 
 
 def format_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each summary event's start time as documents and as training passages print it."""
-    return records.start_times(_messages(spark, data_dir))
+    return records.start_times(read_messages(spark, data_dir))
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether the indexer stores, skips or fails each summary message, and why."""
-    log = records.outcome_log(records.summary_events(_messages(spark, data_dir)))
+    log = records.outcome_log(records.summary_events(read_messages(spark, data_dir)))
     return log.select("seq", "record_id", "outcome", "reason").distinct()
 
 
 def record_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the latest source row of each record id."""
-    newest = records.latest_writes(records.summary_events(_messages(spark, data_dir)))
+    newest = records.latest_writes(records.summary_events(read_messages(spark, data_dir)))
     rows = newest.select("record_id", "seq", *records.typed_fields()).drop("appointment_id")
     return save(rows, f"{output_dir or new_folder(spark, 'lookup')}/records")
 
 
 def redundant_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per record the writes that only restate its row, and so need no new embedding."""
-    return records.redundant_writes(records.summary_events(_messages(spark, data_dir)))
+    return records.redundant_writes(records.summary_events(read_messages(spark, data_dir)))
 
 
 def change_topic_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: Subscription = CATCH_UP,
 ) -> DataFrame:
     """Land each raw message of the summary topic once, from the earliest on."""
     output_dir = output_dir or new_folder(spark, "landing")
     landing = TopicLanding(spark, f"{output_dir}/messages")
-    drain(file_stream(spark, data_dir, "change_message"), landing, f"{output_dir}/landing_progress")
+    subscription.follow(spark, data_dir, [SUMMARY_TOPIC], landing, f"{output_dir}/landing_progress")
     return landing.table.read()
 
 
 def stream_dead_letters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    subscription: Subscription = CATCH_UP,
 ) -> DataFrame:
     """Quarantine the summary messages that cannot be stored, and return daily outcome counts."""
     output_dir = output_dir or new_folder(spark, "quarantine")
-    quarantine = DeadLetters(spark, output_dir)
-    messages = file_stream(spark, data_dir, "change_message")
-    drain(messages, quarantine, f"{output_dir}/quarantine_progress")
+    quarantine, progress_dir = DeadLetters(spark, output_dir), f"{output_dir}/quarantine_progress"
+    subscription.follow(spark, data_dir, [SUMMARY_TOPIC], quarantine, progress_dir)
     return quarantine.daily_counts()
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_message", spread=True)

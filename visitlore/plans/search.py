@@ -12,9 +12,8 @@ from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.entries import with_summary_document
 from visitlore.operators.retrieval import CONTEXT_SIZE, SCORE_THRESHOLD, SERVICE_SELECTION
 from visitlore.operators.similarity import nearest
-from visitlore.plans.summaries import read_appointments
+from visitlore.plans.inputs import read_appointments, read_entries, read_prompts, read_requests
 from visitlore.sources.streams import replay_stream
-from visitlore.sources.tables import read_table
 from visitlore.sources.workspace import materialize, new_folder
 from visitlore.streaming.runner import drain
 
@@ -23,18 +22,6 @@ L2_NEIGHBOURS = 5
 UNFILTERED_THRESHOLD = 0.5
 
 
-def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "query_request")
-
-
-def read_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return retrieval.valid_prompts(read_requests(spark, data_dir))
-
-
-def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vector_entry", spread=True)
-
-
 def prompt_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each request's prompt, or say why the request is rejected."""
     return retrieval.with_prompt(read_requests(spark, data_dir)).select(
@@ -58,7 +45,7 @@ def metadata_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the study and visit template names that each prompt mentions."""
     prompts = retrieval.with_prompt(read_requests(spark, data_dir))
-    return keywords.keyword_matches(prompts, read_table(spark, data_dir, "vector_entry"))
+    return keywords.keyword_matches(prompts, read_entries(spark, data_dir))
 
 
 def topk_inner_product(spark: SparkSession, data_dir: str, k: int = CONTEXT_SIZE) -> DataFrame:
@@ -86,7 +73,8 @@ def filtered_search(
 ) -> DataFrame:
     """Retrieve each question's hits as the service does: patient filter, top k, then threshold."""
     prompts, entries = read_prompts(spark, data_dir), read_entries(spark, data_dir)
-    return retrieval.filtered_search(prompts, entries, Selection(k, threshold), columns=["document"])
+    selection = Selection(k, threshold)
+    return retrieval.filtered_search(prompts, entries, selection, columns=["document"])
 
 
 def filtered_threshold_search(
@@ -157,8 +145,8 @@ def ann_threshold_search(
     threshold: float = UNFILTERED_THRESHOLD,
 ) -> DataFrame:
     """Build an approximate index, and find in it nearly all records that reach the threshold."""
-    index = _built_index(spark, data_dir, output_dir)
-    return index.search(read_requests(spark, data_dir), Selection(threshold=threshold), ranked=False)
+    index, selection = _built_index(spark, data_dir, output_dir), Selection(threshold=threshold)
+    return index.search(read_requests(spark, data_dir), selection, ranked=False)
 
 
 def stream_ann_index(

@@ -8,17 +8,16 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.operators import grading, metrics, pairs, prose, retrieval, tuning
+from visitlore.operators import entries, grading, metrics, pairs, prose, retrieval, tuning
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, has_vector
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.operators.models import LinearAdapter, Model, WordVectors
 from visitlore.operators.pairs import DEFAULT_SEED, PAIR_COLUMNS, QUICK_RUN_ROWS
 from visitlore.operators.summaries import APPOINTMENT, with_lookups
 from visitlore.operators.transformer import Transformer
-from visitlore.plans.evaluation import read_questions
-from visitlore.plans.search import read_requests
-from visitlore.plans.summaries import read_appointments
+from visitlore.plans.inputs import read_appointments, read_entries, read_questions, read_requests
 from visitlore.schemas import ddl
+from visitlore.sources.collection import VectorCollection
 from visitlore.sources.stored import StoredTable, save
 from visitlore.sources.tables import read_scheduling, read_table
 from visitlore.sources.workspace import materialize, new_folder
@@ -115,8 +114,8 @@ def encoder_finetune(
     """Tune an adapter on the labelled pairs; store every evaluation and the best one's weights."""
     schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed)
     labelled = read_table(spark, data_dir, "training_pair")
-    output_dir = output_dir or new_folder(spark, "tuning")
-    return _tune(labelled, metrics.is_scorable(), LinearAdapter(), schedule, f"{output_dir}/adapter")
+    weights_dir = f"{output_dir or new_folder(spark, 'tuning')}/adapter"
+    return _tune(labelled, metrics.is_scorable(), LinearAdapter(), schedule, weights_dir)
 
 
 def transformer_finetune(
@@ -147,7 +146,8 @@ def summary_to_tuned_encoder(
 ) -> DataFrame:
     """Make pairs from the snapshot, tune an adapter on them, and validate before and after."""
     output_dir = output_dir or new_folder(spark, "tuning")
-    saved, n_positive, n_negative = _export_pairs(_stored_examples(spark, data_dir), output_dir, seed)
+    examples = _stored_examples(spark, data_dir)
+    saved, n_positive, n_negative = _export_pairs(examples, output_dir, seed)
     scorable = has_vector("query_text", encoder) & has_vector("passage", encoder)
     model = LinearAdapter(encoder)
     # Pairs that share a passage stay together, so that a batch embeds and maps it only once.
@@ -156,7 +156,8 @@ def summary_to_tuned_encoder(
         split = pairs.with_split(shards, seed)
         train, validation = split.where("split = 'train'"), split.where("split = 'validation'")
         frozen, *_, tuned = tuning.fit(train, model, schedule)
-        cosines = materialize(tuning.checkpoint_cosines(validation, model, [frozen, tuned]), "cosines")
+        scored = tuning.checkpoint_cosines(validation, model, [frozen, tuned])
+        cosines = materialize(scored, "cosines")
     save_matrix(spark, tuned, f"{output_dir}/adapter")
 
     def outcome(evaluation: int, name: str):
@@ -182,9 +183,7 @@ def encoder_apply(
     The re-embedded collection is stored. A vector that is not usable becomes null.
     """
     adapted = tuning.adapt("embedding", load_matrix(spark, adapter_dir))
-    exported = read_table(spark, data_dir, "vector_entry", spread=True)
-    output_dir = output_dir or new_folder(spark, "adapted")
-    documents = save(exported.withColumn("embedding", adapted), f"{output_dir}/adapted_entries")
+    documents = _reindexed(spark, data_dir, adapted, output_dir or new_folder(spark, "adapted"))
     prompts = read_requests(spark, data_dir).withColumn("embedding", adapted)
     return documents.selectExpr("'document' AS side", "record_id AS text_id", "embedding").union(
         prompts.selectExpr("'prompt'", "CAST(prompt_id AS string)", "embedding")
@@ -199,12 +198,12 @@ def retune_and_reindex(
     encoder_finetune(spark, data_dir, output_dir, seed)
     weights = load_matrix(spark, f"{output_dir}/adapter")
     adapted = F.coalesce(tuning.adapt("embedding", weights), "embedding")
-    requests, exported = read_requests(spark, data_dir), read_table(spark, data_dir, "vector_entry")
+    prompts = retrieval.valid_prompts(grading.annotated(read_requests(spark, data_dir)))
     questions = read_questions(spark, data_dir)
 
-    def graded(name: str, asked: DataFrame, entries: DataFrame) -> DataFrame:
-        hits = retrieval.filtered_search(retrieval.valid_prompts(asked), entries, columns=["metadata"])
-        return grading.scores(grading.grade_retrieval(questions, hits)).selectExpr(
+    def graded(name: str, asking: DataFrame, offered: DataFrame) -> DataFrame:
+        hits = retrieval.filtered_search(asking, offered, columns=["metadata"])
+        return grading.retrieval_scores(questions, hits).selectExpr(
             f"'{name}' AS encoder",
             "n_graded",
             "n_correct",
@@ -213,12 +212,17 @@ def retune_and_reindex(
             "weighted_score",
         )
 
-    tuned = graded(
-        "tuned",
-        materialize(requests.withColumn("embedding", adapted), "adapted-requests"),
-        save(exported.withColumn("embedding", adapted), f"{output_dir}/adapted_entries"),
-    )
-    return graded("frozen", requests, exported).unionByName(tuned)
+    reindexed = _reindexed(spark, data_dir, adapted, output_dir)
+    frozen = graded("frozen", prompts, read_entries(spark, data_dir))
+    return frozen.unionByName(graded("tuned", prompts.withColumn("embedding", adapted), reindexed))
+
+
+def _reindexed(spark: SparkSession, data_dir: str, embedding: Column, output_dir: str) -> DataFrame:
+    """The exported entries with new vectors, as stored in a collection of their own."""
+    exported = read_entries(spark, data_dir).withColumn("embedding", embedding)
+    collection = VectorCollection(spark, f"{output_dir}/reindexed")
+    collection.replace(entries.from_export(exported))
+    return collection.current()
 
 
 def _tune(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from visitlore.operators.encoders import Encoder
 from visitlore.schemas import EMBEDDING_WIDTH, FILES, ddl
 from visitlore.sources.stored import KeyedTable
 
@@ -15,26 +16,46 @@ COLUMNS = {**FILES["vector_entry"], "image": "string", "seq": "bigint", "deleted
 _PROPERTIES = "_collection.json"
 
 
+class EncoderMismatch(ValueError):
+    """A collection holds vectors of another encoder, whose scores would mean nothing."""
+
+
 class VectorCollection(KeyedTable):
     """Entries by ``record_id``. Opening a collection creates it, empty, if it is absent.
 
-    Its width and metric are stored with it, and opening it with others is an error.
+    Its width and metric are stored with it, and opening it with others is an error. Each write
+    also records its ``encoder``; exported vectors have none. Under another encoder the collection
+    can be replaced, but neither added to nor searched.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        encoder: Encoder | None = None,
         name: str = "appointments",
         width: int = EMBEDDING_WIDTH,
         metric: str = "inner_product",
         **options,
     ):
-        super().__init__(spark, f"{folder}/{name}", ["record_id"], schema=ddl(COLUMNS), **options)
-        self.width = width
+        options |= {"schema": ddl(COLUMNS), "note": encoder.name if encoder else ""}
+        super().__init__(spark, f"{folder}/{name}", ["record_id"], **options)
+        self.width = encoder.width if encoder else width
         self.metric = metric
-        wanted = {"width": width, "metric": metric}
+        wanted = {"width": self.width, "metric": metric}
         if not self.folder.exists(_PROPERTIES):
             self.folder.create_text(_PROPERTIES, json.dumps(wanted))
         elif (stored := json.loads(self.folder.read_text(_PROPERTIES))) != wanted:
             raise ValueError(f"Collection {name} was created with {stored}, not {wanted}")
+
+    def append(self, rows: DataFrame, tag: str) -> None:
+        self._check_encoder()
+        super().append(rows, tag)
+
+    def current(self) -> DataFrame:
+        self._check_encoder()
+        return super().current()
+
+    def _check_encoder(self) -> None:
+        if self.note and (others := self.notes() - {"", self.note}):
+            raise EncoderMismatch(f"{self.folder.path} was embedded with {others}, not {self.note}")

@@ -35,7 +35,8 @@ class StoredTable:
     """A table whose rows are those of all its parts.
 
     ``schema`` is needed only to read a table that was never written. Once there are ``max_parts``
-    parts, the small recent ones are folded into one before the next is added.
+    parts, the small recent ones are folded into one before the next is added. ``note`` is kept
+    with every part that this object writes.
     """
 
     def __init__(
@@ -44,8 +45,10 @@ class StoredTable:
         path: str,
         schema: StructType | str | None = None,
         max_parts: int = 12,
+        note: str = "",
     ):
         self.spark = spark
+        self.note = note
         self.folder = Folder(spark, path)
         self._schema = schema
         self._max_parts = max_parts
@@ -61,6 +64,9 @@ class StoredTable:
         """A number that grows with every write."""
         return max((part.number for part in self._parts()), default=0)
 
+    def notes(self) -> set[str]:
+        return {self.folder.read_text(f"{part.name}/{_MARKER}") for part in self._parts()}
+
     def read(self) -> DataFrame:
         return self._combine(self._parts())
 
@@ -138,7 +144,7 @@ class StoredTable:
         number = 1 + max((part.number for part in self._listed()), default=0)
         name = f"v{number:010d}-from{number if first is None else first}-{tag}"
         rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.folder.path}/{name}")
-        self.folder.create_text(f"{name}/{_MARKER}", "")
+        self.folder.create_text(f"{name}/{_MARKER}", self.note)
         self._written_here.add(name)
         self._schema = self._schema or rows.schema
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from visitlore.schemas import FILES, ddl
 from visitlore.sources.files import Folder
 from visitlore.sources.tables import read_table, table_path
+from visitlore.sources.workspace import PARQUET_OPTIONS
 
 # A backlog is worked off in micro-batches of about this much compressed input per core.
 BATCH_BYTES_PER_CORE = 64 << 20
@@ -18,7 +20,11 @@ _MAX_KAFKA_PARTITIONS = 1 << 16
 
 
 def file_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    files_per_batch: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """A table of the data folder as a stream, from its oldest file on."""
     if not Folder(spark, data_dir).exists(f"{name}.parquet"):
@@ -26,7 +32,7 @@ def file_stream(
     reader = spark.readStream.schema(ddl(FILES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
+    elif not whole_backlog:
         cores = spark.sparkContext.defaultParallelism
         reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
@@ -36,15 +42,18 @@ def file_stream(
 def replay_stream(
     spark: SparkSession, data_dir: str, name: str, spool_dir: str, batches: int
 ) -> DataFrame:
-    """An archived table as a stream of about ``batches`` micro-batches, whatever its files are.
+    """An archived table as a stream of about ``batches`` micro-batches.
 
-    The rows are copied unchanged to ``spool_dir`` once; a later call streams the same copy.
+    A micro-batch takes whole files. If the table has too few, its rows are copied unchanged to more
+    files in ``spool_dir``; a later call streams the same copy.
     """
     files_per_batch = spark.sparkContext.defaultParallelism
     if not Folder(spark, spool_dir).exists(f"{name}.parquet/_SUCCESS"):
         table = read_table(spark, data_dir, name)
+        if (n_files := len(table.inputFiles())) >= batches:
+            return file_stream(spark, data_dir, name, math.ceil(n_files / batches))
         spooled = table.repartition(batches * files_per_batch, table.columns[0])
-        spooled.write.mode("append").parquet(table_path(spool_dir, name))
+        spooled.write.options(**PARQUET_OPTIONS).parquet(table_path(spool_dir, name), mode="append")
     return file_stream(spark, spool_dir, name, files_per_batch)
 
 

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from visitlore.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The numbers of a vector neither repeat nor get filtered on, and they are most of what is written.
@@ -16,6 +21,8 @@ PARQUET_OPTIONS = {
     "parquet.column.statistics.enabled#embedding.list.element": "false",
 }
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -32,9 +39,25 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark).rstrip('/')}/visitlore/{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, within: str | None = None) -> str:
+    """A path that nothing has used, by default in the shared folder."""
+    within = within or f"{shared_folder(spark).rstrip('/')}/visitlore"
+    return f"{within}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """Keep what ``materialize`` writes in this block in a new folder, which goes at its end.
+
+    A stream that runs for months would otherwise fill the shared folder.
+    """
+    folder = Folder(spark, new_folder(spark, "batch"))
+    token = _short_lived_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+    folder.remove("")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -42,7 +65,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     The rows are computed once, outlive any executor, and have a true size for the planner.
     """
-    path = new_folder(df.sparkSession, label)
+    path = new_folder(df.sparkSession, label, within=_short_lived_folder.get())
     df.write.options(**PARQUET_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -41,7 +41,7 @@ class TopicLanding:
 
 
 class DeadLetters:
-    """Quarantines the summary messages that cannot be indexed, and counts all by day and outcome."""
+    """Quarantines summary messages that cannot be indexed, and counts all by day and outcome."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.outcomes = StoredTable(spark, f"{folder}/outcomes", records.LOG_SCHEMA)

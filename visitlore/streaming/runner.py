@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from visitlore.sources.workspace import short_lived_results
+
 Sink = Callable[[DataFrame, str], None]
 
 _POLL_SECONDS = 0.05
@@ -31,7 +33,8 @@ def start(
     def process(batch: DataFrame, batch_id: int) -> None:
         # Batch ids restart with a new progress folder; the query's id keeps such runs apart.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        sink(batch, f"{query_id}-{batch_id}")
+        with short_lived_results(batch.sparkSession):
+            sink(batch, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", progress_dir)
