@@ -88,8 +88,9 @@ def deliver(folder: Path, name: str, rows: pa.Table) -> None:
     table_dir = Path(folder, f"{name}.parquet")
     table_dir.mkdir(parents=True, exist_ok=True)
     number = len(list(table_dir.iterdir()))
-    pq.write_table(rows, path := table_dir / f"{number:04d}.parquet")
-    os.utime(path, (LOGGED_AT.timestamp() + number,) * 2)
+    pq.write_table(rows, unfinished := table_dir / "_unfinished")
+    os.utime(unfinished, (LOGGED_AT.timestamp() + number,) * 2)
+    unfinished.rename(table_dir / f"{number:04d}.parquet")
 
 
 def message(seq: int, value: dict | str | None, table: str = "appointment_summary") -> dict:
@@ -98,8 +99,8 @@ def message(seq: int, value: dict | str | None, table: str = "appointment_summar
 
 
 def request(prompt_id: int, prompt: str, embedding: list | None, **more) -> dict:
-    body = json.dumps({"prompt": prompt})
-    return {"prompt_id": prompt_id, "received_at": LOGGED_AT, "body": body, "embedding": embedding} | more
+    content = {"body": json.dumps({"prompt": prompt}), "embedding": embedding}
+    return {"prompt_id": prompt_id, "received_at": LOGGED_AT} | content | more
 
 
 def entry(record_id: str, embedding: list | None, **metadata) -> dict:

@@ -4,8 +4,8 @@ import io
 import json
 import urllib.request
 
-import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.support import (
     assert_matches_sql,
@@ -65,7 +65,8 @@ def entries(spark):
 
 
 def test_every_request_gets_one_row_and_a_status(requests, entries):
-    assert rows_of(answers.answer(requests, entries), "prompt_id", "status", "source_ids", "answer") == [
+    answered = answers.answer(requests, entries)
+    assert rows_of(answered, "prompt_id", "status", "source_ids", "answer") == [
         (1, "ok", ["10", "9"], "- about 10\n- about 9"),
         (2, "below_threshold", [], None),
         (3, "no_results", [], None),
@@ -99,6 +100,15 @@ def test_a_failed_call_is_retried_and_affects_only_its_request(requests, entries
     ]
 
 
+def test_calls_are_dealt_out_to_the_chosen_number_of_tasks(spark):
+    def calling_task(model_prompt, documents):
+        return str(TaskContext.get().partitionId())
+
+    prompts = spark.range(30, numPartitions=1).selectExpr("'?' model_prompt", "array('') documents")
+    answered = generators.with_answers(prompts, calling_task, generators.CallPolicy(tasks=3))
+    assert rows_of(answered.groupBy("answer").count()) == [("0", 10), ("1", 10), ("2", 10)]
+
+
 def test_the_generator_gets_the_built_prompt(spark, clinic_dir):
     echoed = answering.generate_answers(spark, clinic_dir, generator=lambda prompt, _: prompt)
     expected = f"""SELECT prompt_id, n_hits, model_prompt AS answer, false AS failed
@@ -147,11 +157,13 @@ def test_keywords_narrow_the_search(requests, entries, no_broadcasts):
 
 def test_the_service_answers_from_the_change_log(spark, tmp_path):
     writes = [(1, MRN, "old note"), (2, OTHER_MRN, "another patient"), (1, MRN, "new\nnote")]
-    log = [
-        message(seq, {"after": {"appointment_id": key, "patient_id": 5, "patient_mrn": mrn, "comment": note}})
-        for seq, (key, mrn, note) in enumerate(writes)
-    ]
-    data_dir = write_data(tmp_path, change_message=log, query_request=[request(1, f"MRN {MRN}", None)])
+    images = (
+        {"appointment_id": key, "patient_id": 5, "patient_mrn": mrn, "comment": note}
+        for key, mrn, note in writes
+    )
+    log = [message(seq, {"after": image}) for seq, image in enumerate(images)]
+    asked = [request(1, f"MRN {MRN}", None)]
+    data_dir = write_data(tmp_path, change_message=log, query_request=asked)
     bullet = f"- Additional comment noted: 'new note'. Patient medical record number (MRN): {MRN}."
     answered = answering.answer_from_collection(spark, data_dir)
     assert rows_of(answered, "status", "source_ids", "answer") == [("ok", ["1"], bullet)]
@@ -175,7 +187,8 @@ def test_searching_the_snapshot_matches_brute_force(spark, tiny_dir, request, ti
         ON side = 'prompt' AND text_id = prompt_id::VARCHAR"""
     hits = rows_of(search.snapshot_question_search(spark, tiny_dir))
     for prompt in run_sql(prompts, tiny_dir).to_pylist():
-        named = records.patient_name.isin(prompt["names"]) | records.patient_mrn.isin(prompt["mrns"])
+        named = records.patient_name.isin(prompt["names"])
+        named |= records.patient_mrn.isin(prompt["mrns"])
         allowed = records[named] if prompt["names"] + prompt["mrns"] else records
         scores = {int(r.record_id): r.embedding @ prompt["embedding"] for r in allowed.itertuples()}
         found = [hit for hit in hits if hit[0] == prompt["prompt_id"]]
@@ -184,12 +197,18 @@ def test_searching_the_snapshot_matches_brute_force(spark, tiny_dir, request, ti
         assert [scores[appointment_id] for _, _, appointment_id, _ in found] == best
 
 
-STREAMED_BODY = '{"response":"Two vis"}\r\n \n{oops\n{"done":true}\n{"response":7}\n{"response":"its."}'
+# A model's reply with blank and damaged lines, made up for the test.
+STREAMED_BODY = (
+    '{"response":"Two vis"}\r\n \n{oops\n{"done":true}\n{"response":7}\n{"response":"its."}'
+)
 
 
 def test_replies_are_assembled_from_their_good_lines(spark):
     bodies = [(200, STREAMED_BODY), (200, None), (500, STREAMED_BODY), (None, None)]
-    rows = [{"reply_id": n, "http_status": code, "body": body} for n, (code, body) in enumerate(bodies)]
+    rows = [
+        {"reply_id": number, "http_status": code, "body": body}
+        for number, (code, body) in enumerate(bodies)
+    ]
     assembled = answers.assemble_replies(frame(spark, "model_reply", rows))
     assert rows_of(assembled, "reply_id", "failed", "answer", "n_fragments", "n_bad_lines") == [
         (0, False, "Two visits.", 2, 1),
@@ -205,7 +224,8 @@ def test_a_hosted_model_is_sent_the_prompt_and_its_lines_are_joined(monkeypatch)
         return io.BytesIO(STREAMED_BODY.encode())
 
     monkeypatch.setattr(urllib.request, "urlopen", host)
-    assert generators.HttpGenerator("http://model.invalid", "small")("question", []) == "Two visits."
+    generator = generators.HttpGenerator("http://model.invalid", "small")
+    assert generator("question", []) == "Two visits."
 
 
 def test_answers_are_graded_by_the_appointments_they_describe(spark):

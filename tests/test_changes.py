@@ -98,7 +98,7 @@ def test_redundant_writes_are_stitched_across_stretches(spark, seq_span):
         real = [seq for n, (seq, said) in enumerate(history) if not n or said != history[n - 1][1]]
         expected.append((str(record), len(history), len(history) - len(real), real[-1]))
 
-    sent = [message(seq, {"after": {"appointment_id": key} | content}) for seq, key, content in writes]
+    sent = [message(seq, {"after": {"appointment_id": key} | row}) for seq, key, row in writes]
     events = records.summary_events(frame(spark, "change_message", sent[::-1] + sent[::5]))
     assert rows_of(records.redundant_writes(events, seq_span)) == expected
 

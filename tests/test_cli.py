@@ -25,3 +25,12 @@ def test_parameters_become_options(spark, tiny_dir, tmp_path):
 def test_a_job_with_an_encoder_prints_a_preview(tiny_dir, capsys):
     cli.main(["embed_text", "--data-dir", tiny_dir])
     assert "text_id" in capsys.readouterr().out
+
+
+def test_questions_are_answered_from_a_collection_that_another_job_built(spark, tiny_dir, tmp_path):
+    out, result_dir = str(tmp_path / "out"), str(tmp_path / "result")
+    folders = ["--data-dir", tiny_dir, "--output-dir", out]
+    cli.main(["index_backfill", *folders])
+    searching = ["--collection-dir", out, "--hashing", "--threshold", "0", "--calling-tasks", "2"]
+    cli.main(["stream_answer_prompts", *folders, *searching, "--result-dir", result_dir])
+    assert spark.read.parquet(result_dir).where("answer LIKE '- This appointment%'").count() > 0

@@ -33,8 +33,8 @@ def hashed(text):
 def test_hashing_matches_a_word_by_word_version(spark):
     texts = spark.createDataFrame([(text,) for text in [None, *TEXTS]], "text string")
     for partitions in 1, 8:
-        embedded = texts.coalesce(partitions).select(encoders.embed("text"), encoders.has_vector("text"))
-        missing, *rows = embedded.collect()
+        columns = encoders.embed("text"), encoders.has_vector("text")
+        missing, *rows = texts.coalesce(partitions).select(*columns).collect()
         assert tuple(missing) == (None, False)
         np.testing.assert_allclose([row[0] for row in rows], list(map(hashed, TEXTS)), atol=1e-7)
         assert [row[1] for row in rows] == [False] * 3 + [True] * 3
@@ -42,9 +42,10 @@ def test_hashing_matches_a_word_by_word_version(spark):
 
 def test_an_adapter_follows_the_base_encoder():
     weights = np.random.default_rng(0).standard_normal((384, 384))
-    adapted = TunedEncoder(LinearAdapter(encoders.DEFAULT_ENCODER), weights).load()(pa.array(["a b", ""]))
-    expected = weights @ hashed("a b")
-    np.testing.assert_allclose(adapted, [expected / np.linalg.norm(expected), np.zeros(384)], atol=1e-6)
+    encode = TunedEncoder(LinearAdapter(encoders.DEFAULT_ENCODER), weights).load()
+    mapped = weights @ hashed("a b")
+    expected = [mapped / np.linalg.norm(mapped), np.zeros(384)]
+    np.testing.assert_allclose(encode(pa.array(["a b", ""])), expected, atol=1e-6)
 
 
 def test_word_vectors_start_as_the_hashing_encoder():
@@ -88,3 +89,13 @@ def test_loading_twice_stores_each_usable_entry_once(spark, tmp_path):
     ]
     assert rows_of(VectorCollection(spark, out).current(), "record_id") == [("a",), ("b",)]
     assert StoredTable(spark, f"{out}/rejected_entries").read().count() == 3
+
+
+def test_the_latest_load_wins(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for number in 1.0, 2.0, 3.0:
+        exported = [entry("shared", vector(number)), entry(str(number), vector(number))]
+        data_dir = write_data(tmp_path / str(number), vector_entry=exported)
+        indexing.vector_table_load(spark, data_dir, out)
+    stored = rows_of(VectorCollection(spark, out).current(), "record_id", "embedding[0]")
+    assert stored == [("1.0", 1), ("2.0", 2), ("3.0", 3), ("shared", 3)]

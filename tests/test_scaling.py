@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
 from visitlore.operators import balance, ordering
-from visitlore.plans import answering, answering_sql, evaluation, messages, search, summaries, training
+from visitlore.plans import (
+    answering,
+    answering_sql,
+    evaluation,
+    messages,
+    search,
+    summaries,
+    training,
+)
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -43,7 +51,9 @@ def test_hot_and_null_keys_are_split_without_changing_the_join(spark, fixed_part
 
 def test_sliced_ranks_equal_those_of_one_window(spark):
     rows = spark.range(6000).selectExpr(
-        "id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key", "least(id % 7, 2) AS score"
+        "id",
+        "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 50 END AS key",
+        "least(id % 7, 2) AS score",
     )
     order = [F.desc("score"), "id"]
     sliced = ordering.with_total_before(rows, ["key"], order, F.lit(1), small=0)
@@ -77,7 +87,8 @@ def test_no_job_pairs_all_rows_or_calls_python_row_by_row(spark, tiny_dir, job):
 
 
 def test_hits_are_trimmed_before_they_are_shuffled(spark, tiny_dir):
-    assert re.search(r"dense_rank\(.*\), 10, Partial", plan_of(search.filtered_search(spark, tiny_dir)))
+    plan = plan_of(search.filtered_search(spark, tiny_dir))
+    assert re.search(r"dense_rank\(.*\), 10, Partial", plan)
 
 
 def test_a_message_is_parsed_once_and_only_on_its_topic(spark, tiny_dir):

@@ -27,10 +27,8 @@ def side(chance, id_column, ids, scopes_per_row, scale=1.0):
     vectors = (chance.standard_normal((len(ids), WIDTH)) * scale).astype(np.float32)
     vectors[chance.random(len(ids)) < 1 / 3] = vectors[0]
     odd = [[0.0] * WIDTH, None, [], [1.0], [math.nan] * WIDTH, [None] * WIDTH, [math.inf] * WIDTH]
-    scopes = [
-        sorted({max(0, int(n)) for n in chance.integers(-30, 30, chance.integers(scopes_per_row + 1))})
-        for _ in ids
-    ]
+    draws = (chance.integers(-30, 30, chance.integers(scopes_per_row + 1)) for _ in ids)
+    scopes = [sorted({max(0, int(n)) for n in drawn}) for drawn in draws]
     embeddings = pa.array([*odd, *vectors[len(odd) :].tolist()], pa.list_(pa.float32()))
     return pa.table({id_column: ids, "embedding": embeddings, "scopes": [[0], *scopes[1:]]})
 

@@ -1,18 +1,25 @@
 import datetime
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import deliver, frame, rows_of, write_data
+from tests.support import arrow_table, deliver, entry, frame, message, rows_of, vector, write_data
+from visitlore.operators import entries
+from visitlore.operators.encoders import DEFAULT_ENCODER
+from visitlore.operators.models import LinearAdapter, TunedEncoder
 from visitlore.plans import loading
 from visitlore.sources import streams, workspace
-from visitlore.sources.collection import VectorCollection
+from visitlore.sources.collection import EncoderMismatch, VectorCollection
 from visitlore.sources.database import Database
 from visitlore.sources.stored import KeyedTable, StoredTable, save
 from visitlore.sources.tables import SchemaMismatch, check_columns
+from visitlore.streaming.runner import drain
 
 
 def test_a_failed_replacement_leaves_the_earlier_table_readable(spark, tmp_path):
@@ -52,7 +59,8 @@ def test_the_highest_seq_wins_in_any_order_of_writing(spark, tmp_path):
     for number in range(7):
         keys = chance.sample([None, *range(9)], 5)
         writes = [(key, seqs.pop(), chance.random() < 0.4) for key in keys]
-        table.append(spark.createDataFrame(writes, "key int, seq long, deleted boolean"), str(number))
+        rows = spark.createDataFrame(writes, "key int, seq long, deleted boolean")
+        table.append(rows, str(number))
         for key, *write in writes:
             expected[key] = max(write, expected.get(key, write))
         alive = {(key, seq) for key, (seq, deleted) in expected.items() if not deleted}
@@ -75,6 +83,40 @@ def test_a_collection_keeps_its_width_and_metric(spark, tmp_path):
         VectorCollection(spark, str(tmp_path), width=8, metric="l2")
 
 
+def test_a_collection_takes_another_encoder_only_by_being_replaced(spark, tmp_path):
+    rows = entries.from_export(frame(spark, "vector_entry", [entry("1", vector(1.0))]))
+    tuned = TunedEncoder(LinearAdapter(DEFAULT_ENCODER), np.eye(384))
+    VectorCollection(spark, str(tmp_path)).append(rows, "exported")
+    VectorCollection(spark, str(tmp_path), DEFAULT_ENCODER).append(rows, "hashed")
+
+    collection = VectorCollection(spark, str(tmp_path), tuned)
+    for use in collection.current, lambda: collection.append(rows, "tuned"):
+        with pytest.raises(EncoderMismatch, match="hashing"):
+            use()
+    collection.replace(rows)
+    assert collection.current().count() == 1
+
+
+def test_short_lived_results_take_nothing_else_with_them(spark):
+    lasting = workspace.materialize(spark.range(3), "lasting")
+    with workspace.short_lived_results(spark):
+        (passing,) = workspace.materialize(spark.range(2).coalesce(1), "passing").inputFiles()
+        assert Path(urlparse(passing).path).exists()
+    assert not Path(urlparse(passing).path).exists()
+    assert lasting.count() == 3
+
+
+@pytest.mark.parametrize(("n_files", "is_copied"), [(1, True), (3, False)])
+def test_a_replay_copies_a_table_only_if_it_has_too_few_files(spark, tmp_path, n_files, is_copied):
+    for seqs in np.array_split(range(300), n_files):
+        rows = arrow_table("change_message", [message(seq, "") for seq in seqs])
+        deliver(tmp_path, "change_message", rows)
+    spool, sizes = tmp_path / "spool", []
+    replay = streams.replay_stream(spark, str(tmp_path), "change_message", str(spool), batches=3)
+    drain(replay, lambda batch, _: sizes.append(batch.count()), str(tmp_path / "progress"))
+    assert (len(sizes), sum(sizes), spool.exists()) == (3, 300, is_copied)
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     deliver(tmp_path, "subject_mrn", pa.table({"id": ["1"], "subject": [1]}))
     with pytest.raises(SchemaMismatch, match="id is string, not bigint; mrn is missing"):
@@ -84,7 +126,8 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
 def test_loading_measures_empty_tables_too(spark, tmp_path):
     names = [{"id": 0, "kind": "resource"}, {"id": 5, "kind": "Resource"}]
     data_dir = write_data(tmp_path, lookup_name=names, study_subject=[{"study": 1}] * 2)
-    measured = {name: rest for name, *rest in loading.source_snapshot_load(spark, data_dir).collect()}
+    loaded = loading.source_snapshot_load(spark, data_dir)
+    measured = {name: rest for name, *rest in loaded.collect()}
     assert len(measured) == 11
     assert measured["resource"] == [1, 1, 0, 0]
     assert measured["study_subject"] == [2, 2, None, None]
@@ -93,7 +136,8 @@ def test_loading_measures_empty_tables_too(spark, tmp_path):
 
 def test_parallel_database_reads_lose_no_row(spark):
     # An embedded in-memory database: no server, and only this process sees it.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    no_log_file = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
     url = "jdbc:derby:memory:parallel_reads;create=true"
     in_gap = datetime.datetime(2024, 3, 10, 2, 30)
     tables = {

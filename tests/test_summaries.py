@@ -35,7 +35,10 @@ def clinic_dir(tmp_path_factory):
             {"id": 90, "subject": 9, "mrn": "M90"},
         ],
         study=[{"id": 100, "name": "Alpha"}, {"id": 200, "name": "Beta"}, {"id": 300}],
-        study_subject=[{"study": s, "subject": p} for s, p in [(100, 1), (100, 1), (100, 9), (300, 3)]],
+        study_subject=[
+            {"study": study, "subject": subject}
+            for study, subject in [(100, 1), (100, 1), (100, 9), (300, 3)]
+        ],
         lookup_name=[
             {"kind": "visit_template", "id": 7, "name": "Screening"},
             {"kind": "visit_template", "id": 8, "name": "Unused"},

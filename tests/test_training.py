@@ -32,7 +32,8 @@ def test_the_first_matching_rule_decides_the_query(spark):
         (None, "", " "),
     ]
     columns = "appointment_status string, appointment_status_reason string, study_name string"
-    assert rows_of(prose.with_intent(spark.createDataFrame(rows, columns)), "rule_number", "base_query") == [
+    intents = prose.with_intent(spark.createDataFrame(rows, columns))
+    assert rows_of(intents, "rule_number", "base_query") == [
         (1, "appointments where the patient did not show up in alpha"),
         (2, "appointments that were successfully completed"),
         (7, "appointments that are still scheduled"),
@@ -41,8 +42,8 @@ def test_the_first_matching_rule_decides_the_query(spark):
 
 
 def test_rewrites_apply_to_the_whole_query_one_at_a_time(spark):
-    variants = spark.range(1).select(prose.query_variants(F.lit("a that were outpatient that were")))
-    assert variants.first()[0] == [
+    variants = prose.query_variants(F.lit("a that were outpatient that were"))
+    assert spark.range(1).select(variants).first()[0] == [
         "a that were outpatient that were",
         "a  outpatient",
         "a that were outsubject that were",
@@ -78,8 +79,8 @@ def test_negatives_that_contradict_a_positive_can_be_dropped(examples):
 def test_the_export_describes_the_pairs_it_saved(spark, tiny_dir, tmp_path):
     described = training.training_pairs_export(spark, tiny_dir, str(tmp_path)).collect()
     saved = StoredTable(spark, str(tmp_path / "training_pairs")).read().collect()
-    passages = dict(zip(*run_sql(training_sql.PASSAGES, tiny_dir).to_pydict().values(), strict=True))
-    positives = Counter(run_sql(training_sql.POSITIVE_PAIRS, tiny_dir)["appointment_id"].to_pylist())
+    passages = dict(row.values() for row in run_sql(training_sql.PASSAGES, tiny_dir).to_pylist())
+    positives = Counter(run_sql(training_sql.POSITIVE_PAIRS, tiny_dir).column(0).to_pylist())
     kept = training.negative_pairs(spark, tiny_dir).where("kept")
     drawn = dict(rows_of(kept, "appointment_id", "drawn_id"))
 
@@ -145,7 +146,8 @@ def test_the_rate_warms_up_over_the_first_tenth():
 
 def test_the_best_checkpoint_is_the_earliest_trained_one_of_highest_spearman(spark):
     rows = list(enumerate([0.9, None, 0.62, 0.63, 0.63]))
-    assert tuning.best_evaluation(spark.createDataFrame(rows, "evaluation int, spearman double")) == 3
+    evaluations = spark.createDataFrame(rows, "evaluation int, spearman double")
+    assert tuning.best_evaluation(evaluations) == 3
 
 
 def test_tuning_lowers_the_held_out_loss_and_saves_the_best_weights(spark, sample_dir, tmp_path):
@@ -164,7 +166,8 @@ def test_tuning_lowers_the_held_out_loss_and_saves_the_best_weights(spark, sampl
         table.withColumns(adapted).write.parquet(str(tmp_path / f"{name}.parquet"))
     for row, data_dir, encoder in (first, sample_dir, "frozen"), (best, tmp_path, "tuned"):
         overall = np.average([row.train_loss, row.val_loss], weights=[row.n_train, row.n_val])
-        assert evaluation.cosine_loss(spark, str(data_dir)).first().loss == pytest.approx(overall, 1e-5)
+        measured = evaluation.cosine_loss(spark, str(data_dir)).first()
+        assert measured.loss == pytest.approx(overall, 1e-5)
         grades = Counter(run_sql(evaluation_sql.RETRIEVAL_GRADES, data_dir)["grade"].to_pylist())
         totals = graded.where(F.col("encoder") == encoder).first()
         assert totals[1:4] == (grades.total(), grades["Correct"], grades["Partially Correct"])
@@ -185,7 +188,8 @@ def test_tuning_all_weights_lowers_the_held_out_loss(spark, sample_dir, tmp_path
 
 
 def test_the_snapshot_yields_a_tuned_encoder(spark, tiny_dir, tmp_path):
-    frozen, tuned = sorted(training.summary_to_tuned_encoder(spark, tiny_dir, str(tmp_path)).collect())
+    outcomes = training.summary_to_tuned_encoder(spark, tiny_dir, str(tmp_path))
+    frozen, tuned = sorted(outcomes.collect())
     assert frozen[1:4] == tuned[1:4]
     assert frozen.n_positive == len(run_sql(training_sql.POSITIVE_PAIRS, tiny_dir))
     assert frozen.n_val == (frozen.n_positive + frozen.n_negative) * 15 // 100

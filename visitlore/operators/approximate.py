@@ -1,4 +1,4 @@
-"""A stored, approximate inner-product index: an inverted file of k-means cells (Jégou et al., 2011).
+"""An approximate inner-product index: a stored inverted file of k-means cells (Jégou et al., 2011).
 
 Every entry lies in one cell, and a prompt is compared only with the entries of the cells that it
 probes. How many cells that takes depends on the data, so each search measures it on a sample of

@@ -6,13 +6,13 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Below this size per core, a Parquet table may have fewer row groups than there are cores.
 _SPLITTABLE_BYTES_PER_CORE = 16 << 20
 
-_SAMPLED_ROWS = 100_000
+_SAMPLED_BYTES = 2 << 20
 # Rarer keys are left to Spark's adaptive skew handling. At most a thousand can be this common.
 _SMALLEST_CROWD = 0.001
 
@@ -35,6 +35,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a DataFrame, which is no larger than what it reads, is within that limit."""
+    return input_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal out a table too small to be scanned by all cores, ahead of much work per row.
 
@@ -45,19 +50,23 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if is_small else df
 
 
+def linked(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows whose column holds one of the values."""
+    return rows.join(values.toDF("_value"), F.expr(f"{column} = _value"), "left_semi")
+
+
 def crowds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Crowd]:
     """For the columns that have any, the values that alone would overfill a shuffle partition.
 
     A sample decides. It affects only how rows are spread over tasks, never a result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = rows.count()
-    fraction = min(1.0, _SAMPLED_ROWS / max(1, total))
     common = (
-        rows.sample(fraction, seed=0)
+        rows.sample(min(1.0, _SAMPLED_BYTES / max(1, input_bytes(rows))), seed=0)
         .select(F.posexplode(F.array(*map(F.xxhash64, columns))).alias("place", "hash"))
         .groupBy("place", "hash")
-        .agg((F.count("*") / max(1, total * fraction)).alias("share"))
+        .count()
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("place")))
         .where(F.col("share") > max(_SMALLEST_CROWD, 0.25 / partitions))
         .groupBy("place")
         .agg(F.collect_list("hash"), F.max("share"))
@@ -73,12 +82,10 @@ def join_each(
 ) -> DataFrame:
     """Join the rows to each of the other tables, on the column that it is listed under.
 
-    No other table may be larger than what it reads. One that thereby fits the broadcast limit is
-    broadcast. For any other, the rows of a crowded key, null included, are split by their
-    ``row_id``, and only that key's partners are copied to each part.
+    One that ``fits_broadcast`` is broadcast. For any other, the rows of a crowded key, null
+    included, are split by their ``row_id``, and only that key's partners are copied to each part.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    large = [key for key, other in others.items() if input_bytes(other) > limit]
+    large = [key for key, other in others.items() if not fits_broadcast(other)]
     crowded = crowds(rows, large) if large else {}
     for key, other in others.items():
         if key not in crowded:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.times import to_epoch_millis
 from visitlore.functions.vectors import is_usable
+from visitlore.operators.balance import spread
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.prose import index_text
 from visitlore.operators.records import latest_writes, with_document
@@ -39,8 +40,8 @@ def from_summary(changes: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> Data
 
 def from_events(events: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
     """Collection rows for summary events. Only a record's newest one is rendered and embedded."""
-    rendered = with_document(latest_writes(events)).withColumn("image", F.to_json("image"))
-    return _embedded(rendered, encoder)
+    newest = spread(latest_writes(events), "seq")
+    return _embedded(with_document(newest).withColumn("image", F.to_json("image")), encoder)
 
 
 def from_export(exported: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ def phrase(text: Column | str) -> Column:
 
 
 def vocabulary(entries: DataFrame, fields: Sequence[str] = KEYWORD_FIELDS) -> DataFrame:
-    """The distinct ``field`` and ``field_value`` of the entries' metadata, with their ``phrase``."""
+    """The distinct ``field`` and ``field_value`` of the entries, with their ``phrase``."""
     values = entries.select("metadata.*").unpivot([], list(fields), "field", "field_value")
     phrased = with_column_once(values.distinct(), "phrase", phrase("field_value"))
     return phrased.where("phrase != ''")

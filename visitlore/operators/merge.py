@@ -31,18 +31,14 @@ def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def merge_newer(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``latest`` of both tables, without shuffling the base, which has one row per key.
+    """``latest`` of two tables that each have one row per key, without shuffling the base.
 
     A change that arrives late loses to a newer row of the base.
     """
+    is_newer = "seq IS NOT NULL AND (other_seq IS NULL OR seq > other_seq)"
     kept = _against(base, changes, key, "left_anti", "seq IS NULL OR seq <= other_seq")
-    ahead = _against(base.select(*key, "seq"), changes, key, "left_semi", _IS_NEWER)
-    return kept.unionByName(
-        _against(latest(changes, key), ahead, key, "left_anti", "seq IS NULL OR seq < other_seq")
-    )
-
-
-_IS_NEWER = "seq IS NOT NULL AND (other_seq IS NULL OR seq > other_seq)"
+    ahead = _against(base.select(*key, "seq"), changes, key, "left_semi", is_newer)
+    return kept.unionByName(_against(changes, ahead, key, "left_anti"))
 
 
 def _against(

@@ -34,7 +34,8 @@ _ENTRY_SCOPES = """array_compact(
 
 def with_prompt(requests: DataFrame) -> DataFrame:
     """Requests with their ``prompt``; null unless the body is a JSON object that has a string."""
-    return with_column_once(requests, "prompt", string_member(parse_object(F.col("body")), "prompt"))
+    prompt = string_member(parse_object(F.col("body")), "prompt")
+    return with_column_once(requests, "prompt", prompt)
 
 
 def valid_prompts(requests: DataFrame) -> DataFrame:
@@ -45,9 +46,8 @@ def valid_prompts(requests: DataFrame) -> DataFrame:
 
 def patient_matches(prompts: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries of the patients that each prompt names, and which identifier led to them."""
-    held = entries.selectExpr(
-        "record_id", "metadata.patient_name", "metadata.patient_mrn", f"explode({_ENTRY_SCOPES}) scope"
-    )
+    patient = "metadata.patient_name", "metadata.patient_mrn"
+    held = entries.selectExpr("record_id", *patient, f"explode({_ENTRY_SCOPES}) AS scope")
     asked = prompts.selectExpr("prompt_id", "names", "mrns", f"explode({_PROMPT_SCOPES}) AS scope")
     return (
         join_each(held.where("scope != '*'"), "record_id", {"scope": asked}, "inner")
@@ -119,7 +119,7 @@ def keyword_filtered_search(
     fields: Sequence[str] = keywords.KEYWORD_FIELDS,
     **options,
 ) -> DataFrame:
-    """``filtered_search``, narrowed in each field to the values that the prompt mentions, if any."""
+    """``filtered_search``, narrowed in each field to the values that a prompt mentions, if any."""
     mentioned = (
         keywords.mentioned_phrases(prompts, keywords.vocabulary(entries, fields))
         .groupBy("prompt_id")

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlore.operators.balance import join_each
+from visitlore.operators.balance import fits_broadcast, join_each, linked
 from visitlore.sources.tables import Tables
+from visitlore.sources.workspace import materialize
 
 # Visit links that a summary shows by name, and the column that shows each. The tables that grow
 # come first: by the time the short code lists are joined, Spark has seen that they are small.
@@ -24,6 +25,10 @@ NAMED_LINKS = {
     "appointment_status": "appointment_status",
     "appointment_status_reason": "appointment_status_reason",
 }
+_LINKED_FROM = {
+    **dict.fromkeys(["subject_mrn", *NAMED_LINKS], "booked_visit"),
+    "subject": "subject_mrn",
+}
 
 
 def with_lookups(visits: DataFrame, tables: Tables) -> DataFrame:
@@ -43,6 +48,22 @@ def appointment_summary(tables: Tables) -> DataFrame:
     )
 
 
+def tables_for_visits(tables: Tables, visits: DataFrame) -> Tables:
+    """The sources of the appointment summary for just these few visits.
+
+    A table too large to broadcast is cut down to the rows that they link to. That takes a scan,
+    where joining the visits to it would shuffle it whole.
+    """
+    if all(fits_broadcast(tables[link]) for link in _LINKED_FROM):
+        return {**tables, "booked_visit": visits}
+    tables = {**tables, "booked_visit": materialize(visits, "visits")}
+    for link, source in _LINKED_FROM.items():
+        if not fits_broadcast(tables[link]):
+            ids = tables[source].select(link).distinct()
+            tables[link] = materialize(linked(tables[link], "id", ids), link)
+    return tables
+
+
 def patient_summary(tables: Tables) -> DataFrame:
     """Demographics, visit count and time span per patient and medical record number."""
     numbers = tables["subject_mrn"].withColumnRenamed("id", "subject_mrn")

@@ -8,8 +8,8 @@ from visitlore.plans.summaries_sql import APPOINTMENTS
 from visitlore.schemas import RECORD
 
 _BULLET = r"""'- ' || coalesce(nullif(trim(regexp_replace(
-    regexp_replace(document, '(Internal appointment ID is|It was scheduled for patient with ID) \S+\.',
-                   '', 'g'),
+    regexp_replace(document,
+        '(Internal appointment ID is|It was scheduled for patient with ID) \S+\.', '', 'g'),
     '[\s\pZ]+', ' ', 'g')), ''), 'An appointment without further details.')"""
 
 _SEARCHED = f"""(

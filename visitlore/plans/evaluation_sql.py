@@ -43,8 +43,8 @@ GROUP BY threshold_pct
 _GRADES = """(VALUES ('Correct', 1.0::DOUBLE), ('Partially Correct', 0.5), ('Incorrect', 0.0))
     AS grades(category, weight)"""
 _IS_GRADE = f"lower({stripped('grade')}) = lower(category)"
-_TALLIES = """count(*) FILTER (weight = 1) AS n_correct, count(*) FILTER (weight = 0.5) AS n_partial,
-    count(*) FILTER (weight = 0) AS n_incorrect"""
+_TALLIES = """count(*) FILTER (weight = 1) AS n_correct,
+    count(*) FILTER (weight = 0.5) AS n_partial, count(*) FILTER (weight = 0) AS n_incorrect"""
 
 SYSTEM_SCORES = f"""
 SELECT dimension, system_name, {_TALLIES}, count(*) AS n_graded,
@@ -66,17 +66,20 @@ FROM {_GRADES} LEFT JOIN model_reply ON {_IS_GRADE} GROUP BY category
 PAIRED_SCORES = f"""
 WITH tries AS (
     SELECT * FROM model_reply JOIN {_GRADES} ON {_IS_GRADE}
-    QUALIFY row_number() OVER (PARTITION BY model_name, setup, prompt_id ORDER BY reply_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY model_name, setup, prompt_id ORDER BY reply_id DESC) = 1)
 SELECT model_name, a.setup AS setup_a, b.setup AS setup_b, count(*) AS n_prompts,
        sum(a.weight) AS score_a, sum(b.weight) AS score_b,
-       count(*) FILTER (a.weight > b.weight) AS wins_a, count(*) FILTER (b.weight > a.weight) AS wins_b
+       count(*) FILTER (a.weight > b.weight) AS wins_a,
+       count(*) FILTER (b.weight > a.weight) AS wins_b
 FROM tries AS a JOIN tries AS b USING (model_name, prompt_id) WHERE a.setup < b.setup GROUP BY ALL
 """
 
 _QUESTIONS = """(
     SELECT prompt_id, wanted, (SELECT name FROM study WHERE id = wanted.study_id) AS wanted_study
     FROM query_request
-    WHERE coalesce(wanted.patient_id, wanted.study_id, len(wanted.appointment_status)) IS NOT NULL)"""
+    WHERE coalesce(wanted.patient_id, wanted.study_id, len(wanted.appointment_status))
+        IS NOT NULL)"""
 
 TRUE_RECORDS = f"""(
     SELECT prompt_id, record_id, metadata FROM {_QUESTIONS}, vector_entry

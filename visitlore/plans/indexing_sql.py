@@ -43,7 +43,8 @@ FROM (SELECT record_id, unnest(metadata) FROM vector_entry)
 
 _TEXTS = f"""(
     SELECT 'document' AS side, record_id AS text_id, document AS content FROM vector_entry
-    UNION ALL SELECT 'prompt', prompt_id::VARCHAR, prompt FROM {REQUESTS} WHERE prompt IS NOT NULL)"""
+    UNION ALL SELECT 'prompt', prompt_id::VARCHAR, prompt
+    FROM {REQUESTS} WHERE prompt IS NOT NULL)"""
 
 TEXT_VECTORS = f"SELECT side, text_id, embedding FROM {_embedded(_TEXTS, 'content')}"
 

@@ -51,7 +51,8 @@ LAST_WRITES = f"""(
 ENVELOPES = f"""
 SELECT seq, shape, event ->> '$.op' AS op,
        event ->> '$.source.db' AS source_db, event ->> '$.source.table' AS source_table,
-       {has_keys("event -> '$.before'")} AS has_before, {has_keys("event -> '$.after'")} AS has_after
+       {has_keys("event -> '$.before'")} AS has_before,
+       {has_keys("event -> '$.after'")} AS has_after
 FROM {EVENTS}
 """
 
@@ -99,7 +100,9 @@ FROM ({OUTCOMES}) JOIN ({LANDED_MESSAGES}) USING (seq) GROUP BY ALL
 
 LATEST_RECORDS = f"SELECT record_id, seq, {', '.join(list(RECORD)[1:])} FROM {LAST_WRITES}"
 
-_CONTENT = ", ".join(f"coalesce((after -> '$.{name}')::VARCHAR, 'null')" for name in list(RECORD)[1:])
+_CONTENT = ", ".join(
+    f"coalesce((after -> '$.{name}')::VARCHAR, 'null')" for name in list(RECORD)[1:]
+)
 
 REDUNDANT_WRITES = f"""
 SELECT record_id, count(*) AS n_writes, count(*) FILTER (restates) AS n_redundant,

@@ -73,7 +73,8 @@ FROM ({FILTERED_THRESHOLD_HITS}) JOIN vector_entry USING (record_id) WHERE rank
 """
 
 _FAR_CANDIDATES = f"""(
-    SELECT *, 1 - score AS distance FROM {_ranked(CANDIDATES)} WHERE rank <= 10 AND distance >= 0.4)"""
+    SELECT *, 1 - score AS distance FROM {_ranked(CANDIDATES)}
+    WHERE rank <= 10 AND distance >= 0.4)"""
 
 DISTANCE_SCORED_HITS = f"""
 SELECT *, (prompt_id, record_id) IN (SELECT (prompt_id, record_id) FROM ({FILTERED_HITS}))

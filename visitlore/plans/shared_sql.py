@@ -12,12 +12,14 @@ def words(text: str) -> str:
 
 
 def usable(vector: str) -> str:
-    return f"coalesce(len({vector}) = 384 AND len([x FOR x IN {vector} IF isfinite(x)]) = 384, false)"
+    finite = f"[x FOR x IN {vector} IF isfinite(x)]"
+    return f"coalesce(len({vector}) = 384 AND len({finite}) = 384, false)"
 
 
 def json_object(text: str) -> str:
     """The text as JSON if it is an object, else null."""
-    return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}::JSON, NULL) END"
+    if_object = f"if(json_type({text}) = 'OBJECT', {text}::JSON, NULL)"
+    return f"CASE WHEN json_valid({text}) THEN {if_object} END"
 
 
 def has_keys(value: str) -> str:
@@ -82,4 +84,5 @@ def dense(cells: str, key: str) -> str:
     """Rows of ``position`` and ``x`` as one ``vector`` per key."""
     return f"""(
         SELECT {key}, [coalesce(xs[list_position(positions, i)], 0) FOR i IN range(384)] AS vector
-        FROM (SELECT {key}, list(position) AS positions, list(x) AS xs FROM {cells} GROUP BY ALL))"""
+        FROM (SELECT {key}, list(position) AS positions, list(x) AS xs
+              FROM {cells} GROUP BY ALL))"""

@@ -13,7 +13,7 @@ from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, has_vector
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.operators.models import LinearAdapter, Model, WordVectors
 from visitlore.operators.pairs import DEFAULT_SEED, PAIR_COLUMNS, QUICK_RUN_ROWS
-from visitlore.operators.summaries import APPOINTMENT, with_lookups
+from visitlore.operators.summaries import APPOINTMENT, tables_for_visits, with_lookups
 from visitlore.operators.transformer import Transformer
 from visitlore.plans.inputs import read_appointments, read_entries, read_questions, read_requests
 from visitlore.schemas import ddl
@@ -29,7 +29,7 @@ def training_limit(spark: SparkSession, data_dir: str, rows: int = QUICK_RUN_ROW
     """Take the appointments of lowest id for a quick tuning run, before any lookup is joined."""
     tables = read_scheduling(spark, data_dir, APPOINTMENT.sources)
     first_visits = tables["booked_visit"].orderBy("id").limit(rows)
-    return APPOINTMENT.build({**tables, "booked_visit": first_visits})
+    return APPOINTMENT.build(tables_for_visits(tables, first_visits))
 
 
 def training_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from visitlore.operators.merge import merge_newer
+from visitlore.operators.merge import latest, merge_newer
 from visitlore.sources.files import Folder
 from visitlore.sources.workspace import PARQUET_OPTIONS
 
@@ -75,6 +75,7 @@ class StoredTable:
         return self._scan([part for part in self._parts() if part.tag == tag])
 
     def replace(self, rows: DataFrame, tag: str = "whole") -> None:
+        self._remove_own_superseded()
         self._write(rows, tag, first=0)
 
     def append(self, rows: DataFrame, tag: str) -> None:
@@ -133,12 +134,18 @@ class StoredTable:
         return parts[start:]
 
     def _fold(self, parts: Sequence[_Part]) -> None:
-        # What this object wrote and the last fold replaced has had time to lose its readers.
+        self._remove_own_superseded()
+        folded = self._combine(parts).hint("rebalance")
+        self._write(folded, parts[-1].tag, first=parts[0].first)
+
+    def _remove_own_superseded(self) -> None:
+        """Remove what this object wrote and has since replaced, one replacement late.
+
+        Readers of the parts that are about to be replaced thereby have time to finish.
+        """
         for name in self._written_here - {part.name for part in self._parts()}:
             self.folder.remove(name)
             self._written_here.remove(name)
-        folded = self._combine(parts).hint("rebalance")
-        self._write(folded, parts[-1].tag, first=parts[0].first)
 
     def _write(self, rows: DataFrame, tag: str, first: int | None = None) -> None:
         number = 1 + max((part.number for part in self._listed()), default=0)
@@ -170,8 +177,10 @@ class KeyedTable(StoredTable):
         return self._scan(self._parts())
 
     def _combine(self, parts: Sequence[_Part]) -> DataFrame:
-        oldest = self._scan(parts[:1])
-        return merge_newer(oldest, self._scan(parts[1:]), self.key) if parts[1:] else oldest
+        if len(parts) < 2:
+            return self._scan(parts)
+        oldest, others = self._scan(parts[:1]), self._scan(parts[1:])
+        return merge_newer(oldest, latest(others, self.key) if parts[2:] else others, self.key)
 
 
 def as_initial(rows: DataFrame) -> DataFrame:
