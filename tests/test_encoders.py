@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import entry, rows_of, vector, write_data
-from visitlore.operators import encoders
-from visitlore.operators.models import LinearAdapter, TunedEncoder, WordVectors
+from tests.support import entry, frame, rows_of, vector, write_data
+from visitlore.functions.vectors import unpack
+from visitlore.operators import encoders, models
+from visitlore.operators.models import AdaptedEncoder, TunedEncoder, WordVectors
 from visitlore.operators.onnx_encoder import TOKENIZER_FILE, OnnxEncoder
 from visitlore.plans import indexing
 from visitlore.sources.collection import VectorCollection
@@ -33,16 +34,33 @@ def hashed(text):
 def test_hashing_matches_a_word_by_word_version(spark):
     texts = spark.createDataFrame([(text,) for text in [None, *TEXTS]], "text string")
     for partitions in 1, 8:
-        columns = encoders.embed("text"), encoders.has_vector("text")
-        missing, *rows = texts.coalesce(partitions).select(*columns).collect()
-        assert tuple(missing) == (None, False)
+        missing, *rows = texts.coalesce(partitions).select(encoders.embed("text")).collect()
+        assert tuple(missing) == (None,)
         np.testing.assert_allclose([row[0] for row in rows], list(map(hashed, TEXTS)), atol=1e-7)
-        assert [row[1] for row in rows] == [False] * 3 + [True] * 3
+
+
+def test_only_pairs_of_texts_with_words_are_frozen(spark):
+    rows = [{"pair_id": n, "query_text": "a", "passage": text} for n, text in enumerate(TEXTS)]
+    pairs = frame(spark, "training_pair", [*rows, {"pair_id": 9, "passage": "a"}])
+    frozen = rows_of(models.with_frozen_vectors(pairs, encoders.DEFAULT_ENCODER))
+    assert [pair_id for pair_id, *_ in frozen] == [3, 4, 5]
+    passages = unpack(pa.array([passage for *_, passage in frozen]), 384)
+    np.testing.assert_allclose(passages, list(map(hashed, TEXTS[3:])), atol=1e-7)
+
+
+def test_only_pairs_of_vectors_with_a_direction_are_frozen(spark):
+    vectors = [None, vector(), vector(math.nan), [1.0], vector(0.0, -3.0, 4.0)]
+    rows = [{"query_embedding": each, "passage_embedding": vector(1.0)} for each in vectors]
+    for partitions in 1, 8:
+        pairs = frame(spark, "training_pair", rows).coalesce(partitions)
+        (frozen,) = models.with_frozen_vectors(pairs).collect()
+        queries = unpack(pa.array([frozen.frozen_query]), 384)
+        np.testing.assert_allclose(queries, [vector(0.0, -0.6, 0.8)])
 
 
 def test_an_adapter_follows_the_base_encoder():
     weights = np.random.default_rng(0).standard_normal((384, 384))
-    encode = TunedEncoder(LinearAdapter(encoders.DEFAULT_ENCODER), weights).load()
+    encode = AdaptedEncoder(encoders.DEFAULT_ENCODER, weights).load()
     mapped = weights @ hashed("a b")
     expected = [mapped / np.linalg.norm(mapped), np.zeros(384)]
     np.testing.assert_allclose(encode(pa.array(["a b", ""])), expected, atol=1e-6)

@@ -2,6 +2,7 @@ import datetime
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,3 +142,13 @@ def test_vector_checks_in_spark_and_in_tasks_agree(check):
     )
     cases = [(vector(3.0, -4.0), (True, True, 25.0, 1.0)), (vector(), (True, False, 0.0, None))]
     check("array<float>", measures, cases + [(each, (False, False, None, None)) for each in broken])
+
+
+@pytest.mark.parametrize("width", [1, 33, 384])
+def test_packed_rows_come_back_exactly(width):
+    chance = np.random.default_rng(width)
+    ever_denser = chance.random((9, width)) < np.linspace(0, 1, 9)[:, None]
+    matrix = chance.standard_normal((9, width), np.float32) * ever_denser
+    packed = vectors.pack(matrix)
+    assert (vectors.unpack(packed, width) == matrix).all()
+    assert (vectors.unpack(packed[3:7], width) == matrix[3:7]).all()

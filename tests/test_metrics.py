@@ -32,7 +32,7 @@ def test_rank_correlations_match_pandas(spark, case):
     cosines, labels = awkward_scores()[case]
     expected = pd.Series(cosines).rank().corr(pd.Series(labels).rank())
     rows = scored(spark, cosines, labels)
-    assert metrics.spearman(rows, small=0).first().spearman == pytest.approx(expected, abs=1e-9)
+    assert metrics.spearman(rows).first().spearman == pytest.approx(expected, abs=1e-9)
     assert metrics.approx_spearman(rows) == (3000, pytest.approx(expected, abs=0.005))
 
 

@@ -56,9 +56,9 @@ def test_sliced_ranks_equal_those_of_one_window(spark):
         "least(id % 7, 2) AS score",
     )
     order = [F.desc("score"), "id"]
-    sliced = ordering.with_total_before(rows, ["key"], order, F.lit(1), small=0)
-    whole = rows.select("id", F.row_number().over(Window.partitionBy("key").orderBy(*order)) - 1)
-    assert rows_of(sliced, "id", "total_before") == rows_of(whole)
+    sliced = ordering.with_rank(rows, "key", order, small=0)
+    whole = rows.select("id", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    assert rows_of(sliced, "id", "rank") == rows_of(whole)
 
 
 def test_salted_lookups_give_the_same_histories(spark, tiny_dir):

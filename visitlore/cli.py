@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder
 from visitlore.operators.generators import CallPolicy, Generator, HttpGenerator
 from visitlore.operators.matrices import load_matrix
-from visitlore.operators.models import LinearAdapter, TunedEncoder, WordVectors
+from visitlore.operators.models import AdaptedEncoder, TunedEncoder, WordVectors
 from visitlore.operators.onnx_encoder import OnnxEncoder
 from visitlore.operators.transformer import Transformer
 from visitlore.plans import (
@@ -132,7 +132,7 @@ def _encoder(spark: SparkSession, options: argparse.Namespace) -> Encoder | None
         model = Transformer(options.pretrained)
         encoder = TunedEncoder(model, model.initial_weights())
     if options.adapter_dir:
-        encoder = TunedEncoder(LinearAdapter(encoder), load_matrix(spark, options.adapter_dir))
+        encoder = AdaptedEncoder(encoder, load_matrix(spark, options.adapter_dir))
     return encoder
 
 

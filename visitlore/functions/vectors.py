@@ -68,6 +68,34 @@ def from_matrix(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Arr
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()), mask=pa.array(~present))
 
 
+def pack(matrix: np.ndarray) -> pa.Array:
+    """Each row as bytes: a bit mask of its positions that are not zero, then their values.
+
+    Spark caches, sorts and hands over bytes far faster than arrays, and sparse rows shrink.
+    """
+    values = matrix.astype(np.float32, copy=False)
+    padded = np.pad(values != 0, ((0, 0), (0, -values.shape[1] % 32)))
+    masks = np.packbits(padded, axis=1).view(np.uint32)
+    kept = np.hstack([np.ones(masks.shape, bool), values != 0])
+    data = np.hstack([masks, values.view(np.uint32)])[kept]
+    offsets = 4 * np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def unpack(packed: pa.Array, width: int) -> np.ndarray:
+    """The single-precision matrix of rows that ``pack`` made."""
+    _, offsets, data = packed.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset) // 4
+    data, mask_size = np.frombuffer(data, np.uint32, starts[-1]), -(-width // 32)
+    masks = data[starts[:-1, None] + np.arange(mask_size)]
+    kept = np.ones((len(packed), mask_size + width), bool)
+    kept[:, mask_size:] = np.unpackbits(masks.view(np.uint8), axis=1, count=width)
+    rows = np.zeros(kept.shape, np.uint32)
+    rows.ravel()[np.flatnonzero(kept)] = data[starts[0] :]
+    return rows.view(np.float32)[:, mask_size:]
+
+
 def in_slices(rows: Rows, size: int) -> Iterator[Rows]:
     """The rows, so many at a time, without copying them."""
     return (rows[start : start + size] for start in range(0, len(rows), size))

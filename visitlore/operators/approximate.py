@@ -1,15 +1,14 @@
 """An approximate inner-product index: a stored inverted file of k-means cells (Jégou et al., 2011).
 
 Every entry lies in one cell, and a prompt is compared only with the entries of the cells that it
-probes. How many cells that takes depends on the data, so each search measures it on a sample of
-its prompts. Scores are exact; only some hits may be missed.
+probes: those in which it can expect the highest scores. How many that takes depends on the data,
+so each search measures it on a sample of its prompts. Scores are exact; some hits may be missed.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import is_usable, sums_by, to_matrix, unit_rows
-from visitlore.operators.blocks import Selection
-from visitlore.operators.matrices import load_matrix, save_matrix, sum_over_partitions
+from visitlore.functions.vectors import has_direction, is_usable, to_matrix
+from visitlore.operators.blocks import INNER_PRODUCT, Selection
+from visitlore.operators.cells import Cells, cells_of, products, train_cells
+from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.operators.ordering import seeded_hash
 from visitlore.operators.similarity import nearest
 from visitlore.schemas import EMBEDDING_WIDTH
@@ -30,23 +30,21 @@ from visitlore.sources.workspace import materialize
 log = logging.getLogger(__name__)
 
 TARGET_RECALL = 0.97
-CALIBRATION_PROMPTS = 200
+CALIBRATION_PROMPTS = 400
 
-# Tasks hold all centroids, so this also bounds what is broadcast: 25 MB at a width of 384.
-MAX_CELLS = 16_384
-
-_TRAINING_ROWS_PER_CELL = 64
-_TRAINING_PASSES = 3
-_AFFINITIES_PER_STEP = 1 << 22
 _ENTRY_SCHEMA = "record_id string, embedding array<float>, cell int, layout int, trained_on bigint"
 
 
 @dataclass(frozen=True)
 class Probing:
-    """A prompt probes its ``cells`` nearest cells, and any other of at least this ``affinity``."""
+    """A prompt probes its best ``cells``, and any other that falls short by at most ``slack``.
+
+    A cell falls short by the share that its expected score lacks: of the best cell's in a search
+    for the best k, and otherwise of the threshold.
+    """
 
-    cells: int
-    affinity: float = math.inf
+    cells: int = 1
+    slack: float = -math.inf
 
 
 class _Layout(NamedTuple):
@@ -54,11 +52,11 @@ class _Layout(NamedTuple):
 
     number: int
     trained_on: int
-    centroids: np.ndarray
+    cells: Cells
 
 
 class ApproximateIndex:
-    """Entries stored by cell, and the centroids of each layout of cells that they have had."""
+    """Entries stored by cell, and each layout of cells that they have had."""
 
     def __init__(self, spark: SparkSession, path: str, width: int = EMBEDDING_WIDTH):
         self.spark = spark
@@ -91,21 +89,26 @@ class ApproximateIndex:
     def search(
         self, prompts: DataFrame, selection: Selection, probing: Probing | None = None, **options
     ) -> DataFrame:
-        """``nearest`` within the probed cells; by default, enough of them for ``TARGET_RECALL``."""
+        """``nearest`` within the probed cells; by default, enough of them for ``TARGET_RECALL``.
+
+        If no prompt of the sample has a hit, there is nothing to go by and the search is exact.
+        """
+        if selection.metric != INNER_PRODUCT:
+            raise ValueError("The index serves inner products only")
         asking, stored = self._usable(prompts, "prompt_id"), self.entries.read()
         layout = self._layout()
         if layout and not probing:
-            probing = _calibrate(asking, stored, layout.centroids, selection)
+            probing = _calibrate(asking, stored, layout.cells.means, selection)
         if layout and probing:
-            log.info("Searching %d cells with %s", len(layout.centroids), probing)
-            probes = asking.withColumn("scopes", _probed(layout.centroids, probing))
+            log.info("Searching %d cells with %s", len(layout.cells.means), probing)
+            probes = asking.withColumn("scopes", _probed(layout.cells.means, selection, probing))
             asking, stored = materialize(probes, "probes"), stored.selectExpr("*", "cell AS scope")
         return nearest(asking, stored, selection, width=self.width, **options)
 
     def _lay_out(self, usable: DataFrame, n_entries: int, tag: str) -> None:
-        centroids = _train_centroids(usable, n_entries, self.width)
-        layout = _Layout(self.entries.version() + 1, n_entries * centroids.any(), centroids)
-        save_matrix(self.spark, centroids, f"{self.path}/layout-{layout.number}")
+        cells = train_cells(usable, n_entries, self.width)
+        layout = _Layout(self.entries.version() + 1, n_entries if cells.means.any() else 0, cells)
+        save_matrix(self.spark, np.hstack(cells), f"{self.path}/layout-{layout.number}")
         self.entries.replace(_placed(usable, layout), tag)
         self._layout_by_version = {self.entries.version(): layout}
 
@@ -114,76 +117,22 @@ class ApproximateIndex:
         version = self.entries.version()
         if version and version not in self._layout_by_version:
             for number, trained_on in self.entries.read().select("layout", "trained_on").head(1):
-                centroids = load_matrix(self.spark, f"{self.path}/layout-{number}")
-                layout = _Layout(number, trained_on, centroids.astype(np.float32))
-                self._layout_by_version = {version: layout}
+                stored = load_matrix(self.spark, f"{self.path}/layout-{number}").astype(np.float32)
+                cells = Cells(stored[:, : -self.width], stored[:, -self.width :])
+                self._layout_by_version = {version: _Layout(number, trained_on, cells)}
         return self._layout_by_version.get(version)
 
     def _usable(self, rows: DataFrame, id_column: str) -> DataFrame:
         return rows.where(is_usable("embedding", self.width)).select(id_column, "embedding")
 
 
-def _calibrate(
-    prompts: DataFrame, entries: DataFrame, centroids: np.ndarray, selection: Selection
-) -> Probing | None:
-    """The probing that finds the target share of a sample's exact hits; none if it has none."""
-    shuffled = prompts.orderBy(seeded_hash(0, "calibration", "prompt_id"))
-    sample = shuffled.limit(CALIBRATION_PROMPTS).toArrow().sort_by("prompt_id")
-    exact = nearest(
-        prompts.sparkSession.createDataFrame(sample),
-        entries.selectExpr("concat(record_id, ' ', cell) AS record_id", "embedding"),
-        selection,
-        ranked=False,
-        width=centroids.shape[1] - 1,
-    )
-    # At most one row per sampled prompt and cell.
-    cell = F.expr("CAST(substring_index(record_id, ' ', -1) AS int) AS cell")
-    found = exact.groupBy("prompt_id", cell).count().toArrow().to_pandas()
-    if found.empty:
-        return None
-    affinities = _affinities(to_matrix(sample["embedding"]), centroids)
-    at = np.searchsorted(sample["prompt_id"], found["prompt_id"]), found["cell"]
-    found["affinity"] = affinities[at]
-    found["place"] = np.argsort(np.argsort(-affinities))[at] + 1
-
-    def quantile(values, share: float, weights=None) -> float:
-        return np.quantile(values, share, weights=weights, method="inverted_cdf").item()
-
-    if selection.k:
-        return Probing(quantile(found["place"], TARGET_RECALL, found["count"]))
-    # Without k, some prompts have hits in many cells, so cells are chosen by their affinity.
-    # The target has to hold for all hits together and for the average prompt.
-    per_prompt = found.groupby("prompt_id")
-    weightings = found["count"], found["count"] / per_prompt["count"].transform("sum")
-    lowest = min(quantile(found["affinity"], 1 - TARGET_RECALL, each) for each in weightings)
-    return Probing(quantile(per_prompt["place"].min(), TARGET_RECALL), lowest - 1e-4)
-
-
-def _with_intercept(vectors: np.ndarray) -> np.ndarray:
-    """Unit rows with a final 1, so that one matrix product can also subtract a mean."""
-    return np.hstack([unit_rows(vectors), np.ones((len(vectors), 1), vectors.dtype)])
-
-
-def _affinities(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    return _with_intercept(vectors) @ centroids.T
-
-
-def _in_steps(vectors: pa.Array, centroids: np.ndarray) -> list[np.ndarray]:
-    steps = math.ceil(len(vectors) * len(centroids) / _AFFINITIES_PER_STEP)
-    return np.array_split(to_matrix(vectors), steps)
-
-
-def _nearest_cells(vectors: pa.Array, centroids: np.ndarray) -> np.ndarray:
-    steps = _in_steps(vectors, centroids)
-    return np.concatenate([_affinities(step, centroids).argmax(axis=1) for step in steps])
-
-
 def _placed(entries: DataFrame, layout: _Layout) -> DataFrame:
-    """Entries with their ``cell``, clustered by it. Rebalancing splits a crowded cell."""
+    """Entries with their ``cell``, clustered by it. A crowded cell is split over several files."""
+    sorters = layout.cells.sorters
 
     @F.arrow_udf("int")
     def cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(_nearest_cells(vectors, layout.centroids), pa.int32())
+        return pa.array(cells_of(vectors, sorters), pa.int32())
 
     return (
         entries.withColumn("cell", cell("embedding"))
@@ -193,69 +142,55 @@ def _placed(entries: DataFrame, layout: _Layout) -> DataFrame:
     )
 
 
-def _probed(centroids: np.ndarray, probing: Probing) -> Column:
+def _shortfalls(expected: np.ndarray, selection: Selection, sure_cells: int = 1) -> np.ndarray:
+    """By how much each cell falls short for each prompt; minus infinity for its best ones."""
+    aim = expected.max(axis=1, keepdims=True) if selection.k else selection.threshold
+    shortfalls = (aim - expected) / np.maximum(np.abs(aim), np.float32(1e-12))
+    # To a prompt of zeros every cell is as good as the next.
+    shortfalls[~expected.any(axis=1)] = np.inf
+    last = -min(sure_cells, expected.shape[1])
+    np.put_along_axis(shortfalls, np.argpartition(expected, last)[:, last:], -np.inf, axis=1)
+    return shortfalls
+
+
+def _probed(means: np.ndarray, selection: Selection, probing: Probing) -> Column:
     @F.arrow_udf("array<int>")
     def probed(vectors: pa.Array) -> pa.Array:
         cells = []
-        for step in _in_steps(vectors, centroids):
-            affinities = _affinities(step, centroids)
-            last = -min(probing.cells, len(centroids))
-            lowest = np.minimum(np.partition(affinities, last)[:, last], probing.affinity)
-            cells += map(np.flatnonzero, affinities >= lowest[:, None])
+        for expected in products(to_matrix(vectors), means):
+            is_probed = _shortfalls(expected, selection, probing.cells) <= probing.slack
+            cells += map(np.flatnonzero, is_probed)
         return pa.array(cells, pa.list_(pa.int32()))
 
     return probed("embedding")
 
 
-def _train_centroids(entries: DataFrame, n_entries: int, width: int) -> np.ndarray:
-    """Spherical k-means on a sample, as rows that give a vector's affinity with each cell."""
-    n_entries = max(1, n_entries)
-    n_cells = min(MAX_CELLS, math.ceil(min(4 * math.sqrt(n_entries), n_entries / 4)))
-    draw = seeded_hash(0, "cells", "record_id")
-    sample = entries.where(F.pmod(draw, F.lit(n_entries)) < _TRAINING_ROWS_PER_CELL * n_cells)
-    tasks = min(entries.sparkSession.sparkContext.defaultParallelism, math.ceil(n_cells / 64))
-    sample = materialize(sample.repartition(tasks, "record_id"), "cell-training")
-
-    seeds = sample.orderBy(draw).limit(n_cells).toArrow()["embedding"]
-    if not len(seeds):
-        return np.zeros((1, width + 1), np.float32)
-    whitening, sums = _whitening(sample, width), _with_intercept(to_matrix(seeds))
-    for _ in range(_TRAINING_PASSES):
-        sums = _cell_sums(sample, _as_centroids(sums, whitening))
-        sums = sums[sums[:, -1] > 0]
-    return _as_centroids(sums, whitening)
-
-
-def _as_centroids(sums: np.ndarray, whitening: np.ndarray) -> np.ndarray:
-    return (unit_rows(sums @ whitening) @ whitening.T).astype(np.float32)
-
-
-def _cell_sums(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(centroids.shape)
-        for batch in batches:
-            vectors = batch["embedding"]
-            cells = _nearest_cells(vectors, centroids)
-            sums += sums_by(cells, _with_intercept(to_matrix(vectors)), len(centroids))
-        return sums
-
-    return sum_over_partitions(sample, partial, centroids.shape)
-
-
-def _whitening(sample: DataFrame, width: int) -> np.ndarray:
-    """A map that centres vectors and damps the directions in which they vary most.
-
-    Those directions hold what many records share, such as a status. Left alone they would shape
-    the cells, and scatter the records of one patient or study, which is what prompts ask for.
-    """
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        rows = (_with_intercept(to_matrix(batch["embedding"])) for batch in batches)
-        return sum((each.T @ each for each in rows), np.zeros((width + 1, width + 1)))
+def _calibrate(
+    prompts: DataFrame, entries: DataFrame, means: np.ndarray, selection: Selection
+) -> Probing | None:
+    """The probing that finds the target share of a sample's exact hits; none if it has none."""
+    width = means.shape[1]
+    shuffled = prompts.where(has_direction("embedding", width)).orderBy(
+        seeded_hash(0, "calibration", "prompt_id")
+    )
+    sample = shuffled.limit(CALIBRATION_PROMPTS).toArrow().sort_by("prompt_id")
+    # A hit's id carries its cell, which saves looking that up.
+    labelled = entries.selectExpr("concat(record_id, ' ', cell) AS record_id", "embedding")
+    asking = prompts.sparkSession.createDataFrame(sample)
+    exact = nearest(asking, labelled, selection, ranked=False, width=width)
+    cell = F.expr("CAST(substring_index(record_id, ' ', -1) AS int) AS cell")
+    # At most one row per sampled prompt and cell.
+    found = exact.groupBy("prompt_id", cell).count().toArrow()
+    if not len(found):
+        return None
 
-    moments = sum_over_partitions(sample, partial, (width + 1, width + 1))
-    moments = moments / moments[-1, -1]
-    mean = moments[-1, :-1]
-    variances, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
-    scaled = directions / np.sqrt(np.maximum(variances, max(2 * variances.mean(), 1e-6)))
-    return np.vstack([scaled, -mean @ scaled])
+    askers, hits = np.searchsorted(sample["prompt_id"], found["prompt_id"]), found["count"]
+    shortfalls = _shortfalls(to_matrix(sample["embedding"]) @ means.T, selection)
+    needed = shortfalls[askers, found["cell"]]
+    # The target has to hold for all hits together and for the average prompt.
+    weightings = hits, hits / np.bincount(askers, hits)[askers]
+    slack = max(
+        np.quantile(needed, TARGET_RECALL, weights=weights, method="inverted_cdf")
+        for weights in weightings
+    )
+    return Probing(slack=float(slack) + 1e-4)

@@ -101,19 +101,6 @@ def embed(text: Column | str, encoder: Encoder = DEFAULT_ENCODER) -> Column:
     return embedding(text)
 
 
-def has_vector(text: Column | str, encoder: Encoder = DEFAULT_ENCODER) -> Column:
-    """Whether the text's vector is not zero. The vector itself never leaves the task."""
-
-    @F.arrow_udf("boolean")
-    def not_zero(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = encoder.load()
-        for texts in batches:
-            coded = texts.fill_null("").dictionary_encode()
-            yield pa.array(encode(coded.dictionary).any(axis=1)).take(coded.indices)
-
-    return not_zero(text)
-
-
 def embed_fields(
     weights: Mapping[str, float], encoder: Encoder = DEFAULT_ENCODER, decimals: int = 6
 ) -> Column:

@@ -1,4 +1,4 @@
-"""Positions and running totals over groups that may be too large for one task.
+"""Positions, ranks and exact shares in groups that may be too large for one task.
 
 A window over such a group would sort it in a single task. These functions cut the order into
 slices, number the rows within each slice, and add the sizes of the slices before it.
@@ -6,12 +6,11 @@ slices, number the rows within each slice, and add the sizes of the slices befor
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlore.sources.workspace import materialize, materialize_counted
@@ -39,25 +38,34 @@ def with_random_position(
     ``key`` must be unique within a group, and there must be few groups. Slices are ranges of the
     hash, so they are even whatever the keys are, and their number does not change the result.
     """
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(_MAX_SLICE_BITS, (8 * tasks).bit_length())
     sliced = rows.withColumn("_draw", seeded_hash(seed, purpose, *within, key))
-    sliced = sliced.withColumn("_slice", F.shiftright("_draw", 64 - bits))
-
-    sizes = sliced.groupBy(*within, "_slice").count().toArrow().sort_by("_slice")
-    counts = sizes.to_pandas()
-    ends = (counts.groupby(list(within)) if within else counts)["count"].cumsum()
-    starts = sizes.append_column("_start", pa.array(ends - counts["count"], pa.int64()))
-
+    sliced = sliced.withColumn("_slice", F.shiftright("_draw", 64 - slice_bits(rows.sparkSession)))
     in_slice = Window.partitionBy(*within, "_slice").orderBy("_draw", key)
     return (
         sliced.withColumn("_step", F.row_number().over(in_slice))
-        .join(F.broadcast(spark.createDataFrame(starts.drop("count"))), [*within, "_slice"])
-        .select(*rows.columns, F.expr("_start + _step - 1 AS position"))
+        .join(slice_starts(sliced, within, "_slice"), [*within, "_slice"])
+        .select(*rows.columns, F.expr("slice_start + _step - 1 AS position"))
     )
 
 
+def slice_bits(spark: SparkSession) -> int:
+    """Two to this power is a number of slices that spreads evenly over the shuffle partitions."""
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(_MAX_SLICE_BITS, (8 * tasks).bit_length())
+
+
+def slice_starts(rows: DataFrame, within: Sequence[str], slice_column: str) -> DataFrame:
+    """For each group and slice, ``slice_start``: how many rows of the group earlier slices hold.
+
+    Groups and slices must be few, since the result is collected and marked for broadcast.
+    """
+    sizes = rows.groupBy(*within, slice_column).count().toArrow().sort_by(slice_column)
+    counts = sizes.to_pandas()
+    ends = (counts.groupby(list(within)) if within else counts)["count"].cumsum()
+    starts = sizes.append_column("slice_start", pa.array(ends - counts["count"], pa.int64()))
+    return F.broadcast(rows.sparkSession.createDataFrame(starts.drop("count")))
+
+
 def lowest_share(rows: DataFrame, draw: Column, share: float) -> Column:
     """A test that exactly ``floor(share * n)`` of the n rows pass.
 
@@ -89,45 +97,30 @@ def _range_sizes(draws: DataFrame, shift: int) -> list[tuple[int, int]]:
     return sorted(map(tuple, draws.groupBy(F.shiftright("draw", shift)).count().collect()))
 
 
-def with_total_before(
+def with_rank(
     rows: DataFrame,
-    within: Sequence[str],
+    group: str,
     order: Sequence[Column | str],
-    weight: Column,
     small: int = SMALL_ENOUGH_FOR_ONE_TASK,
-    at_most: float = math.inf,
 ) -> DataFrame:
-    """Rows with the weight of those before them in their group, and of those tied with them.
+    """Rows with their ``rank`` in their group, from 1, in an order that has no ties.
 
-    The columns are ``total_before`` and ``total_tied``, which includes the row itself. A caller
-    that knows how many rows there are ``at_most`` may save measuring them.
-
-    Slices are sampled ranges of the order, so they are even for any distribution. Rows that tie
-    share a slice: aggregate them first if there can be many.
+    Slices are sampled ranges of the order, so they are even for any distribution.
     """
-    if at_most <= small:
-        return _with_totals(rows, within, order, weight)
-    stored, count = materialize_counted(rows, "unordered")
-    if count <= small or stored.groupBy(*within).count().where(f"count > {small}").isEmpty():
-        return _with_totals(stored, within, order, weight)
+    stored, count = materialize_counted(rows, "unranked")
+    if count <= small or stored.groupBy(group).count().where(f"count > {small}").isEmpty():
+        in_group = Window.partitionBy(group).orderBy(*order)
+        return stored.withColumn("rank", F.row_number().over(in_group))
+
     # Sampled bounds differ from run to run; storing the slices fixes them for both uses below.
-    sliced = stored.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(sliced, "sliced")
-    starts = sliced.groupBy(*within, "_slice").agg(F.sum(weight).alias("_weight"))
-    starts = _with_totals(starts, within, ["_slice"], F.col("_weight")).select(
-        F.struct(*within, "_slice").alias("_of"), F.col("total_before").alias("_start")
-    )
+    slice_id = F.struct(F.col(group).alias("group"), F.spark_partition_id().alias("number"))
+    ranged = stored.repartitionByRange(group, *order)
+    sliced = materialize(ranged.withColumn("_slice", slice_id), "sliced")
+    so_far = F.sum("count").over(Window.partitionBy("_slice.group").orderBy("_slice.number"))
+    starts = sliced.groupBy("_slice").count().withColumn("_start", so_far - F.col("count"))
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
     return (
-        _with_totals(sliced, [*within, "_slice"], order, weight)
-        .join(starts, F.struct(*within, "_slice") == F.col("_of"))
-        .select(*rows.columns, F.expr("_start + total_before AS total_before"), "total_tied")
+        sliced.withColumn("_step", F.row_number().over(in_slice))
+        .join(starts.drop("count"), "_slice")
+        .select(*rows.columns, F.expr("CAST(_start + _step AS int) AS rank"))
     )
-
-
-def _with_totals(
-    rows: DataFrame, within: Sequence[str], order: Sequence[Column | str], weight: Column
-) -> DataFrame:
-    ordered = Window.partitionBy(*within).orderBy(*order)
-    so_far = F.sum(weight).over(ordered)
-    tied = F.sum(weight).over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-    return rows.withColumns({"total_before": so_far - tied, "total_tied": tied})

@@ -30,7 +30,7 @@ from visitlore.functions.vectors import usable_rows
 from visitlore.operators.balance import broadcast_limit, spread
 from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
-from visitlore.operators.ordering import with_total_before
+from visitlore.operators.ordering import with_rank
 from visitlore.schemas import EMBEDDING_WIDTH
 
 # Rows per side of a tile. Larger tiles shuffle fewer copies; the largest holds 100 MB of vectors.
@@ -89,9 +89,7 @@ def nearest(
         hits = hits.withColumn("rank", rank).where(f"rank <= {selection.k}").distinct()
     else:
         hits = hits.distinct() if "scopes" in entries.columns else hits
-        if ranked:
-            hits = with_total_before(hits, ["prompt_id"], best_first, F.lit(1))
-            hits = hits.withColumn("rank", F.expr("CAST(total_before + 1 AS int)"))
+        hits = with_rank(hits, "prompt_id", best_first) if ranked else hits
 
     listed = [name for name in ("prompt_id", "record_id", "rank", "score") if name in hits.columns]
     if columns:
@@ -156,7 +154,7 @@ def _meet_in_tiles(
         entries = _in_asked_scopes(entries, prompts)
     n_buckets = min(_MAX_BUCKETS, max(cores, (n_prompts + n_entries) // _ROWS_PER_BUCKET))
     rows = (
-        _by_bucket(prompts, n_buckets)
+        _by_bucket(spread(prompts, "prompt_id"), n_buckets)
         .unionByName(_by_bucket(entries, n_buckets), allowMissingColumns=True)
         .withColumn("is_prompt", F.expr("prompt_id IS NOT NULL"))
     )

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.operators import entries, grading, metrics, pairs, prose, retrieval, tuning
-from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, has_vector
+from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder
 from visitlore.operators.matrices import load_matrix, save_matrix
-from visitlore.operators.models import LinearAdapter, Model, WordVectors
+from visitlore.operators.models import LinearAdapter, Model, WordVectors, with_frozen_vectors
 from visitlore.operators.pairs import DEFAULT_SEED, PAIR_COLUMNS, QUICK_RUN_ROWS
 from visitlore.operators.summaries import APPOINTMENT, tables_for_visits, with_lookups
 from visitlore.operators.transformer import Transformer
@@ -115,7 +115,8 @@ def encoder_finetune(
     schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed)
     labelled = read_table(spark, data_dir, "training_pair")
     weights_dir = f"{output_dir or new_folder(spark, 'tuning')}/adapter"
-    return _tune(labelled, metrics.is_scorable(), LinearAdapter(), schedule, weights_dir)
+    scorable = with_frozen_vectors(labelled)
+    return _tune(scorable, labelled.count(), LinearAdapter(), schedule, weights_dir)
 
 
 def transformer_finetune(
@@ -134,7 +135,7 @@ def transformer_finetune(
     schedule = replace(tuning.FULL_SCHEDULE, seed=seed)
     labelled = read_table(spark, data_dir, "training_pair")
     output_dir = output_dir or new_folder(spark, "tuning")
-    return _tune(labelled, F.lit(True), model, schedule, f"{output_dir}/encoder")
+    return _tune(labelled, labelled.count(), model, schedule, f"{output_dir}/encoder")
 
 
 def summary_to_tuned_encoder(
@@ -148,11 +149,10 @@ def summary_to_tuned_encoder(
     output_dir = output_dir or new_folder(spark, "tuning")
     examples = _stored_examples(spark, data_dir)
     saved, n_positive, n_negative = _export_pairs(examples, output_dir, seed)
-    scorable = has_vector("query_text", encoder) & has_vector("passage", encoder)
-    model = LinearAdapter(encoder)
-    # Pairs that share a passage stay together, so that a batch embeds and maps it only once.
+    scorable, model = with_frozen_vectors(saved, encoder), LinearAdapter(encoder.width)
+    # Pairs that share a passage stay together, so that a batch maps it only once.
     schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed, shuffled_by="passage_id")
-    with tuning.sharded(saved.where(scorable), n_positive + n_negative, schedule) as shards:
+    with tuning.sharded(scorable, n_positive + n_negative, schedule) as shards:
         split = pairs.with_split(shards, seed)
         train, validation = split.where("split = 'train'"), split.where("split = 'validation'")
         frozen, *_, tuned = tuning.fit(train, model, schedule)
@@ -226,11 +226,11 @@ def _reindexed(spark: SparkSession, data_dir: str, embedding: Column, output_dir
 
 
 def _tune(
-    labelled: DataFrame, usable: Column, model: Model, schedule: tuning.Schedule, weights_dir: str
+    labelled: DataFrame, at_most: int, model: Model, schedule: tuning.Schedule, weights_dir: str
 ) -> DataFrame:
     """Save the weights that validate best, and beside them the metrics of every evaluation."""
-    used = labelled.where(usable).select("pair_id", "label", *model.columns)
-    with tuning.sharded(used, labelled.count(), schedule) as shards:
+    used = labelled.select("pair_id", "label", *model.columns)
+    with tuning.sharded(used, at_most, schedule) as shards:
         split = pairs.with_split(shards, schedule.seed)
         checkpoints = tuning.fit(split.where("split = 'train'"), model, schedule)
         cosines = materialize(tuning.checkpoint_cosines(split, model, checkpoints), "cosines")

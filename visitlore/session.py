@@ -11,9 +11,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One study or placeholder patient can hold a third of all visits: always split such a key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Half the size of the default codec for documents and vectors, and no slower to write.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A JSON object that repeats a key keeps the last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Recording the Python call site of every column expression doubles planning time.
+    # Recording the Python call site of every column expression slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
