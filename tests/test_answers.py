@@ -238,6 +238,8 @@ def test_answers_are_graded_by_the_appointments_they_describe(spark):
         "On file:\n- DAY 1 SCAN for sleep trial.\n- Day 2, twice.\n- Day 2 again.": "Correct",
         "- Day 1 Scan for Sleep Trial": "Partially Correct",
         "- Day 2\n- Day 1 Scan for Sleep Trial\n- Day 1 for Sleep Trial II": "Partially Correct",
+        "1. Day 1 Scan, Sleep Trial\n2. Day 2\n3. A visit nobody booked": "Partially Correct",
+        "- Day 9 for Sleep Trial": "Partially Correct",
         "- Day 1 Scan for Sleep Trial II": "Incorrect",
         "Nothing found.": "Incorrect",
     }

@@ -1,11 +1,12 @@
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tests.support import entry, frame, request, rows_of, run_sql, vector
 from visitlore.operators.approximate import ApproximateIndex, Probing
 from visitlore.operators.blocks import Selection
 from visitlore.operators.similarity import nearest
-from visitlore.plans import search, search_sql
+from visitlore.plans import answering, search, search_sql
 
 TOP_TEN = f"SELECT * FROM ({search_sql.TOP_INNER_PRODUCTS}) WHERE score >= 0.4"
 
@@ -71,3 +72,21 @@ def test_an_index_of_nothing_but_copies(spark, tmp_path):
     prompts = frame(spark, "query_request", [request(1, "", vector(0.5))])
     assert rows_of(index.search(prompts, Selection(2, 0.4))) == [(1, "0", 1, 0.5), (1, "1", 2, 0.5)]
     assert index.search(prompts, Selection(2, 0.6)).isEmpty()
+
+
+def test_questions_about_patients_stay_exact_beside_an_index(spark, sample_dir):
+    found = search.ann_filtered_search(spark, sample_dir).toArrow()
+    exact = run_sql(search_sql.FILTERED_HITS, sample_dir)
+    naming = run_sql(f"FROM ({search_sql.IDENTIFIERS}) WHERE len(names || mrns) > 0", sample_dir)
+    is_named = pc.field("prompt_id").isin(naming["prompt_id"])
+    assert found.column_names == exact.column_names
+    assert scores(found.filter(is_named)) == pytest.approx(scores(exact.filter(is_named)))
+    others, wanted = (scores(hits.filter(~is_named)).keys() for hits in (found, exact))
+    assert len(others & wanted) >= 0.9 * len(wanted) > 0
+
+
+def test_answers_through_an_index_have_nearly_the_same_sources(spark, tiny_dir, tmp_path):
+    answered = answering.answer_prompts(spark, tiny_dir, index_dir=str(tmp_path))
+    found = set(rows_of(answered, "prompt_id", "explode(source_ids)"))
+    exact = scores(run_sql(search_sql.FILTERED_HITS, tiny_dir)).keys()
+    assert len(found & exact) >= 0.9 * len(exact)

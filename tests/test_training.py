@@ -187,6 +187,17 @@ def test_tuning_all_weights_lowers_the_held_out_loss(spark, sample_dir, tmp_path
     assert loss == pytest.approx(overall, rel=1e-5)
 
 
+def test_a_quick_export_feeds_a_tuning_run(spark, tiny_dir, tmp_path):
+    out = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        training.transformer_finetune(spark, tiny_dir, out, pairs_dir=out)
+    described = training.training_pairs_export(spark, tiny_dir, out, rows=110).collect()
+    first, *_, last = sorted(training.transformer_finetune(spark, "", out, pairs_dir=out).collect())
+    n_pairs = sum(row.n_positive + (row.negative_id is not None) for row in described)
+    assert (len(described), first.n_train + first.n_val) == (110, n_pairs)
+    assert last.val_loss < 0.9 * first.val_loss
+
+
 def test_the_snapshot_yields_a_tuned_encoder(spark, tiny_dir, tmp_path):
     outcomes = training.summary_to_tuned_encoder(spark, tiny_dir, str(tmp_path))
     frozen, tuned = sorted(outcomes.collect())

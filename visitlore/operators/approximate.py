@@ -58,11 +58,11 @@ class _Layout(NamedTuple):
 class ApproximateIndex:
     """Entries stored by cell, and each layout of cells that they have had."""
 
-    def __init__(self, spark: SparkSession, path: str, width: int = EMBEDDING_WIDTH):
+    def __init__(self, spark: SparkSession, folder: str, width: int = EMBEDDING_WIDTH):
         self.spark = spark
-        self.path = path
+        self.path = f"{folder}/approximate_index"
         self.width = width
-        self.entries = StoredTable(spark, f"{path}/entries", _ENTRY_SCHEMA)
+        self.entries = StoredTable(spark, f"{self.path}/entries", _ENTRY_SCHEMA)
         self._layout_by_version: dict[int, _Layout] = {}
 
     def build(self, entries: DataFrame, tag: str = "whole") -> None:

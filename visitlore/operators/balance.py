@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from visitlore.sources.workspace import materialize
+
 # Below this size per core, a Parquet table may have fewer row groups than there are cores.
 _SPLITTABLE_BYTES_PER_CORE = 16 << 20
 
@@ -40,14 +42,19 @@ def fits_broadcast(df: DataFrame) -> bool:
     return input_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
+def measured(df: DataFrame) -> DataFrame:
+    """A DataFrame that may be far smaller than what it reads, stored if that hides its size."""
+    return df if fits_broadcast(df) else materialize(df, "measured")
+
+
+def spread(df: DataFrame, *unique_key: str) -> DataFrame:
     """Deal out a table too small to be scanned by all cores, ahead of much work per row.
 
-    A large one is returned as it is.
+    A large one is returned as it is. Dealing by a key is cheaper than dealing in turn.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     is_small = input_bytes(df) < cores * _SPLITTABLE_BYTES_PER_CORE
-    return df.repartition(cores, key) if is_small else df
+    return df.repartition(cores, *unique_key) if is_small else df
 
 
 def linked(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

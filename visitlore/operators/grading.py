@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from visitlore.functions.binding import with_column_once
 from visitlore.functions.text import strip
 from visitlore.operators import keywords
+from visitlore.operators.balance import join_each
 
 # The grades, best first: name, the column that counts it, and its weight in a score.
 GRADES = (
@@ -25,6 +26,7 @@ SETUPS = ("l2_top5", "ip_050", "filtered_040")
 
 _CONDITIONS = ("patient_id", "appointment_status", "study_name")
 _CLAIM_FIELDS = ("visit_template", "study_name")
+_BULLET = r"\A\s*([-*•]|\d+[.)])\s"
 
 _SET_GRADE = """CASE WHEN n_both = n_true AND n_both = {found} THEN 'Correct'
                      WHEN n_both > 0 THEN 'Partially Correct'
@@ -118,15 +120,12 @@ def annotated_questions(requests: DataFrame, studies: DataFrame) -> DataFrame:
     A null field sets no condition. ``wanted`` itself is null if nothing can meet the conditions,
     because they ask for a study that has no name.
     """
-    return (
-        annotated(requests)
-        .selectExpr("prompt_id", "wanted.*")
-        .join(studies.selectExpr("id AS study_id", "name AS study_name"), "study_id", "left")
-        .selectExpr(
-            "prompt_id",
-            f"""if(study_id IS NULL OR study_name IS NOT NULL,
-                   struct({", ".join(_CONDITIONS)}), NULL) AS wanted""",
-        )
+    asked = annotated(requests).selectExpr("prompt_id", "wanted.*")
+    names = studies.selectExpr("id AS study_id", "name AS study_name")
+    return join_each(asked, "prompt_id", {"study_id": names}).selectExpr(
+        "prompt_id",
+        f"""if(study_id IS NULL OR study_name IS NOT NULL,
+               struct({", ".join(_CONDITIONS)}), NULL) AS wanted""",
     )
 
 
@@ -177,22 +176,30 @@ def retrieval_scores(questions: DataFrame, hits: DataFrame) -> DataFrame:
 def grade_answers(answers: DataFrame, entries: DataFrame) -> DataFrame:
     """Answers, which have their question's ``wanted``, graded by the appointments they describe.
 
-    Answers leave out ids, so an appointment is known by its visit template and study. A line that
-    names a template claims one. The distinct claims are compared with those of the true records.
+    Answers leave out ids, so an appointment is known by its visit template and study. The distinct
+    ones that an answer claims are compared with those of the true records. An answer that has none
+    right is still partially correct if it found a right study that the question did not give.
     """
     named = (F.nullif(keywords.phrase(f"metadata.{f}"), F.lit("")).alias(f) for f in _CLAIM_FIELDS)
     facts = (
         _conditions_met(entries.select("metadata", F.struct(*named).alias("claim")))
-        .where("claim.visit_template IS NOT NULL")
         .selectExpr("wanted", "claim", "true AS holds")
         .distinct()
     )
+    studies = facts.where("wanted.study_name IS NULL").selectExpr(
+        "wanted", "claim.study_name", "true AS finds_study"
+    )
     checked = (
         _claims(answers, keywords.vocabulary(entries, _CLAIM_FIELDS))
-        .join(answers.select("reply_id", "wanted"), "reply_id")
         .join(facts, ["wanted", "claim"], "left")
+        .withColumn("study_name", F.col("claim.study_name"))
+        .join(studies.distinct(), ["wanted", "study_name"], "left")
         .groupBy("reply_id")
-        .agg(F.expr("count(*) AS n_claimed"), F.expr("count(holds) AS n_both"))
+        .agg(
+            F.expr("count(*) AS n_claimed"),
+            F.expr("count(holds) AS n_both"),
+            F.expr("any(finds_study) AS finds_study"),
+        )
     )
     return (
         answers.join(checked, "reply_id", "left")
@@ -204,22 +211,31 @@ def grade_answers(answers: DataFrame, entries: DataFrame) -> DataFrame:
             "n_true",
             "n_claimed",
             "n_both",
-            f"if(failed, 'Incorrect', {_SET_GRADE.format(found='n_claimed')}) AS grade",
+            f"""CASE WHEN failed THEN 'Incorrect'
+                     WHEN n_both = 0 AND finds_study THEN 'Partially Correct'
+                     ELSE {_SET_GRADE.format(found="n_claimed")} END AS grade""",
         )
     )
 
 
 def _claims(answers: DataFrame, known: DataFrame) -> DataFrame:
-    """Each answer's distinct claims: per line, the first and longest template and study name."""
-    lines = answers.select("reply_id", F.posexplode(F.split("answer", "\n")).alias("line", "text"))
+    """Each answer's distinct claims: the first and longest known template and study of a line.
+
+    Every bullet is a claim, even of nothing known, and so is any other line that names a template.
+    """
+    numbered = F.posexplode(F.split("answer", "\n")).alias("line", "text")
+    lines = answers.select("reply_id", "wanted", numbered)
     names = known.select("field", "phrase").distinct()
     first_longest = "max_by(phrase, struct(-start, length)) FILTER (WHERE field = '{0}') AS {0}"
-    return (
+    named = (
         keywords.mentions(lines, ["reply_id", "line"], "text", names)
         .groupBy("reply_id", "line")
         .agg(*(F.expr(first_longest.format(field)) for field in _CLAIM_FIELDS))
-        .where("visit_template IS NOT NULL")
-        .select("reply_id", F.struct(*_CLAIM_FIELDS).alias("claim"))
+    )
+    return (
+        lines.join(named, ["reply_id", "line"], "left")
+        .where(F.col("text").rlike(_BULLET) | F.isnotnull("visit_template"))
+        .select("reply_id", "wanted", F.struct(*_CLAIM_FIELDS).alias("claim"))
         .distinct()
     )
 

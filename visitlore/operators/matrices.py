@@ -12,7 +12,7 @@ from visitlore.functions.vectors import from_matrix, to_matrix
 from visitlore.sources.stored import StoredTable
 
 _STRIP_SCHEMA = "strip int, numbers binary"
-_NUMBERS_PER_STRIP = 1 << 15
+_MAX_STRIPS = 512
 
 _STORED_SCHEMA = "row int, weights array<double>"
 
@@ -27,6 +27,7 @@ def sum_over_partitions(
     The executors add them up, strip by strip, so only the sum is collected however many tasks
     there are.
     """
+    n_strips = min(_MAX_STRIPS, rows.sparkSession.sparkContext.defaultParallelism)
 
     def strip_of(number: int, numbers: np.ndarray) -> pa.RecordBatch:
         columns = {"strip": pa.array([number], pa.int32()), "numbers": [numbers.tobytes()]}
@@ -34,8 +35,8 @@ def sum_over_partitions(
 
     def in_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = partial(filter(len, batches)).astype(np.float64).ravel()
-        for number, start in enumerate(range(0, len(numbers), _NUMBERS_PER_STRIP)):
-            yield strip_of(number, numbers[start : start + _NUMBERS_PER_STRIP])
+        for number, strip in enumerate(np.array_split(numbers, n_strips)):
+            yield strip_of(number, strip)
 
     def added(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -64,7 +65,5 @@ def save_matrix(spark: SparkSession, matrix: np.ndarray, path: str) -> None:
 
 
 def load_matrix(spark: SparkSession, path: str) -> np.ndarray:
-    table = StoredTable(spark, path, _STORED_SCHEMA)
-    if not table.exists():
-        raise FileNotFoundError(f"No matrix has been saved to {path}")
+    table = StoredTable(spark, path, _STORED_SCHEMA).required()
     return to_matrix(table.read().toArrow().sort_by("row")["weights"])

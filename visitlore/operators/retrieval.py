@@ -12,9 +12,10 @@ from visitlore.functions.identifiers import patient_identifiers
 from visitlore.functions.json_values import parse_object, string_member
 from visitlore.functions.vectors import is_usable
 from visitlore.operators import keywords
+from visitlore.operators.approximate import ApproximateIndex
 from visitlore.operators.balance import join_each
 from visitlore.operators.blocks import Selection
-from visitlore.operators.similarity import nearest
+from visitlore.operators.similarity import nearest, with_entry_columns
 from visitlore.schemas import EMBEDDING_WIDTH
 from visitlore.sources.workspace import materialize
 
@@ -97,19 +98,26 @@ def filtered_search(
     prompts: DataFrame,
     entries: DataFrame,
     selection: Selection = SERVICE_SELECTION,
+    index: ApproximateIndex | None = None,
+    columns: Sequence[str] = (),
     **options,
 ) -> DataFrame:
     """``nearest`` among the records of the patients that a prompt names, or all if it names none.
 
     The filter comes first, so other patients' records never crowd out a named patient's, and
-    identifiers that match nothing leave nothing.
+    identifiers that match nothing leave nothing. Prompts that name nobody are nearly all the work;
+    an ``index`` of the entries takes them over, while those about patients stay exact.
     """
-    return nearest(
-        prompts.withColumn("scopes", F.expr(_PROMPT_SCOPES)),
-        entries.withColumn("scopes", F.expr(_ENTRY_SCOPES)),
-        selection,
-        **options,
-    )
+    asking = prompts.withColumn("scopes", F.expr(_PROMPT_SCOPES))
+    offered = entries.withColumn("scopes", F.expr(_ENTRY_SCOPES))
+    if index is None:
+        return nearest(asking, offered, selection, columns=columns, **options)
+
+    names_nobody = F.array_contains("scopes", "*")
+    of_patients = offered.withColumn("scopes", F.array_remove("scopes", "*"))
+    exact = nearest(asking.where(~names_nobody), of_patients, selection, **options)
+    hits = exact.unionByName(index.search(asking.where(names_nobody), selection))
+    return with_entry_columns(hits, entries, columns)
 
 
 def keyword_filtered_search(

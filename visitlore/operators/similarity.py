@@ -92,12 +92,20 @@ def nearest(
         hits = with_rank(hits, "prompt_id", best_first) if ranked else hits
 
     listed = [name for name in ("prompt_id", "record_id", "rank", "score") if name in hits.columns]
-    if columns:
-        most_hits = n_prompts * selection.k if selection.k else math.inf
-        if most_hits * _HIT_BYTES <= broadcast_limit(hits.sparkSession):
-            hits = F.broadcast(hits)
-        hits = entries.select("record_id", *columns).join(hits, "record_id")
-    return hits.select(*listed, *columns)
+    most_hits = n_prompts * selection.k if selection.k else math.inf
+    return with_entry_columns(hits.select(listed), entries, columns, most_hits)
+
+
+def with_entry_columns(
+    hits: DataFrame, entries: DataFrame, columns: Sequence[str], most_hits: float = math.inf
+) -> DataFrame:
+    """Hits with these columns of their entries, which are only scanned if the hits must be few."""
+    if not columns:
+        return hits
+    are_few = most_hits * _HIT_BYTES <= broadcast_limit(hits.sparkSession)
+    wanted = entries.select("record_id", *columns)
+    joined = wanted.join(F.broadcast(hits) if are_few else hits, "record_id")
+    return joined.select(*hits.columns, *columns)
 
 
 @dataclass(frozen=True)
@@ -168,7 +176,7 @@ def _meet_in_tiles(
     tiles = """if(is_prompt,
         transform(sequence(0L, across - 1), i -> first_tile + pmod(salt, down) * across + i),
         transform(sequence(0L, down - 1), i -> first_tile + i * across + pmod(salt, across)))"""
-    n_tasks = min(_MAX_TASKS, max(1, n_tiles))
+    n_tasks = min(_MAX_TASKS, max(cores, n_tiles))
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)

@@ -12,18 +12,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlore.operators.balance import fits_broadcast, join_each, linked
+from visitlore.operators.balance import fits_broadcast, join_each, linked, measured
 from visitlore.sources.tables import Tables
 from visitlore.sources.workspace import materialize
 
-# Visit links that a summary shows by name, and the column that shows each. The tables that grow
-# come first: by the time the short code lists are joined, Spark has seen that they are small.
+# Tables that stay short however large the database grows.
+_CODE_LISTS = ("visit_type", "appointment_status", "appointment_status_reason")
+
+# Visit links that a summary shows by name, and the column that shows each.
 NAMED_LINKS = {
-    "study": "study_name",
     "visit_template": "visit_template",
-    "visit_type": "visit_type",
-    "appointment_status": "appointment_status",
-    "appointment_status_reason": "appointment_status_reason",
+    "study": "study_name",
+    **{link: link for link in _CODE_LISTS},
 }
 _LINKED_FROM = {
     **dict.fromkeys(["subject_mrn", *NAMED_LINKS], "booked_visit"),
@@ -35,9 +35,12 @@ def with_lookups(visits: DataFrame, tables: Tables) -> DataFrame:
     """Visits with what their links lead to in those tables that are given; null if one dangles."""
     named = [link for link in NAMED_LINKS if link in tables]
     lookups = {link: tables[link].selectExpr(f"id AS {link}", f"name AS _{link}") for link in named}
+    # What a join adds is carried through every later shuffle, so patients, the widest, come after
+    # the other growing tables, and the code lists, which need no shuffle, last.
     if "subject" in tables:
-        lookups = {"subject_mrn": _patients(tables), **lookups}
-    joined = join_each(visits, "id", lookups).drop(*named)
+        lookups["subject_mrn"] = _patients(tables)
+    codes = {link: measured(lookups.pop(link)) for link in named if link in _CODE_LISTS}
+    joined = join_each(visits, "id", lookups | codes).drop(*named)
     return joined.withColumnsRenamed({f"_{link}": NAMED_LINKS[link] for link in named})
 
 

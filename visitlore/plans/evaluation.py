@@ -19,12 +19,20 @@ from visitlore.sources.workspace import materialize, new_folder
 
 
 def cosine_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the mean squared difference between cosine and label on the labelled pairs."""
+    """Measure the mean squared difference between cosine and label on the labelled pairs.
+
+    This is the loss that tuning lowers, overall and by label. A pair is skipped if one of its
+    vectors is damaged or zero.
+    """
     return metrics.cosine_loss(metrics.pair_cosines(read_table(spark, data_dir, "training_pair")))
 
 
 def similarity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the Pearson and Spearman correlations of cosine and label."""
+    """Measure the Pearson and Spearman correlations of cosine and label.
+
+    They say how well the encoder tells matches from other pairs, at any threshold. Both are null if
+    the cosines or the labels are all equal.
+    """
     scored = _scored_pairs(spark, data_dir)
     n_scored, pearson = scored.agg(F.count("*"), metrics.pearson()).first()
     return metrics.spearman(scored).select(
@@ -35,44 +43,71 @@ def similarity_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the rank correlation of cosine and label without sorting the pairs."""
+    """Estimate the rank correlation of cosine and label without sorting the pairs.
+
+    The estimate is within 0.01 of the exact value, and cheap enough for every checkpoint.
+    """
     n_scored, estimate = metrics.approx_spearman(_scored_pairs(spark, data_dir))
     row = {"n_scored": [n_scored], "approx_spearman": pa.array([estimate], pa.float64())}
     return spark.createDataFrame(pa.table(row))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate precision and recall on the labelled pairs at each candidate search threshold."""
+    """Tabulate precision and recall on the labelled pairs at each candidate search threshold.
+
+    There is one row for every five percent, by inner product as in the search. Choose the threshold
+    anew for every encoder.
+    """
     return metrics.threshold_sweep(read_table(spark, data_dir, "training_pair"))
 
 
 def evaluation_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the grade counts and weighted accuracy of every language model and set-up."""
+    """Store the grade counts and weighted accuracy of every language model and set-up.
+
+    A correct answer weighs 1 and a partially correct one 0.5. Runs differ in size, so compare them
+    by ``score_ratio`` rather than by the sum.
+    """
     report = grading.system_scores(read_table(spark, data_dir, "model_reply"))
     return save(report, f"{output_dir or new_folder(spark, 'report')}/evaluation_report")
 
 
 def grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate the hand-graded answers with one column per retrieval set-up."""
+    """Tabulate the hand-graded answers with one column per retrieval set-up.
+
+    There is one row per grade. Grades are read without regard to case and padding, and unknown ones
+    count nowhere.
+    """
     return grading.grade_counts(read_table(spark, data_dir, "model_reply"))
 
 
 def paired_setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare retrieval set-ups on the prompts that were graded under both."""
+    """Compare retrieval set-ups on the prompts that were graded under both.
+
+    A set-up that was tried on easier prompts looks better in the totals. Here each model and pair
+    of set-ups has its scores and wins on the same prompts, by the last try of each.
+    """
     return grading.paired_comparison(read_table(spark, data_dir, "model_reply"))
 
 
 def retrieval_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each annotated question's hits against the records that its conditions select."""
+    """Grade each annotated question's hits against the records that its conditions select.
+
+    The grade is ``Correct`` if the two sets are equal, ``Partially Correct`` if they overlap, and
+    otherwise ``Incorrect``. It separates the faults of retrieval from those of the language model.
+    """
     prompts = retrieval.valid_prompts(grading.annotated(read_requests(spark, data_dir)))
     hits = retrieval.filtered_search(prompts, read_entries(spark, data_dir), columns=["metadata"])
     return grading.grade_retrieval(read_questions(spark, data_dir), hits)
 
 
 def retrieval_setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the three retrieval set-ups over all annotated questions, and score each."""
+    """Run the three retrieval set-ups over all annotated questions, and score each.
+
+    They are ``topk_l2``, ``threshold_search`` and ``filtered_search``, graded as in
+    ``retrieval_grade``.
+    """
     requests = grading.annotated(read_requests(spark, data_dir))
     entries = read_entries(spark, data_dir)
     options = {"columns": ["metadata"], "ranked": False}
@@ -92,7 +127,12 @@ def retrieval_setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_text_grading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each recorded answer to an annotated question by the appointments it describes."""
+    """Grade each recorded answer to an annotated question by the appointments it describes.
+
+    ``n_true``, ``n_claimed`` and ``n_both`` count the true appointments, the described ones and
+    their overlap. It is a check of names, not of meaning, for when there are too many answers to
+    read.
+    """
     requests, studies = read_requests(spark, data_dir), read_table(spark, data_dir, "study")
     questions = grading.annotated_questions(requests, studies)
     assembled = answers.assemble_replies(read_table(spark, data_dir, "model_reply", spread=True))

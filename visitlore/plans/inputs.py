@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitlore.operators import grading, retrieval
+from visitlore.operators import balance, grading, retrieval
 from visitlore.operators.encoders import Encoder
 from visitlore.operators.summaries import APPOINTMENT
 from visitlore.sources.collection import VectorCollection
@@ -17,7 +17,7 @@ def read_appointments(spark: SparkSession, data_dir: str, spread: bool = False)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_message", spread=True)
+    return balance.spread(read_table(spark, data_dir, "change_message"))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,47 +8,78 @@ from visitlore.operators import changes, records
 from visitlore.plans.inputs import read_messages
 from visitlore.schemas import SUMMARY_TOPIC
 from visitlore.sources.stored import save
+from visitlore.sources.tables import read_table
 from visitlore.sources.workspace import new_folder
 from visitlore.streaming.landing import DeadLetters, TopicLanding
 from visitlore.streaming.subscription import CATCH_UP, Subscription
 
 
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every message, wrapped or bare, into its envelope."""
+    """Decode every message, wrapped or bare, into its envelope.
+
+    There is one row per distinct message on any topic, with its shape, operation and source and
+    whether it has row images. Nothing is salvaged from a message that is cut off.
+    """
     return changes.envelopes(read_messages(spark, data_dir))
 
 
 def cdc_capture_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the appointment summary's events, without deletes and schema changes."""
+    """Keep the appointment summary's events, without deletes and schema changes.
+
+    These are the rules of the capture connector, applied to a raw log. Events are judged by their
+    own source, not by the topic they arrived on, and each names the topic that it belongs on.
+    """
     return changes.capture_filter(read_messages(spark, data_dir))
 
 
 def cdc_after_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the summary topic into a typed history of its rows."""
+    """Turn the summary topic into a typed history of its rows.
+
+    Every version of an appointment is kept, with times in epoch milliseconds. A field of the wrong
+    JSON type is null and leaves the others intact.
+    """
     return records.after_rows(read_messages(spark, data_dir))
 
 
 def format_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each summary event's start time as documents and as training passages print it."""
+    """Show each summary event's start time as documents and as training passages print it.
+
+    Documents spell out epoch milliseconds and leave text alone, and passages do the reverse. The
+    two columns show where an encoder is trained on one form and asked about another.
+    """
     return records.start_times(read_messages(spark, data_dir))
 
 
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether the indexer stores, skips or fails each summary message, and why."""
+    """Say whether the indexer stores, skips or fails each summary message, and why.
+
+    A message fails if it is ``unreadable`` or has ``no_id``, and is skipped if it has ``no_after``
+    image or renders as ``blank_text``. Nothing is written, so this is a dry run of the indexer.
+    """
     log = records.outcome_log(records.summary_events(read_messages(spark, data_dir)))
     return log.select("seq", "record_id", "outcome", "reason").distinct()
 
 
 def record_lookup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the latest source row of each record id."""
+    """Store the latest source row of each record id.
+
+    The ids 7, "7" and [7] are one record. The highest ``seq`` wins as a whole, and deletes remove
+    nothing, as in the indexer.
+    """
     newest = records.latest_writes(records.summary_events(read_messages(spark, data_dir)))
     rows = newest.select("record_id", "seq", *records.typed_fields()).drop("appointment_id")
     return save(rows, f"{output_dir or new_folder(spark, 'lookup')}/records")
 
 
 def redundant_write_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per record the writes that only restate its row, and so need no new embedding."""
-    return records.redundant_writes(records.summary_events(read_messages(spark, data_dir)))
+    """Count per record the writes that only restate its row, and so need no new embedding.
+
+    A source that rewrites its whole summary on every change sends mostly such writes.
+    ``last_change_seq`` is the last write that did change the record.
+    """
+    seq_span = records.stretch_span(read_table(spark, data_dir, "change_message"))
+    events = records.summary_events(read_messages(spark, data_dir))
+    return records.redundant_writes(events, seq_span)
 
 
 def change_topic_ingest(
@@ -57,7 +88,11 @@ def change_topic_ingest(
     output_dir: str | None = None,
     subscription: Subscription = CATCH_UP,
 ) -> DataFrame:
-    """Land each raw message of the summary topic once, from the earliest on."""
+    """Land each raw message of the summary topic once, from the earliest on.
+
+    Values are not parsed, so damaged ones land too. The table outlasts the broker's retention and
+    can be replayed.
+    """
     output_dir = output_dir or new_folder(spark, "landing")
     landing = TopicLanding(spark, f"{output_dir}/messages")
     subscription.follow(spark, data_dir, [SUMMARY_TOPIC], landing, f"{output_dir}/landing_progress")
@@ -70,7 +105,11 @@ def stream_dead_letters(
     output_dir: str | None = None,
     subscription: Subscription = CATCH_UP,
 ) -> DataFrame:
-    """Quarantine the summary messages that cannot be stored, and return daily outcome counts."""
+    """Quarantine the summary messages that cannot be stored, and return daily outcome counts.
+
+    The ``dead_letters`` table keeps each one's raw value and its reason from ``ingest_outcomes``. A
+    repeat counts once, and a late message counts on the day it was logged.
+    """
     output_dir = output_dir or new_folder(spark, "quarantine")
     quarantine, progress_dir = DeadLetters(spark, output_dir), f"{output_dir}/quarantine_progress"
     subscription.follow(spark, data_dir, [SUMMARY_TOPIC], quarantine, progress_dir)

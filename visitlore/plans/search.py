@@ -23,7 +23,10 @@ UNFILTERED_THRESHOLD = 0.5
 
 
 def prompt_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode each request's prompt, or say why the request is rejected."""
+    """Decode each request's prompt, or say why the request is rejected.
+
+    A body must be one JSON object with a string ``prompt``, which may be empty.
+    """
     return retrieval.with_prompt(read_requests(spark, data_dir)).select(
         "prompt_id",
         F.isnotnull("prompt").alias("is_valid"),
@@ -33,28 +36,48 @@ def prompt_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the enciphered patient names and medical record numbers in each prompt."""
+    """List the enciphered patient names and medical record numbers in each prompt.
+
+    Ciphertext means nothing to an encoder, so identifiers are matched exactly instead. Names in
+    plain text are not found.
+    """
     return read_prompts(spark, data_dir).select("prompt_id", "names", "mrns")
 
 
 def metadata_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records of the patients that each prompt names."""
+    """List the records of the patients that each prompt names.
+
+    ``by_name`` and ``by_mrn`` say which identifier matched; namesakes all do. A prompt that names
+    nobody has no filter and no rows.
+    """
     return retrieval.patient_matches(read_prompts(spark, data_dir), read_entries(spark, data_dir))
 
 
 def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the study and visit template names that each prompt mentions."""
+    """List the study and visit template names that each prompt mentions.
+
+    A name matches if its words follow each other in the prompt, whatever the case and punctuation.
+    So "Day 1" matches "day-1" but not "Day 12".
+    """
     prompts = retrieval.with_prompt(read_requests(spark, data_dir))
     return keywords.keyword_matches(prompts, read_entries(spark, data_dir))
 
 
 def topk_inner_product(spark: SparkSession, data_dir: str, k: int = CONTEXT_SIZE) -> DataFrame:
-    """Find each request's exact nearest records by inner product, in the whole collection."""
+    """Find each request's exact nearest records by inner product, in the whole collection.
+
+    There is no filter and no threshold. As in every search, ties go to the lower ``record_id``, and
+    a row whose vector is damaged takes no part.
+    """
     return nearest(read_requests(spark, data_dir), read_entries(spark, data_dir), Selection(k))
 
 
 def topk_l2(spark: SparkSession, data_dir: str, k: int = L2_NEIGHBOURS) -> DataFrame:
-    """Find each request's exact nearest records by squared Euclidean distance."""
+    """Find each request's exact nearest records by squared Euclidean distance.
+
+    Vectors are taken as they are, so unless they have unit length the order can differ from that by
+    inner product.
+    """
     requests, entries = read_requests(spark, data_dir), read_entries(spark, data_dir)
     hits = nearest(requests, entries, Selection(k, metric=L2))
     return hits.selectExpr("prompt_id", "record_id", "rank", "abs(score) AS distance")
@@ -63,7 +86,10 @@ def topk_l2(spark: SparkSession, data_dir: str, k: int = L2_NEIGHBOURS) -> DataF
 def threshold_search(
     spark: SparkSession, data_dir: str, threshold: float = UNFILTERED_THRESHOLD
 ) -> DataFrame:
-    """Rank all records whose inner product with a request reaches the threshold."""
+    """Rank all records whose inner product with a request reaches the threshold.
+
+    There is no limit on their number, so a question about a whole study gets all its visits.
+    """
     requests, entries = read_requests(spark, data_dir), read_entries(spark, data_dir)
     return nearest(requests, entries, Selection(threshold=threshold))
 
@@ -71,7 +97,11 @@ def threshold_search(
 def filtered_search(
     spark: SparkSession, data_dir: str, k: int = CONTEXT_SIZE, threshold: float = SCORE_THRESHOLD
 ) -> DataFrame:
-    """Retrieve each question's hits as the service does: patient filter, top k, then threshold."""
+    """Retrieve each question's hits as the service does: patient filter, top k, then threshold.
+
+    A question that names patients is compared only with their records, and gets nothing if they
+    have none. The hits come with their documents, best first.
+    """
     prompts, entries = read_prompts(spark, data_dir), read_entries(spark, data_dir)
     selection = Selection(k, threshold)
     return retrieval.filtered_search(prompts, entries, selection, columns=["document"])
@@ -80,7 +110,10 @@ def filtered_search(
 def filtered_threshold_search(
     spark: SparkSession, data_dir: str, threshold: float = SCORE_THRESHOLD
 ) -> DataFrame:
-    """Rank all of a question's records that pass the patient filter and the threshold."""
+    """Rank all of a question's records that pass the patient filter and the threshold.
+
+    The first ten are the hits of ``filtered_search``, and the rest is what its limit hides.
+    """
     prompts, entries = read_prompts(spark, data_dir), read_entries(spark, data_dir)
     return retrieval.filtered_search(prompts, entries, Selection(threshold=threshold))
 
@@ -110,7 +143,11 @@ def distance_scored_search(
 
 
 def keyword_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrieve hits under the patient filter, narrowed by the studies and templates mentioned."""
+    """Retrieve hits under the patient filter, narrowed by the studies and templates mentioned.
+
+    A record must belong to one of the mentioned studies and to one of the mentioned templates. A
+    question that mentions neither gets the hits of ``filtered_search``.
+    """
     prompts, entries = read_prompts(spark, data_dir), read_entries(spark, data_dir)
     return retrieval.keyword_filtered_search(prompts, entries)
 
@@ -118,7 +155,11 @@ def keyword_filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_question_search(
     spark: SparkSession, data_dir: str, k: int = CONTEXT_SIZE, encoder: Encoder = DEFAULT_ENCODER
 ) -> DataFrame:
-    """Find each question's best appointments straight from the snapshot, without a collection."""
+    """Find each question's best appointments straight from the snapshot, without a collection.
+
+    Appointments are rendered and embedded inside the search, and no vector is stored, which suits a
+    single batch of questions. There is no threshold, since that depends on the encoder.
+    """
     prompts = read_prompts(spark, data_dir).select(
         "prompt_id", "names", "mrns", embed("prompt", encoder).alias("embedding")
     )
@@ -133,7 +174,10 @@ def snapshot_question_search(
 
 
 def ann_topk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build an approximate index, and find in it each request's ten best records from 0.4 up."""
+    """Build an approximate index, and find in it each request's ten best records from 0.4 up.
+
+    Scores are exact, and just enough of the index is read to find about 97% of the exact hits.
+    """
     index = _built_index(spark, data_dir, output_dir)
     return index.search(read_requests(spark, data_dir), SERVICE_SELECTION)
 
@@ -144,17 +188,36 @@ def ann_threshold_search(
     output_dir: str | None = None,
     threshold: float = UNFILTERED_THRESHOLD,
 ) -> DataFrame:
-    """Build an approximate index, and find in it nearly all records that reach the threshold."""
+    """Build an approximate index, and find in it nearly all records that reach the threshold.
+
+    Some pairs of ``threshold_search`` may be missed, but none is added.
+    """
     index, selection = _built_index(spark, data_dir, output_dir), Selection(threshold=threshold)
     return index.search(read_requests(spark, data_dir), selection, ranked=False)
 
 
+def ann_filtered_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrieve as ``filtered_search`` does, at a cost that suits a very large collection.
+
+    Questions about patients get their exact hits, and the others go through an approximate index.
+    """
+    prompts, entries = read_prompts(spark, data_dir), read_entries(spark, data_dir)
+    index = _built_index(spark, data_dir, output_dir)
+    return retrieval.filtered_search(prompts, entries, index=index, columns=["document"])
+
+
 def stream_ann_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Grow an approximate index from a stream of entries, then search it as ``ann_topk`` does."""
+    """Grow an approximate index from a stream of entries, then search it as ``ann_topk`` does.
+
+    The exported entries are replayed in about ``batches`` micro-batches. The index can be searched
+    after each, and late entries are as findable as early ones.
+    """
     output_dir = output_dir or new_folder(spark, "approximate")
-    index = ApproximateIndex(spark, f"{output_dir}/approximate_index")
+    index = ApproximateIndex(spark, output_dir)
     arriving = replay_stream(spark, data_dir, "vector_entry", f"{output_dir}/replay", batches)
     drain(arriving, index.add, f"{output_dir}/approximate_progress")
     return index.search(read_requests(spark, data_dir), SERVICE_SELECTION).drop("rank")
@@ -162,6 +225,6 @@ def stream_ann_index(
 
 def _built_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> ApproximateIndex:
     output_dir = output_dir or new_folder(spark, "approximate")
-    index = ApproximateIndex(spark, f"{output_dir}/approximate_index")
+    index = ApproximateIndex(spark, output_dir)
     index.build(read_entries(spark, data_dir))
     return index

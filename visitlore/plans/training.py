@@ -33,13 +33,21 @@ def training_limit(spark: SparkSession, data_dir: str, rows: int = QUICK_RUN_ROW
 
 
 def training_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Render every appointment as its training passage."""
+    """Render every appointment as its training passage.
+
+    Unlike a document, a passage has no ids and no record number, which an encoder cannot learn
+    from.
+    """
     appointments = read_appointments(spark, data_dir, spread=True)
     return appointments.select("appointment_id", prose.training_text().alias("passage"))
 
 
 def query_intent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive from each appointment's status, reason and study the query that it should answer."""
+    """Derive from each appointment's status, reason and study the query that it should answer.
+
+    ``rule_number`` says which of the ``INTENT_RULES`` chose the wording. These queries stand in for
+    real questions, of which there are too few to train on.
+    """
     sources = ["booked_visit", "study", "appointment_status", "appointment_status_reason"]
     tables = read_scheduling(spark, data_dir, sources)
     visits = prose.with_intent(with_lookups(tables["booked_visit"], tables))
@@ -47,7 +55,11 @@ def query_intent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand each distinct training query into its paraphrases."""
+    """Expand each distinct training query into its paraphrases.
+
+    They teach the encoder that a visit is an appointment and a subject a patient.
+    ``n_appointments`` counts the appointments that share the query.
+    """
     return (
         query_intent(spark, data_dir)
         .groupBy("base_query")
@@ -61,23 +73,37 @@ def query_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positive_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every appointment's passage with each paraphrase of its query."""
+    """Pair every appointment's passage with each paraphrase of its query.
+
+    The label is 1. An appointment with an empty passage gives no pair.
+    """
     examples = pairs.examples(read_appointments(spark, data_dir, spread=True))
     return pairs.positive_pairs(examples).select("appointment_id", "query_text", "passage", "label")
 
 
 def negative_pairs(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Pair every appointment's query with the passage of one drawn at random."""
+    """Pair every appointment's query with the passage of one drawn at random.
+
+    The label is 0. A draw of the appointment itself or of an empty passage is not ``kept``. The
+    same seed gives the same draws, however the data is partitioned.
+    """
     return pairs.negative_draws(_stored_examples(spark, data_dir), seed).selectExpr(
         "appointment_id", "query_text", "passage_id AS drawn_id", "passage", "kept", "label"
     )
 
 
 def training_pairs_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Save all positive and negative pairs, and return what each appointment gave."""
-    examples = _stored_examples(spark, data_dir)
+    """Save all positive and negative pairs, and return what each appointment gave.
+
+    For a quick run, ``rows`` takes just the appointments of ``training_limit``.
+    """
+    examples = _stored_examples(spark, data_dir, rows)
     saved, _, _ = _export_pairs(examples, output_dir or new_folder(spark, "pairs"), seed)
     positives = saved.where("label = 1").groupBy("appointment_id").count()
     negatives = saved.where("label = 0").selectExpr(
@@ -98,20 +124,32 @@ def training_pairs_export(
 
 
 def train_val_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Split the labelled pairs at random into training and validation sets of exact sizes."""
+    """Split the labelled pairs at random into training and validation sets of exact sizes.
+
+    Validation gets 15%, rounded down. The same seed gives the same split.
+    """
     labelled = read_table(spark, data_dir, "training_pair").select("pair_id", "label")
     return pairs.with_split(labelled, seed)
 
 
 def minibatch_assign(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Reshuffle the labelled pairs into batches for every epoch."""
+    """Reshuffle the labelled pairs into batches for every epoch.
+
+    There is one row per pair and epoch, with its ``position`` and ``batch``, for a trainer outside
+    Spark to follow. The last batch of an epoch may be short.
+    """
     return pairs.minibatches(read_table(spark, data_dir, "training_pair"), seed)
 
 
 def encoder_finetune(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Tune an adapter on the labelled pairs; store every evaluation and the best one's weights."""
+    """Tune an adapter on the labelled pairs; store every evaluation and the best one's weights.
+
+    The adapter is one linear map on the pairs' stored vectors, so the encoder itself is not needed.
+    There is one row before training and one after every half epoch, and ``is_best`` marks the
+    trained one of highest Spearman correlation.
+    """
     schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed)
     labelled = read_table(spark, data_dir, "training_pair")
     weights_dir = f"{output_dir or new_folder(spark, 'tuning')}/adapter"
@@ -125,15 +163,20 @@ def transformer_finetune(
     output_dir: str | None = None,
     pretrained: str | None = None,
     seed: int = DEFAULT_SEED,
+    pairs_dir: str | None = None,
 ) -> DataFrame:
     """Tune all weights of a sentence encoder on the pairs' texts, and store the best checkpoint.
 
     ``pretrained`` names a sentence-transformers model. Without one there is no transformer to
-    tune, and the job tunes the word vectors of the offline encoder instead.
+    tune, and the job tunes the word vectors of the offline encoder instead. ``pairs_dir`` takes
+    the pairs from the output of ``training_pairs_export`` rather than from the data folder.
     """
     model = Transformer(pretrained) if pretrained else WordVectors()
     schedule = replace(tuning.FULL_SCHEDULE, seed=seed)
-    labelled = read_table(spark, data_dir, "training_pair")
+    if pairs_dir:
+        labelled = _pair_table(spark, pairs_dir).required().read()
+    else:
+        labelled = read_table(spark, data_dir, "training_pair")
     output_dir = output_dir or new_folder(spark, "tuning")
     return _tune(labelled, labelled.count(), model, schedule, f"{output_dir}/encoder")
 
@@ -145,7 +188,11 @@ def summary_to_tuned_encoder(
     seed: int = DEFAULT_SEED,
     encoder: Encoder = DEFAULT_ENCODER,
 ) -> DataFrame:
-    """Make pairs from the snapshot, tune an adapter on them, and validate before and after."""
+    """Make pairs from the snapshot, tune an adapter on them, and validate before and after.
+
+    The result has the validation loss and correlation of the ``frozen`` and the ``tuned`` encoder.
+    The pairs and the final weights are stored.
+    """
     output_dir = output_dir or new_folder(spark, "tuning")
     examples = _stored_examples(spark, data_dir)
     saved, n_positive, n_negative = _export_pairs(examples, output_dir, seed)
@@ -193,7 +240,11 @@ def encoder_apply(
 def retune_and_reindex(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Tune the encoder, re-embed both sides with it, and grade retrieval before and after."""
+    """Tune the encoder, re-embed both sides with it, and grade retrieval before and after.
+
+    A lower loss need not mean better hits, so compare the two rows before deploying the weights.
+    The re-embedded collection is stored in ``reindexed``.
+    """
     output_dir = output_dir or new_folder(spark, "tuning")
     encoder_finetune(spark, data_dir, output_dir, seed)
     weights = load_matrix(spark, f"{output_dir}/adapter")
@@ -242,13 +293,21 @@ def _tune(
     return save(marked, f"{weights_dir}_metrics")
 
 
-def _stored_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(pairs.examples(read_appointments(spark, data_dir, spread=True)), "examples")
+def _stored_examples(spark: SparkSession, data_dir: str, rows: int | None = None) -> DataFrame:
+    if rows is None:
+        appointments = read_appointments(spark, data_dir, spread=True)
+    else:
+        appointments = training_limit(spark, data_dir, rows)
+    return materialize(pairs.examples(appointments), "examples")
+
+
+def _pair_table(spark: SparkSession, folder: str) -> StoredTable:
+    return StoredTable(spark, f"{folder}/training_pairs", ddl(PAIR_COLUMNS))
 
 
 def _export_pairs(examples: DataFrame, output_dir: str, seed: int) -> tuple[DataFrame, int, int]:
     """The pairs as loaded back from their table, and the numbers of positives and negatives."""
-    table = StoredTable(examples.sparkSession, f"{output_dir}/training_pairs", ddl(PAIR_COLUMNS))
+    table = _pair_table(examples.sparkSession, output_dir)
     table.replace(pairs.training_pairs(examples, seed))
     saved = table.read()
     n_positive, n_negative = saved.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -57,6 +57,12 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._parts())
 
+    def required(self) -> Self:
+        """The table itself; raises if it was never written, where reading it would give no rows."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written to {self.folder.path}")
+        return self
+
     def has(self, tag: str) -> bool:
         return any(part.tag == tag for part in self._parts())
 
@@ -102,9 +108,7 @@ class StoredTable:
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if self._schema is None:
-            if not self.exists():
-                raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-            newest = f"{self.folder.path}/{self._parts()[-1].name}"
+            newest = f"{self.folder.path}/{self.required()._parts()[-1].name}"
             self._schema = self.spark.read.parquet(newest).schema
         paths = [f"{self.folder.path}/{part.name}" for part in parts]
         return self.spark.read.schema(self._schema).parquet(*paths)

@@ -21,7 +21,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """One table of the folder. Jobs that do much work per row ``spread`` it over all cores."""
+    """One table of the folder. Jobs that do much work per row ``spread`` it by its first column."""
     table = spark.read.schema(ddl(FILES[name])).parquet(table_path(data_dir, name))
     return balance.spread(table, next(iter(FILES[name]))) if spread else table
 

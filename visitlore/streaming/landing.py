@@ -8,24 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.operators import answers, records
-from visitlore.operators.balance import spread
+from visitlore.operators.balance import broadcast_limit, spread
 from visitlore.operators.changes import on_topics
 from visitlore.schemas import SUMMARY_TOPIC
 from visitlore.sources.stored import StoredTable
 
+_KEY_BYTES = 16
+
 
 def unseen(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
     """One row for each key of the batch that the table lacks, however old the first delivery is.
 
     The table is the only state, so there is no watermark to fall behind. Only its key column is
-    read, and only from the row groups that overlap the batch's range of keys.
+    read, only from the row groups that overlap the batch's range of keys, and for a small batch
+    without a shuffle.
     """
-    batch = spread(batch, key)
-    if table.exists():
-        lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-        stored = table.read().select(key).where(F.col(key).between(lowest, highest))
-        batch = batch.join(stored, key, "left_anti")
-    return batch.dropDuplicates([key])
+    new = batch.dropDuplicates([key])
+    if not table.exists():
+        return new
+    size, lowest, highest = batch.agg(F.count("*"), F.min(key), F.max(key)).first()
+    seen = table.read().select(key).where(F.col(key).between(lowest, highest))
+    if size * _KEY_BYTES <= broadcast_limit(batch.sparkSession):
+        seen = seen.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return new.join(seen, key, "left_anti")
 
 
 class TopicLanding:
@@ -55,7 +60,7 @@ class DeadLetters:
 
     def __call__(self, messages: DataFrame, tag: str) -> None:
         new = unseen(on_topics(messages, SUMMARY_TOPIC), self.outcomes, "seq")
-        self.outcomes.append(records.outcome_log(records.summary_events(new)), tag)
+        self.outcomes.append(records.outcome_log(records.summary_events(spread(new))), tag)
         judged = self.outcomes.written_by(tag)
         self.letters.append(judged.where("outcome != 'stored'"), tag)
         each = judged.selectExpr(
