@@ -1 +1,14 @@
-"""Functions from DataFrames to DataFrames, shared by the batch and streaming jobs."""
+"""The logic of the jobs, as functions of DataFrames.
+
+* Summaries: ``summaries`` builds them and ``constraints`` checks them.
+* Changes: ``changes`` decodes messages, ``records`` reads the summary topic, and ``merge`` keeps
+  each row's newest version.
+* Indexing: ``prose`` renders records, ``encoders`` and ``onnx_encoder`` embed them, and ``entries``
+  makes the rows of a collection.
+* Search: ``retrieval`` and ``keywords`` turn questions into filters for ``similarity``, the exact
+  join whose tasks run ``blocks``. ``approximate`` and ``cells`` narrow it with an index.
+* Answers: ``answers`` builds contexts and statuses, and ``generators`` calls the model.
+* Training: ``pairs`` makes examples, and ``tuning`` fits the ``models`` or a ``transformer``.
+* Evaluation: ``metrics`` measures an encoder, and ``grading`` scores hits and answers.
+* Shared: ``balance`` keeps joins even, ``ordering`` ranks large groups, ``matrices`` sums weights.
+"""
