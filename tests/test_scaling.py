@@ -98,7 +98,9 @@ def test_a_message_is_parsed_once_and_only_on_its_topic(spark, tiny_dir):
     assert "Python" not in plan
 
 
-def test_scans_read_only_the_columns_they_need(spark, tiny_dir):
+def test_scans_read_only_the_columns_they_need(spark, tiny_dir, monkeypatch):
+    # With nothing stored on the way, one plan shows all the scans.
+    monkeypatch.setattr(balance, "materialize", lambda df, label: df)
     scans = re.findall("ReadSchema: (.*)", plan_of(search.keyword_filter(spark, tiny_dir)))
     assert set(scans) == {
         "struct<prompt_id:bigint,body:string>",

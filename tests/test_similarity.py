@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from visitlore.functions.vectors import usable_rows
 from visitlore.operators.blocks import L2, Block, Selection, block_hits
 from visitlore.operators.similarity import nearest
+from visitlore.plans.inputs import read_entries, read_requests
 
 WIDTH = 6
 SELECTIONS = [
@@ -116,3 +117,10 @@ def test_shortlisting_in_single_precision_loses_nothing_at_any_scale(seed, scale
 def test_a_selection_must_make_sense(arguments):
     with pytest.raises(ValueError):
         Selection(**arguments)
+
+
+def test_unlimited_hits_are_never_broadcast(spark, tiny_dir, capsys):
+    prompts, entries = read_requests(spark, tiny_dir), read_entries(spark, tiny_dir)
+    nearest(prompts, entries, Selection(threshold=0), columns=["metadata"], ranked=False).explain()
+    streamed, broadcast = capsys.readouterr().out.split("BroadcastExchange")
+    assert "MapInArrow" in streamed and "MapInArrow" not in broadcast

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import arrow_table, deliver, entry, frame, message, rows_of, vector, write_data
 from visitlore.operators import entries
 from visitlore.operators.encoders import DEFAULT_ENCODER
-from visitlore.operators.models import LinearAdapter, TunedEncoder
+from visitlore.operators.models import AdaptedEncoder
 from visitlore.plans import loading
 from visitlore.sources import streams, workspace
 from visitlore.sources.collection import EncoderMismatch, VectorCollection
@@ -85,7 +85,7 @@ def test_a_collection_keeps_its_width_and_metric(spark, tmp_path):
 
 def test_a_collection_takes_another_encoder_only_by_being_replaced(spark, tmp_path):
     rows = entries.from_export(frame(spark, "vector_entry", [entry("1", vector(1.0))]))
-    tuned = TunedEncoder(LinearAdapter(DEFAULT_ENCODER), np.eye(384))
+    tuned = AdaptedEncoder(DEFAULT_ENCODER, np.eye(384))
     VectorCollection(spark, str(tmp_path)).append(rows, "exported")
     VectorCollection(spark, str(tmp_path), DEFAULT_ENCODER).append(rows, "hashed")
 

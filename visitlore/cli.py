@@ -29,6 +29,7 @@ from visitlore.plans import (
 )
 from visitlore.session import build_session
 from visitlore.sources.database import Database
+from visitlore.sources.workspace import short_lived_results
 from visitlore.streaming.subscription import Subscription
 
 Job = Callable[..., DataFrame]
@@ -81,11 +82,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     job = jobs()[options.job]
     given = {name: _argument(name, spark, options) for name in inspect.signature(job).parameters}
-    result = job(spark, **{name: value for name, value in given.items() if value is not None})
-    if options.result_dir:
-        result.write.parquet(options.result_dir)
-    else:
-        result.show(truncate=60)
+    with short_lived_results(spark):
+        result = job(spark, **{name: value for name, value in given.items() if value is not None})
+        if options.result_dir:
+            result.write.parquet(options.result_dir)
+        else:
+            result.show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

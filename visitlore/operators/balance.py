@@ -62,6 +62,14 @@ def linked(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return rows.join(values.toDF("_value"), F.expr(f"{column} = _value"), "left_semi")
 
 
+def join_multiplied(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The inner join of rows that may far outnumber what they were made from, such as hits.
+
+    Spark judges their size by that of their input, and left to itself might broadcast them.
+    """
+    return rows.join(other.hint("broadcast" if fits_broadcast(other) else "merge"), key)
+
+
 def crowds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Crowd]:
     """For the columns that have any, the values that alone would overfill a shuffle partition.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from visitlore.functions.binding import with_column_once
 from visitlore.functions.text import strip
 from visitlore.operators import keywords
-from visitlore.operators.balance import join_each
+from visitlore.operators.balance import join_each, join_multiplied
 
 # The grades, best first: name, the column that counts it, and its weight in a score.
 GRADES = (
@@ -148,7 +148,7 @@ def grade_retrieval(questions: DataFrame, hits: DataFrame) -> DataFrame:
         f"(wanted.{name} IS NULL OR wanted.{name} = metadata.{name})" for name in _CONDITIONS
     )
     found = (
-        hits.join(questions.select("prompt_id", "wanted"), "prompt_id")
+        join_multiplied(hits, questions.select("prompt_id", "wanted"), "prompt_id")
         .groupBy("prompt_id")
         .agg(
             F.expr("count(*) AS n_retrieved"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.binding import with_column_once
 from visitlore.functions.text import words
-from visitlore.operators.balance import spread
+from visitlore.operators.balance import join_multiplied, measured, spread
 
 KEYWORD_FIELDS = ("study_name", "visit_template")
 
@@ -23,7 +23,7 @@ def vocabulary(entries: DataFrame, fields: Sequence[str] = KEYWORD_FIELDS) -> Da
     """The distinct ``field`` and ``field_value`` of the entries, with their ``phrase``."""
     values = entries.select("metadata.*").unpivot([], list(fields), "field", "field_value")
     phrased = with_column_once(values.distinct(), "phrase", phrase("field_value"))
-    return phrased.where("phrase != ''")
+    return measured(phrased.where("phrase != ''"))
 
 
 def mentions(texts: DataFrame, key: Sequence[str], text: str, known: DataFrame) -> DataFrame:
@@ -38,13 +38,11 @@ def mentions(texts: DataFrame, key: Sequence[str], text: str, known: DataFrame)
     openings = known.selectExpr(
         "substring_index(phrase, ' ', 1) AS word", "size(split(phrase, ' ')) AS length"
     ).distinct()
-    places = (
-        worded.select(*key, F.posexplode("words").alias("start", "word"))
-        .join(openings, "word")
-        .drop("word")
-    )
+    each_word = worded.select(*key, F.posexplode("words").alias("start", "word"))
+    places = join_multiplied(each_word, openings, "word").drop("word")
     return (
-        worded.join(places, list(key))
+        worded.hint("merge")
+        .join(places, list(key))
         .where("start + length <= size(words)")
         .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
         .drop("words")

@@ -121,6 +121,6 @@ def with_rank(
     in_slice = Window.partitionBy("_slice").orderBy(*order)
     return (
         sliced.withColumn("_step", F.row_number().over(in_slice))
-        .join(starts.drop("count"), "_slice")
+        .join(starts.drop("count").hint("merge"), "_slice")
         .select(*rows.columns, F.expr("CAST(_start + _step AS int) AS rank"))
     )

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlore.functions.vectors import usable_rows
-from visitlore.operators.balance import broadcast_limit, spread
+from visitlore.operators.balance import broadcast_limit, join_multiplied, spread
 from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
 from visitlore.operators.ordering import with_rank
@@ -102,9 +102,11 @@ def with_entry_columns(
     """Hits with these columns of their entries, which are only scanned if the hits must be few."""
     if not columns:
         return hits
-    are_few = most_hits * _HIT_BYTES <= broadcast_limit(hits.sparkSession)
     wanted = entries.select("record_id", *columns)
-    joined = wanted.join(F.broadcast(hits) if are_few else hits, "record_id")
+    if most_hits * _HIT_BYTES <= broadcast_limit(hits.sparkSession):
+        joined = wanted.join(F.broadcast(hits), "record_id")
+    else:
+        joined = join_multiplied(hits, wanted, "record_id")
     return joined.select(*hits.columns, *columns)
 
 

@@ -9,6 +9,7 @@ from visitlore.operators.encoders import Encoder
 from visitlore.operators.summaries import APPOINTMENT
 from visitlore.sources.collection import VectorCollection
 from visitlore.sources.tables import read_scheduling, read_table
+from visitlore.sources.workspace import materialize
 
 
 def read_appointments(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
@@ -41,8 +42,9 @@ def read_entries(
 
 
 def read_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotated questions with their conditions and their number of true records."""
+    """The annotated questions with their conditions and their number of true records, stored."""
     questions = grading.annotated_questions(
         read_requests(spark, data_dir), read_table(spark, data_dir, "study")
     )
-    return grading.with_true_counts(questions, read_entries(spark, data_dir))
+    counted = grading.with_true_counts(questions, read_entries(spark, data_dir))
+    return materialize(counted, "questions")

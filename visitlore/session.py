@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One study or placeholder patient can hold a third of all visits: always split such a key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side is measured to fit in memory need not sort the visits.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Half the size of the default codec for documents and vectors, and no slower to write.
     "spark.sql.parquet.compression.codec": "zstd",
     # A JSON object that repeats a key keeps the last value instead of being unreadable.

@@ -62,13 +62,15 @@ def kafka_stream(
 ) -> DataFrame:
     """Change messages from Kafka, from the earliest offset on first start.
 
-    The session needs Spark's Kafka connector on its class path.
+    All cores share the work, even of a topic with one partition. The session needs Spark's Kafka
+    connector on its class path.
     """
     records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
+        .option("minPartitions", spark.sparkContext.defaultParallelism)
         .options(**options)
         .load()
     )
