@@ -43,9 +43,14 @@ def length(column: str) -> Column:
 def usable_rows(
     vectors: pa.Array | pa.ChunkedArray, width: int = EMBEDDING_WIDTH
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``is_usable`` for a batch within a task: a mask, and those vectors as a matrix."""
+    """``is_usable`` for a batch within a task: a mask, and those vectors as a matrix.
+
+    The batch may also be one of ``packed`` vectors.
+    """
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if not pa.types.is_nested(vectors.type):
+        return np.asarray(vectors.is_valid()), unpack(vectors.drop_null(), width)
     usable = vectors.value_lengths().fill_null(0).to_numpy() == width
     whole = vectors if usable.all() else vectors.filter(usable)
     matrix = whole.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -83,19 +88,32 @@ def pack(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
 
 
-def unpack(packed: pa.Array, width: int) -> np.ndarray:
+def unpack(vectors: pa.Array, width: int) -> np.ndarray:
     """The single-precision matrix of rows that ``pack`` made."""
-    _, offsets, data = packed.buffers()
-    starts = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset) // 4
+    if not len(vectors := vectors.cast(pa.binary())):
+        return np.empty((0, width), np.float32)
+    _, offsets, data = vectors.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(vectors) + 1, 4 * vectors.offset) // 4
     data, mask_size = np.frombuffer(data, np.uint32, starts[-1]), -(-width // 32)
     masks = data[starts[:-1, None] + np.arange(mask_size)]
-    kept = np.ones((len(packed), mask_size + width), bool)
+    kept = np.ones((len(vectors), mask_size + width), bool)
     kept[:, mask_size:] = np.unpackbits(masks.view(np.uint8), axis=1, count=width)
     rows = np.zeros(kept.shape, np.uint32)
-    rows.ravel()[np.flatnonzero(kept)] = data[starts[0] :]
+    rows[kept] = data[starts[0] :]
     return rows.view(np.float32)[:, mask_size:]
 
 
+def packed(column: str, width: int = EMBEDDING_WIDTH) -> Column:
+    """The column's vector as ``pack`` makes it; null if it is not usable."""
+
+    @F.arrow_udf("binary")
+    def as_bytes(vectors: pa.Array) -> pa.Array:
+        usable, matrix = usable_rows(vectors, width)
+        return pack(matrix).take(pa.array(usable.cumsum() - 1, mask=~usable))
+
+    return as_bytes(column)
+
+
 def in_slices(rows: Rows, size: int) -> Iterator[Rows]:
     """The rows, so many at a time, without copying them."""
     return (rows[start : start + size] for start in range(0, len(rows), size))

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import has_direction, is_usable, to_matrix
+from visitlore.functions.vectors import has_direction, pack, packed, to_matrix, usable_rows
 from visitlore.operators.blocks import INNER_PRODUCT, Selection
 from visitlore.operators.cells import Cells, cells_of, products, train_cells
 from visitlore.operators.matrices import load_matrix, save_matrix
@@ -32,7 +33,9 @@ log = logging.getLogger(__name__)
 TARGET_RECALL = 0.97
 CALIBRATION_PROMPTS = 400
 
-_ENTRY_SCHEMA = "record_id string, embedding array<float>, cell int, layout int, trained_on bigint"
+_PLACED_SCHEMA = "record_id string, embedding binary, cell int"
+_ENTRY_SCHEMA = f"{_PLACED_SCHEMA}, layout int, trained_on bigint"
+_PROBE_SCHEMA = "prompt_id bigint, embedding binary, scopes array<int>"
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class ApproximateIndex:
 
     def build(self, entries: DataFrame, tag: str = "whole") -> None:
         """Replace the index by one of these entries."""
-        self._lay_out(self._usable(entries, "record_id"), entries.count(), tag)
+        self._lay_out(entries, entries.count(), tag)
 
     def add(self, entries: DataFrame, tag: str) -> None:
         """Add new entries, once per tag.
@@ -78,12 +81,13 @@ class ApproximateIndex:
         """
         if self.entries.has(tag):
             return
-        added, stored = self._usable(entries, "record_id"), self.entries.read()
+        stored = self.entries.read()
         layout, n_entries = self._layout(), stored.select().union(entries.select()).count()
         if layout is None or n_entries > 2 * layout.trained_on:
+            added = entries.select("record_id", packed("embedding", self.width).alias("embedding"))
             self._lay_out(stored.select(*added.columns).unionByName(added), n_entries, tag)
         else:
-            self.entries.append(_placed(added, layout), tag)
+            self.entries.append(_placed(entries, layout), tag)
             self._layout_by_version = {self.entries.version(): layout}
 
     def search(
@@ -95,21 +99,21 @@ class ApproximateIndex:
         """
         if selection.metric != INNER_PRODUCT:
             raise ValueError("The index serves inner products only")
-        asking, stored = self._usable(prompts, "prompt_id"), self.entries.read()
-        layout = self._layout()
+        stored, layout = self.entries.read(), self._layout()
+        asking = prompts.select("prompt_id", "embedding")
         if layout and not probing:
             probing = _calibrate(asking, stored, layout.cells.means, selection)
         if layout and probing:
             log.info("Searching %d cells with %s", len(layout.cells.means), probing)
-            probes = asking.withColumn("scopes", _probed(layout.cells.means, selection, probing))
+            probes = _probes(asking, layout.cells.means, selection, probing)
             asking, stored = materialize(probes, "probes"), stored.selectExpr("*", "cell AS scope")
         return nearest(asking, stored, selection, width=self.width, **options)
 
-    def _lay_out(self, usable: DataFrame, n_entries: int, tag: str) -> None:
-        cells = train_cells(usable, n_entries, self.width)
+    def _lay_out(self, entries: DataFrame, n_entries: int, tag: str) -> None:
+        cells = train_cells(entries, n_entries, self.width)
         layout = _Layout(self.entries.version() + 1, n_entries if cells.means.any() else 0, cells)
         save_matrix(self.spark, np.hstack(cells), f"{self.path}/layout-{layout.number}")
-        self.entries.replace(_placed(usable, layout), tag)
+        self.entries.replace(_placed(entries, layout), tag)
         self._layout_by_version = {self.entries.version(): layout}
 
     def _layout(self) -> _Layout | None:
@@ -122,20 +126,21 @@ class ApproximateIndex:
                 self._layout_by_version = {version: _Layout(number, trained_on, cells)}
         return self._layout_by_version.get(version)
 
-    def _usable(self, rows: DataFrame, id_column: str) -> DataFrame:
-        return rows.where(is_usable("embedding", self.width)).select(id_column, "embedding")
-
 
 def _placed(entries: DataFrame, layout: _Layout) -> DataFrame:
-    """Entries with their ``cell``, clustered by it. A crowded cell is split over several files."""
-    sorters = layout.cells.sorters
+    """The usable entries, packed and clustered by ``cell``. A crowded cell takes several files."""
+    sorters, width = layout.cells.sorters, layout.cells.means.shape[1]
 
-    @F.arrow_udf("int")
-    def cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(cells_of(vectors, sorters), pa.int32())
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            usable, vectors = usable_rows(batch["embedding"], width)
+            if len(vectors):
+                ids, cells = batch["record_id"].filter(usable), cells_of(vectors, sorters)
+                yield pa.record_batch({"record_id": ids, "embedding": pack(vectors), "cell": cells})
 
     return (
-        entries.withColumn("cell", cell("embedding"))
+        entries.select("record_id", "embedding")
+        .mapInArrow(place, _PLACED_SCHEMA)
         .selectExpr("*", f"{layout.number} AS layout", f"{layout.trained_on}L AS trained_on")
         .hint("rebalance", "cell")
         .sortWithinPartitions("cell")
@@ -153,16 +158,22 @@ def _shortfalls(expected: np.ndarray, selection: Selection, sure_cells: int = 1)
     return shortfalls
 
 
-def _probed(means: np.ndarray, selection: Selection, probing: Probing) -> Column:
-    @F.arrow_udf("array<int>")
-    def probed(vectors: pa.Array) -> pa.Array:
-        cells = []
-        for expected in products(to_matrix(vectors), means):
-            is_probed = _shortfalls(expected, selection, probing.cells) <= probing.slack
-            cells += map(np.flatnonzero, is_probed)
-        return pa.array(cells, pa.list_(pa.int32()))
+def _probes(
+    prompts: DataFrame, means: np.ndarray, selection: Selection, probing: Probing
+) -> DataFrame:
+    """The usable prompts, packed, with the cells that each probes as its ``scopes``."""
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            usable, vectors = usable_rows(batch["embedding"], means.shape[1])
+            cells = []
+            for expected in products(vectors, means):
+                is_probed = _shortfalls(expected, selection, probing.cells) <= probing.slack
+                cells += map(np.flatnonzero, is_probed)
+            ids, scopes = batch["prompt_id"].filter(usable), pa.array(cells, pa.list_(pa.int32()))
+            yield pa.record_batch({"prompt_id": ids, "embedding": pack(vectors), "scopes": scopes})
 
-    return probed("embedding")
+    return prompts.select("prompt_id", "embedding").mapInArrow(probe, _PROBE_SCHEMA)
 
 
 def _calibrate(

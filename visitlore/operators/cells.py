@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from visitlore.functions.vectors import in_slices, sums_by, to_matrix, unit_rows
+from visitlore.functions.vectors import in_slices, packed, sums_by, unit_rows, unpack
 from visitlore.operators.matrices import sum_over_partitions
 from visitlore.operators.ordering import seeded_hash
 from visitlore.sources.workspace import materialize
@@ -40,22 +40,24 @@ def products(vectors: np.ndarray, per_cell: np.ndarray) -> Iterator[np.ndarray]:
     return (step @ per_cell.T for step in steps)
 
 
-def cells_of(vectors: pa.Array, sorters: np.ndarray) -> np.ndarray:
+def cells_of(vectors: np.ndarray, sorters: np.ndarray) -> np.ndarray:
     steps = products(_with_intercept(vectors), sorters)
-    return np.concatenate([step.argmax(axis=1) for step in steps])
+    return np.concatenate([step.argmax(axis=1) for step in steps], dtype=np.int32)
 
 
 def train_cells(entries: DataFrame, n_entries: int, width: int) -> Cells:
-    """Spherical k-means on a sample of at most ``n_entries`` entries, all of them usable."""
+    """Spherical k-means on a sample of at most ``n_entries`` entries."""
     n_entries = max(1, n_entries)
     n_cells = min(MAX_CELLS, math.ceil(min(4 * math.sqrt(n_entries), n_entries / 4)))
     drawn = entries.withColumn("draw", seeded_hash(0, "cells", "record_id"))
     sample = drawn.where(f"pmod(draw, {n_entries}) < {_TRAINING_ROWS_PER_CELL * n_cells}")
     cores = entries.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, math.ceil(n_cells / _CELLS_PER_TASK))
-    sample = materialize(sample.select("draw", "embedding").repartition(tasks, "draw"), "sample")
+    sample = sample.select("draw", packed("embedding", width).alias("embedding"))
+    sample = materialize(sample.repartition(tasks, "draw"), "sample").dropna()
 
-    seeds = sample.orderBy("draw").limit(n_cells).toArrow()["embedding"]
+    first_drawn = sample.orderBy("draw").limit(n_cells).toArrow()
+    seeds = unpack(first_drawn["embedding"].combine_chunks(), width)
     if not len(seeds):
         return Cells(np.zeros((1, width + 1), np.float32), np.zeros((1, width), np.float32))
     whitening, sums = _whitening(sample, width), _with_intercept(seeds)
@@ -65,9 +67,9 @@ def train_cells(entries: DataFrame, n_entries: int, width: int) -> Cells:
     return Cells(_sorters(sums, whitening), (sums[:, :-1] / sums[:, -1:]).astype(np.float32))
 
 
-def _with_intercept(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _with_intercept(vectors: np.ndarray) -> np.ndarray:
     """Unit rows with a final 1, which counts them in a sum and lets a product subtract a mean."""
-    return np.pad(unit_rows(to_matrix(vectors)), ((0, 0), (0, 1)), constant_values=1)
+    return np.pad(unit_rows(vectors), ((0, 0), (0, 1)), constant_values=1)
 
 
 def _sorters(sums: np.ndarray, whitening: np.ndarray) -> np.ndarray:
@@ -77,7 +79,7 @@ def _sorters(sums: np.ndarray, whitening: np.ndarray) -> np.ndarray:
 def _cell_sums(sample: DataFrame, sorters: np.ndarray) -> np.ndarray:
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(sorters.shape)
-        for vectors in (batch["embedding"] for batch in batches):
+        for vectors in (unpack(batch["embedding"], sorters.shape[1] - 1) for batch in batches):
             sums += sums_by(cells_of(vectors, sorters), _with_intercept(vectors), len(sorters))
         return sums
 
@@ -92,7 +94,7 @@ def _whitening(sample: DataFrame, width: int) -> np.ndarray:
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        rows = (_with_intercept(batch["embedding"]) for batch in batches)
+        rows = (_with_intercept(unpack(batch["embedding"], width)) for batch in batches)
         return sum((each.T @ each for each in rows), np.zeros((width + 1, width + 1)))
 
     moments = sum_over_partitions(sample, partial, (width + 1, width + 1))

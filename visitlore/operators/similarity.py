@@ -3,8 +3,8 @@
 Prompts have ``prompt_id`` and ``embedding``; entries have ``record_id`` and ``embedding``. Both
 may have ``scopes``, an array of keys: an entry is then a candidate only for the prompts that it
 shares a key with. Patient filters, keyword filters and the cells of an approximate index are all
-scopes. Entries that have just one may hold it as ``scope``. Rows whose vector is unusable take no
-part.
+scopes. Entries that have just one may hold it as ``scope``. Vectors are arrays or ``packed``, and
+rows whose vector is unusable take no part.
 
 Candidate pairs are never emitted as rows. Tasks multiply blocks of vectors and emit only their
 hits, and the blocks meet in one of two ways:
@@ -73,10 +73,12 @@ def nearest(
     n_prompts, scope_bytes = asking.selectExpr(
         "count(*)", "coalesce(sum(octet_length(CAST(scopes AS string))), 0)"
     ).first()
-    asking = asking.where(f"size(embedding) = {search.width}")
+    if dict(asking.dtypes)["embedding"] != "binary":
+        asking = asking.where(f"size(embedding) = {search.width}")
     limit = _PROMPT_BROADCAST_FACTOR * broadcast_limit(prompts.sparkSession)
     if n_prompts * (4 * search.width + 8) + scope_bytes <= min(limit, _MAX_PROMPT_BROADCAST):
-        if n_prompts >= _PROMPTS_WORTH_SPREADING and not encoder:
+        # Documents come spread for rendering, and the entries of one scope are best kept together.
+        if n_prompts >= _PROMPTS_WORTH_SPREADING and not encoder and "scope" not in entries.columns:
             offered = spread(offered, "record_id")
         hits = _scan_with_prompts(asking, offered, search)
     else:
