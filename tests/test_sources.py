@@ -88,6 +88,7 @@ def test_a_collection_takes_another_encoder_only_by_being_replaced(spark, tmp_pa
     tuned = AdaptedEncoder(DEFAULT_ENCODER, np.eye(384))
     VectorCollection(spark, str(tmp_path)).append(rows, "exported")
     VectorCollection(spark, str(tmp_path), DEFAULT_ENCODER).append(rows, "hashed")
+    VectorCollection(spark, str(tmp_path)).compact()
 
     collection = VectorCollection(spark, str(tmp_path), tuned)
     for use in collection.current, lambda: collection.append(rows, "tuned"):

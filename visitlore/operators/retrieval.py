@@ -13,7 +13,7 @@ from visitlore.functions.json_values import parse_object, string_member
 from visitlore.functions.vectors import is_usable
 from visitlore.operators import keywords
 from visitlore.operators.approximate import ApproximateIndex
-from visitlore.operators.balance import join_each
+from visitlore.operators.balance import join_each, join_multiplied
 from visitlore.operators.blocks import Selection
 from visitlore.operators.similarity import nearest, with_entry_columns
 from visitlore.schemas import EMBEDDING_WIDTH
@@ -79,16 +79,18 @@ def candidate_counts(
         .groupBy("scope")
         .count()
     )
-    usable = prompts.where(is_usable("embedding", width))
-    singly = usable.selectExpr("prompt_id", f"explode({_PROMPT_SCOPES}) AS scope", "1 AS sign")
-    doubly = (
-        usable.selectExpr("prompt_id", "mrns", "explode(array_distinct(names)) AS name")
-        .selectExpr("prompt_id", "name", "explode(array_distinct(mrns)) AS mrn")
-        .selectExpr("prompt_id", both.format(name="name", mrn="mrn") + " AS scope", "-1 AS sign")
+    with_mrns = f"transform(array_distinct(mrns), mrn -> {both.format(name='name', mrn='mrn')})"
+    asked = (
+        prompts.where(is_usable("embedding", width))
+        .withColumn("name", F.expr("explode(array_append(array_distinct(names), NULL))"))
+        .selectExpr(
+            "prompt_id",
+            "if(name IS NULL, 1, -1) AS sign",
+            f"explode(if(name IS NULL, {_PROMPT_SCOPES}, {with_mrns})) AS scope",
+        )
     )
     return (
-        singly.unionByName(doubly)
-        .join(counts, "scope")
+        join_multiplied(asked, counts, "scope")
         .groupBy("prompt_id")
         .agg(F.expr("sum(sign * count) AS n_candidates"))
     )

@@ -36,7 +36,7 @@ class StoredTable:
 
     ``schema`` is needed only to read a table that was never written. Once there are ``max_parts``
     parts, the small recent ones are folded into one before the next is added. ``note`` is kept
-    with every part that this object writes.
+    with the rows that this object adds, and outlasts their folding.
     """
 
     def __init__(
@@ -82,7 +82,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str = "whole") -> None:
         self._remove_own_superseded()
-        self._write(rows, tag, first=0)
+        self._write(rows, tag, self.note, first=0)
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add rows, unless the table already took a write with this tag."""
@@ -91,7 +91,7 @@ class StoredTable:
             return
         if len(parts) >= self._max_parts:
             self._fold(self._recent(parts))
-        self._write(rows, tag)
+        self._write(rows, tag, self.note)
 
     def compact(self) -> None:
         """Fold all parts into one, which is the cheapest to read."""
@@ -140,7 +140,7 @@ class StoredTable:
     def _fold(self, parts: Sequence[_Part]) -> None:
         self._remove_own_superseded()
         folded = self._combine(parts).hint("rebalance")
-        self._write(folded, parts[-1].tag, first=parts[0].first)
+        self._write(folded, parts[-1].tag, max(self.notes()), first=parts[0].first)
 
     def _remove_own_superseded(self) -> None:
         """Remove what this object wrote and has since replaced, one replacement late.
@@ -151,11 +151,11 @@ class StoredTable:
             self.folder.remove(name)
             self._written_here.remove(name)
 
-    def _write(self, rows: DataFrame, tag: str, first: int | None = None) -> None:
+    def _write(self, rows: DataFrame, tag: str, note: str, first: int | None = None) -> None:
         number = 1 + max((part.number for part in self._listed()), default=0)
         name = f"v{number:010d}-from{number if first is None else first}-{tag}"
         rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.folder.path}/{name}")
-        self.folder.create_text(f"{name}/{_MARKER}", self.note)
+        self.folder.create_text(f"{name}/{_MARKER}", note)
         self._written_here.add(name)
         self._schema = self._schema or rows.schema
 
