@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,19 +71,18 @@ def nearest(
     search = _Search(selection, encoder.width if encoder else width, encoder)
     asking = _side(prompts, "prompt_id", "embedding")
     offered = _side(entries, "record_id", "document" if encoder else "embedding")
-    n_prompts, scope_bytes = asking.selectExpr(
-        "count(*)", "coalesce(sum(octet_length(CAST(scopes AS string))), 0)"
-    ).first()
+    asked = _size_of(asking)
     if dict(asking.dtypes)["embedding"] != "binary":
         asking = asking.where(f"size(embedding) = {search.width}")
     limit = _PROMPT_BROADCAST_FACTOR * broadcast_limit(prompts.sparkSession)
-    if n_prompts * (4 * search.width + 8) + scope_bytes <= min(limit, _MAX_PROMPT_BROADCAST):
+    prompt_bytes = asked.rows * (4 * search.width + 64) + asked.scope_bytes
+    if prompt_bytes <= min(limit, _MAX_PROMPT_BROADCAST):
         # Documents come spread for rendering, and the entries of one scope are best kept together.
-        if n_prompts >= _PROMPTS_WORTH_SPREADING and not encoder and "scope" not in entries.columns:
+        if asked.rows >= _PROMPTS_WORTH_SPREADING and not (encoder or "scope" in entries.columns):
             offered = spread(offered, "record_id")
         hits = _scan_with_prompts(asking, offered, search)
     else:
-        hits = _meet_in_tiles(asking, offered, search, n_prompts, tile_side)
+        hits = _meet_in_tiles(asking, offered, search, asked, tile_side)
 
     # A pair that shares two scopes may have been found in two tiles, with the very same score.
     best_first = [F.desc("score"), "record_id"]
@@ -94,7 +94,7 @@ def nearest(
         hits = with_rank(hits, "prompt_id", best_first) if ranked else hits
 
     listed = [name for name in ("prompt_id", "record_id", "rank", "score") if name in hits.columns]
-    most_hits = n_prompts * selection.k if selection.k else math.inf
+    most_hits = asked.rows * selection.k if selection.k else math.inf
     return with_entry_columns(hits.select(listed), entries, columns, most_hits)
 
 
@@ -133,6 +133,17 @@ class _Search:
         return block_hits(asking, entries, embedded if encode else stored, self.selection)
 
 
+class _Size(NamedTuple):
+    rows: int
+    scopes: int
+    scope_bytes: int
+
+
+def _size_of(side: DataFrame) -> _Size:
+    measures = "count(*)", "sum(size(scopes))", "sum(octet_length(CAST(scopes AS string)))"
+    return _Size(*(measure or 0 for measure in side.selectExpr(*measures).first()))
+
+
 def _side(rows: DataFrame, id_column: str, content: str) -> DataFrame:
     if "scopes" not in rows.columns:
         rows = rows.withColumn("scopes", F.array("scope" if "scope" in rows.columns else F.lit(0)))
@@ -156,15 +167,17 @@ def _meet_in_tiles(
     prompts: DataFrame,
     entries: DataFrame,
     search: _Search,
-    n_prompts: int,
+    asked: _Size,
     tile_side: tuple[int, int],
 ) -> DataFrame:
     spark = prompts.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_entries, n_scopes = entries.selectExpr("count(*)", "coalesce(sum(size(scopes)), 0)").first()
-    if n_scopes > _SCOPES_WORTH_PRUNING * n_entries:
+    offered = _size_of(entries)
+    if offered.scopes > _SCOPES_WORTH_PRUNING * offered.rows:
         entries = _in_asked_scopes(entries, prompts)
-    n_buckets = min(_MAX_BUCKETS, max(cores, (n_prompts + n_entries) // _ROWS_PER_BUCKET))
+    # A prompt is copied to every bucket of its scopes, so many scopes call for fewer buckets.
+    bucket_rows = min(TILE_SIDE[1], _ROWS_PER_BUCKET * max(1, asked.scopes // max(1, asked.rows)))
+    n_buckets = min(_MAX_BUCKETS, max(cores, (asked.rows + offered.rows) // bucket_rows))
     rows = (
         _by_bucket(spread(prompts, "prompt_id"), n_buckets)
         .unionByName(_by_bucket(entries, n_buckets), allowMissingColumns=True)

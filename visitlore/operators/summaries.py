@@ -25,6 +25,7 @@ NAMED_LINKS = {
     "study": "study_name",
     **{link: link for link in _CODE_LISTS},
 }
+# The tables that an appointment looks up, and the table that holds the link to each.
 _LINKED_FROM = {
     **dict.fromkeys(["subject_mrn", *NAMED_LINKS], "booked_visit"),
     "subject": "subject_mrn",
