@@ -29,12 +29,12 @@ _NONE = (1 << _ID_BITS) - 1
 _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 512)
 _MATRIX_CELLS = 1 << 17
 # The more text is encoded at once, the larger the share of its words that are repeats.
-_SLICE_BYTES = 8 << 20
+ENCODING_BYTES = 8 << 20
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The token ids of each whole text, without special tokens. Null and empty texts have none."""
-    return map_texts(vocabulary.encode, text, "array<int>", _SLICE_BYTES)
+    return map_texts(vocabulary.encode, text, "array<int>", ENCODING_BYTES)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

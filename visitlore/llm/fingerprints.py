@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.binding import let
 from visitlore.llm.arrays import flat_bytes, map_texts
-from visitlore.llm.frames import or_empty
+from visitlore.llm.frames import or_empty, shuffle_tasks
 
 _LENGTH_BITS = 16
 _LENGTH_MASK = (1 << _LENGTH_BITS) - 1
@@ -61,7 +61,7 @@ def with_next_text(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), or_empty(text).alias("text"))
     docs = docs.withColumn("order", F.coalesce("doc_id", F.lit(-(2**63))))
-    n = min(_MAX_ID_RANGES, 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n = min(_MAX_ID_RANGES, 8 * shuffle_tasks(docs))
     quantiles = F.percentile_approx("order", F.lit(np.arange(1, n) / n), 4 * n)
     cuts, largest = docs.agg(quantiles, F.max("order")).first()
     tops = np.unique(np.array([*cuts, largest] if cuts else [0], np.int64))

@@ -29,6 +29,14 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return stage_counted(df, label)[0]
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it keeps Spark from coalescing rows that stand for far more work than their size shows.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the DataFrame's columns has, in any case."""
     taken = {column.lower() for column in df.columns}

@@ -1,8 +1,8 @@
 """Quality filtering by weak supervision, in Spark's built-in functions only.
 
 Each rule votes a document good or bad, or abstains. No labels are needed: expectation-maximisation
-estimates how often each rule is right from how the rules agree (Dawid and Skene, 1979; Ratner et
-al., 2016). A document is kept by its posterior probability of being good, so one unreliable rule
+estimates each rule's accuracy on good and on bad documents from how the rules agree (Dawid and
+Skene, 1979). A document is kept by its posterior probability of being good, so one unreliable rule
 cannot reject it as it could if all rules had to pass.
 """
 
@@ -20,11 +20,13 @@ from visitlore.llm.frames import or_empty, stage, unused_name
 
 # The fit reads one count for each pattern of votes, and n rules have at most 3 ** n patterns.
 MAX_RULES = 12
+GOOD, ABSTAIN, BAD = 1, 0, -1
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_STARTING_ACCURACY = 0.8
-# The starting accuracy counts as votes on this share of the corpus, whatever its size.
-_PRIOR_WEIGHT = 0.01
+# How a rule is first believed to vote on a good document, and the other way round on a bad one.
+_BELIEF = {GOOD: 0.6, ABSTAIN: 0.3, BAD: 0.1}
+# That belief counts as this share of the corpus, whatever its size.
+_BELIEF_WEIGHT = 0.01
 _MAX_STEPS, _TOLERANCE = 200, 1e-9
 
 
@@ -50,15 +52,30 @@ RULES = (
 
 
 class LabelModel(NamedTuple):
-    """The share of good documents, and how often each rule is right when it votes."""
+    """The share of good documents, and the chance of each rule's votes on good and on bad ones."""
 
     prior: float
-    accuracies: tuple[float, ...]
+    if_good: Sequence[Mapping[int, float]]
+    if_bad: Sequence[Mapping[int, float]]
 
-    def log_odds(self, votes: Sequence[int] | Column) -> float | Column:
-        """The log-odds of being good, given votes of 1, -1 or 0 as numbers or an array column."""
-        evidence = (_logit(accuracy) * votes[i] for i, accuracy in enumerate(self.accuracies))
-        return sum(evidence, _logit(self.prior))
+    def accuracies(self) -> list[float]:
+        """How often each rule is right when it votes."""
+        return [
+            (self.prior * good[GOOD] + (1 - self.prior) * bad[BAD])
+            / (1 - self.prior * good[ABSTAIN] - (1 - self.prior) * bad[ABSTAIN])
+            for good, bad in zip(self.if_good, self.if_bad)
+        ]
+
+    def evidence(self) -> list[dict[int, float]]:
+        """What each rule's votes add to the log-odds of being good.
+
+        Only a bad vote can count against a document, and it cannot count for it. So the classes
+        never swap, and a corpus without junk is not split along some other line.
+        """
+        return [
+            {vote: (min if vote == BAD else max)(0.0, math.log(good[vote] / bad[vote])) for vote in good}
+            for good, bad in zip(self.if_good, self.if_bad)
+        ]
 
 
 def with_quality(
@@ -85,9 +102,13 @@ def with_quality(
     fields = {field: F.col(name)[field] for field in measured.schema[name].dataType.names}
     measured = measured.withColumns(fields).drop(name)
 
-    votes = F.array(*(F.when(F.expr(r.bad), -1).when(F.expr(r.good), 1).otherwise(0) for r in rules))
-    patterns = {tuple(pattern): n for pattern, n in measured.groupBy(votes).count().collect()}
-    quality = 1 / (1 + F.exp(-fit_label_model(patterns, len(rules)).log_odds(votes)))
+    votes = [F.when(F.expr(r.bad), BAD).when(F.expr(r.good), GOOD).otherwise(ABSTAIN) for r in rules]
+    counted = measured.groupBy(F.array(votes)).count().collect()
+    model = fit_label_model({tuple(pattern): n for pattern, n in counted}, len(rules))
+    log_odds = F.lit(_logit(model.prior))
+    for vote, weights in zip(votes, model.evidence()):
+        log_odds += F.get(F.lit([weights[BAD], weights[ABSTAIN], weights[GOOD]]), vote - BAD)
+    quality = 1 / (1 + F.exp(-log_odds))
     n_words, n_repeats = F.col("n_words"), F.col("n_repeat_words")
     failed = (n_words < min_words) | (100 * n_repeats > max_repeat_percent * n_words)
     kept = ~failed & (quality >= min_probability)
@@ -96,32 +117,33 @@ def with_quality(
 
 def keep_good(docs: DataFrame, text: str = "text", **options) -> DataFrame:
     """The rows that ``with_quality`` keeps, as they were."""
-    wrapped = docs.select(F.struct("*").alias("row"))
-    return with_quality(wrapped, f"row.{text}", **options).where("kept").select("row.*")
+    wrapped = docs.select(F.struct("*"), text).toDF("row", "text")
+    return with_quality(wrapped, columns=["row"], **options).where("kept").select("row.*")
 
 
 def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> LabelModel:
-    """Expectation-maximisation over the number of documents that have each pattern of votes.
-
-    No rule is taken to be worse than chance or infallible, so good and bad cannot swap places.
-    """
-    model = LabelModel(0.5, (_STARTING_ACCURACY,) * n_rules)
-    voted = sorted((votes, n) for votes, n in patterns.items() if any(votes))
-    total = sum(n for _, n in voted)
-    for _ in range(_MAX_STEPS if voted else 0):
-        good, cast = 0.0, [_PRIOR_WEIGHT * total] * n_rules
-        right = [_STARTING_ACCURACY * n for n in cast]
-        for votes, n in voted:
-            posterior = 1 / (1 + math.exp(-model.log_odds(votes)))
-            good += n * posterior
-            for rule, vote in enumerate(votes):
-                if vote:
-                    cast[rule] += n
-                    right[rule] += n * (posterior if vote > 0 else 1 - posterior)
-        accuracies = tuple(min(0.99, max(0.5, r / n)) for r, n in zip(right, cast))
-        before, model = model, LabelModel(min(0.95, max(0.05, good / total)), accuracies)
-        if math.dist((before.prior, *before.accuracies), (model.prior, *accuracies)) < _TOLERANCE:
+    """Expectation-maximisation over the number of documents that have each pattern of votes."""
+    counted = sorted(patterns.items())
+    believed = _BELIEF_WEIGHT * max(1, sum(patterns.values()))
+
+    def maximised(truth: int, sizes: Sequence[float]) -> list[dict[int, float]]:
+        tallies = [{truth * v: believed * p for v, p in _BELIEF.items()} for _ in range(n_rules)]
+        for (votes, _), size in zip(counted, sizes):
+            for tally, vote in zip(tallies, votes):
+                tally[vote] += size
+        return [{vote: n / sum(tally.values()) for vote, n in tally.items()} for tally in tallies]
+
+    model, posteriors = LabelModel(0.5, maximised(GOOD, []), maximised(BAD, [])), [0.0] * len(counted)
+    for _ in range(_MAX_STEPS):
+        evidence, before = model.evidence(), posteriors
+        log_odds = (sum(map(dict.get, evidence, votes), _logit(model.prior)) for votes, _ in counted)
+        posteriors = [1 / (1 + math.exp(-odds)) for odds in log_odds]
+        if math.dist(before, posteriors) < _TOLERANCE:
             break
+        good = [n * posterior for (_, n), posterior in zip(counted, posteriors)]
+        bad = [n * (1 - posterior) for (_, n), posterior in zip(counted, posteriors)]
+        prior = (sum(good) + believed) / (sum(good) + sum(bad) + 2 * believed)
+        model = LabelModel(prior, maximised(GOOD, good), maximised(BAD, bad))
     return model
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from visitlore.llm.arrays import SLICE_BYTES, map_texts
 from visitlore.llm.components import component_roots
-from visitlore.llm.frames import or_empty, stage, unused_name
+from visitlore.llm.frames import or_empty, shuffle_tasks, stage, unused_name
 from visitlore.operators.balance import join_each
 
 _SEED = 42
@@ -61,7 +61,8 @@ def drop_near_duplicates(
     max_distance: int = 2,
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, as it was: that of smallest id."""
-    identity, key, copy = _identity(id_column, text), *map(partial(unused_name, docs), "kc")
+    identity = _identity(id_column, text)
+    key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     grouped = _with_leaders(docs, identity, text, shingle_words, max_distance)
     leaders = stage(grouped.where("doc = leader").select(F.col("doc").alias(key)), "leaders")
     keyed = docs.withColumns({key: identity, copy: F.to_json(F.struct(*docs.drop(text)))})
@@ -139,9 +140,7 @@ def _with_leaders(
     signed = docs.select(identity.alias("doc"), simhash(text, shingle_words).alias("fingerprint"))
     signed = stage(signed, "fingerprints")
     nodes = stage(signed.groupBy("fingerprint").agg(F.min("doc").alias("first")), "nodes")
-    # The walk multiplies the rows, so they are dealt out first, however few their bytes.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = nodes.select("fingerprint").repartition(tasks, "fingerprint")
+    points = nodes.select("fingerprint").repartition(shuffle_tasks(docs), "fingerprint")
     roots = component_roots(close_pairs(points, max_distance)).toDF("fingerprint", "root")
 
     members = nodes.join(roots, "fingerprint", "left")

@@ -51,9 +51,11 @@ def with_verdict(
     )
     targets = stage(pages.select(visible.alias("target")).distinct(), "url-targets")
     expressions = _expressions(targets, depths, lengths, prefix_bytes)
+    # Spark would turn a test of equality into a second join key, and shuffle by the whole digest.
+    is_confirmed = F.startswith("digest", "rule_digest")
     decided = (
         join_each(expressions, "target", {"prefix": listed}, "inner")
-        .where(F.contains("digest", "rule_digest"))
+        .where(is_confirmed)
         .groupBy("target")
         .agg(F.max(F.struct(F.length("rule"), F.col("verdict") == BLOCK, "rule", "verdict")))
     )
