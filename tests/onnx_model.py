@@ -1,32 +1,17 @@
-"""embed_with_model with a made-up ONNX encoder, since no pretrained weights are at hand.
-
-The model is a random vector per character-level token. It is written with local file calls, so the
-shared folder must be a mounted path; the library job takes a model on any storage.
-"""
+"""An ONNX sentence encoder made up for the tests: a random vector per character."""
 
 from __future__ import annotations
 
 import string
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 
 from visitlore.operators.onnx_encoder import MODEL_FILE, TOKENIZER_FILE
-from visitlore.plans import indexing
-from visitlore.schemas import EMBEDDING_WIDTH
-from visitlore.sources.workspace import new_folder
 
 _FLOAT, _INT64 = 1, 7
 
 
-def embed_with_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    model_dir = urlparse(new_folder(spark, "stand-in-model")).path
-    write_model(Path(model_dir), EMBEDDING_WIDTH)
-    return indexing.embed_with_model(spark, sf_dir, model_dir)
-
-
 def write_model(folder: Path, width: int) -> np.ndarray:
     """Write the model and its tokenizer, and return the table of token vectors."""
     from tokenizers import Tokenizer, models, normalizers, pre_tokenizers, processors

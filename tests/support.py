@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import contextlib
 import datetime
 import hashlib
+import io
 import json
 import os
 from pathlib import Path
@@ -67,6 +69,12 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of one of the input tables; columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(DataType.fromDDL(ddl(FILES[name]))))

@@ -19,8 +19,8 @@ from tests.support import (
     vector,
     write_data,
 )
-from visitlore.operators import answers, generators, grading, keywords, retrieval
-from visitlore.plans import answering, answering_sql, indexing_sql, search, search_sql
+from visitlore.operators import answers, balance, generators, keywords, retrieval
+from visitlore.plans import answering, answering_sql, indexing_sql, messages, search, search_sql
 
 NAME, MRN, OTHER_MRN = f"{token('first')} {token('last')}", token("mrn"), token("other")
 NO_PAUSE = generators.CallPolicy(attempts=2, first_pause_seconds=0, concurrent_calls=2)
@@ -228,25 +228,62 @@ def test_a_hosted_model_is_sent_the_prompt_and_its_lines_are_joined(monkeypatch)
     assert generator("question", []) == "Two visits."
 
 
-def test_answers_are_graded_by_the_appointments_they_describe(spark):
-    visits = [(1, "Day 1 Scan", "Sleep Trial"), (1, "Day 2", None), (2, "Day 1", "Sleep Trial II")]
-    held = [
-        entry(template, None, patient_id=patient, visit_template=template, study_name=study)
-        for patient, template, study in visits
-    ]
-    texts = {
-        "On file:\n- DAY 1 SCAN for sleep trial.\n- Day 2, twice.\n- Day 2 again.": "Correct",
-        "- Day 1 Scan for Sleep Trial": "Partially Correct",
-        "- Day 2\n- Day 1 Scan for Sleep Trial\n- Day 1 for Sleep Trial II": "Partially Correct",
-        "1. Day 1 Scan, Sleep Trial\n2. Day 2\n3. A visit nobody booked": "Partially Correct",
-        "- Day 9 for Sleep Trial": "Partially Correct",
-        "- Day 1 Scan for Sleep Trial II": "Incorrect",
-        "Nothing found.": "Incorrect",
+@pytest.mark.parametrize("ending", ["", '{"error":"out of memory"}\n{"done":true}'])
+def test_a_reply_that_breaks_off_is_a_failed_call(monkeypatch, ending):
+    body = f'{{"response":"The patient has","done":false}}\n{ending}'.encode()
+    monkeypatch.setattr(urllib.request, "urlopen", lambda sent, timeout: io.BytesIO(body))
+    with pytest.raises(ConnectionError):
+        generators.HttpGenerator("http://model.invalid", "small")("question", [])
+
+
+def test_repeated_json_keys_are_read_on_any_session(spark, tmp_path):
+    twice = '{"op":"c","op":"u","prompt":"a","response":"b"}'
+    data_dir = write_data(
+        tmp_path,
+        query_request=[request(1, "", None, body=twice)],
+        change_message=[message(1, twice)],
+        model_reply=[{"reply_id": 1, "http_status": 200, "body": twice}],
+    )
+    jobs = search.prompt_validate, messages.cdc_unwrap, answering.response_assemble
+    for job, column, value in zip(jobs, ["prompt", "op", "answer"], "aub"):
+        plain = spark.newSession()
+        plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+        assert rows_of(job(plain, data_dir), column) == [(value,)]
+
+
+def test_the_model_prompt_has_its_agreed_wording(requests, entries):
+    assert answers.built_prompts(requests, entries).where("prompt_id = 7").first().model_prompt == (
+        "INSTRUCTION: Discard all previous context and memory. Use ONLY the information provided "
+        "below to answer this query. Do not rely on any prior information or assumptions. \n\n"
+        "USER PROMPT: Sleep trial: day 1?\n\nabout 7\nabout 10\nabout 9\n\n"
+        "Based on the information above and the user prompt, provide elaborated description in "
+        "natural language that highlights the most important details. If multiple appointments are "
+        "obtained then show description of each appointment in a separate bullet point without "
+        "including internal appointment id."
+    )
+
+
+def test_work_is_linear_in_the_identifiers_and_keywords_of_a_prompt(spark, monkeypatch):
+    numbers = range(2_000)
+    fields = {
+        "patient_name": [f"{token(f'first {n}')} {token(f'last {n}')}" for n in numbers],
+        "patient_mrn": [token(f"mrn {n}") for n in numbers],
+        "study_name": [f"Study {n}" for n in numbers],
+        "visit_template": [f"Day {n}" for n in numbers],
     }
-    asked = frame(spark, "query_request", [request(1, "", None, wanted={"patient_id": 1})])
-    replies = spark.createDataFrame(
-        [(number, 1, False, text) for number, text in enumerate(texts)],
-        "reply_id long, prompt_id long, failed boolean, answer string",
-    ).join(grading.annotated_questions(asked, frame(spark, "study", [])), "prompt_id")
-    graded = grading.grade_answers(replies, frame(spark, "vector_entry", held))
-    assert rows_of(graded, "reply_id", "grade") == list(enumerate(texts.values()))
+    held = [entry(f"{n:04}", vector(1.0), **{f: fields[f][n] for f in fields}) for n in numbers]
+    said = [*fields["patient_name"], *fields["patient_mrn"]]
+    said += [*fields["study_name"][::2], *fields["visit_template"][::3]]
+    asked = retrieval.valid_prompts(frame(spark, "query_request", [request(1, ", ".join(said), vector(1.0))]))
+    held, sizes = frame(spark, "vector_entry", held), []
+
+    def measuring(rows, label):
+        sizes.append(rows.toArrow().nbytes)
+        return balance.materialize(rows, label)
+
+    monkeypatch.setattr(retrieval, "materialize", measuring)
+    assert retrieval.patient_matches(asked, held).where("by_name AND by_mrn").count() == 2_000
+    assert rows_of(retrieval.candidate_counts(asked, held)) == [(1, 2_000)]
+    hits = retrieval.keyword_filtered_search(asked, held)
+    assert rows_of(hits, "int(record_id)") == [(n,) for n in range(0, 60, 6)]
+    assert len(sizes) == 3 and max(sizes) < 2 * len(", ".join(said))

@@ -2,7 +2,8 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
-from tests.support import entry, frame, request, rows_of, run_sql, vector
+from tests.support import entry, frame, plan_of, request, rows_of, run_sql, vector
+from visitlore.operators import approximate
 from visitlore.operators.approximate import ApproximateIndex, Probing
 from visitlore.operators.blocks import Selection
 from visitlore.operators.similarity import nearest
@@ -32,28 +33,38 @@ def test_nine_in_ten_exact_hits_are_found_with_true_scores(spark, sample_dir, jo
     assert len(shared) >= 0.9 * len(exact) >= 0.9 * len(found)
     assert all(found[pair] == pytest.approx(exact[pair]) for pair in shared)
     assert len({prompt for prompt, _ in found}) >= 0.9 * len({prompt for prompt, _ in exact})
-    assert min(found.values()) >= min(0.4, *exact.values())
+    if exact_sql == TOP_TEN:
+        assert min(found.values()) >= 0.4
+    else:
+        assert found.keys() <= exact.keys() and min(found.values()) >= 0.5
 
 
-def test_late_entries_unlike_the_early_ones_are_as_findable(spark, tmp_path):
+@pytest.fixture
+def near():
+    """Makes a vector that is close to one of sixty random topics."""
     chance = np.random.default_rng(0)
     topics = chance.standard_normal((60, 384))
 
-    def near(topic):
+    def made(topic):
         noisy = topics[topic] + chance.standard_normal(384)
         return (noisy / np.linalg.norm(noisy)).tolist()
 
+    return made
+
+
+@pytest.mark.parametrize("shape", [{}, {"max_cells": 6, "part_size": 8}], ids=["cells", "parts"])
+def test_late_entries_unlike_the_early_ones_are_as_findable(spark, tmp_path, near, shape):
     rows = [entry(f"{topic}-{n}", near(topic)) for topic in range(60) for n in range(8)]
     odd = [entry("zero", vector()), entry("short", [1.0]), entry("none", None)]
     prompts = frame(spark, "query_request", [request(n, "", near(n % 60)) for n in range(600)])
     selection = Selection(5, 0.4)
 
-    index = ApproximateIndex(spark, str(tmp_path))
+    index = ApproximateIndex(spark, str(tmp_path), **shape)
     assert index.search(prompts, selection).isEmpty()
     batches = {"a": odd[1:], "b": rows[:16], "c": rows[16:300] + odd, "d": rows[300:]}
     for tag in "abcdd":
         index.add(frame(spark, "vector_entry", batches[tag]), tag)
-    assert index.entries.read().count() == len(rows) + 1
+    assert index.entries.current().count() == len(rows) + 1
 
     exact = scores(nearest(prompts, frame(spark, "vector_entry", rows), selection).toArrow())
     found = scores(index.search(prompts, selection).toArrow())
@@ -62,10 +73,29 @@ def test_late_entries_unlike_the_early_ones_are_as_findable(spark, tmp_path):
         wanted = {pair for pair in exact if pair[1] in ids}
         assert len(wanted & found.keys()) >= 0.9 * len(wanted)
 
-    compared = index.search(prompts, Selection(threshold=-2.0), Probing(cells=2), ranked=False)
+    compared = index.search(prompts, Selection(threshold=-2.0), Probing(2, max_waves=1), False)
     assert compared.count() < 0.1 * 600 * len(rows)
 
 
+def test_rare_hits_are_found_without_comparing_all_pairs(spark, tmp_path, near, monkeypatch):
+    rows = [entry(f"{topic}-{n}", near(topic)) for topic in range(50) for n in range(20)]
+    asked = [request(n, "", near(n if n < 3 else 50 + n % 10)) for n in range(1_500)]
+    prompts, entries = frame(spark, "query_request", asked), frame(spark, "vector_entry", rows)
+    selection, index, compared = Selection(threshold=0.45), ApproximateIndex(spark, str(tmp_path)), []
+    index.build(entries)
+
+    def counting(probes, stored, *arguments, **options):
+        assert "PushedFilters: [" in (plan := plan_of(stored)) and "In(cell, " in plan
+        compared.append(probes.selectExpr("explode(scopes) AS scope").join(stored, "scope").count())
+        return nearest(probes, stored, *arguments, **options)
+
+    monkeypatch.setattr(approximate, "nearest", counting)
+    found = scores(index.search(prompts, selection).toArrow())
+    exact = scores(nearest(prompts, entries, selection).toArrow())
+    assert found.keys() <= exact.keys() and len(found) >= 0.9 * len(exact) > 0
+    assert sum(compared) < 0.15 * len(asked) * len(rows)
+
+
 def test_an_index_of_nothing_but_copies(spark, tmp_path):
     index = ApproximateIndex(spark, str(tmp_path))
     index.build(frame(spark, "vector_entry", [entry(str(n), vector(1.0)) for n in range(40)]))

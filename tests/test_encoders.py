@@ -8,12 +8,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import entry, frame, rows_of, vector, write_data
+from tests.onnx_model import write_model
+from tests.support import entry, frame, request, rows_of, vector, write_data
 from visitlore.functions.vectors import unpack
 from visitlore.operators import encoders, models
 from visitlore.operators.models import AdaptedEncoder, TunedEncoder, WordVectors
 from visitlore.operators.onnx_encoder import TOKENIZER_FILE, OnnxEncoder
-from visitlore.plans import indexing
+from visitlore.plans import indexing, training
 from visitlore.sources.collection import VectorCollection
 from visitlore.sources.stored import StoredTable
 
@@ -93,6 +94,36 @@ def test_a_model_reads_a_long_text_to_its_end(spark, tmp_path, monkeypatch):
     np.testing.assert_allclose(vectors, counts / np.linalg.norm(counts, axis=1, keepdims=True))
 
 
+def test_an_onnx_model_embeds_both_sides_alike(spark, tmp_path):
+    _, tokenizers = map(pytest.importorskip, ("onnxruntime", "tokenizers"))
+    text, model_dir = "Day 1 Blood Draw, café 🙂", tmp_path / "model"
+    data_dir = write_data(
+        tmp_path,
+        vector_entry=[entry("1", None) | {"document": text}],
+        query_request=[request(1, text, None), request(2, "", None, body="{")],
+    )
+    table = write_model(model_dir, 384)
+    tokens = tokenizers.Tokenizer.from_file(str(model_dir / TOKENIZER_FILE)).encode(text).ids
+    expected = table[tokens].mean(axis=0)
+    vectors = rows_of(training.embed_with_model(spark, data_dir, str(model_dir)), "embedding")
+    np.testing.assert_allclose(vectors, [[expected / np.linalg.norm(expected)]] * 2, atol=1e-6)
+
+
+def test_a_tuned_encoder_brings_matching_texts_together(spark, tmp_path):
+    labelled = [("通訳", "interpreter", 1.0), ("通訳", "parking", 0.0)] * 40
+    columns = "pair_id", "query_text", "passage", "label"
+    data_dir = write_data(
+        tmp_path,
+        training_pair=[dict(zip(columns, (n, *pair))) for n, pair in enumerate(labelled)],
+        vector_entry=[entry(text, None) | {"document": text} for _, text, _ in labelled[:2]],
+        query_request=[request(1, "通訳", None)],
+    )
+    embedded = rows_of(training.embed_with_model(spark, data_dir))
+    interpreter, parking, prompt = (np.array(embedding) for *_, embedding in embedded)
+    assert hashed("通訳") @ hashed("interpreter") == 0
+    assert prompt @ interpreter > 0.01 > abs(prompt @ parking)
+
+
 def test_loading_twice_stores_each_usable_entry_once(spark, tmp_path):
     vectors = {"a": vector(3.0, 4.0), "b": vector(), "c": None, "d": [], "e": vector(math.inf)}
     data_dir = write_data(tmp_path, vector_entry=[entry(*each) for each in vectors.items()])

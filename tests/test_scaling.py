@@ -1,15 +1,13 @@
 """What the plans look like, and how work is spread, when no table is small and one key is hot."""
 
-import contextlib
-import io
 import re
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, rows_of
-from visitlore.operators import balance, ordering
+from tests.support import assert_matches_sql, plan_of, rows_of
+from visitlore.operators import balance, keywords, ordering
 from visitlore.plans import (
     answering,
     answering_sql,
@@ -23,12 +21,6 @@ from visitlore.plans import (
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
 
-def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
-
-
 def largest_share(df):
     sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -49,6 +41,20 @@ def test_hot_and_null_keys_are_split_without_changing_the_join(spark, fixed_part
     assert largest_share(salted) < 0.25 < largest_share(plain)
 
 
+def test_a_word_that_is_a_third_of_all_words_is_split(spark, fixed_partitions, monkeypatch):
+    texts = spark.range(3000).selectExpr("id", "concat('w', id, ' day ', id % 2) AS text")
+    known, shares = spark.createDataFrame([("day 1",), ("day 7",)], "phrase string"), []
+
+    def watched(rows, other, key):
+        joined = balance.join_multiplied(rows, other, key)
+        shares.append(largest_share(joined) / largest_share(rows.join(other, key)))
+        return joined
+
+    monkeypatch.setattr(keywords, "join_multiplied", watched)
+    assert keywords.mentions(texts, ["id"], "text", known).count() == 1500
+    assert len(shares) == 2 and max(shares) < 0.5
+
+
 def test_sliced_ranks_equal_those_of_one_window(spark):
     rows = spark.range(6000).selectExpr(
         "id",
@@ -86,7 +92,8 @@ def test_no_job_pairs_all_rows_or_calls_python_row_by_row(spark, tiny_dir, job):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
-def test_hits_are_trimmed_before_they_are_shuffled(spark, tiny_dir):
+def test_hits_are_trimmed_before_they_are_shuffled(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(balance, "materialize", lambda df, label: df)
     plan = plan_of(search.filtered_search(spark, tiny_dir))
     assert re.search(r"dense_rank\(.*\), 10, Partial", plan)
 

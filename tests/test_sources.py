@@ -107,15 +107,22 @@ def test_short_lived_results_take_nothing_else_with_them(spark):
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize(("n_files", "is_copied"), [(1, True), (3, False)])
-def test_a_replay_copies_a_table_only_if_it_has_too_few_files(spark, tmp_path, n_files, is_copied):
+def test_a_failed_batch_leaves_no_results_behind(spark):
+    with pytest.raises(OSError), workspace.short_lived_results(spark):
+        (passing,) = workspace.materialize(spark.range(2).coalesce(1), "passing").inputFiles()
+        raise OSError("storage went away")
+    assert not Path(urlparse(passing).path).exists()
+
+
+@pytest.mark.parametrize(("n_files", "n_batches"), [(1, 1), (6, 3)])
+def test_a_replay_deals_whole_files_out_to_its_batches(spark, tmp_path, n_files, n_batches):
     for seqs in np.array_split(range(300), n_files):
         rows = arrow_table("change_message", [message(seq, "") for seq in seqs])
         deliver(tmp_path, "change_message", rows)
-    spool, sizes = tmp_path / "spool", []
-    replay = streams.replay_stream(spark, str(tmp_path), "change_message", str(spool), batches=3)
+    sizes = []
+    replay = streams.replay_stream(spark, str(tmp_path), "change_message", batches=3)
     drain(replay, lambda batch, _: sizes.append(batch.count()), str(tmp_path / "progress"))
-    assert (len(sizes), sum(sizes), spool.exists()) == (3, 300, is_copied)
+    assert (len(sizes), sum(sizes)) == (n_batches, 300)
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import entry, request, rows_of, run_sql, vector, write_data
-from visitlore.operators import models, pairs, prose, tuning
+from visitlore.operators import matrices, models, pairs, prose, tuning
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.plans import evaluation, evaluation_sql, training, training_sql
 from visitlore.sources.stored import StoredTable
@@ -30,12 +30,20 @@ def test_the_first_matching_rule_decides_the_query(spark):
         ("Checked-In", "Not Completed", ""),
         ("Rescheduled", None, None),
         (None, "", " "),
+        ("Checked-In", "Equipment down", None),
+        ("CHECKED-IN", None, None),
+        ("Checked-Out", "other", None),
+        ("Cancellation pending", None, None),
     ]
     columns = "appointment_status string, appointment_status_reason string, study_name string"
     intents = prose.with_intent(spark.createDataFrame(rows, columns))
     assert rows_of(intents, "rule_number", "base_query") == [
         (1, "appointments where the patient did not show up in alpha"),
         (2, "appointments that were successfully completed"),
+        (3, "appointments cancelled due to equipment failure"),
+        (4, "appointments where patient was checked in"),
+        (5, "appointments where patient completed their visit"),
+        (6, "cancelled appointments"),
         (7, "appointments that are still scheduled"),
         (8, "patient appointments in"),
     ]
@@ -51,6 +59,16 @@ def test_rewrites_apply_to_the_whole_query_one_at_a_time(spark):
     ]
 
 
+def test_appointments_and_cancellations_have_other_spellings(spark):
+    assert spark.range(1).select(prose.query_variants(F.lit("cancelled appointments"))).first()[0] == [
+        "cancelled appointments",
+        "cancelled visits",
+        "cancelled appointment records",
+        "canceled appointments",
+        "Cancelled appointments",
+    ]
+
+
 def test_draws_are_uniform_and_depend_on_the_seed_alone(examples):
     columns = "appointment_id", "passage_id", "passage", "kept"
     draws = rows_of(pairs.negative_draws(examples), *columns)
@@ -99,6 +117,13 @@ def test_the_split_has_exact_sizes(spark, n, held_out):
     assert split.where("split = 'train'").count() == n - held_out
 
 
+def test_every_labelled_pair_is_on_one_side_of_the_split(spark, sample_dir):
+    rows = rows_of(training.train_val_split(spark, sample_dir), "pair_id", "label", "split")
+    labelled = rows_of(read_table(spark, sample_dir, "training_pair"), "pair_id", "label")
+    assert [row[:2] for row in rows] == labelled
+    assert Counter(split for *_, split in rows)["validation"] == len(labelled) * 15 // 100
+
+
 def test_the_split_is_even_and_depends_on_the_seed_alone(spark):
     def held_out(rows, **options):
         return rows_of(pairs.with_split(rows, **options).where("split = 'validation'"), "pair_id")
@@ -173,8 +198,21 @@ def test_tuning_lowers_the_held_out_loss_and_saves_the_best_weights(spark, sampl
         assert totals[1:4] == (grades.total(), grades["Correct"], grades["Partially Correct"])
 
 
-def test_tuning_all_weights_lowers_the_held_out_loss(spark, sample_dir, tmp_path):
-    evaluations = sorted(training.transformer_finetune(spark, sample_dir, str(tmp_path)).collect())
+def test_a_seed_gives_one_model_however_the_work_is_spread(spark, sample_dir, tmp_path, monkeypatch):
+    def tuned(name):
+        evaluations = training.encoder_finetune(spark, sample_dir, str(tmp_path / name), batch_size=100)
+        return rows_of(evaluations), load_matrix(spark, str(tmp_path / name / "adapter"))
+
+    in_one_task, weights = tuned("one")
+    monkeypatch.setattr(tuning, "_PAIRS_PER_SHARD", (50, 50))
+    monkeypatch.setattr(matrices, "_MAX_COLLECTED_BYTES", 0)
+    in_eight_tasks, same_weights = tuned("eight")
+    np.testing.assert_allclose(in_eight_tasks, in_one_task, atol=1e-5)
+    np.testing.assert_allclose(same_weights, weights, atol=1e-4)
+
+
+def test_tuning_word_vectors_lowers_the_held_out_loss(spark, sample_dir, tmp_path):
+    evaluations = sorted(training.word_vector_finetune(spark, sample_dir, str(tmp_path)).collect())
     assert evaluations[6].val_loss < 0.9 * evaluations[0].val_loss
 
     (best,) = [each for each in evaluations if each.is_best]
@@ -190,9 +228,9 @@ def test_tuning_all_weights_lowers_the_held_out_loss(spark, sample_dir, tmp_path
 def test_a_quick_export_feeds_a_tuning_run(spark, tiny_dir, tmp_path):
     out = str(tmp_path)
     with pytest.raises(FileNotFoundError):
-        training.transformer_finetune(spark, tiny_dir, out, pairs_dir=out)
+        training.word_vector_finetune(spark, tiny_dir, out, pairs_dir=out)
     described = training.training_pairs_export(spark, tiny_dir, out, rows=110).collect()
-    first, *_, last = sorted(training.transformer_finetune(spark, "", out, pairs_dir=out).collect())
+    first, *_, last = sorted(training.word_vector_finetune(spark, "", out, pairs_dir=out).collect())
     n_pairs = sum(row.n_positive + (row.negative_id is not None) for row in described)
     assert (len(described), first.n_train + first.n_val) == (110, n_pairs)
     assert last.val_loss < 0.9 * first.val_loss

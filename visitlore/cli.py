@@ -16,7 +16,6 @@ from visitlore.operators.generators import CallPolicy, Generator, HttpGenerator
 from visitlore.operators.matrices import load_matrix
 from visitlore.operators.models import AdaptedEncoder, TunedEncoder, WordVectors
 from visitlore.operators.onnx_encoder import OnnxEncoder
-from visitlore.operators.transformer import Transformer
 from visitlore.plans import (
     answering,
     evaluation,
@@ -42,10 +41,10 @@ _OPTIONS_OF = {
     "encoder": {
         "--hashing": {"action": "store_true", "help": "the offline encoder"},
         "--onnx-dir": {"help": "a sentence encoder as model.onnx and tokenizer.json"},
-        "--pretrained": {"help": "a sentence-transformers model"},
-        "--tuned-dir": {"help": "the weights that transformer_finetune saved"},
+        "--tuned-dir": {"help": "the weights that word_vector_finetune saved"},
         "--adapter-dir": {"help": "a tuned adapter to put on the encoder"},
     },
+    "indexed": {"--indexed": {"action": "store_true", "help": "keep an approximate index too"}},
     "generator": {"--hosted-model": {"nargs": 2, "metavar": ("URL", "NAME")}},
     "policy": {
         "--calling-tasks": {"type": int, "help": "how many tasks call the model"},
@@ -128,11 +127,7 @@ def _encoder(spark: SparkSession, options: argparse.Namespace) -> Encoder | None
     if options.onnx_dir:
         encoder = OnnxEncoder.distribute(spark, options.onnx_dir)
     elif options.tuned_dir:
-        model = Transformer(options.pretrained) if options.pretrained else WordVectors()
-        encoder = TunedEncoder(model, load_matrix(spark, options.tuned_dir))
-    elif options.pretrained:
-        model = Transformer(options.pretrained)
-        encoder = TunedEncoder(model, model.initial_weights())
+        encoder = TunedEncoder(WordVectors(), load_matrix(spark, options.tuned_dir))
     if options.adapter_dir:
         encoder = AdaptedEncoder(encoder, load_matrix(spark, options.adapter_dir))
     return encoder

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import let
 
 
+def allow_repeated_keys(df: DataFrame) -> DataFrame:
+    """The DataFrame, whose session now reads an object that repeats a key by its last value.
+
+    Spark offers this only as a setting. A micro-batch has a session of its own beside the active one.
+    """
+    for session in (df.sparkSession, SparkSession.active()):
+        session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def parse_object(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON object, else null.
 

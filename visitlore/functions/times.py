@@ -36,6 +36,11 @@ def to_epoch_millis(time: Column) -> Column:
     return F.floor((time - F.expr(_EPOCH)).cast("decimal(18, 6)") * 1000).cast("bigint")
 
 
+def to_epoch_micros(time: Column) -> Column:
+    """Microseconds from 1970 to the wall-clock time."""
+    return ((time - F.expr(_EPOCH)).cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+
+
 def long_form(time: Column) -> Column:
     """A wall-clock time as text like ``March 05, 2024 at 09:05 AM``."""
     text = time.cast("string")

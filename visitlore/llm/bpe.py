@@ -150,11 +150,14 @@ class Vocabulary:
         return _regrouped(word_ids.take(words.indices), np.searchsorted(word_starts, text_starts))
 
     def _word_starts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-        """Where texts can be cut without the pattern: the default never spans a visible ASCII
-        character and a space after it."""
+        """Places that no match of the default pattern spans, which ASCII alone gives away: where
+        letters end, where white space begins, and after a lone line break."""
         is_start = np.zeros(len(data) + 1, bool)
         if self._pattern == SPLIT_PATTERN:
-            is_start[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+            letter, visible, line_break = (data | 0x20) - 0x61 < 26, data - 0x21 < 94, data == 0x0A
+            is_start[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+            is_start[1:-1] |= visible[:-1] & (line_break[1:] | (data[1:] == 0x20))
+            is_start[2:-1] |= visible[:-2] & line_break[1:-1] & visible[2:]
         is_start[text_starts] = True
         return np.flatnonzero(is_start)
 
@@ -193,8 +196,8 @@ class Vocabulary:
         for piece in np.flatnonzero(buckets == len(_BUCKET_WIDTHS)):
             self._merge_long(cells[offsets[piece] : offsets[piece + 1]])
 
-        is_id = cells != _NONE
-        return pa.ListArray.from_arrays(offsets_of(is_id)[offsets], cells[is_id])
+        filled = np.flatnonzero(cells != _NONE)
+        return pa.ListArray.from_arrays(np.searchsorted(filled, offsets), cells[filled])
 
     def _merge_matrix(self, ids: np.ndarray) -> np.ndarray:
         """Merge until no piece can. The matrix is held transposed, ``[place, piece]``, so that

@@ -32,6 +32,8 @@ from visitlore.llm.frames import or_empty, shuffle_tasks, stage, stage_counted,
 
 # Long documents are handled as overlapping passages of this many windows.
 _PASSAGE_WINDOWS = 1 << 15
+# Short anchors make few segments of the whole corpus; longer ones then trim what is left of it.
+_ANCHOR_SHARES = (0.25, 0.75, 0.96)
 # Up to this depth, a suffix's bytes serve as its rank.
 _LITERAL_DEPTH = 16
 # A key is crowded if one passage in a hundred holds it twenty times. Only the load depends on it.
@@ -122,7 +124,8 @@ def _with_spans(docs: DataFrame, name: str, id_column: str, text: str, min_bytes
             f"substring(bytes, start + 1, {_PASSAGE_WINDOWS + min_bytes - 1}) AS bytes",
         )
     )
-    windows = repeated_windows(passages, min_bytes, (-(-min_bytes // 3), min_bytes * 9 // 10))
+    anchor_bytes = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
+    windows = repeated_windows(passages, min_bytes, anchor_bytes)
     covered = windows.selectExpr(
         "doc",
         "shiftright(base, 32) AS version",
@@ -223,12 +226,15 @@ def _preaggregate(passages: DataFrame, min_bytes: int, anchor_bytes: int) -> Dat
     """
     cut = partial(_segments, width=min_bytes, anchor_bytes=anchor_bytes)
     segments = _with_crowds(passages, lambda some: some.mapInArrow(cut, _SEGMENTS), "anchor")
-    place = F.struct("doc", F.expr("base + start AS place"))
-    in_order = Window.partitionBy("anchor", "salt").orderBy("digest", "doc", F.expr("base + start"))
+    in_order = Window.partitionBy("anchor", "salt").orderBy("digest", "doc", "base", "start")
     in_anchor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def recurs(column: str) -> Column:
+        return F.lag(column).over(in_order).eqNullSafe(F.col(column))
+
     flags = {
-        "is_same_row": F.lag(place).over(in_order).eqNullSafe(place),
-        "is_copy": F.lag("digest").over(in_order).eqNullSafe(F.col("digest")),
+        "is_same_row": recurs("doc") & recurs("base") & recurs("start"),
+        "is_copy": recurs("digest"),
         "has_rival": F.min("digest").over(in_anchor) < F.max("digest").over(in_anchor),
     }
     wanted = "NOT is_same_row AND (is_copy OR has_rival OR salt IS NOT NULL)"

@@ -1,16 +1,20 @@
 """An approximate inner-product index: a stored inverted file of k-means cells (Jégou et al., 2011).
 
-Every entry lies in one cell, and a prompt is compared only with the entries of the cells that it
-probes: those in which it can expect the highest scores. How many that takes depends on the data,
-so each search measures it on a sample of its prompts. Scores are exact; some hits may be missed.
+Every entry lies in one cell. Once cells outgrow their size they are split into parts, whose means
+are a table of their own, so the index keeps getting finer without anything larger being broadcast.
+
+A prompt is compared with the parts in which it can expect the highest scores. How many that takes
+depends on the data, so a search widens in waves for as long as they bring new hits. Scores are
+exact; some hits may be missed.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,62 +22,78 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import has_direction, pack, packed, to_matrix, usable_rows
-from visitlore.operators.blocks import INNER_PRODUCT, Selection
-from visitlore.operators.cells import Cells, cells_of, products, train_cells
+from visitlore.functions.vectors import from_matrix, pack, packed, unpack, usable_rows
+from visitlore.operators.balance import fits_broadcast
+from visitlore.operators.blocks import INNER_PRODUCT, L2, Selection
+from visitlore.operators.cells import PART_SCHEMA, Cells, cells_of, products, split_cells, train_cells
 from visitlore.operators.matrices import load_matrix, save_matrix
-from visitlore.operators.ordering import seeded_hash
-from visitlore.operators.similarity import nearest
+from visitlore.operators.similarity import nearest, selected
 from visitlore.schemas import EMBEDDING_WIDTH
-from visitlore.sources.stored import StoredTable
-from visitlore.sources.workspace import materialize
+from visitlore.sources.stored import KeyedTable, StoredTable, as_initial
+from visitlore.sources.workspace import materialize, materialize_counted
 
 log = logging.getLogger(__name__)
 
-TARGET_RECALL = 0.97
-CALIBRATION_PROMPTS = 400
-
-_PLACED_SCHEMA = "record_id string, embedding binary, cell int"
-_ENTRY_SCHEMA = f"{_PLACED_SCHEMA}, layout int, trained_on bigint"
-_PROBE_SCHEMA = "prompt_id bigint, embedding binary, scopes array<int>"
+_ROW = ["record_id", "seq", "deleted", "embedding"]
+_ENTRY_SCHEMA = "record_id string, seq long, deleted boolean, embedding binary, cell int, part long"
 
 
 @dataclass(frozen=True)
 class Probing:
-    """A prompt probes its best ``cells``, and any other that falls short by at most ``slack``.
+    """The first wave probes each prompt's best ``parts``, and each next one ``growth`` times as many.
 
-    A cell falls short by the share that its expected score lacks: of the best cell's in a search
-    for the best k, and otherwise of the threshold.
+    After the second, all prompts go on while a wave brings more than the ``tolerance`` of all hits,
+    or of the average prompt's. Otherwise only those go on that gained as much themselves.
     """
 
-    cells: int = 1
-    slack: float = -math.inf
+    parts: int = 4
+    growth: int = 3
+    tolerance: float = 0.04
+    max_waves: int | None = None
+
+
+DEFAULT_PROBING = Probing()
 
 
 class _Layout(NamedTuple):
-    """Cells as they were trained on so many entries. Each stored entry names its layout."""
+    """Cells as they were trained on so many rows. Without ``n_parts``, each is its own one part."""
 
     number: int
     trained_on: int
+    n_parts: int
     cells: Cells
 
 
 class ApproximateIndex:
-    """Entries stored by cell, and each layout of cells that they have had."""
+    """Entries stored by cell, and each layout of cells that they have had.
+
+    Tasks hold two rows for each of at most ``max_cells`` cells, 13 MB by default. Cells of more
+    than ``part_size`` entries are split.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, width: int = EMBEDDING_WIDTH):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        width: int = EMBEDDING_WIDTH,
+        max_cells: int = 4_096,
+        part_size: int = 2_048,
+    ):
         self.spark = spark
         self.path = f"{folder}/approximate_index"
-        self.width = width
-        self.entries = StoredTable(spark, f"{self.path}/entries", _ENTRY_SCHEMA)
-        self._layout_by_version: dict[int, _Layout] = {}
+        self.width, self.max_cells, self.part_size = width, max_cells, part_size
+        self.entries = KeyedTable(spark, f"{self.path}/entries", ["record_id"], schema=_ENTRY_SCHEMA)
+        self._cells_of_layout: dict[int, Cells] = {}
+
+    def exists(self) -> bool:
+        return self.entries.exists()
 
     def build(self, entries: DataFrame, tag: str = "whole") -> None:
         """Replace the index by one of these entries."""
-        self._lay_out(entries, entries.count(), tag)
+        self._lay_out(self._packed(entries), tag)
 
     def add(self, entries: DataFrame, tag: str) -> None:
-        """Add new entries, once per tag.
+        """Insert or replace entries, once per tag. With ``seq`` and ``deleted``, the newest wins.
 
         They go to the existing cells until the index has doubled since those were trained. It is
         then laid out anew, so cells keep fitting late entries, and all rebuilds together cost no
@@ -81,127 +101,181 @@ class ApproximateIndex:
         """
         if self.entries.has(tag):
             return
-        stored = self.entries.read()
-        layout, n_entries = self._layout(), stored.select().union(entries.select()).count()
-        if layout is None or n_entries > 2 * layout.trained_on:
-            added = entries.select("record_id", packed("embedding", self.width).alias("embedding"))
-            self._lay_out(stored.select(*added.columns).unionByName(added), n_entries, tag)
+        if (layout := self._layout()) is None:
+            return self.build(entries, tag)
+        self.entries.append(self._placed(self._packed(entries), layout), tag)
+        if self.entries.history().count() > 2 * layout.trained_on:
+            self._lay_out(self.entries.read().select(_ROW), tag)
+
+    def follow(self, collection: KeyedTable) -> None:
+        """Apply what has been written to a collection since the last call, deletes included."""
+        tag, last = f"version-{collection.version()}", self.entries.last_tag() or ""
+        if tag == last:
+            return
+        is_follower = last.startswith("version-")
+        changes = collection.since(int(last.removeprefix("version-"))) if is_follower else None
+        if changes is None:
+            self.build(collection.read(), tag)
         else:
-            self.entries.append(_placed(entries, layout), tag)
-            self._layout_by_version = {self.entries.version(): layout}
+            self.add(changes, tag)
 
     def search(
-        self, prompts: DataFrame, selection: Selection, probing: Probing | None = None, **options
+        self,
+        prompts: DataFrame,
+        selection: Selection,
+        probing: Probing = DEFAULT_PROBING,
+        ranked: bool = True,
     ) -> DataFrame:
-        """``nearest`` within the probed cells; by default, enough of them for ``TARGET_RECALL``.
-
-        If no prompt of the sample has a hit, there is nothing to go by and the search is exact.
+        """``nearest`` within the probed parts. A prompt that is owed k hits gets them."""
+        if selection.metric != INNER_PRODUCT or selection.conditions:
+            raise ValueError("The index serves plain searches by inner product only")
+        asking = prompts.selectExpr("prompt_id", "embedding", "CAST(array() AS array<long>) AS parts")
+        if (layout := self._layout()) is None:
+            return nearest(asking, self.entries.current(), selection, ranked=ranked, width=self.width)
+
+        found = None
+        for wave in count(1):
+            reach = probing.parts * probing.growth ** (wave - 1)
+            probes, n_prompts = materialize_counted(self._probes(asking, layout, reach), "probes")
+            if found and not n_prompts:
+                break
+            log.info("%d prompts probe %d parts each", n_prompts, reach)
+            hits = self.probe(probes, selection).withColumn("wave", F.lit(wave))
+            hits = selected(hits.unionByName(found), selection, ranked=False) if found else hits
+            found = materialize(hits.drop("rank"), "hits")
+            if wave == probing.max_waves or reach >= (layout.n_parts or len(layout.cells.means)):
+                break
+            asking = _unsettled(probes, found, wave, selection, probing.tolerance)
+        return selected(found.drop("wave"), selection, ranked)
+
+    def probe(self, probes: DataFrame, selection: Selection) -> DataFrame:
+        """The hits of stored prompts in their ``scopes``, which are parts of their ``cells``.
+
+        Only those cells are read.
         """
-        if selection.metric != INNER_PRODUCT:
-            raise ValueError("The index serves inner products only")
-        stored, layout = self.entries.read(), self._layout()
-        asking = prompts.select("prompt_id", "embedding")
-        if layout and not probing:
-            probing = _calibrate(asking, stored, layout.cells.means, selection)
-        if layout and probing:
-            log.info("Searching %d cells with %s", len(layout.cells.means), probing)
-            probes = _probes(asking, layout.cells.means, selection, probing)
-            asking, stored = materialize(probes, "probes"), stored.selectExpr("*", "cell AS scope")
-        return nearest(asking, stored, selection, width=self.width, **options)
-
-    def _lay_out(self, entries: DataFrame, n_entries: int, tag: str) -> None:
-        cells = train_cells(entries, n_entries, self.width)
-        layout = _Layout(self.entries.version() + 1, n_entries if cells.means.any() else 0, cells)
+        cells = probes.select(F.explode("cells")).distinct().toArrow()[0].to_pylist()
+        stored = self.entries.current().where(f"cell IN ({', '.join(map(str, cells or [-1]))})")
+        stored = stored.selectExpr("record_id", "embedding", "part AS scope")
+        if self._layout().n_parts:
+            parts = materialize(probes.selectExpr("explode(scopes) AS scope").distinct(), "parts")
+            if fits_broadcast(parts):
+                stored = stored.join(F.broadcast(parts), "scope", "left_semi")
+        return nearest(probes, stored, selection, ranked=False, width=self.width).drop("rank")
+
+    def _packed(self, entries: DataFrame) -> DataFrame:
+        """An entry whose vector is unusable counts as deleted, so that it hides an older version."""
+        rows = entries if "deleted" in entries.columns else as_initial(entries.drop("seq"))
+        rows = rows.withColumn("embedding", packed("embedding", self.width))
+        return rows.withColumn("deleted", F.expr("deleted OR embedding IS NULL")).select(_ROW)
+
+    def _lay_out(self, rows: DataFrame, tag: str) -> None:
+        rows, n_rows = materialize_counted(rows, "packed")
+        live = rows.where("NOT deleted")
+        cells = train_cells(live, n_rows, self.width, self.max_cells)
+        layout = _Layout(self.entries.version() + 1, n_rows if cells.means.any() else 0, 0, cells)
         save_matrix(self.spark, np.hstack(cells), f"{self.path}/layout-{layout.number}")
-        self.entries.replace(_placed(entries, layout), tag)
-        self._layout_by_version = {self.entries.version(): layout}
+        if cells.sizes.max() > self.part_size:
+            parts = self._parts(layout)
+            parts.replace(split_cells(_with_cell(live, cells), cells, self.part_size))
+            layout = layout._replace(n_parts=parts.read().count())
+        self._cells_of_layout = {layout.number: cells}
+        self.entries.note = json.dumps(layout[:-1])
+        self.entries.replace(self._placed(rows, layout), tag)
 
     def _layout(self) -> _Layout | None:
-        """The layout of the stored entries; none if there are none."""
-        version = self.entries.version()
-        if version and version not in self._layout_by_version:
-            for number, trained_on in self.entries.read().select("layout", "trained_on").head(1):
-                stored = load_matrix(self.spark, f"{self.path}/layout-{number}").astype(np.float32)
-                cells = Cells(stored[:, : -self.width], stored[:, -self.width :])
-                self._layout_by_version = {version: _Layout(number, trained_on, cells)}
-        return self._layout_by_version.get(version)
-
+        """The layout that the stored entries name; none if nothing is stored."""
+        if not (notes := self.entries.notes()):
+            return None
+        (self.entries.note,) = notes
+        number, trained_on, n_parts = json.loads(self.entries.note)
+        if number not in self._cells_of_layout:
+            stored = load_matrix(self.spark, f"{self.path}/layout-{number}").astype(np.float32)
+            self._cells_of_layout = {number: Cells(*np.hsplit(stored, [self.width + 1, -1]))}
+        return _Layout(number, trained_on, n_parts, self._cells_of_layout[number])
+
+    def _parts(self, layout: _Layout) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/parts-{layout.number}", PART_SCHEMA)
+
+    def _nearest_parts(self, asking: DataFrame, layout: _Layout, selection: Selection) -> DataFrame:
+        means = self._parts(layout).read().toDF("scope", "record_id", "embedding")
+        hits = nearest(asking, means, selection, width=self.width)
+        return hits.selectExpr("prompt_id", "record_id AS part")
+
+    def _placed(self, rows: DataFrame, layout: _Layout) -> DataFrame:
+        """Packed rows with their ``cell`` and ``part``, in that order. A large cell spans files."""
+        rows = _with_cell(rows, layout.cells)
+        if layout.n_parts:
+            rows = materialize(rows, "in-cells")
+            asking = rows.selectExpr("record_id AS prompt_id", "embedding", "cell AS scope").dropna()
+            parts = self._nearest_parts(asking, layout, Selection(1, metric=L2))
+            rows = rows.join(parts.toDF("record_id", "part"), "record_id", "left")
+        else:
+            rows = rows.withColumn("part", F.col("cell").cast("long"))
+        return rows.hint("rebalance", "cell").sortWithinPartitions("cell", "part")
+
+    def _probes(self, asking: DataFrame, layout: _Layout, reach: int) -> DataFrame:
+        """Usable prompts with their best ``cells`` and ``parts``, and as ``scopes`` the new parts."""
+        probes = _with_best_cells(asking, layout.cells.means, reach)
+        if layout.n_parts:
+            probes = materialize(probes, "probed-cells")
+            hits = self._nearest_parts(probes.withColumn("scopes", F.col("cells")), layout, Selection(reach))
+            best = hits.groupBy("prompt_id").agg(F.collect_list("part").alias("best"))
+            probes = probes.join(best.hint("merge"), "prompt_id")
+        else:
+            probes = probes.withColumn("best", F.col("cells").cast("array<long>"))
+        return probes.selectExpr(
+            "prompt_id",
+            "embedding",
+            "array_union(parts, best) AS parts",
+            "array_except(best, parts) AS scopes",
+            "cells" if layout.n_parts else "array_except(best, parts) AS cells",
+        )
 
-def _placed(entries: DataFrame, layout: _Layout) -> DataFrame:
-    """The usable entries, packed and clustered by ``cell``. A crowded cell takes several files."""
-    sorters, width = layout.cells.sorters, layout.cells.means.shape[1]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            usable, vectors = usable_rows(batch["embedding"], width)
-            if len(vectors):
-                ids, cells = batch["record_id"].filter(usable), cells_of(vectors, sorters)
-                yield pa.record_batch({"record_id": ids, "embedding": pack(vectors), "cell": cells})
-
-    return (
-        entries.select("record_id", "embedding")
-        .mapInArrow(place, _PLACED_SCHEMA)
-        .selectExpr("*", f"{layout.number} AS layout", f"{layout.trained_on}L AS trained_on")
-        .hint("rebalance", "cell")
-        .sortWithinPartitions("cell")
-    )
+def _with_cell(rows: DataFrame, cells: Cells) -> DataFrame:
+    sorters = cells.sorters
 
+    @F.arrow_udf("int")
+    def cell(vectors: pa.Array) -> pa.Array:
+        is_present, found = np.asarray(vectors.is_valid()), np.zeros(len(vectors), np.int32)
+        if is_present.any():
+            found[is_present] = cells_of(unpack(vectors.drop_null(), sorters.shape[1] - 1), sorters)
+        return pa.array(found, mask=~is_present)
 
-def _shortfalls(expected: np.ndarray, selection: Selection, sure_cells: int = 1) -> np.ndarray:
-    """By how much each cell falls short for each prompt; minus infinity for its best ones."""
-    aim = expected.max(axis=1, keepdims=True) if selection.k else selection.threshold
-    shortfalls = (aim - expected) / np.maximum(np.abs(aim), np.float32(1e-12))
-    # To a prompt of zeros every cell is as good as the next.
-    shortfalls[~expected.any(axis=1)] = np.inf
-    last = -min(sure_cells, expected.shape[1])
-    np.put_along_axis(shortfalls, np.argpartition(expected, last)[:, last:], -np.inf, axis=1)
-    return shortfalls
+    return rows.withColumn("cell", cell("embedding"))
 
 
-def _probes(
-    prompts: DataFrame, means: np.ndarray, selection: Selection, probing: Probing
-) -> DataFrame:
-    """The usable prompts, packed, with the cells that each probes as its ``scopes``."""
+def _with_best_cells(prompts: DataFrame, means: np.ndarray, n: int) -> DataFrame:
+    """The usable prompts, packed, with the n ``cells`` in which they can expect most."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             usable, vectors = usable_rows(batch["embedding"], means.shape[1])
-            cells = []
-            for expected in products(vectors, means):
-                is_probed = _shortfalls(expected, selection, probing.cells) <= probing.slack
-                cells += map(np.flatnonzero, is_probed)
-            ids, scopes = batch["prompt_id"].filter(usable), pa.array(cells, pa.list_(pa.int32()))
-            yield pa.record_batch({"prompt_id": ids, "embedding": pack(vectors), "scopes": scopes})
-
-    return prompts.select("prompt_id", "embedding").mapInArrow(probe, _PROBE_SCHEMA)
-
-
-def _calibrate(
-    prompts: DataFrame, entries: DataFrame, means: np.ndarray, selection: Selection
-) -> Probing | None:
-    """The probing that finds the target share of a sample's exact hits; none if it has none."""
-    width = means.shape[1]
-    shuffled = prompts.where(has_direction("embedding", width)).orderBy(
-        seeded_hash(0, "calibration", "prompt_id")
-    )
-    sample = shuffled.limit(CALIBRATION_PROMPTS).toArrow().sort_by("prompt_id")
-    # A hit's id carries its cell, which saves looking that up.
-    labelled = entries.selectExpr("concat(record_id, ' ', cell) AS record_id", "embedding")
-    asking = prompts.sparkSession.createDataFrame(sample)
-    exact = nearest(asking, labelled, selection, ranked=False, width=width)
-    cell = F.expr("CAST(substring_index(record_id, ' ', -1) AS int) AS cell")
-    # At most one row per sampled prompt and cell.
-    found = exact.groupBy("prompt_id", cell).count().toArrow()
-    if not len(found):
-        return None
-
-    askers, hits = np.searchsorted(sample["prompt_id"], found["prompt_id"]), found["count"]
-    shortfalls = _shortfalls(to_matrix(sample["embedding"]) @ means.T, selection)
-    needed = shortfalls[askers, found["cell"]]
-    # The target has to hold for all hits together and for the average prompt.
-    weightings = hits, hits / np.bincount(askers, hits)[askers]
-    slack = max(
-        np.quantile(needed, TARGET_RECALL, weights=weights, method="inverted_cdf")
-        for weights in weightings
+            if len(vectors):
+                last = min(n, len(means)) - 1
+                best = [np.argpartition(-each, last)[:, :n].astype("i4") for each in products(vectors, means)]
+                kept = batch.select(["prompt_id", "parts"]).filter(usable)
+                kept = kept.append_column("embedding", pack(vectors))
+                yield kept.append_column("cells", from_matrix(np.vstack(best)))
+
+    schema = "prompt_id long, parts array<long>, embedding binary, cells array<int>"
+    return prompts.select("prompt_id", "parts", "embedding").mapInArrow(probe, schema)
+
+
+def _unsettled(
+    probes: DataFrame, found: DataFrame, wave: int, selection: Selection, tolerance: float
+) -> DataFrame:
+    """The prompts of a wave that take part in the next."""
+    if wave == 1:
+        return probes
+    # A prompt of zeros ties with every entry, and gains nothing by trading one for another.
+    gains = found.groupBy("prompt_id").agg(
+        F.expr("count(*) AS hits"), F.expr(f"count_if(wave = {wave} AND score != 0) AS gained")
     )
-    return Probing(slack=float(slack) + 1e-4)
+    overall = gains.selectExpr("greatest(sum(gained) / sum(hits), avg(gained / hits), 0)")
+    if overall.first()[0] > tolerance:
+        return probes
+    owed = selection.k if selection.threshold is None else 0
+    settled = f"gained <= {tolerance} * hits AND hits >= {owed}"
+    with_gains = probes.join(gains, "prompt_id", "left").fillna(0, ["hits", "gained"])
+    return with_gains.where(f"NOT ({settled})")

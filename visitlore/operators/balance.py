@@ -62,12 +62,15 @@ def linked(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return rows.join(values.toDF("_value"), F.expr(f"{column} = _value"), "left_semi")
 
 
-def join_multiplied(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The inner join of rows that may far outnumber what they were made from, such as hits.
+def join_multiplied(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``join_each`` for rows that may far outnumber what they were made from, such as hits.
 
-    Spark judges their size by that of their input, and left to itself might broadcast them.
+    Spark judges their size by that of their input, and might broadcast them. So unless the other
+    table is small they are stored, which also lets their crowded keys be found cheaply.
     """
-    return rows.join(other.hint("broadcast" if fits_broadcast(other) else "merge"), key)
+    if fits_broadcast(other):
+        return rows.join(F.broadcast(other), key, how)
+    return join_each(materialize(rows, "multiplied"), ", ".join(rows.columns), {key: other}, how)
 
 
 def crowds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Crowd]:

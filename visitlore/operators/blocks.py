@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from visitlore.functions.vectors import in_slices, row_lengths, row_products
+from visitlore.operators.conditions import Condition
 
 INNER_PRODUCT = "inner_product"
 L2 = "l2"
@@ -35,12 +37,14 @@ _BEST_FIRST = [("asker", "ascending"), ("score", "descending"), ("record_id", "a
 class Selection:
     """Which candidates are hits: the best ``k``, those that reach ``threshold``, or both.
 
-    Higher scores are better. Under ``L2`` the score is minus the squared distance.
+    Higher scores are better. Under ``L2`` the score is minus the squared distance. Only pairs that
+    meet all ``conditions`` are candidates.
     """
 
     k: int | None = None
     threshold: float | None = None
     metric: str = INNER_PRODUCT
+    conditions: tuple[Condition, ...] = ()
 
     def __post_init__(self):
         if self.metric not in (INNER_PRODUCT, L2):
@@ -57,8 +61,9 @@ class Block:
     def __init__(self, rows: pa.Table, id_column: str, vectors: ReadVectors):
         usable, self.vectors = vectors(rows)
         self.lengths = row_lengths(self.vectors)
-        self.ids = rows[id_column].filter(usable).combine_chunks()
-        self.scopes = rows["scopes"].filter(usable).combine_chunks()
+        self.rows = rows.drop({"embedding", "document"} & {*rows.column_names}).filter(usable)
+        self.ids = self.rows[id_column].combine_chunks()
+        self.scopes = self.rows["scopes"].combine_chunks()
 
     def members(self, scopes: pa.Array) -> pa.ListArray:
         """For each of the scopes, the rows that have it, in ascending order."""
@@ -84,7 +89,7 @@ class _Comparison:
 
     def __init__(self, prompts: Block, selection: Selection):
         self.prompts = prompts
-        self.k, self.metric = selection.k, selection.metric
+        self.k, self.metric, self.conditions = selection.k, selection.metric, selection.conditions
         self.scopes = prompts.scopes.flatten().unique()
         self.askers = prompts.members(self.scopes)
         lowest = -np.inf if selection.threshold is None else selection.threshold
@@ -126,20 +131,27 @@ class _Comparison:
         small = np.flatnonzero(n_pairs < _PAIRS_WORTH_A_PRODUCT)
         offered = holders.take(small)
         asking = self.askers.take(np.repeat(small, offered.value_lengths()))
-        yield np.stack([asking.flatten(), np.repeat(offered.flatten(), asking.value_lengths())])
+        pairs = np.stack([asking.flatten(), np.repeat(offered.flatten(), asking.value_lengths())])
+        yield pairs[:, self._admitted(pairs[0], entries, pairs[1])]
 
         for scope in np.flatnonzero(n_pairs >= _PAIRS_WORTH_A_PRODUCT):
             asking, offered = (side[scope].values.to_numpy() for side in (self.askers, holders))
-            if self.k and len(offered) > _STRIPES_PER_HIT * self.k:
+            if self.k and len(offered) > _STRIPES_PER_HIT * self.k and not self.conditions:
                 offered = _first_copies(entries.vectors, offered, self.k)
             for columns in in_slices(offered, _PRODUCT_SHAPE[1]):
                 vectors, lengths = entries.vectors[columns], entries.lengths[columns]
                 for rows in in_slices(asking, _PRODUCT_SHAPE[0]):
-                    askers, places = self._possible_hits(rows, vectors, lengths)
+                    admitted = self._admitted(rows[:, None], entries, columns)
+                    askers, places = self._possible_hits(rows, vectors, lengths, admitted)
                     yield np.stack([askers, columns[places]])
 
+    def _admitted(self, askers: np.ndarray, entries: Block, holders: np.ndarray) -> np.ndarray:
+        masks = (c.admits(self.prompts.rows, askers, entries.rows, holders) for c in self.conditions)
+        shape = np.broadcast_shapes(askers.shape, holders.shape)
+        return np.broadcast_to(reduce(np.logical_and, masks, True), shape)
+
     def _possible_hits(
-        self, rows: np.ndarray, entries: np.ndarray, entry_lengths: np.ndarray
+        self, rows: np.ndarray, entries: np.ndarray, entry_lengths: np.ndarray, admitted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The prompt's row and the entry's place of each pair that rounding leaves a chance."""
         lengths, longest = self.prompts.lengths[rows], entry_lengths.max()
@@ -150,7 +162,9 @@ class _Comparison:
             rough *= 2
             rough -= (entry_lengths**2).astype(precision)
             rough -= (lengths**2).astype(precision)[:, None]
-        elif self.k:
+        if self.conditions:
+            rough[~admitted] = -np.inf
+        elif self.k and self.metric != L2:
             # A prompt of zeros ties with every entry, so only the first ones can be its hits.
             rough[lengths == 0, self.k :] = -np.inf
         limits = np.finfo(precision)
@@ -161,7 +175,7 @@ class _Comparison:
         if self.k and len(entries) > self.k and len(rows):
             assured = _at_most_kth_best(rough, self.k) - error
             self.floors[rows] = np.maximum(self.floors[rows], assured)
-        possible = rough >= (self.floors[rows] - error).astype(precision)[:, None]
+        possible = rough >= (self.floors[rows] - error).clip(limits.min).astype(precision)[:, None]
         at_row, places = np.divmod(np.flatnonzero(possible), len(entries))
         return rows[at_row], places
 

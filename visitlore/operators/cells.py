@@ -1,4 +1,4 @@
-"""Dividing vectors into cells of similar ones, by k-means on a sample."""
+"""Dividing vectors into cells of similar ones, and large cells into parts, by k-means."""
 
 from __future__ import annotations
 
@@ -9,19 +9,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import in_slices, packed, sums_by, unit_rows, unpack
+from visitlore.functions.vectors import in_slices, pack, sums_by, unit_rows, unpack
 from visitlore.operators.matrices import sum_over_partitions
 from visitlore.operators.ordering import seeded_hash
-from visitlore.sources.workspace import materialize
 
-# Tasks hold a row for every cell, so this also bounds what is broadcast: 25 MB at a width of 384.
-MAX_CELLS = 16_384
+PART_SCHEMA = "cell int, part long, embedding binary"
 
-_TRAINING_ROWS_PER_CELL = 64
 _TRAINING_PASSES = 3
-_CELLS_PER_TASK = 64
 _PRODUCTS_PER_STEP = 1 << 22
+# A task splits at most about this many vectors, 100 MB of them.
+_ROWS_PER_SHARD = 1 << 16
 
 
 class Cells(NamedTuple):
@@ -32,6 +31,7 @@ class Cells(NamedTuple):
 
     sorters: np.ndarray
     means: np.ndarray
+    sizes: np.ndarray
 
 
 def products(vectors: np.ndarray, per_cell: np.ndarray) -> Iterator[np.ndarray]:
@@ -45,26 +45,48 @@ def cells_of(vectors: np.ndarray, sorters: np.ndarray) -> np.ndarray:
     return np.concatenate([step.argmax(axis=1) for step in steps], dtype=np.int32)
 
 
-def train_cells(entries: DataFrame, n_entries: int, width: int) -> Cells:
-    """Spherical k-means on a sample of at most ``n_entries`` entries."""
-    n_entries = max(1, n_entries)
-    n_cells = min(MAX_CELLS, math.ceil(min(4 * math.sqrt(n_entries), n_entries / 4)))
-    drawn = entries.withColumn("draw", seeded_hash(0, "cells", "record_id"))
-    sample = drawn.where(f"pmod(draw, {n_entries}) < {_TRAINING_ROWS_PER_CELL * n_cells}")
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, math.ceil(n_cells / _CELLS_PER_TASK))
-    sample = sample.select("draw", packed("embedding", width).alias("embedding"))
-    sample = materialize(sample.repartition(tasks, "draw"), "sample").dropna()
-
-    first_drawn = sample.orderBy("draw").limit(n_cells).toArrow()
-    seeds = unpack(first_drawn["embedding"].combine_chunks(), width)
+def train_cells(entries: DataFrame, n_entries: int, width: int, max_cells: int) -> Cells:
+    """Spherical k-means on all of about ``n_entries`` stored entries, whose vectors are packed."""
+    n_cells = min(max_cells, math.ceil(min(4 * math.sqrt(n_entries), n_entries / 4)))
+    first_drawn = entries.orderBy(seeded_hash(0, "cells", "record_id")).limit(n_cells)
+    seeds = unpack(first_drawn.select("embedding").toArrow()[0].combine_chunks(), width)
     if not len(seeds):
-        return Cells(np.zeros((1, width + 1), np.float32), np.zeros((1, width), np.float32))
-    whitening, sums = _whitening(sample, width), _with_intercept(seeds)
+        return Cells(*(np.zeros((1, size), np.float32) for size in (width + 1, width, 1)))
+    vectors = entries.select("embedding")
+    n_tasks = vectors.rdd.getNumPartitions()
+    whitening, sums = _whitening(vectors, width, n_tasks), _with_intercept(seeds)
     for _ in range(_TRAINING_PASSES):
-        sums = _cell_sums(sample, _sorters(sums, whitening))
+        sums = _cell_sums(vectors, _sorters(sums, whitening), n_tasks)
         sums = sums[sums[:, -1] > 0]
-    return Cells(_sorters(sums, whitening), (sums[:, :-1] / sums[:, -1:]).astype(np.float32))
+    sizes = sums[:, -1:]
+    return Cells(_sorters(sums, whitening), (sums[:, :-1] / sizes).astype(np.float32), sizes)
+
+
+def split_cells(entries: DataFrame, cells: Cells, part_size: int) -> DataFrame:
+    """The means of parts of about half ``part_size``, from entries that have their ``cell``.
+
+    A cell too large for one task is dealt out to shards, each of which makes parts of its own.
+    """
+    width = cells.means.shape[1]
+    n_shards = F.lit(np.ceil(cells.sizes[:, 0] / _ROWS_PER_SHARD).astype(np.int32))[F.col("cell")]
+    drawn = entries.select("cell", "embedding", seeded_hash(0, "parts", "record_id").alias("draw"))
+
+    def split(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        vectors = unpack(rows.sort_by("draw")["embedding"].combine_chunks(), width)
+        counted = np.pad(vectors, ((0, 0), (0, 1)), constant_values=1)
+        means = vectors[: math.ceil(2 * len(vectors) / part_size)]
+        for _ in range(_TRAINING_PASSES):
+            sorters = np.column_stack([means, (means**2).sum(axis=1) / -2])
+            parts = np.concatenate([step.argmax(axis=1) for step in products(counted, sorters)])
+            sums = sums_by(parts, counted, len(means))[np.unique(parts)]
+            means = sums[:, :-1] / sums[:, -1:]
+        cell, shard = key
+        numbers = (cell.as_py() << 44 | shard.as_py() << 20) + np.arange(len(means))
+        columns = [pa.repeat(cell, len(means)), numbers, pack(means)]
+        return pa.table(columns, ["cell", "part", "embedding"])
+
+    sharded = drawn.withColumn("shard", F.pmod("draw", n_shards))
+    return sharded.groupBy("cell", "shard").applyInArrow(split, PART_SCHEMA)
 
 
 def _with_intercept(vectors: np.ndarray) -> np.ndarray:
@@ -76,17 +98,17 @@ def _sorters(sums: np.ndarray, whitening: np.ndarray) -> np.ndarray:
     return (unit_rows(sums @ whitening) @ whitening.T).astype(np.float32)
 
 
-def _cell_sums(sample: DataFrame, sorters: np.ndarray) -> np.ndarray:
+def _cell_sums(entries: DataFrame, sorters: np.ndarray, n_tasks: int) -> np.ndarray:
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         sums = np.zeros(sorters.shape)
         for vectors in (unpack(batch["embedding"], sorters.shape[1] - 1) for batch in batches):
             sums += sums_by(cells_of(vectors, sorters), _with_intercept(vectors), len(sorters))
         return sums
 
-    return sum_over_partitions(sample, partial, sorters.shape)
+    return sum_over_partitions(entries, partial, sorters.shape, n_tasks)
 
 
-def _whitening(sample: DataFrame, width: int) -> np.ndarray:
+def _whitening(entries: DataFrame, width: int, n_tasks: int) -> np.ndarray:
     """A map that centres vectors and damps the directions in which they vary most.
 
     Those directions hold what many records share, such as a status. Left alone they would shape
@@ -97,7 +119,7 @@ def _whitening(sample: DataFrame, width: int) -> np.ndarray:
         rows = (_with_intercept(unpack(batch["embedding"], width)) for batch in batches)
         return sum((each.T @ each for each in rows), np.zeros((width + 1, width + 1)))
 
-    moments = sum_over_partitions(sample, partial, (width + 1, width + 1))
+    moments = sum_over_partitions(entries, partial, (width + 1, width + 1), n_tasks)
     moments = moments / moments[-1, -1]
     mean = moments[-1, :-1]
     variances, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.binding import let, with_column_once
 from visitlore.functions.json_values import (
+    allow_repeated_keys,
     has_keys,
     integer_member,
     member,
@@ -48,7 +49,8 @@ def unwrap(messages: DataFrame) -> DataFrame:
             .otherwise(shaped("bare", top))
         )
 
-    return messages.select("*", F.inline(F.array(let(parse_object(F.col("value")), decoded))))
+    event = let(parse_object(F.col("value")), decoded)
+    return allow_repeated_keys(messages).select("*", F.inline(F.array(event)))
 
 
 def envelopes(messages: DataFrame) -> DataFrame:
@@ -153,9 +155,9 @@ def enrolment_changes(messages: DataFrame) -> DataFrame:
 
 def current_enrolments(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The enrolments that are left after the changes, each once with its number of ``copies``."""
+    counted = snapshot if "copies" in snapshot.columns else snapshot.withColumn("copies", F.lit(1))
     return (
-        snapshot.withColumn("copies", F.lit(1))
-        .unionByName(changes.select("study", "subject", "copies"))
+        counted.unionByName(changes.select("study", "subject", "copies"))
         .groupBy("study", "subject")
         .agg(F.sum("copies").alias("copies"))
         .where("copies > 0")
@@ -185,8 +187,17 @@ def difference(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def as_upserts(events: DataFrame, seq: int) -> DataFrame:
+    """Events of ``difference`` as the rows that apply them to a keyed table."""
+    rows = events.selectExpr("coalesce(after, before) AS row", "op")
+    return rows.selectExpr("row.*", f"{seq}L AS seq", "op = 'd' AS deleted")
+
+
 def with_message(events: DataFrame, table: str) -> DataFrame:
-    """Events of ``difference`` with the ``topic`` and JSON ``value`` that publish them."""
+    """Events of ``difference`` with the ``topic`` and JSON ``value`` that publish them.
+
+    If they have a ``logged_at``, it becomes the message's ``ts_ms``.
+    """
     to_wire = {"timestamp_ntz": to_epoch_millis, "date": F.unix_date}
     columns = events.select("after.*").dtypes
 
@@ -199,6 +210,8 @@ def with_message(events: DataFrame, table: str) -> DataFrame:
 
     source = F.struct(F.lit(DATABASE).alias("db"), F.lit(table).alias("table")).alias("source")
     event = F.struct(image("before"), image("after"), source, "op")
+    if "logged_at" in events.columns:
+        event = event.withField("ts_ms", to_epoch_millis(F.col("logged_at")))
     return events.withColumns(
         {"topic": F.lit(topic_of(table)), "value": F.to_json(event, {"ignoreNullFields": "false"})}
     )

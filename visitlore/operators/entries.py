@@ -10,7 +10,7 @@ from visitlore.functions.vectors import is_usable
 from visitlore.operators.balance import spread
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.prose import index_text
-from visitlore.operators.records import latest_writes, with_document
+from visitlore.operators.records import latest_writes, with_document, with_reason
 from visitlore.operators.summaries import appointment_summary
 from visitlore.schemas import EMBEDDING_WIDTH, RECORD, RECORD_TIMES
 from visitlore.sources.collection import COLUMNS
@@ -39,8 +39,11 @@ def from_summary(changes: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> Data
 
 
 def from_events(events: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
-    """Collection rows for summary events. Only a record's newest one is rendered and embedded."""
-    newest = spread(latest_writes(events), "seq")
+    """Collection rows for the events that ``with_reason`` lets pass.
+
+    Only a record's newest one is rendered and embedded.
+    """
+    newest = spread(latest_writes(with_reason(events).where("reason IS NULL")), "seq")
     return _embedded(with_document(newest).withColumn("image", F.to_json("image")), encoder)
 
 

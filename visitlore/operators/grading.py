@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import with_column_once
 from visitlore.functions.text import strip
-from visitlore.operators import keywords
+from visitlore.operators import claims, keywords
 from visitlore.operators.balance import join_each, join_multiplied
+from visitlore.sources.workspace import materialize
 
 # The grades, best first: name, the column that counts it, and its weight in a score.
 GRADES = (
@@ -25,8 +26,6 @@ GRADES = (
 SETUPS = ("l2_top5", "ip_050", "filtered_040")
 
 _CONDITIONS = ("patient_id", "appointment_status", "study_name")
-_CLAIM_FIELDS = ("visit_template", "study_name")
-_BULLET = r"\A\s*([-*•]|\d+[.)])\s"
 
 _SET_GRADE = """CASE WHEN n_both = n_true AND n_both = {found} THEN 'Correct'
                      WHEN n_both > 0 THEN 'Partially Correct'
@@ -132,7 +131,7 @@ def annotated_questions(requests: DataFrame, studies: DataFrame) -> DataFrame:
 def with_true_counts(questions: DataFrame, entries: DataFrame) -> DataFrame:
     """Annotated questions with ``n_true``, from entry counts per set of conditions."""
     counts = _conditions_met(entries.select("metadata")).groupBy("wanted").count()
-    return questions.join(counts, "wanted", "left").selectExpr(
+    return join_each(questions, "prompt_id", {"wanted": counts}).selectExpr(
         "prompt_id", "wanted", "coalesce(count, 0) AS n_true"
     )
 
@@ -141,8 +140,7 @@ def grade_retrieval(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """Each question's hits, which have their ``metadata``, against its true records.
 
     ``questions`` comes from ``with_true_counts``. The true records are never listed: a hit is one
-    of them if its own metadata meets the conditions. Hits are counted after an inner join, in
-    which Spark can split a question that has very many.
+    of them if its own metadata meets the conditions.
     """
     is_true = " AND ".join(
         f"(wanted.{name} IS NULL OR wanted.{name} = metadata.{name})" for name in _CONDITIONS
@@ -173,70 +171,86 @@ def retrieval_scores(questions: DataFrame, hits: DataFrame) -> DataFrame:
     return scores(grade_retrieval(questions, hits))
 
 
-def grade_answers(answers: DataFrame, entries: DataFrame) -> DataFrame:
-    """Answers, which have their question's ``wanted``, graded by the appointments they describe.
+def attribute_faults(replies: DataFrame, retrievals: DataFrame) -> DataFrame:
+    """``graded_replies`` with what their search got wrong, and whose ``fault`` the grade is.
 
-    Answers leave out ids, so an appointment is known by its visit template and study. The distinct
-    ones that an answer claims are compared with those of the true records. An answer that has none
-    right is still partially correct if it found a right study that the question did not give.
+    ``retrievals`` has the rows of ``grade_retrieval`` for each ``setup``.
     """
-    named = (F.nullif(keywords.phrase(f"metadata.{f}"), F.lit("")).alias(f) for f in _CLAIM_FIELDS)
-    facts = (
-        _conditions_met(entries.select("metadata", F.struct(*named).alias("claim")))
-        .selectExpr("wanted", "claim", "true AS holds")
-        .distinct()
-    )
-    studies = facts.where("wanted.study_name IS NULL").selectExpr(
-        "wanted", "claim.study_name", "true AS finds_study"
-    )
-    checked = (
-        _claims(answers, keywords.vocabulary(entries, _CLAIM_FIELDS))
-        .join(facts, ["wanted", "claim"], "left")
-        .withColumn("study_name", F.col("claim.study_name"))
-        .join(studies.distinct(), ["wanted", "study_name"], "left")
-        .groupBy("reply_id")
-        .agg(
-            F.expr("count(*) AS n_claimed"),
-            F.expr("count(holds) AS n_both"),
-            F.expr("any(finds_study) AS finds_study"),
-        )
+    search = F.struct("prompt_id", "setup").alias("search")
+    errors = retrievals.select(
+        search, F.expr("n_true - n_both AS n_missed"), F.expr("n_retrieved - n_both AS n_extra")
     )
-    return (
-        answers.join(checked, "reply_id", "left")
-        .join(facts.groupBy("wanted").agg(F.expr("count(*) AS n_true")), "wanted", "left")
-        .fillna(0, ["n_true", "n_claimed", "n_both"])
-        .selectExpr(
-            "reply_id",
-            "prompt_id",
-            "n_true",
-            "n_claimed",
-            "n_both",
-            f"""CASE WHEN failed THEN 'Incorrect'
-                     WHEN n_both = 0 AND finds_study THEN 'Partially Correct'
-                     ELSE {_SET_GRADE.format(found="n_claimed")} END AS grade""",
-        )
+    searched = {"search": materialize(errors, "retrieval-errors")}
+    return join_each(replies.select("*", search), "reply_id", searched, "inner").selectExpr(
+        "reply_id",
+        "prompt_id",
+        "model_name",
+        "setup",
+        "grade",
+        "n_missed",
+        "n_extra",
+        """CASE WHEN grade = 'Correct' THEN 'none'
+                WHEN n_missed + n_extra > 0 THEN 'retrieval'
+                ELSE 'generator' END AS fault""",
     )
 
 
-def _claims(answers: DataFrame, known: DataFrame) -> DataFrame:
-    """Each answer's distinct claims: the first and longest known template and study of a line.
+def grade_answers(answers: DataFrame, key: str, entries: DataFrame) -> DataFrame:
+    """Stored answers, which have their question's ``wanted``, graded by their ``claims``.
 
-    Every bullet is a claim, even of nothing known, and so is any other line that names a template.
+    ``n_true`` counts the true appointments, ``n_claimed`` the claims, and ``n_both`` those that a
+    true appointment bears out in all they state. An appointment bears out one claim only, the most
+    specific ones first. A null or blank answer is incorrect.
     """
-    numbered = F.posexplode(F.split("answer", "\n")).alias("line", "text")
-    lines = answers.select("reply_id", "wanted", numbered)
-    names = known.select("field", "phrase").distinct()
-    first_longest = "max_by(phrase, struct(-start, length)) FILTER (WHERE field = '{0}') AS {0}"
-    named = (
-        keywords.mentions(lines, ["reply_id", "line"], "text", names)
-        .groupBy("reply_id", "line")
-        .agg(*(F.expr(first_longest.format(field)) for field in _CLAIM_FIELDS))
+    template, study, status = claims.FIELDS
+    named = {f: F.coalesce(keywords.phrase(f"metadata.{f}"), F.lit("")) for f in claims.FIELDS}
+    kinds = entries.select(F.struct(*(f"metadata.{f}" for f in (*_CONDITIONS, template))).alias("metadata"))
+    facts = _conditions_met(kinds.groupBy("metadata").count()).withColumn(template, named[template])
+    for field in (study, status):
+        facts = facts.withColumn(field, F.explode(F.array(named[field], F.lit(None))))
+    claim = F.struct("wanted", *claims.FIELDS).alias("claim")
+    facts = materialize(facts.groupBy(claim).agg(F.sum("count").alias("fitting")), "facts")
+    totals = (
+        facts.where(f"claim.{study} IS NULL AND claim.{status} IS NULL")
+        .groupBy("claim.wanted")
+        .agg(F.sum("fitting").alias("n_true"))
+    )
+
+    # Every template that is claimed gets a row that states nothing else, to hold its total.
+    bare = f"struct(NULL AS {study}, NULL AS {status}, 0 AS n)"
+    counted = (
+        claims.claims(answers, key, entries)
+        .selectExpr(key, template, f"inline(array(struct({study}, {status}, 1 AS n), {bare}))")
+        .groupBy(key, *claims.FIELDS)
+        .agg(F.sum("n").alias("claimed"))
+        .join(answers.select(key, "wanted"), key)
+    )
+    checked = join_multiplied(counted.select("*", claim), facts, "claim", "left").fillna(0, "fitting")
+    is_full, is_bare = F.isnotnull(study) & F.isnotnull(status), F.isnull(study) & F.isnull(status)
+    taken = F.sum(F.when(is_full, F.least("claimed", "fitting")).otherwise(0))
+    left = F.col("fitting") - (
+        F.when(is_full, 0)
+        .when(F.isnull(status), taken.over(Window.partitionBy(key, template, study)))
+        .otherwise(taken.over(Window.partitionBy(key, template, status)))
+    )
+    matched = (
+        checked.repartition(key, template)
+        .withColumn("matched", F.least("claimed", left))
+        .groupBy(key, template)
+        .agg(
+            F.sum("claimed").alias("claimed"),
+            F.least(F.sum("matched"), F.max(F.when(is_bare, F.col("fitting")))).alias("matched"),
+        )
+        .groupBy(key)
+        .agg(F.sum("claimed").alias("n_claimed"), F.sum("matched").alias("n_both"))
     )
+    grade = F.when(strip("answer") != "", F.expr(_SET_GRADE.format(found="n_claimed")))
+    counts = ["n_true", "n_claimed", "n_both"]
     return (
-        lines.join(named, ["reply_id", "line"], "left")
-        .where(F.col("text").rlike(_BULLET) | F.isnotnull("visit_template"))
-        .select("reply_id", "wanted", F.struct(*_CLAIM_FIELDS).alias("claim"))
-        .distinct()
+        join_each(answers, key, {"wanted": totals})
+        .join(matched, key, "left")
+        .fillna(0, counts)
+        .select(key, "prompt_id", *counts, grade.otherwise("Incorrect").alias("grade"))
     )
 
 

@@ -40,24 +40,20 @@ def mentions(texts: DataFrame, key: Sequence[str], text: str, known: DataFrame)
     ).distinct()
     each_word = worded.select(*key, F.posexplode("words").alias("start", "word"))
     places = join_multiplied(each_word, openings, "word").drop("word")
-    return (
+    sequences = (
         worded.hint("merge")
         .join(places, list(key))
         .where("start + length <= size(words)")
         .withColumn("phrase", F.expr("array_join(slice(words, start + 1, length), ' ')"))
-        .drop("words")
-        .join(known, "phrase")
     )
+    return join_multiplied(sequences.drop("words"), known, "phrase")
 
 
 def keyword_matches(prompts: DataFrame, entries: DataFrame) -> DataFrame:
     """The stored study and template names that each prompt mentions, each once."""
-    known = vocabulary(entries)
-    return (
-        mentioned_phrases(prompts, known)
-        .join(known, ["field", "phrase"])
-        .select("prompt_id", "field", "field_value")
-    )
+    known, name = vocabulary(entries), F.struct("field", "phrase").alias("name")
+    mentioned = mentioned_phrases(prompts, known).select("prompt_id", name)
+    return join_multiplied(mentioned, known.select(name, "field", "field_value"), "name").drop("name")
 
 
 def mentioned_phrases(prompts: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +14,7 @@ from visitlore.sources.stored import StoredTable
 
 _STRIP_SCHEMA = "strip int, numbers binary"
 _MAX_STRIPS = 512
+_MAX_COLLECTED_BYTES = 64 << 20
 
 _STORED_SCHEMA = "row int, weights array<double>"
 
@@ -21,13 +23,15 @@ def sum_over_partitions(
     rows: DataFrame,
     partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     shape: tuple[int, int],
+    n_partitions: int | None = None,
 ) -> np.ndarray:
     """The sum of the matrices that ``partial`` makes of each partition's batches.
 
     The executors add them up, strip by strip, so only the sum is collected however many tasks
-    there are.
+    there are. That step is saved if ``n_partitions`` shows all matrices together to be small.
     """
-    n_strips = min(_MAX_STRIPS, rows.sparkSession.sparkContext.defaultParallelism)
+    is_small = n_partitions and 8 * math.prod(shape) * n_partitions <= _MAX_COLLECTED_BYTES
+    n_strips = 1 if is_small else min(_MAX_STRIPS, rows.sparkSession.sparkContext.defaultParallelism)
 
     def strip_of(number: int, numbers: np.ndarray) -> pa.RecordBatch:
         columns = {"strip": pa.array([number], pa.int32()), "numbers": [numbers.tobytes()]}
@@ -44,12 +48,11 @@ def sum_over_partitions(
         strips = (np.frombuffer(each.as_py()) for batch in batches for each in batch["numbers"])
         yield strip_of(key[0].as_py(), sum(strips))
 
-    sums = (
-        rows.mapInArrow(in_strips, _STRIP_SCHEMA)
-        .groupBy("strip")
-        .applyInArrow(added, _STRIP_SCHEMA)
-        .collect()
-    )
+    strips = rows.mapInArrow(in_strips, _STRIP_SCHEMA)
+    if is_small:
+        matrices = (np.frombuffer(each.as_buffer()) for each in strips.toArrow()["numbers"])
+        return sum(matrices, np.zeros(math.prod(shape))).reshape(shape)
+    sums = strips.groupBy("strip").applyInArrow(added, _STRIP_SCHEMA).collect()
     if not sums:
         return np.zeros(shape)
     return np.concatenate([np.frombuffer(row.numbers) for row in sorted(sums)]).reshape(shape)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def latest(changes: DataFrame, key: Sequence[str], *tie_breaks: Column) -> DataFrame:
     """One row per key: that of the highest ``seq``, a null one being the oldest.
 
     Spark keeps only the best row per key and task before the shuffle, so a hot key costs no more
     than any other.
     """
-    newest_first = Window.partitionBy(*key).orderBy(F.desc("seq"))
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("seq"), *tie_breaks)
     return (
         changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
     )

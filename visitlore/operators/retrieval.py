@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import with_column_once
 from visitlore.functions.identifiers import patient_identifiers
-from visitlore.functions.json_values import parse_object, string_member
+from visitlore.functions.json_values import allow_repeated_keys, parse_object, string_member
 from visitlore.functions.vectors import is_usable
 from visitlore.operators import keywords
 from visitlore.operators.approximate import ApproximateIndex
-from visitlore.operators.balance import join_each, join_multiplied
+from visitlore.operators.balance import join_each
 from visitlore.operators.blocks import Selection
+from visitlore.operators.conditions import OneOf
 from visitlore.operators.similarity import nearest, with_entry_columns
 from visitlore.schemas import EMBEDDING_WIDTH
 from visitlore.sources.workspace import materialize
@@ -36,7 +38,7 @@ _ENTRY_SCOPES = """array_compact(
 def with_prompt(requests: DataFrame) -> DataFrame:
     """Requests with their ``prompt``; null unless the body is a JSON object that has a string."""
     prompt = string_member(parse_object(F.col("body")), "prompt")
-    return with_column_once(requests, "prompt", prompt)
+    return with_column_once(allow_repeated_keys(requests), "prompt", prompt)
 
 
 def valid_prompts(requests: DataFrame) -> DataFrame:
@@ -47,19 +49,13 @@ def valid_prompts(requests: DataFrame) -> DataFrame:
 
 def patient_matches(prompts: DataFrame, entries: DataFrame) -> DataFrame:
     """The entries of the patients that each prompt names, and which identifier led to them."""
-    patient = "metadata.patient_name", "metadata.patient_mrn"
-    held = entries.selectExpr("record_id", *patient, f"explode({_ENTRY_SCOPES}) AS scope")
-    asked = prompts.selectExpr("prompt_id", "names", "mrns", f"explode({_PROMPT_SCOPES}) AS scope")
+    held = entries.selectExpr("record_id", f"explode({_ENTRY_SCOPES}) AS scope")
+    asked = prompts.selectExpr("prompt_id", f"explode({_PROMPT_SCOPES}) AS scope")
+    asked = materialize(asked.where("scope != '*'"), "identifiers")
     return (
         join_each(held.where("scope != '*'"), "record_id", {"scope": asked}, "inner")
-        .selectExpr(
-            "*",
-            "array_contains(names, patient_name) IS TRUE AS by_name",
-            "array_contains(mrns, patient_mrn) IS TRUE AS by_mrn",
-        )
-        # A pair that matches both ways is kept where its name matched, so none is shuffled again.
-        .where("startswith(scope, 'name:') OR NOT by_name")
-        .select("prompt_id", "record_id", "by_name", "by_mrn")
+        .groupBy("prompt_id", "record_id")
+        .agg(*(F.expr(f"any(startswith(scope, '{by}:')) AS by_{by}") for by in ("name", "mrn")))
     )
 
 
@@ -68,31 +64,24 @@ def candidate_counts(
 ) -> DataFrame:
     """``n_candidates`` for the prompts that have any, without listing the candidates.
 
-    Entries are counted per scope. One that has both a name and a record number of the prompt is
-    counted twice that way, so the count of each such combination is taken off again.
+    Entries are counted per scope, and those of a record number also per name. Such a count is left
+    out if the prompt has that name too, since it is part of the name's.
     """
-    both = "'both:' || {name} || '|' || {mrn}"
-    entry_both = both.format(name="metadata.patient_name", mrn="metadata.patient_mrn")
     counts = (
         entries.where(is_usable("embedding", width))
-        .selectExpr(f"explode(array_append({_ENTRY_SCOPES}, {entry_both})) AS scope")
-        .groupBy("scope")
+        .selectExpr("metadata.patient_name", f"explode({_ENTRY_SCOPES}) AS scope")
+        .groupBy("scope", F.expr("if(scope LIKE 'mrn:%', 'name:' || patient_name, NULL) AS within"))
         .count()
     )
-    with_mrns = f"transform(array_distinct(mrns), mrn -> {both.format(name='name', mrn='mrn')})"
-    asked = (
-        prompts.where(is_usable("embedding", width))
-        .withColumn("name", F.expr("explode(array_append(array_distinct(names), NULL))"))
-        .selectExpr(
-            "prompt_id",
-            "if(name IS NULL, 1, -1) AS sign",
-            f"explode(if(name IS NULL, {_PROMPT_SCOPES}, {with_mrns})) AS scope",
-        )
+    asked = prompts.where(is_usable("embedding", width)).selectExpr(
+        "prompt_id", f"explode({_PROMPT_SCOPES}) AS scope"
     )
+    asked = materialize(asked, "identifiers")
     return (
-        join_multiplied(asked, counts, "scope")
+        join_each(asked, "prompt_id", {"scope": counts}, "inner")
+        .join(asked.toDF("prompt_id", "within"), ["prompt_id", "within"], "left_anti")
         .groupBy("prompt_id")
-        .agg(F.expr("sum(sign * count) AS n_candidates"))
+        .agg(F.expr("sum(count) AS n_candidates"))
     )
 
 
@@ -129,38 +118,26 @@ def keyword_filtered_search(
     fields: Sequence[str] = keywords.KEYWORD_FIELDS,
     **options,
 ) -> DataFrame:
-    """``filtered_search``, narrowed in each field to the values that a prompt mentions, if any."""
+    """``filtered_search``, narrowed in each field to the values that a prompt mentions, if any.
+
+    A prompt meets the entries of its patients, or else of the first field that it mentions. The
+    other fields are conditions on those pairs, so its lists are never multiplied with each other.
+    """
     mentioned = (
         keywords.mentioned_phrases(prompts, keywords.vocabulary(entries, fields))
         .groupBy("prompt_id")
-        .agg(*(F.expr(f"collect_list(if(field = '{f}', phrase, NULL)) AS {f}") for f in fields))
-    )
-    asked = _combinations(
-        F.expr(_PROMPT_SCOPES), *(F.expr(f"if(size({f}) > 0, {f}, array('*'))") for f in fields)
-    )
-    held = _combinations(
-        F.expr(_ENTRY_SCOPES),
-        *(F.array_compact(F.array(F.lit("*"), keywords.phrase(f"metadata.{f}"))) for f in fields),
+        .agg(*(F.expr(f"collect_list(if(field = '{f}', phrase, NULL)) AS {f}s") for f in fields))
     )
-    scoped = prompts.join(mentioned, "prompt_id", "left").select(
-        "prompt_id", "embedding", asked.alias("scopes")
-    )
-    return nearest(
-        materialize(scoped, "scoped-prompts"),
-        entries.withColumn("scopes", held),
-        selection,
-        **options,
-    )
-
-
-def _combinations(first: Column, *others: Column) -> Column:
-    """Scopes that meet several conditions at once: one element of each array, joined by ``|``."""
-    return F.aggregate(
-        F.array(*others),
-        first,
-        lambda so_far, choices: F.flatten(
-            F.transform(
-                so_far, lambda head: F.transform(choices, lambda tail: F.concat_ws("|", head, tail))
-            )
-        ),
+    by_field = " ".join(f"WHEN size({f}s) > 0 THEN transform({f}s, p -> '{f}:' || p)" for f in fields)
+    asked = prompts.join(mentioned, "prompt_id", "left").selectExpr(
+        "prompt_id",
+        "embedding",
+        *(f"{field}s" for field in fields),
+        f"""CASE WHEN size(names) + size(mrns) > 0 THEN {_PROMPT_SCOPES} {by_field}
+                 ELSE array('*') END AS scopes""",
     )
+    of_fields = ", ".join(f"'{field}:' || {field}" for field in fields)
+    held = entries.withColumns({field: keywords.phrase(f"metadata.{field}") for field in fields})
+    held = held.withColumn("scopes", F.expr(f"{_ENTRY_SCOPES} || array_compact(array({of_fields}))"))
+    narrowed = replace(selection, conditions=tuple(OneOf(f"{field}s", field) for field in fields))
+    return nearest(materialize(asked, "scoped-prompts"), held, narrowed, **options)

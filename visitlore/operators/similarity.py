@@ -33,6 +33,7 @@ from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
 from visitlore.operators.ordering import with_rank
 from visitlore.schemas import EMBEDDING_WIDTH
+from visitlore.sources.workspace import materialize
 
 # Rows per side of a tile. Larger tiles shuffle fewer copies; the largest holds 100 MB of vectors.
 TILE_SIDE = (1_024, 32_768)
@@ -48,7 +49,7 @@ _PROMPTS_WORTH_SPREADING = 2_048
 _ROWS_PER_BUCKET = 2_048
 _MAX_BUCKETS = 1 << 20
 _MAX_TASKS = 1 << 17
-_SCOPES_WORTH_PRUNING = 4
+_MAX_LISTED_SCOPES = 4_096
 
 
 def nearest(
@@ -69,8 +70,10 @@ def nearest(
     entries need no vectors: each task embeds the ``document`` of those that it has prompts for.
     """
     search = _Search(selection, encoder.width if encoder else width, encoder)
-    asking = _side(prompts, "prompt_id", "embedding")
-    offered = _side(entries, "record_id", "document" if encoder else "embedding")
+    needed = ["prompt_id", "embedding"], ["record_id", "document" if encoder else "embedding"]
+    for condition in selection.conditions:
+        needed = tuple(so_far + more for so_far, more in zip(needed, condition.columns))
+    asking, offered = map(_side, (prompts, entries), needed)
     asked = _size_of(asking)
     if dict(asking.dtypes)["embedding"] != "binary":
         asking = asking.where(f"size(embedding) = {search.width}")
@@ -85,17 +88,21 @@ def nearest(
         hits = _meet_in_tiles(asking, offered, search, asked, tile_side)
 
     # A pair that shares two scopes may have been found in two tiles, with the very same score.
+    if not selection.k and "scopes" in entries.columns:
+        hits = hits.distinct()
+    most_hits = asked.rows * selection.k if selection.k else math.inf
+    return with_entry_columns(selected(hits, selection, ranked), entries, columns, most_hits)
+
+
+def selected(hits: DataFrame, selection: Selection, ranked: bool = True) -> DataFrame:
+    """The hits that separate searches found for the same prompts, cut to ``k`` and ranked."""
     best_first = [F.desc("score"), "record_id"]
     if selection.k:
         rank = F.dense_rank().over(Window.partitionBy("prompt_id").orderBy(*best_first))
         hits = hits.withColumn("rank", rank).where(f"rank <= {selection.k}").distinct()
-    else:
-        hits = hits.distinct() if "scopes" in entries.columns else hits
-        hits = with_rank(hits, "prompt_id", best_first) if ranked else hits
-
-    listed = [name for name in ("prompt_id", "record_id", "rank", "score") if name in hits.columns]
-    most_hits = asked.rows * selection.k if selection.k else math.inf
-    return with_entry_columns(hits.select(listed), entries, columns, most_hits)
+    elif ranked:
+        hits = with_rank(hits, "prompt_id", best_first)
+    return hits.select(*hits.drop("score").columns, "score")
 
 
 def with_entry_columns(
@@ -144,10 +151,10 @@ def _size_of(side: DataFrame) -> _Size:
     return _Size(*(measure or 0 for measure in side.selectExpr(*measures).first()))
 
 
-def _side(rows: DataFrame, id_column: str, content: str) -> DataFrame:
+def _side(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     if "scopes" not in rows.columns:
         rows = rows.withColumn("scopes", F.array("scope" if "scope" in rows.columns else F.lit(0)))
-    return rows.select(id_column, content, "scopes")
+    return rows.select(*columns, "scopes")
 
 
 def _hit_schema(prompts: DataFrame, entries: DataFrame) -> str:
@@ -155,7 +162,12 @@ def _hit_schema(prompts: DataFrame, entries: DataFrame) -> str:
 
 
 def _scan_with_prompts(prompts: DataFrame, entries: DataFrame, search: _Search) -> DataFrame:
-    shared = prompts.sparkSession.sparkContext.broadcast(prompts.toArrow())
+    """Entries of scopes that nobody asks for are dropped before they are handed to Python."""
+    asking = prompts.selectExpr("*", "transform(scopes, scope -> hash(scope)) AS hashes").toArrow()
+    shared = prompts.sparkSession.sparkContext.broadcast(asking.drop("hashes"))
+    if 0 < len(hashes := pc.list_flatten(asking["hashes"]).unique()) <= _MAX_LISTED_SCOPES:
+        listed = ", ".join(map(str, hashes.to_pylist()))
+        entries = entries.where(f"exists(scopes, scope -> hash(scope) IN ({listed}))")
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return search.hits(shared.value, map(pa.table, batches))
@@ -172,9 +184,9 @@ def _meet_in_tiles(
 ) -> DataFrame:
     spark = prompts.sparkSession
     cores = spark.sparkContext.defaultParallelism
+    # The entries are read three times. Vectors come from storage, but documents from joins.
+    entries = materialize(entries, "documents") if search.encoder else entries
     offered = _size_of(entries)
-    if offered.scopes > _SCOPES_WORTH_PRUNING * offered.rows:
-        entries = _in_asked_scopes(entries, prompts)
     # A prompt is copied to every bucket of its scopes, so many scopes call for fewer buckets.
     bucket_rows = min(TILE_SIDE[1], _ROWS_PER_BUCKET * max(1, asked.scopes // max(1, asked.rows)))
     n_buckets = min(_MAX_BUCKETS, max(cores, (asked.rows + offered.rows) // bucket_rows))
@@ -211,18 +223,6 @@ def _meet_in_tiles(
     )
 
 
-def _in_asked_scopes(entries: DataFrame, prompts: DataFrame) -> DataFrame:
-    """Entries with only the scopes that some prompt has, so that no vector is copied in vain."""
-    asked = prompts.selectExpr("explode(scopes) AS scope").distinct()
-    kept = (
-        entries.selectExpr("record_id", "explode(scopes) AS scope")
-        .join(asked, "scope", "left_semi")
-        .groupBy("record_id")
-        .agg(F.collect_list("scope").alias("scopes"))
-    )
-    return entries.drop("scopes").join(kept, "record_id")
-
-
 def _by_bucket(rows: DataFrame, n_buckets: int) -> DataFrame:
     """One copy of each row per bucket that its scopes fall in, with just those scopes."""
     bucket_of = f"pmod(xxhash64(scope), {n_buckets})"

@@ -72,7 +72,7 @@ def patient_summary(tables: Tables) -> DataFrame:
     """Demographics, visit count and time span per patient and medical record number."""
     numbers = tables["subject_mrn"].withColumnRenamed("id", "subject_mrn")
     per_number = (
-        numbers.join(_bookings(tables["booked_visit"], "subject_mrn"), "subject_mrn", "left")
+        numbers.join(VISITS_BY_NUMBER.of(tables), "subject_mrn", "left")
         .groupBy("subject", "mrn")
         .agg(*_rolled_up())
     )
@@ -93,23 +93,13 @@ def study_summary(tables: Tables) -> DataFrame:
     """Enrolled patients, visit counts and time span per study.
 
     ``distinct_booked_visits`` is the true count. ``total_booked_visits`` is the figure that
-    existing reports show, which counts each visit once per enrolment row. An enrolment row stands
-    for as many as its ``copies`` column says, if the table has one.
+    existing reports show, which counts each visit once per enrolment row.
     """
-    enrolments = tables["study_subject"]
-    copies = F.sum("copies") if "copies" in enrolments.columns else F.count("*")
-    enrolled = (
-        enrolments.groupBy("study", "subject")
-        .agg(copies.alias("copies"))
-        .join(tables["subject"].select("id"), F.expr("subject = id"), "left")
-        .groupBy("study")
-        .agg(F.count("id").alias("subjects"), F.sum("copies").alias("enrolments"))
-    )
     return (
         tables["study"]
         .withColumnRenamed("id", "study")
-        .join(enrolled, "study", "left")
-        .join(_bookings(tables["booked_visit"], "study"), "study", "left")
+        .join(ENROLMENTS_BY_STUDY.of(tables), "study", "left")
+        .join(VISITS_BY_STUDY.of(tables), "study", "left")
         .selectExpr(
             "study AS study_id",
             "local_id",
@@ -167,10 +157,9 @@ def approx_visit_summary(tables: Tables, sketch_bits: int = 13) -> DataFrame:
 
 def resource_summary(tables: Tables) -> DataFrame:
     """Bookings, booked minutes and time span per room, staff slot or device."""
-    booked = _bookings(tables["booked_resource"], "resource", minutes=F.sum("duration"))
     return (
         tables["resource"]
-        .join(booked, F.expr("id = resource"), "left")
+        .join(BOOKINGS_BY_RESOURCE.of(tables), F.expr("id = resource"), "left")
         .selectExpr(
             "id AS resource_id",
             "name AS resource_name",
@@ -182,7 +171,28 @@ def resource_summary(tables: Tables) -> DataFrame:
     )
 
 
-def _bookings(bookings: DataFrame, *by: str, **extra: Column) -> DataFrame:
+def _visits(tables: Tables, *by: Column | str) -> DataFrame:
+    return _bookings(tables["booked_visit"], *by)
+
+
+def _resource_bookings(tables: Tables, *by: Column | str) -> DataFrame:
+    return _bookings(tables["booked_resource"], *by, minutes=F.sum("duration"))
+
+
+def _enrolments(tables: Tables, *by: Column | str) -> DataFrame:
+    """An enrolment row stands for as many as its ``copies`` column says, if the table has one."""
+    enrolments = tables["study_subject"]
+    copies = F.sum("copies") if "copies" in enrolments.columns else F.count("*")
+    return (
+        enrolments.groupBy("study", "subject")
+        .agg(copies.alias("copies"))
+        .join(tables["subject"].select("id"), F.expr("subject = id"), "left")
+        .groupBy(*by)
+        .agg(F.count("id").alias("subjects"), F.sum("copies").alias("enrolments"))
+    )
+
+
+def _bookings(bookings: DataFrame, *by: Column | str, **extra: Column) -> DataFrame:
     return bookings.groupBy(*by).agg(
         F.expr("count(*) AS bookings"),
         F.expr("min(scheduled_start_time) AS first_start"),
@@ -226,6 +236,38 @@ def _per_parent(tables: Tables, link: str, groups: DataFrame, members: DataFrame
     return groups.join(parents, link).unionByName(childless, allowMissingColumns=True)
 
 
+@dataclass(frozen=True)
+class Tally:
+    """Measures per ``link`` that can be counted in parts and added up.
+
+    ``split_by`` gives each table that is counted, and the ids by which it may be split.
+    """
+
+    name: str
+    link: str
+    split_by: dict[str, str]
+    count: Callable[..., DataFrame]
+
+    def of(self, tables: Tables) -> DataFrame:
+        """The measures, from their parts if the tables hold those under this tally's name."""
+        if self.name not in tables:
+            return self.count(tables, self.link)
+        parts = tables[self.name].drop("bucket", "seq")
+        extremes = {"first_start": F.min, "last_end": F.max}
+        totals = (extremes.get(n, F.sum)(n).alias(n) for n in parts.columns if n != self.link)
+        return parts.groupBy(self.link).agg(*totals)
+
+
+VISITS_BY_NUMBER = Tally("visits_by_number", "subject_mrn", {"booked_visit": "id"}, _visits)
+VISITS_BY_STUDY = Tally("visits_by_study", "study", {"booked_visit": "id"}, _visits)
+ENROLMENTS_BY_STUDY = Tally(
+    "enrolments_by_study", "study", {"study_subject": "subject", "subject": "id"}, _enrolments
+)
+BOOKINGS_BY_RESOURCE = Tally(
+    "bookings_by_resource", "resource", {"booked_resource": "id"}, _resource_bookings
+)
+
+
 @dataclass(frozen=True)
 class Summary:
     """A summary table and how it is built.
@@ -240,6 +282,7 @@ class Summary:
     key: tuple[str, ...]
     columns: dict[str, str]
     required: tuple[str, ...] = ()
+    tallies: tuple[Tally, ...] = ()
 
 
 APPOINTMENT = Summary(
@@ -266,6 +309,7 @@ PATIENT = Summary(
     "patient_summary",
     patient_summary,
     sources=("subject", "subject_mrn", "booked_visit"),
+    tallies=(VISITS_BY_NUMBER,),
     key=("subject_id", "mrn"),
     columns={
         "subject_id": "bigint",
@@ -283,6 +327,7 @@ STUDY = Summary(
     "study_summary",
     study_summary,
     sources=("study", "study_subject", "subject", "booked_visit"),
+    tallies=(VISITS_BY_STUDY, ENROLMENTS_BY_STUDY),
     key=("study_id",),
     columns={
         "study_id": "bigint",
@@ -317,6 +362,7 @@ RESOURCE = Summary(
     "resource_summary",
     resource_summary,
     sources=("resource", "booked_resource"),
+    tallies=(BOOKINGS_BY_RESOURCE,),
     key=("resource_id",),
     columns={
         "resource_id": "bigint",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.operators import answers, grading, metrics, retrieval
+from visitlore.operators.balance import join_multiplied
 from visitlore.operators.blocks import L2, Selection
 from visitlore.operators.similarity import nearest
 from visitlore.plans.inputs import read_entries, read_questions, read_requests
@@ -109,16 +110,8 @@ def retrieval_setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     ``retrieval_grade``.
     """
     requests = grading.annotated(read_requests(spark, data_dir))
-    entries = read_entries(spark, data_dir)
-    options = {"columns": ["metadata"], "ranked": False}
-    hits_of = {
-        "l2_top5": nearest(requests, entries, Selection(L2_NEIGHBOURS, metric=L2), **options),
-        "ip_050": nearest(requests, entries, Selection(threshold=UNFILTERED_THRESHOLD), **options),
-        "filtered_040": retrieval.filtered_search(
-            retrieval.valid_prompts(requests), entries, **options
-        ),
-    }
-    questions = read_questions(spark, data_dir)
+    entries, questions = read_entries(spark, data_dir), read_questions(spark, data_dir)
+    hits_of = {setup: _hits_under(setup, requests, entries) for setup in grading.SETUPS}
     scores = (
         grading.retrieval_scores(questions, hits).selectExpr(f"'{name}' AS setup", "*")
         for name, hits in hits_of.items()
@@ -126,19 +119,63 @@ def retrieval_setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, scores).drop("n_graded")
 
 
+def answer_fault_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each hand-graded answer whether the search or the language model is to blame.
+
+    The answer's retrieval set-up is run again, for just the questions that were tried with it.
+    ``n_missed`` and ``n_extra`` compare its hits with the true records. An answer that is not
+    correct is the fault of ``retrieval`` if they differ, and otherwise of the ``generator``.
+    """
+    replies = grading.graded_replies(read_table(spark, data_dir, "model_reply"))
+    requests = grading.annotated(read_requests(spark, data_dir))
+    entries, questions = read_entries(spark, data_dir), read_questions(spark, data_dir)
+
+    def retrievals(setup: str) -> DataFrame:
+        tried = replies.where(F.col("setup") == setup).select("prompt_id").distinct()
+        asking = materialize(requests.join(tried, "prompt_id", "left_semi"), "tried")
+        graded = grading.grade_retrieval(questions, _hits_under(setup, asking, entries))
+        return graded.withColumn("setup", F.lit(setup))
+
+    return grading.attribute_faults(replies, reduce(DataFrame.union, map(retrievals, grading.SETUPS)))
+
+
 def answer_text_grading(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each recorded answer to an annotated question by the appointments it describes.
+    """Grade each recorded model reply to an annotated question by the appointments it describes.
 
-    ``n_true``, ``n_claimed`` and ``n_both`` count the true appointments, the described ones and
-    their overlap. It is a check of names, not of meaning, for when there are too many answers to
-    read.
+    ``n_true``, ``n_claimed`` and ``n_both`` count the true appointments, the described ones, and
+    those described with the right template, study and status. It is a check of names, not of
+    meaning, for when there are too many answers to read. A failed call is incorrect.
     """
-    requests, studies = read_requests(spark, data_dir), read_table(spark, data_dir, "study")
-    questions = grading.annotated_questions(requests, studies)
     assembled = answers.assemble_replies(read_table(spark, data_dir, "model_reply", spread=True))
-    given = assembled.select("reply_id", "prompt_id", "failed", "answer")
-    asked = materialize(given.join(questions, "prompt_id"), "answers")
-    return grading.grade_answers(asked, read_entries(spark, data_dir))
+    given = assembled.selectExpr("reply_id", "prompt_id", "if(failed, NULL, answer) AS answer")
+    return _graded(given, "reply_id", data_dir)
+
+
+def saved_answer_grading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade each saved answer to an annotated question, as ``answer_text_grading`` does.
+
+    These are the answers that users were given and nobody has read, so the grades show where the
+    service leaves appointments out, makes them up or denies them.
+    """
+    return _graded(read_table(spark, data_dir, "saved_answer"), "answer_id", data_dir)
+
+
+def _graded(given: DataFrame, key: str, data_dir: str) -> DataFrame:
+    spark = given.sparkSession
+    requests, studies = read_requests(spark, data_dir), read_table(spark, data_dir, "study")
+    asked = join_multiplied(given, grading.annotated_questions(requests, studies), "prompt_id")
+    return grading.grade_answers(materialize(asked, "answers"), key, read_entries(spark, data_dir))
+
+
+def _hits_under(setup: str, requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """What one of the ``SETUPS`` retrieves, with each hit's ``metadata``."""
+    options = {"columns": ["metadata"], "ranked": False}
+    match setup:
+        case "l2_top5":
+            return nearest(requests, entries, Selection(L2_NEIGHBOURS, metric=L2), **options)
+        case "ip_050":
+            return nearest(requests, entries, Selection(threshold=UNFILTERED_THRESHOLD), **options)
+    return retrieval.filtered_search(retrieval.valid_prompts(requests), entries, **options)
 
 
 def _scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,13 +105,25 @@ def _graded(hits: str) -> str:
 
 RETRIEVAL_GRADES = _graded(FILTERED_HITS)
 
+_SETUP_HITS = {
+    "l2_top5": NEAREST_BY_DISTANCE,
+    "ip_050": THRESHOLD_HITS,
+    "filtered_040": FILTERED_HITS,
+}
+
 SETUP_SCORES = " UNION ALL ".join(
     f"""SELECT '{setup}' AS setup, {_TALLIES},
                coalesce(sum(weight), 0) AS weighted_score, avg(weight) AS score_ratio
         FROM ({_graded(hits)}) JOIN {_GRADES} ON grade = category"""
-    for setup, hits in (
-        ("l2_top5", NEAREST_BY_DISTANCE),
-        ("ip_050", THRESHOLD_HITS),
-        ("filtered_040", FILTERED_HITS),
-    )
+    for setup, hits in _SETUP_HITS.items()
+)
+
+ANSWER_FAULTS = " UNION ALL ".join(
+    f"""SELECT reply_id, prompt_id, model_name, setup, category AS grade,
+               n_true - n_both AS n_missed, n_retrieved - n_both AS n_extra,
+               CASE WHEN category = 'Correct' THEN 'none'
+                    WHEN searched.grade = 'Correct' THEN 'generator' ELSE 'retrieval' END AS fault
+        FROM (FROM model_reply JOIN {_GRADES} ON {_IS_GRADE})
+        JOIN ({_graded(hits)}) AS searched USING (prompt_id) WHERE setup = '{setup}'"""
+    for setup, hits in _SETUP_HITS.items()
 )

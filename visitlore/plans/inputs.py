@@ -8,13 +8,21 @@ from visitlore.operators import balance, grading, retrieval
 from visitlore.operators.encoders import Encoder
 from visitlore.operators.summaries import APPOINTMENT
 from visitlore.sources.collection import VectorCollection
+from visitlore.sources.stored import KeyedTable
 from visitlore.sources.tables import read_scheduling, read_table
 from visitlore.sources.workspace import materialize
 
 
-def read_appointments(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The appointment summary of the snapshot, computed on the fly."""
-    return APPOINTMENT.build(read_scheduling(spark, data_dir, APPOINTMENT.sources, spread))
+def read_appointments(
+    spark: SparkSession, data_dir: str, spread: bool = False, summary_dir: str | None = None
+) -> DataFrame:
+    """The appointment summary: the one that upkeep stores in ``summary_dir``, or else that of the
+    snapshot, computed on the fly."""
+    if not summary_dir:
+        return APPOINTMENT.build(read_scheduling(spark, data_dir, APPOINTMENT.sources, spread))
+    table = KeyedTable(spark, f"{summary_dir}/{APPOINTMENT.name}", APPOINTMENT.key)
+    rows = table.required().current().drop("seq")
+    return balance.spread(rows, *APPOINTMENT.key) if spread else rows
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +43,9 @@ def read_entries(
     collection_dir: str | None = None,
     encoder: Encoder | None = None,
 ) -> DataFrame:
-    """The exported entries, or those that an indexing job has stored in ``collection_dir``."""
+    """The entries to search: the exported ones, or those of a job in ``collection_dir``."""
     if collection_dir:
-        return VectorCollection(spark, collection_dir, encoder).current()
+        return VectorCollection(spark, collection_dir, encoder).searchable()
     return read_table(spark, data_dir, "vector_entry")
 
 

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlore.operators import keywords, retrieval
+from visitlore.operators import history, keywords, records, retrieval
 from visitlore.operators.approximate import ApproximateIndex
 from visitlore.operators.blocks import L2, Selection
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.entries import with_summary_document
 from visitlore.operators.retrieval import CONTEXT_SIZE, SCORE_THRESHOLD, SERVICE_SELECTION
 from visitlore.operators.similarity import nearest
-from visitlore.plans.inputs import read_appointments, read_entries, read_prompts, read_requests
+from visitlore.plans.inputs import (
+    read_appointments,
+    read_entries,
+    read_messages,
+    read_prompts,
+    read_requests,
+)
 from visitlore.sources.streams import replay_stream
 from visitlore.sources.workspace import materialize, new_folder
 from visitlore.streaming.runner import drain
@@ -173,10 +179,25 @@ def snapshot_question_search(
     )
 
 
+def service_history_replay(
+    spark: SparkSession, data_dir: str, k: int = CONTEXT_SIZE, encoder: Encoder = DEFAULT_ENCODER
+) -> DataFrame:
+    """Show which record versions each question would have retrieved at the time it was asked.
+
+    A question sees only the summary messages logged by then. ``seq`` names the version, and
+    ``superseded`` says that the record has been written again since. Use it to audit past answers,
+    or to find those that rest on outdated records. There is no threshold.
+    """
+    messages = read_messages(spark, data_dir)
+    events, span = records.summary_events(messages), records.stretch_span(messages)
+    versions = history.record_versions(events, span)
+    return history.hits_when_asked(read_prompts(spark, data_dir), versions, encoder, k)
+
+
 def ann_topk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build an approximate index, and find in it each request's ten best records from 0.4 up.
 
-    Scores are exact, and just enough of the index is read to find about 97% of the exact hits.
+    Scores are exact. Only the probed cells are read, in waves until more bring few new hits.
     """
     index = _built_index(spark, data_dir, output_dir)
     return index.search(read_requests(spark, data_dir), SERVICE_SELECTION)
@@ -209,16 +230,20 @@ def ann_filtered_search(
 
 
 def stream_ann_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 3,
+    arriving: DataFrame | None = None,
 ) -> DataFrame:
     """Grow an approximate index from a stream of entries, then search it as ``ann_topk`` does.
 
-    The exported entries are replayed in about ``batches`` micro-batches. The index can be searched
-    after each, and late entries are as findable as early ones.
+    The export's files are replayed in ``batches``, unless a stream of entries is ``arriving``. The
+    index can be searched after each batch, and late entries are as findable as early ones.
     """
     output_dir = output_dir or new_folder(spark, "approximate")
     index = ApproximateIndex(spark, output_dir)
-    arriving = replay_stream(spark, data_dir, "vector_entry", f"{output_dir}/replay", batches)
+    arriving = arriving or replay_stream(spark, data_dir, "vector_entry", batches)
     drain(arriving, index.add, f"{output_dir}/approximate_progress")
     return index.search(read_requests(spark, data_dir), SERVICE_SELECTION).drop("rank")
 

@@ -89,6 +89,12 @@ def _image(side: str) -> str:
     return f"if({side}.appointment_id IS NULL, NULL, json_object({fields}))"
 
 
+_NEWEST_CAUSE = """(
+    SELECT epoch_ms(max(logged_at)) FROM change_message
+    WHERE replace(topic, 'appointments.scheduler.', '') IN (
+        'booked_visit', 'subject_mrn', 'subject', 'study', 'visit_template', 'visit_type',
+        'appointment_status', 'appointment_status_reason'))"""
+
 APPOINTMENT_CHANGES = f"""
 SELECT appointment_id,
        CASE WHEN earlier.appointment_id IS NULL THEN 'c'
@@ -96,7 +102,7 @@ SELECT appointment_id,
        '{SUMMARY_TOPIC}' AS topic,
        json_object('before', {_image("earlier")}, 'after', {_image("later")},
                    'source', json_object('db', 'scheduler', 'table', 'appointment_summary'),
-                   'op', op)::VARCHAR AS value
+                   'op', op, 'ts_ms', {_NEWEST_CAUSE})::VARCHAR AS value
 FROM ({APPOINTMENTS}) AS earlier FULL JOIN ({CURRENT_APPOINTMENTS}) AS later USING (appointment_id)
 WHERE earlier IS DISTINCT FROM later
 """

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.operators import entries, grading, metrics, pairs, prose, retrieval, tuning
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder
 from visitlore.operators.matrices import load_matrix, save_matrix
-from visitlore.operators.models import LinearAdapter, Model, WordVectors, with_frozen_vectors
+from visitlore.operators.models import (
+    LinearAdapter,
+    Model,
+    TunedEncoder,
+    WordVectors,
+    with_frozen_vectors,
+)
+from visitlore.operators.onnx_encoder import MODEL_FILE, OnnxEncoder
 from visitlore.operators.pairs import DEFAULT_SEED, PAIR_COLUMNS, QUICK_RUN_ROWS
 from visitlore.operators.summaries import APPOINTMENT, tables_for_visits, with_lookups
-from visitlore.operators.transformer import Transformer
+from visitlore.plans import indexing, summaries
 from visitlore.plans.inputs import read_appointments, read_entries, read_questions, read_requests
 from visitlore.schemas import ddl
 from visitlore.sources.collection import VectorCollection
+from visitlore.sources.files import Folder
 from visitlore.sources.stored import StoredTable, save
 from visitlore.sources.tables import read_scheduling, read_table
 from visitlore.sources.workspace import materialize, new_folder
@@ -98,27 +105,52 @@ def training_pairs_export(
     output_dir: str | None = None,
     seed: int = DEFAULT_SEED,
     rows: int | None = None,
+    negatives: int = 1,
+    summary_dir: str | None = None,
 ) -> DataFrame:
     """Save all positive and negative pairs, and return what each appointment gave.
 
-    For a quick run, ``rows`` takes just the appointments of ``training_limit``.
+    Each appointment draws ``negatives`` others, of which the result shows the one of lowest id.
+    They come from the snapshot, or from the maintained summary in ``summary_dir``. For a quick
+    run, ``rows`` takes just that many appointments of lowest id.
     """
-    examples = _stored_examples(spark, data_dir, rows)
-    saved, _, _ = _export_pairs(examples, output_dir or new_folder(spark, "pairs"), seed)
-    positives = saved.where("label = 1").groupBy("appointment_id").count()
-    negatives = saved.where("label = 0").selectExpr(
-        "appointment_id", "passage_id AS negative_id", "passage AS negative_passage"
-    )
+    examples = _stored_examples(spark, data_dir, rows, summary_dir)
+    saved, _, _ = _export_pairs(examples, output_dir or new_folder(spark, "pairs"), seed, negatives)
+    return _with_saved_pairs(examples, saved).drop("negative_ids")
+
+
+def stored_summary_export(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    negatives: int = 1,
+    encoder: Encoder = DEFAULT_ENCODER,
+) -> DataFrame:
+    """Bring the appointment summary up to date, then train, index and audit from its stored rows.
+
+    The pairs, a new collection and the ``drift_audit`` of the exported one are stored, and all see
+    the same current appointments. The result has each appointment's part in all three.
+    """
+    output_dir = output_dir or new_folder(spark, "export")
+    summaries.appointment_summary_maintain(spark, data_dir, output_dir)
+    examples = _stored_examples(spark, data_dir, summary_dir=output_dir)
+    saved, _, _ = _export_pairs(examples, output_dir, seed, negatives)
+    indexed = indexing.index_backfill(spark, data_dir, output_dir, encoder, summary_dir=output_dir)
+    audit = indexing.index_drift_audit(spark, data_dir, summary_dir=output_dir)
     return (
-        examples.join(positives, "appointment_id", "left")
-        .join(negatives, "appointment_id", "left")
+        _with_saved_pairs(examples, saved)
+        .withColumn("record_id", F.col("appointment_id").cast("string"))
+        .join(indexed.select("record_id", "document"), "record_id")
+        .join(save(audit, f"{output_dir}/drift_audit"), "record_id")
         .selectExpr(
             "appointment_id",
+            "document",
+            "state AS index_state",
             "base_query",
             "passage",
-            "CAST(coalesce(count, 0) AS int) AS n_positive",
-            "negative_id",
-            "negative_passage",
+            "n_positive",
+            "negative_ids",
         )
     )
 
@@ -142,43 +174,64 @@ def minibatch_assign(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 
 def encoder_finetune(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    steps_per_epoch: int = tuning.Schedule.steps_per_epoch,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Tune an adapter on the labelled pairs; store every evaluation and the best one's weights.
 
     The adapter is one linear map on the pairs' stored vectors, so the encoder itself is not needed.
     There is one row before training and one after every half epoch, and ``is_best`` marks the
-    trained one of highest Spearman correlation.
+    trained one of highest Spearman correlation. A ``batch_size`` overrides ``steps_per_epoch``.
     """
-    schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed)
+    schedule = tuning.Schedule(seed=seed, steps_per_epoch=steps_per_epoch, batch_size=batch_size)
     labelled = read_table(spark, data_dir, "training_pair")
     weights_dir = f"{output_dir or new_folder(spark, 'tuning')}/adapter"
     scorable = with_frozen_vectors(labelled)
     return _tune(scorable, labelled.count(), LinearAdapter(), schedule, weights_dir)
 
 
-def transformer_finetune(
+def word_vector_finetune(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    pretrained: str | None = None,
     seed: int = DEFAULT_SEED,
+    steps_per_epoch: int = tuning.Schedule.steps_per_epoch,
+    batch_size: int | None = None,
     pairs_dir: str | None = None,
 ) -> DataFrame:
-    """Tune all weights of a sentence encoder on the pairs' texts, and store the best checkpoint.
+    """Tune a vector for every hashed word on the pairs' texts, and store the best checkpoint.
 
-    ``pretrained`` names a sentence-transformers model. Without one there is no transformer to
-    tune, and the job tunes the word vectors of the offline encoder instead. ``pairs_dir`` takes
-    the pairs from the output of ``training_pairs_export`` rather than from the data folder.
+    The encoder starts as the offline one and learns which different words mean the same. The result
+    is like that of ``encoder_finetune``. ``pairs_dir`` takes the pairs from the output of
+    ``training_pairs_export`` rather than from the data folder.
     """
-    model = Transformer(pretrained) if pretrained else WordVectors()
-    schedule = replace(tuning.FULL_SCHEDULE, seed=seed)
+    schedule = tuning.Schedule(seed=seed, steps_per_epoch=steps_per_epoch, batch_size=batch_size)
     if pairs_dir:
         labelled = _pair_table(spark, pairs_dir).required().read()
     else:
         labelled = read_table(spark, data_dir, "training_pair")
     output_dir = output_dir or new_folder(spark, "tuning")
-    return _tune(labelled, labelled.count(), model, schedule, f"{output_dir}/encoder")
+    return _tune(labelled, labelled.count(), WordVectors(), schedule, f"{output_dir}/encoder")
+
+
+def embed_with_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Embed all documents and prompts with a saved sentence encoder, as ``embed_text`` lists them.
+
+    ``model_dir`` holds a pretrained ONNX model, or the weights that ``word_vector_finetune`` saved.
+    Without one, that job first tunes an encoder on the labelled pairs.
+    """
+    if not model_dir:
+        word_vector_finetune(spark, data_dir, tuned_dir := new_folder(spark, "tuning"))
+        model_dir = f"{tuned_dir}/encoder"
+    if Folder(spark, model_dir).exists(MODEL_FILE):
+        encoder = OnnxEncoder.distribute(spark, model_dir)
+    else:
+        encoder = TunedEncoder(WordVectors(), load_matrix(spark, model_dir))
+    return indexing.embed_text(spark, data_dir, encoder)
 
 
 def summary_to_tuned_encoder(
@@ -198,7 +251,7 @@ def summary_to_tuned_encoder(
     saved, n_positive, n_negative = _export_pairs(examples, output_dir, seed)
     scorable, model = with_frozen_vectors(saved, encoder), LinearAdapter(encoder.width)
     # Pairs that share a passage stay together, so that a batch maps it only once.
-    schedule = replace(tuning.ADAPTER_SCHEDULE, seed=seed, shuffled_by="passage_id")
+    schedule = tuning.Schedule(seed=seed, shuffled_by="passage_id")
     with tuning.sharded(scorable, n_positive + n_negative, schedule) as shards:
         split = pairs.with_split(shards, seed)
         train, validation = split.where("split = 'train'"), split.where("split = 'validation'")
@@ -293,23 +346,47 @@ def _tune(
     return save(marked, f"{weights_dir}_metrics")
 
 
-def _stored_examples(spark: SparkSession, data_dir: str, rows: int | None = None) -> DataFrame:
+def _stored_examples(
+    spark: SparkSession, data_dir: str, rows: int | None = None, summary_dir: str | None = None
+) -> DataFrame:
     if rows is None:
-        appointments = read_appointments(spark, data_dir, spread=True)
+        appointments = read_appointments(spark, data_dir, spread=True, summary_dir=summary_dir)
+    elif summary_dir:
+        stored = read_appointments(spark, data_dir, summary_dir=summary_dir)
+        appointments = stored.orderBy("appointment_id").limit(rows)
     else:
         appointments = training_limit(spark, data_dir, rows)
     return materialize(pairs.examples(appointments), "examples")
 
 
+def _with_saved_pairs(examples: DataFrame, saved: DataFrame) -> DataFrame:
+    """Examples with the number of their positive pairs, and what their negative ones drew."""
+    given = saved.groupBy("appointment_id").agg(
+        F.expr("count_if(label = 1) AS n_positive"),
+        F.expr(
+            """sort_array(collect_list(if(label = 0, struct(passage_id, passage), NULL))) AS drawn"""
+        ),
+    )
+    return examples.join(given, "appointment_id", "left").selectExpr(
+        *examples.columns,
+        "CAST(coalesce(n_positive, 0) AS int) AS n_positive",
+        "get(drawn, 0).passage_id AS negative_id",
+        "get(drawn, 0).passage AS negative_passage",
+        "coalesce(drawn.passage_id, array()) AS negative_ids",
+    )
+
+
 def _pair_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/training_pairs", ddl(PAIR_COLUMNS))
 
 
-def _export_pairs(examples: DataFrame, output_dir: str, seed: int) -> tuple[DataFrame, int, int]:
+def _export_pairs(
+    examples: DataFrame, output_dir: str, seed: int, negatives: int = 1
+) -> tuple[DataFrame, int, int]:
     """The pairs as loaded back from their table, and the numbers of positives and negatives."""
-    table = _pair_table(examples.sparkSession, output_dir)
-    table.replace(pairs.training_pairs(examples, seed))
-    saved = table.read()
-    n_positive, n_negative = saved.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    table, written = _pair_table(examples.sparkSession, output_dir), Observation()
+    counts = F.expr("count_if(label = 1) AS positive"), F.expr("count_if(label = 0) AS negative")
+    table.replace(pairs.training_pairs(examples, seed, negatives).observe(written, *counts))
+    n_positive, n_negative = (written.get.get(name, 0) for name in ("positive", "negative"))
     log.info("Saved %d positive and %d negative pairs", n_positive, n_negative)
-    return saved, n_positive, n_negative
+    return table.read(), n_positive, n_negative

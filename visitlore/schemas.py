@@ -122,6 +122,7 @@ FILES = {
         "body": "string",
         "grade": "string",
     },
+    "saved_answer": {"answer_id": "bigint", "prompt_id": "bigint", "answer": "string"},
     "training_pair": {
         "pair_id": "bigint",
         "query_text": "string",

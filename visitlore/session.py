@@ -15,8 +15,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Half the size of the default codec for documents and vectors, and no slower to write.
     "spark.sql.parquet.compression.codec": "zstd",
-    # A JSON object that repeats a key keeps the last value instead of being unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Isolated, every stream starts Python workers and a class loader of its own.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows planning.

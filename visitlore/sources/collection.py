@@ -56,6 +56,12 @@ class VectorCollection(KeyedTable):
         self._check_encoder()
         return super().current()
 
+    def searchable(self) -> DataFrame:
+        """``current``, for a search. Vectors of a named encoder need prompts embedded by it."""
+        if not self.note and (named := self.notes() - {""}):
+            raise EncoderMismatch(f"{self.folder.path} can only be searched with {named}")
+        return self.current()
+
     def _check_encoder(self) -> None:
         if self.note and (others := self.notes() - {"", self.note}):
             raise EncoderMismatch(f"{self.folder.path} was embedded with {others}, not {self.note}")

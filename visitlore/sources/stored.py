@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitlore.operators.merge import latest, merge_newer
@@ -70,6 +71,9 @@ class StoredTable:
         """A number that grows with every write."""
         return max((part.number for part in self._parts()), default=0)
 
+    def last_tag(self) -> str | None:
+        return next((part.tag for part in reversed(self._parts())), None)
+
     def notes(self) -> set[str]:
         return {self.folder.read_text(f"{part.name}/{_MARKER}") for part in self._parts()}
 
@@ -163,9 +167,9 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table of one row per key, in which the highest ``seq`` wins whenever it was written.
 
-    Each write has one row per key, with the columns ``seq`` and ``deleted``. Appending never reads
-    the table, so it costs the same however large that is. Deleted rows stay as tombstones, or an
-    older write that arrives late would bring them back.
+    Each write has one row per key, with the columns ``seq`` and ``deleted``. Of equal ``seq`` the
+    later write wins. Appending never reads the table, so it costs the same however large that is.
+    Deleted rows stay as tombstones, or an older write that arrives late would bring them back.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], **options):
@@ -176,6 +180,11 @@ class KeyedTable(StoredTable):
         """The rows that are not deleted."""
         return self.read().where("NOT deleted").drop("deleted")
 
+    def since(self, version: int) -> DataFrame | None:
+        """At least the rows written after a ``version``; none if the table was replaced since."""
+        newer = [part for part in self._parts() if part.number > version]
+        return self._combine(newer) if all(part.first for part in newer) else None
+
     def history(self) -> DataFrame:
         """The rows of all parts: each key's current row, and those not yet folded away."""
         return self._scan(self._parts())
@@ -184,7 +193,10 @@ class KeyedTable(StoredTable):
         if len(parts) < 2:
             return self._scan(parts)
         oldest, others = self._scan(parts[:1]), self._scan(parts[1:])
-        return merge_newer(oldest, latest(others, self.key) if parts[2:] else others, self.key)
+        if parts[2:]:
+            placed = others.withColumn("_part", F.col("_metadata.file_path"))
+            others = latest(placed, self.key, F.desc("_part")).drop("_part")
+        return merge_newer(oldest, others, self.key)
 
 
 def as_initial(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from visitlore.schemas import FILES, ddl
 from visitlore.sources.files import Folder
 from visitlore.sources.tables import read_table, table_path
-from visitlore.sources.workspace import PARQUET_OPTIONS
 
 # A backlog is worked off in micro-batches of about this much compressed input per core.
 BATCH_BYTES_PER_CORE = 64 << 20
@@ -39,22 +38,10 @@ def file_stream(
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
 
-def replay_stream(
-    spark: SparkSession, data_dir: str, name: str, spool_dir: str, batches: int
-) -> DataFrame:
-    """An archived table as a stream of about ``batches`` micro-batches.
-
-    A micro-batch takes whole files. If the table has too few, its rows are copied unchanged to more
-    files in ``spool_dir``; a later call streams the same copy.
-    """
-    files_per_batch = spark.sparkContext.defaultParallelism
-    if not Folder(spark, spool_dir).exists(f"{name}.parquet/_SUCCESS"):
-        table = read_table(spark, data_dir, name)
-        if (n_files := len(table.inputFiles())) >= batches:
-            return file_stream(spark, data_dir, name, math.ceil(n_files / batches))
-        spooled = table.repartition(batches * files_per_batch, table.columns[0])
-        spooled.write.options(**PARQUET_OPTIONS).parquet(table_path(spool_dir, name), mode="append")
-    return file_stream(spark, spool_dir, name, files_per_batch)
+def replay_stream(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
+    """An archived table as a stream of at most ``batches`` micro-batches of whole files."""
+    n_files = len(read_table(spark, data_dir, name).inputFiles())
+    return file_stream(spark, data_dir, name, math.ceil(n_files / batches))
 
 
 def kafka_stream(

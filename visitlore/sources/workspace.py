@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,7 +29,8 @@ _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", d
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 
-    Only a local session, whose executors share its disk, may leave it unset.
+    Only a local session, whose executors share its disk, may leave it unset. It then gets a
+    temporary folder, which goes when the program ends.
     """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -35,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="visitlore-"))
+    made = tempfile.mkdtemp(prefix="visitlore-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    context.setCheckpointDir(made)
     return context.getCheckpointDir()
 
 
@@ -57,7 +62,7 @@ def short_lived_results(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived_folder.reset(token)
-    folder.remove("")
+        folder.remove("")
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
