@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +74,14 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run the one of the ``offered`` jobs, by default all ``jobs``, that the arguments name."""
+    offered = offered or jobs()
+    options = _parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("visitlore").setLevel(logging.INFO)
     spark = build_session()
-    job = jobs()[options.job]
+    job = offered[options.job]
     given = {name: _argument(name, spark, options) for name in inspect.signature(job).parameters}
     with short_lived_results(spark):
         result = job(spark, **{name: value for name, value in given.items() if value is not None})
@@ -89,11 +91,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One sub-command per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser("visitlore", description="Run one of the jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():

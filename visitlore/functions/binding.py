@@ -20,3 +20,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters and projections read the computed value."""
     return df.withColumn(name, F.explode(F.array(value)))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that none of the DataFrame's columns has, in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from visitlore.functions.binding import unused_name
 from visitlore.sources.workspace import materialize
 
 # Below this size per core, a Parquet table may have fewer row groups than there are cores.
@@ -111,7 +112,8 @@ def join_each(
             continue
         hashes, n_parts = crowded[key]
         parts = f"if(xxhash64({key}) IN ({', '.join(map(str, hashes))}), {n_parts}L, 1L)"
-        salted = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {parts}) AS _salt")
-        copied = other.selectExpr("*", f"explode(sequence(0L, {parts} - 1)) AS _salt")
-        rows = salted.join(copied, [key, "_salt"], how).drop("_salt")
+        salt = unused_name(rows, "_salt")
+        salted = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {parts}) AS {salt}")
+        copied = other.selectExpr("*", f"explode(sequence(0L, {parts} - 1)) AS {salt}")
+        rows = salted.join(copied, [key, salt], how).drop(salt)
     return rows
