@@ -82,5 +82,6 @@ def test_sequences_hold_their_pieces_in_order(spark, tokenizer_dir):
     assert np.frombuffer(row.ids, "<u4").tolist() == [257, 257, 257, 2, 257, 2, 257, 2]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert jobs.packing_plan(spark.createDataFrame([], DOCS)).isEmpty()
+def test_an_empty_table_gives_no_rows(spark, tmp_path):
+    folder = data_folder(spark.createDataFrame([], DOCS), tmp_path)
+    assert jobs.packed_pieces(spark, folder).isEmpty()

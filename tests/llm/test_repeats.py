@@ -13,7 +13,7 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
-from visitlore.llm import jobs, repeats
+from visitlore.llm import crowds, jobs, repeats
 
 
 def spans_by_brute_force(texts, width):
@@ -41,7 +41,7 @@ def test_removal_equals_that_of_remembering_every_window(spark, sample_dir, tmp_
 
 
 def test_salting_crowded_keys_changes_nothing(spark, monkeypatch, no_broadcasts):
-    monkeypatch.setattr(repeats, "_SAMPLE_ONE_IN", 2)
+    monkeypatch.setattr(crowds, "_SAMPLE_ONE_IN", 2)
     draw = random.Random(0)
     noise = ["".join(draw.choices("ab", k=draw.randrange(60))) for _ in range(600)]
     texts = [a + "a passage that a third of them share" * (i % 3 == 0) + b
@@ -58,7 +58,7 @@ def test_doubling_alone_finds_every_repeated_window(spark, width):
     windows = [(c[at : at + width], doc, at)
                for doc, c in enumerate(contents) for at in range(len(c) - width + 1)]
     first = {window: (doc, at) for window, doc, at in reversed(windows)}
-    rows = [(doc, 0, content) for doc, content in enumerate(contents)]
+    rows = [(doc, 0, content) for doc, content in enumerate([*contents, b"", b"x", b"x"])]
     passages = spark.createDataFrame(rows, "doc long, base long, bytes binary")
     found = repeats.repeated_windows(passages, width, anchor_bytes=()).select("doc", "start")
     assert sorted(found.collect()) == [(d, at) for w, d, at in windows if first[w] != (d, at)]

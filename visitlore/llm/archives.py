@@ -28,8 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from visitlore.functions.binding import unused_name
 from visitlore.llm import warc, zip_directory
-from visitlore.llm.frames import or_empty, shuffle_tasks, stage, unused_name
+from visitlore.llm.frames import or_empty, shuffle_tasks, stage
 from visitlore.operators.balance import join_each
 
 ID_FIELD = "WARC-Source-ID"
@@ -66,13 +67,15 @@ def write_packages(
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and
     the others revisit it. A null id is the smallest, a null page is empty, a null URL is
-    ``about:blank``, and repeated rows give equal records. Other columns are ignored.
+    ``about:blank``, and repeated rows give equal records. A page of any length is one record, an
+    empty table gives no package, and other columns are ignored.
 
     The table of paths is saved as ``manifest`` in the folder. It lists only the packages of tasks
     that succeeded, so one that a lost executor left half written is never read.
     """
-    rows = pages.select(id_column, F.coalesce(url, F.lit("about:blank")), or_empty(html).cast("binary"))
-    rows = rows.toDF("id", "url", "payload").withColumn("content", F.unhex(F.sha2("payload", 256)))
+    target, payload = F.coalesce(url, F.lit("about:blank")), or_empty(html).cast("binary")
+    rows = pages.select(id_column, target, payload).toDF("id", "url", "payload")
+    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     source = F.struct("id", "url", "content")
     shared = (
         rows.where(F.length("payload") >= min_revisit_bytes)
@@ -101,13 +104,14 @@ def write_packages(
         F.length("payload").alias("payload_bytes"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("body"),
     )
-    manifest = f"{folder.rstrip('/')}/manifest"
-    records.mapInArrow(partial(_write, folder=folder.rstrip("/")), "path string").write.parquet(manifest)
+    folder = folder.rstrip("/")
+    manifest = f"{folder}/manifest"
+    records.mapInArrow(partial(_write, folder=folder), "path string").write.parquet(manifest)
     return pages.sparkSession.read.schema("path string").parquet(manifest)
 
 
 def read_index(packages: DataFrame) -> DataFrame:
-    """For each distinct ``path``, the ``offset`` and ``length`` in the file of every indexed record.
+    """For each distinct ``path``, the ``offset`` and ``length`` of every indexed record in it.
 
     A WARC member that no index covers, or that ZIP compressed, is one range without a ``url``. A
     damaged directory or index gives a row with an ``error``.
@@ -169,8 +173,8 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
         store, place = _resolve(path)
         store.create_dir(posixpath.dirname(place))
         with store.open_output_stream(place) as file, zipfile.ZipFile(file, "w") as package:
-            resources = []
-            for number, pair in enumerate(chain([first], islice(members, _MEMBERS_PER_PACKAGE - 1))):
+            resources, others = [], islice(members, _MEMBERS_PER_PACKAGE - 1)
+            for number, pair in enumerate(chain([first], others)):
                 for name, content in _named(number, *pair).items():
                     package.writestr(name, content)
                     digest = f"sha256:{hashlib.sha256(content).hexdigest()}"
@@ -222,8 +226,13 @@ def _locate(file: BinaryIO) -> Iterator[dict]:
             member = by_name[entry["filename"]]
             if member.method == zip_directory.STORED:
                 covered.add(member)
-                place = {"offset": member.offset + int(entry["offset"]), "length": int(entry["length"])}
-                yield {"member": member.name, "method": member.method, "url": entry.get("url"), **place}
+                yield {
+                    "member": member.name,
+                    "method": member.method,
+                    "url": entry.get("url"),
+                    "offset": member.offset + int(entry["offset"]),
+                    "length": int(entry["length"]),
+                }
     for member in unindexed:
         if member not in covered:
             yield {"member": member.name, **member._asdict()}

@@ -33,7 +33,11 @@ ENCODING_BYTES = 8 << 20
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
-    """The token ids of each whole text, without special tokens. Null and empty texts have none."""
+    """The token ids of each whole text, of any length, without special tokens.
+
+    Null and empty texts have none. The ids depend on the text alone, so repeated rows get the same
+    ones whatever other columns there are, and an empty table gives no rows.
+    """
     return map_texts(vocabulary.encode, text, "array<int>", ENCODING_BYTES)
 
 
@@ -128,7 +132,8 @@ class Vocabulary:
         """Load a plain byte-level file of the tokenizers library, with its listed merges."""
         spec = json.loads(Path(path).read_bytes())
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        is_plain = splitter.get("type") == "ByteLevel" and not splitter["add_prefix_space"]
+        if spec["normalizer"] or not is_plain:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         # Such files spell a printable byte as itself, and the others as U+0100 onwards.
         printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -42,10 +42,12 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 
     Within a conversation, an id links its first call to its first result. Messages that are not
     linked results keep the order of their turns, with null turns first and ties in a fixed order.
-    Rows without ``conv_id`` form one conversation. A null text stays null, and null or empty
-    arguments are ``{}``. Each problem starts with its kind: ``unknown_role``, ``unknown_tool``,
-    ``malformed_arguments``, ``invalid_arguments``, ``missing_id``, ``repeated_id``,
-    ``unanswered_call``, ``unmatched_result``, ``unknown_reference`` or ``circular_reference``.
+    Rows without ``conv_id`` form one conversation, repeated rows count once, and an empty table
+    gives no rows. Texts stay whole, null and empty ones too. Null or empty arguments are ``{}``.
+
+    Each problem starts with its kind: ``unknown_role``, ``unknown_tool``, ``malformed_arguments``,
+    ``invalid_arguments``, ``missing_id``, ``repeated_id``, ``unanswered_call``,
+    ``unmatched_result``, ``unknown_reference`` or ``circular_reference``.
     """
     for schema in tools.values():
         json_rules.check_schema(schema)
@@ -70,7 +72,8 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         return join_each(rows, "message", {"address": links})
 
     def finding(rows: DataFrame, kind: str, follows: str = "NULL") -> DataFrame:
-        return rows.selectExpr("message", f"{kind} || ' ' || id AS problem", f"{follows} AS follows")
+        problem = f"{kind} || ' ' || id AS problem"
+        return rows.selectExpr("message", problem, f"{follows} AS follows")
 
     findings = [
         finding(
@@ -91,16 +94,23 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         .groupBy("message")
         .agg(F.collect_set("problem").alias("found"), F.max("follows").alias("follows"))
     )
-    placed = rendered.join(found, "message", "left").selectExpr(
-        "message.*",
-        "json",
-        "sort_array(array_union(problems, coalesce(found, array()))) AS problems",
-        "coalesce(follows.message.turn, if(follows IS NULL, message.turn, NULL)) AS after_turn",
+    # Only the messages' keys are put in order. Their texts follow in one join.
+    placed = rendered.select("message").join(found, "message", "left").selectExpr(
+        "message",
+        "message.conv_id",
+        "coalesce(found, array()) AS found",
+        "if(follows IS NULL, message.turn, follows.message.turn) AS after_turn",
         "coalesce(follows.message.tie, message.tie) AS after_tie",
         "coalesce(follows.step, -1) AS step",
     )
     ranked = with_rank(placed, "conv_id", ["after_turn", "after_tie", "step"])
-    return ranked.selectExpr("conv_id", "turn", "rank - 1 AS position", "json", "problems")
+    return rendered.join(ranked, "message").selectExpr(
+        "conv_id",
+        "message.turn",
+        "rank - 1 AS position",
+        "json",
+        "sort_array(array_union(problems, found)) AS problems",
+    )
 
 
 def transcripts(formatted: DataFrame, messages_per_part: int = 256) -> DataFrame:

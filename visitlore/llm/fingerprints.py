@@ -31,7 +31,8 @@ def fingerprint(text: Column | str, average_bytes: int = 64) -> Column:
     """The sorted set of a whole text's chunks, each as a 48-bit digest above its 16-bit length.
 
     Chunks hold from a quarter of ``average_bytes`` to four times as many; the last may be shorter.
-    Equal texts have equal fingerprints, and null and empty texts have the empty one.
+    Equal texts have equal fingerprints, whatever their rows' other columns. Null and empty texts
+    have the empty one, and that of a long text grows with it. An empty table gives no rows.
     """
     if not 64 <= average_bytes < 1 << _LENGTH_BITS - 2:
         raise ValueError("The average chunk must hold from 64 to 16,383 bytes")

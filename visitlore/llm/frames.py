@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from contextvars import copy_context
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlore.sources.workspace import materialize_counted
+from visitlore.sources.workspace import materialize_counted, short_lived_results
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,6 +32,13 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     return stage_counted(df, label)[0]
 
 
+def stage_last(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``stage`` the result of some steps, and remove the tables that they stored on the way."""
+    outside = copy_context()
+    with short_lived_results(spark):
+        return outside.run(stage, steps(), label)
+
+
 def shuffle_tasks(df: DataFrame) -> int:
     """The session's number of shuffle partitions.
 
@@ -37,14 +47,19 @@ def shuffle_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the DataFrame's columns has, in any case."""
-    taken = {column.lower() for column in df.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 def or_empty(text: Column | str) -> Column:
     """A text, with null read as empty."""
     return F.coalesce(text, F.lit(""))
+
+
+def united(ranges: DataFrame, *owner: str) -> DataFrame:
+    """Each owner's ranges ``[start, stop)``, with those that touch or overlap made into one."""
+    in_order = Window.partitionBy(*owner).orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("opens", F.col("start") > reached)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy(*owner, "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .drop("run")
+    )

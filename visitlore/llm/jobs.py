@@ -104,8 +104,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page by the rules. One that no rule fits is allowed."""
-    listed = [F.struct(F.lit(rule), F.lit(verdict)) for rule, verdict in URL_RULES]
-    rules = spark.range(1, numPartitions=1).select(F.inline(F.array(listed))).toDF("rule", "verdict")
+    listed = F.array([F.struct(F.lit(rule), F.lit(verdict)) for rule, verdict in URL_RULES])
+    rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("rule", "verdict")
     judged = url_rules.with_verdict(spark.read.parquet(table_path(data_dir, "pages")), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
@@ -128,15 +128,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Lay all documents out in training sequences."""
-    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+    """Lay all documents out in training sequences, and report each piece's place and checksum."""
+    pieces = token_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of some documents, with a checksum of its token ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Some documents as pieces that fit a sequence, each with a checksum of its token ``ids``."""
     vocabulary = bpe.Vocabulary.from_json(_file(tokenizer_dir, "byte_bpe_50k.json"))
     pieces = packing.cut_pieces(docs, vocabulary, END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")
 
 
 def archive_round_trip(
@@ -164,5 +165,18 @@ def archive_round_trip(
     )
 
 
+JOBS = (
+    bpe_round_trip,
+    fingerprint_likeness,
+    language_predictions,
+    repeated_passages,
+    url_verdicts,
+    quality_verdicts,
+    near_duplicates,
+    packed_pieces,
+    archive_round_trip,
+)
+
+
 def _file(tokenizer_dir: str | None, name: str) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

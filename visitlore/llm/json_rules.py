@@ -33,7 +33,8 @@ _LIMITS = {
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
 }
-_STRUCTURE = {"type", "enum", "const", "anyOf", "required", "properties", "additionalProperties", "items"}
+_CHOICES = {"type", "enum", "const", "anyOf"}
+_STRUCTURE = {"required", "properties", "additionalProperties", "items"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 _MAX_DEPTH = 100
@@ -97,7 +98,7 @@ def check_schema(schema: Schema) -> None:
     """Raise ``ValueError`` for a keyword that ``violations`` would pass over."""
     if isinstance(schema, bool):
         return
-    if unknown := schema.keys() - _LIMITS.keys() - _STRUCTURE - _ANNOTATIONS:
+    if unknown := schema.keys() - _LIMITS.keys() - _CHOICES - _STRUCTURE - _ANNOTATIONS:
         raise ValueError(f"Unsupported schema keywords: {', '.join(sorted(unknown))}")
     single = (schema.get(keyword, True) for keyword in ("items", "additionalProperties"))
     for part in (*single, *schema.get("anyOf", ()), *schema.get("properties", {}).values()):

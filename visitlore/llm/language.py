@@ -18,13 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlore.functions.binding import with_column_once
+from visitlore.functions.binding import unused_name, with_column_once
 from visitlore.llm.arrays import SLICE_BYTES, flat_bytes, map_texts, offsets_of, slice_bounds
-from visitlore.llm.frames import stage, unused_name
+from visitlore.llm.frames import stage
+from visitlore.sources.workspace import short_lived_results
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
+# The more text is counted at once, the fewer partial counts there are to shuffle.
+_COUNTED_BYTES = 2 << 20
 _PROBE_MULTIPLIERS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64
 )
@@ -78,6 +81,8 @@ def learn_languages(
     size is at most ``texts_per_language``. Its filter of ``2 ** slot_bits`` slots takes the n-grams
     that make up at least ``min_frequency`` of its n-grams, unless they are less than
     ``min_affinity`` times as frequent as in another language, as those of quoted passages are.
+    An n-gram that only one of a language's texts holds is left out too, so that a mislabelled text
+    cannot vouch for itself.
     """
     if not 1 <= min(orders) <= max(orders) <= 7:
         raise ValueError("An n-gram must hold from 1 to 7 bytes")
@@ -96,8 +101,9 @@ def learn_languages(
     if sizes:
         size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
         sample = labelled.where(F.pmod(F.xxhash64("text"), size) < texts_per_language).distinct()
-        profiles = _profiles(sample, tuple(orders), min_frequency, min_affinity).groupBy("lang")
-        bitmaps = dict(profiles.applyInArrow(bitmap, "lang string, bits binary").collect())
+        with short_lived_results(docs.sparkSession):
+            profiles = _profiles(sample, tuple(orders), min_frequency, min_affinity).groupBy("lang")
+            bitmaps = dict(profiles.applyInArrow(bitmap, "lang string, bits binary").collect())
 
     languages = tuple(language for language in sizes if language in bitmaps)
     masks, fills = np.zeros(((len(languages) + 7) // 8, 1 << slot_bits), np.uint8), []
@@ -114,7 +120,8 @@ def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text")
 
     The score is the corrected share of the whole text's n-grams that the language contains, from
     0 to 1. Ties go to the language with more training rows. A text that is null or has no letter
-    is ``und`` with score 0, and so is every text if no language was learned.
+    is ``und`` with score 0, and so is every text if no language was learned. A long text is read
+    to its end in blocks. Repeated rows get the same prediction, and an empty table gives no rows.
     """
     if not filters.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -142,11 +149,14 @@ def _profiles(
     sample: DataFrame, orders: tuple[int, ...], min_frequency: float, min_affinity: float
 ) -> DataFrame:
     """The n-grams of each language's filter, of which there are at most 1 / ``min_frequency``."""
-    counted = sample.mapInArrow(partial(_count, orders=orders), "lang string, gram long, n long")
-    counts = stage(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "ngram-counts")
-    totals = F.broadcast(counts.groupBy("lang").agg(F.sum("n").alias("total")))
+    schema = "lang string, gram long, n long, texts long"
+    counted = sample.mapInArrow(partial(_count, orders=orders), schema).groupBy("lang", "gram")
+    counts = stage(counted.agg(*(F.sum(c).alias(c) for c in ("n", "texts"))), "ngram-counts")
+    # One row for each of at most MAX_LANGUAGES.
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.max("texts").alias("most"))
     return (
-        counts.join(totals, "lang")
+        counts.join(F.broadcast(totals), "lang")
+        .where("texts > 1 OR most = 1")
         .withColumn("frequency", F.col("n") / F.col("total"))
         .where(F.col("frequency") >= min_frequency)
         .withColumn("highest", F.max("frequency").over(Window.partitionBy("gram")))
@@ -156,14 +166,18 @@ def _profiles(
 
 
 def _count(batches: Iterator[pa.RecordBatch], orders: tuple[int, ...]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of each language's n-grams, and of the ``texts`` that hold them, up to 2."""
     for batch in batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in slice_bounds(texts, 8 * SLICE_BYTES):
-                for _, grams in _ngrams(texts[rows], orders, 8 * SLICE_BYTES):
-                    grams, counts = np.unique(grams, return_counts=True)
-                    columns = [pa.repeat(language, len(grams)), grams, counts]
-                    yield pa.record_batch(columns, ["lang", "gram", "n"])
+            for some in slice_bounds(texts, _COUNTED_BYTES):
+                for rows, grams in _ngrams(texts[some], orders, _COUNTED_BYTES):
+                    found = pa.table({"gram": grams, "row": rows}).group_by("gram", False)
+                    found = found.aggregate([("row", "count"), ("row", "min"), ("row", "max")])
+                    n_texts = pc.if_else(pc.equal(found["row_min"], found["row_max"]), 1, 2)
+                    columns = pa.repeat(language, len(found)), found["gram"], found["row_count"]
+                    counts = pa.table([*columns, n_texts], ["lang", "gram", "n", "texts"])
+                    yield from counts.to_batches()
 
 
 def _ngrams(

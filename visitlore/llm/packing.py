@@ -16,12 +16,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlore.functions.binding import unused_name
 from visitlore.llm.arrays import cut_bytes, offsets_of, slice_bounds
 from visitlore.llm.bin_completion import pack_lengths
 from visitlore.llm.bpe import ENCODING_BYTES, Vocabulary
-from visitlore.llm.frames import stage_counted
+from visitlore.llm.frames import shuffle_tasks, stage_counted
 
+# How long the search may look for a better packing of a pool. Every piece is placed regardless.
 _STEPS_PER_POOL, _STEPS_PER_PIECE = 100_000, 20
+# A task is dealt this share of a pool, so that chance does not leave it a tiny second one.
+_POOL_FILL = 0.95
+_SEQUENCE_BITS = 36
 
 
 def cut_pieces(
@@ -36,7 +41,8 @@ def cut_pieces(
     and ``ids``, as little-endian unsigned 32-bit integers.
 
     All pieces but a document's first hold ``capacity`` ids. A null or empty text is the end id
-    alone. Every row is cut, whether or not its id is null or repeated; other columns are ignored.
+    alone. Every row is cut, whether or not its id is null or repeated. An empty table gives no
+    pieces, and other columns are ignored.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,17 +83,29 @@ def pack(
 
     The ``length`` of a sequence's pieces adds up to at most ``capacity``, and they follow each
     other from offset 0. Repeated rows each get a place. A piece whose length is null or not from
-    1 to the capacity gets nulls. A task holds at most ``pool_size`` pieces at a time.
+    1 to the capacity gets nulls. The hash of the ``key`` deals the pieces into pools, of which a
+    task holds one at a time: ``pool_size`` lengths, and none of the token ids.
     """
-    stored, count = stage_counted(pieces.drop("sequence_id", "offset"), "pieces")
-    n_pools = 1 + int(count / (0.95 * pool_size))
-    dealt = stored.repartition(n_pools, *key).sortWithinPartitions(F.xxhash64(*key), "length")
-    schema = stored.selectExpr("*", "bigint(NULL) AS sequence_id", "bigint(NULL) AS offset").schema
-    return dealt.mapInArrow(partial(_pack_pools, capacity=capacity, pool_size=pool_size), schema)
+    number = unused_name(pieces, "number")
+    numbered = pieces.withColumn(number, F.monotonically_increasing_id())
+    stored, count = stage_counted(numbered.drop("sequence_id", "offset"), "pieces")
+    n_tasks = min(shuffle_tasks(pieces), 1 + int(count / (_POOL_FILL * pool_size)))
+    places = (
+        stored.where(F.col("length").between(1, capacity))
+        .select(number, "length", F.xxhash64(*key))
+        .toDF("number", "length", "draw")
+        .repartition(n_tasks, "draw", "length")
+        .sortWithinPartitions("draw", "number")
+        .mapInArrow(
+            partial(_pack_pools, capacity=capacity, pool_size=pool_size),
+            "number long, sequence_id long, offset long",
+        )
+    )
+    return stored.join(places.withColumnRenamed("number", number), number, "left").drop(number)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: its ``ids``, and the ``lengths`` of its pieces for attention masks."""
+    """One row per sequence: its ``ids``, and the ``lengths`` of its pieces for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
     placed = packed.dropna(subset="sequence_id")
@@ -97,25 +115,25 @@ def sequences(packed: DataFrame) -> DataFrame:
 def _pack_pools(
     batches: Iterator[pa.RecordBatch], capacity: int, pool_size: int
 ) -> Iterator[pa.RecordBatch]:
-    first_id = TaskContext.get().partitionId() << 36
+    first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
     for pool in _pools(batches, pool_size):
-        lengths = pool["length"].fill_null(0).to_numpy()
-        is_misfit = (lengths < 1) | (lengths > capacity)
-        rows = np.flatnonzero(~is_misfit)
-        bins = pack_lengths(lengths[rows], capacity, _STEPS_PER_POOL + _STEPS_PER_PIECE * len(rows))
+        lengths, numbers = pool["length"].to_numpy(), np.empty(len(pool), np.int64)
+        bins = pack_lengths(lengths, capacity, _STEPS_PER_POOL + _STEPS_PER_PIECE * len(pool))
 
         slots = np.fromiter(chain.from_iterable(bins), np.int64)
         sizes = np.fromiter(map(len, bins), np.int64)
         bin_of, ends = np.arange(len(bins)).repeat(sizes), offsets_of(slots)
-        # Pieces of one length are interchangeable, so rows and slots pair up in sorted order.
-        rows[slots.argsort(kind="stable")] = rows[lengths[rows].argsort(kind="stable")]
-        placed = {"sequence_id": first_id + bin_of, "offset": ends[:-1] - ends[offsets_of(sizes)][bin_of]}
-        for name, of_slots in placed.items():
-            values = np.zeros(len(pool), np.int64)
-            values[rows] = of_slots
-            pool = pool.append_column(name, pa.array(values, mask=is_misfit))
+        # Pieces of one length are interchangeable, so they pair up with the slots in sorted order.
+        by_length = pool["number"].to_numpy()[lengths.argsort(kind="stable")]
+        numbers[slots.argsort(kind="stable")] = by_length
+        yield pa.record_batch(
+            {
+                "number": numbers,
+                "sequence_id": first_id + bin_of,
+                "offset": ends[:-1] - ends[offsets_of(sizes)][bin_of],
+            }
+        )
         first_id += len(bins)
-        yield from pool.to_batches()
 
 
 def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

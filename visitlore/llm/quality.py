@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlore.functions.binding import let
-from visitlore.llm.frames import or_empty, stage, unused_name
+from visitlore.functions.binding import let, unused_name
+from visitlore.llm.frames import or_empty, stage
 
 # The fit reads one count for each pattern of votes, and n rules have at most 3 ** n patterns.
 MAX_RULES = 12
@@ -37,6 +37,9 @@ class Rule(NamedTuple):
     bad: str
     good: str = "false"
 
+    def vote(self) -> Column:
+        return F.when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
+
 
 RULES = (
     Rule("symbols", bad="n_symbols > 0.1 * n_words"),
@@ -44,10 +47,10 @@ RULES = (
     Rule("capitals", bad="n_capitals > 0.3 * word_chars"),
     Rule("duplicate_lines", bad="n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_phrases", bad="n_repeat_words > 0.3 * n_words"),
-    Rule("letters", bad="n_non_letters > 0.3 * word_chars", good="n_non_letters < 0.1 * word_chars"),
-    Rule("plain_words", bad="n_odd_words > 0.3 * n_words", good="n_odd_words < 0.1 * n_words"),
-    Rule("function_words", bad="n_short_words < 0.06 * n_words", good="n_short_words > 0.15 * n_words"),
-    Rule("sentence_ends", bad="n_ended_lines < 0.2 * n_lines", good="n_ended_lines > 0.8 * n_lines"),
+    Rule("letters", "n_non_letters > 0.3 * word_chars", good="n_non_letters < 0.1 * word_chars"),
+    Rule("plain_words", "n_odd_words > 0.3 * n_words", good="n_odd_words < 0.1 * n_words"),
+    Rule("function_words", "n_short_words < 0.06 * n_words", good="n_short_words > 0.15 * n_words"),
+    Rule("sentence_ends", "n_ended_lines < 0.2 * n_lines", good="n_ended_lines > 0.8 * n_lines"),
 )
 
 
@@ -72,8 +75,12 @@ class LabelModel(NamedTuple):
         Only a bad vote can count against a document, and it cannot count for it. So the classes
         never swap, and a corpus without junk is not split along some other line.
         """
+
+        def weight(vote: int, ratio: float) -> float:
+            return min(0.0, math.log(ratio)) if vote == BAD else max(0.0, math.log(ratio))
+
         return [
-            {vote: (min if vote == BAD else max)(0.0, math.log(good[vote] / bad[vote])) for vote in good}
+            {vote: weight(vote, good[vote] / bad[vote]) for vote in good}
             for good, bad in zip(self.if_good, self.if_bad)
         ]
 
@@ -92,8 +99,8 @@ def with_quality(
     ``quality`` is the posterior probability. ``base_failed`` marks a text with too few words or
     too many repeated ones, as every null or empty text is. ``kept`` holds for the others whose
     quality is at least ``min_probability``. These replace any columns of the same names. Repeated
-    rows all count, and get the same verdict. Each text is read once; leave it out of ``columns``
-    unless it is needed, since they are stored in the shared folder.
+    rows all count, and get the same verdict. An empty table gives no rows. Each text is read once,
+    to its end; leave it out of ``columns`` unless it is needed, since they are stored.
     """
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"There must be from 1 to {MAX_RULES} rules")
@@ -102,7 +109,7 @@ def with_quality(
     fields = {field: F.col(name)[field] for field in measured.schema[name].dataType.names}
     measured = measured.withColumns(fields).drop(name)
 
-    votes = [F.when(F.expr(r.bad), BAD).when(F.expr(r.good), GOOD).otherwise(ABSTAIN) for r in rules]
+    votes = [rule.vote() for rule in rules]
     counted = measured.groupBy(F.array(votes)).count().collect()
     model = fit_label_model({tuple(pattern): n for pattern, n in counted}, len(rules))
     log_odds = F.lit(_logit(model.prior))
@@ -133,10 +140,11 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> La
                 tally[vote] += size
         return [{vote: n / sum(tally.values()) for vote, n in tally.items()} for tally in tallies]
 
-    model, posteriors = LabelModel(0.5, maximised(GOOD, []), maximised(BAD, [])), [0.0] * len(counted)
+    model = LabelModel(0.5, maximised(GOOD, []), maximised(BAD, []))
+    posteriors = [0.0] * len(counted)
     for _ in range(_MAX_STEPS):
-        evidence, before = model.evidence(), posteriors
-        log_odds = (sum(map(dict.get, evidence, votes), _logit(model.prior)) for votes, _ in counted)
+        evidence, prior_odds, before = model.evidence(), _logit(model.prior), posteriors
+        log_odds = (sum(map(dict.get, evidence, votes), prior_odds) for votes, _ in counted)
         posteriors = [1 / (1 + math.exp(-odds)) for odds in log_odds]
         if math.dist(before, posteriors) < _TOLERANCE:
             break

@@ -1,45 +1,32 @@
-"""Removing passages that occurred earlier in a corpus, by ranking suffixes with prefix doubling.
+"""Removing passages that occurred earlier in a corpus, by the ranks of their suffixes.
 
 A *window* is a string of ``min_bytes`` bytes within one document. Two windows are equal if their
-suffixes have the same rank at that depth. Spark finds the ranks by sorting pairs of ranks at
-growing offsets (Manber and Myers, 1993), discarding a suffix once its rank is unique (Dementiev et
-al., 2008).
+suffixes have the same rank at that depth (Lee et al., 2022), and ``doubling`` finds those ranks.
 
-A row for each byte would make every sort some forty times the size of the corpus. So the windows
-are first pre-aggregated in *segments*: runs of windows that share their *anchor*, the substring of
-least hash (Schleimer et al., 2003). Equal windows have equal anchors, and therefore
-
-- copies of a segment would rank alike at every depth, so only the first copy need be sorted;
-- a segment whose anchor is in no different segment already has unique ranks.
-
-The result is that of sorting every suffix, unless two segments of one anchor share a 64-bit digest.
+A row for each byte would make every sort some forty times the size of the corpus. So ``segments``
+first folds the copies of a run of windows into their first one, and sets aside the runs that are
+sure to be unique. The result is that of sorting every suffix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlore.llm.arrays import flat_bytes, slice_bounds
-from visitlore.llm.frames import or_empty, shuffle_tasks, stage, stage_counted, unused_name
+from visitlore.functions.binding import unused_name
+from visitlore.llm.doubling import tied_suffixes
+from visitlore.llm.frames import or_empty, stage, stage_last, united
+from visitlore.llm.segments import narrowed, shared_runs
 
 # Long documents are handled as overlapping passages of this many windows.
 _PASSAGE_WINDOWS = 1 << 15
 # Short anchors make few segments of the whole corpus; longer ones then trim what is left of it.
 _ANCHOR_SHARES = (0.25, 0.75, 0.96)
-# Up to this depth, a suffix's bytes serve as its rank.
-_LITERAL_DEPTH = 16
-# A key is crowded if one passage in a hundred holds it twenty times. Only the load depends on it.
-_SAMPLE_ONE_IN, _CROWD_SIZE, _MAX_CROWDS = 100, 20, 10_000
 
-_SEGMENTS = "doc long, base long, start int, stop int, anchor long, digest long"
 _SPANS = "array<struct<start: long, stop: long>>"
 
 
@@ -50,8 +37,9 @@ def with_repeats(
 
     These are the maximal ranges ``[start, stop)`` of the text's UTF-8 bytes, in order, that are
     covered by windows which also start earlier: under a smaller integer id, or earlier in the same
-    text. A null, empty or short text has none. Rows without an id come last, different texts of
-    one id are ordered by their hashes, and rows equal in id and text are one document.
+    text. A null, empty or short text has none, and a long one is searched whole by many tasks.
+    Rows without an id come last, different texts of one id are ordered by their hashes, and rows
+    equal in id and text are one document. An empty table gives no rows.
     """
     return _with_spans(docs, "repeats", id_column, text, min_bytes)
 
@@ -61,7 +49,8 @@ def remove_repeats(
 ) -> DataFrame:
     """The rows with their repeats cut out of the text, and without those that are all repeats.
 
-    A character goes if any of its bytes does. Null and empty texts stay as they are.
+    A character goes if any of its bytes does. Null and empty texts, and all other columns, stay as
+    they are.
     """
     name = unused_name(docs, "repeats")
     first = F.get(name, 0)
@@ -92,232 +81,61 @@ def repeated_windows(passages: DataFrame, min_bytes: int, anchor_bytes: Sequence
     """The runs ``[start, stop)`` of windows in each passage that also start at an earlier place.
 
     A passage is ``bytes`` at the place ``(doc, base)``. Segments are pre-aggregated once for each
-    of the ``anchor_bytes``; longer anchors make shorter segments. With none, all suffixes are sorted.
+    of the ``anchor_bytes``. With none, all suffixes are sorted.
     """
-    found = []
+    copies = []
     for length in anchor_bytes:
-        runs = stage(_preaggregate(passages, min_bytes, length), "segment-runs")
-        found.append(runs.where("is_copy").drop("is_copy"))
-        passages = stage(_narrow(passages, runs.where("NOT is_copy"), min_bytes), "passages")
+        runs = stage(shared_runs(passages, min_bytes, length), "segment-runs")
+        copies.append(runs.where("is_copy").drop("is_copy"))
+        passages = stage(narrowed(passages, runs.where("NOT is_copy"), min_bytes), "passages")
 
-    ranks = _rank_windows(passages, min_bytes).withColumn("place", F.expr("base + offset"))
+    ranks = tied_suffixes(passages, min_bytes).withColumn("place", F.expr("base + offset"))
     firsts = ranks.groupBy("rank").agg(F.min(F.struct("doc", "place")).alias("first"))
     later = ranks.join(firsts.select("first.*").hint("merge"), ["doc", "place"], "left_anti")
     later = later.selectExpr("doc", "base", "offset AS start", "offset + 1 AS stop")
-    return reduce(DataFrame.unionByName, found, later)
+    return reduce(DataFrame.unionByName, copies, later)
 
 
 def _with_spans(docs: DataFrame, name: str, id_column: str, text: str, min_bytes: int) -> DataFrame:
     if min_bytes < 2:
         raise ValueError("A repeat must hold at least 2 bytes")
-    # A place is the id and a number whose high half tells texts of one id apart.
     tie = F.xxhash64(or_empty(text))
     doc = F.coalesce(F.col(id_column).cast("long"), 2**63 - 1 - F.shiftrightunsigned(tie, 32))
-    version = tie.bitwiseAND(2**31 - 1)
-    passages = (
-        docs.select(doc, version, or_empty(text).cast("binary"))
-        .toDF("doc", "version", "bytes")
-        .selectExpr("*", f"explode(sequence(0, length(bytes), {_PASSAGE_WINDOWS})) AS start")
-        .selectExpr(
-            "doc",
-            "shiftleft(version, 32) + start AS base",
-            f"substring(bytes, start + 1, {_PASSAGE_WINDOWS + min_bytes - 1}) AS bytes",
-        )
-    )
-    anchor_bytes = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
-    windows = repeated_windows(passages, min_bytes, anchor_bytes)
-    covered = windows.selectExpr(
-        "doc",
-        "shiftright(base, 32) AS version",
-        f"base % {2**32} + start AS start",
-        f"base % {2**32} + stop + {min_bytes - 1} AS stop",
-    )
+    identity = doc.alias("doc"), tie.bitwiseAND(2**31 - 1).alias("version")
+    texts = docs.select(*identity, or_empty(text).cast("binary").alias("bytes"))
+    spans = stage_last(docs.sparkSession, partial(_spans, texts, min_bytes), "repeats")
+
     key, found = unused_name(docs, "document"), unused_name(docs, "found")
-    spans = (
-        _united(covered, "doc", "version")
-        .groupBy("doc", "version")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found))
-        .select(F.struct("doc", "version").alias(key), found)
-    )
     return (
-        docs.withColumn(key, F.struct(doc.alias("doc"), version.alias("version")))
-        .join(stage(spans, "repeats"), key, "left")
+        docs.withColumn(key, F.struct(*identity))
+        .join(spans.toDF(key, found), key, "left")
         .withColumn(name, F.coalesce(found, F.array().cast(_SPANS)))
         .drop(key, found)
     )
 
 
-def _rank_windows(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """Prefix doubling: a ``rank`` for each window that has an equal, the same for equal ones."""
-    depths = [(min_bytes + 1) // 2, min_bytes]
-    while depths[0] > _LITERAL_DEPTH:
-        depths.insert(0, (depths[0] + 1) // 2)
-    shifts = [deeper - depth for depth, deeper in pairwise(depths)]
-
-    ranks = passages.repartition(shuffle_tasks(passages), "doc", "base")
-    for step, shift in enumerate(shifts):
-        # Later steps read a window's ranks only at these offsets from its start.
-        needed = reduce(lambda sums, by: sums + [s + by for s in sums], shifts[step + 1 :], [0])
-        pair_up = partial(_rank_pairs, shift=shift, needed=needed)
-        if not step:
-            pair_up = partial(_literal_pairs, depth=depths[0], shift=shift, needed=needed)
-        pairs = _with_crowds(ranks, pair_up, "left", "right")
-        ranks, tied = stage_counted(_rerank(pairs), "suffix-ranks")
-        if not tied:
-            break
-    return ranks
-
-
-def _literal_pairs(passages: DataFrame, depth: int, shift: int, needed: list[int]) -> DataFrame:
-    offsets = ", ".join(f"sequence({at}, {at} + windows - 1)" for at in needed)
-    return (
-        passages.selectExpr("*", f"length(bytes) - {max(needed) + shift + depth - 1} AS windows")
-        .selectExpr("*", f"explode(array_distinct(concat({offsets}))) AS offset")
-        .withColumn("left", F.expr(f"substring(bytes, offset + 1, {depth})"))
-        .withColumn("right", F.expr(f"substring(bytes, offset + {shift + 1}, {depth})"))
-        .drop("bytes")
-    )
-
-
-def _rank_pairs(ranks: DataFrame, shift: int, needed: list[int]) -> DataFrame:
-    """Each suffix's rank with that ``shift`` bytes on. If that one was unique, so is the pair."""
-    offset = F.col("offset")
-    in_strides = Window.partitionBy("doc", "base").orderBy(offset % shift, offset)
-    is_next = F.lead(offset).over(in_strides) == offset + shift
-    is_needed = " OR ".join(f"offset - {at} BETWEEN 0 AND windows - 1" for at in needed)
-    paired = ranks.withColumn("right", F.when(is_next, F.lead("rank").over(in_strides)))
-    return paired.where(F.isnotnull("right") & F.expr(is_needed)).withColumnRenamed("rank", "left")
-
-
-def _rerank(pairs: DataFrame) -> DataFrame:
-    """Sort the pairs, rank each by where its first equal lies, and discard the unique ones."""
-    key = ["left", "right", "salt"]
-    equals = Window.partitionBy(*key)
-    return (
-        pairs.repartition(*key)
-        .sortWithinPartitions(*key)
-        .withColumn("sorted_at", F.monotonically_increasing_id())
-        .withColumn("rank", F.coalesce("crowd", F.min("sorted_at").over(equals)))
-        .withColumn("n_equal", F.count("*").over(equals))
-        .where("n_equal > 1 OR crowd IS NOT NULL")
-        .select("doc", "base", "offset", "windows", "rank")
-    )
-
-
-def _with_crowds(
-    source: DataFrame, derive: Callable[[DataFrame], DataFrame], *key: str
-) -> DataFrame:
-    """``derive(source)``, where the rows of a crowded key have its own negative number ``crowd``
-    and a ``salt`` that spreads them over the tasks. For other rows both are null."""
-    draw = F.xxhash64("doc", "base")
-    sizes = derive(source.where(draw % _SAMPLE_ONE_IN == 0)).groupBy(*key).count()
-    largest = sizes.where(F.col("count") >= _CROWD_SIZE).orderBy(F.desc("count")).limit(_MAX_CROWDS)
-    crowds = largest.drop("count").toArrow()
-    crowds = crowds.append_column("crowd", pa.array(-1 - np.arange(len(crowds))))
-    numbered = F.broadcast(source.sparkSession.createDataFrame(crowds))
-    salt = F.when(F.isnotnull("crowd"), F.pmod(draw, F.lit(shuffle_tasks(source))))
-    return derive(source).join(numbered, list(key), "left").withColumn("salt", salt)
+def _spans(texts: DataFrame, min_bytes: int) -> DataFrame:
+    """The texts that have repeats, as a struct of ``doc`` and ``version``, and their ranges.
 
-
-def _preaggregate(passages: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """Runs of windows that are later copies (``is_copy``), or else are still to be ranked.
-
-    Each part of a crowded anchor passes all its first copies on, as it cannot see the other parts.
+    The version tells texts of one id apart. It is the high half of a passage's ``base``, and the
+    passage's start in the text is the low half.
     """
-    cut = partial(_segments, width=min_bytes, anchor_bytes=anchor_bytes)
-    segments = _with_crowds(passages, lambda some: some.mapInArrow(cut, _SEGMENTS), "anchor")
-    in_order = Window.partitionBy("anchor", "salt").orderBy("digest", "doc", "base", "start")
-    in_anchor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def recurs(column: str) -> Column:
-        return F.lag(column).over(in_order).eqNullSafe(F.col(column))
-
-    flags = {
-        "is_same_row": recurs("doc") & recurs("base") & recurs("start"),
-        "is_copy": recurs("digest"),
-        "has_rival": F.min("digest").over(in_anchor) < F.max("digest").over(in_anchor),
-    }
-    wanted = "NOT is_same_row AND (is_copy OR has_rival OR salt IS NOT NULL)"
-    return _united(segments.withColumns(flags).where(wanted), "doc", "base", "is_copy")
-
-
-def _narrow(passages: DataFrame, runs: DataFrame, min_bytes: int) -> DataFrame:
-    """The passages that hold just these runs of windows."""
-    listed = runs.groupBy("doc", "base").agg(F.expr("collect_list(struct(start, stop)) AS runs"))
-    return (
-        passages.join(listed, ["doc", "base"])
-        .select("*", F.inline("runs"))
-        .selectExpr(
-            "doc",
-            "base + start AS base",
-            f"substring(bytes, start + 1, stop - start + {min_bytes - 1}) AS bytes",
-        )
-        .distinct()
+    passages = texts.selectExpr(
+        "doc",
+        f"""inline(transform(sequence(0, length(bytes), {_PASSAGE_WINDOWS}), start -> struct(
+            shiftleft(version, 32) + start AS base,
+            substring(bytes, start + 1, {_PASSAGE_WINDOWS + min_bytes - 1}) AS bytes)))""",
+    )
+    anchor_bytes = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
+    covered = repeated_windows(passages, min_bytes, anchor_bytes).selectExpr(
+        "doc",
+        "shiftright(base, 32) AS version",
+        f"base % {2**32} + start AS start",
+        f"base % {2**32} + stop + {min_bytes - 1} AS stop",
     )
-
-
-def _united(ranges: DataFrame, *owner: str) -> DataFrame:
-    """Each owner's ranges ``[start, stop)``, with those that touch or overlap made into one."""
-    in_order = Window.partitionBy(*owner).orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ranges.withColumn("opens", F.col("start") > reached)
-        .withColumn("run", F.count_if("opens").over(in_order))
-        .groupBy(*owner, "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-        .drop("run")
+        united(covered, "doc", "version")
+        .groupBy("doc", "version")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+        .select(F.struct("doc", "version").alias("document"), "spans")
     )
-
-
-def _segments(
-    batches: Iterator[pa.RecordBatch], width: int, anchor_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    for passages in (batch[rows] for batch in batches for rows in slice_bounds(batch["bytes"])):
-        data, offsets = flat_bytes(passages["bytes"])
-        if len(data) < width:
-            continue
-        anchors = _anchors(data, width, anchor_bytes)
-        window_stops = np.maximum(offsets[:-1], offsets[1:] - width + 1)
-        is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[1 : len(anchors)] = anchors[1:] != anchors[:-1]
-        is_edge[offsets] = is_edge[window_stops] = True
-        edges = np.flatnonzero(is_edge)
-        owners = np.searchsorted(offsets, edges[:-1], "right") - 1
-        is_inside = edges[:-1] < window_stops[owners]
-        owners, starts, stops = owners[is_inside], edges[:-1][is_inside], edges[1:][is_inside]
-        content = data.tobytes()
-        yield pa.record_batch(
-            {
-                "doc": passages["doc"].take(owners),
-                "base": passages["base"].take(owners),
-                "start": (starts - offsets[owners]).astype(np.int32),
-                "stop": (stops - offsets[owners]).astype(np.int32),
-                "anchor": _digests(content, anchors[starts], anchors[starts] + anchor_bytes),
-                "digest": _digests(content, starts, stops + width - 1),
-            }
-        )
-
-
-def _anchors(data: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:
-    """For each window, where its leftmost substring of least hash starts."""
-    hashes = data.astype(np.uint32)
-    for step in _doubling_steps(anchor_bytes):
-        hashes = (hashes[:-step] * np.uint32(0x9E3779B1) + hashes[step:]) * np.uint32(0x85EBCA6B)
-        hashes ^= hashes >> 15
-    least = hashes.astype(np.int64) << 32 | np.arange(len(hashes))
-    for step in _doubling_steps(width - anchor_bytes + 1):
-        least = np.minimum(least[:-step], least[step:])
-    return least.astype(np.uint32)
-
-
-def _doubling_steps(length: int) -> Iterator[int]:
-    """Shifts that extend a reach of 1 to ``length``, at most doubling it each time."""
-    reach = 1
-    while reach < length:
-        yield (step := min(reach, length - reach))
-        reach += step
-
-
-def _digests(content: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    strings = [content[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())]
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from visitlore.llm.arrays import SLICE_BYTES, map_texts
 from visitlore.llm.components import component_roots
-from visitlore.llm.frames import or_empty, shuffle_tasks, stage, unused_name
+from visitlore.llm.frames import or_empty, shuffle_tasks, stage, stage_last
 from visitlore.operators.balance import join_each
 
 _SEED = 42
@@ -47,10 +47,19 @@ def near_duplicate_groups(
 
     Fingerprints link when at most ``max_distance`` bits differ, and the component is named by the
     smallest id that links reach. Rows without an id link like any other, and name no component
-    unless it has no id at all. Repeated rows each get their row. Other columns are ignored.
+    unless it has no id at all. Null, empty and blank texts share the fingerprint 0. Repeated rows
+    each get their row, an empty table gives none, and other columns are ignored.
     """
-    grouped = _with_leaders(docs, _identity(id_column, text), text, shingle_words, max_distance)
-    return grouped.selectExpr("doc.id AS doc_id", "fingerprint", "leader.id AS component_id")
+
+    def groups() -> DataFrame:
+        signed = stage(_signed(docs, id_column, text, shingle_words), "fingerprints")
+        members = stage(_members(signed, max_distance), "members")
+        led = join_each(members, "fingerprint", {"root": _leaders(members)})
+        led = led.selectExpr("fingerprint", "leader.id AS component_id")
+        grouped = join_each(signed, "doc", {"fingerprint": led})
+        return grouped.selectExpr("doc.id AS doc_id", "fingerprint", "component_id")
+
+    return stage_last(docs.sparkSession, groups, "groups")
 
 
 def drop_near_duplicates(
@@ -61,16 +70,19 @@ def drop_near_duplicates(
     max_distance: int = 2,
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, as it was: that of smallest id."""
-    identity = _identity(id_column, text)
-    key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
-    grouped = _with_leaders(docs, identity, text, shingle_words, max_distance)
-    leaders = stage(grouped.where("doc = leader").select(F.col("doc").alias(key)), "leaders")
-    keyed = docs.withColumns({key: identity, copy: F.to_json(F.struct(*docs.drop(text)))})
+
+    def leaders() -> DataFrame:
+        members = _members(_signed(docs, id_column, text, shingle_words), max_distance)
+        return _leaders(members).selectExpr("leader AS doc")
+
+    # Rows equal in id and text are cut to one in each task, before they are shuffled.
+    among_equals = Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields(text)))
     return (
-        keyed.join(leaders, key, "left_semi")
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
-        .where(F.col(copy) == 1)
-        .drop(key, copy)
+        docs.select(_identity(id_column, text).alias("doc"), F.struct("*").alias("row"))
+        .withColumn("copy", F.row_number().over(among_equals))
+        .where("copy = 1")
+        .join(stage_last(docs.sparkSession, leaders, "leaders"), "doc")
+        .select("row.*")
     )
 
 
@@ -126,28 +138,29 @@ def _within(points: DataFrame, radius: int, segment_bits: int) -> DataFrame:
 
 def _identity(id_column: str, text: str) -> Column:
     """Tells documents apart, even under one id, and orders them by id with nulls last."""
-    parts = {"no_id": F.isnull(id_column), "id": F.col(id_column), "tie": F.xxhash64(or_empty(text))}
-    return F.struct(*(part.alias(name) for name, part in parts.items()))
+    tie = F.xxhash64(or_empty(text)).alias("tie")
+    return F.struct(F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), tie)
 
 
-def _with_leaders(
-    docs: DataFrame, identity: Column, text: str, shingle_words: int, max_distance: int
-) -> DataFrame:
-    """Each ``doc``, its ``fingerprint``, and the first document of its component, its ``leader``.
+def _signed(docs: DataFrame, id_column: str, text: str, shingle_words: int) -> DataFrame:
+    signed = docs.select(_identity(id_column, text), simhash(text, shingle_words))
+    return signed.toDF("doc", "fingerprint")
+
+
+def _members(signed: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``first`` document and the ``root`` of its component.
 
     Copies are reduced to their one fingerprint before any pair is formed.
     """
-    signed = docs.select(identity.alias("doc"), simhash(text, shingle_words).alias("fingerprint"))
-    signed = stage(signed, "fingerprints")
     nodes = stage(signed.groupBy("fingerprint").agg(F.min("doc").alias("first")), "nodes")
-    points = nodes.select("fingerprint").repartition(shuffle_tasks(docs), "fingerprint")
+    points = nodes.select("fingerprint").repartition(shuffle_tasks(nodes), "fingerprint")
     roots = component_roots(close_pairs(points, max_distance)).toDF("fingerprint", "root")
-
     members = nodes.join(roots, "fingerprint", "left")
-    members = stage(members.withColumn("root", F.coalesce("root", "fingerprint")), "members")
-    leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
-    led = join_each(members, "fingerprint", {"root": leaders}).select("fingerprint", "leader")
-    return join_each(signed, "doc", {"fingerprint": led})
+    return members.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    return members.groupBy("root").agg(F.min("first").alias("leader"))
 
 
 def _fingerprints(texts: pa.Array, width: int) -> pa.Array:

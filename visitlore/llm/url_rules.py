@@ -12,7 +12,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlore.llm.frames import or_empty, stage, unused_name
+from visitlore.functions.binding import unused_name
+from visitlore.llm.frames import or_empty, stage
 from visitlore.operators.balance import join_each
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,7 +29,7 @@ def with_verdict(
     default: str = ALLOW,
     prefix_bytes: int = 4,
 ) -> DataFrame:
-    """Every row with its URL's ``host`` and ``path``, the ``rule`` that decides and its ``verdict``.
+    """Every row with its URL's ``host`` and ``path``, the deciding ``rule`` and its ``verdict``.
 
     ``rules`` has the columns ``rule``, such as ``example.org/es/``, and ``verdict``. A rule fits its
     host and all subdomains when the path starts with the rule's. The longest rule wins; among
@@ -36,7 +37,8 @@ def with_verdict(
 
     A URL that no rule fits has a null rule and the ``default`` verdict. So has one that is null or
     lacks ``://``, whose host and path are empty. The four columns replace any of the same names.
-    ``id_column`` only spreads the rows of a very common URL, and may repeat or be null.
+    ``id_column`` only spreads the rows of a very common URL, and may repeat or be null. Repeated
+    rows each get their verdict, an empty table gives none, and a URL may be of any length.
     """
     listed = stage(_compiled(rules, prefix_bytes), "url-rules")
     # Only the lengths that occur are collected: rules of n distinct lengths take n * n / 2 bytes.
@@ -73,9 +75,10 @@ def _compiled(rules: DataFrame, prefix_bytes: int) -> DataFrame:
     path = F.substring("rule", F.length(host) + 1, F.length("rule"))
     spelled = F.concat(_lower_ascii(host), path)
     unknown = F.raise_error(F.concat(F.lit("Unknown verdict: "), "verdict"))
+    verdict = F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown)
     return rules.dropna(subset=["rule", "verdict"]).select(
         spelled.alias("rule"),
-        F.when(F.col("verdict").isin(ALLOW, BLOCK), F.col("verdict")).otherwise(unknown).alias("verdict"),
+        verdict.alias("verdict"),
         F.size(F.split(host, r"\.")).alias("depth"),
         F.length(path).alias("length"),
         _digest(spelled).alias("rule_digest"),
