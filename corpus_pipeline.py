@@ -6,11 +6,13 @@ result is stored as Parquet and read back, so a lost executor never repeats an e
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.llm import jobs, language, quality, repeats, simhash
-from visitlore.llm.frames import stage
+from visitlore.llm import jobs, language, packing, quality, repeats, simhash
+from visitlore.llm.frames import stage_last
 from visitlore.operators.balance import spread
 from visitlore.sources.tables import table_path
 
@@ -39,8 +41,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces out in training sequences."""
-    return jobs.packing_plan(spread(docs, "doc_id"))
+    """Tokenize the documents, and give each piece of token ids its place in a training sequence."""
+    return packing.pack(jobs.token_pieces(spread(docs, "doc_id")), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -53,8 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, and return the packed pieces."""
+    """Apply all stages to the documents of a data folder, and return the packed pieces.
+
+    ``packing.sequences`` joins them into one row for each training sequence.
+    """
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir), name)
+        docs = stage_last(spark, partial(function, spark, docs, sf_dir), name)
     return docs
