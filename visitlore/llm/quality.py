@@ -9,20 +9,26 @@ cannot reject it as it could if all rules had to pass.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlore.functions.binding import let, unused_name
+from visitlore.functions.binding import unused_name
 from visitlore.llm.frames import or_empty, stage
 
 # The fit reads one count for each pattern of votes, and n rules have at most 3 ** n patterns.
 MAX_RULES = 12
 GOOD, ABSTAIN, BAD = 1, 0, -1
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_OTHER_SPACES = "\t\n\v\f\r"
+# A word that is not letters with the usual punctuation around and between them.
+_ODD_WORD = r"""\s(?![("'¿¡\p{Pi}]?\p{L}[\p{L}\p{M}'’-]*+[.,;:!?)"\p{Pf}]*+(?!\S))\S"""
+# In most languages, words this short are articles, prepositions and the like.
+_SHORT_WORD = r"\s[\p{Ll}\p{Lo}\p{M}]{1,3}+(?=\s)"
+
 # How a rule is first believed to vote on a good document, and the other way round on a bad one.
 _BELIEF = {GOOD: 0.6, ABSTAIN: 0.3, BAD: 0.1}
 # That belief counts as this share of the corpus, whatever its size.
@@ -105,7 +111,8 @@ def with_quality(
     if not 1 <= len(rules) <= MAX_RULES:
         raise ValueError(f"There must be from 1 to {MAX_RULES} rules")
     name = unused_name(docs, "signals")
-    measured = stage(docs.select(*columns, signals(text).alias(name)), "quality-signals")
+    measured = stage(signals(docs, text, columns), "quality-signals")
+    measured = measured.select("row.*", F.col("signals").alias(name))
     fields = {field: F.col(name)[field] for field in measured.schema[name].dataType.names}
     measured = measured.withColumns(fields).drop(name)
 
@@ -155,35 +162,33 @@ def fit_label_model(patterns: Mapping[tuple[int, ...], int], n_rules: int) -> La
     return model
 
 
-def signals(text: Column | str) -> Column:
-    """A struct of the counts that rules look at. Words are runs without ASCII white space."""
-    text = or_empty(text)
-
-    def counts(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
-        measures = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _matches(text, "[#*$%&|<>]"),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(words),
-            "n_lines": F.size(lines),
-            "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
-            "n_capitals": _matches(text, r"\p{Lu}"),
-            "n_non_letters": _matches(text, r"[^\p{L}\s\p{M}]"),
-            # Words that are not letters with the usual punctuation around and between them.
-            "n_odd_words": _matches(
-                F.concat(F.lit(" "), text),
-                r"""\s(?![("'¿¡\p{Pi}]?\p{L}[\p{L}\p{M}'’-]*+[.,;:!?)"\p{Pf}]*+(?!\S))\S""",
-            ),
-            # In most languages, words this short are articles, prepositions and the like.
-            "n_short_words": _matches(text, r"\s[\p{Ll}\p{Lo}\p{M}]{1,3}+(?=\s)"),
-        }
-        return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
-
-    words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return let(F.struct(words.alias("words"), lines.alias("lines")), counts)
+def signals(docs: DataFrame, text: str = "text", columns: Sequence[str] = ("*",)) -> DataFrame:
+    """Two structs for every row: its given columns as ``row``, and the ``signals`` for rules.
+
+    Words are runs without ASCII white space, and only lines that hold a word count.
+    """
+    rows = docs.select(F.struct(*columns), or_empty(text)).toDF("row", "text")
+    whole, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    spaced = reduce(lambda it, space: F.replace(it, F.lit(space), F.lit(" ")), _OTHER_SPACES, whole)
+    parts = {
+        "words": F.array_remove(F.split(spaced, " "), ""),
+        "lines": F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"\S")),
+    }
+    measures = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": _matches(whole, "[#*$%&|<>]"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": F.size("repeated_places"),
+        "n_lines": F.size(lines),
+        "n_ended_lines": F.size(F.filter(lines, _ends_a_sentence)),
+        "n_capitals": _matches(whole, r"\p{Lu}"),
+        "n_non_letters": _matches(whole, r"[^\p{L}\s\p{M}]"),
+        "n_odd_words": _matches(F.concat(F.lit(" "), whole), _ODD_WORD),
+        "n_short_words": _matches(whole, _SHORT_WORD),
+    }
+    counts = F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
+    return _with_repeated_places(rows.withColumns(parts)).select("row", counts.alias("signals"))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -194,27 +199,40 @@ def _ends_a_sentence(line: Column) -> Column:
     return F.right(F.rtrim(line, F.lit(" \t\r\"')”»")), F.lit(1)).isin(*".!?。！？؟।")
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a 3-word window that the text holds twice.
+def _with_repeated_places(rows: DataFrame) -> DataFrame:
+    """Rows with the ``repeated_places`` of their ``words``: in a 3-word window that occurs twice.
 
-    Sorting the windows puts equal ones side by side, so a long text takes no quadratic time.
+    Sorting puts equal windows side by side, so a long text takes no quadratic time. All are first
+    sorted as numbers, a hash above a place. Only those that share a hash are then sorted as text.
     """
+    words = F.col("words")
+
+    def hashed(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[at + 1], words[at + 2]).cast("long"), 32) + at
 
-    def window(word: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", word, words[at + 1], words[at + 2])
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        phrase = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
         return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(this: Column, i: Column) -> Column:
-            before, after = F.get(windows, i - 1)["phrase"], F.get(windows, i + 1)["phrase"]
-            return (this["phrase"] == before) | (this["phrase"] == after)
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    suspects = _twins(F.col("numbers"), lambda number: F.shiftright(number, 32))
+    starts = _twins(F.col("windows"), lambda window: window["phrase"])["at"]
+    places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return (
+        rows.withColumn("numbers", F.sort_array(F.transform(firsts, hashed)))
+        .withColumn("windows", F.sort_array(F.transform(suspects, spelled)))
+        .withColumn("repeated_places", F.array_distinct(places))
+    )
 
-        starts = F.filter(windows, has_twin)["at"]
-        places = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
-        return F.size(F.array_distinct(places))
 
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return let(F.sort_array(F.transform(firsts, window)), covered)
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array whose key equals a neighbour's."""
+
+    def has_twin(element: Column, i: Column) -> Column:
+        return key(element).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+    return F.filter(ordered, has_twin)
 
 
 def _logit(probability: float) -> float:
