@@ -29,7 +29,7 @@ _NONE = (1 << _ID_BITS) - 1
 _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 512)
 _MATRIX_CELLS = 1 << 17
 # The more text is encoded at once, the larger the share of its words that are repeats.
-ENCODING_BYTES = 8 << 20
+ENCODING_BYTES = 3 << 20
 
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:

@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 from visitlore.sources.workspace import materialize_counted, short_lived_results
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 2 MB at a time, unless the session has a limit of its own.
+
+    The JVM and every Python worker keep the memory that their largest batch took.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def stage_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:

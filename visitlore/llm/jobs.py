@@ -23,7 +23,7 @@ from visitlore.llm import (
     url_rules,
     warc,
 )
-from visitlore.llm.frames import or_empty
+from visitlore.llm.frames import limit_batches, or_empty
 from visitlore.operators.balance import spread
 from visitlore.sources.tables import table_path
 from visitlore.sources.workspace import new_folder
@@ -40,9 +40,20 @@ URL_RULES = (
 )
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of texts, which tasks will see in small batches."""
+    limit_batches(spark)
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def dealt_out(docs: DataFrame) -> DataFrame:
+    """Documents in small batches, and on all cores even if their files are too small to split."""
+    limit_batches(docs.sparkSession)
+    return spread(docs, "doc_id")
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, dealt out to all cores if their files are too small to be split."""
-    return spread(spark.read.parquet(table_path(data_dir, "documents")), "doc_id")
+    return dealt_out(read_texts(spark, data_dir, "documents"))
 
 
 def bpe_round_trip(
@@ -64,7 +75,7 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The edited text ends in the start of the next document instead of its own second half.
     """
-    docs = fingerprints.with_next_text(spark.read.parquet(table_path(data_dir, "documents")))
+    docs = fingerprints.with_next_text(read_texts(spark, data_dir, "documents"))
     edited = docs.selectExpr("*", "length(text) AS n").selectExpr(
         "*", "left(text, n - int(n / 2)) || left(next_text, int(n / 2)) AS edited_text"
     )
@@ -106,7 +117,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page by the rules. One that no rule fits is allowed."""
     listed = F.array([F.struct(F.lit(rule), F.lit(verdict)) for rule, verdict in URL_RULES])
     rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("rule", "verdict")
-    judged = url_rules.with_verdict(spark.read.parquet(table_path(data_dir, "pages")), rules)
+    judged = url_rules.with_verdict(read_texts(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -144,7 +155,7 @@ def archive_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Archive every page, storing equal payloads once, and report what is read back."""
-    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    pages = read_texts(spark, data_dir, "pages")
     packages = archives.write_packages(pages, output_dir or new_folder(spark, "archives"))
     records = archives.read_records(archives.read_index(packages)).select(
         "record_type",

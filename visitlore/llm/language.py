@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 
 # The more text is counted at once, the fewer partial counts there are to shuffle.
-_COUNTED_BYTES = 2 << 20
+_COUNTED_BYTES = 1 << 19
 _PROBE_MULTIPLIERS = np.array(
     [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93], np.uint64
 )
