@@ -13,36 +13,34 @@ from pyspark.sql import functions as F
 
 from visitlore.llm import jobs, language, packing, quality, repeats, simhash
 from visitlore.llm.frames import stage_last
-from visitlore.operators.balance import spread
-from visitlore.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages that the corpus is labelled with."""
-    return language.keep_identified(spread(docs, "doc_id"), language.learn_languages(docs))
+    return language.keep_identified(jobs.dealt_out(docs), language.learn_languages(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive, or more likely bad than good."""
-    return quality.keep_good(spread(docs, "doc_id"))
+    return quality.keep_good(jobs.dealt_out(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
     return simhash.drop_near_duplicates(
-        spread(docs, "doc_id"), shingle_words=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_BIT_DISTANCE
+        jobs.dealt_out(docs), shingle_words=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_BIT_DISTANCE
     )
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occurred earlier, and drop the documents that held nothing else."""
-    cut = repeats.remove_repeats(spread(docs, "doc_id"), min_bytes=jobs.MIN_REPEAT_BYTES)
+    cut = repeats.remove_repeats(jobs.dealt_out(docs), min_bytes=jobs.MIN_REPEAT_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece of token ids its place in a training sequence."""
-    return packing.pack(jobs.token_pieces(spread(docs, "doc_id")), jobs.SEQUENCE_TOKENS)
+    return packing.pack(jobs.token_pieces(jobs.dealt_out(docs)), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -59,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``packing.sequences`` joins them into one row for each training sequence.
     """
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
+    docs = jobs.read_texts(spark, sf_dir, "documents")
     for name, function in STAGES:
         docs = stage_last(spark, partial(function, spark, docs, sf_dir), name)
     return docs
