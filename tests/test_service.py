@@ -2,7 +2,9 @@
 
 import datetime
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from tests.support import (
@@ -11,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     deliver,
     entry,
+    frame,
     message,
     request,
     rows_of,
@@ -34,6 +37,7 @@ from visitlore.plans import (
 )
 from visitlore.sources.collection import EncoderMismatch
 from visitlore.sources.stored import StoredTable
+from visitlore.streaming.indexer import Indexer
 
 EMBEDDED_PROMPTS = f"""
 SELECT prompt_id, received_at, names, mrns, embedded.embedding
@@ -104,6 +108,25 @@ def test_replaced_and_deleted_records_are_gone_without_a_rebuild(spark, tmp_path
     assert rows_of(streamed, "prompt_id", "source_ids") == [(0, []), (1, []), (2, ["0"])]
 
 
+def test_a_restated_record_keeps_its_vector_under_its_new_position(spark, tmp_path):
+    def index(number, *events):
+        """Indexes a batch with a made-up model, whose vectors show which batch made them."""
+        model = SimpleNamespace(name="model", width=2)
+        model.load = lambda: lambda texts: np.full((len(texts), 2), number)
+        indexer = Indexer(spark, str(tmp_path), model, deletes=True)
+        log = [message(10 * number + n, event) for n, event in enumerate(events)]
+        indexer(frame(spark, "change_message", log), f"batch-{number}")
+        return rows_of(indexer.collection.current(), "record_id", "seq", "embedding[0]")
+
+    def written(appointment_id, comment):
+        return {"after": {"appointment_id": appointment_id, "comment": comment}}
+
+    index(1, written(1, "same"), written(2, "old"), written(3, "gone"))
+    deleted = {"op": "d", "before": written(3, "gone")["after"]}
+    stored = index(2, written(1, "same"), written(2, "new"), deleted, written(4, "same"))
+    assert stored == [("1", 20, 1.0), ("2", 21, 2.0), ("4", 23, 2.0)]
+
+
 def test_a_blank_record_is_not_stored_and_outside_vectors_are_refused(spark, tmp_path):
     log = [message(n, {"after": {"appointment_id": key}}) for n, key in enumerate(["", 7])]
     data_dir, out = write_data(tmp_path, change_message=log), str(tmp_path / "out")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.times import to_epoch_millis
 from visitlore.functions.vectors import is_usable
-from visitlore.operators.balance import spread
+from visitlore.operators.balance import linked, spread
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.prose import index_text
 from visitlore.operators.records import latest_writes, with_document, with_reason
@@ -16,6 +16,7 @@ from visitlore.schemas import EMBEDDING_WIDTH, RECORD, RECORD_TIMES
 from visitlore.sources.collection import COLUMNS
 from visitlore.sources.stored import as_initial
 from visitlore.sources.tables import Tables
+from visitlore.sources.workspace import materialize
 
 
 def summary_record() -> Column:
@@ -38,13 +39,26 @@ def from_summary(changes: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> Data
     return _embedded(rendered, encoder)
 
 
-def from_events(events: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:
+def from_events(
+    events: DataFrame, encoder: Encoder = DEFAULT_ENCODER, embedded: DataFrame | None = None
+) -> DataFrame:
     """Collection rows for the events that ``with_reason`` lets pass.
 
-    Only a record's newest one is rendered and embedded.
+    Only a record's newest one is rendered and embedded. If its document is unchanged among the
+    entries that this encoder has ``embedded`` before, it keeps that vector under its new ``seq``.
     """
     newest = spread(latest_writes(with_reason(events).where("reason IS NULL")), "seq")
-    return _embedded(with_document(newest).withColumn("image", F.to_json("image")), encoder)
+    rendered = with_document(newest).withColumn("image", F.to_json("image"))
+    if embedded is None:
+        return _embedded(rendered, encoder)
+
+    rendered = materialize(rendered, "rendered")
+    written_ids = materialize(rendered.where("NOT deleted").select("record_id"), "ids")
+    same = ["record_id", "document"]
+    earlier = linked(embedded.select(*same, "embedding"), "record_id", written_ids)
+    earlier = materialize(earlier, "earlier")
+    changed = _embedded(rendered.join(earlier, same, "left_anti"), encoder)
+    return changed.unionByName(rendered.join(earlier, same))
 
 
 def from_export(exported: DataFrame) -> DataFrame:
