@@ -54,14 +54,16 @@ def test_packages_roll_over_and_single_records_can_be_fetched(spark, tmp_path, m
     kinds = dict(read_back(packages).groupBy("record_type").count().collect())
     assert kinds == {"response": 33, "revisit": 1}
     wanted = archives.read_index(packages).where("url = 'http://a.example/17'")
-    assert [row.payload.decode() for row in archives.read_records(wanted).collect()] == [rows[17][2]]
+    (fetched,) = archives.read_records(wanted).collect()
+    assert fetched.payload.decode() == rows[17][2]
 
 
 @pytest.mark.parametrize("zip64", [False, True])
 def test_members_are_located_as_the_standard_library_wrote_them(monkeypatch, zip64):
     if zip64:
         monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)
-    contents = {"small": b"x", "dir/é.warc": bytes(range(256)) * 500, "empty": b"", "z": b"z" * 99_999}
+    contents = {"small": b"x", "dir/é.warc": bytes(range(256)) * 500, "empty": b""}
+    contents["z"] = b"z" * 99_999
     with zipfile.ZipFile(file := io.BytesIO(), "w") as package:
         package.comment = b"a made-up comment with PK\x05\x06 and enough bytes after it"
         for name, content in contents.items():

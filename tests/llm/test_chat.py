@@ -41,13 +41,14 @@ def formatted(spark, rows):
 
 
 def test_calls_follow_what_they_use_and_results_follow_their_calls(spark, no_broadcasts):
+    lookup = "a", "lookup", ' {"days":2.0, "city":"Ulm"}'
     rows = [
         row
         for conv_id in (1, None)
         for row in [
             result(conv_id, 0, "c"),
             (conv_id, 1, "user", "Wie wär’s?\n", None, None),
-            asks(conv_id, 2, call("c", "a", "b"), call("b", "a"), ("a", "lookup", ' {"days":2.0, "city":"Ulm"}')),
+            asks(conv_id, 2, call("c", "a", "b"), call("b", "a"), lookup),
             result(conv_id, 3, "b"),
             (conv_id, 4, "assistant", "x" * 500_000, [], None),
             result(conv_id, 5, "a"),
@@ -75,8 +76,14 @@ def test_every_fault_is_reported_beside_its_message(spark):
         (asks(1, 6, call("a"), call(None)), ["missing_id", "repeated_id a"]),
         (asks(1, 7, call("b", "a", "c")), ["unanswered_call b", "unknown_reference c"]),
         (asks(1, 8, call("c", "c")), ["circular_reference c", "unanswered_call c"]),
-        (asks(1, 9, ("d", None, "{")), ["malformed_arguments d", "unanswered_call d", "unknown_tool d"]),
-        (asks(1, 10, ("e", "lookup", None)), ["invalid_arguments e $.city: required", "unanswered_call e"]),
+        (
+            asks(1, 9, ("d", None, "{")),
+            ["malformed_arguments d", "unanswered_call d", "unknown_tool d"],
+        ),
+        (
+            asks(1, 10, ("e", "lookup", None)),
+            ["invalid_arguments e $.city: required", "unanswered_call e"],
+        ),
     ]
     rows = formatted(spark, [message for message, _ in cases]).collect()
     assert {row.turn: row.problems for row in rows} == {m[1]: problems for m, problems in cases}
@@ -115,7 +122,9 @@ def test_numbers_and_keys_have_their_canonical_spelling():
     )
 
 
-@pytest.mark.parametrize("text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 500 + "]" * 500])
+@pytest.mark.parametrize(
+    "text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 500 + "]" * 500]
+)
 def test_what_has_no_canonical_form_is_malformed(text):
     with pytest.raises(ValueError):
         json_rules.parse(text)

@@ -47,7 +47,7 @@ def test_likeness_equals_that_of_chunking_byte_by_byte(spark, tiny_dir, tmp_path
 
 def test_a_shifted_text_is_still_contained(spark):
     text = prose(1, 2_000)
-    pair = spark.createDataFrame([(text, f"x{text} {prose(2, 6_000)}")], "part string, whole string")
+    pair = spark.createDataFrame([(text, f"x{text} {prose(2, 6_000)}")], ["part", "whole"])
     part, whole = fingerprint("part"), fingerprint("whole")
     inner, outer = pair.select(containment(part, whole), containment(whole, part)).first()
     assert inner > 0.95 and 0.2 < outer < 0.3

@@ -18,7 +18,8 @@ def fewest_by_brute_force(lengths, capacity):
     best = [(1, 0)]
     for subset in range(1, 1 << len(lengths)):
         before = ((best[subset ^ 1 << i], n) for i, n in enumerate(lengths) if subset >> i & 1)
-        best.append(min((b, load + n) if load + n <= capacity else (b + 1, n) for (b, load), n in before))
+        after = ((b, load + n) if load + n <= capacity else (b + 1, n) for (b, load), n in before)
+        best.append(min(after))
     return best[-1][0]
 
 

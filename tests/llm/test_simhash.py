@@ -48,7 +48,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, tiny_dir, tmp_path, no
     assert sorted(rows) == [(i, f"{prints[i]:016x}", roots[i]) for i in ids]
 
 
-@pytest.mark.parametrize(("max_distance", "segment_bits"), [(0, 2), (1, 2), (2, 2), (3, 4), (4, 16)])
+@pytest.mark.parametrize(
+    ("max_distance", "segment_bits"), [(0, 2), (1, 2), (2, 2), (3, 4), (4, 16)]
+)
 def test_the_grid_finds_every_close_pair_once(spark, max_distance, segment_bits):
     draw, points = random.Random(0), [0, 2**63, 2**64 - 1, 0x5555AAAA0F0F3333]
     for _ in range(300):

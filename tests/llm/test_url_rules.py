@@ -1,8 +1,6 @@
 import random
 import re
 
-import pytest
-
 from tests.llm.support import data_folder, table, with_clashing_columns
 from visitlore.llm import jobs
 from visitlore.llm.url_rules import with_verdict
@@ -63,7 +61,8 @@ def test_colliding_prefixes_ties_and_hot_urls_change_nothing(spark, no_broadcast
     rows = with_verdict(pages, listed, default="block", prefix_bytes=1).collect()
     assert sorted(row.url for row in rows) == sorted(urls)
     for row in rows:
-        assert (row.host, row.path, row.rule, row.verdict) == judged_by_hand(row.url, rules, "block")
+        expected = judged_by_hand(row.url, rules, "block")
+        assert (row.host, row.path, row.rule, row.verdict) == expected
         assert row.target == row.winner == "mine"
 
 

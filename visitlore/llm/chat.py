@@ -37,8 +37,8 @@ _RENDERED = pa.struct({"json": pa.string(), "calls": _TEXTS, "uses": _TEXTS, "pr
 def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Each distinct message: ``conv_id``, ``turn``, ``position`` from 0, ``json`` and ``problems``.
 
-    ``messages`` has the columns of ``MESSAGES``; others are ignored. ``tools`` gives the JSON Schema
-    of each tool's arguments, in which ``{"$result": id}`` stands for the result of another call.
+    ``messages`` has the columns of ``MESSAGES``; others are ignored. ``tools`` gives the JSON
+    Schema of each tool's arguments, in which ``{"$result": id}`` stands for another call's result.
 
     Within a conversation, an id links its first call to its first result. Messages that are not
     linked results keep the order of their turns, with null turns first and ties in a fixed order.

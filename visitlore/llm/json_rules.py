@@ -113,7 +113,8 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
         return
     yield from (f"{path}: {word}" for word, rule in schema.items() if not _meets(value, word, rule))
     if isinstance(value, dict):
-        yield from (f"{path}.{key}: required" for key in schema.get("required", ()) if key not in value)
+        missing = (key for key in schema.get("required", ()) if key not in value)
+        yield from (f"{path}.{key}: required" for key in missing)
         named, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for key, part in value.items():
             yield from violations(part, named.get(key, others), f"{path}.{key}")

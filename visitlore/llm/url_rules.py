@@ -31,8 +31,8 @@ def with_verdict(
 ) -> DataFrame:
     """Every row with its URL's ``host`` and ``path``, the deciding ``rule`` and its ``verdict``.
 
-    ``rules`` has the columns ``rule``, such as ``example.org/es/``, and ``verdict``. A rule fits its
-    host and all subdomains when the path starts with the rule's. The longest rule wins; among
+    ``rules`` has the columns ``rule``, such as ``example.org/es/``, and ``verdict``. A rule fits
+    its host and all subdomains when the path starts with the rule's. The longest rule wins; among
     equally long ones a block, then the last in text order. Rules with a null are ignored.
 
     A URL that no rule fits has a null rule and the ``default`` verdict. So has one that is null or

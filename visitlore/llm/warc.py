@@ -17,7 +17,9 @@ from visitlore.functions.binding import let
 RESPONSE, REVISIT = "response", "revisit"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 

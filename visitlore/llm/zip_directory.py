@@ -1,4 +1,4 @@
-"""Locating the members of a ZIP or ZIP64 file from its central directory, without extracting them."""
+"""Locating the members of a ZIP or ZIP64 file from its central directory, without extraction."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ class Member(NamedTuple):
 
 
 def members(file: BinaryIO) -> list[Member]:
-    """The members of a seekable file. Raises ``ValueError`` or ``struct.error`` if it is damaged."""
+    """The members of a seekable file. Damage raises ``ValueError`` or ``struct.error``."""
     count, directory_at = _find_directory(file)
     file.seek(directory_at)
     located = []
