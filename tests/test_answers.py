@@ -274,7 +274,8 @@ def test_work_is_linear_in_the_identifiers_and_keywords_of_a_prompt(spark, monke
     held = [entry(f"{n:04}", vector(1.0), **{f: fields[f][n] for f in fields}) for n in numbers]
     said = [*fields["patient_name"], *fields["patient_mrn"]]
     said += [*fields["study_name"][::2], *fields["visit_template"][::3]]
-    asked = retrieval.valid_prompts(frame(spark, "query_request", [request(1, ", ".join(said), vector(1.0))]))
+    requests = frame(spark, "query_request", [request(1, ", ".join(said), vector(1.0))])
+    asked = retrieval.valid_prompts(requests)
     held, sizes = frame(spark, "vector_entry", held), []
 
     def measuring(rows, label):

@@ -81,7 +81,8 @@ def test_rare_hits_are_found_without_comparing_all_pairs(spark, tmp_path, near,
     rows = [entry(f"{topic}-{n}", near(topic)) for topic in range(50) for n in range(20)]
     asked = [request(n, "", near(n if n < 3 else 50 + n % 10)) for n in range(1_500)]
     prompts, entries = frame(spark, "query_request", asked), frame(spark, "vector_entry", rows)
-    selection, index, compared = Selection(threshold=0.45), ApproximateIndex(spark, str(tmp_path)), []
+    selection, compared = Selection(threshold=0.45), []
+    index = ApproximateIndex(spark, str(tmp_path))
     index.build(entries)
 
     def counting(probes, stored, *arguments, **options):

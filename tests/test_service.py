@@ -42,7 +42,8 @@ from visitlore.streaming.indexer import Indexer
 EMBEDDED_PROMPTS = f"""
 SELECT prompt_id, received_at, names, mrns, embedded.embedding
 FROM ({search_sql.IDENTIFIERS}) JOIN query_request USING (prompt_id)
-JOIN ({indexing_sql.TEXT_VECTORS}) AS embedded ON side = 'prompt' AND text_id = prompt_id::VARCHAR"""
+JOIN ({indexing_sql.TEXT_VECTORS}) AS embedded
+    ON side = 'prompt' AND text_id = prompt_id::VARCHAR"""
 
 
 def with_vectors(sql, data_dir):
@@ -92,7 +93,8 @@ def test_replaced_and_deleted_records_are_gone_without_a_rebuild(spark, tmp_path
     out = str(tmp_path / "out")
 
     def strong_hits_after(*events):
-        deliver(tmp_path, "change_message", arrow_table("change_message", [message(*e) for e in events]))
+        log = [message(*event) for event in events]
+        deliver(tmp_path, "change_message", arrow_table("change_message", log))
         answered = answering.answer_from_maintained_index(spark, data_dir, out)
         return rows_of(answered.where("scores[0] > 0.6"), "prompt_id", "source_ids[0]")
 

@@ -60,7 +60,8 @@ def test_rewrites_apply_to_the_whole_query_one_at_a_time(spark):
 
 
 def test_appointments_and_cancellations_have_other_spellings(spark):
-    assert spark.range(1).select(prose.query_variants(F.lit("cancelled appointments"))).first()[0] == [
+    variants = prose.query_variants(F.lit("cancelled appointments"))
+    assert spark.range(1).select(variants).first()[0] == [
         "cancelled appointments",
         "cancelled visits",
         "cancelled appointment records",
@@ -198,9 +199,12 @@ def test_tuning_lowers_the_held_out_loss_and_saves_the_best_weights(spark, sampl
         assert totals[1:4] == (grades.total(), grades["Correct"], grades["Partially Correct"])
 
 
-def test_a_seed_gives_one_model_however_the_work_is_spread(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_seed_gives_one_model_however_the_work_is_spread(
+    spark, sample_dir, tmp_path, monkeypatch
+):
     def tuned(name):
-        evaluations = training.encoder_finetune(spark, sample_dir, str(tmp_path / name), batch_size=100)
+        out = str(tmp_path / name)
+        evaluations = training.encoder_finetune(spark, sample_dir, out, batch_size=100)
         return rows_of(evaluations), load_matrix(spark, str(tmp_path / name / "adapter"))
 
     in_one_task, weights = tuned("one")

@@ -11,7 +11,7 @@ from visitlore.functions.binding import let
 def allow_repeated_keys(df: DataFrame) -> DataFrame:
     """The DataFrame, whose session now reads an object that repeats a key by its last value.
 
-    Spark offers this only as a setting. A micro-batch has a session of its own beside the active one.
+    Spark offers this only as a setting. A micro-batch has its own session beside the active one.
     """
     for session in (df.sparkSession, SparkSession.active()):
         session.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from visitlore.functions.vectors import from_matrix, pack, packed, unpack, usable_rows
 from visitlore.operators.balance import fits_broadcast
 from visitlore.operators.blocks import INNER_PRODUCT, L2, Selection
-from visitlore.operators.cells import PART_SCHEMA, Cells, cells_of, products, split_cells, train_cells
+from visitlore.operators.cells import (
+    PART_SCHEMA,
+    Cells,
+    cells_of,
+    products,
+    split_cells,
+    train_cells,
+)
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.operators.similarity import nearest, selected
 from visitlore.schemas import EMBEDDING_WIDTH
@@ -40,7 +47,7 @@ _ENTRY_SCHEMA = "record_id string, seq long, deleted boolean, embedding binary,
 
 @dataclass(frozen=True)
 class Probing:
-    """The first wave probes each prompt's best ``parts``, and each next one ``growth`` times as many.
+    """The first wave probes each prompt's best ``parts``, each next one ``growth`` times as many.
 
     After the second, all prompts go on while a wave brings more than the ``tolerance`` of all hits,
     or of the average prompt's. Otherwise only those go on that gained as much themselves.
@@ -82,7 +89,9 @@ class ApproximateIndex:
         self.spark = spark
         self.path = f"{folder}/approximate_index"
         self.width, self.max_cells, self.part_size = width, max_cells, part_size
-        self.entries = KeyedTable(spark, f"{self.path}/entries", ["record_id"], schema=_ENTRY_SCHEMA)
+        self.entries = KeyedTable(
+            spark, f"{self.path}/entries", ["record_id"], schema=_ENTRY_SCHEMA
+        )
         self._cells_of_layout: dict[int, Cells] = {}
 
     def exists(self) -> bool:
@@ -129,9 +138,11 @@ class ApproximateIndex:
         """``nearest`` within the probed parts. A prompt that is owed k hits gets them."""
         if selection.metric != INNER_PRODUCT or selection.conditions:
             raise ValueError("The index serves plain searches by inner product only")
-        asking = prompts.selectExpr("prompt_id", "embedding", "CAST(array() AS array<long>) AS parts")
+        no_parts = F.array().cast("array<long>").alias("parts")
+        asking = prompts.select("prompt_id", "embedding", no_parts)
         if (layout := self._layout()) is None:
-            return nearest(asking, self.entries.current(), selection, ranked=ranked, width=self.width)
+            nothing = self.entries.current()
+            return nearest(asking, nothing, selection, ranked=ranked, width=self.width)
 
         found = None
         for wave in count(1):
@@ -163,7 +174,7 @@ class ApproximateIndex:
         return nearest(probes, stored, selection, ranked=False, width=self.width).drop("rank")
 
     def _packed(self, entries: DataFrame) -> DataFrame:
-        """An entry whose vector is unusable counts as deleted, so that it hides an older version."""
+        """An entry whose vector is unusable counts as deleted, which hides an older version."""
         rows = entries if "deleted" in entries.columns else as_initial(entries.drop("seq"))
         rows = rows.withColumn("embedding", packed("embedding", self.width))
         return rows.withColumn("deleted", F.expr("deleted OR embedding IS NULL")).select(_ROW)
@@ -206,19 +217,20 @@ class ApproximateIndex:
         rows = _with_cell(rows, layout.cells)
         if layout.n_parts:
             rows = materialize(rows, "in-cells")
-            asking = rows.selectExpr("record_id AS prompt_id", "embedding", "cell AS scope").dropna()
-            parts = self._nearest_parts(asking, layout, Selection(1, metric=L2))
+            asking = rows.selectExpr("record_id AS prompt_id", "embedding", "cell AS scope")
+            parts = self._nearest_parts(asking.dropna(), layout, Selection(1, metric=L2))
             rows = rows.join(parts.toDF("record_id", "part"), "record_id", "left")
         else:
             rows = rows.withColumn("part", F.col("cell").cast("long"))
         return rows.hint("rebalance", "cell").sortWithinPartitions("cell", "part")
 
     def _probes(self, asking: DataFrame, layout: _Layout, reach: int) -> DataFrame:
-        """Usable prompts with their best ``cells`` and ``parts``, and as ``scopes`` the new parts."""
+        """Usable prompts with their best ``cells`` and ``parts``; ``scopes`` are the new ones."""
         probes = _with_best_cells(asking, layout.cells.means, reach)
         if layout.n_parts:
             probes = materialize(probes, "probed-cells")
-            hits = self._nearest_parts(probes.withColumn("scopes", F.col("cells")), layout, Selection(reach))
+            in_cells = probes.withColumn("scopes", F.col("cells"))
+            hits = self._nearest_parts(in_cells, layout, Selection(reach))
             best = hits.groupBy("prompt_id").agg(F.collect_list("part").alias("best"))
             probes = probes.join(best.hint("merge"), "prompt_id")
         else:
@@ -252,8 +264,8 @@ def _with_best_cells(prompts: DataFrame, means: np.ndarray, n: int) -> DataFrame
         for batch in batches:
             usable, vectors = usable_rows(batch["embedding"], means.shape[1])
             if len(vectors):
-                last = min(n, len(means)) - 1
-                best = [np.argpartition(-each, last)[:, :n].astype("i4") for each in products(vectors, means)]
+                last, expected = min(n, len(means)) - 1, products(vectors, means)
+                best = [np.argpartition(-each, last)[:, :n].astype(np.int32) for each in expected]
                 kept = batch.select(["prompt_id", "parts"]).filter(usable)
                 kept = kept.append_column("embedding", pack(vectors))
                 yield kept.append_column("cells", from_matrix(np.vstack(best)))

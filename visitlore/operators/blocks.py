@@ -146,7 +146,8 @@ class _Comparison:
                     yield np.stack([askers, columns[places]])
 
     def _admitted(self, askers: np.ndarray, entries: Block, holders: np.ndarray) -> np.ndarray:
-        masks = (c.admits(self.prompts.rows, askers, entries.rows, holders) for c in self.conditions)
+        pairs = self.prompts.rows, askers, entries.rows, holders
+        masks = (condition.admits(*pairs) for condition in self.conditions)
         shape = np.broadcast_shapes(askers.shape, holders.shape)
         return np.broadcast_to(reduce(np.logical_and, masks, True), shape)
 

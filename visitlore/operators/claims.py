@@ -52,7 +52,7 @@ class _Mention(NamedTuple):
 
 
 def claims(answers: DataFrame, key: str, entries: DataFrame) -> DataFrame:
-    """One row for each appointment that an ``answer`` claims: its key, and the ``FIELDS`` as phrases.
+    """One row per appointment that an ``answer`` claims: its key, and the ``FIELDS`` as phrases.
 
     A field that is not stated is null. A bullet that names no known template claims an appointment
     whose template is empty.
@@ -63,7 +63,8 @@ def claims(answers: DataFrame, key: str, entries: DataFrame) -> DataFrame:
 
     everyday = pa.table(list(map(list, zip(*_MEANINGS))), ["field", "phrase"])
     known = keywords.vocabulary(entries, FIELDS).select("field", "phrase")
-    known = materialize(known.union(answers.sparkSession.createDataFrame(everyday)).distinct(), "names")
+    known = known.union(answers.sparkSession.createDataFrame(everyday))
+    known = materialize(known.distinct(), "names")
     mentioned = (
         keywords.mentions(clauses, [key, "line", "clause"], "text", known)
         .groupBy(key, "line")

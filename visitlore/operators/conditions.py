@@ -47,7 +47,7 @@ class During:
 
 @dataclass(frozen=True)
 class OneOf:
-    """The entry's ``value`` is in the prompt's list of ``choices``, unless that is null or empty."""
+    """The entry's ``value`` is among the prompt's ``choices``, unless those are null or empty."""
 
     choices: str
     value: str

@@ -204,7 +204,8 @@ def grade_answers(answers: DataFrame, key: str, entries: DataFrame) -> DataFrame
     """
     template, study, status = claims.FIELDS
     named = {f: F.coalesce(keywords.phrase(f"metadata.{f}"), F.lit("")) for f in claims.FIELDS}
-    kinds = entries.select(F.struct(*(f"metadata.{f}" for f in (*_CONDITIONS, template))).alias("metadata"))
+    kind = F.struct(*(f"metadata.{field}" for field in (*_CONDITIONS, template)))
+    kinds = entries.select(kind.alias("metadata"))
     facts = _conditions_met(kinds.groupBy("metadata").count()).withColumn(template, named[template])
     for field in (study, status):
         facts = facts.withColumn(field, F.explode(F.array(named[field], F.lit(None))))
@@ -225,7 +226,8 @@ def grade_answers(answers: DataFrame, key: str, entries: DataFrame) -> DataFrame
         .agg(F.sum("n").alias("claimed"))
         .join(answers.select(key, "wanted"), key)
     )
-    checked = join_multiplied(counted.select("*", claim), facts, "claim", "left").fillna(0, "fitting")
+    checked = join_multiplied(counted.select("*", claim), facts, "claim", "left")
+    checked = checked.fillna(0, "fitting")
     is_full, is_bare = F.isnotnull(study) & F.isnotnull(status), F.isnull(study) & F.isnull(status)
     taken = F.sum(F.when(is_full, F.least("claimed", "fitting")).otherwise(0))
     left = F.col("fitting") - (

@@ -53,7 +53,8 @@ def keyword_matches(prompts: DataFrame, entries: DataFrame) -> DataFrame:
     """The stored study and template names that each prompt mentions, each once."""
     known, name = vocabulary(entries), F.struct("field", "phrase").alias("name")
     mentioned = mentioned_phrases(prompts, known).select("prompt_id", name)
-    return join_multiplied(mentioned, known.select(name, "field", "field_value"), "name").drop("name")
+    spellings = known.select(name, "field", "field_value")
+    return join_multiplied(mentioned, spellings, "name").drop("name")
 
 
 def mentioned_phrases(prompts: DataFrame, known: DataFrame) -> DataFrame:

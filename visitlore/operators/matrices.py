@@ -31,7 +31,8 @@ def sum_over_partitions(
     there are. That step is saved if ``n_partitions`` shows all matrices together to be small.
     """
     is_small = n_partitions and 8 * math.prod(shape) * n_partitions <= _MAX_COLLECTED_BYTES
-    n_strips = 1 if is_small else min(_MAX_STRIPS, rows.sparkSession.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_strips = 1 if is_small else min(_MAX_STRIPS, cores)
 
     def strip_of(number: int, numbers: np.ndarray) -> pa.RecordBatch:
         columns = {"strip": pa.array([number], pa.int32()), "numbers": [numbers.tobytes()]}

@@ -128,7 +128,9 @@ def keyword_filtered_search(
         .groupBy("prompt_id")
         .agg(*(F.expr(f"collect_list(if(field = '{f}', phrase, NULL)) AS {f}s") for f in fields))
     )
-    by_field = " ".join(f"WHEN size({f}s) > 0 THEN transform({f}s, p -> '{f}:' || p)" for f in fields)
+    by_field = " ".join(
+        f"WHEN size({f}s) > 0 THEN transform({f}s, phrase -> '{f}:' || phrase)" for f in fields
+    )
     asked = prompts.join(mentioned, "prompt_id", "left").selectExpr(
         "prompt_id",
         "embedding",
@@ -138,6 +140,7 @@ def keyword_filtered_search(
     )
     of_fields = ", ".join(f"'{field}:' || {field}" for field in fields)
     held = entries.withColumns({field: keywords.phrase(f"metadata.{field}") for field in fields})
-    held = held.withColumn("scopes", F.expr(f"{_ENTRY_SCOPES} || array_compact(array({of_fields}))"))
+    scopes = F.expr(f"{_ENTRY_SCOPES} || array_compact(array({of_fields}))")
+    held = held.withColumn("scopes", scopes)
     narrowed = replace(selection, conditions=tuple(OneOf(f"{field}s", field) for field in fields))
     return nearest(materialize(asked, "scoped-prompts"), held, narrowed, **options)

@@ -136,7 +136,8 @@ def answer_fault_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
         graded = grading.grade_retrieval(questions, _hits_under(setup, asking, entries))
         return graded.withColumn("setup", F.lit(setup))
 
-    return grading.attribute_faults(replies, reduce(DataFrame.union, map(retrievals, grading.SETUPS)))
+    of_all_setups = reduce(DataFrame.union, map(retrievals, grading.SETUPS))
+    return grading.attribute_faults(replies, of_all_setups)
 
 
 def answer_text_grading(spark: SparkSession, data_dir: str) -> DataFrame:

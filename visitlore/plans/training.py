@@ -363,9 +363,7 @@ def _with_saved_pairs(examples: DataFrame, saved: DataFrame) -> DataFrame:
     """Examples with the number of their positive pairs, and what their negative ones drew."""
     given = saved.groupBy("appointment_id").agg(
         F.expr("count_if(label = 1) AS n_positive"),
-        F.expr(
-            """sort_array(collect_list(if(label = 0, struct(passage_id, passage), NULL))) AS drawn"""
-        ),
+        F.expr("sort_array(collect_list(if(label = 0, (passage_id, passage), NULL))) AS drawn"),
     )
     return examples.join(given, "appointment_id", "left").selectExpr(
         *examples.columns,

@@ -37,7 +37,8 @@ class ChangeFeed(SummaryUpkeep):
     def _write(self, events: DataFrame, messages: DataFrame, tag: str) -> None:
         causes = changes.on_topics(messages, *self.log.topics)
         newest = causes.agg(F.max("logged_at").cast("string")).first()[0]
-        key = F.struct(*(F.coalesce("after", "before")[name].alias(name) for name in self.summary.key))
+        row = F.coalesce("after", "before")
+        key = F.struct(*(row[name].alias(name) for name in self.summary.key))
         events = materialize(events.withColumn("key", key), "events")
         numbered = with_random_position(events, "key", 0, "feed").withColumns(
             {
