@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitlore.functions.binding import with_column_once
 from visitlore.llm import (
     archives,
     bpe,
@@ -61,7 +62,8 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode every document with the multilingual vocabulary, and decode it again."""
     vocabulary = bpe.Vocabulary.from_ranks(_file(tokenizer_dir, "byte_bpe_multi_50k.tiktoken"))
-    encoded = read_documents(spark, data_dir).withColumn("ids", bpe.encode("text", vocabulary))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    encoded = with_column_once(docs, "ids", bpe.encode("text", vocabulary))
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
