@@ -87,7 +87,8 @@ def test_the_maintained_index_finds_most_exact_hits(spark, sample_dir):
 
 
 def test_replaced_and_deleted_records_are_gone_without_a_rebuild(spark, tmp_path, monkeypatch):
-    held = [entry(str(n), None) | {"document": f"topic{n} note"} for n in range(80)]
+    # No other of these topics hashes to the position of an asked word, where it could cancel it.
+    held = [entry(str(n), None) | {"document": f"topic{n} note"} for n in range(50)]
     asked = [request(n, word, None) for n, word in enumerate(["topic0", "topic1", "zebra"])]
     data_dir = write_data(tmp_path, vector_entry=held, query_request=asked)
     out = str(tmp_path / "out")
