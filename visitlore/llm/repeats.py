@@ -5,7 +5,8 @@ suffixes have the same rank at that depth (Lee et al., 2022), and ``doubling`` f
 
 A row for each byte would make every sort some forty times the size of the corpus. So ``segments``
 first folds the copies of a run of windows into their first one, and sets aside the runs that are
-sure to be unique. The result is that of sorting every suffix.
+sure to be unique. That settles nearly all windows but those at the edges of a repeat. The result is
+that of sorting every suffix, unless two different segments of one anchor share a 64-bit digest.
 """
 
 from __future__ import annotations
