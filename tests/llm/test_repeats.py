@@ -13,7 +13,7 @@ from tests.llm.support import (
     table,
     with_clashing_columns,
 )
-from visitlore.llm import crowds, jobs, repeats
+from visitlore.llm import crowds, doubling, jobs, repeats
 
 
 def spans_by_brute_force(texts, width):
@@ -64,6 +64,17 @@ def test_doubling_alone_finds_every_repeated_window(spark, width):
     assert sorted(found.collect()) == [(d, at) for w, d, at in windows if first[w] != (d, at)]
 
 
+def test_whole_passages_tie_only_if_every_byte_and_the_length_agree(spark):
+    content = random.Random(0).randbytes(175)
+    changed = [content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :] for at in range(175)]
+    contents = [content, content, content[:120], *changed, *(content[:n] for n in range(1, 175))]
+    rows = [(doc, 0, each) for doc, each in enumerate(contents)]
+    passages = spark.createDataFrame(rows, "doc long, base long, bytes binary")
+    tied = doubling.tied_passages(passages, 175).collect()
+    assert sorted(contents[row.doc] for row in tied) == [content[:120]] * 2 + [content] * 2
+    assert len({row.rank for row in tied}) == len({(row.rank, row.depth) for row in tied}) == 2
+
+
 def test_odd_rows_have_defined_results_and_characters_stay_whole(spark):
     shared = "twenty bytes of text"
     rows = [(1, f"é{shared}é"), (1, f"é{shared}é"), (2, f"<©{shared}è>"), (3, shared), (4, None)]

@@ -17,36 +17,48 @@ from pyspark.sql import functions as F
 from visitlore.llm.crowds import with_crowds
 from visitlore.llm.frames import shuffle_tasks, stage_counted
 
-# Up to this depth, a suffix's bytes serve as its rank.
-_LITERAL_DEPTH = 16
+# Up to these depths, a suffix's bytes serve as its rank. Suffixes at every byte repeat each other's
+# bytes, so they start from fewer.
+_DENSE_LITERAL_DEPTH, _SPARSE_LITERAL_DEPTH = 16, 48
 
 
 def tied_suffixes(passages: DataFrame, depth: int) -> DataFrame:
     """The suffixes whose first ``depth`` bytes equal another's, with a ``rank`` that equals share.
 
-    A passage is ``bytes`` at the place ``(doc, base)``, and a suffix starts at an ``offset`` in it.
-    No suffix reaches beyond its passage.
+    A passage is ``bytes`` at ``(doc, base)``, and no suffix reaches beyond its passage. Each is
+    returned as its ``doc``, its ``place`` and the ``depth`` to which it was ranked.
     """
+    ranks = passages.withColumn("starts", F.length("bytes") - (depth - 1)).where("starts > 0")
+    ranks = ranks.repartition(shuffle_tasks(passages), "doc", "base")
+    return _doubled(ranks.withColumn("depth", F.lit(depth)), depth, _DENSE_LITERAL_DEPTH)
+
+
+def tied_passages(passages: DataFrame, max_bytes: int) -> DataFrame:
+    """``tied_suffixes`` for just the first suffix of each passage, ranked to the passage's end."""
+    ranks = passages.withColumns({"starts": F.lit(1), "depth": F.length("bytes")})
+    return _doubled(ranks, max_bytes, _SPARSE_LITERAL_DEPTH)
+
+
+def _doubled(ranks: DataFrame, depth: int, literal_depth: int) -> DataFrame:
+    """Rank the suffixes at the first ``starts`` offsets of each passage."""
     depths = [(depth + 1) // 2, depth]
-    while depths[0] > _LITERAL_DEPTH:
+    while depths[0] > literal_depth:
         depths.insert(0, (depths[0] + 1) // 2)
     shifts = [deeper - shallower for shallower, deeper in pairwise(depths)]
 
-    ranks = passages.withColumn("windows", F.length("bytes") - (depth - 1)).where("windows > 0")
-    ranks = ranks.repartition(shuffle_tasks(passages), "doc", "base")
     for step, shift in enumerate(shifts):
-        # Later steps read a window's ranks only at these offsets from its start.
+        # Later steps read a suffix's ranks only at these offsets from its start.
         needed = reduce(lambda sums, by: sums + [s + by for s in sums], shifts[step + 1 :], [0])
         pair_up = partial(_literal_pairs, depth=depths[0]) if step == 0 else _rank_pairs
         pairs = with_crowds(ranks, partial(pair_up, shift=shift, needed=needed), "left", "right")
         ranks, tied = stage_counted(_rerank(pairs), "suffix-ranks")
         if not tied:
             break
-    return ranks.drop("windows")
+    return ranks.selectExpr("doc", "base + offset AS place", "depth", "rank")
 
 
 def _literal_pairs(passages: DataFrame, depth: int, shift: int, needed: list[int]) -> DataFrame:
-    offsets = ", ".join(f"sequence({at}, {at} + windows - 1)" for at in needed)
+    offsets = ", ".join(f"sequence({at}, {at} + starts - 1)" for at in needed)
     return (
         passages.selectExpr("*", f"explode(array_distinct(concat({offsets}))) AS offset")
         .withColumn("left", F.expr(f"substring(bytes, offset + 1, {depth})"))
@@ -58,9 +70,9 @@ def _literal_pairs(passages: DataFrame, depth: int, shift: int, needed: list[int
 def _rank_pairs(ranks: DataFrame, shift: int, needed: list[int]) -> DataFrame:
     """Each suffix's rank with that ``shift`` bytes on. If that one was unique, so is the pair."""
     offset = F.col("offset")
-    in_strides = Window.partitionBy("doc", "base").orderBy(offset % shift, offset)
+    in_strides = Window.partitionBy("doc", "base", "depth").orderBy(offset % shift, offset)
     is_next = F.lead(offset).over(in_strides) == offset + shift
-    is_needed = " OR ".join(f"offset - {at} BETWEEN 0 AND windows - 1" for at in needed)
+    is_needed = " OR ".join(f"offset - {at} BETWEEN 0 AND starts - 1" for at in needed)
     paired = ranks.withColumn("right", F.when(is_next, F.lead("rank").over(in_strides)))
     return paired.where(F.isnotnull("right") & F.expr(is_needed)).withColumnRenamed("rank", "left")
 
@@ -79,5 +91,5 @@ def _rerank(pairs: DataFrame) -> DataFrame:
         .withColumn("rank", F.coalesce("crowd", F.min("sorted_at").over(equals)))
         .withColumn("n_equal", F.count("*").over(equals))
         .where("n_equal > 1 OR crowd IS NOT NULL")
-        .select("doc", "base", "offset", "windows", "rank")
+        .select("doc", "base", "offset", "starts", "depth", "rank")
     )

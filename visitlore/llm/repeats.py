@@ -4,9 +4,9 @@ A *window* is a string of ``min_bytes`` bytes within one document. Two windows a
 suffixes have the same rank at that depth (Lee et al., 2022), and ``doubling`` finds those ranks.
 
 A row for each byte would make every sort some forty times the size of the corpus. So ``segments``
-first folds the copies of a run of windows into their first one, and sets aside the runs that are
-sure to be unique. That settles nearly all windows but those at the edges of a repeat. The result is
-that of sorting every suffix, unless two different segments of one anchor share a 64-bit digest.
+first sets aside the windows that are sure to be unique, and lets one suffix, ranked deeper, stand
+for a whole run of windows. Only tied ranks remove a byte. A hash can at most hide a repeat, if two
+different segments share both a 64-bit anchor and a 64-bit digest.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import unused_name
-from visitlore.llm.doubling import tied_suffixes
+from visitlore.llm.doubling import tied_passages, tied_suffixes
 from visitlore.llm.frames import or_empty, stage, stage_last, united
-from visitlore.llm.segments import narrowed, shared_runs
+from visitlore.llm.segments import narrowed, suspects
 
 # Long documents are handled as overlapping passages of this many windows.
 _PASSAGE_WINDOWS = 1 << 15
@@ -79,22 +79,31 @@ def outside(text: Column | str, spans: Column | str, whole_characters: bool = Fa
 
 
 def repeated_windows(passages: DataFrame, min_bytes: int, anchor_bytes: Sequence[int]) -> DataFrame:
-    """The runs ``[start, stop)`` of windows in each passage that also start at an earlier place.
+    """Ranges of bytes ``[start, stop)`` in a ``doc``, all of whose windows also start earlier.
 
-    A passage is ``bytes`` at the place ``(doc, base)``. Segments are pre-aggregated once for each
-    of the ``anchor_bytes``. With none, all suffixes are sorted.
+    A passage is ``bytes`` at the place ``(doc, base)``. It is cut into segments once for each of
+    the ``anchor_bytes``, and what is left into single windows. With none, all suffixes are ranked.
     """
-    copies = []
+    twins = []
     for length in anchor_bytes:
-        runs = stage(shared_runs(passages, min_bytes, length), "segment-runs")
-        copies.append(runs.where("is_copy").drop("is_copy"))
-        passages = stage(narrowed(passages, runs.where("NOT is_copy"), min_bytes), "passages")
+        segments = stage(suspects(passages, min_bytes, length), "segments")
+        cut = stage(narrowed(passages, segments, min_bytes), "passages")
+        twins.append(cut.where("is_whole").drop("is_whole"))
+        passages = cut.where("NOT is_whole").drop("is_whole")
 
-    ranks = tied_suffixes(passages, min_bytes).withColumn("place", F.expr("base + offset"))
-    firsts = ranks.groupBy("rank").agg(F.min(F.struct("doc", "place")).alias("first"))
-    later = ranks.join(firsts.select("first.*").hint("merge"), ["doc", "place"], "left_anti")
-    later = later.selectExpr("doc", "base", "offset AS start", "offset + 1 AS stop")
-    return reduce(DataFrame.unionByName, copies, later)
+    ties = [tied_suffixes(passages, min_bytes)]
+    if twins:
+        longest = 2 * min_bytes - min(anchor_bytes)
+        ties.append(tied_passages(reduce(DataFrame.union, twins), longest))
+    return reduce(DataFrame.union, map(_later, ties))
+
+
+def _later(ties: DataFrame) -> DataFrame:
+    """The ranked bytes of all suffixes but the first of each rank."""
+    firsts = ties.groupBy("rank").agg(F.min(F.struct("doc", "place")).alias("first"))
+    firsts = firsts.select("first.*", "rank")
+    later = ties.join(firsts.hint("merge"), firsts.columns, "left_anti")
+    return later.selectExpr("doc", "place AS start", "place + depth AS stop")
 
 
 def _with_spans(docs: DataFrame, name: str, id_column: str, text: str, min_bytes: int) -> DataFrame:
@@ -130,9 +139,9 @@ def _spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     anchor_bytes = [max(1, int(share * min_bytes)) for share in _ANCHOR_SHARES]
     covered = repeated_windows(passages, min_bytes, anchor_bytes).selectExpr(
         "doc",
-        "shiftright(base, 32) AS version",
-        f"base % {2**32} + start AS start",
-        f"base % {2**32} + stop + {min_bytes - 1} AS stop",
+        "shiftright(start, 32) AS version",
+        f"start % {2**32} AS start",
+        f"stop % {2**32} AS stop",
     )
     return (
         united(covered, "doc", "version")

@@ -1,12 +1,11 @@
-"""Pre-aggregating the windows of passages, so that fewer suffixes have to be sorted.
+"""Choosing the suffixes that have to be ranked, so that there need be no row for every byte.
 
 A window's *anchor* is its substring of least hash (Schleimer et al., 2003), and a *segment* is a
 run of windows that share their anchor. Equal windows have equal anchors, and therefore
 
-- copies of a segment would rank alike at every depth, so only the first copy need be sorted;
-- a segment whose anchor is in no different segment already has unique ranks.
-
-Segments of one anchor count as copies if their 64-bit digests are equal.
+- a segment whose anchor is in no other segment already has unique ranks;
+- a segment that may be a copy of another, as their digests agree, is ranked as a single suffix;
+- if different segments share an anchor, the first copy of each has to be cut finer.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlore.llm.arrays import flat_bytes, slice_bounds
@@ -25,45 +24,66 @@ from visitlore.llm.crowds import with_crowds
 from visitlore.llm.frames import united
 
 _SEGMENTS = "doc long, base long, start int, stop int, anchor long, digest long"
+_SUSPECTS = "doc long, base long, start int, stop int, has_twin boolean, has_rival boolean"
 
 
-def shared_runs(passages: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """Runs ``[start, stop)`` of windows that are later copies (``is_copy``), or are to be ranked.
-
-    Each part of a crowded anchor passes all its first copies on, as it cannot see the other parts.
-    """
+def suspects(passages: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
+    """The segments ``[start, stop)`` to rank whole (``has_twin``), or to cut (``has_rival``)."""
     cut = partial(_segments, width=width, anchor_bytes=anchor_bytes)
     segments = with_crowds(passages, lambda some: some.mapInArrow(cut, _SEGMENTS), "anchor")
-    in_order = Window.partitionBy("anchor", "salt").orderBy("digest", "doc", "base", "start")
-    in_anchor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def recurs(column: str) -> Column:
-        return F.lag(column).over(in_order).eqNullSafe(F.col(column))
-
-    flags = {
-        "is_same_row": recurs("doc") & recurs("base") & recurs("start"),
-        "is_copy": recurs("digest"),
-        "has_rival": F.min("digest").over(in_anchor) < F.max("digest").over(in_anchor),
-    }
-    wanted = "NOT is_same_row AND (is_copy OR has_rival OR salt IS NOT NULL)"
-    return united(segments.withColumns(flags).where(wanted), "doc", "base", "is_copy")
-
-
-def narrowed(passages: DataFrame, runs: DataFrame, width: int) -> DataFrame:
-    """The passages that hold just these runs of windows."""
-    listed = runs.groupBy("doc", "base").agg(F.expr("collect_list(struct(start, stop)) AS runs"))
+    by_anchor = segments.drop("crowd").repartition("anchor", "salt").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(_sifted, _SUSPECTS)
+
+
+def narrowed(passages: DataFrame, segments: DataFrame, width: int) -> DataFrame:
+    """A passage for each segment that has a twin (``is_whole``), and for each run of rivals."""
+    rivals = united(segments.where("has_rival"), "doc", "base")
+    twins = segments.where("has_twin").selectExpr(*rivals.columns, "true AS is_whole")
+    listed = (
+        twins.unionByName(rivals.selectExpr("*", "false AS is_whole"))
+        .groupBy("doc", "base")
+        .agg(F.expr("sort_array(collect_set(struct(is_whole, start, stop))) AS runs"))
+    )
     return (
-        passages.join(listed, ["doc", "base"])
+        passages.dropDuplicates(["doc", "base"])
+        .join(listed, ["doc", "base"])
         .select("*", F.inline("runs"))
         .selectExpr(
             "doc",
             "base + start AS base",
             f"substring(bytes, start + 1, stop - start + {width - 1}) AS bytes",
+            "is_whole",
         )
-        .distinct()
     )
 
 
+def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The suspects among segments that are in order of anchor.
+
+    An anchor that is salted, or lies at the edge of a batch, may have rivals that are out of sight.
+    """
+    in_order = [(name, "ascending") for name in ("anchor", "digest", "doc", "base", "start")]
+    for batch in filter(len, batches):
+        anchors = batch["anchor"].to_numpy()
+        is_split = np.asarray(batch["salt"].is_valid()) | np.isin(anchors, anchors[[0, -1]])
+        batch = batch.append_column("is_split", pa.array(is_split))
+        batch = batch.filter(is_split | _recurs(anchors)).sort_by(in_order)
+
+        anchors, digests = batch["anchor"].to_numpy(), batch["digest"].to_numpy()
+        is_first = np.append(True, (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1]))
+        has_twin, has_rival = _recurs(digests), is_first & np.asarray(batch["is_split"])
+        has_rival[is_first] |= _recurs(anchors[is_first])
+        places = {name: batch[name] for name in ("doc", "base", "start", "stop")}
+        flagged = pa.record_batch(places | {"has_twin": has_twin, "has_rival": has_rival})
+        yield flagged.filter(has_twin | has_rival)
+
+
+def _recurs(values: np.ndarray) -> np.ndarray:
+    """Whether each value equals one of its neighbours."""
+    same = values[1:] == values[:-1]
+    return np.append(same, False) | np.append(False, same)
+
+
 def _segments(
     batches: Iterator[pa.RecordBatch], width: int, anchor_bytes: int
 ) -> Iterator[pa.RecordBatch]:
