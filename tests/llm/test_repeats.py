@@ -65,12 +65,12 @@ def test_doubling_alone_finds_every_repeated_window(spark, width):
 
 
 def test_whole_passages_tie_only_if_every_byte_and_the_length_agree(spark):
-    content = random.Random(0).randbytes(175)
-    changed = [content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :] for at in range(175)]
-    contents = [content, content, content[:120], *changed, *(content[:n] for n in range(1, 175))]
+    content = random.Random(0).randbytes(size := 1_100)
+    changed = [content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :] for at in range(size)]
+    contents = [content, content, content[:120], *changed, *(content[:n] for n in range(1, size))]
     rows = [(doc, 0, each) for doc, each in enumerate(contents)]
     passages = spark.createDataFrame(rows, "doc long, base long, bytes binary")
-    tied = doubling.tied_passages(passages, 175).collect()
+    tied = doubling.tied_passages(passages, size).collect()
     assert sorted(contents[row.doc] for row in tied) == [content[:120]] * 2 + [content] * 2
     assert len({row.rank for row in tied}) == len({(row.rank, row.depth) for row in tied}) == 2
 

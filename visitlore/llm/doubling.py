@@ -19,7 +19,7 @@ from visitlore.llm.frames import shuffle_tasks, stage_counted
 
 # Up to these depths, a suffix's bytes serve as its rank. Suffixes at every byte repeat each other's
 # bytes, so they start from fewer.
-_DENSE_LITERAL_DEPTH, _SPARSE_LITERAL_DEPTH = 16, 48
+_DENSE_LITERAL_DEPTH, _SPARSE_LITERAL_DEPTH = 32, 256
 
 
 def tied_suffixes(passages: DataFrame, depth: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from visitlore.functions.binding import unused_name
 from visitlore.llm.doubling import tied_passages, tied_suffixes
 from visitlore.llm.frames import or_empty, stage, stage_last, united
-from visitlore.llm.segments import narrowed, suspects
+from visitlore.llm.segments import longest_run, narrowed, suspects
 
 # Long documents are handled as overlapping passages of this many windows.
 _PASSAGE_WINDOWS = 1 << 15
@@ -86,15 +86,14 @@ def repeated_windows(passages: DataFrame, min_bytes: int, anchor_bytes: Sequence
     """
     twins = []
     for length in anchor_bytes:
-        segments = stage(suspects(passages, min_bytes, length), "segments")
-        cut = stage(narrowed(passages, segments, min_bytes), "passages")
+        runs = stage(suspects(passages, min_bytes, length), "segment-runs")
+        cut = stage(narrowed(passages, runs, min_bytes), "passages")
         twins.append(cut.where("is_whole").drop("is_whole"))
         passages = cut.where("NOT is_whole").drop("is_whole")
 
     ties = [tied_suffixes(passages, min_bytes)]
     if twins:
-        longest = 2 * min_bytes - min(anchor_bytes)
-        ties.append(tied_passages(reduce(DataFrame.union, twins), longest))
+        ties.append(tied_passages(reduce(DataFrame.union, twins), longest_run(min_bytes)))
     return reduce(DataFrame.union, map(_later, ties))
 
 

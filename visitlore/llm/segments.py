@@ -4,7 +4,7 @@ A window's *anchor* is its substring of least hash (Schleimer et al., 2003), and
 run of windows that share their anchor. Equal windows have equal anchors, and therefore
 
 - a segment whose anchor is in no other segment already has unique ranks;
-- a segment that may be a copy of another, as their digests agree, is ranked as a single suffix;
+- segments whose digests follow those of one earlier run are ranked as one suffix, as is that run;
 - if different segments share an anchor, the first copy of each has to be cut finer.
 """
 
@@ -24,26 +24,40 @@ from visitlore.llm.crowds import with_crowds
 from visitlore.llm.frames import united
 
 _SEGMENTS = "doc long, base long, start int, stop int, anchor long, digest long"
-_SUSPECTS = "doc long, base long, start int, stop int, has_twin boolean, has_rival boolean"
+_SOURCE = ("source_doc", "source_base", "shift")
+_SUSPECTS = "doc long, base long, start int, stop int, source_doc long, source_base long, shift int"
+# Runs are cut at multiples of this in their source, so that many copies share few source runs.
+_RUN_WINDOWS = 768
+
+
+def longest_run(width: int) -> int:
+    """No run that has a source holds more bytes than this."""
+    return _RUN_WINDOWS + 2 * width
 
 
 def suspects(passages: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
-    """The segments ``[start, stop)`` to rank whole (``has_twin``), or to cut (``has_rival``)."""
+    """The runs ``[start, stop)`` of windows that may not be unique.
+
+    One that may be a copy names its source passage, and its ``shift`` to the place there. One
+    without a source shares only anchors with others.
+    """
     cut = partial(_segments, width=width, anchor_bytes=anchor_bytes)
     segments = with_crowds(passages, lambda some: some.mapInArrow(cut, _SEGMENTS), "anchor")
     by_anchor = segments.drop("crowd").repartition("anchor", "salt").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(_sifted, _SUSPECTS)
+    # A retried task may name another source, so that must not decide where a segment is sent.
+    sifted = by_anchor.mapInArrow(_sifted, _SUSPECTS).repartition("doc", "base")
+    sifted = sifted.withColumn("stretch", F.expr(f"(start + shift) DIV {_RUN_WINDOWS}"))
+    return united(sifted, "doc", "base", *_SOURCE, "stretch").drop("stretch")
 
 
-def narrowed(passages: DataFrame, segments: DataFrame, width: int) -> DataFrame:
-    """A passage for each segment that has a twin (``is_whole``), and for each run of rivals."""
-    rivals = united(segments.where("has_rival"), "doc", "base")
-    twins = segments.where("has_twin").selectExpr(*rivals.columns, "true AS is_whole")
-    listed = (
-        twins.unionByName(rivals.selectExpr("*", "false AS is_whole"))
-        .groupBy("doc", "base")
-        .agg(F.expr("sort_array(collect_set(struct(is_whole, start, stop))) AS runs"))
+def narrowed(passages: DataFrame, runs: DataFrame, width: int) -> DataFrame:
+    """A passage for each run and each source. It ``is_whole`` if it need not be cut any finer."""
+    own = runs.selectExpr("doc", "base", "start", "stop", "shift IS NOT NULL AS is_whole")
+    sources = runs.dropna(subset="shift").selectExpr(
+        "source_doc", "source_base", "start + shift", "stop + shift", "true"
     )
+    listed = own.union(sources).groupBy("doc", "base")
+    listed = listed.agg(F.expr("collect_set(struct(start, stop, is_whole)) AS runs"))
     return (
         passages.dropDuplicates(["doc", "base"])
         .join(listed, ["doc", "base"])
@@ -71,11 +85,14 @@ def _sifted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
         anchors, digests = batch["anchor"].to_numpy(), batch["digest"].to_numpy()
         is_first = np.append(True, (anchors[1:] != anchors[:-1]) | (digests[1:] != digests[:-1]))
-        has_twin, has_rival = _recurs(digests), is_first & np.asarray(batch["is_split"])
-        has_rival[is_first] |= _recurs(anchors[is_first])
-        places = {name: batch[name] for name in ("doc", "base", "start", "stop")}
-        flagged = pa.record_batch(places | {"has_twin": has_twin, "has_rival": has_rival})
-        yield flagged.filter(has_twin | has_rival)
+        is_suspect = ~is_first | np.asarray(batch["is_split"])
+        is_suspect[is_first] |= _recurs(anchors[is_first])
+
+        first = np.flatnonzero(is_first)[is_first.cumsum() - 1]
+        own = {name: batch[name].to_numpy() for name in ("doc", "base", "start", "stop")}
+        source = own["doc"][first], own["base"][first], own["start"][first] - own["start"]
+        source = {name: pa.array(values, mask=is_first) for name, values in zip(_SOURCE, source)}
+        yield pa.record_batch(own | source).filter(is_suspect)
 
 
 def _recurs(values: np.ndarray) -> np.ndarray:
