@@ -117,13 +117,10 @@ def study_summary(tables: Tables) -> DataFrame:
 
 def visit_summary(tables: Tables) -> DataFrame:
     """Bookings, distinct patients and time span per visit template and study."""
-    per_study = (
-        _bookings(_visits_with_subject(tables), "visit_template", "study", "subject")
-        .groupBy("visit_template", "study")
-        .agg(*_rolled_up(), F.count("subject").alias("subjects"))
-        .join(tables["study"].selectExpr("id AS study", "name AS study_name"), "study", "left")
-    )
-    return _per_parent(tables, "visit_template", per_study, tables["booked_visit"]).selectExpr(
+    studies = tables["study"].selectExpr("id AS study", "name AS study_name")
+    per_study = VISITS_BY_TEMPLATE.of(tables).join(studies, "study", "left")
+    booked = tables.get(VISITS_BY_TEMPLATE.name, tables["booked_visit"])
+    return _per_parent(tables, "visit_template", per_study, booked).selectExpr(
         "visit_template AS visit_id",
         "name AS visit_name",
         "study AS study_id",
@@ -175,6 +172,11 @@ def _visits(tables: Tables, *by: Column | str) -> DataFrame:
     return _bookings(tables["booked_visit"], *by)
 
 
+def _visits_and_patients(tables: Tables, *by: Column | str) -> DataFrame:
+    per_patient = _bookings(_visits_with_subject(tables), "visit_template", "study", "subject")
+    return per_patient.groupBy(*by).agg(*_rolled_up(), F.count("subject").alias("subjects"))
+
+
 def _resource_bookings(tables: Tables, *by: Column | str) -> DataFrame:
     return _bookings(tables["booked_resource"], *by, minutes=F.sum("duration"))
 
@@ -238,7 +240,7 @@ def _per_parent(tables: Tables, link: str, groups: DataFrame, members: DataFrame
 
 @dataclass(frozen=True)
 class Tally:
-    """Measures per ``link`` that can be counted in parts and added up.
+    """Measures per ``link`` and ``detail`` that can be counted in parts and added up.
 
     ``split_by`` gives each table that is counted, and the ids by which it may be split.
     """
@@ -247,19 +249,32 @@ class Tally:
     link: str
     split_by: dict[str, str]
     count: Callable[..., DataFrame]
+    detail: tuple[str, ...] = ()
+
+    @property
+    def group(self) -> tuple[str, ...]:
+        return (self.link, *self.detail)
 
     def of(self, tables: Tables) -> DataFrame:
         """The measures, from their parts if the tables hold those under this tally's name."""
         if self.name not in tables:
-            return self.count(tables, self.link)
+            return self.count(tables, *self.group)
         parts = tables[self.name].drop("bucket", "seq")
         extremes = {"first_start": F.min, "last_end": F.max}
-        totals = (extremes.get(n, F.sum)(n).alias(n) for n in parts.columns if n != self.link)
-        return parts.groupBy(self.link).agg(*totals)
+        totals = (extremes.get(n, F.sum)(n).alias(n) for n in parts.columns if n not in self.group)
+        return parts.groupBy(*self.group).agg(*totals)
 
 
 VISITS_BY_NUMBER = Tally("visits_by_number", "subject_mrn", {"booked_visit": "id"}, _visits)
 VISITS_BY_STUDY = Tally("visits_by_study", "study", {"booked_visit": "id"}, _visits)
+# Distinct patients add up over parts only if no patient is in two.
+VISITS_BY_TEMPLATE = Tally(
+    "visits_by_template",
+    "visit_template",
+    {"subject_mrn": "subject"},
+    _visits_and_patients,
+    detail=("study",),
+)
 ENROLMENTS_BY_STUDY = Tally(
     "enrolments_by_study", "study", {"study_subject": "subject", "subject": "id"}, _enrolments
 )
@@ -346,6 +361,7 @@ VISIT = Summary(
     "visit_summary",
     visit_summary,
     sources=("visit_template", "booked_visit", "study", "subject_mrn"),
+    tallies=(VISITS_BY_TEMPLATE,),
     key=("visit_id", "study_id"),
     columns={
         "visit_id": "bigint",

@@ -16,6 +16,8 @@ from visitlore.sources.tables import read_table, table_path
 BATCH_BYTES_PER_CORE = 64 << 20
 
 _MAX_KAFKA_PARTITIONS = 1 << 16
+# Kafka bounds a micro-batch in messages, each of which is taken to hold this much.
+_MESSAGE_BYTES = 256
 
 
 def file_stream(
@@ -23,7 +25,7 @@ def file_stream(
     data_dir: str,
     name: str,
     files_per_batch: int | None = None,
-    whole_backlog: bool = False,
+    min_batch_bytes: int = 0,
 ) -> DataFrame:
     """A table of the data folder as a stream, from its oldest file on."""
     if not Folder(spark, data_dir).exists(f"{name}.parquet"):
@@ -31,9 +33,8 @@ def file_stream(
     reader = spark.readStream.schema(ddl(FILES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif not whole_backlog:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
+    else:
+        reader = reader.option("maxBytesPerTrigger", _batch_bytes(spark, min_batch_bytes))
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
@@ -45,7 +46,11 @@ def replay_stream(spark: SparkSession, data_dir: str, name: str, batches: int) -
 
 
 def kafka_stream(
-    spark: SparkSession, servers: str, topics: Sequence[str], **options: str
+    spark: SparkSession,
+    servers: str,
+    topics: Sequence[str],
+    min_batch_bytes: int = 0,
+    **options: str,
 ) -> DataFrame:
     """Change messages from Kafka, from the earliest offset on first start.
 
@@ -58,6 +63,7 @@ def kafka_stream(
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .option("minPartitions", spark.sparkContext.defaultParallelism)
+        .option("maxOffsetsPerTrigger", _batch_bytes(spark, min_batch_bytes) // _MESSAGE_BYTES)
         .options(**options)
         .load()
     )
@@ -78,3 +84,7 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         ).alias("logged_at"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def _batch_bytes(spark: SparkSession, at_least: int) -> int:
+    return max(at_least, spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
