@@ -40,6 +40,20 @@ def test_removal_equals_that_of_remembering_every_window(spark, sample_dir, tmp_
         assert row[1:] == (*counts, hashlib.sha256(kept).hexdigest())
 
 
+def test_a_passage_that_many_documents_share_is_not_sorted_in_one_task(spark, monkeypatch):
+    sizes, rerank = [], doubling._rerank
+
+    def measured(pairs):
+        sizes.extend(row[-1] for row in pairs.groupBy("left", "right", "salt").count().collect())
+        return rerank(pairs)
+
+    monkeypatch.setattr(doubling, "_rerank", measured)
+    passages = spark.range(1000).selectExpr("id AS doc", "0L AS base", "binary('shared') AS bytes")
+    ranks = [row.rank for row in doubling.tied_passages(passages, 6).collect()]
+    assert len(ranks) == 1000 and len(set(ranks)) == 1
+    assert max(sizes) < 50
+
+
 def test_salting_crowded_keys_changes_nothing(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr(crowds, "_SAMPLE_ONE_IN", 2)
     draw = random.Random(0)

@@ -11,25 +11,29 @@ from pyspark.sql import functions as F
 
 from visitlore.llm.frames import shuffle_tasks
 
-# A key is crowded if one passage in a hundred holds it twenty times. Only the load depends on it.
-_SAMPLE_ONE_IN, _CROWD_SIZE = 100, 20
+# Crowded keys are sought in a sample of the passages. Only the load depends on it.
+_SAMPLE_ONE_IN = 100
 # This bounds the broadcast. A key beyond so many larger ones has under 0.01% of the rows.
 _MAX_CROWDS = 10_000
 
 
 def with_crowds(
-    source: DataFrame, derive: Callable[[DataFrame], DataFrame], *key: str
+    source: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    *key: str,
+    min_sampled: int = 20,
+    salts_per_task: int = 1,
 ) -> DataFrame:
     """All rows of ``derive(source)``, whose passages are named by ``doc`` and ``base``.
 
-    The rows of a crowded key have its own negative number ``crowd``, and a ``salt`` that spreads
-    them over the tasks. For other rows both are null.
+    A key is crowded if the sample holds it ``min_sampled`` times. Its rows have its own negative
+    number ``crowd``, and a ``salt`` that spreads them over the tasks. For other rows both are null.
     """
     draw = F.xxhash64("doc", "base")
     sizes = derive(source.where(draw % _SAMPLE_ONE_IN == 0)).groupBy(*key).count()
-    largest = sizes.where(F.col("count") >= _CROWD_SIZE).orderBy(F.desc("count")).limit(_MAX_CROWDS)
+    largest = sizes.where(F.col("count") >= min_sampled).orderBy(F.desc("count")).limit(_MAX_CROWDS)
     crowds = largest.drop("count").toArrow()
     crowds = crowds.append_column("crowd", pa.array(-1 - np.arange(len(crowds))))
     numbered = F.broadcast(source.sparkSession.createDataFrame(crowds))
-    salt = F.when(F.isnotnull("crowd"), F.pmod(draw, F.lit(shuffle_tasks(source))))
+    salt = F.when(F.isnotnull("crowd"), F.pmod(draw, F.lit(salts_per_task * shuffle_tasks(source))))
     return derive(source).join(numbered, list(key), "left").withColumn("salt", salt)

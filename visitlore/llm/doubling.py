@@ -20,6 +20,8 @@ from visitlore.llm.frames import shuffle_tasks, stage_counted
 # Up to these depths, a suffix's bytes serve as its rank. Suffixes at every byte repeat each other's
 # bytes, so they start from fewer.
 _DENSE_LITERAL_DEPTH, _SPARSE_LITERAL_DEPTH = 32, 256
+# A crowded pair takes its rank without meeting its equals, so it can be split early and finely.
+_SALTING = {"min_sampled": 3, "salts_per_task": 8}
 
 
 def tied_suffixes(passages: DataFrame, depth: int) -> DataFrame:
@@ -50,7 +52,8 @@ def _doubled(ranks: DataFrame, depth: int, literal_depth: int) -> DataFrame:
         # Later steps read a suffix's ranks only at these offsets from its start.
         needed = reduce(lambda sums, by: sums + [s + by for s in sums], shifts[step + 1 :], [0])
         pair_up = partial(_literal_pairs, depth=depths[0]) if step == 0 else _rank_pairs
-        pairs = with_crowds(ranks, partial(pair_up, shift=shift, needed=needed), "left", "right")
+        pair_up = partial(pair_up, shift=shift, needed=needed)
+        pairs = with_crowds(ranks, pair_up, "left", "right", **_SALTING)
         ranks, tied = stage_counted(_rerank(pairs), "suffix-ranks")
         if not tied:
             break
