@@ -16,6 +16,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def address(self) -> str:
+        """The path with the scheme and authority under which Spark resolves it."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
