@@ -3,6 +3,7 @@ import gzip
 import hashlib
 import io
 import json
+import os
 import zipfile
 
 import pytest
@@ -98,3 +99,12 @@ def test_foreign_and_damaged_packages_give_all_that_can_be_read(spark, tmp_path)
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     folder = data_folder(spark.createDataFrame([], PAGES), tmp_path, "pages")
     assert jobs.archive_round_trip(spark, folder).isEmpty()
+
+
+def test_paths_without_a_scheme_are_resolved_as_spark_resolves_them(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://a.example/", "one")], PAGES)
+    [(path,)] = archives.write_packages(pages, os.path.relpath(tmp_path / "new")).collect()
+    assert path.startswith(f"file:{tmp_path}/new/")
+    listed = [(os.path.relpath(path.removeprefix("file:")),), (None,)]
+    [found] = read_back(spark.createDataFrame(listed, "path string")).collect()
+    assert (found.path, found.payload) == (*listed[0], b"one")

@@ -21,6 +21,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby, islice
 from typing import BinaryIO
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -32,6 +33,7 @@ from visitlore.functions.binding import unused_name
 from visitlore.llm import warc, zip_directory
 from visitlore.llm.frames import or_empty, shuffle_tasks, stage
 from visitlore.operators.balance import join_each
+from visitlore.sources.files import Folder
 
 ID_FIELD = "WARC-Source-ID"
 
@@ -71,7 +73,8 @@ def write_packages(
     empty table gives no package, and other columns are ignored.
 
     The table of paths is saved as ``manifest`` in the folder. It lists only the packages of tasks
-    that succeeded, so one that a lost executor left half written is never read.
+    that succeeded, so one that a lost executor left half written is never read. A folder without
+    a scheme lies on the cluster's default file system, as it does for Spark.
     """
     target, payload = F.coalesce(url, F.lit("about:blank")), or_empty(html).cast("binary")
     rows = pages.select(id_column, target, payload).toDF("id", "url", "payload")
@@ -104,7 +107,7 @@ def write_packages(
         F.length("payload").alias("payload_bytes"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("body"),
     )
-    folder = folder.rstrip("/")
+    folder = Folder(pages.sparkSession, folder).address()
     manifest = f"{folder}/manifest"
     records.mapInArrow(partial(_write, folder=folder), "path string").write.parquet(manifest)
     return pages.sparkSession.read.schema("path string").parquet(manifest)
@@ -114,12 +117,14 @@ def read_index(packages: DataFrame) -> DataFrame:
     """For each distinct ``path``, the ``offset`` and ``length`` of every indexed record in it.
 
     A WARC member that no index covers, or that ZIP compressed, is one range without a ``url``. A
-    damaged directory or index gives a row with an ``error``.
+    damaged directory or index gives a row with an ``error``. Paths without a scheme are resolved as
+    Spark resolves them. Null paths and an empty table give no rows, and other columns are ignored.
     """
+    home = Folder(packages.sparkSession, ".").address()
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            with _open(row["path"]) as file:
+            with _open(row["path"], home) as file:
                 yield from _batched(_reporting_damage(_locate(file), row["path"]), _RANGES)
 
     paths = packages.select("path").dropna().repartition(shuffle_tasks(packages), "path").distinct()
@@ -129,18 +134,21 @@ def read_index(packages: DataFrame) -> DataFrame:
 def read_records(ranges: DataFrame) -> DataFrame:
     """The records in some rows of ``read_index``, with all their ``fields`` and their ``payload``.
 
-    A damaged range gives a row with an ``error``, and costs no other range its records.
+    A damaged range gives a row with an ``error``, and costs no other range its records. A repeated
+    range is read again. Null paths and an empty table give no rows, and other columns are ignored.
     """
+    home = Folder(ranges.sparkSession, ".").address()
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for path, wanted in groupby(_rows(batches), lambda row: row["path"]):
-            with _open(path) as file:
+            with _open(path, home) as file:
                 for row in wanted:
                     yield from [row] if row["error"] else _reporting_damage(_parse(file, row), path)
 
     block = F.floor(F.col("offset") / _RANGE_BYTES_PER_TASK)
     return (
         ranges.select("path", "method", "offset", "length", "error")
+        .dropna(subset="path")
         .repartition(shuffle_tasks(ranges), "path", block)
         .sortWithinPartitions("path", "offset")
         .mapInArrow(lambda batches: _batched(fetch(batches), _RECORDS), from_arrow_schema(_RECORDS))
@@ -259,13 +267,16 @@ def _reporting_damage(rows: Iterator[dict], path: str) -> Iterator[dict]:
 
 
 def _resolve(path: str) -> tuple[FileSystem, str]:
-    if path.startswith("file:") or "://" not in path:
+    if path.startswith("file:"):
         return LocalFileSystem(), posixpath.abspath(path.removeprefix("file:"))
     return FileSystem.from_uri(path)
 
 
-def _open(path: str) -> BinaryIO:
+def _open(path: str, home: str) -> BinaryIO:
     """The buffer turns the ranges of neighbouring records into one request to the store."""
+    if not urlsplit(path).scheme:
+        base = urlsplit(home)
+        path = base._replace(path=posixpath.join(base.path, path)).geturl()
     store, place = _resolve(path)
     return io.BufferedReader(store.open_input_file(place), 1 << 18)
 
