@@ -78,17 +78,17 @@ def learn_languages(
     """Fit the filters on the rows that have both a text and a label.
 
     A language is learned from a sample of its distinct texts, drawn by their hashes, whose expected
-    size is at most ``texts_per_language``. Its filter of ``2 ** slot_bits`` slots takes the n-grams
-    that make up at least ``min_frequency`` of its n-grams, unless they are less than
-    ``min_affinity`` times as frequent as in another language, as those of quoted passages are.
-    An n-gram that only one of a language's texts holds is left out too, so that a mislabelled text
-    cannot vouch for itself.
+    size is at most ``texts_per_language``. Copies count once, in the rate of sampling too. Its
+    filter of ``2 ** slot_bits`` slots takes the n-grams that make up at least ``min_frequency`` of
+    its n-grams, unless they are less than ``min_affinity`` times as frequent as in another
+    language, as those of quoted passages are. An n-gram that only one of a language's texts holds
+    is left out too, so that a mislabelled text cannot vouch for itself.
     """
     if not 1 <= min(orders) <= max(orders) <= 7:
         raise ValueError("An n-gram must hold from 1 to 7 bytes")
     labelled = docs.select(F.col(label).cast("string"), text).toDF("lang", "text").dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(sizes.take(MAX_LANGUAGES + 1))
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    sizes = dict(sizes.orderBy(F.desc("texts"), "lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"Column {label} holds more than {MAX_LANGUAGES} languages")
 
@@ -119,9 +119,10 @@ def with_language(docs: DataFrame, filters: LanguageFilters, text: str = "text")
     """Every row with ``lang_pred`` and ``score``, which replace any columns of those names.
 
     The score is the corrected share of the whole text's n-grams that the language contains, from
-    0 to 1. Ties go to the language with more training rows. A text that is null or has no letter
-    is ``und`` with score 0, and so is every text if no language was learned. A long text is read
-    to its end in blocks. Repeated rows get the same prediction, and an empty table gives no rows.
+    0 to 1. Ties go to the language with more distinct texts, and then to the first by name. A text
+    that is null or has no letter is ``und`` with score 0, and so is every text if no language was
+    learned. A long text is read to its end in blocks. Repeated rows get the same prediction, and an
+    empty table gives no rows.
     """
     if not filters.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
