@@ -60,6 +60,35 @@ def test_any_mix_of_spaces_letters_and_marks_is_split_alike(vocabulary, expected
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
 
 
+def test_every_code_point_is_split_as_both_libraries_split_it(vocabulary, expected, tokenizer_dir):
+    codes = [code for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    # After a letter or a number the apostrophe joins the s, and after any other mark it does not.
+    texts = ["".join(f"{chr(c)}'s" for c in codes[at : at + 64]) for at in range(0, len(codes), 64)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    encodings = Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)
+    ids = bpe.Vocabulary.from_json(path).encode(pa.array(texts)).to_pylist()
+    assert ids == [encoding.ids for encoding in encodings]
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_long_pieces_merge_alike_when_a_token_outranks_its_parts(seed):
+    draw = random.Random(seed)
+    tokens = dict.fromkeys(bytes(draw.choices(b"ab", k=draw.randint(2, 5))) for _ in range(40))
+    ranks = {token: rank for rank, token in enumerate([*(bytes([b]) for b in range(256)), *tokens])}
+    halves = ((token[:at], token[at:]) for token in ranks for at in range(1, len(token)))
+    made_up = bpe.Vocabulary(ranks, [pair for pair in halves if ranks.keys() >= set(pair)])
+    texts = ["".join(draw.choices(["a", "b", "aaaa", "abab"], k=n)) for n in (520, 700)]
+    expected = tiktoken_encoder(ranks, bpe.SPLIT_PATTERN)
+    assert made_up.encode(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
+def test_null_ids_add_no_bytes(spark):
+    lists = spark.createDataFrame([(None,), ([None],), ([1, None, 258],)], "ids array<int>")
+    packed = lists.coalesce(1).select(bpe.id_bytes("ids")).collect()
+    assert [row[0] for row in packed] == [b"", b"", b"\1\0\0\0\2\1\0\0"]
+
+
 def test_another_split_pattern_is_followed(tokenizer_dir, ranks):
     pattern, texts = r"\S+\s*|\s+", [*ODD_TEXTS, prose(2, 200)]
     encoded = bpe.Vocabulary.from_ranks(f"{tokenizer_dir}/{RANKS}", pattern).encode(pa.array(texts))

@@ -2,6 +2,7 @@
 
 A task splits its texts into pieces and encodes each distinct piece once. Pieces of like length
 form a padded matrix, in which all of them merge their leftmost pair of lowest rank at each step.
+Pieces too long for a matrix lie end to end, and merge all their pairs of lowest rank at each step.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 import base64
 import heapq
 import json
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -23,6 +25,18 @@ from visitlore.llm.arrays import cut_bytes, flat_bytes, map_texts, offsets_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that are newer than Unicode 16. The tokenizer libraries know them as
+# neither, while the regex module does.
+_NEWER_CHARACTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), f"[{_NEWER_CHARACTERS}]")
+
 _ID_BITS, _PLACE_BITS = 21, 10
 # Pads a matrix, and is the rank of a pair that does not merge.
 _NONE = (1 << _ID_BITS) - 1
@@ -56,12 +70,17 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
 
 def id_bytes(ids: Column | str) -> Column:
-    """Token ids as trainers read them: little-endian unsigned 32-bit integers. Null is empty."""
+    """Token ids as trainers read them: little-endian unsigned 32-bit integers.
+
+    A null list is empty, and a null id adds nothing.
+    """
 
     @F.arrow_udf("binary")
     def packed(lists: pa.Array) -> pa.Array:
-        data = lists.flatten().to_numpy().astype("<u4").view(np.uint8)
-        return cut_bytes(data, 4 * _list_offsets(lists)).cast(pa.binary())
+        flat = lists.flatten()
+        data = flat.drop_null().to_numpy().astype("<u4").view(np.uint8)
+        starts = offsets_of(flat.is_valid())[_list_offsets(lists)]
+        return cut_bytes(data, 4 * starts).cast(pa.binary())
 
     return packed(ids)
 
@@ -170,7 +189,10 @@ class Vocabulary:
         is_piece = np.zeros(len(words), bool)
         if self._pattern == SPLIT_PATTERN:
             is_piece = np.asarray(pc.match_substring_regex(words, r"^ ?\pL+$"))
-        matches = map(regex.compile(self._pattern).findall, words.filter(~is_piece).to_pylist())
+        others, pattern = words.filter(~is_piece), self._pattern
+        if pc.any(pc.match_substring_regex(others, _NEWER)).as_py():
+            pattern = "(?V1)" + regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--{_NEWER}]", pattern)
+        matches = map(regex.compile(pattern).findall, others.to_pylist())
         split = pa.array(matches, pa.list_(pa.string()))
         whole = pa.ListArray.from_arrays(np.arange(is_piece.sum() + 1), words.filter(is_piece))
         place = np.where(is_piece, is_piece.cumsum(), len(whole) + (~is_piece).cumsum()) - 1
@@ -198,8 +220,10 @@ class Vocabulary:
                 some = members[first : first + _MATRIX_CELLS // width]
                 at = np.where(places < lengths[some], starts[some] + places, len(data))
                 cells[at] = self._merge_matrix(cells.take(at))
-        for piece in np.flatnonzero(buckets == len(_BUCKET_WIDTHS)):
-            self._merge_long(cells[offsets[piece] : offsets[piece + 1]])
+        if (is_long := buckets == len(_BUCKET_WIDTHS)).any():
+            at = np.flatnonzero(is_long.repeat(lengths))
+            at = np.insert(at, offsets_of(lengths[is_long]), len(data))
+            cells[at] = self._merge_long(cells.take(at))
 
         filled = np.flatnonzero(cells != _NONE)
         return pa.ListArray.from_arrays(np.searchsorted(filled, offsets), cells[filled])
@@ -229,26 +253,52 @@ class Vocabulary:
             ranks[at - 1, each] = self._pairs.lookup(ids[at - 1, each], new)
         return merged
 
-    def _merge_long(self, ids: np.ndarray) -> None:
-        """The same merges, in place, for a piece that would take a matrix quadratic time."""
-        end = len(ids)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        ranks = [*self._pairs.lookup(ids[:-1], ids[1:]).tolist(), _NONE]
-        queue = sorted((rank, at) for at, rank in enumerate(ranks))
-        known: dict[tuple[int, int], int] = {}
-        while queue and queue[0][0] != _NONE:
-            rank, at = heapq.heappop(queue)
-            if rank != ranks[at]:
+    def _merge_long(self, ids: np.ndarray) -> np.ndarray:
+        """The same merges for pieces that would take a matrix quadratic time.
+
+        They lie end to end, with padding around each. Pairs wait under their rank, and links to
+        the neighbours take the place of compaction, so a step touches only what it merges.
+        """
+        places = np.arange(len(ids), dtype=np.int32)
+        before, after, ranks = places - 1, places + 1, np.full_like(ids, _NONE)
+        waiting, queue = defaultdict(list), []
+
+        def rank_pairs(at: np.ndarray) -> None:
+            ranks[at] = found = self._pairs.lookup(ids[at], ids[after[at]])
+            at = at[found.argsort()][: np.count_nonzero(found != _NONE)]
+            distinct, starts = (x.tolist() for x in np.unique(ranks[at], return_index=True))
+            for rank, start, stop in zip(distinct, starts, [*starts[1:], None]):
+                if rank not in waiting:
+                    heapq.heappush(queue, rank)
+                waiting[rank].append(at[start:stop])
+
+        rank_pairs(places[:-1])
+        while queue:
+            at = np.concatenate(waiting.pop(rank := heapq.heappop(queue)))
+            if not len(at := np.unique(at[ranks[at] == rank])):
                 continue
-            gone = after[at]
-            ids[at], ids[gone], ranks[at], ranks[gone] = rank, _NONE, _NONE, _NONE
-            after[at], before[after[gone]] = after[gone], at
-            for left, right in ((before[at], at), (at, after[at])):
-                if left >= 0 and right < end:
-                    if (pair := (ids.item(left), ids.item(right))) not in known:
-                        known[pair] = self._pairs.lookup(ids[[left]], ids[[right]]).item()
-                    ranks[left] = known[pair]
-                    heapq.heappush(queue, (ranks[left], left))
+            # Of pairs that overlap, as in a run of one token, every other one merges from the left.
+            count = np.arange(len(at))
+            run_start = np.maximum.accumulate(count * np.append(True, at[1:] != after[at[:-1]]))
+            merging = at[(count - run_start) % 2 == 0]
+            merging = merging[: self._undisturbed(ids, merging, before, after, rank)]
+            gone = after[merging]
+            ids[merging], ids[gone], ranks[gone] = rank, _NONE, _NONE
+            after[merging], before[after[gone]] = after[gone], merging
+            rank_pairs(np.concatenate([before[merging], at[ids[at] != _NONE]]))
+        return ids
+
+    def _undisturbed(
+        self, ids: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray, rank: int
+    ) -> int:
+        """How many of these merges happen before a pair that one of them makes takes its turn."""
+        if len(at) == 1:
+            return 1
+        new, follows = np.full_like(at, rank), np.append(False, before[at[1:]] == after[at[:-1]])
+        left = np.concatenate([np.where(follows, rank, ids[before[at]]), new])
+        right = np.concatenate([new, ids[after[after[at]]]])
+        jumps_queue = (self._pairs.lookup(left, right) < rank).reshape(2, -1).any(axis=0)
+        return int(jumps_queue.argmax()) + 1 if jumps_queue.any() else len(at)
 
 
 def _list_offsets(lists: pa.Array) -> np.ndarray:
