@@ -1,8 +1,10 @@
+import math
 import zlib
 from collections import defaultdict
 from itertools import chain
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -47,6 +49,22 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
         assert len(bins) == n_bins and sorted(chain(*bins)) == sorted(lengths)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.integers(6, 15), min_size=1, max_size=40), st.integers(0, 300))
+def test_a_search_that_is_cut_short_still_places_everything(lengths, steps):
+    bins = pack_lengths(np.array(lengths), 31, steps)
+    assert sorted(chain(*bins)) == sorted(lengths) and max(map(sum, bins)) <= 31
+
+
+@pytest.mark.parametrize(("steps", "n_sequences", "gap"), [(0, 110, 20), (math.inf, 90, 0)])
+def test_a_pool_reports_what_a_longer_search_could_save(spark, steps, n_sequences, gap):
+    rows = [(n, 0, length) for n, length in enumerate([51, 27, 26, 23, 23] * 60)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    packed = packing.pack(pieces, 100, steps_per_piece=steps).collect()
+    assert len(loads_of_gapless_sequences(packed)) == n_sequences
+    assert {(row.pool, row.pool_gap) for row in packed} == {(0, gap)}
+
+
 def test_every_token_is_placed_once_in_few_sequences(spark, sample_dir, tokenizer_dir, tmp_path):
     texts = [row["text"] for row in table(sample_dir, "documents")]
     texts += [*ODD_TEXTS, *(" a" * n for n in (1022, 1023, 1024, 2047)), prose(0, 50_000)]

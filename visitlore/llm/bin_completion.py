@@ -15,7 +15,7 @@ import numpy as np
 Bin = tuple[int, ...]
 
 
-def pack_lengths(lengths: np.ndarray, capacity: int, max_steps: int) -> list[Bin]:
+def pack_lengths(lengths: np.ndarray, capacity: int, max_steps: float) -> list[Bin]:
     """Bins that hold all the lengths, each of which is from 1 to ``capacity``.
 
     They are as few as can be unless the steps run out, and never more than best fit needs.
@@ -41,7 +41,7 @@ class _Search:
     """The unpacked items as counts by length. Generators take items out before they yield, and
     put them back when resumed."""
 
-    def __init__(self, counts: np.ndarray, max_steps: int):
+    def __init__(self, counts: np.ndarray, max_steps: float):
         self._capacity, self._steps_left = len(counts) - 1, max_steps
         self._counts = counts.tolist()
         self._present = sum(1 << length for length in np.flatnonzero(counts).tolist())
@@ -58,11 +58,12 @@ class _Search:
                 continue
             filled.append(completed)
             if self._unpacked <= next_estimate:
-                next_estimate, rest = self._unpacked * 3 // 4, self._best_fit()
-                if len(filled) + len(rest) < len(self._best):
-                    self._best = filled + rest
+                next_estimate = self._unpacked * 3 // 4
+                self._best = min(self._best, filled + self._best_fit(), key=len)
             if self._unpacked:
                 branches.append(self._completions())
+        if self._steps_left <= 0:
+            return min(self._best, filled + self._best_fit(), key=len)
         return self._best
 
     def _best_fit(self) -> list[Bin]:

@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.binding import unused_name
 from visitlore.llm.arrays import cut_bytes, offsets_of, slice_bounds
-from visitlore.llm.bin_completion import pack_lengths
+from visitlore.llm.bin_completion import fewest_bins, pack_lengths
 from visitlore.llm.bpe import ENCODING_BYTES, Vocabulary
 from visitlore.llm.frames import shuffle_tasks, stage_counted
 
-# How long the search may look for a better packing of a pool. Every piece is placed regardless.
-_STEPS_PER_POOL, _STEPS_PER_PIECE = 100_000, 20
+STEPS_PER_PIECE = 25
+
+# A pool of fewer pieces may search as long as one of so many.
+_LEAST_SEARCHED_PIECES = 5_000
 # A task is dealt this share of a pool, so that chance does not leave it a tiny second one.
 _POOL_FILL = 0.95
 _SEQUENCE_BITS = 36
+_PLACE = ("sequence_id", "offset", "pool", "pool_gap")
 
 
 def cut_pieces(
@@ -78,17 +81,25 @@ def pack(
     capacity: int,
     key: Sequence[str] = ("doc_id", "piece"),
     pool_size: int = 32_768,
+    steps_per_piece: float = STEPS_PER_PIECE,
 ) -> DataFrame:
-    """Every piece with its ``sequence_id`` and ``offset``, which replace any such columns.
+    """Every piece with its ``sequence_id``, ``offset``, ``pool`` and ``pool_gap``.
 
     The ``length`` of a sequence's pieces adds up to at most ``capacity``, and they follow each
-    other from offset 0. Repeated rows each get a place. A piece whose length is null or not from
-    1 to the capacity gets nulls. The hash of the ``key`` deals the pieces into pools, of which a
-    task holds one at a time: ``pool_size`` lengths, and none of the token ids.
+    other from offset 0. The hash of the ``key`` deals the pieces into pools, of which a task holds
+    one at a time: ``pool_size`` lengths, and none of the token ids.
+
+    A pool's search ends when its packing is proven best, or after ``steps_per_piece``. Infinity
+    allows a proof whatever it takes, which can be very long. ``pool_gap`` is the number of the
+    pool's sequences above its lower bound: at most so many could still be saved.
+
+    Repeated rows each get a place, and pieces of equal length take theirs in the order of their
+    hashes. One whose length is null or not from 1 to the capacity gets nulls. An empty table gives
+    no rows, and the new columns replace any of the same name.
     """
     number = unused_name(pieces, "number")
     numbered = pieces.withColumn(number, F.monotonically_increasing_id())
-    stored, count = stage_counted(numbered.drop("sequence_id", "offset"), "pieces")
+    stored, count = stage_counted(numbered.drop(*_PLACE), "pieces")
     n_tasks = min(shuffle_tasks(pieces), 1 + int(count / (_POOL_FILL * pool_size)))
     places = (
         stored.where(F.col("length").between(1, capacity))
@@ -97,15 +108,19 @@ def pack(
         .repartition(n_tasks, "draw", "length")
         .sortWithinPartitions("draw", "number")
         .mapInArrow(
-            partial(_pack_pools, capacity=capacity, pool_size=pool_size),
-            "number long, sequence_id long, offset long",
+            partial(_pack_pools, capacity=capacity, pool_size=pool_size, steps=steps_per_piece),
+            ", ".join(f"{name} long" for name in ("number", *_PLACE)),
         )
     )
     return stored.join(places.withColumnRenamed("number", number), number, "left").drop(number)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``lengths`` of its pieces for attention masks."""
+    """One row per sequence: its ``ids``, and the ``lengths`` of its pieces for attention masks.
+
+    No two pieces of a sequence share an offset, so their order has no ties. Pieces without a place
+    are left out, an empty table gives no rows, and other columns are ignored.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
     placed = packed.dropna(subset="sequence_id")
@@ -113,12 +128,13 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_pools(
-    batches: Iterator[pa.RecordBatch], capacity: int, pool_size: int
+    batches: Iterator[pa.RecordBatch], capacity: int, pool_size: int, steps: float
 ) -> Iterator[pa.RecordBatch]:
     first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
     for pool in _pools(batches, pool_size):
         lengths, numbers = pool["length"].to_numpy(), np.empty(len(pool), np.int64)
-        bins = pack_lengths(lengths, capacity, _STEPS_PER_POOL + _STEPS_PER_PIECE * len(pool))
+        bins = pack_lengths(lengths, capacity, steps * max(len(pool), _LEAST_SEARCHED_PIECES))
+        gap = len(bins) - fewest_bins(np.bincount(lengths, minlength=capacity + 1))
 
         slots = np.fromiter(chain.from_iterable(bins), np.int64)
         sizes = np.fromiter(map(len, bins), np.int64)
@@ -131,6 +147,8 @@ def _pack_pools(
                 "number": numbers,
                 "sequence_id": first_id + bin_of,
                 "offset": ends[:-1] - ends[offsets_of(sizes)][bin_of],
+                "pool": np.full(len(pool), first_id),
+                "pool_gap": np.full(len(pool), gap),
             }
         )
         first_id += len(bins)
