@@ -1,6 +1,7 @@
 """All chat turns, tools and results here are made up for the tests."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given
@@ -62,7 +63,62 @@ def test_calls_follow_what_they_use_and_results_follow_their_calls(spark, no_bro
         assert [m.get("tool_call_id") for m in parsed] == [None, None, "a", "b", "c", None]
         assert '{"arguments":{"city":"Ulm","days":2},"id":"a","name":"lookup"}' in row.json
     parts = transcripts(messages, messages_per_part=4).select("part", "n_messages").collect()
-    assert sorted(parts) == [(0, 4), (0, 4), (1, 2), (1, 2)]
+    assert sorted(parts) == [(0, 5), (0, 5), (1, 1), (1, 1)]
+
+
+def test_a_long_conversation_stays_whole_and_equal_turns_keep_one_order(spark):
+    rows = [(1, n // 3, "user", f"text {n}", None, None) for n in range(600)]
+    [whole], [again] = (transcripts(formatted(spark, log)).collect() for log in (rows, rows[::-1]))
+    said = [int(message["content"][5:]) for message in json.loads(whole.json)["messages"]]
+    assert whole == again and sorted(said) == list(range(600))
+    assert [n // 3 for n in said] == [n // 3 for n in range(600)]
+
+
+def link_plainly(uses, answered):
+    """The order and problems of a log whose message n makes call n, which uses the calls given."""
+
+    def needed(n):
+        found, new = set(), {n}
+        while new := {m for user in new for m in uses[user] if m < len(uses)} - found:
+            found |= new
+        return found
+
+    needs, order = [needed(n) for n in range(len(uses))], []
+    for n in range(len(uses)):
+        order.append(({n} | needs[n]).difference(*order))
+    problems = [
+        [f"circular_reference {m}" for m in used if m < len(uses) and n in needs[m]]
+        + [f"unanswered_call {n}"] * (n not in answered)
+        + [f"unknown_reference {m}" for m in used if m >= len(uses)]
+        for n, used in enumerate(uses)
+    ]
+    return order, needs, list(map(sorted, problems))
+
+
+def test_random_logs_are_linked_and_ordered_as_a_plain_linker_does(spark):
+    draw, logs, rows = random.Random(0), {}, []
+    for conv_id in [None, *range(80)]:
+        size = draw.randint(1, 12)
+        near = [range(max(0, n - 4), n + draw.choice([1, 1, 3])) for n in range(size)]
+        uses = [set(draw.choices(some, k=draw.randint(0, 2))) for some in near]
+        logs[conv_id] = uses, (answered := [n for n in range(size) if draw.random() < 0.8])
+        rows += [asks(conv_id, n or None, call(str(n), *map(str, u))) for n, u in enumerate(uses)]
+        rows += [result(conv_id, draw.randint(-2, 14), str(n)) for n in answered]
+
+    found = sorted(formatted(spark, rows).collect(), key=lambda row: row.position)
+    for conv_id, (uses, answered) in logs.items():
+        order, needs, problems = link_plainly(uses, answered)
+        own = [(row, json.loads(row.json)) for row in found if row.conv_id == conv_id]
+        calls = {int(m["tool_calls"][0]["id"]): row for row, m in own if "tool_calls" in m}
+        made = iter(calls)
+        assert [{next(made) for _ in group} for group in order] == order
+        for n, row in calls.items():
+            assert row.problems == problems[n]
+            assert all(calls[m].position < row.position for m in needs[n] if n not in needs[m])
+        results = {int(m["tool_call_id"]): row for row, m in own if "tool_call_id" in m}
+        assert sorted(results) == answered
+        for n, row in results.items():
+            assert (row.position - 1, row.exchange, row.problems) == (*[calls[n].position] * 2, [])
 
 
 def test_every_fault_is_reported_beside_its_message(spark):
@@ -74,7 +130,7 @@ def test_every_fault_is_reported_beside_its_message(spark):
         (result(2, 4, "a"), ["unmatched_result a"]),
         (result(1, 5, None), ["missing_id"]),
         (asks(1, 6, call("a"), call(None)), ["missing_id", "repeated_id a"]),
-        (asks(1, 7, call("b", "a", "c")), ["unanswered_call b", "unknown_reference c"]),
+        (asks(1, 7, call("b", "a", "c", "z")), ["unanswered_call b", "unknown_reference z"]),
         (asks(1, 8, call("c", "c")), ["circular_reference c", "unanswered_call c"]),
         (
             asks(1, 9, ("d", None, "{")),
@@ -84,10 +140,15 @@ def test_every_fault_is_reported_beside_its_message(spark):
             asks(1, 10, ("e", "lookup", None)),
             ["invalid_arguments e $.city: required", "unanswered_call e"],
         ),
+        (asks(1, 11, ("f", "any", "[" * 900 + "]" * 900)), ["unanswered_call f"]),
+        (
+            asks(1, 12, ("g", "any", "[" * 10**6 + "]" * 10**6)),
+            ["unanswered_call g", "unreadable_arguments g"],
+        ),
     ]
     rows = formatted(spark, [message for message, _ in cases]).collect()
     assert {row.turn: row.problems for row in rows} == {m[1]: problems for m, problems in cases}
-    assert sorted(row.position for row in rows if row.conv_id == 1) == list(range(10))
+    assert sorted(row.position for row in rows if row.conv_id == 1) == list(range(12))
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -122,9 +183,13 @@ def test_numbers_and_keys_have_their_canonical_spelling():
     )
 
 
-@pytest.mark.parametrize(
-    "text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"', "[" * 500 + "]" * 500]
-)
+def test_deep_values_are_read_spelled_and_searched():
+    text = '[{"a":' * 1_000 + '{"$result":"x"}' + "}]" * 1_000
+    value = json_rules.parse(text)
+    assert json_rules.canonical(value) == text and list(json_rules.references(value)) == ["x"]
+
+
+@pytest.mark.parametrize("text", ['{"a":1,"a":2}', "NaN", "1e999", '"\\ud800"'])
 def test_what_has_no_canonical_form_is_malformed(text):
     with pytest.raises(ValueError):
         json_rules.parse(text)

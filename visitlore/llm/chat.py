@@ -8,17 +8,17 @@ message is reported beside it, and no message is dropped.
 
 from __future__ import annotations
 
-import heapq
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arrow_type
 
 from visitlore.llm import json_rules
+from visitlore.llm.dependencies import in_dependency_order
 from visitlore.llm.frames import stage
 from visitlore.llm.json_rules import Schema, canonical
 from visitlore.operators.balance import join_each
@@ -33,6 +33,17 @@ ROLES = ("system", "user", "assistant", "tool")
 _TEXTS = pa.list_(pa.string())
 _RENDERED = pa.struct({"json": pa.string(), "calls": _TEXTS, "uses": _TEXTS, "problems": _TEXTS})
 
+# The ids of a message: that which it answers, even if null, those it calls, and those it uses.
+_MENTIONS = """inline(
+    array(struct('result' AS kind, 0 AS step, tool_call_id AS id))
+    || transform(calls, (id, step) -> struct('call' AS kind, step AS step, id AS id))
+    || transform(uses, id -> struct('use' AS kind, 0 AS step, id AS id)))"""
+_LINK_PROBLEM = """CASE
+    WHEN kind = 'call' AND call != struct(message, step) THEN 'repeated_id'
+    WHEN kind = 'call' AND result IS NULL THEN 'unanswered_call'
+    WHEN kind = 'result' AND NOT result <=> message THEN 'unmatched_result'
+    WHEN kind = 'use' AND call IS NULL THEN 'unknown_reference' END"""
+
 
 def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Each distinct message: ``conv_id``, ``turn``, ``position`` from 0, ``json`` and ``problems``.
@@ -40,14 +51,17 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     ``messages`` has the columns of ``MESSAGES``; others are ignored. ``tools`` gives the JSON
     Schema of each tool's arguments, in which ``{"$result": id}`` stands for another call's result.
 
-    Within a conversation, an id links its first call to its first result. Messages that are not
-    linked results keep the order of their turns, with null turns first and ties in a fixed order.
-    Rows without ``conv_id`` form one conversation, repeated rows count once, and an empty table
-    gives no rows. Texts stay whole, null and empty ones too. Null or empty arguments are ``{}``.
+    Within a conversation, an id links its first call to its first result. A message and the results
+    of its calls form an ``exchange``, named by its first position. Exchanges keep the order of
+    their turns, with null turns first and ties in a fixed order, except that one moves up to just
+    before the first that uses it. Rows without ``conv_id`` form one conversation, repeated rows
+    count once, and an empty table gives no rows. Texts stay whole, null and empty ones too. Null or
+    empty arguments are ``{}``.
 
     Each problem starts with its kind: ``unknown_role``, ``unknown_tool``, ``malformed_arguments``,
-    ``invalid_arguments``, ``missing_id``, ``repeated_id``, ``unanswered_call``,
-    ``unmatched_result``, ``unknown_reference`` or ``circular_reference``.
+    ``unreadable_arguments`` (nested too deeply to parse), ``invalid_arguments``, ``missing_id``,
+    ``repeated_id``, ``unanswered_call``, ``unmatched_result``, ``unknown_reference`` (no call has
+    the id) or ``circular_reference`` (calls or whole messages need each other).
     """
     for schema in tools.values():
         json_rules.check_schema(schema)
@@ -55,81 +69,131 @@ def format_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     message = F.struct("conv_id", "turn", F.xxhash64(F.to_json(content)).alias("tie"))
     rendered = stage(
         messages.select(message.alias("message"), content.alias("content"))
-        .distinct()
         .select("message", "content.tool_call_id", _render("content", tools).alias("rendered"))
         .select("message", "tool_call_id", "rendered.*"),
         "messages",
     )
-
-    calls = _addressed(rendered.select("message", F.posexplode("calls").alias("step", "id")))
-    results = _addressed(rendered.selectExpr("message", "tool_call_id AS id"))
-    uses = _addressed(rendered.select("message", F.explode("uses").alias("id")))
-    first_calls = calls.groupBy("address").agg(F.min(F.struct("message", "step")).alias("call"))
-    first_results = results.groupBy("address").agg(F.min("message").alias("result"))
-    links = stage(first_calls.join(first_results.hint("shuffle_hash"), "address", "left"), "links")
-
-    def linked(rows: DataFrame) -> DataFrame:
-        return join_each(rows, "message", {"address": links})
-
-    def finding(rows: DataFrame, kind: str, follows: str = "NULL") -> DataFrame:
-        problem = f"{kind} || ' ' || id AS problem"
-        return rows.selectExpr("message", problem, f"{follows} AS follows")
-
-    findings = [
-        finding(
-            linked(calls),
-            "CASE WHEN call != struct(message, step) THEN 'repeated_id'"
-            " WHEN result IS NULL THEN 'unanswered_call' END",
-        ),
-        finding(
-            linked(results),
-            "if(result = message, NULL, 'unmatched_result')",
-            follows="if(result = message, call, NULL)",
-        ),
-        finding(linked(uses), "if(call.message < message, NULL, 'unknown_reference')"),
-    ]
-    found = (
-        reduce(DataFrame.union, findings)
-        .dropna("all", subset=["problem", "follows"])
-        .groupBy("message")
-        .agg(F.collect_set("problem").alias("found"), F.max("follows").alias("follows"))
+    # Only the messages' keys are linked and put in order. Their texts follow in one join.
+    keys = rendered.select("message", "calls", "uses", "tool_call_id").distinct()
+    mentions = _linked(stage(keys.selectExpr("message", _MENTIONS), "mentions"))
+    moves = stage(_moves(mentions.where("kind = 'use' AND call.message != message")), "moves")
+
+    follows = F.expr("max(if(kind = 'result' AND result = message, call, NULL)) AS follows")
+    led = (
+        mentions.groupBy("message")
+        .agg(F.expr(f"collect_set({_LINK_PROBLEM} || ' ' || id) AS found"), follows)
+        .withColumn("leader", F.coalesce("follows.message", "message"))
     )
-    # Only the messages' keys are put in order. Their texts follow in one join.
-    placed = rendered.select("message").join(found, "message", "left").selectExpr(
+    placed = led.join(moves, "leader", "left").selectExpr(
         "message",
         "message.conv_id",
-        "coalesce(found, array()) AS found",
-        "if(follows IS NULL, message.turn, follows.message.turn) AS after_turn",
-        "coalesce(follows.message.tie, message.tie) AS after_tie",
+        "leader",
+        "if(follows IS NULL AND cycles IS NOT NULL, found || cycles, found) AS found",
+        "coalesce(needed_by, leader) AS anchor",
+        "coalesce(place, 0) AS place",
         "coalesce(follows.step, -1) AS step",
     )
-    ranked = with_rank(placed, "conv_id", ["after_turn", "after_tie", "step"])
-    return rendered.join(ranked, "message").selectExpr(
-        "conv_id",
-        "message.turn",
+    ranked = with_rank(placed, "conv_id", ["anchor", "place", "step"]).selectExpr(
+        "message",
+        "found",
         "rank - 1 AS position",
+        "min(rank - 1) OVER (PARTITION BY leader) AS exchange",
+    )
+    texts = rendered.select("message", "json", "problems").repartition("message").distinct()
+    return texts.join(stage(ranked, "positions"), "message").selectExpr(
+        "message.conv_id",
+        "message.turn",
+        "position",
+        "exchange",
         "json",
         "sort_array(array_union(problems, found)) AS problems",
     )
 
 
-def transcripts(formatted: DataFrame, messages_per_part: int = 256) -> DataFrame:
+def transcripts(formatted: DataFrame, messages_per_part: int | None = None) -> DataFrame:
     """Each conversation as ``{"messages": [...]}``, with ``n_messages`` and all its ``problems``.
 
-    A long one continues over several rows, numbered by ``part``, so that no row grows unbounded.
+    It is one row, of ``part`` 0. Where a conversation can outgrow a row, ``messages_per_part``
+    continues it in a new part after about so many, but never within an exchange. An empty table
+    gives no rows.
     """
+    part = f"exchange DIV {messages_per_part}" if messages_per_part else "0L"
     ordered = F.sort_array(F.collect_list(F.struct("position", "json", "problems")))
     joined = F.concat(F.lit('{"messages":['), F.array_join(ordered["json"], ","), F.lit("]}"))
-    return formatted.groupBy("conv_id", F.expr(f"position DIV {messages_per_part} AS part")).agg(
+    return formatted.groupBy("conv_id", F.expr(f"{part} AS part")).agg(
         F.count("*").alias("n_messages"),
         joined.alias("json"),
         F.flatten(ordered["problems"]).alias("problems"),
     )
 
 
-def _addressed(rows: DataFrame) -> DataFrame:
-    """The rows that have a call ``id``, with the ``address`` that it has in its conversation."""
-    return rows.dropna(subset="id").withColumn("address", F.struct("message.conv_id", "id"))
+def _linked(mentions: DataFrame) -> DataFrame:
+    """Each mention of an id, with the first ``call`` and ``result`` of it in its conversation."""
+    address = F.struct("message.conv_id", "id")
+    addressed = mentions.dropna(subset="id").withColumn("address", address)
+    calls, results = (addressed.where(F.col("kind") == kind) for kind in ("call", "result"))
+    first_calls = calls.groupBy("address").agg(F.min(F.struct("message", "step")).alias("call"))
+    first_results = results.groupBy("address").agg(F.min("message").alias("result"))
+    links = stage(first_calls.join(first_results.hint("shuffle_hash"), "address", "left"), "links")
+    linked = join_each(addressed, "message", {"address": links}).drop("address")
+    return stage(linked.unionByName(mentions.where("id IS NULL"), True), "linked")
+
+
+def _moves(uses: DataFrame) -> DataFrame:
+    """Where each ``leader`` of an exchange goes, in conversations that use a call before making it.
+
+    A task streams a conversation's uses in order, and holds only those of one tangle: the messages
+    from a use that comes too early to the call that it needs, and any that overlap them.
+    """
+    edges = uses.selectExpr(
+        "struct(message.conv_id) AS conv", "message AS user", "call.message AS maker", "id"
+    )
+    tangled = stage(edges.where("user < maker").select("conv").distinct(), "tangled")
+    message = to_arrow_type(edges.schema["user"].dataType)
+    fields = {"leader": message, "needed_by": message, "place": pa.int64(), "cycles": _TEXTS}
+    schema = pa.schema(fields)
+
+    def untangle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tangle in _tangles(edge for batch in batches for edge in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist(list(_untangled(tangle)), schema)
+
+    return (
+        join_each(edges, "user", {"conv": tangled}, "left_semi")
+        .repartition("conv")
+        .sortWithinPartitions(F.least(edges["user"], "maker"), edges["user"] > F.col("maker"))
+        .mapInArrow(untangle, from_arrow_schema(schema))
+    )
+
+
+def _logged(message: dict) -> tuple:
+    """A message's key in the order that Spark sorts it."""
+    return tuple((value is not None, value or 0) for value in message.values())
+
+
+def _tangles(edges: Iterator[dict]) -> Iterator[list[dict]]:
+    held, reach = [], ()
+    for edge in chain(edges, [None]):
+        user, maker = (_logged(edge[end]) if edge else None for end in ("user", "maker"))
+        if held and (edge is None or min(user, maker) > reach):
+            yield [each for each in held if _logged(each["user"]) <= reach]
+            held = []
+        if edge and (held or user < maker):
+            held.append(edge)
+            reach = max(reach, maker)
+
+
+def _untangled(edges: list[dict]) -> Iterator[dict]:
+    messages = {_logged(edge[end]): edge[end] for edge in edges for end in ("user", "maker")}
+    number = {key: place for place, key in enumerate(sorted(messages))}
+    listed, needs = [messages[key] for key in number], [defaultdict(set) for _ in number]
+    for edge in edges:
+        needs[number[_logged(edge["user"])]][number[_logged(edge["maker"])]].add(edge["id"])
+    order = list(in_dependency_order(needs))
+    cycle_of = {each.item: each.cycle for each in order}
+    for place, (item, needed_by, cycle) in enumerate(order):
+        mutual = (m for m in needs[item] if cycle is not None and cycle_of[m] == cycle)
+        cycles = [f"circular_reference {used}" for maker in mutual for used in needs[item][maker]]
+        yield dict(leader=listed[item], needed_by=listed[needed_by], place=place, cycles=cycles)
 
 
 def _render(content: Column | str, tools: Mapping[str, Schema]) -> Column:
@@ -159,9 +223,10 @@ def _message(
         problems += faults
 
     ids = [call["id"] for call in calls]
-    ordered, circular = _in_dependency_order(ids, used)
-    problems += [f"circular_reference {ids[place]}" for place in circular]
-    calls = [calls[place] for place in ordered + circular]
+    place_of = {call_id: place for place, call_id in reversed(list(enumerate(ids)))}
+    order = list(in_dependency_order([map(place_of.get, some & place_of.keys()) for some in used]))
+    problems += [f"circular_reference {ids[each.item]}" for each in order if each.cycle is not None]
+    calls = [calls[each.item] for each in order]
     optional = {"tool_calls": calls or None, "tool_call_id": tool_call_id}
     fields = {"role": role, "content": text} | {k: v for k, v in optional.items() if v is not None}
     return {
@@ -179,29 +244,9 @@ def _arguments(call: dict, tools: Mapping[str, Schema]) -> tuple[object, set[str
         problems.append(f"unknown_tool {call['id']}")
     try:
         arguments = json_rules.parse(call["arguments"] or "{}")
-    except ValueError:
-        return call["arguments"], set(), [*problems, f"malformed_arguments {call['id']}"]
+    except (ValueError, RecursionError) as error:
+        kind = "malformed" if isinstance(error, ValueError) else "unreadable"
+        return call["arguments"], set(), [*problems, f"{kind}_arguments {call['id']}"]
     broken = json_rules.violations(arguments, tools.get(call["name"], True))
     problems += [f"invalid_arguments {call['id']} {violation}" for violation in broken]
     return arguments, set(json_rules.references(arguments)), problems
-
-
-def _in_dependency_order(
-    ids: Sequence[str | None], used: Sequence[set[str]]
-) -> tuple[list[int], list[int]]:
-    """Kahn's topological order, earliest listed first, and the calls that a cycle holds up."""
-    place_of = {call_id: place for place, call_id in reversed(list(enumerate(ids)))}
-    awaited = [{place_of[call_id] for call_id in some if call_id in place_of} for some in used]
-    users = defaultdict(list)
-    for user, places in enumerate(awaited):
-        for place in places:
-            users[place].append(user)
-
-    ordered, ready = [], [place for place, places in enumerate(awaited) if not places]
-    while ready:
-        ordered.append(done := heapq.heappop(ready))
-        for user in users[done]:
-            awaited[user].remove(done)
-            if not awaited[user]:
-                heapq.heappush(ready, user)
-    return ordered, [place for place, places in enumerate(awaited) if places]

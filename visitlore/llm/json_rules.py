@@ -37,29 +37,25 @@ _CHOICES = {"type", "enum", "const", "anyOf"}
 _STRUCTURE = {"required", "properties", "additionalProperties", "items"}
 _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
-_MAX_DEPTH = 100
+_ENCODER = json.JSONEncoder(ensure_ascii=False)
 
 RESULT_KEY = "$result"
 
 
 def parse(text: str) -> Any:
-    """A JSON value that has a ``canonical`` form and is of sane depth, or else ``ValueError``."""
+    """A JSON value that has a ``canonical`` form, or else ``ValueError``.
+
+    Python's parser gives up with ``RecursionError`` on values nested many thousands deep.
+    """
 
     def without_repeats(pairs: list[tuple[str, Any]]) -> dict:
         if len(members := dict(pairs)) < len(pairs):
             raise ValueError("An object repeats a key")
         return members
 
-    try:
-        value = json.loads(text, object_pairs_hook=without_repeats)
-    except RecursionError as error:
-        raise ValueError("A value is nested too deeply") from error
-    level = [value]
-    for _ in range(_MAX_DEPTH):
-        if not (level := [part for whole in level for part in _parts(whole)]):
-            canonical(value)
-            return value
-    raise ValueError("A value is nested too deeply")
+    value = json.loads(text, object_pairs_hook=without_repeats)
+    canonical(value)
+    return value
 
 
 def canonical(value: Any) -> str:
@@ -67,17 +63,23 @@ def canonical(value: Any) -> str:
 
     Raises ``ValueError`` for what JSON cannot carry: infinities, NaN and unpaired surrogates.
     """
-    if isinstance(value, dict):
-        keys = sorted(value, key=lambda key: key.encode("utf-16-be"))
-        return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in keys) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(canonical, value)) + "]"
-    if isinstance(value, float):
-        if not math.isfinite(value):
-            raise ValueError("A number is not finite")
-        is_plain = not value or 1e-6 <= abs(value) < 1e21
-        return format(Decimal(repr(value + 0.0)).normalize(), "f" if is_plain else "e")
-    return json.dumps(value, ensure_ascii=False).encode().decode()
+    pieces, waiting = [], [("", value)]
+    while waiting:
+        punctuation, *part = waiting.pop()
+        pieces.append(punctuation)
+        match part:
+            case [dict(members)]:
+                keys = sorted(members, key=lambda key: key.encode("utf-16-be"))
+                brackets, parts = "{}", [(f"{_scalar(key)}:", members[key]) for key in keys]
+            case [list(items)]:
+                brackets, parts = "[]", [("", item) for item in items]
+            case _:
+                pieces += map(_scalar, part)
+                continue
+        pieces.append(brackets[0])
+        listed = [("," * bool(place) + key, item) for place, (key, item) in enumerate(parts)]
+        waiting += [(brackets[1],), *reversed(listed)]
+    return "".join(pieces).encode().decode()
 
 
 def referenced_call(value: Any) -> str | None:
@@ -88,10 +90,11 @@ def referenced_call(value: Any) -> str | None:
 
 def references(value: Any) -> Iterator[str]:
     """The ids of all calls whose results a value uses."""
-    if (call_id := referenced_call(value)) is not None:
-        yield call_id
-    for part in _parts(value):
-        yield from references(part)
+    waiting = [value]
+    while waiting:
+        if (call_id := referenced_call(part := waiting.pop())) is not None:
+            yield call_id
+        waiting += _parts(part)
 
 
 def check_schema(schema: Schema) -> None:
@@ -123,6 +126,15 @@ def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
             yield from violations(part, schema.get("items", True), f"{path}[{place}]")
 
 
+def _scalar(value: Any) -> str:
+    if not isinstance(value, float):
+        return _ENCODER.encode(value)
+    if not math.isfinite(value):
+        raise ValueError("A number is not finite")
+    is_plain = not value or 1e-6 <= abs(value) < 1e21
+    return format(Decimal(repr(value + 0.0)).normalize(), "f" if is_plain else "e")
+
+
 def _parts(value: Any) -> Iterable[Any]:
     return value.values() if isinstance(value, dict) else value if isinstance(value, list) else ()
 
