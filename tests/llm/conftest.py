@@ -5,4 +5,6 @@ import pytest
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of vocabulary files")
     return os.environ["TOKENIZER_DIR"]

@@ -5,6 +5,8 @@ from tests.llm.support import ODD_TEXTS, data_folder, table, with_clashing_colum
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tiny_dir, tmp_path):
     given = table(tiny_dir, "documents")
@@ -38,6 +40,24 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tiny_dir, tmp_path):
     assert kept[4].keys() == kept[3].keys()
 
 
+def test_a_very_long_text_is_read_to_its_end_by_every_stage(spark, sample_dir, tmp_path):
+    given = table(sample_dir, "documents")
+    good = {label["doc_id"] for label in table(sample_dir, "labels") if label["quality"]}
+    clean = [row for row in given if row["doc_id"] in good and row["lang"] == "en"]
+    # Made up for the test: many texts with their words reversed, and at the very end a quotation.
+    own = "\n".join(" ".join(reversed(row["text"].split())) + "." for row in clean)
+    quoted = max(given[:100], key=lambda row: (row in clean, row["n_chars"]))["text"][:900]
+    rows = [tuple(row.values()) for row in given[:100]] + [(9_000, own + quoted, "en", None, None)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for name, function in corpus_pipeline.STAGES[:-1]:
+        function(spark, docs, sample_dir).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+    left = docs.where("doc_id = 9000").first().text
+    assert len(left) > 300_000 and left.endswith(own[-50:])
+    pieces = corpus_pipeline.pack_sequences(spark, docs, sample_dir).where("doc_id = 9000")
+    assert pieces.count() > len(left) / 1024 / 5
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
 def test_a_corpus_with_nothing_to_keep_gives_no_pieces(spark, tmp_path, rows):
     folder = data_folder(spark.createDataFrame(rows, DOCUMENTS), tmp_path)

@@ -50,7 +50,8 @@ def test_colliding_prefixes_ties_and_hot_urls_change_nothing(spark, no_broadcast
     draw = random.Random(0)
 
     def address(labels, letters):
-        return ".".join(draw.choices("abcd", k=labels)) + "/" + "".join(draw.choices("xy/", k=letters))
+        host = ".".join(draw.choices("abcd", k=labels))
+        return host + "/" + "".join(draw.choices("xy/", k=letters))
 
     spelled = [address(draw.randint(2, 3), draw.randint(0, 3)) for _ in range(300)] + ["d"]
     rules = [(rule, draw.choice(["allow", "block"])) for rule in spelled]

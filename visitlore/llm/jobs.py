@@ -6,17 +6,25 @@ between runs. The operators themselves return the texts, token ids, spans and fi
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitlore.functions.binding import with_column_once
 from visitlore.llm import (
     archives,
     bpe,
+    chat,
+    conversations,
+    filter_audit,
     fingerprints,
     language,
+    main_text,
     packing,
     quality,
     repeats,
@@ -25,6 +33,7 @@ from visitlore.llm import (
     warc,
 )
 from visitlore.llm.frames import limit_batches, or_empty
+from visitlore.llm.json_rules import Schema
 from visitlore.operators.balance import spread
 from visitlore.sources.tables import table_path
 from visitlore.sources.workspace import new_folder
@@ -139,11 +148,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    steps_per_piece: float = packing.STEPS_PER_PIECE,
 ) -> DataFrame:
     """Lay all documents out in training sequences, and report each piece's place and checksum."""
     pieces = token_pieces(read_documents(spark, data_dir), tokenizer_dir)
-    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS, steps_per_piece=steps_per_piece)
 
 
 def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -178,7 +190,59 @@ def archive_round_trip(
     )
 
 
-JOBS = (
+def chat_transcripts(
+    spark: SparkSession, data_dir: str, tools_file: str | None = None
+) -> DataFrame:
+    """Give every conversation as canonical JSON, with its tool calls linked, ordered and validated.
+
+    ``tools_file`` holds a JSON object with the schema of each tool's arguments under its name.
+    """
+    tools = json.loads(Path(tools_file).read_text()) if tools_file else {}
+    return transcripts_of(read_texts(spark, data_dir, "conversations"), tools)
+
+
+def transcripts_of(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """``chat_transcripts`` of some messages, which need not have the columns for tools."""
+    absent = (f for f in StructType.fromDDL(chat.MESSAGES) if f.name not in messages.columns)
+    whole = messages.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent})
+    return chat.transcripts(chat.format_messages(whole, tools))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for every source what five filters remove in each of their orders.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with stray symbols,
+    and E copies of an earlier text. The labels show how many good and toxic documents are lost.
+    """
+    docs = read_documents(spark, data_dir).withColumn("text", or_empty("text"))
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    conditions = [
+        F.size(words) < 200,
+        2 * F.size(F.array_distinct(words)).cast("long") < F.size(words),
+        50 * F.regexp_count("text", F.lit("[A-Z]")).cast("long") > F.length("text"),
+        F.col("text").rlike("[#$%&*|]"),
+    ]
+    flags = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    combinations = filter_audit.failure_combinations(docs, conditions, labels, flags)
+    return filter_audit.order_effects(combinations, "ABCDE")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with weights from the pages that declare theirs."""
+    pages = read_texts(spark, data_dir, "pages")
+    text = main_text.main_text("html", main_text.learn_weights(pages))
+    extracted = with_column_once(spread(pages, "page_id"), "text", text)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation at the least cost, and report its faults and edits."""
+    return conversations.report(conversations.repair(read_texts(spark, data_dir, "conversations")))
+
+
+# The jobs that give a row for each row of their table, and those that give rows for its groups.
+ROW_JOBS = (
     bpe_round_trip,
     fingerprint_likeness,
     language_predictions,
@@ -188,7 +252,10 @@ JOBS = (
     near_duplicates,
     packed_pieces,
     archive_round_trip,
+    page_texts,
 )
+GROUP_JOBS = (chat_transcripts, conversation_repairs, filter_interactions)
+JOBS = (*ROW_JOBS, *GROUP_JOBS)
 
 
 def _file(tokenizer_dir: str | None, name: str) -> str:

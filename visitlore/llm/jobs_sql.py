@@ -59,3 +59,42 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     nullif(holder, page_id) AS refers_to
 FROM payloads
 """
+
+# Every document is put through every order of the filters, with its failures spelled as letters.
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content,
+        regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, list_filter([
+        if(len(words) < 200, 'A', NULL),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', NULL),
+        if(100 * len(regexp_extract_all(content, '[A-Z]')) > 2 * length(content), 'C', NULL),
+        if(regexp_matches(content, '[#$%&*|]'), 'D', NULL),
+        if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', NULL)
+    ], lambda letter: letter IS NOT NULL) AS failed
+    FROM texts
+), orders AS (
+    SELECT translate(number::VARCHAR, '12345', 'ABCDE') AS filter_order,
+        string_split(filter_order, '') AS letters
+    FROM range(12345, 54322) AS numbers(number)
+    WHERE list_sort(letters) = ['A', 'B', 'C', 'D', 'E']
+), steps AS (
+    SELECT *, letters[step] AS letter, list_contains(failed, letter) AS fails,
+        list_has_any(failed, letters[:step - 1]) AS is_gone
+    FROM judged, orders, range(1, 6) AS places(step)
+)
+SELECT part, filter_order, step::INT AS step,
+    count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+    count(*) FILTER (fails AND NOT is_gone) AS removed,
+    count(*) FILTER (fails AND is_gone) AS redundant,
+    count(*) FILTER (failed = [letter]) AS unique_fails,
+    count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+    count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps LEFT JOIN (
+    SELECT doc_id, bool_or(quality = 1) AS is_good, bool_or(toxic = 1) AS is_toxic
+    FROM labels GROUP BY doc_id) USING (doc_id)
+GROUP BY part, filter_order, step, letter
+"""
