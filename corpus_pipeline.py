@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is stored as Parquet and read back, so a lost executor never repeats an earlier stage.
+
+Every stage reads texts to their end, however long, and gives no rows for an empty table. All but
+the last pass other columns on untouched, whatever their names; the last ignores them.
 """
 
 from __future__ import annotations
@@ -16,30 +19,50 @@ from visitlore.llm.frames import stage_last
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Null and empty texts have no letter, and go. A tie between languages keeps a document, repeated
+    rows share one fate, and a row without a label is judged like any other.
+    """
     return language.keep_identified(jobs.dealt_out(docs), language.learn_languages(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or more likely bad than good."""
+    """Drop the documents that are too short, too repetitive, or more likely bad than good.
+
+    Null and empty texts are too short. Repeated rows share one fate, a document at even odds stays,
+    and nulls in other columns do not matter.
+    """
     return quality.keep_good(jobs.dealt_out(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
+    """Keep the first document of each group of near-duplicates.
+
+    Null, empty and blank texts form one group. A null id comes last, equal ids are ordered by the
+    hash of their texts, and of repeated rows one stays.
+    """
     return simhash.drop_near_duplicates(
         jobs.dealt_out(docs), shingle_words=jobs.SHINGLE_WORDS, max_distance=jobs.MAX_BIT_DISTANCE
     )
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occurred earlier, and drop the documents that held nothing else."""
+    """Cut out the passages that occurred earlier, and drop the documents that held nothing else.
+
+    Null and empty texts hold no passage, and stay as they are. Repeated rows count as one
+    document, null ids come last, and equal ones are ordered by hash. ``n_chars`` is counted anew.
+    """
     cut = repeats.remove_repeats(jobs.dealt_out(docs), min_bytes=jobs.MIN_REPEAT_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of token ids its place in a training sequence."""
+    """Tokenize the documents, and give each piece of token ids its place in a training sequence.
+
+    A null or empty text is the end id alone. Every row is packed, whether its id is null or
+    repeated, and pieces of equal length are interchangeable.
+    """
     return packing.pack(jobs.token_pieces(jobs.dealt_out(docs)), jobs.SEQUENCE_TOKENS)
 
 
