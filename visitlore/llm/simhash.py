@@ -69,21 +69,32 @@ def drop_near_duplicates(
     shingle_words: int = 3,
     max_distance: int = 2,
 ) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, as it was: that of smallest id."""
-
-    def leaders() -> DataFrame:
-        members = _members(_signed(docs, id_column, text, shingle_words), max_distance)
-        return _leaders(members).selectExpr("leader AS doc")
-
-    # Rows equal in id and text are cut to one in each task, before they are shuffled.
-    among_equals = Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields(text)))
-    return (
-        docs.select(_identity(id_column, text).alias("doc"), F.struct("*").alias("row"))
-        .withColumn("copy", F.row_number().over(among_equals))
-        .where("copy = 1")
-        .join(stage_last(docs.sparkSession, leaders, "leaders"), "doc")
-        .select("row.*")
-    )
+    """Exactly one row of each of the ``near_duplicate_groups``, as it was: that of smallest id.
+
+    Only the ids of the rows that must go are joined to the texts, and only a kept row that is
+    itself repeated is sorted, to choose among its repeats by their other columns.
+    """
+
+    def contested() -> DataFrame:
+        signed = stage(_signed(docs, id_column, text, shingle_words), "fingerprints")
+        leaders = _leaders(_members(signed, max_distance)).selectExpr("leader AS doc", "root")
+        return (
+            signed.groupBy("doc")
+            .count()
+            .join(leaders, "doc", "left")
+            .where("root IS NULL OR count > 1")
+            .selectExpr("doc", "root IS NOT NULL AS leads")
+        )
+
+    decided = stage_last(docs.sparkSession, contested, "contested")
+    rows = docs.select(_identity(id_column, text).alias("doc"), F.struct("*").alias("row"))
+    kept = join_each(rows, "doc", {"doc": decided.select("doc")}, "left_anti")
+    if not (repeated := decided.where("leads").select("doc")).isEmpty():
+        among_equals = Window.partitionBy("doc").orderBy(F.to_json(F.col("row").dropFields(text)))
+        copies = join_each(rows, "doc", {"doc": repeated}, "left_semi")
+        numbered = copies.withColumn("copy", F.row_number().over(among_equals))
+        kept = kept.union(numbered.where("copy = 1").drop("copy"))
+    return kept.select("row.*")
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, segment_bits: int = 2) -> DataFrame:
