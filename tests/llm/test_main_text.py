@@ -36,6 +36,13 @@ LAYOUTS = {
         <div id="comments"><div>{COMMENT}</div></div>""",
     "unnamed": f"""<div class="a"><div>{MENU}</div></div><div class="b">{NOTICE}</div>
         <div class="c">{PLAIN}</div><div class="d">{f"<div>{COMMENT}</div>" * 4}</div>""",
+    "unnamed comments": f"""<ul>{MENU}</ul><div><div>{PLAIN}<div><h3>Voices</h3>
+        {f"<div>{COMMENT}</div>" * 3}</div></div></div>""",
+    "teasers": f"<div>{PLAIN}</div><div>{f'<article><p>{NOTICE}</article>' * 3}</div>",
+    "misnamed": f"""<ul>{MENU}</ul><article class="tag-social">{PLAIN.replace("h1>", "h2>")}
+        </article><div>{NOTICE}</div>""",
+    "sections": f"""<ul>{MENU}</ul><div><div><h1>{TITLE}</h1></div><div><p>{LINES[0]}</div>
+        <div><h2>{LINES[1]}</h2><p>{LINES[2]}</div><div>one<p>two<p>End.</div></div><p>{NOTICE}""",
     "tabled": f"<table><tr><td><ul>{MENU}</ul></td><td>{PLAIN}</td></tr><tr><td>{NOTICE}</table>",
     "form": f"""<form><nav><ul>{MENU}</ul><div role="main">{PLAIN}<form><label>Your mail
         <input></label><button>Join</button></form></div><div>{NOTICE}</div></form>""",

@@ -6,7 +6,7 @@ The scan is linear and takes any input: tags may be unclosed, stray or cut off.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -57,6 +57,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 _MENU_LINKS = 3
+# A comment starts with a line of at most so many words, which names its author.
+_SIGNATURE_WORDS = 8
+_HEADINGS = frozenset({"h1", "h2", "h3"})
 # Scripts that put no spaces between words count one for so many characters.
 _LONGEST_WORD = 12
 
@@ -69,6 +72,7 @@ class _Element:
     """
 
     name: str
+    parent: _Element | None
     start: int
     stop: int = 0
     rank: int = 0
@@ -113,6 +117,8 @@ def read_page(html: str) -> Page:
     furniture = (each for each in elements if _is_furniture(each, container))
     for place in _covered(furniture):
         blocks[place].is_furniture = True
+    if container is None or container.name != "article":
+        _mark_comments(blocks, elements, container or _Element("", None, 0, len(blocks)))
     if container is None:
         return Page(blocks, None, False)
     return Page(blocks, range(container.start, container.stop), container.rank > 1)
@@ -171,7 +177,8 @@ def _scan(html: str) -> tuple[list[Block], list[_Element]]:
         elif name not in _VOID and (is_block or not markup["attributes"].endswith("/")):
             if n_open[name] and (name == "a" or name in ("p", "li") and stack[-1].name == name):
                 close(name)
-            stack.append(_Element(name, len(blocks), 0, *_role(name, markup["attributes"])))
+            role = _role(name, markup["attributes"])
+            stack.append(_Element(name, stack[-1] if stack else None, len(blocks), 0, *role))
             n_open[name] += 1
             n_unseen += stack[-1].is_unseen
             block.links += name == "a"
@@ -204,8 +211,8 @@ def _role(name: str, attributes: str) -> tuple[int, bool, bool, bool]:
 def _container(blocks: list[Block], elements: list[_Element]) -> _Element | None:
     """The element that is marked as the article, or else the one around the headline and its text.
 
-    Readers' comments are often articles too, so one that has the headline goes first, and one
-    within furniture counts only if it has. Mere names must be borne out by a share of the prose.
+    Comments and teasers are often articles too, so one without the headline must be borne out by a
+    share of the prose. One within furniture counts only if the page has little else.
     """
     in_furniture = set(_covered(each for each in elements if each.is_furniture))
     headlines = {each.start for each in elements if each.name == "h1"}
@@ -219,12 +226,14 @@ def _container(blocks: list[Block], elements: list[_Element]) -> _Element | None
     def standing(each: _Element) -> tuple | None:
         has_headline = titles[each.stop] > titles[each.start]
         words = free[each.stop] - free[each.start]
-        if has_headline and not words:
-            # A form or a misleading name may wrap the article, and most of the page with it.
-            wrapped = prose[each.stop] - prose[each.start]
-            words = wrapped if each.rank > 1 or 2 * wrapped > prose[-1] else 0
-        if each.rank > 1 and (has_headline or words):
+        wrapped = prose[each.stop] - prose[each.start]
+        # A form or a misleading name may wrap the article, and most of the page with it.
+        if has_headline and not words and (each.rank > 1 or 2 * wrapped > prose[-1]):
+            words = wrapped
+        if each.rank > 1 and (has_headline or 4 * words > free[-1]):
             return each.rank, has_headline, words
+        if each.rank and not words and wrapped > 4 * free[-1]:
+            return 0, each.rank, wrapped
         size = each.stop - each.start
         if (each.name in _BOXES or each.name == "td") and size < len(blocks) and not each.is_header:
             if has_headline and 8 * words > free[-1] or each.rank and 2 * words > free[-1]:
@@ -253,6 +262,27 @@ def _mark_menus(blocks: list[Block]) -> None:
                 block.is_furniture = True
 
 
+def _mark_comments(blocks: list[Block], elements: list[_Element], container: _Element) -> None:
+    """Alike boxes that each start with a signature, and only follow the prose, are comments."""
+
+    def is_prose(block: Block) -> bool:
+        return block.words > _SIGNATURE_WORDS and not block.is_furniture
+
+    siblings = defaultdict(list)
+    for each in filter(container.holds, elements):
+        first = blocks[each.start]
+        is_signed = first.words <= _SIGNATURE_WORDS and _HEADINGS.isdisjoint(first.before)
+        if is_signed and each.stop - each.start > 1 and each.name in ("div", "article", "li"):
+            siblings[each.parent, each.name].append(each)
+    prose = [at for at in range(container.start, container.stop) if is_prose(blocks[at])]
+    for first, *others in siblings.values() if prose else ():
+        if others and prose[0] < first.start <= prose[-1] < others[-1].stop:
+            is_titled = first.parent and first.parent.start == first.start - 1 > prose[0]
+            for block in blocks[first.start - bool(is_titled) : container.stop]:
+                block.is_furniture = True
+            return
+
+
 def _covered(elements: Iterable[_Element]) -> Iterator[int]:
     """The blocks within any of some elements, which are in order of their start, each once."""
     reached = 0
