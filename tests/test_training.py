@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import entry, request, rows_of, run_sql, vector, write_data
-from visitlore.operators import matrices, models, pairs, prose, tuning
+from visitlore.operators import matrices, models, ordering, pairs, prose, tuning
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.plans import evaluation, evaluation_sql, training, training_sql
 from visitlore.sources.stored import StoredTable
@@ -90,6 +90,23 @@ def test_several_draws_of_a_row_are_distinct(examples):
     assert pairs.negative_draws(examples.where("false")).isEmpty()
 
 
+@pytest.mark.parametrize("k", [2, 3])
+def test_each_row_draws_a_set_of_its_own_under_any_partitioning(examples, k):
+    def drawn(rows):
+        draws = pairs.negative_draws(rows, per_row=k).groupBy("appointment_id")
+        return rows_of(draws.agg(F.sort_array(F.collect_set("passage_id"))))
+
+    sets = drawn(examples)
+    assert {len(ids) for _, ids in sets} == {k} and len({tuple(ids) for _, ids in sets}) > 1990
+    assert drawn(examples.repartition(3)) == sets
+
+
+def test_all_sets_of_draws_are_equally_likely(spark):
+    drawn = F.sort_array(ordering.distinct_draws(6, 3, 0, "test", "id"))
+    counts = [n for _, n in spark.range(40_000).groupBy(drawn).count().collect()]
+    assert counts == pytest.approx([2_000] * 20, rel=0.08)
+
+
 def test_negatives_that_contradict_a_positive_can_be_dropped(examples):
     labels = pairs.training_pairs(examples, keep_contradictions=False).select("label").distinct()
     assert rows_of(labels) == [(1.0,)]

@@ -30,6 +30,17 @@ def seeded_hash(seed: int, purpose: str, *values: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *values)
 
 
+def distinct_draws(n: int, k: int, seed: int, purpose: str, key: str) -> Column:
+    """A uniform draw of k distinct numbers below n, by Floyd's method, fixed by a row's key."""
+
+    def with_one_more(drawn: Column, highest: Column) -> Column:
+        draw = F.pmod(seeded_hash(seed, purpose, key, highest), highest + 1)
+        return F.array_append(drawn, F.when(F.array_contains(drawn, draw), highest).otherwise(draw))
+
+    steps = F.lit(list(range(n - k, n))).cast("array<long>")
+    return F.aggregate(steps, F.array().cast("array<long>"), with_one_more)
+
+
 def with_random_position(
     rows: DataFrame, key: str, seed: int, purpose: str, within: Sequence[str] = ()
 ) -> DataFrame:
