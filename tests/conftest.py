@@ -29,6 +29,11 @@ def sample_dir():
     return tables_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return tables_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return tables_dir("sf0.001")

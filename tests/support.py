@@ -9,6 +9,7 @@ import hashlib
 import io
 import json
 import os
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -73,6 +74,31 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scanned_rows(scan: DataFrame) -> int:
+    """How many rows Parquet hands over for a filtered scan, before Spark applies the filter."""
+    plan = scan._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@contextlib.contextmanager
+def bytes_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Tells afterwards how many bytes of files the tasks of a local session read in the block."""
+
+    def so_far() -> int:
+        file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+        return sum(each.getBytesRead() for each in file_systems.getAllStatistics())
+
+    # Hadoop does not count vectored reads.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    start = so_far()
+    try:
+        yield lambda: end - start
+    finally:
+        end = so_far()
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of one of the input tables; columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(DataType.fromDDL(ddl(FILES[name]))))

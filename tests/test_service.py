@@ -20,9 +20,9 @@ from tests.support import (
     run_sql,
     write_data,
 )
-from visitlore.operators import history, records
-from visitlore.operators.approximate import ApproximateIndex
+from visitlore.operators import history, records, retrieval
 from visitlore.operators.encoders import DEFAULT_ENCODER
+from visitlore.operators.search_index import SearchIndex
 from visitlore.plans import (
     answering,
     indexing,
@@ -87,8 +87,7 @@ def test_the_maintained_index_finds_most_exact_hits(spark, sample_dir):
 
 
 def test_replaced_and_deleted_records_are_gone_without_a_rebuild(spark, tmp_path, monkeypatch):
-    # No other of these topics hashes to the position of an asked word, where it could cancel it.
-    held = [entry(str(n), None) | {"document": f"topic{n} note"} for n in range(50)]
+    held = [entry(str(n), None) | {"document": f"topic{n} note"} for n in range(80)]
     asked = [request(n, word, None) for n, word in enumerate(["topic0", "topic1", "zebra"])]
     data_dir = write_data(tmp_path, vector_entry=held, query_request=asked)
     out = str(tmp_path / "out")
@@ -100,7 +99,7 @@ def test_replaced_and_deleted_records_are_gone_without_a_rebuild(spark, tmp_path
         return rows_of(answered.where("scores[0] > 0.6"), "prompt_id", "source_ids[0]")
 
     assert strong_hits_after() == [(0, "0"), (1, "1")]
-    monkeypatch.delattr(ApproximateIndex, "_lay_out")
+    monkeypatch.delattr(SearchIndex, "_lay_out")
     replaced = 5, {"after": {"appointment_id": 0, "comment": "zebra " * 9}}
     deleted = 6, {"op": "d", "before": {"appointment_id": 1}}
     late = 4, {"after": {"appointment_id": 1, "comment": "topic1 " * 9}}
@@ -160,6 +159,25 @@ def test_each_question_sees_the_collection_of_its_time(spark, sample_dir, reques
     assert not hits
 
 
+def test_a_question_meets_few_versions_of_other_times_and_restated_ones_are_embedded_once(spark):
+    def at(minute):
+        return LOGGED_AT + datetime.timedelta(minutes=minute)
+
+    images = ({"appointment_id": n % 10, "comment": f"note {n // 40}"} for n in range(2_000))
+    log = [message(n, {"after": row}) | {"logged_at": at(n)} for n, row in enumerate(images)]
+    asked = [request(n, "note", None, received_at=at(10 * n + 9)) for n in range(200)]
+    compared, embedded = (spark.sparkContext.accumulator(0) for _ in range(2))
+    counting = SimpleNamespace(name="counting", width=2)
+    counting.load = lambda: lambda texts: embedded.add(len(texts)) or np.ones((len(texts), 2))
+
+    events = records.summary_events(frame(spark, "change_message", log))
+    versions = history.record_versions(events, 99)
+    prompts = retrieval.valid_prompts(frame(spark, "query_request", asked))
+    hits = history.hits_when_asked(prompts, versions, counting, 10, compared=compared)
+    assert rows_of(hits, "seq", "prompt_id") == [(n, n // 10) for n in range(2_000)]
+    assert compared.value < 0.1 * 200 * 2_000 and embedded.value == 200 + 500
+
+
 @pytest.mark.parametrize("seq_span", [1, 3, 100])
 def test_a_version_logged_after_a_newer_one_is_never_held(spark, seq_span):
     def logged(seq, hour):

@@ -1,31 +1,32 @@
-"""An approximate inner-product index: a stored inverted file of k-means cells (Jégou et al., 2011).
+"""An approximate index for dense vectors: an inverted file of k-means cells (Jégou et al., 2011).
 
 Every entry lies in one cell. Once cells outgrow their size they are split into parts, whose means
 are a table of their own, so the index keeps getting finer without anything larger being broadcast.
 
-A prompt is compared with the parts in which it can expect the highest scores. How many that takes
-depends on the data, so a search widens in waves for as long as they bring new hits. Scores are
-exact; some hits may be missed.
+Each cell and part is stored with its mean and with how far its entries lie from that, which bounds
+the score that a prompt can find there. A search for the best k probes a few parts to learn what
+score it must beat, and then those whose bound beats it. One with only a threshold takes one pass.
 """
 
 from __future__ import annotations
 
-import json
-import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import from_matrix, pack, packed, unpack, usable_rows
-from visitlore.operators.balance import fits_broadcast
-from visitlore.operators.blocks import INNER_PRODUCT, L2, Selection
+from visitlore.functions.binding import with_column_once
+from visitlore.functions.vectors import pack, row_lengths, row_products, unpack, usable_rows
+from visitlore.operators.balance import fits_broadcast, join_each
+from visitlore.operators.blocks import L2, Selection
 from visitlore.operators.cells import (
+    CELL_SHIFT,
     PART_SCHEMA,
     Cells,
     cells_of,
@@ -34,260 +35,295 @@ from visitlore.operators.cells import (
     train_cells,
 )
 from visitlore.operators.matrices import load_matrix, save_matrix
-from visitlore.operators.similarity import nearest, selected
+from visitlore.operators.search_index import ROW, SearchIndex, State, with_kth_best
+from visitlore.operators.similarity import nearest
 from visitlore.schemas import EMBEDDING_WIDTH
-from visitlore.sources.stored import KeyedTable, StoredTable, as_initial
-from visitlore.sources.workspace import materialize, materialize_counted
+from visitlore.sources.pruning import one_of
+from visitlore.sources.stored import StoredTable
+from visitlore.sources.workspace import materialize, side_by_side
 
-log = logging.getLogger(__name__)
+# The cell of late entries that lie much farther from the nearest mean than its own entries do.
+# Every prompt probes it, and the index is laid out anew before it outgrows its share.
+STRAYS = -1
+_FARTHEST_FIT = 1.1
+_MAX_STRAY_SHARE = 0.1
 
-_ROW = ["record_id", "seq", "deleted", "embedding"]
-_ENTRY_SCHEMA = "record_id string, seq long, deleted boolean, embedding binary, cell int, part long"
+_ROUNDING = 1e-5
+_NO_FLOOR = -1e18
 
 
 @dataclass(frozen=True)
 class Probing:
-    """The first wave probes each prompt's best ``parts``, each next one ``growth`` times as many.
+    """A prompt probes its best ``first_parts``, and those in which it can hope to reach its floor.
 
-    After the second, all prompts go on while a wave brings more than the ``tolerance`` of all hits,
-    or of the average prompt's. Otherwise only those go on that gained as much themselves.
+    The hope lies above the product with a part's mean by some standard deviations of the prompt's
+    scores there: ``reach`` of them for the best k, and ``threshold_reach`` where every hit counts.
+    An ``exact`` search hopes for the part's whole radius. It misses nothing, and skips far less.
     """
 
-    parts: int = 4
-    growth: int = 3
-    tolerance: float = 0.04
-    max_waves: int | None = None
-
-
-DEFAULT_PROBING = Probing()
+    first_parts: int = 8
+    reach: float = 2.5
+    threshold_reach: float = 3.1
+    exact: bool = False
 
 
 class _Layout(NamedTuple):
-    """Cells as they were trained on so many rows. Without ``n_parts``, each is its own one part."""
+    """Cells, with the root mean square and the largest distance of their entries from the mean."""
 
-    number: int
-    trained_on: int
-    n_parts: int
     cells: Cells
+    spread: np.ndarray
+    radius: np.ndarray
+    parts: DataFrame | None
 
 
-class ApproximateIndex:
-    """Entries stored by cell, and each layout of cells that they have had.
+class ApproximateIndex(SearchIndex):
+    """Entries stored by cell. Scores are exact; some hits may be missed.
 
     Tasks hold two rows for each of at most ``max_cells`` cells, 13 MB by default. Cells of more
     than ``part_size`` entries are split.
     """
 
+    name = "approximate_index"
+    placement = "cell int, part long"
+    rows_per_page = 64
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         width: int = EMBEDDING_WIDTH,
         max_cells: int = 4_096,
-        part_size: int = 2_048,
+        part_size: int = 512,
+        probing: Probing = Probing(),
     ):
-        self.spark = spark
-        self.path = f"{folder}/approximate_index"
-        self.width, self.max_cells, self.part_size = width, max_cells, part_size
-        self.entries = KeyedTable(
-            spark, f"{self.path}/entries", ["record_id"], schema=_ENTRY_SCHEMA
-        )
-        self._cells_of_layout: dict[int, Cells] = {}
-
-    def exists(self) -> bool:
-        return self.entries.exists()
-
-    def build(self, entries: DataFrame, tag: str = "whole") -> None:
-        """Replace the index by one of these entries."""
-        self._lay_out(self._packed(entries), tag)
-
-    def add(self, entries: DataFrame, tag: str) -> None:
-        """Insert or replace entries, once per tag. With ``seq`` and ``deleted``, the newest wins.
-
-        They go to the existing cells until the index has doubled since those were trained. It is
-        then laid out anew, so cells keep fitting late entries, and all rebuilds together cost no
-        more than two of the final size.
-        """
-        if self.entries.has(tag):
-            return
-        if (layout := self._layout()) is None:
-            return self.build(entries, tag)
-        self.entries.append(self._placed(self._packed(entries), layout), tag)
-        if self.entries.history().count() > 2 * layout.trained_on:
-            self._lay_out(self.entries.read().select(_ROW), tag)
-
-    def follow(self, collection: KeyedTable) -> None:
-        """Apply what has been written to a collection since the last call, deletes included."""
-        tag, last = f"version-{collection.version()}", self.entries.last_tag() or ""
-        if tag == last:
-            return
-        is_follower = last.startswith("version-")
-        changes = collection.since(int(last.removeprefix("version-"))) if is_follower else None
-        if changes is None:
-            self.build(collection.read(), tag)
-        else:
-            self.add(changes, tag)
-
-    def search(
+        super().__init__(spark, folder, width)
+        self.max_cells, self.part_size, self.probing = max_cells, part_size, probing
+        self._layouts: dict[int, _Layout] = {}
+
+    def _arranged(self, rows: DataFrame, state: State) -> DataFrame:
+        cells = train_cells(rows.where("NOT deleted"), state.n_laid_out, self.width, self.max_cells)
+        rows = materialize(_with_cell(rows, cells), "in-cells")
+        extents, parts = np.zeros((len(cells.means), 2)), None
+        for cell, *extent in _extents(rows).collect():
+            extents[cell] = extent
+        if cells.sizes.max() > self.part_size:
+            means = split_cells(rows.where("NOT deleted"), cells, self.part_size)
+            means = materialize(means, "part-means")
+            rows = materialize(self._with_part(rows, means), "in-parts")
+            self._parts(state).replace(means.join(_extents(rows), "part"))
+            parts = self._parts(state).read()
+        matrices = zip([np.hstack([*cells[:-1], extents]), cells.scatter], self._paths(state))
+        side_by_side(self.spark, [partial(save_matrix, self.spark, *each) for each in matrices])
+        self._layouts = {state.layout: _Layout(cells, *extents.T, parts)}
+        return self._as_stored(rows, state)
+
+    def _extend(self, rows: DataFrame, n_rows: int, state: State, tag: str) -> bool:
+        """An entry joins a cell or part only within its radius, so the stored bounds stay true."""
+        layout = self._layout(state)
+        fitting = np.minimum(layout.radius, _FARTHEST_FIT * layout.spread)
+        rows = _with_cell(rows, layout.cells, layout.radius if layout.parts else fitting)
+        rows = materialize(rows, "in-cells")
+        if layout.parts:
+            limit = f"least(radius, {_FARTHEST_FIT} * spread) AS farthest"
+            rows = materialize(self._with_part(rows, layout.parts), "in-parts")
+            rows = join_each(rows, "record_id", {"part": layout.parts.selectExpr("part", limit)})
+            fits = F.expr("deleted OR distance <= farthest")
+            rows = rows.withColumns(
+                {name: F.when(fits, F.col(name)).otherwise(STRAYS) for name in ("cell", "part")}
+            )
+        state = state._replace(n_strays=state.n_strays + rows.where(f"cell = {STRAYS}").count())
+        if state.n_strays > _MAX_STRAY_SHARE * state.n_laid_out:
+            return False
+        self._at(state).append(self._as_stored(rows, state), tag)
+        return True
+
+    def _hits(
+        self, prompts: DataFrame, selection: Selection, useful: float, state: State
+    ) -> DataFrame:
+        layout, k = self._layout(state), selection.k
+        lowest = _NO_FLOOR if selection.threshold is None else selection.threshold - _ROUNDING
+        floor, nothing = F.lit(max(lowest, _NO_FLOOR)), F.array().cast("array<long>")
+        asking = prompts.withColumns({"floor": floor, "probed": nothing})
+        n_first, has_strays = self.probing.first_parts, bool(state.n_strays)
+        if not k:
+            n_first, reach = n_first * (not self.probing.exact), self.probing.threshold_reach
+            probes = self._probes(asking, layout, reach, n_first, True, has_strays)
+            return self._probe(probes, selection, state)
+
+        # The first parts should hold several times k entries, or their k-th best says little.
+        part_size = min(max(1, layout.cells.sizes.mean()), self.part_size / 2)
+        n_first, reach = max(n_first, math.ceil(4 * k / part_size)), self.probing.reach
+        first = self._probes(asking, layout, reach, n_first, False, has_strays)
+        found = materialize(self._probe(first, selection, state), "first-hits")
+        # An entry that only ties with the k-th best is not worth a probe.
+        raised = F.greatest(F.col("kth_best") + _ROUNDING, F.lit(useful))
+        floor = F.greatest("floor", F.when(F.isnotnull("kth_best"), raised))
+        asking = with_kth_best(first, found, k).withColumn("floor", floor)
+        others = self._probes(asking.withColumn("probed", F.col("scopes")), layout, reach, 0, True)
+        return found.union(self._probe(others, selection, state))
+
+    def _probes(
         self,
-        prompts: DataFrame,
-        selection: Selection,
-        probing: Probing = DEFAULT_PROBING,
-        ranked: bool = True,
+        asking: DataFrame,
+        layout: _Layout,
+        reach: float,
+        n_best: int,
+        by_floor: bool,
+        with_strays: bool = False,
     ) -> DataFrame:
-        """``nearest`` within the probed parts. A prompt that is owed k hits gets them."""
-        if selection.metric != INNER_PRODUCT or selection.conditions:
-            raise ValueError("The index serves plain searches by inner product only")
-        no_parts = F.array().cast("array<long>").alias("parts")
-        asking = prompts.select("prompt_id", "embedding", no_parts)
-        if (layout := self._layout()) is None:
-            nothing = self.entries.current()
-            return nearest(asking, nothing, selection, ranked=ranked, width=self.width)
-
-        found = None
-        for wave in count(1):
-            reach = probing.parts * probing.growth ** (wave - 1)
-            probes, n_prompts = materialize_counted(self._probes(asking, layout, reach), "probes")
-            if found and not n_prompts:
-                break
-            log.info("%d prompts probe %d parts each", n_prompts, reach)
-            hits = self.probe(probes, selection).withColumn("wave", F.lit(wave))
-            hits = selected(hits.unionByName(found), selection, ranked=False) if found else hits
-            found = materialize(hits.drop("rank"), "hits")
-            if wave == probing.max_waves or reach >= (layout.n_parts or len(layout.cells.means)):
-                break
-            asking = _unsettled(probes, found, wave, selection, probing.tolerance)
-        return selected(found.drop("wave"), selection, ranked)
-
-    def probe(self, probes: DataFrame, selection: Selection) -> DataFrame:
-        """The hits of stored prompts in their ``scopes``, which are parts of their ``cells``.
-
-        Only those cells are read.
+        """The usable prompts, stored with the ``scopes`` to probe, other than the ``probed`` ones.
+
+        They are the parts of highest bound, and ``by_floor`` all whose bound reaches the ``floor``.
         """
-        cells = probes.select(F.explode("cells")).distinct().toArrow()[0].to_pylist()
-        stored = self.entries.current().where(f"cell IN ({', '.join(map(str, cells or [-1]))})")
-        stored = stored.selectExpr("record_id", "embedding", "part AS scope")
-        if self._layout().n_parts:
-            parts = materialize(probes.selectExpr("explode(scopes) AS scope").distinct(), "parts")
-            if fits_broadcast(parts):
-                stored = stored.join(F.broadcast(parts), "scope", "left_semi")
-        return nearest(probes, stored, selection, ranked=False, width=self.width).drop("rank")
-
-    def _packed(self, entries: DataFrame) -> DataFrame:
-        """An entry whose vector is unusable counts as deleted, which hides an older version."""
-        rows = entries if "deleted" in entries.columns else as_initial(entries.drop("seq"))
-        rows = rows.withColumn("embedding", packed("embedding", self.width))
-        return rows.withColumn("deleted", F.expr("deleted OR embedding IS NULL")).select(_ROW)
-
-    def _lay_out(self, rows: DataFrame, tag: str) -> None:
-        rows, n_rows = materialize_counted(rows, "packed")
-        live = rows.where("NOT deleted")
-        cells = train_cells(live, n_rows, self.width, self.max_cells)
-        layout = _Layout(self.entries.version() + 1, n_rows if cells.means.any() else 0, 0, cells)
-        save_matrix(self.spark, np.hstack(cells), f"{self.path}/layout-{layout.number}")
-        if cells.sizes.max() > self.part_size:
-            parts = self._parts(layout)
-            parts.replace(split_cells(_with_cell(live, cells), cells, self.part_size))
-            layout = layout._replace(n_parts=parts.read().count())
-        self._cells_of_layout = {layout.number: cells}
-        self.entries.note = json.dumps(layout[:-1])
-        self.entries.replace(self._placed(rows, layout), tag)
-
-    def _layout(self) -> _Layout | None:
-        """The layout that the stored entries name; none if nothing is stored."""
-        if not (notes := self.entries.notes()):
-            return None
-        (self.entries.note,) = notes
-        number, trained_on, n_parts = json.loads(self.entries.note)
-        if number not in self._cells_of_layout:
-            stored = load_matrix(self.spark, f"{self.path}/layout-{number}").astype(np.float32)
-            self._cells_of_layout = {number: Cells(*np.hsplit(stored, [self.width + 1, -1]))}
-        return _Layout(number, trained_on, n_parts, self._cells_of_layout[number])
-
-    def _parts(self, layout: _Layout) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/parts-{layout.number}", PART_SCHEMA)
-
-    def _nearest_parts(self, asking: DataFrame, layout: _Layout, selection: Selection) -> DataFrame:
-        means = self._parts(layout).read().toDF("scope", "record_id", "embedding")
-        hits = nearest(asking, means, selection, width=self.width)
-        return hits.selectExpr("prompt_id", "record_id AS part")
-
-    def _placed(self, rows: DataFrame, layout: _Layout) -> DataFrame:
-        """Packed rows with their ``cell`` and ``part``, in that order. A large cell spans files."""
-        rows = _with_cell(rows, layout.cells)
-        if layout.n_parts:
-            rows = materialize(rows, "in-cells")
-            asking = rows.selectExpr("record_id AS prompt_id", "embedding", "cell AS scope")
-            parts = self._nearest_parts(asking.dropna(), layout, Selection(1, metric=L2))
-            rows = rows.join(parts.toDF("record_id", "part"), "record_id", "left")
-        else:
-            rows = rows.withColumn("part", F.col("cell").cast("long"))
-        return rows.hint("rebalance", "cell").sortWithinPartitions("cell", "part")
-
-    def _probes(self, asking: DataFrame, layout: _Layout, reach: int) -> DataFrame:
-        """Usable prompts with their best ``cells`` and ``parts``; ``scopes`` are the new ones."""
-        probes = _with_best_cells(asking, layout.cells.means, reach)
-        if layout.n_parts:
+        # In a split cell, a part's mean may lean towards the prompt as well as its entries.
+        cells, hopes = layout.cells, reach * layout.spread * (2 if layout.parts else 1)
+        if self.probing.exact:
+            cells, hopes = cells._replace(scatter=np.eye(self.width)), layout.radius
+        probes = _with_hopeful_cells(asking, cells, hopes, n_best, by_floor)
+        if layout.parts:
             probes = materialize(probes, "probed-cells")
-            in_cells = probes.withColumn("scopes", F.col("cells"))
-            hits = self._nearest_parts(in_cells, layout, Selection(reach))
-            best = hits.groupBy("prompt_id").agg(F.collect_list("part").alias("best"))
-            probes = probes.join(best.hint("merge"), "prompt_id")
-        else:
-            probes = probes.withColumn("best", F.col("cells").cast("array<long>"))
-        return probes.selectExpr(
-            "prompt_id",
-            "embedding",
-            "array_union(parts, best) AS parts",
-            "array_except(best, parts) AS scopes",
-            "cells" if layout.n_parts else "array_except(best, parts) AS cells",
+            hope = F.col("radius") if self.probing.exact else reach * F.col("spread")
+            parts = self._hopeful_parts(probes, layout.parts, hope, n_best, by_floor)
+            probes = probes.drop("scopes").join(parts.hint("merge"), "prompt_id", "left")
+        strays = f"array({STRAYS}L)" if with_strays else "array()"
+        scopes = f"array_except(coalesce(scopes, array()), probed) || {strays} AS scopes"
+        return materialize(probes.selectExpr("prompt_id", "embedding", "floor", scopes), "probes")
+
+    def _hopeful_parts(
+        self, probes: DataFrame, parts: DataFrame, hope: Column, n_best: int, by_floor: bool
+    ) -> DataFrame:
+        """A bound less the floor is itself an inner product, of vectors with two more numbers."""
+        extended = _extended(self.width, F.col("deviation"), -F.col("floor") * int(by_floor))
+        offered = parts.select(
+            F.col("part").alias("record_id"),
+            _extended(self.width, hope, F.lit(1.0)),
+            F.col("cell").cast("long").alias("scope"),
+        )
+        search = partial(nearest, probes.select("prompt_id", extended, "scopes"), offered)
+        wanted = [Selection(n_best)] if n_best else []
+        wanted += [Selection(threshold=0.0)] if by_floor else []
+        hits = (search(each, ranked=False, width=self.width + 2).drop("rank") for each in wanted)
+        by_prompt = reduce(DataFrame.union, hits).groupBy("prompt_id")
+        return by_prompt.agg(F.collect_set("record_id").alias("scopes"))
+
+    def _probe(self, probes: DataFrame, selection: Selection, state: State) -> DataFrame:
+        """The prompts' hits in their scopes. Only the cells that hold those are read."""
+        cells = parts = probes.selectExpr("explode(scopes) AS part").distinct()
+        stored = self.entries.current()
+        if self._layout(state).parts:
+            parts = materialize(parts, "parts")
+            cells = parts.select(F.shiftright("part", CELL_SHIFT)).distinct()
+            if fits_broadcast(parts):
+                stored = stored.join(F.broadcast(parts), "part", "left_semi")
+        stored = stored.where(one_of("cell", sorted(cells.toArrow()[0].to_pylist())))
+        stored = stored.selectExpr("record_id", "embedding", "part AS scope")
+        return self._compare(probes.where("size(scopes) > 0"), stored, selection, state)
+
+    def _compare(
+        self, probes: DataFrame, stored: DataFrame, selection: Selection, state: State, **options
+    ) -> DataFrame:
+        options |= {"ranked": False, "width": self.width, "compared": self.compared}
+        return nearest(probes, stored, selection, **options).drop("rank")
+
+    def _as_stored(self, rows: DataFrame, state: State) -> DataFrame:
+        """In order of cell and part. A large cell spans files."""
+        placed = rows.select(*ROW, "cell", "part")
+        return placed.hint("rebalance", "cell").sortWithinPartitions("cell", "part")
+
+    def _with_part(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
+        """Rows with the nearest ``part`` of their cell, and their ``distance`` from its mean."""
+        asking = rows.selectExpr("record_id AS prompt_id", "embedding", "cell AS scope").dropna()
+        means = parts.selectExpr("part AS record_id", "embedding", "cell AS scope")
+        hits = nearest(asking, means, Selection(1, metric=L2), width=self.width).selectExpr(
+            "prompt_id AS record_id", "record_id AS part", "sqrt(abs(score)) AS distance"
         )
+        return rows.drop("part", "distance").join(hits.hint("merge"), "record_id", "left")
 
+    def _layout(self, state: State) -> _Layout:
+        if state.layout not in self._layouts:
+            stored, scatter = (load_matrix(self.spark, path) for path in self._paths(state))
+            per_cell = np.hsplit(stored[:, :-2].astype(np.float32), [self.width + 1, -1])
+            cells = Cells(*per_cell, scatter)
+            parts = table.read() if (table := self._parts(state)).exists() else None
+            self._layouts = {state.layout: _Layout(cells, *stored[:, -2:].T, parts)}
+        return self._layouts[state.layout]
 
-def _with_cell(rows: DataFrame, cells: Cells) -> DataFrame:
-    sorters = cells.sorters
+    def _paths(self, state: State) -> list[str]:
+        return [f"{self.path}/{matrix}-{state.layout}" for matrix in ("cells", "scatter")]
 
-    @F.arrow_udf("int")
-    def cell(vectors: pa.Array) -> pa.Array:
-        is_present, found = np.asarray(vectors.is_valid()), np.zeros(len(vectors), np.int32)
-        if is_present.any():
-            found[is_present] = cells_of(unpack(vectors.drop_null(), sorters.shape[1] - 1), sorters)
-        return pa.array(found, mask=~is_present)
+    def _parts(self, state: State) -> StoredTable:
+        schema = f"{PART_SCHEMA}, spread double, radius double"
+        return StoredTable(self.spark, f"{self.path}/parts-{state.layout}", schema)
 
-    return rows.withColumn("cell", cell("embedding"))
 
+def _extents(rows: DataFrame) -> DataFrame:
+    spread, radius = F.expr("sqrt(avg(distance * distance))"), F.max("distance")
+    live = rows.where("NOT deleted")
+    return live.groupBy("part").agg(spread.alias("spread"), radius.alias("radius"))
 
-def _with_best_cells(prompts: DataFrame, means: np.ndarray, n: int) -> DataFrame:
-    """The usable prompts, packed, with the n ``cells`` in which they can expect most."""
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            usable, vectors = usable_rows(batch["embedding"], means.shape[1])
-            if len(vectors):
-                last, expected = min(n, len(means)) - 1, products(vectors, means)
-                best = [np.argpartition(-each, last)[:, :n].astype(np.int32) for each in expected]
-                kept = batch.select(["prompt_id", "parts"]).filter(usable)
-                kept = kept.append_column("embedding", pack(vectors))
-                yield kept.append_column("cells", from_matrix(np.vstack(best)))
+def _with_cell(rows: DataFrame, cells: Cells, farthest: np.ndarray | None = None) -> DataFrame:
+    """Rows with their ``cell``, which is also their ``part``, and their ``distance`` from its mean.
+
+    Those beyond a cell's ``farthest`` distance are strays.
+    """
 
-    schema = "prompt_id long, parts array<long>, embedding binary, cells array<int>"
-    return prompts.select("prompt_id", "parts", "embedding").mapInArrow(probe, schema)
+    @F.arrow_udf("struct<cell: int, distance: double>")
+    def place(packed: pa.Array) -> pa.Array:
+        is_present, vectors = usable_rows(packed, cells.means.shape[1])
+        found, distances = np.zeros(len(packed), np.int32), np.zeros(len(packed))
+        if len(vectors):
+            found[is_present] = own = cells_of(vectors, cells.sorters)
+            distances[is_present] = row_lengths(vectors - cells.means[own])
+        if farthest is not None:
+            found[distances > farthest[found]] = STRAYS
+        absent = pa.array(~is_present)
+        return pa.StructArray.from_arrays([found, distances], ["cell", "distance"], mask=absent)
 
+    placed = with_column_once(rows, "place", place("embedding"))
+    return placed.selectExpr(*ROW, "place.*", "bigint(place.cell) AS part")
 
-def _unsettled(
-    probes: DataFrame, found: DataFrame, wave: int, selection: Selection, tolerance: float
+
+def _with_hopeful_cells(
+    prompts: DataFrame, cells: Cells, hopes: np.ndarray, n_best: int, by_floor: bool
 ) -> DataFrame:
-    """The prompts of a wave that take part in the next."""
-    if wave == 1:
-        return probes
-    # A prompt of zeros ties with every entry, and gains nothing by trading one for another.
-    gains = found.groupBy("prompt_id").agg(
-        F.expr("count(*) AS hits"), F.expr(f"count_if(wave = {wave} AND score != 0) AS gained")
-    )
-    overall = gains.selectExpr("greatest(sum(gained) / sum(hits), avg(gained / hits), 0)")
-    if overall.first()[0] > tolerance:
-        return probes
-    owed = selection.k if selection.threshold is None else 0
-    settled = f"gained <= {tolerance} * hits AND hits >= {owed}"
-    with_gains = probes.join(gains, "prompt_id", "left").fillna(0, ["hits", "gained"])
-    return with_gains.where(f"NOT ({settled})")
+    """The usable prompts, packed, with their hopeful cells as ``scopes``.
+
+    ``deviation`` is that of a prompt's scores in a cell whose spread is 1.
+    """
+    means, scatter = cells.means, cells.scatter
+
+    def reached(bounds: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        is_chosen = by_floor & (bounds >= floors[:, None])
+        best = np.argpartition(-bounds, min(n_best, len(means) - 1))[:, :n_best]
+        np.put_along_axis(is_chosen, best, True, axis=1)
+        return is_chosen
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_cell = np.column_stack([means, hopes])
+        for batch in batches:
+            usable, vectors = usable_rows(batch["embedding"], means.shape[1])
+            deviations = np.sqrt(np.abs(row_products(vectors @ scatter, vectors)))
+            rest = batch.drop_columns("embedding").filter(usable)
+            rest = rest.append_column("embedding", pack(vectors))
+            rest = rest.append_column("deviation", pa.array(deviations))
+            for bounds in products(np.column_stack([vectors, deviations]), per_cell):
+                some, rest = rest[: len(bounds)], rest[len(bounds) :]
+                owners, chosen = np.nonzero(reached(bounds, some["floor"].to_numpy()))
+                starts = np.searchsorted(owners, np.arange(len(some) + 1))
+                yield some.append_column("scopes", pa.ListArray.from_arrays(starts, chosen))
+
+    kept = "prompt_id long, floor double, probed array<long>"
+    asking = prompts.select("prompt_id", "floor", "probed", "embedding")
+    added = "embedding binary, deviation double, scopes array<long>"
+    return asking.mapInArrow(probe, f"{kept}, {added}")
+
+
+def _extended(width: int, first: Column, second: Column) -> Column:
+    """The packed ``embedding`` with two more numbers."""
+
+    @F.arrow_udf("binary")
+    def extended(packed: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
+        return pack(np.column_stack([unpack(packed, width), first, second]))
+
+    return extended("embedding", first, second).alias("embedding")

@@ -14,6 +14,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 
 from visitlore.functions.vectors import in_slices, row_lengths, row_products
 from visitlore.operators.conditions import Condition
@@ -75,20 +76,26 @@ class Block:
 
 
 def block_hits(
-    prompts: Block, offered: Iterable[pa.Table], vectors: ReadVectors, selection: Selection
+    prompts: Block,
+    offered: Iterable[pa.Table],
+    vectors: ReadVectors,
+    selection: Selection,
+    compared: Accumulator | None = None,
 ) -> Iterator[pa.RecordBatch]:
     """The prompts' hits among the offered entries that they share a scope with."""
     comparison = _Comparison(prompts, selection)
     found = (hits for rows in offered for hits in comparison.candidates(rows, vectors))
     for hits in comparison.best_of(found) if selection.k else found:
         yield from hits.set_column(0, "prompt_id", prompts.ids.take(hits["asker"])).to_batches()
+    if compared:
+        compared.add(comparison.n_pairs)
 
 
 class _Comparison:
     """Prompts with the score that a hit of each must reach, which rises as entries go by."""
 
     def __init__(self, prompts: Block, selection: Selection):
-        self.prompts = prompts
+        self.prompts, self.n_pairs = prompts, 0
         self.k, self.metric, self.conditions = selection.k, selection.metric, selection.conditions
         self.scopes = prompts.scopes.flatten().unique()
         self.askers = prompts.members(self.scopes)
@@ -128,6 +135,7 @@ class _Comparison:
         """Rows of prompts and entries that include all hits, as arrays of shape (2, pairs)."""
         holders = entries.members(self.scopes)
         n_pairs = np.multiply(self.askers.value_lengths(), holders.value_lengths(), dtype=np.int64)
+        self.n_pairs += int(n_pairs.sum())
         small = np.flatnonzero(n_pairs < _PAIRS_WORTH_A_PRODUCT)
         offered = holders.take(small)
         asking = self.askers.take(np.repeat(small, offered.value_lengths()))

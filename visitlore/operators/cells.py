@@ -16,6 +16,8 @@ from visitlore.operators.matrices import sum_over_partitions
 from visitlore.operators.ordering import seeded_hash
 
 PART_SCHEMA = "cell int, part long, embedding binary"
+# The bits of a part's number from here up are those of its cell.
+CELL_SHIFT = 44
 
 _TRAINING_PASSES = 3
 _PRODUCTS_PER_STEP = 1 << 22
@@ -27,11 +29,13 @@ class Cells(NamedTuple):
     """One row per cell: ``sorters`` put a vector in its cell, and ``means`` stand for its vectors.
 
     A prompt's inner product with a mean is the score that it can expect in that cell.
+    ``scatter`` is the covariance of vectors around their means, scaled to a trace of 1.
     """
 
     sorters: np.ndarray
     means: np.ndarray
     sizes: np.ndarray
+    scatter: np.ndarray
 
 
 def products(vectors: np.ndarray, per_cell: np.ndarray) -> Iterator[np.ndarray]:
@@ -51,15 +55,19 @@ def train_cells(entries: DataFrame, n_entries: int, width: int, max_cells: int)
     first_drawn = entries.orderBy(seeded_hash(0, "cells", "record_id")).limit(n_cells)
     seeds = unpack(first_drawn.select("embedding").toArrow()[0].combine_chunks(), width)
     if not len(seeds):
-        return Cells(*(np.zeros((1, size), np.float32) for size in (width + 1, width, 1)))
+        nothing = (np.zeros((1, size), np.float32) for size in (width + 1, width, 1))
+        return Cells(*nothing, np.eye(width) / width)
     vectors = entries.select("embedding")
     n_tasks = vectors.rdd.getNumPartitions()
-    whitening, sums = _whitening(vectors, width, n_tasks), _with_intercept(seeds)
+    moments = _moments(vectors, width, n_tasks)
+    whitening, sums = _whitening(moments), _with_intercept(seeds)
     for _ in range(_TRAINING_PASSES):
         sums = _cell_sums(vectors, _sorters(sums, whitening), n_tasks)
         sums = sums[sums[:, -1] > 0]
-    sizes = sums[:, -1:]
-    return Cells(_sorters(sums, whitening), (sums[:, :-1] / sizes).astype(np.float32), sizes)
+    sizes, means = sums[:, -1:], sums[:, :-1] / sums[:, -1:]
+    scatter = moments[:-1, :-1] - means.T @ sums[:, :-1] / sizes.sum() + 1e-6 * np.eye(width)
+    sorters = _sorters(sums, whitening)
+    return Cells(sorters, means.astype(np.float32), sizes, scatter / scatter.trace())
 
 
 def split_cells(entries: DataFrame, cells: Cells, part_size: int) -> DataFrame:
@@ -81,7 +89,7 @@ def split_cells(entries: DataFrame, cells: Cells, part_size: int) -> DataFrame:
             sums = sums_by(parts, counted, len(means))[np.unique(parts)]
             means = sums[:, :-1] / sums[:, -1:]
         cell, shard = key
-        numbers = (cell.as_py() << 44 | shard.as_py() << 20) + np.arange(len(means))
+        numbers = (cell.as_py() << CELL_SHIFT | shard.as_py() << 20) + np.arange(len(means))
         columns = [pa.repeat(cell, len(means)), numbers, pack(means)]
         return pa.table(columns, ["cell", "part", "embedding"])
 
@@ -108,19 +116,23 @@ def _cell_sums(entries: DataFrame, sorters: np.ndarray, n_tasks: int) -> np.ndar
     return sum_over_partitions(entries, partial, sorters.shape, n_tasks)
 
 
-def _whitening(entries: DataFrame, width: int, n_tasks: int) -> np.ndarray:
-    """A map that centres vectors and damps the directions in which they vary most.
-
-    Those directions hold what many records share, such as a status. Left alone they would shape
-    the cells, and scatter the records of one patient or study, which is what prompts ask for.
-    """
+def _moments(entries: DataFrame, width: int, n_tasks: int) -> np.ndarray:
+    """The mean products of the unit vectors' numbers, and in the last row their means."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         rows = (_with_intercept(unpack(batch["embedding"], width)) for batch in batches)
         return sum((each.T @ each for each in rows), np.zeros((width + 1, width + 1)))
 
     moments = sum_over_partitions(entries, partial, (width + 1, width + 1), n_tasks)
-    moments = moments / moments[-1, -1]
+    return moments / moments[-1, -1]
+
+
+def _whitening(moments: np.ndarray) -> np.ndarray:
+    """A map that centres vectors and damps the directions in which they vary most.
+
+    Those directions hold what many records share, such as a status. Left alone they would shape
+    the cells, and scatter the records of one patient or study, which is what prompts ask for.
+    """
     mean = moments[-1, :-1]
     variances, directions = np.linalg.eigh(moments[:-1, :-1] - np.outer(mean, mean))
     scaled = directions / np.sqrt(np.maximum(variances, max(2 * variances.mean(), 1e-6)))

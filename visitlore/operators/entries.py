@@ -26,11 +26,14 @@ def summary_record() -> Column:
     )
 
 
+def with_record_id(appointments: DataFrame) -> DataFrame:
+    return appointments.withColumn("record_id", F.expr("CAST(appointment_id AS string)"))
+
+
 def with_summary_document(appointments: DataFrame) -> DataFrame:
     """Appointment summary rows with their ``record_id``, ``metadata`` and ``document``."""
-    return appointments.withColumns(
-        {"record_id": F.expr("CAST(appointment_id AS string)"), "metadata": summary_record()}
-    ).withColumn("document", index_text("metadata"))
+    described = with_record_id(appointments).withColumn("metadata", summary_record())
+    return described.withColumn("document", index_text("metadata"))
 
 
 def from_summary(changes: DataFrame, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:

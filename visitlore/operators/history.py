@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.times import to_epoch_micros
 from visitlore.operators import records, retrieval
+from visitlore.operators.balance import join_each, spread
 from visitlore.operators.blocks import Selection
 from visitlore.operators.conditions import During
 from visitlore.operators.encoders import Encoder, embed
@@ -15,6 +16,19 @@ from visitlore.sources.workspace import materialize
 
 _NEVER = 2**63 - 1
 
+# Node 1 of the tree spans all slices of time, and the halves of node n are 2n and 2n + 1.
+_TIME_LEVELS = 4
+_LEAVES = 2**_TIME_LEVELS
+_NODES_ABOVE = f"""transform(sequence(0, {_TIME_LEVELS}),
+    up -> string(shiftright({_LEAVES} + own, up))) AS open_scopes"""
+_NODES_WITHIN = f"""CAST(flatten(transform(
+    transform(sequence(0, {_TIME_LEVELS}), up -> struct(
+        shiftright({_LEAVES} + low - 1, up) + 1 AS start,
+        shiftright({_LEAVES} + high + 1, up) AS stop)),
+    row -> if(row.start >= row.stop, array(), array_compact(array(
+        if(row.start % 2 = 1, row.start, NULL), if(row.stop % 2 = 1, row.stop - 1, NULL))))
+    )) AS array<string>) AS open_scopes"""
+
 
 def record_versions(events: DataFrame, seq_span: int) -> DataFrame:
     """Each version that the indexer ever held, with its ``document``, from ``since`` to ``until``.
@@ -47,25 +61,39 @@ def record_versions(events: DataFrame, seq_span: int) -> DataFrame:
     return timed.where("since < until").drop("stretch", "ahead")
 
 
-def hits_when_asked(prompts: DataFrame, versions: DataFrame, encoder: Encoder, k: int) -> DataFrame:
+def hits_when_asked(
+    prompts: DataFrame, versions: DataFrame, encoder: Encoder, k: int, **options
+) -> DataFrame:
     """Each prompt's best k of the versions held at its ``received_at``, under the patient filter.
 
-    No collection is rebuilt for any moment: time is a condition within one search of all versions.
+    No collection is rebuilt for any moment. Time is cut into slices of equally many prompts, which
+    are the leaves of a segment tree. A version lies in the few nodes that make up its lifetime, and
+    a prompt meets only the nodes above its slice. Each distinct document is embedded once.
     """
-    asking = prompts.select(
-        "prompt_id",
-        "names",
-        "mrns",
-        to_epoch_micros(F.col("received_at")).alias("at"),
-        embed("prompt", encoder).alias("embedding"),
+    at = to_epoch_micros(F.col("received_at")).alias("at")
+    vector = embed("prompt", encoder).alias("embedding")
+    asking = materialize(prompts.select("prompt_id", "names", "mrns", at, vector), "prompts")
+    shares = F.lit([n / _LEAVES for n in range(1, _LEAVES)])
+    moments = F.percentile_approx("at", shares), F.min("at"), F.max("at")
+    cuts, first, last = asking.agg(*moments).first()
+
+    def slice_of(moment: str) -> str:
+        return f"size(filter(array({', '.join(map(str, cuts or [0]))}), cut -> cut <= {moment}))"
+
+    seen = versions.where((F.col("since") <= last) & (F.col("until") > first))
+    seen = materialize(seen.withColumnRenamed("record_id", "record"), "versions")
+    documents = spread(seen, "document").select("document").distinct()
+    vectors = materialize(documents.withColumn("embedding", embed("document", encoder)), "vectors")
+    offered = join_each(seen, "seq", {"document": vectors}).selectExpr(
+        "*", "seq AS record_id", f"{slice_of('since')} AS low", f"{slice_of('until - 1')} AS high"
     )
-    offered = versions.withColumns({"record": F.col("record_id"), "record_id": F.col("seq")})
     hits = retrieval.filtered_search(
-        materialize(asking, "embedded-prompts"),
-        materialize(offered, "versions"),
+        asking.selectExpr("*", f"{slice_of('at')} AS own").selectExpr("*", _NODES_ABOVE),
+        offered.selectExpr("*", _NODES_WITHIN),
         Selection(k, conditions=(During("at", "since", "until"),)),
         columns=["record", "until"],
-        encoder=encoder,
+        width=encoder.width,
+        **options,
     )
     return hits.select(
         "prompt_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,26 +27,37 @@ def overlay(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFram
     ``changes`` has one row per key and is newer than the whole base. The base is not shuffled
     while the changed keys are few enough for Spark to broadcast.
     """
-    kept = _against(base, changes, key, "left_anti")
+    kept = _against(base, changes, "left_anti", key=key)
     return kept.unionByName(changes.where("NOT deleted").select(*base.columns))
 
 
-def merge_newer(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``latest`` of two tables that each have one row per key, without shuffling the base.
+def merge_newer(
+    base: DataFrame, changes: DataFrame, key: Sequence[str], in_buckets: bool = False
+) -> DataFrame:
+    """``latest`` of two tables that each have one row per key.
 
-    A change that arrives late loses to a newer row of the base.
+    A change that arrives late loses to a newer row of the base. The base is not shuffled while the
+    changed keys are few enough to broadcast, and never if it lies ``in_buckets`` of its key.
     """
+    against = partial(_against, key=key, in_buckets=in_buckets)
     is_newer = "seq IS NOT NULL AND (other_seq IS NULL OR seq > other_seq)"
-    kept = _against(base, changes, key, "left_anti", "seq IS NULL OR seq <= other_seq")
-    ahead = _against(base.select(*key, "seq"), changes, key, "left_semi", is_newer)
-    return kept.unionByName(_against(changes, ahead, key, "left_anti"))
+    kept = against(base, changes, "left_anti", "seq IS NULL OR seq <= other_seq")
+    ahead = against(base.select(*key, "seq"), changes, "left_semi", is_newer)
+    return kept.unionByName(_against(changes, ahead, "left_anti", key=key))
 
 
 def _against(
-    rows: DataFrame, others: DataFrame, key: Sequence[str], how: str, condition: str | None = None
+    rows: DataFrame,
+    others: DataFrame,
+    how: str,
+    condition: str | None = None,
+    *,
+    key: Sequence[str],
+    in_buckets: bool = False,
 ) -> DataFrame:
-    """Semi- or anti-join on a key in which nulls match nulls."""
-    compared = [*key, "seq"] if condition else key
+    """Semi- or anti-join on a key in which nulls match nulls. Buckets serve only plain equality."""
+    compared, equals = [*key, "seq"] if condition else key, "=" if in_buckets else "<=>"
     renamed = others.selectExpr(*(f"{name} AS other_{name}" for name in compared))
-    tests = [f"{name} <=> other_{name}" for name in key] + ([f"({condition})"] if condition else [])
+    tests = [f"{name} {equals} other_{name}" for name in key] + [f"({condition or 'true'})"]
+    renamed = renamed.hint("shuffle_hash") if in_buckets else renamed
     return rows.join(renamed, F.expr(" AND ".join(tests)), how)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import with_column_once
@@ -13,13 +14,14 @@ from visitlore.functions.identifiers import patient_identifiers
 from visitlore.functions.json_values import allow_repeated_keys, parse_object, string_member
 from visitlore.functions.vectors import is_usable
 from visitlore.operators import keywords
-from visitlore.operators.approximate import ApproximateIndex
 from visitlore.operators.balance import join_each
 from visitlore.operators.blocks import Selection
 from visitlore.operators.conditions import OneOf
+from visitlore.operators.search_index import SearchIndex
 from visitlore.operators.similarity import nearest, with_entry_columns
-from visitlore.schemas import EMBEDDING_WIDTH
-from visitlore.sources.workspace import materialize
+from visitlore.schemas import EMBEDDING_WIDTH, PATIENT_COLUMNS
+from visitlore.sources.pruning import one_of
+from visitlore.sources.workspace import materialize, materialize_counted
 
 # What the service retrieves for a question: its ten best records, if they score at least 0.4.
 CONTEXT_SIZE = 10
@@ -89,26 +91,29 @@ def filtered_search(
     prompts: DataFrame,
     entries: DataFrame,
     selection: Selection = SERVICE_SELECTION,
-    index: ApproximateIndex | None = None,
+    index: SearchIndex | None = None,
     columns: Sequence[str] = (),
+    useful: float = -math.inf,
     **options,
 ) -> DataFrame:
     """``nearest`` among the records of the patients that a prompt names, or all if it names none.
 
     The filter comes first, so other patients' records never crowd out a named patient's, and
-    identifiers that match nothing leave nothing. Prompts that name nobody are nearly all the work;
-    an ``index`` of the entries takes them over, while those about patients stay exact.
+    identifiers that match nothing leave nothing. Prompts that name nobody are nearly all the work.
+    An ``index`` of the entries takes them over, with its ``useful`` score, while those about
+    patients stay exact. Or both sides have ``open_scopes``, which such a prompt must share.
     """
-    asking = prompts.withColumn("scopes", F.expr(_PROMPT_SCOPES))
-    offered = entries.withColumn("scopes", F.expr(_ENTRY_SCOPES))
+    asking, offered = _with_scopes(prompts, _PROMPT_SCOPES), _with_scopes(entries, _ENTRY_SCOPES)
+    options["in_scopes"] = _of_patients
     if index is None:
         return nearest(asking, offered, selection, columns=columns, **options)
 
     names_nobody = F.array_contains("scopes", "*")
     of_patients = offered.withColumn("scopes", F.array_remove("scopes", "*"))
     exact = nearest(asking.where(~names_nobody), of_patients, selection, **options)
-    hits = exact.unionByName(index.search(asking.where(names_nobody), selection))
-    return with_entry_columns(hits, entries, columns)
+    hits = exact.unionByName(index.search(asking.where(names_nobody), selection, useful=useful))
+    hits, n_hits = materialize_counted(hits, "hits")
+    return with_entry_columns(hits, entries, columns, n_hits)
 
 
 def keyword_filtered_search(
@@ -144,3 +149,19 @@ def keyword_filtered_search(
     held = held.withColumn("scopes", scopes)
     narrowed = replace(selection, conditions=tuple(OneOf(f"{field}s", field) for field in fields))
     return nearest(materialize(asked, "scoped-prompts"), held, narrowed, **options)
+
+
+def _with_scopes(rows: DataFrame, scopes: str) -> DataFrame:
+    if "open_scopes" in rows.columns:
+        scopes = f"flatten(transform({scopes}, s -> if(s = '*', open_scopes, array(s))))"
+    return rows.withColumn("scopes", F.expr(scopes))
+
+
+def _of_patients(scopes: Sequence[str]) -> Column:
+    """Plain lists of names and record numbers, unless some scope is no patient's."""
+    kinds = "name:", "mrn:"
+    names, mrns = ([s.removeprefix(kind) for s in scopes if s.startswith(kind)] for kind in kinds)
+    if len(names) + len(mrns) < len(scopes):
+        return F.lit(True)
+    by_name, by_mrn = map(one_of, PATIENT_COLUMNS, (names, mrns))
+    return by_name | by_mrn

@@ -17,14 +17,15 @@ hits, and the blocks meet in one of two ways:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitlore.functions.vectors import usable_rows
@@ -33,6 +34,7 @@ from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
 from visitlore.operators.ordering import with_rank
 from visitlore.schemas import EMBEDDING_WIDTH
+from visitlore.sources.pruning import MAX_LISTED, one_of
 from visitlore.sources.workspace import materialize
 
 # Rows per side of a tile. Larger tiles shuffle fewer copies; the largest holds 100 MB of vectors.
@@ -49,7 +51,6 @@ _PROMPTS_WORTH_SPREADING = 2_048
 _ROWS_PER_BUCKET = 2_048
 _MAX_BUCKETS = 1 << 20
 _MAX_TASKS = 1 << 17
-_MAX_LISTED_SCOPES = 4_096
 
 
 def nearest(
@@ -62,14 +63,19 @@ def nearest(
     width: int = EMBEDDING_WIDTH,
     encoder: Encoder | None = None,
     tile_side: tuple[int, int] = TILE_SIDE,
+    in_scopes: Callable[[list], Column] | None = None,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """Each prompt's hits: ``prompt_id``, ``record_id``, ``rank``, ``score`` and entry ``columns``.
 
     Ranks run from 1 by descending score, ties by ascending ``record_id``. Without ``ranked``, a
     search that has no ``k`` leaves them out and saves sorting its hits. With an ``encoder``,
     entries need no vectors: each task embeds the ``document`` of those that it has prompts for.
+
+    ``in_scopes`` makes a filter for the entries of a few scopes, in terms that their store can use.
+    ``compared`` counts the pairs that the tasks compare.
     """
-    search = _Search(selection, encoder.width if encoder else width, encoder)
+    search = _Search(selection, encoder.width if encoder else width, encoder, compared)
     needed = ["prompt_id", "embedding"], ["record_id", "document" if encoder else "embedding"]
     for condition in selection.conditions:
         needed = tuple(so_far + more for so_far, more in zip(needed, condition.columns))
@@ -80,10 +86,14 @@ def nearest(
     limit = _PROMPT_BROADCAST_FACTOR * broadcast_limit(prompts.sparkSession)
     prompt_bytes = asked.rows * (4 * search.width + 64) + asked.scope_bytes
     if prompt_bytes <= min(limit, _MAX_PROMPT_BROADCAST):
+        listed = asking.selectExpr("*", "transform(scopes, s -> hash(s)) AS hashes").toArrow()
+        if in_scopes and len(scopes := pc.list_flatten(listed["scopes"]).unique()) <= MAX_LISTED:
+            entries = entries.where(in_scopes(scopes.to_pylist()))
+            offered = _side(entries, needed[1])
         # Documents come spread for rendering, and the entries of one scope are best kept together.
         if asked.rows >= _PROMPTS_WORTH_SPREADING and not (encoder or "scope" in entries.columns):
             offered = spread(offered, "record_id")
-        hits = _scan_with_prompts(asking, offered, search)
+        hits = _scan_with_prompts(listed, offered, search, _hit_schema(asking, offered))
     else:
         hits = _meet_in_tiles(asking, offered, search, asked, tile_side)
 
@@ -108,10 +118,17 @@ def selected(hits: DataFrame, selection: Selection, ranked: bool = True) -> Data
 def with_entry_columns(
     hits: DataFrame, entries: DataFrame, columns: Sequence[str], most_hits: float = math.inf
 ) -> DataFrame:
-    """Hits with these columns of their entries, which are only scanned if the hits must be few."""
+    """Hits with these columns of their entries.
+
+    If the hits must be few, the entries are not shuffled, and if very few, they are looked up.
+    """
     if not columns:
         return hits
     wanted = entries.select("record_id", *columns)
+    if most_hits <= MAX_LISTED:
+        hits = materialize(hits, "hits")
+        ids = hits.select("record_id").toArrow()[0].unique().drop_null()
+        wanted = wanted.where(one_of("record_id", ids.to_pylist()))
     if most_hits * _HIT_BYTES <= broadcast_limit(hits.sparkSession):
         joined = wanted.join(F.broadcast(hits), "record_id")
     else:
@@ -126,6 +143,7 @@ class _Search:
     selection: Selection
     width: int
     encoder: Encoder | None
+    compared: Accumulator | None
 
     def hits(self, prompts: pa.Table, entries: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
         def stored(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -137,7 +155,8 @@ class _Search:
 
         encode = self.encoder.load() if self.encoder else None
         asking = Block(prompts, "prompt_id", stored)
-        return block_hits(asking, entries, embedded if encode else stored, self.selection)
+        vectors = embedded if encode else stored
+        return block_hits(asking, entries, vectors, self.selection, self.compared)
 
 
 class _Size(NamedTuple):
@@ -161,18 +180,19 @@ def _hit_schema(prompts: DataFrame, entries: DataFrame) -> str:
     return f"prompt_id {prompts.dtypes[0][1]}, record_id {entries.dtypes[0][1]}, score double"
 
 
-def _scan_with_prompts(prompts: DataFrame, entries: DataFrame, search: _Search) -> DataFrame:
+def _scan_with_prompts(
+    asking: pa.Table, entries: DataFrame, search: _Search, hit_schema: str
+) -> DataFrame:
     """Entries of scopes that nobody asks for are dropped before they are handed to Python."""
-    asking = prompts.selectExpr("*", "transform(scopes, scope -> hash(scope)) AS hashes").toArrow()
-    shared = prompts.sparkSession.sparkContext.broadcast(asking.drop("hashes"))
-    if 0 < len(hashes := pc.list_flatten(asking["hashes"]).unique()) <= _MAX_LISTED_SCOPES:
+    shared = entries.sparkSession.sparkContext.broadcast(asking.drop("hashes"))
+    if 0 < len(hashes := pc.list_flatten(asking["hashes"]).unique()) <= MAX_LISTED:
         listed = ", ".join(map(str, hashes.to_pylist()))
         entries = entries.where(f"exists(scopes, scope -> hash(scope) IN ({listed}))")
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return search.hits(shared.value, map(pa.table, batches))
 
-    return entries.mapInArrow(search_partition, _hit_schema(prompts, entries))
+    return entries.mapInArrow(search_partition, hit_schema)
 
 
 def _meet_in_tiles(

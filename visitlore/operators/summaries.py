@@ -6,7 +6,7 @@ patient with a third of all visits is thereby reduced to one row per task before
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -118,8 +118,14 @@ def study_summary(tables: Tables) -> DataFrame:
 def visit_summary(tables: Tables) -> DataFrame:
     """Bookings, distinct patients and time span per visit template and study."""
     studies = tables["study"].selectExpr("id AS study", "name AS study_name")
-    per_study = VISITS_BY_TEMPLATE.of(tables).join(studies, "study", "left")
-    booked = tables.get(VISITS_BY_TEMPLATE.name, tables["booked_visit"])
+    group = VISITS_BY_TEMPLATE.group
+    if VISITS_BY_TEMPLATE.name in tables:
+        booked = tables[VISITS_BY_TEMPLATE.name]
+        parts = booked.unionByName(tables[PATIENTS_BY_TEMPLATE.name], allowMissingColumns=True)
+        counted = _added_up(parts, group)
+    else:
+        booked, counted = tables["booked_visit"], _visits_and_patients(tables, *group)
+    per_study = counted.join(studies, "study", "left")
     return _per_parent(tables, "visit_template", per_study, booked).selectExpr(
         "visit_template AS visit_id",
         "name AS visit_name",
@@ -177,6 +183,11 @@ def _visits_and_patients(tables: Tables, *by: Column | str) -> DataFrame:
     return per_patient.groupBy(*by).agg(*_rolled_up(), F.count("subject").alias("subjects"))
 
 
+def _visiting_patients(tables: Tables, *by: Column | str) -> DataFrame:
+    known = _visits_with_subject(tables).where("subject IS NOT NULL")
+    return known.groupBy(*by).agg(F.count_distinct("subject").alias("subjects"))
+
+
 def _resource_bookings(tables: Tables, *by: Column | str) -> DataFrame:
     return _bookings(tables["booked_resource"], *by, minutes=F.sum("duration"))
 
@@ -212,6 +223,13 @@ def _rolled_up() -> list[Column]:
     ]
 
 
+def _added_up(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The measures of each group, from the stored parts of a ``Tally``."""
+    extremes = {"first_start": F.min, "last_end": F.max}
+    measures = parts.drop("bucket", "seq", *group).columns
+    return parts.groupBy(*group).agg(*(extremes.get(n, F.sum)(n).alias(n) for n in measures))
+
+
 def _patients(tables: Tables) -> DataFrame:
     """Record numbers with their patient. Joining these first saves a shuffle of the visits."""
     subjects = tables["subject"].selectExpr(
@@ -259,20 +277,20 @@ class Tally:
         """The measures, from their parts if the tables hold those under this tally's name."""
         if self.name not in tables:
             return self.count(tables, *self.group)
-        parts = tables[self.name].drop("bucket", "seq")
-        extremes = {"first_start": F.min, "last_end": F.max}
-        totals = (extremes.get(n, F.sum)(n).alias(n) for n in parts.columns if n not in self.group)
-        return parts.groupBy(*self.group).agg(*totals)
+        return _added_up(tables[self.name], self.group)
 
 
 VISITS_BY_NUMBER = Tally("visits_by_number", "subject_mrn", {"booked_visit": "id"}, _visits)
 VISITS_BY_STUDY = Tally("visits_by_study", "study", {"booked_visit": "id"}, _visits)
-# Distinct patients add up over parts only if no patient is in two.
 VISITS_BY_TEMPLATE = Tally(
-    "visits_by_template",
+    "visits_by_template", "visit_template", {"booked_visit": "id"}, _visits, detail=("study",)
+)
+# Distinct patients add up over parts only if no patient is in two.
+PATIENTS_BY_TEMPLATE = Tally(
+    "patients_by_template",
     "visit_template",
     {"subject_mrn": "subject"},
-    _visits_and_patients,
+    _visiting_patients,
     detail=("study",),
 )
 ENROLMENTS_BY_STUDY = Tally(
@@ -361,7 +379,7 @@ VISIT = Summary(
     "visit_summary",
     visit_summary,
     sources=("visit_template", "booked_visit", "study", "subject_mrn"),
-    tallies=(VISITS_BY_TEMPLATE,),
+    tallies=(VISITS_BY_TEMPLATE, PATIENTS_BY_TEMPLATE),
     key=("visit_id", "study_id"),
     columns={
         "visit_id": "bigint",

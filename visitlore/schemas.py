@@ -40,6 +40,8 @@ RECORD = {
     "comment": "string",
 }
 RECORD_TIMES = ("scheduled_start_time", "scheduled_end_time")
+# The columns of an entry by which questions name its patient.
+PATIENT_COLUMNS = ("metadata.patient_name", "metadata.patient_mrn")
 
 # The id-and-name tables of the scheduling database. A snapshot stacks them in lookup_name.
 LOOKUP_KINDS = (

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     # Isolated, every stream starts Python workers and a class loader of its own.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A micro-batch runs more plans than the default of 100 keeps compiled for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

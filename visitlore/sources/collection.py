@@ -7,8 +7,8 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from visitlore.operators.encoders import Encoder
-from visitlore.schemas import EMBEDDING_WIDTH, FILES, ddl
-from visitlore.sources.stored import KeyedTable
+from visitlore.schemas import EMBEDDING_WIDTH, FILES, PATIENT_COLUMNS, ddl
+from visitlore.sources.layouts import BucketedTable
 
 # ``image`` is the whole JSON row of an entry that came from a change message, odd fields included.
 COLUMNS = {**FILES["vector_entry"], "image": "string", "seq": "bigint", "deleted": "boolean"}
@@ -20,7 +20,7 @@ class EncoderMismatch(ValueError):
     """A collection holds vectors of another encoder, whose scores would mean nothing."""
 
 
-class VectorCollection(KeyedTable):
+class VectorCollection(BucketedTable):
     """Entries by ``record_id``. Opening a collection creates it, empty, if it is absent.
 
     Its width and metric are stored with it, and opening it with others is an error. Each write
@@ -39,7 +39,7 @@ class VectorCollection(KeyedTable):
         **options,
     ):
         options |= {"schema": ddl(COLUMNS), "note": encoder.name if encoder else ""}
-        super().__init__(spark, f"{folder}/{name}", ["record_id"], **options)
+        super().__init__(spark, f"{folder}/{name}", "record_id", PATIENT_COLUMNS, **options)
         self.width = encoder.width if encoder else width
         self.metric = metric
         wanted = {"width": self.width, "metric": metric}

@@ -8,7 +8,8 @@ a replayed micro-batch does, is skipped. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ _MARKER = "_COMMITTED"
 _PART_NAME = re.compile(r"v(\d+)-from(\d+)-(.+)")
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """One write. It takes the place of all earlier parts from number ``first`` on."""
 
     name: str
@@ -37,7 +38,8 @@ class StoredTable:
 
     ``schema`` is needed only to read a table that was never written. Once there are ``max_parts``
     parts, the small recent ones are folded into one before the next is added. ``note`` is kept
-    with the rows that this object adds, and outlasts their folding.
+    with the rows that this object adds, and outlasts their folding. A filter on sorted rows skips
+    whole pages, so a table that is read in small pieces wants few ``rows_per_page``.
     """
 
     def __init__(
@@ -47,6 +49,7 @@ class StoredTable:
         schema: StructType | str | None = None,
         max_parts: int = 12,
         note: str = "",
+        rows_per_page: int | None = None,
     ):
         self.spark = spark
         self.note = note
@@ -54,6 +57,10 @@ class StoredTable:
         self._schema = schema
         self._max_parts = max_parts
         self._written_here: set[str] = set()
+        self._file_options = dict(PARQUET_OPTIONS)
+        if rows_per_page:
+            self._file_options["parquet.page.row.count.limit"] = rows_per_page
+            self._file_options["parquet.page.size.row.check.min"] = min(100, rows_per_page)
 
     def exists(self) -> bool:
         return bool(self._parts())
@@ -77,6 +84,11 @@ class StoredTable:
     def notes(self) -> set[str]:
         return {self.folder.read_text(f"{part.name}/{_MARKER}") for part in self._parts()}
 
+    def last_note(self) -> str:
+        """The newest note that is not empty, if there is one."""
+        notes = (self.folder.read_text(f"{part.name}/{_MARKER}") for part in self._parts()[::-1])
+        return next(filter(None, notes), "")
+
     def read(self) -> DataFrame:
         return self._combine(self._parts())
 
@@ -84,9 +96,12 @@ class StoredTable:
         """The rows that the latest micro-batch added under its tag."""
         return self._scan([part for part in self._parts() if part.tag == tag])
 
+    def newest_write(self) -> DataFrame:
+        return self._scan(self._parts()[-1:])
+
     def replace(self, rows: DataFrame, tag: str = "whole") -> None:
         self._remove_own_superseded()
-        self._write(rows, tag, self.note, first=0)
+        self._write(rows, tag, is_oldest=True, first=0)
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add rows, unless the table already took a write with this tag."""
@@ -95,7 +110,7 @@ class StoredTable:
             return
         if len(parts) >= self._max_parts:
             self._fold(self._recent(parts))
-        self._write(rows, tag, self.note)
+        self._write(rows, tag, is_oldest=not parts)
 
     def compact(self) -> None:
         """Fold all parts into one, which is the cheapest to read."""
@@ -107,30 +122,33 @@ class StoredTable:
         live = set(self._parts())
         return [f"{self.folder.path}/{part.name}" for part in self._listed() if part not in live]
 
-    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
         return self._scan(parts)
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        return self._scan_paths([part.name for part in parts])
+
+    def _scan_paths(self, names: Sequence[str]) -> DataFrame:
         if self._schema is None:
             newest = f"{self.folder.path}/{self.required()._parts()[-1].name}"
             self._schema = self.spark.read.parquet(newest).schema
-        paths = [f"{self.folder.path}/{part.name}" for part in parts]
+        paths = [f"{self.folder.path}/{name}" for name in names]
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _listed(self) -> list[_Part]:
+    def _listed(self) -> list[Part]:
         matches = filter(None, map(_PART_NAME.fullmatch, self.folder.names()))
-        return [_Part(match[0], int(match[1]), int(match[2]), match[3]) for match in matches]
+        return [Part(match[0], int(match[1]), int(match[2]), match[3]) for match in matches]
 
-    def _parts(self) -> list[_Part]:
+    def _parts(self) -> list[Part]:
         """The parts that make up the table, oldest first."""
-        live: list[_Part] = []
+        live: list[Part] = []
         for part in reversed(self._listed()):
             replaced = live and part.number >= live[-1].first
             if not replaced and self.folder.exists(f"{part.name}/{_MARKER}"):
                 live.append(part)
         return live[::-1]
 
-    def _recent(self, parts: Sequence[_Part]) -> Sequence[_Part]:
+    def _recent(self, parts: Sequence[Part]) -> Sequence[Part]:
         """The newer half of the parts, and the older ones that they have outgrown.
 
         Folding by size rewrites a row a logarithmic number of times over the table's life.
@@ -141,10 +159,11 @@ class StoredTable:
             start -= 1
         return parts[start:]
 
-    def _fold(self, parts: Sequence[_Part]) -> None:
+    def _fold(self, parts: Sequence[Part]) -> None:
         self._remove_own_superseded()
-        folded = self._combine(parts).hint("rebalance")
-        self._write(folded, parts[-1].tag, max(self.notes()), first=parts[0].first)
+        is_oldest = parts[0] == self._parts()[0]
+        with self._new_part(parts[-1].tag, self.last_note(), parts[0].first) as name:
+            self._save(self._combine(parts), name, is_oldest, is_folded=True)
 
     def _remove_own_superseded(self) -> None:
         """Remove what this object wrote and has since replaced, one replacement late.
@@ -155,13 +174,22 @@ class StoredTable:
             self.folder.remove(name)
             self._written_here.remove(name)
 
-    def _write(self, rows: DataFrame, tag: str, note: str, first: int | None = None) -> None:
+    def _write(self, rows: DataFrame, tag: str, is_oldest: bool, first: int | None = None) -> None:
+        with self._new_part(tag, self.note, first) as name:
+            self._save(rows, name, is_oldest, is_folded=False)
+        self._schema = self._schema or rows.schema
+
+    @contextmanager
+    def _new_part(self, tag: str, note: str, first: int | None) -> Iterator[str]:
+        """The name of a sub-folder to write, which counts once the block has ended well."""
         number = 1 + max((part.number for part in self._listed()), default=0)
-        name = f"v{number:010d}-from{number if first is None else first}-{tag}"
-        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.folder.path}/{name}")
+        yield (name := f"v{number:010d}-from{number if first is None else first}-{tag}")
         self.folder.create_text(f"{name}/{_MARKER}", note)
         self._written_here.add(name)
-        self._schema = self._schema or rows.schema
+
+    def _save(self, rows: DataFrame, name: str, is_oldest: bool, is_folded: bool) -> None:
+        rows = rows.hint("rebalance") if is_folded else rows
+        rows.write.options(**self._file_options).parquet(f"{self.folder.path}/{name}")
 
 
 class KeyedTable(StoredTable):
@@ -189,13 +217,19 @@ class KeyedTable(StoredTable):
         """The rows of all parts: each key's current row, and those not yet folded away."""
         return self._scan(self._parts())
 
-    def _combine(self, parts: Sequence[_Part]) -> DataFrame:
+    def _combine(self, parts: Sequence[Part]) -> DataFrame:
         if len(parts) < 2:
             return self._scan(parts)
-        oldest, others = self._scan(parts[:1]), self._scan(parts[1:])
+        oldest, others = self._scan_oldest(parts[0]), self._scan(parts[1:])
         if parts[2:]:
             placed = others.withColumn("_part", F.col("_metadata.file_path"))
             others = latest(placed, self.key, F.desc("_part")).drop("_part")
+        return self._merged(oldest, others)
+
+    def _scan_oldest(self, part: Part) -> DataFrame:
+        return self._scan([part])
+
+    def _merged(self, oldest: DataFrame, others: DataFrame) -> DataFrame:
         return merge_newer(oldest, others, self.key)
 
 

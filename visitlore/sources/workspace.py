@@ -6,10 +6,13 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +83,11 @@ def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(df.observe(written, F.count("*").alias("rows")), label)
     return stored, written.get.get("rows", 0)
+
+
+def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list:
+    """The results of independent steps, whose jobs share the cluster rather than take turns."""
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        started = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in started]
