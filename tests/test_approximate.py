@@ -1,16 +1,39 @@
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from tests.support import entry, frame, plan_of, request, rows_of, run_sql, vector
+from tests.support import (
+    bytes_read,
+    deliver,
+    entry,
+    frame,
+    plan_of,
+    request,
+    rows_of,
+    run_sql,
+    vector,
+)
+from visitlore.functions.vectors import from_matrix, unit_rows
 from visitlore.operators import approximate
 from visitlore.operators.approximate import ApproximateIndex, Probing
 from visitlore.operators.blocks import Selection
+from visitlore.operators.indexes import open_index
+from visitlore.operators.quantised import QuantisedIndex
+from visitlore.operators.retrieval import SERVICE_SELECTION
 from visitlore.operators.similarity import nearest
-from visitlore.plans import answering, search, search_sql
+from visitlore.plans import answering, evaluation, search, search_sql
+from visitlore.plans.inputs import read_entries, read_requests
+from visitlore.sources.stored import StoredTable
 
 TOP_TEN = f"SELECT * FROM ({search_sql.TOP_INNER_PRODUCTS}) WHERE score >= 0.4"
 
+any_shape = pytest.mark.parametrize(
+    "shape", [{}, {"max_cells": 6, "part_size": 8}], ids=["cells", "parts"]
+)
+
 
 def scores(table):
     found = {(hit["prompt_id"], hit["record_id"]): hit["score"] for hit in table.to_pylist()}
@@ -45,14 +68,14 @@ def near():
     chance = np.random.default_rng(0)
     topics = chance.standard_normal((60, 384))
 
-    def made(topic):
-        noisy = topics[topic] + chance.standard_normal(384)
+    def made(topic, noise=1.0):
+        noisy = topics[topic] + noise * chance.standard_normal(384)
         return (noisy / np.linalg.norm(noisy)).tolist()
 
     return made
 
 
-@pytest.mark.parametrize("shape", [{}, {"max_cells": 6, "part_size": 8}], ids=["cells", "parts"])
+@any_shape
 def test_late_entries_unlike_the_early_ones_are_as_findable(spark, tmp_path, near, shape):
     rows = [entry(f"{topic}-{n}", near(topic)) for topic in range(60) for n in range(8)]
     odd = [entry("zero", vector()), entry("short", [1.0]), entry("none", None)]
@@ -73,8 +96,82 @@ def test_late_entries_unlike_the_early_ones_are_as_findable(spark, tmp_path, nea
         wanted = {pair for pair in exact if pair[1] in ids}
         assert len(wanted & found.keys()) >= 0.9 * len(wanted)
 
-    compared = index.search(prompts, Selection(threshold=-2.0), Probing(2, max_waves=1), False)
-    assert compared.count() < 0.1 * 600 * len(rows)
+    narrow = ApproximateIndex(spark, str(tmp_path), probing=Probing(2, threshold_reach=0), **shape)
+    assert narrow.search(prompts, Selection(threshold=0.4), ranked=False).count() > 0
+    assert narrow.compared.value < 0.1 * 600 * len(rows)
+    assert index.compared.value < 0.15 * 600 * len(rows)
+
+
+@any_shape
+@pytest.mark.parametrize("is_quantised", [False, True], ids=["vectors", "codes"])
+def test_a_few_changes_need_no_new_layout(spark, tmp_path, near, shape, is_quantised, monkeypatch):
+    rows = [entry(f"{topic}-{n}", near(topic, 0.5)) for topic in range(40) for n in range(8)]
+    prompts = frame(spark, "query_request", [request(n, "", near(n, 0.5)) for n in (0, 1, 50, 51)])
+
+    def entries():
+        return frame(spark, "vector_entry", list({row["record_id"]: row for row in rows}.values()))
+
+    def opened():
+        kind = partial(QuantisedIndex, source=entries) if is_quantised else ApproximateIndex
+        return kind(spark, str(tmp_path), **shape)
+
+    opened().build(entries())
+    monkeypatch.setattr(ApproximateIndex, "_lay_out", None)
+    late = [entry("0-0", near(50, 0.5)), entry("0-1", None), entry("new", near(51, 0.5))]
+    rows += (late := [*late, entry("alike", near(1, 0.1))])
+    opened().add(frame(spark, "vector_entry", late), "late")
+    exact = scores(nearest(prompts, entries(), SERVICE_SELECTION).toArrow())
+    assert len(exact) == 6 + 9 + 1 + 1
+    assert scores(opened().search(prompts, SERVICE_SELECTION).toArrow()) == pytest.approx(exact)
+
+
+@any_shape
+def test_radii_skip_distant_cells_and_lose_nothing(spark, tmp_path, near, shape):
+    rows = [entry(f"{topic}-{n}", near(topic, 0.2)) for topic in range(12) for n in range(40)]
+    rows.append(entry("long", [5 * number for number in near(20)]))
+    prompts = frame(spark, "query_request", [request(n, "", near(n % 30)) for n in range(90)])
+    entries, selection = frame(spark, "vector_entry", rows), Selection(threshold=0.68)
+    index = ApproximateIndex(spark, str(tmp_path), probing=Probing(exact=True), **shape)
+    index.build(entries)
+    exact = rows_of(nearest(prompts, entries, selection))
+    assert rows_of(index.search(prompts, selection)) == exact != []
+    assert 0 < index.compared.value < 0.2 * 90 * len(rows)
+
+
+def test_every_index_finds_nine_in_ten_hits_in_a_small_share_of_the_pairs(spark, large_dir):
+    cells, postings, codes = sorted(evaluation.index_recall_audit(spark, large_dir).collect())
+    assert cells.recall >= 0.9 and cells.pair_share < 0.05
+    assert codes.recall >= 0.9 and codes.pair_share < 0.1
+    assert postings.recall == 1 and postings.pair_share < 0.25
+
+
+@pytest.mark.parametrize("job", [search.ann_topk, search.quantised_topk])
+def test_hits_do_not_depend_on_the_other_prompts(spark, sample_dir, tmp_path, job):
+    together = job(spark, sample_dir, str(tmp_path)).where("prompt_id % 20 = 0")
+    index = open_index(spark, str(tmp_path), partial(read_entries, spark, sample_dir), None)
+    few = read_requests(spark, sample_dir).where("prompt_id % 20 = 0")
+    assert rows_of(index.search(few, SERVICE_SELECTION)) == rows_of(together) != []
+
+
+def test_codes_are_smaller_and_save_reading_from_a_table_in_order_of_id(spark, tmp_path):
+    chance, n = np.random.default_rng(0), 40_000
+    topics, noise = (chance.standard_normal((size, 384), np.float32) for size in (2, n + 1))
+    vectors = unit_rows(topics[np.arange(n + 1) % 2] + noise)
+    rows = {"record_id": np.arange(n).astype(str), "embedding": from_matrix(vectors[:n])}
+    deliver(tmp_path, "vector_entry", pa.table(rows))
+    folder, by_id = str(tmp_path), StoredTable(spark, f"{tmp_path}/by_id", rows_per_page=64)
+    by_id.replace(read_entries(spark, folder).sort("record_id"))
+    prompts = frame(spark, "query_request", [request(1, "", vectors[n].tolist())])
+    exact, read, sizes = set(np.argsort(vectors[:n] @ vectors[n])[-10:].astype(str)), [], []
+    for index in ApproximateIndex(spark, folder), QuantisedIndex(spark, folder, by_id.read):
+        index.build(by_id.read())
+        with bytes_read(spark) as searching:
+            found = {hit.record_id for hit in index.search(prompts, Selection(10)).collect()}
+        assert len(found & exact) >= 9
+        read.append(searching())
+        sizes.append(index.entries.folder.size(""))
+    print(read, sizes)
+    assert read[1] < 0.7 * read[0] and sizes[1] < 0.1 * sizes[0]
 
 
 def test_rare_hits_are_found_without_comparing_all_pairs(spark, tmp_path, near, monkeypatch):

@@ -1,127 +1,50 @@
 """Reading from an answer's prose which appointments it says there are.
 
-Answers leave out ids, so every mention of a visit template claims one appointment, of the study and
-the status that the same clause states for it, if any. A denied visit is no claim.
+Answers leave out ids, so a claim is a description: a visit template, and whatever the same bullet
+says of its study, status and start. Spark finds the stored names in all lines by equi-joins, and
+``claim_reading`` then puts each line's names together.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from visitlore.functions.text import words
+from visitlore.functions.text import WORD_CHARACTERS, words
 from visitlore.operators import keywords
+from visitlore.operators.claim_reading import FIELDS, MEANINGS, MINUTE, OTHER_THAN, claims_of_line
 from visitlore.sources.workspace import materialize
 
-FIELDS = TEMPLATE, STUDY, STATUS = "visit_template", "study_name", "appointment_status"
-
-# Each status, and the everyday words for it.
-STATUS_WORDS = {
-    "scheduled": ("upcoming",),
-    "rescheduled": ("moved", "postponed"),
-    "checked in": ("arrived",),
-    "checked out": ("finished", "attended"),
-    "cancelled": ("canceled", "called off"),
-    "hold": ("parked",),
-}
-# How an answer speaks of an appointment that has no template.
-UNNAMED_VISITS = ("a visit", "an appointment")
-
-_MEANINGS = {
-    **{(STATUS, word): name for name, others in STATUS_WORDS.items() for word in (name, *others)},
-    **{(TEMPLATE, phrase): "" for phrase in UNNAMED_VISITS},
-}
-_BULLET = r"\A\s*([-*•]|\d+[.)])\s"
-_CLAUSE_END = r"(?<=[.!?])\s+|;"
-_CONNECTIVES = frozenset({"and", "or", "nor", "a", "an", "visit"})
-_DENIAL = re.compile(r"\b(no|not|never|neither|without|\w+n t)(?! particular| show)( \w+){0,4}$")
-_CLAIMS = pa.list_(pa.struct(dict.fromkeys(FIELDS, pa.string())))
-
+# A line that only gives a field continues the one before it.
+_LINE_END = r"(?i)\n(?![ \t]*(?:[-*•][ \t]+)?\**(?:study|status|time|date)\**:)"
 
-class _Mention(NamedTuple):
-    start: int
-    stop: int
-    field: str
-    meaning: str
+_TEXT_FIELDS = dict.fromkeys([*FIELDS, OTHER_THAN], pa.string())
+_CLAIMS = pa.list_(pa.struct(_TEXT_FIELDS | dict.fromkeys([MINUTE, "n"], pa.int64())))
 
 
 def claims(answers: DataFrame, key: str, entries: DataFrame) -> DataFrame:
-    """One row per appointment that an ``answer`` claims: its key, and the ``FIELDS`` as phrases.
+    """What each ``answer`` claims: that there are ``n`` appointments with these ``FIELDS``.
 
-    A field that is not stated is null. A bullet that names no known template claims an appointment
-    whose template is empty.
+    The fields are phrases, and null if not stated. A name that no entry has stays as it is, so that
+    nothing bears it out. The template is empty for a visit that is said to have none. There may
+    also be a status that the appointment is ``other_than``, and the ``minute`` of its start.
     """
-    lines = answers.select(key, F.posexplode(F.split("answer", "\n")).alias("line", "text"))
-    lines = lines.withColumn("clauses", F.split(F.regexp_replace("text", _BULLET, ""), _CLAUSE_END))
-    clauses = lines.select(key, "line", F.posexplode("clauses").alias("clause", "text"))
-
-    everyday = pa.table(list(map(list, zip(*_MEANINGS))), ["field", "phrase"])
+    lines = answers.select(key, F.posexplode(F.split("answer", _LINE_END)).alias("line", "text"))
+    everyday = pa.table(list(map(list, zip(*MEANINGS))), ["field", "phrase"])
     known = keywords.vocabulary(entries, FIELDS).select("field", "phrase")
     known = known.union(answers.sparkSession.createDataFrame(everyday))
-    known = materialize(known.distinct(), "names")
     mentioned = (
-        keywords.mentions(clauses, [key, "line", "clause"], "text", known)
+        keywords.mentions(lines, [key, "line"], "text", materialize(known.distinct(), "names"))
         .groupBy(key, "line")
-        .agg(F.collect_list(F.struct("clause", "start", "length", "field")).alias("mentions"))
+        .agg(F.collect_list(F.struct("start", "length", "field")).alias("mentions"))
     )
 
     @F.arrow_udf(from_arrow_type(_CLAIMS))
     def read(parsed: pa.Array) -> pa.Array:
-        return pa.array([_of_line(**line) for line in parsed.to_pylist()], _CLAIMS)
+        return pa.array([claims_of_line(**line) for line in parsed.to_pylist()], _CLAIMS)
 
-    line = F.struct(
-        F.transform("clauses", lambda clause: words(clause)).alias("clauses"),
-        "mentions",
-        F.col("text").rlike(_BULLET).alias("is_bullet"),
-    )
+    gaps = F.split(F.lower("text"), f"[{WORD_CHARACTERS}]+")
+    line = F.struct("text", words("text").alias("words"), gaps.alias("gaps"), "mentions")
     return lines.join(mentioned, [key, "line"], "left").select(key, F.inline(read(line)))
-
-
-def _of_line(clauses: list[list[str]], mentions: list[dict] | None, is_bullet: bool) -> list[dict]:
-    named: list[list[_Mention]] = [[] for _ in clauses]
-    for each in sorted(mentions or (), key=lambda m: (m["start"], -m["length"], m["field"])):
-        clause, start, length, field = each.values()
-        # A name within a longer one is no mention.
-        if not named[clause] or start >= named[clause][-1].stop:
-            phrase = " ".join(clauses[clause][start : start + length])
-            meaning = _MEANINGS.get((field, phrase), phrase)
-            named[clause].append(_Mention(start, start + length, field, meaning))
-
-    has_template = any(mention.field == TEMPLATE for some in named for mention in some)
-    if is_bullet and not has_template and not _is_denial(clauses[0][:3]):
-        named[0].insert(0, _Mention(0, 0, TEMPLATE, ""))
-    return [claim for said, some in zip(clauses, named) for claim in _of_clause(said, some)]
-
-
-def _of_clause(said: Sequence[str], mentions: Sequence[_Mention]) -> Iterator[dict]:
-    """Templates that are listed together share their study, status and denial.
-
-    A name belongs to the templates before it, unless they have one already, or there are none.
-    """
-    groups: list[tuple[list[str], dict, bool]] = []
-    waiting, previous = {}, _Mention(0, 0, "", "")
-    for mention in mentions:
-        between = said[previous.stop : mention.start]
-        if mention.field != TEMPLATE:
-            is_free = groups and not waiting and mention.field not in groups[-1][1]
-            (groups[-1][1] if is_free else waiting).setdefault(mention.field, mention.meaning)
-        elif previous.field == TEMPLATE and not previous.meaning and "and" not in between:
-            groups[-1][0][-1] = mention.meaning
-        elif previous.field == TEMPLATE and _CONNECTIVES.issuperset(between):
-            groups[-1][0].append(mention.meaning)
-        else:
-            groups.append(([mention.meaning], waiting, _is_denial(between)))
-            waiting = {}
-        previous = mention
-    for templates, stated, is_denied in groups:
-        yield from ({TEMPLATE: template, **stated} for template in templates if not is_denied)
-
-
-def _is_denial(before: Sequence[str]) -> bool:
-    return bool(_DENIAL.search(" ".join(before[-6:])))

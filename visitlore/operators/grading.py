@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import with_column_once
 from visitlore.functions.text import strip
-from visitlore.operators import claims, keywords
+from visitlore.operators import claims, keywords, matching
 from visitlore.operators.balance import join_each, join_multiplied
+from visitlore.operators.claim_reading import FIELDS, MINUTE
 from visitlore.sources.workspace import materialize
 
 # The grades, best first: name, the column that counts it, and its weight in a score.
@@ -24,6 +25,7 @@ GRADES = (
     ("Incorrect", "n_incorrect", 0.0),
 )
 SETUPS = ("l2_top5", "ip_050", "filtered_040")
+SYSTEM = ("dimension", "system_name")
 
 _CONDITIONS = ("patient_id", "appointment_status", "study_name")
 
@@ -56,11 +58,16 @@ def scores(graded: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def by_system(replies: DataFrame) -> DataFrame:
+    """Each graded reply under the ``SYSTEM`` of its language model, and that of its set-up."""
+    kept = ["prompt_id", "grade", "weight"]
+    systems = graded_replies(replies).selectExpr(*kept, "model_name AS model", "setup")
+    return systems.unpivot(kept, ["model", "setup"], *SYSTEM).where("system_name IS NOT NULL")
+
+
 def system_scores(replies: DataFrame) -> DataFrame:
     """``scores`` for every language model and for every retrieval set-up."""
-    systems = graded_replies(replies).selectExpr("grade", "model_name AS model", "setup")
-    stacked = systems.unpivot("grade", ["model", "setup"], "dimension", "system_name")
-    return scores(stacked.where("system_name IS NOT NULL"), "dimension", "system_name")
+    return scores(by_system(replies), *SYSTEM)
 
 
 def grade_counts(replies: DataFrame, setups: Sequence[str] = SETUPS) -> DataFrame:
@@ -166,6 +173,23 @@ def grade_retrieval(questions: DataFrame, hits: DataFrame) -> DataFrame:
     )
 
 
+def graded_hit_lists(prompts: DataFrame, questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Each prompt's few hits as lists, with ``n_both`` and ``grade`` if it is a question."""
+    best_first = F.sort_array(F.collect_list(F.struct("rank", "record_id", "score"))).alias("hits")
+    return (
+        prompts.select("prompt_id")
+        .join(hits.groupBy("prompt_id").agg(best_first), "prompt_id", "left")
+        .join(grade_retrieval(questions, hits), "prompt_id", "left")
+        .selectExpr(
+            "prompt_id",
+            "coalesce(hits.record_id, array()) AS source_ids",
+            "coalesce(transform(hits.score, score -> round(score, 6)), array()) AS scores",
+            "n_both",
+            "grade",
+        )
+    )
+
+
 def retrieval_scores(questions: DataFrame, hits: DataFrame) -> DataFrame:
     """One row of ``scores`` for the grades of ``grade_retrieval``."""
     return scores(grade_retrieval(questions, hits))
@@ -199,53 +223,20 @@ def grade_answers(answers: DataFrame, key: str, entries: DataFrame) -> DataFrame
     """Stored answers, which have their question's ``wanted``, graded by their ``claims``.
 
     ``n_true`` counts the true appointments, ``n_claimed`` the claims, and ``n_both`` those that a
-    true appointment bears out in all they state. An appointment bears out one claim only, the most
-    specific ones first. A null or blank answer is incorrect.
+    true appointment bears out in all they state. An appointment bears out one claim only, and they
+    are paired so as to bear out as many as possible. A null or blank answer is incorrect.
     """
-    template, study, status = claims.FIELDS
-    named = {f: F.coalesce(keywords.phrase(f"metadata.{f}"), F.lit("")) for f in claims.FIELDS}
-    kind = F.struct(*(f"metadata.{field}" for field in (*_CONDITIONS, template)))
-    kinds = entries.select(kind.alias("metadata"))
-    facts = _conditions_met(kinds.groupBy("metadata").count()).withColumn(template, named[template])
-    for field in (study, status):
-        facts = facts.withColumn(field, F.explode(F.array(named[field], F.lit(None))))
-    claim = F.struct("wanted", *claims.FIELDS).alias("claim")
-    facts = materialize(facts.groupBy(claim).agg(F.sum("count").alias("fitting")), "facts")
-    totals = (
-        facts.where(f"claim.{study} IS NULL AND claim.{status} IS NULL")
-        .groupBy("claim.wanted")
-        .agg(F.sum("fitting").alias("n_true"))
-    )
-
-    # Every template that is claimed gets a row that states nothing else, to hold its total.
-    bare = f"struct(NULL AS {study}, NULL AS {status}, 0 AS n)"
-    counted = (
-        claims.claims(answers, key, entries)
-        .selectExpr(key, template, f"inline(array(struct({study}, {status}, 1 AS n), {bare}))")
-        .groupBy(key, *claims.FIELDS)
-        .agg(F.sum("n").alias("claimed"))
-        .join(answers.select(key, "wanted"), key)
-    )
-    checked = join_multiplied(counted.select("*", claim), facts, "claim", "left")
-    checked = checked.fillna(0, "fitting")
-    is_full, is_bare = F.isnotnull(study) & F.isnotnull(status), F.isnull(study) & F.isnull(status)
-    taken = F.sum(F.when(is_full, F.least("claimed", "fitting")).otherwise(0))
-    left = F.col("fitting") - (
-        F.when(is_full, 0)
-        .when(F.isnull(status), taken.over(Window.partitionBy(key, template, study)))
-        .otherwise(taken.over(Window.partitionBy(key, template, status)))
-    )
-    matched = (
-        checked.repartition(key, template)
-        .withColumn("matched", F.least("claimed", left))
-        .groupBy(key, template)
-        .agg(
-            F.sum("claimed").alias("claimed"),
-            F.least(F.sum("matched"), F.max(F.when(is_bare, F.col("fitting")))).alias("matched"),
-        )
-        .groupBy(key)
-        .agg(F.sum("claimed").alias("n_claimed"), F.sum("matched").alias("n_both"))
+    asked = {"wanted": materialize(answers.select("wanted").distinct(), "conditions")}
+    meeting = _conditions_met(entries.select("record_id", "metadata"))
+    true = join_each(meeting, "record_id", asked, "left_semi").select(
+        "wanted",
+        *(F.coalesce(keywords.phrase(f"metadata.{f}"), F.lit("")).alias(f) for f in FIELDS),
+        F.floor(F.col("metadata.scheduled_start_time") / 60_000).alias(MINUTE),
     )
+    true = materialize(true, "true-appointments")
+    totals = true.groupBy("wanted").agg(F.count("*").alias("n_true"))
+    claimed = claims.claims(answers, key, entries).join(answers.select(key, "wanted"), key)
+    matched = matching.matched_counts(claimed, key, true)
     grade = F.when(strip("answer") != "", F.expr(_SET_GRADE.format(found="n_claimed")))
     counts = ["n_true", "n_claimed", "n_both"]
     return (

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.operators import answers, grading, metrics, retrieval
+from visitlore.operators import answers, grading, indexes, intervals, metrics, retrieval
+from visitlore.operators.approximate import ApproximateIndex
 from visitlore.operators.balance import join_multiplied
 from visitlore.operators.blocks import L2, Selection
+from visitlore.operators.encoders import embed
+from visitlore.operators.pairs import DEFAULT_SEED
+from visitlore.operators.postings import PostingIndex
+from visitlore.operators.quantised import QuantisedIndex
 from visitlore.operators.similarity import nearest
-from visitlore.plans.inputs import read_entries, read_questions, read_requests
+from visitlore.plans.inputs import read_entries, read_prompts, read_questions, read_requests
 from visitlore.plans.search import L2_NEIGHBOURS, UNFILTERED_THRESHOLD
 from visitlore.sources.stored import save
 from visitlore.sources.tables import read_table
-from visitlore.sources.workspace import materialize, new_folder
+from visitlore.sources.workspace import materialize, new_folder, side_by_side
 
 
 def cosine_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +79,21 @@ def evaluation_report(
     return save(report, f"{output_dir or new_folder(spark, 'report')}/evaluation_report")
 
 
+def score_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    confidence: float = intervals.CONFIDENCE,
+) -> DataFrame:
+    """Put a confidence interval on the ``score_ratio`` of every language model and set-up.
+
+    A small run can lead by luck. The interval shows how far its ratio would move had other prompts
+    been graded. It is a single point if all of a run's prompts score alike.
+    """
+    graded = grading.by_system(read_table(spark, data_dir, "model_reply"))
+    return intervals.score_intervals(graded, grading.SYSTEM, seed, confidence)
+
+
 def grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the hand-graded answers with one column per retrieval set-up.
 
@@ -119,6 +139,30 @@ def retrieval_setup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, scores).drop("n_graded")
 
 
+def index_recall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each kind of search index against the exact search, for all requests.
+
+    ``recall`` is the share of the exact hits that it finds, and ``pair_share`` the share of all
+    pairs of a request and a record that it looks at. The dense indexes retrieve as the service
+    does from the stored vectors. The posting lists give the best ten by hashed words, for the
+    questions that name no patient. The audit compares all pairs, so run it on a trial collection.
+    """
+    folder, stored = new_folder(spark, "audit"), partial(read_entries, spark, data_dir)
+    unfiltered = read_prompts(spark, data_dir).where("size(names) + size(mrns) = 0")
+    hashed = (
+        unfiltered.withColumn("embedding", embed("prompt")),
+        stored().withColumn("embedding", embed("document")),
+        Selection(retrieval.CONTEXT_SIZE),
+    )
+    dense = read_requests(spark, data_dir), stored(), retrieval.SERVICE_SELECTION
+    trials = [
+        partial(indexes.audit, ApproximateIndex(spark, folder), *dense),
+        partial(indexes.audit, QuantisedIndex(spark, folder, stored), *dense),
+        partial(indexes.audit, PostingIndex(spark, folder), *hashed),
+    ]
+    return reduce(DataFrame.union, side_by_side(spark, trials))
+
+
 def answer_fault_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each hand-graded answer whether the search or the language model is to blame.
 
@@ -144,8 +188,8 @@ def answer_text_grading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each recorded model reply to an annotated question by the appointments it describes.
 
     ``n_true``, ``n_claimed`` and ``n_both`` count the true appointments, the described ones, and
-    those described with the right template, study and status. It is a check of names, not of
-    meaning, for when there are too many answers to read. A failed call is incorrect.
+    those described with the right template, study, status and start. It is a check of names, not
+    of meaning, for when there are too many answers to read. A failed call is incorrect.
     """
     assembled = answers.assemble_replies(read_table(spark, data_dir, "model_reply", spread=True))
     given = assembled.selectExpr("reply_id", "prompt_id", "if(failed, NULL, answer) AS answer")

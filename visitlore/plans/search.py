@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlore.operators import history, keywords, records, retrieval
-from visitlore.operators.approximate import ApproximateIndex
+from visitlore.operators import (
+    grading,
+    history,
+    keywords,
+    questions,
+    records,
+    retrieval,
+    spelling,
+    wording,
+)
+from visitlore.operators.approximate import ApproximateIndex, Probing
 from visitlore.operators.blocks import L2, Selection
 from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.entries import with_summary_document
+from visitlore.operators.quantised import QuantisedIndex
 from visitlore.operators.retrieval import CONTEXT_SIZE, SCORE_THRESHOLD, SERVICE_SELECTION
 from visitlore.operators.similarity import nearest
 from visitlore.plans.inputs import (
@@ -19,7 +31,9 @@ from visitlore.plans.inputs import (
     read_prompts,
     read_requests,
 )
+from visitlore.sources.stored import StoredTable, save
 from visitlore.sources.streams import replay_stream
+from visitlore.sources.tables import read_scheduling
 from visitlore.sources.workspace import materialize, new_folder
 from visitlore.streaming.runner import drain
 
@@ -69,6 +83,41 @@ def keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.keyword_matches(prompts, read_entries(spark, data_dir))
 
 
+def misspelt_keyword_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the study and visit template names that each prompt mentions, even if misspelt.
+
+    A name of 6 characters may be one edit away, and one of 12 two. So "Day 1 Scan" also finds
+    "Day 2 Scan", but only the nearest name for some words ``is_closest``, and fit to filter by.
+    """
+    prompts = retrieval.with_prompt(read_requests(spark, data_dir))
+    return spelling.misspelt_matches(prompts, read_entries(spark, data_dir))
+
+
+def question_conditions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    wording_dir: str | None = None,
+) -> DataFrame:
+    """Store the patients, studies and status that each question asks for, and count their visits.
+
+    The count comes from the scheduling tables, so it is not limited to ten hits. The wording of
+    statuses is learned from the annotated requests, none of which is judged by its own annotation.
+    ``wording_dir``, the output of an earlier run, applies what that learned to new questions.
+    """
+    output_dir = output_dir or new_folder(spark, "questions")
+    prompts = read_prompts(spark, data_dir)
+    cues = StoredTable(spark, f"{wording_dir or output_dir}/status_cues", wording.CUE_SCHEMA)
+    if not wording_dir:
+        labelled = grading.annotated(prompts)
+        labelled = labelled.withColumn("status", F.col("wanted.appointment_status"))
+        cues.replace(wording.learn_cues(labelled))
+    held_out = F.lit(wording.NOTHING_HELD_OUT) if wording_dir else wording.fold()
+    statuses = wording.asked_statuses(prompts, cues.required().read(), held_out)
+    tables = read_scheduling(spark, data_dir, questions.SOURCES)
+    return save(questions.conditions(prompts, statuses, tables), f"{output_dir}/conditions")
+
+
 def topk_inner_product(spark: SparkSession, data_dir: str, k: int = CONTEXT_SIZE) -> DataFrame:
     """Find each request's exact nearest records by inner product, in the whole collection.
 
@@ -197,12 +246,36 @@ def service_history_replay(
 def ann_topk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build an approximate index, and find in it each request's ten best records from 0.4 up.
 
-    Scores are exact. Only the probed cells are read, in waves until more bring few new hits.
+    Scores are exact. Only the cells that promise to beat a request's first hits are read.
     """
     index = _built_index(spark, data_dir, output_dir)
     return index.search(read_requests(spark, data_dir), SERVICE_SELECTION)
 
 
+def quantised_topk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Search as ``ann_topk`` does, in an index a tenth the size of the vectors.
+
+    The index holds codes that shortlist records, and only those are read from the collection.
+    """
+    index = _built_quantised_index(spark, data_dir, output_dir)
+    return index.search(read_requests(spark, data_dir), SERVICE_SELECTION)
+
+
+def bounded_threshold_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    threshold: float = UNFILTERED_THRESHOLD,
+) -> DataFrame:
+    """Find exactly the hits of ``threshold_search``, in one pass over an index.
+
+    A cell is skipped only if its stored radius proves it out of reach. That saves work where
+    records lie in tight clusters or the threshold is high, and next to none otherwise.
+    """
+    index = _built_index(spark, data_dir, output_dir, Probing(exact=True))
+    return index.search(read_requests(spark, data_dir), Selection(threshold=threshold))
+
+
 def ann_threshold_search(
     spark: SparkSession,
     data_dir: str,
@@ -225,7 +298,7 @@ def ann_filtered_search(
     Questions about patients get their exact hits, and the others go through an approximate index.
     """
     prompts, entries = read_prompts(spark, data_dir), read_entries(spark, data_dir)
-    index = _built_index(spark, data_dir, output_dir)
+    index = _built_quantised_index(spark, data_dir, output_dir)
     return retrieval.filtered_search(prompts, entries, index=index, columns=["document"])
 
 
@@ -248,8 +321,18 @@ def stream_ann_index(
     return index.search(read_requests(spark, data_dir), SERVICE_SELECTION).drop("rank")
 
 
-def _built_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> ApproximateIndex:
-    output_dir = output_dir or new_folder(spark, "approximate")
-    index = ApproximateIndex(spark, output_dir)
+def _built_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None, probing: Probing = Probing()
+) -> ApproximateIndex:
+    index = ApproximateIndex(spark, output_dir or new_folder(spark, "approximate"), probing=probing)
     index.build(read_entries(spark, data_dir))
     return index
+
+
+def _built_quantised_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> QuantisedIndex:
+    entries = partial(read_entries, spark, data_dir)
+    index = QuantisedIndex(spark, output_dir or new_folder(spark, "quantised"), entries)
+    index.build(entries())
+    return index

@@ -2,6 +2,7 @@
 
 from visitlore.plans.indexing_sql import REQUESTS
 from visitlore.plans.shared_sql import usable, words
+from visitlore.plans.summaries_sql import APPOINTMENTS
 
 _TOKEN = "[A-Za-z0-9+/]{20,}=="
 _NAME = rf"{_TOKEN}[\s\pZ\x{{0B}}\x{{85}}]{_TOKEN}"
@@ -95,3 +96,42 @@ _KEYWORD_CANDIDATES = f"""(
 KEYWORD_FILTERED_HITS = f"""
 SELECT * FROM {_ranked(_KEYWORD_CANDIDATES)} WHERE rank <= 10 AND score >= 0.4
 """
+
+# The status is learned, so it comes from a table asked_status of prompt_id and appointment_status.
+QUESTION_CONDITIONS = f"""
+WITH named AS (
+    SELECT prompt_id, id FROM (SELECT prompt_id, unnest(names) AS said FROM ({IDENTIFIERS}))
+    JOIN subject ON said = first_name || ' ' || last_name
+    UNION
+    SELECT prompt_id, subject FROM (SELECT prompt_id, unnest(mrns) AS mrn FROM ({IDENTIFIERS}))
+    JOIN subject_mrn USING (mrn) WHERE subject IN (SELECT id FROM subject)
+), mentioned AS (
+    SELECT prompt_id, id
+    FROM (SELECT prompt_id, array_to_string({words("prompt")}, ' ') AS said FROM {REQUESTS}),
+         (SELECT id, array_to_string({words("name")}, ' ') AS phrase FROM study)
+    WHERE phrase != '' AND contains(' ' || said || ' ', ' ' || phrase || ' ')
+), asked AS (
+    SELECT prompt_id, len(names) + len(mrns) = 0 AS names_nobody,
+        coalesce((SELECT list(id ORDER BY id) FROM named WHERE prompt_id = own.prompt_id), [])
+            AS patient_ids,
+        coalesce((SELECT list(id ORDER BY id) FROM mentioned WHERE prompt_id = own.prompt_id), [])
+            AS study_ids,
+        (SELECT appointment_status FROM asked_status WHERE prompt_id = own.prompt_id) AS status
+    FROM ({IDENTIFIERS}) AS own
+), visits AS (
+    SELECT patient_id, study, shown.appointment_status
+    FROM ({APPOINTMENTS}) AS shown JOIN booked_visit ON appointment_id = id
+), candidates AS (
+    SELECT prompt_id, visits.* FROM named JOIN visits ON id = patient_id
+    UNION ALL
+    SELECT prompt_id, visits.* FROM asked, visits WHERE names_nobody
+), counted AS (
+    SELECT prompt_id, count(*) AS n FROM candidates JOIN asked USING (prompt_id)
+    WHERE (len(study_ids) = 0 OR list_contains(study_ids, study))
+      AND (status IS NULL OR status = appointment_status)
+    GROUP BY prompt_id
+)
+SELECT prompt_id, patient_ids, study_ids, status AS appointment_status,
+       coalesce(n, 0) AS n_appointments
+FROM asked LEFT JOIN counted USING (prompt_id)
+"""

@@ -7,8 +7,18 @@ import logging
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.operators import entries, grading, metrics, pairs, prose, retrieval, tuning
-from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder
+from visitlore.operators import (
+    entries,
+    grading,
+    metrics,
+    pairs,
+    prose,
+    retrieval,
+    term_weights,
+    tuning,
+)
+from visitlore.operators.blocks import Selection
+from visitlore.operators.encoders import DEFAULT_ENCODER, Encoder, embed
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.operators.models import (
     LinearAdapter,
@@ -21,7 +31,13 @@ from visitlore.operators.onnx_encoder import MODEL_FILE, OnnxEncoder
 from visitlore.operators.pairs import DEFAULT_SEED, PAIR_COLUMNS, QUICK_RUN_ROWS
 from visitlore.operators.summaries import APPOINTMENT, tables_for_visits, with_lookups
 from visitlore.plans import indexing, summaries
-from visitlore.plans.inputs import read_appointments, read_entries, read_questions, read_requests
+from visitlore.plans.inputs import (
+    read_appointments,
+    read_entries,
+    read_prompts,
+    read_questions,
+    read_requests,
+)
 from visitlore.schemas import ddl
 from visitlore.sources.collection import VectorCollection
 from visitlore.sources.files import Folder
@@ -321,6 +337,37 @@ def retune_and_reindex(
     return frozen.unionByName(graded("tuned", prompts.withColumn("embedding", adapted), reindexed))
 
 
+def term_weighted_reindex(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Weigh words by their rarity, re-embed both sides, and grade retrieval before and after.
+
+    Documents share most of their wording, which drowns out what a question is about. There is a
+    row for each request under the ``plain`` hashing encoder and the ``weighted`` one, with its ten
+    best records and, if it is annotated, their grade. The weights and the collection are stored.
+    """
+    output_dir = output_dir or new_folder(spark, "weighting")
+    exported = read_table(spark, data_dir, "vector_entry", spread=True).drop("embedding")
+    save(term_weights.learn_weights(exported), weights_dir := f"{output_dir}/term_weights")
+    encoder = term_weights.TermWeightedEncoder.load(spark, weights_dir)
+    collection = VectorCollection(spark, f"{output_dir}/reindexed", encoder)
+    reembedded = encoder.with_embedding(exported, "record_id", "document")
+    collection.replace(entries.from_export(reembedded))
+    prompts = read_prompts(spark, data_dir).select("prompt_id", "prompt", "names", "mrns")
+    questions = read_questions(spark, data_dir)
+
+    def graded(name: str, asking: DataFrame, offered: DataFrame, **options) -> DataFrame:
+        asking, best = materialize(asking, "prompts"), Selection(retrieval.CONTEXT_SIZE)
+        hits = retrieval.filtered_search(asking, offered, best, columns=["metadata"], **options)
+        listed = grading.graded_hit_lists(asking, questions, materialize(hits, "hits"))
+        return listed.select("prompt_id", F.lit(name).alias("encoder"), *listed.columns[1:])
+
+    plain = prompts.withColumn("embedding", embed("prompt"))
+    weighted = encoder.with_embedding(prompts, "prompt_id", "prompt")
+    before = graded("plain", plain, exported, encoder=DEFAULT_ENCODER)
+    return before.union(graded("weighted", weighted, collection.searchable()))
+
+
 def _reindexed(spark: SparkSession, data_dir: str, embedding: Column, output_dir: str) -> DataFrame:
     """The exported entries with new vectors, as stored in a collection of their own."""
     exported = read_entries(spark, data_dir).withColumn("embedding", embedding)
