@@ -42,7 +42,7 @@ def merge_newer(
     against = partial(_against, key=key, in_buckets=in_buckets)
     is_newer = "seq IS NOT NULL AND (other_seq IS NULL OR seq > other_seq)"
     kept = against(base, changes, "left_anti", "seq IS NULL OR seq <= other_seq")
-    ahead = against(base.select(*key, "seq"), changes, "left_semi", is_newer)
+    ahead = against(base.select(sorted({*key, "seq"})), changes, "left_semi", is_newer)
     return kept.unionByName(_against(changes, ahead, "left_anti", key=key))
 
 
@@ -56,7 +56,7 @@ def _against(
     in_buckets: bool = False,
 ) -> DataFrame:
     """Semi- or anti-join on a key in which nulls match nulls. Buckets serve only plain equality."""
-    compared, equals = [*key, "seq"] if condition else key, "=" if in_buckets else "<=>"
+    compared, equals = sorted({*key, "seq"}) if condition else key, "=" if in_buckets else "<=>"
     renamed = others.selectExpr(*(f"{name} AS other_{name}" for name in compared))
     tests = [f"{name} {equals} other_{name}" for name in key] + [f"({condition or 'true'})"]
     renamed = renamed.hint("shuffle_hash") if in_buckets else renamed
