@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlore.operators.balance import input_bytes, join_each
+from visitlore.operators.balance import fits_broadcast, input_bytes, join_each
 from visitlore.operators.merge import latest, merge_newer
 from visitlore.sources.files import Folder
 from visitlore.sources.pruning import Ids, in_ranges, named, push_long_lists
@@ -145,8 +145,14 @@ class SortedTable(KeyedTable):
         return self.newest(self.versions(wanted))
 
     def _save(self, rows: DataFrame, name: str, is_oldest: bool, is_folded: bool) -> None:
-        sort = rows.sort if is_oldest or is_folded else rows.sortWithinPartitions
-        super()._save(sort(*self._order), name, is_oldest, is_folded=False)
+        """A small table needs no sampled ranges: each of its sections fits one task."""
+        is_whole = is_oldest or is_folded
+        if is_whole and not fits_broadcast(rows):
+            in_order = rows.sort(*self._order)
+        else:
+            dealt = rows.repartition(F.expr(self._section)) if is_whole else rows
+            in_order = dealt.sortWithinPartitions(*self._order)
+        super()._save(in_order, name, is_oldest, is_folded=False)
         written = self.spark.read.schema(rows.schema).parquet(f"{self.folder.path}/{name}")
         if len(written.inputFiles()) > _FEW_FILES:
             number = F.col(self._sorted_by)
