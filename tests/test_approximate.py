@@ -170,7 +170,6 @@ def test_codes_are_smaller_and_save_reading_from_a_table_in_order_of_id(spark, t
         assert len(found & exact) >= 9
         read.append(searching())
         sizes.append(index.entries.folder.size(""))
-    print(read, sizes)
     assert read[1] < 0.7 * read[0] and sizes[1] < 0.1 * sizes[0]
 
 

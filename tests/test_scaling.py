@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, plan_of, rows_of
-from visitlore.operators import balance, keywords, ordering
+from visitlore.operators import balance, keywords, ordering, similarity
 from visitlore.plans import (
     answering,
     answering_sql,
@@ -93,7 +93,8 @@ def test_no_job_pairs_all_rows_or_calls_python_row_by_row(spark, tiny_dir, job):
 
 
 def test_hits_are_trimmed_before_they_are_shuffled(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(balance, "materialize", lambda df, label: df)
+    for module in balance, similarity:
+        monkeypatch.setattr(module, "materialize", lambda df, label: df)
     plan = plan_of(search.filtered_search(spark, tiny_dir))
     assert re.search(r"dense_rank\(.*\), 10, Partial", plan)
 
