@@ -65,3 +65,17 @@ def test_the_first_document_follows_the_last(spark, in_order):
     found = with_next_text(spark.createDataFrame(in_order[::-1], DOCS)).collect()
     following = [*in_order[1:], *in_order[:1]]
     assert Counter(map(tuple, found)) == Counter((*a, b[1]) for a, b in zip(in_order, following))
+
+
+def test_rows_of_one_id_are_spread_over_tasks(spark, no_broadcasts, request):
+    in_order = [(n, f"unique {n}") for n in range(1_000, 0, -1)]
+    in_order += [(0, "a first"), *[(0, "repeated")] * 4_000, (0, "the last"), (-1, "between")]
+    in_order += [(None, f"nameless {n:04d}") for n in range(4_000)]
+    spark.conf.set(coalescing := "spark.sql.adaptive.coalescePartitions.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset(coalescing))
+
+    linked = with_next_text(spark.createDataFrame(in_order[::-1], DOCS))
+    found = linked.selectExpr("*", "spark_partition_id() AS task").collect()
+    expected = ((*a, b[1]) for a, b in zip(in_order, [*in_order[1:], *in_order[:1]]))
+    assert Counter(row[:3] for row in found) == Counter(expected)
+    assert max(Counter(row.task for row in found).values()) < 2_000

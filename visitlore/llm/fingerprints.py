@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from visitlore.functions.binding import let
 from visitlore.llm.arrays import flat_bytes, map_texts
-from visitlore.llm.frames import or_empty, shuffle_tasks
+from visitlore.llm.frames import or_empty, shuffle_tasks, stage_last
+from visitlore.operators.ordering import with_rank
 
 _LENGTH_BITS = 16
 _LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 _GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 _MAX_ID_RANGES = 1 << 16
+_TEXTS_PER_TASK = 1_024
 
 
 def fingerprint(text: Column | str, average_bytes: int = 64) -> Column:
@@ -58,14 +60,39 @@ def with_next_text(docs: DataFrame, id_column: str = "doc_id", text: str = "text
 
     The first document follows the last. Null texts are empty, null ids come last, and rows of one
     id follow each other by text. The ids are cut into ranges at their quantiles, and the document
-    at each cut is lent to the range before it, so the texts are shuffled once and evenly.
+    at each cut is lent to the range before it, so the texts are shuffled once and evenly. An id
+    that fills more than a range is ordered in slices, and only its first and last row join one.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), or_empty(text).alias("text"))
     docs = docs.withColumn("order", F.coalesce("doc_id", F.lit(-(2**63))))
     n = min(_MAX_ID_RANGES, 8 * shuffle_tasks(docs))
     quantiles = F.percentile_approx("order", F.lit(np.arange(1, n) / n), 4 * n)
     cuts, largest = docs.agg(quantiles, F.max("order")).first()
-    tops = np.unique(np.array([*cuts, largest] if cuts else [0], np.int64))
+    tops, n_cuts = np.unique(np.int64([*cuts, largest] if cuts else [0]), return_counts=True)
+    if not (crowded := tops[n_cuts > 1].tolist()):
+        return _linked_in_ranges(docs.withColumn("next_text", F.lit(None).cast("string")), tops)
+
+    is_crowded = F.col("order").isin(crowded)
+    crowds = stage_last(docs.sparkSession, lambda: _linked_by_id(docs.where(is_crowded)), "crowds")
+    ends = crowds.where("rank = 1 OR next_text IS NULL")
+    others = docs.where(~is_crowded).unionByName(ends, allowMissingColumns=True)
+    linked = crowds.where("next_text IS NOT NULL").select("doc_id", "text", "next_text")
+    return _linked_in_ranges(others, tops).union(linked)
+
+
+def _linked_by_id(docs: DataFrame) -> DataFrame:
+    """Rows with their ``rank`` among those of their id, and all but its last with ``next_text``.
+
+    Repeated rows are numbered, so that even they can be cut into slices.
+    """
+    numbered = docs.withColumn("copy", F.monotonically_increasing_id())
+    ranked = with_rank(numbered, "order", ["text", "copy"], _TEXTS_PER_TASK).drop("copy")
+    following = ranked.select("order", F.expr("rank - 1 AS rank"), F.expr("text AS next_text"))
+    return ranked.join(following, ["order", "rank"], "left")
+
+
+def _linked_in_ranges(docs: DataFrame, tops: np.ndarray) -> DataFrame:
+    """The rows that lack a ``next_text``, with it. ``tops`` holds each range's highest id."""
 
     def ranges(top: Column) -> Column:
         def bisect(low: Column, step: Column) -> Column:
@@ -78,11 +105,12 @@ def with_next_text(docs: DataFrame, id_column: str = "doc_id", text: str = "text
         steps = F.lit([1 << bit for bit in reversed(range(len(tops).bit_length()))])
         return let(F.aggregate(steps, F.lit(0), bisect), own_and_lent)
 
-    in_range = Window.partitionBy("range").orderBy("lent", F.desc("order"), "text")
+    in_range = Window.partitionBy("range").orderBy("lent", F.desc("order"), "text", "is_open")
     return (
         docs.select("*", F.posexplode(let(F.lit(tops), ranges)).alias("lent", "range"))
+        .withColumn("is_open", F.isnull("next_text"))
         .withColumn("next_text", F.lead("text").over(in_range))
-        .where("lent = 0")
+        .where("lent = 0 AND is_open")
         .select("doc_id", "text", "next_text")
     )
 
