@@ -111,6 +111,48 @@ def test_odd_markup_has_a_defined_text(weights, markup, text):
     assert weights.extract(markup) == text
 
 
+def lines_of_inset(weights, inset):
+    """What is extracted of some markup between two paragraphs of an article."""
+    page = f"<main><h1>{TITLE}</h1><p>{LINES[0]}</p>{inset}<p>{LINES[2]}</p></main>"
+    title, first, *between, last = weights.extract(page).split("\n")
+    assert (title, first, last) == (TITLE, LINES[0], LINES[2])
+    return between
+
+
+@pytest.mark.parametrize(
+    "inset",
+    [
+        '<span class="ad">Buy now</span> <ins class="adsbygoogle">Buy more</ins>',
+        '<a class="share-button" href="/share">Tell a friend</a>',
+        f"<cookie-banner><p>{NOTICE}</cookie-banner><amp-ad>Buy now</amp-ad>",
+        '<div aria-label="Advertisement">Buy now</div>',
+        f"<section><h2>3 Comments</h2><div>{COMMENT}</div></section>",
+        '<div id="related-posts"><h3>Related posts</h3>Another story</div>',
+    ],
+    ids=lambda inset: inset[:24],
+)
+def test_furniture_within_the_article_goes(weights, inset):
+    assert lines_of_inset(weights, inset) == []
+
+
+@pytest.mark.parametrize(
+    ("inset", "lines"),
+    [
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+        ('<section id="side-effects"><h2>Side effects</h2>Few</section>', ["Side effects", "Few"]),
+        ('<section aria-label="Social history">Long</section>', ["Long"]),
+        ('<p>See <a class="related" href="/">this</a> too</p>', ["See this too"]),
+        ('<pre><span class="comment"># set up</span></pre>', ["# set up"]),
+        ('<p class="notice">Unclosed<div>Kept</div><h2>Next</h2>', ["Kept", "Next"]),
+        ('<table><tr><td class="ad">Unclosed<td>Kept</table>', ["Kept"]),
+        ('<span class="share">Unclosed<p>Kept</p>', ["Kept"]),
+    ],
+    ids=lambda value: str(value)[:24],
+)
+def test_text_that_only_resembles_or_follows_furniture_stays(weights, inset, lines):
+    assert lines_of_inset(weights, inset) == lines
+
+
 @pytest.mark.parametrize("piece", ["<div>a ", "<a b='", "<!--", "</x>", "<script ", "<", "&#1"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.perf_counter()

@@ -26,6 +26,14 @@ _BLOCKS = _BOXES | frozenset(
 )
 _INLINE = frozenset("a b br code em i img small span strong sub sup time u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that need no end tag, with the start tags that end them.
+_ENDED_BY = {
+    "p": _BLOCKS,
+    "li": {"li"},
+    "tr": {"tr"},
+    **dict.fromkeys(["dt", "dd"], {"dt", "dd"}),
+    **dict.fromkeys(["td", "th"], {"td", "th", "tr"}),
+}
 # Elements whose content a reader never sees as text. That of the first kind is not even markup.
 _RAW = "script|style|title|textarea|iframe|noscript|noembed|noframes"
 _UNSEEN = frozenset("audio button canvas datalist object select svg template video".split())
@@ -33,11 +41,18 @@ _UNSEEN = frozenset("audio button canvas datalist object select svg template vid
 # What marks the furniture around an article: tags, and words of a class, an id or a role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus"
-    " foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo recommended related replies reply respond share sharing side sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb"
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " dialog discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation"
+    " newsletter notice pager pagination popup promo recommended related replies reply respond"
+    " share sharing side sidebar signup skip social sponsor sponsored subscribe toolbar topbar"
+    " widget".split()
+)
+# Words that make a heading one of furniture, and those that give it no subject of its own.
+_FURNITURE_TITLES = frozenset("advertisement comments newsletter related replies reply".split())
+_FILLER_WORDS = frozenset(
+    "a all and articles content for leave links more news our posts reader readers stories the this"
+    " to us user".split()
 )
 # Words that mark the article's own container.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
@@ -57,9 +72,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 _MENU_LINKS = 3
+_HEADING_WORDS = 30
 # A comment starts with a line of at most so many words, which names its author.
 _SIGNATURE_WORDS = 8
 _HEADINGS = frozenset({"h1", "h2", "h3"})
+_SUBHEADINGS = frozenset({"h2", "h3", "h4", "h5", "h6"})
 # Scripts that put no spaces between words count one for so many characters.
 _LONGEST_WORD = 12
 
@@ -69,6 +86,7 @@ class _Element:
     """It spans the blocks from ``start`` to before ``stop``.
 
     ``rank`` says how surely it is the article: 3 for that tag, 2 for ``main``, 1 by its names.
+    ``anchor`` holds the words of its id, if that may be a heading's and alone makes it furniture.
     """
 
     name: str
@@ -79,6 +97,7 @@ class _Element:
     is_furniture: bool = False
     is_header: bool = False
     is_unseen: bool = False
+    anchor: frozenset[str] | None = None
 
     def holds(self, other: _Element) -> bool:
         return self.start <= other.start and other.stop <= self.stop
@@ -113,6 +132,7 @@ def read_page(html: str) -> Page:
     """The page's non-empty blocks in order, with references decoded and white space collapsed."""
     blocks, elements = _scan(html)
     _mark_menus(blocks)
+    _heed_headings(blocks, elements)
     container = _container(blocks, elements)
     furniture = (each for each in elements if _is_furniture(each, container))
     for place in _covered(furniture):
@@ -128,17 +148,22 @@ def _scan(html: str) -> tuple[list[Block], list[_Element]]:
     """The blocks, and the block elements that hold any, in the order of their start tags."""
     blocks, elements, stack, n_open = [], [], [], Counter()
     block, pieces, linked, n_unseen, at = Block(), [], [], 0, 0
+    # Inline furniture, such as a sharing link, goes only if its block has no words of its own.
+    inline_furniture, has_own_words = None, False
 
     def take(text: str) -> None:
+        nonlocal has_own_words
         if text and not n_unseen:
             pieces.append(text := _decoded(text))
             if n_open["a"]:
                 linked.append(text)
+            if not inline_furniture or n_open["pre"] or n_open["code"] or n_open["h1"]:
+                has_own_words |= not text.isspace()
 
     def end_block() -> None:
-        nonlocal block
+        nonlocal block, inline_furniture, has_own_words
         if words := "".join(pieces).split():
-            block.text = " ".join(words)
+            block.text, block.is_furniture = " ".join(words), not has_own_words
             block.words = max(len(words), len(block.text) // _LONGEST_WORD)
             if linked:
                 block.is_links = _letters("".join(linked)) >= 0.8 * _letters(block.text)
@@ -149,13 +174,16 @@ def _scan(html: str) -> tuple[list[Block], list[_Element]]:
             block.within, block.links = [], 0
         pieces.clear()
         linked.clear()
+        inline_furniture, has_own_words = None, False
 
     def close(name: str) -> None:
-        nonlocal n_unseen
+        nonlocal n_unseen, inline_furniture
         while stack:
             closed = stack.pop()
             closed.stop, n_unseen = len(blocks), n_unseen - closed.is_unseen
             n_open[closed.name] -= 1
+            if closed is inline_furniture:
+                inline_furniture = None
             if closed.name == name:
                 break
 
@@ -164,6 +192,9 @@ def _scan(html: str) -> tuple[list[Block], list[_Element]]:
         at = markup.end()
         if not (name := (markup["name"] or "").lower()):
             continue
+        # A custom element says what it is by its own name, as in <cookie-banner>.
+        if "-" in name and not _words(name).isdisjoint(_FURNITURE_WORDS):
+            name = "aside"
         if is_block := name in _BLOCKS:
             end_block()
             block.before.append(markup["closing"] + (BOX if name in _BOXES else name))
@@ -175,8 +206,10 @@ def _scan(html: str) -> tuple[list[Block], list[_Element]]:
             if n_open[name]:
                 close(name)
         elif name not in _VOID and (is_block or not markup["attributes"].endswith("/")):
-            if n_open[name] and (name == "a" or name in ("p", "li") and stack[-1].name == name):
+            if name == "a" and n_open[name]:
                 close(name)
+            while stack and name in _ENDED_BY.get(stack[-1].name, ()):
+                close(stack[-1].name)
             role = _role(name, markup["attributes"])
             stack.append(_Element(name, stack[-1] if stack else None, len(blocks), 0, *role))
             n_open[name] += 1
@@ -184,6 +217,8 @@ def _scan(html: str) -> tuple[list[Block], list[_Element]]:
             block.links += name == "a"
             if is_block:
                 elements.append(stack[-1])
+            elif stack[-1].is_furniture:
+                inline_furniture = inline_furniture or stack[-1]
     take(html[at:])
     end_block()
     close("")
@@ -191,21 +226,50 @@ def _scan(html: str) -> tuple[list[Block], list[_Element]]:
 
 
 @lru_cache(maxsize=1_024)
-def _role(name: str, attributes: str) -> tuple[int, bool, bool, bool]:
+def _role(name: str, attributes: str) -> tuple:
     """What a start tag says of its element: the fields of ``_Element`` from ``rank`` on."""
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
-    words = set(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+    of_kind = _words(" ".join(values.get(key, "") for key in ("class", "role", "itemprop")))
+    of_id, of_label = _words(values.get("id", "")), _words(values.get("aria-label", ""))
+    if not _has_subject(of_label):
+        of_kind |= of_label & _FURNITURE_WORDS
+    words = of_kind | of_id
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    is_furniture = name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)
+    is_by_kind = name in _FURNITURE_TAGS or not of_kind.isdisjoint(_FURNITURE_WORDS)
+    is_furniture = is_by_kind or not of_id.isdisjoint(_FURNITURE_WORDS)
     if name in ("html", "body"):
         return 0, False, False, False
     if name not in _BLOCKS:
-        return 0, False, False, is_hidden or name in _UNSEEN
+        return 0, is_furniture, False, is_hidden or name in _UNSEEN
     rank = max({"article": 3, "main": 2}.get(each, 0) for each in (name, values.get("role")))
     if not rank and name in _BOXES and not is_furniture:
         rank = int(not words.isdisjoint(_CONTENT_WORDS))
-    return rank, is_furniture, name == "header" or "header" in words, is_hidden
+    anchor = of_id if is_furniture and not is_by_kind and _has_subject(of_id) else None
+    return rank, is_furniture, name == "header" or "header" in words, is_hidden, anchor
+
+
+def _words(names: str) -> frozenset[str]:
+    return frozenset(re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+
+
+def _has_subject(words: frozenset[str]) -> bool:
+    return bool(words - _FURNITURE_WORDS - _FILLER_WORDS)
+
+
+def _heed_headings(blocks: list[Block], elements: list[_Element]) -> None:
+    """A heading can overrule the names of the section that it opens.
+
+    "3 Comments" makes it furniture. "Side effects" keeps it, if its id merely spells that heading.
+    """
+    for heading in elements:
+        if heading.name not in _SUBHEADINGS or blocks[heading.start].words > _HEADING_WORDS:
+            continue
+        section, words = heading.parent, _words(blocks[heading.start].text)
+        opens = section and section.start == heading.start and section.name in ("div", "section")
+        for each in (heading, section) if opens else (heading,):
+            each.is_furniture &= each.anchor != words
+        if opens and not section.rank and words & _FURNITURE_TITLES and not _has_subject(words):
+            section.is_furniture = True
 
 
 def _container(blocks: list[Block], elements: list[_Element]) -> _Element | None:
