@@ -34,7 +34,7 @@ from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
 from visitlore.operators.ordering import with_rank
 from visitlore.schemas import EMBEDDING_WIDTH
-from visitlore.sources.pruning import MAX_LISTED, one_of
+from visitlore.sources.pruning import MAX_LISTED, with_keys
 from visitlore.sources.workspace import materialize
 
 # Rows per side of a tile. Larger tiles shuffle fewer copies; the largest holds 100 MB of vectors.
@@ -124,11 +124,10 @@ def with_entry_columns(
     """
     if not columns:
         return hits
-    wanted = entries.select("record_id", *columns)
     if most_hits <= MAX_LISTED:
         hits = materialize(hits, "hits")
-        ids = hits.select("record_id").toArrow()[0].unique().drop_null()
-        wanted = wanted.where(one_of("record_id", ids.to_pylist()))
+        entries = with_keys(entries, hits.select("record_id"))
+    wanted = entries.select("record_id", *columns)
     if most_hits * _HIT_BYTES <= broadcast_limit(hits.sparkSession):
         joined = wanted.join(F.broadcast(hits), "record_id")
     else:

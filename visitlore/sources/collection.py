@@ -57,10 +57,11 @@ class VectorCollection(BucketedTable):
         return super().current()
 
     def searchable(self) -> DataFrame:
-        """``current``, for a search. Vectors of a named encoder need prompts embedded by it."""
+        """The live ``locatable`` rows. Vectors of a named encoder need prompts embedded by it."""
         if not self.note and (named := self.notes() - {""}):
             raise EncoderMismatch(f"{self.folder.path} can only be searched with {named}")
-        return self.current()
+        self._check_encoder()
+        return self.locatable().where("NOT deleted").drop("deleted")
 
     def _check_encoder(self) -> None:
         if self.note and (others := self.notes() - {"", self.note}):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from visitlore.operators.balance import fits_broadcast, input_bytes, join_each
 from visitlore.operators.merge import latest, merge_newer
 from visitlore.sources.files import Folder
-from visitlore.sources.pruning import Ids, in_ranges, named, push_long_lists
+from visitlore.sources.pruning import PLACE, Ids, in_ranges, named, place_of, push_long_lists
 from visitlore.sources.stored import KeyedTable, Part
 
 _BUCKETS, _ZONES = "_BUCKETS", "_ZONES"
@@ -35,7 +35,8 @@ class BucketedTable(KeyedTable):
 
     Reading sends the later writes to those buckets, so the bulk of the table is neither shuffled
     nor sorted however many they are. The key and the ``filtered`` columns get Bloom filters, with
-    which a lookup skips the row groups that lack its values.
+    which a lookup skips the row groups that lack its values. Buckets are in order of the key's
+    hash, so a lookup in the ``locatable`` rows reads one of their pages for each key.
     """
 
     def __init__(
@@ -47,6 +48,12 @@ class BucketedTable(KeyedTable):
         for column in (key, *filtered):
             self._file_options[f"parquet.bloom.filter.expected.ndv#{column}"] = 50_000
             self._file_options[f"parquet.enable.dictionary#{column}"] = "false"
+        self._file_options[f"parquet.enable.dictionary#{PLACE}"] = "false"
+
+    def locatable(self) -> DataFrame:
+        """``read``, with the column by which ``pruning.with_keys`` finds the page of a key."""
+        schema = f"{self.history().schema.toDDL()}, {PLACE} bigint"
+        return BucketedTable(self.spark, self.folder.path, *self.key, schema=schema).read()
 
     def replace_with(self, rows: DataFrame, completed: Callable[[DataFrame], DataFrame]) -> None:
         """``replace`` by rows that are ``completed`` in their buckets, so that less is shuffled."""
@@ -63,9 +70,10 @@ class BucketedTable(KeyedTable):
         self, rows: DataFrame, name: str, completed: Callable[[DataFrame], DataFrame]
     ) -> None:
         n = _number_of_buckets(rows)
-        writer = completed(rows.repartition(n, *self.key)).write.options(**self._file_options)
+        placed = completed(rows.repartition(n, *self.key)).withColumn(PLACE, place_of(*self.key))
+        writer = placed.write.options(**self._file_options)
         with _passing_table(rows.sparkSession) as table:
-            in_buckets = writer.bucketBy(n, *self.key).sortBy(*self.key)
+            in_buckets = writer.bucketBy(n, *self.key).sortBy(PLACE)
             in_buckets.saveAsTable(table, "parquet", path=self._address(name))
         self.folder.create_text(f"{name}/{_BUCKETS}", str(n))
 
@@ -174,12 +182,14 @@ class SortedTable(KeyedTable):
 
 
 def _number_of_buckets(rows: DataFrame) -> int:
+    """A power of two, so that the buckets' places do not overlap."""
     spark, size = rows.sparkSession, input_bytes(rows)
     by_size = math.ceil(size / _INPUT_BYTES_PER_BUCKET)
     if size >= _UNKNOWN_SIZE:
         by_size = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(most, max(by_size, spark.sparkContext.defaultParallelism))
+    wanted = max(by_size, spark.sparkContext.defaultParallelism)
+    return 1 << min(most.bit_length() - 1, (wanted - 1).bit_length())
 
 
 def _overlaps(ranges: np.ndarray, lowest: int | None, highest: int | None) -> bool:

@@ -24,6 +24,9 @@ _LONGEST_PUSHED_LIST = "spark.sql.parquet.pushdown.inFilterThreshold"
 # A set of ids is described to the driver by at most 2 ** 16 ranges.
 _COVER_BITS = 16
 
+# The column in which a table may hold the ``place_of`` its key. It is null where none is stored.
+PLACE = "_place"
+
 
 def push_long_lists(spark: SparkSession) -> None:
     """Have Parquet test each value of ``one_of``, rather than a long list's extremes."""
@@ -49,6 +52,27 @@ def in_ranges(column: str, ranges: np.ndarray) -> Column:
     return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for low, high in merged))
 
 
+def place_of(key: str) -> Column:
+    """The hash by which Spark deals a key to a bucket, with its bits in reverse order.
+
+    Among a power of two of buckets, each then holds one range of places. Sorted by place, a key can
+    lie in just one page of one file, whereas sorted by key it could lie in a page of every bucket.
+    """
+    bits = f"lpad(bin(pmod(hash({key}), {2**32})), 32, '0')"
+    return F.expr(f"bigint(conv(reverse({bits}), 2, 10))")
+
+
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that hold one of at most ``MAX_LISTED`` keys, in the one column that those have."""
+    [key] = keys.columns
+    typed = keys.dropna().select(F.col(key).cast(rows.schema[key].dataType))
+    sought = typed.select(key, place_of(key)).toArrow()
+    values, places = (column.unique().to_pylist() for column in sought.columns)
+    if PLACE in rows.columns:
+        rows = rows.where(one_of(PLACE, places) | F.isnull(PLACE))
+    return rows.where(one_of(key, values))
+
+
 @dataclass(frozen=True)
 class Ids:
     """A stored column ``id`` of distinct numbers, and ascending ``ranges`` that cover them all.
