@@ -17,15 +17,17 @@ from tests.support import (
     vector,
 )
 from visitlore.functions.vectors import from_matrix, unit_rows
-from visitlore.operators import approximate
+from visitlore.operators import approximate, quantised
 from visitlore.operators.approximate import ApproximateIndex, Probing
 from visitlore.operators.blocks import Selection
+from visitlore.operators.entries import from_export
 from visitlore.operators.indexes import open_index
 from visitlore.operators.quantised import QuantisedIndex
 from visitlore.operators.retrieval import SERVICE_SELECTION
 from visitlore.operators.similarity import nearest
 from visitlore.plans import answering, evaluation, search, search_sql
 from visitlore.plans.inputs import read_entries, read_requests
+from visitlore.sources.collection import VectorCollection
 from visitlore.sources.stored import StoredTable
 
 TOP_TEN = f"SELECT * FROM ({search_sql.TOP_INNER_PRODUCTS}) WHERE score >= 0.4"
@@ -138,6 +140,45 @@ def test_radii_skip_distant_cells_and_lose_nothing(spark, tmp_path, near, shape)
     assert 0 < index.compared.value < 0.2 * 90 * len(rows)
 
 
+@pytest.mark.parametrize(
+    ("selection", "shape"),
+    [(Selection(threshold=0.3), {"max_cells": 6, "part_size": 64}), (Selection(5), {})],
+    ids=["threshold", "best"],
+)
+def test_errors_of_codes_rule_out_most_pairs_and_lose_nothing(
+    spark, tmp_path, near, monkeypatch, selection, shape
+):
+    rows = [entry(f"{topic}-{n}", near(topic, 1.5)) for topic in range(60) for n in range(12)]
+    rows += [entry("long", [5 * number for number in near(20)]), entry("zero", vector())]
+    rows += [entry("none", None), entry("late", [-3 * number for number in near(7)])]
+    asked = [request(n, "", near(n, 1.5)) for n in range(60)]
+    asked += [request(60, "", [-2 * number for number in near(7)]), request(61, "", None)]
+    prompts, entries = frame(spark, "query_request", asked), frame(spark, "vector_entry", rows)
+
+    monkeypatch.setattr(quantised, "_IDS_PER_LIST", 4)
+    options = {"shortlist_factor": 1, "margin": 0, "probing": Probing(exact=True), **shape}
+    index = QuantisedIndex(spark, str(tmp_path), lambda: entries, **options)
+    index.build(frame(spark, "vector_entry", rows[:-1]))
+    index.add(frame(spark, "vector_entry", rows[-1:]), "late")
+    exact = rows_of(nearest(prompts, entries, selection))
+    assert rows_of(index.search(prompts, selection)) == exact != []
+    assert len(exact) <= index.n_rescored < 0.2 * len(asked) * len(rows)
+
+
+def test_codes_lose_few_hits_of_long_vectors(spark, tmp_path, near):
+    def long(topic):
+        return [30 * number for number in near(topic)]
+
+    entries = frame(spark, "vector_entry", [entry(str(n), long(n % 20)) for n in range(800)])
+    prompts = frame(spark, "query_request", [request(n, "", long(n)) for n in range(20)])
+    index = QuantisedIndex(spark, str(tmp_path), lambda: entries)
+    index.build(entries)
+    selection = Selection(threshold=0.55 * 30 * 30)
+    exact = scores(nearest(prompts, entries, selection).toArrow())
+    found = scores(index.search(prompts, selection).toArrow())
+    assert found.items() <= exact.items() and len(found) >= 0.98 * len(exact) > 0
+
+
 def test_every_index_finds_nine_in_ten_hits_in_a_small_share_of_the_pairs(spark, large_dir):
     cells, postings, codes = sorted(evaluation.index_recall_audit(spark, large_dir).collect())
     assert cells.recall >= 0.9 and cells.pair_share < 0.05
@@ -153,23 +194,36 @@ def test_hits_do_not_depend_on_the_other_prompts(spark, sample_dir, tmp_path, jo
     assert rows_of(index.search(few, SERVICE_SELECTION)) == rows_of(together) != []
 
 
-def test_codes_are_smaller_and_save_reading_from_a_table_in_order_of_id(spark, tmp_path):
+def in_order_of_id(exported, folder):
+    table = StoredTable(exported.sparkSession, f"{folder}/by_id", rows_per_page=64)
+    table.replace(exported.sort("record_id"))
+    return table.read
+
+
+def in_a_collection(exported, folder):
+    collection = VectorCollection(exported.sparkSession, folder)
+    collection.replace(from_export(exported))
+    return collection.searchable
+
+
+@pytest.mark.parametrize("stored", [in_order_of_id, in_a_collection])
+def test_codes_are_smaller_and_save_reading(spark, tmp_path, stored, record_property):
     chance, n = np.random.default_rng(0), 40_000
     topics, noise = (chance.standard_normal((size, 384), np.float32) for size in (2, n + 1))
     vectors = unit_rows(topics[np.arange(n + 1) % 2] + noise)
     rows = {"record_id": np.arange(n).astype(str), "embedding": from_matrix(vectors[:n])}
     deliver(tmp_path, "vector_entry", pa.table(rows))
-    folder, by_id = str(tmp_path), StoredTable(spark, f"{tmp_path}/by_id", rows_per_page=64)
-    by_id.replace(read_entries(spark, folder).sort("record_id"))
+    source = stored(read_entries(spark, folder := str(tmp_path)), folder)
     prompts = frame(spark, "query_request", [request(1, "", vectors[n].tolist())])
     exact, read, sizes = set(np.argsort(vectors[:n] @ vectors[n])[-10:].astype(str)), [], []
-    for index in ApproximateIndex(spark, folder), QuantisedIndex(spark, folder, by_id.read):
-        index.build(by_id.read())
+    for index in ApproximateIndex(spark, folder), QuantisedIndex(spark, folder, source):
+        index.build(source())
         with bytes_read(spark) as searching:
             found = {hit.record_id for hit in index.search(prompts, Selection(10)).collect()}
         assert len(found & exact) >= 9
         read.append(searching())
         sizes.append(index.entries.folder.size(""))
+    record_property("bytes_read", read)
     assert read[1] < 0.7 * read[0] and sizes[1] < 0.1 * sizes[0]
 
 

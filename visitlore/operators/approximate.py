@@ -141,9 +141,7 @@ class ApproximateIndex(SearchIndex):
         self, prompts: DataFrame, selection: Selection, useful: float, state: State
     ) -> DataFrame:
         layout, k = self._layout(state), selection.k
-        lowest = _NO_FLOOR if selection.threshold is None else selection.threshold - _ROUNDING
-        floor, nothing = F.lit(max(lowest, _NO_FLOOR)), F.array().cast("array<long>")
-        asking = prompts.withColumns({"floor": floor, "probed": nothing})
+        asking = with_floor(prompts, selection.threshold)
         n_first, has_strays = self.probing.first_parts, bool(state.n_strays)
         if not k:
             n_first, reach = n_first * (not self.probing.exact), self.probing.threshold_reach
@@ -155,10 +153,7 @@ class ApproximateIndex(SearchIndex):
         n_first, reach = max(n_first, math.ceil(4 * k / part_size)), self.probing.reach
         first = self._probes(asking, layout, reach, n_first, False, has_strays)
         found = materialize(self._probe(first, selection, state), "first-hits")
-        # An entry that only ties with the k-th best is not worth a probe.
-        raised = F.greatest(F.col("kth_best") + _ROUNDING, F.lit(useful))
-        floor = F.greatest("floor", F.when(F.isnotnull("kth_best"), raised))
-        asking = with_kth_best(first, found, k).withColumn("floor", floor)
+        asking = with_raised_floor(first, found, k, useful)
         others = self._probes(asking.withColumn("probed", F.col("scopes")), layout, reach, 0, True)
         return found.union(self._probe(others, selection, state))
 
@@ -193,10 +188,10 @@ class ApproximateIndex(SearchIndex):
         self, probes: DataFrame, parts: DataFrame, hope: Column, n_best: int, by_floor: bool
     ) -> DataFrame:
         """A bound less the floor is itself an inner product, of vectors with two more numbers."""
-        extended = _extended(self.width, F.col("deviation"), -F.col("floor") * int(by_floor))
+        extended = extended_by(self.width, F.col("deviation"), -F.col("floor") * int(by_floor))
         offered = parts.select(
             F.col("part").alias("record_id"),
-            _extended(self.width, hope, F.lit(1.0)),
+            extended_by(self.width, hope, F.lit(1.0)),
             F.col("cell").cast("long").alias("scope"),
         )
         search = partial(nearest, probes.select("prompt_id", extended, "scopes"), offered)
@@ -256,6 +251,19 @@ class ApproximateIndex(SearchIndex):
         return StoredTable(self.spark, f"{self.path}/parts-{state.layout}", schema)
 
 
+def with_floor(prompts: DataFrame, threshold: float | None) -> DataFrame:
+    """Prompts with the ``floor`` that a bound must reach, and with nothing ``probed`` yet."""
+    lowest = _NO_FLOOR if threshold is None else max(threshold - _ROUNDING, _NO_FLOOR)
+    return prompts.withColumns({"floor": F.lit(lowest), "probed": F.array().cast("array<long>")})
+
+
+def with_raised_floor(asking: DataFrame, found: DataFrame, k: int, useful: float) -> DataFrame:
+    """A prompt that has ``found`` k entries must beat the last. A tie is not worth a probe."""
+    raised = F.greatest(F.col("kth_best") + _ROUNDING, F.lit(useful))
+    floor = F.greatest("floor", F.when(F.isnotnull("kth_best"), raised))
+    return with_kth_best(asking, found, k).withColumn("floor", floor)
+
+
 def _extents(rows: DataFrame) -> DataFrame:
     spread, radius = F.expr("sqrt(avg(distance * distance))"), F.max("distance")
     live = rows.where("NOT deleted")
@@ -319,7 +327,7 @@ def _with_hopeful_cells(
     return asking.mapInArrow(probe, f"{kept}, {added}")
 
 
-def _extended(width: int, first: Column, second: Column) -> Column:
+def extended_by(width: int, first: Column, second: Column) -> Column:
     """The packed ``embedding`` with two more numbers."""
 
     @F.arrow_udf("binary")

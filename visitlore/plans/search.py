@@ -267,12 +267,13 @@ def bounded_threshold_search(
     output_dir: str | None = None,
     threshold: float = UNFILTERED_THRESHOLD,
 ) -> DataFrame:
-    """Find exactly the hits of ``threshold_search``, in one pass over an index.
+    """Find exactly the hits of ``threshold_search``, in one pass over an index of compact codes.
 
-    A cell is skipped only if its stored radius proves it out of reach. That saves work where
-    records lie in tight clusters or the threshold is high, and next to none otherwise.
+    A cell or a record is passed over only if its stored radius proves it out of reach. Whole cells
+    are where records lie in tight clusters. Elsewhere the codes are compared, and only the few
+    records that those leave a chance are scored from their vectors.
     """
-    index = _built_index(spark, data_dir, output_dir, Probing(exact=True))
+    index = _built_quantised_index(spark, data_dir, output_dir, Probing(exact=True))
     return index.search(read_requests(spark, data_dir), Selection(threshold=threshold))
 
 
@@ -321,18 +322,17 @@ def stream_ann_index(
     return index.search(read_requests(spark, data_dir), SERVICE_SELECTION).drop("rank")
 
 
-def _built_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None, probing: Probing = Probing()
-) -> ApproximateIndex:
-    index = ApproximateIndex(spark, output_dir or new_folder(spark, "approximate"), probing=probing)
+def _built_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> ApproximateIndex:
+    index = ApproximateIndex(spark, output_dir or new_folder(spark, "approximate"))
     index.build(read_entries(spark, data_dir))
     return index
 
 
 def _built_quantised_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None
+    spark: SparkSession, data_dir: str, output_dir: str | None, probing: Probing = Probing()
 ) -> QuantisedIndex:
     entries = partial(read_entries, spark, data_dir)
-    index = QuantisedIndex(spark, output_dir or new_folder(spark, "quantised"), entries)
+    folder = output_dir or new_folder(spark, "quantised")
+    index = QuantisedIndex(spark, folder, entries, probing=probing)
     index.build(entries())
     return index
