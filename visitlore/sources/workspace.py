@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
@@ -91,3 +91,11 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> lis
         inheriting = (inheritable_thread_target(spark)(step) for step in steps)
         started = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in started]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], Any]) -> Iterator[Future]:
+    """Run a step beside the block, whose end waits for it and raises its error, if it had one."""
+    with ThreadPoolExecutor(1) as pool:
+        yield (started := pool.submit(copy_context().run, inheritable_thread_target(spark)(step)))
+    started.result()

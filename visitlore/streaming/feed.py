@@ -29,10 +29,10 @@ class ChangeFeed(SummaryUpkeep):
         super().__init__(spark, summary, snapshot, folder, **options)
         self._spark, self._path = spark, table_path(folder, "change_message")
 
-    def prepare(self) -> None:
+    def _store_summary(self) -> None:
         if not self.table.exists():
             self._publish(self._spark.read.schema(ddl(FILES["change_message"])).parquet())
-        super().prepare()
+        super()._store_summary()
 
     def _write(self, events: DataFrame, messages: DataFrame, tag: str) -> None:
         causes = changes.on_topics(messages, *self.log.topics)
