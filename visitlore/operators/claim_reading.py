@@ -30,8 +30,15 @@ MEANINGS = {
 }
 _UNKNOWN = "?"
 
-_NUMBERS = "one two three four five six seven eight nine ten eleven twelve".split()
-_COUNTS = {word: n for n, word in enumerate(_NUMBERS, 1)} | {"both": 2, "twice": 2}
+_ONES = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
+    " sixteen seventeen eighteen nineteen".split()
+)
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+_COUNTS = {
+    **dict(zip(_ONES + _TENS, [*range(20), *range(20, 100, 10)])),
+    **{"both": 2, "couple": 2, "pair": 2, "twice": 2, "thrice": 3},
+}
 _SMALL_WORDS = (
     "a|an|the|this|that|their|his|her|any|no|same|other|clinical|research|in|for|under|of|on|at|and"
     "|or|then|now|is|was|i|it|they|visits?|appointments?|study|status"
@@ -39,7 +46,7 @@ _SMALL_WORDS = (
 _CAPITALISED = rf"\b(?!(?i:{_SMALL_WORDS})\b)[A-Z]\w*"
 _STUDY_NOUNS = "study|substudy|trial|cohort|registry|pilot|extension|crossover|project|protocol"
 _VISITS = "visits|appointments|bookings|slots"
-_NUMBER = rf"(\d{{1,3}}|{'|'.join(_COUNTS)})"
+_NUMBER = rf"(\d{{1,3}}|(?:{'|'.join(_TENS)})[\s-](?:{'|'.join(_ONES[1:10])})|{'|'.join(_COUNTS)})"
 _QUOTED = r"""['"“‘](?P<name>.+?)['"”’](?!\w)"""
 _TIME_FORMATS = {
     r"\d\d\.\d\d\.\d{4} \d\d:\d\d": "%d.%m.%Y %H:%M",
@@ -88,19 +95,33 @@ _UNKNOWN_NAMES = {
 }
 _TIMES = {_pattern(rf"\b{shape}"): spelling for shape, spelling in _TIME_FORMATS.items()}
 
-_NOT = r"(?:\b(?:not|never|no longer)|n['’]t)"
+_NOT = r"(?:\b(?:not|cannot|never|no longer|yet to)|n['’]t)"
 _SENTENCE_END = _pattern(r"[.!?][^\w\0]*\s|[;|\n]|\s[-*•]\s")
-_NO = r"\b(?:no|none|nothing|neither|without)\b"
-_DENIAL = _pattern(rf"(?:{_NOT}|{_NO})(?! (?:particular|show|only))")
-_DENIAL_BEFORE = _pattern(rf"{_DENIAL.pattern}(?: (?!but|and|then|except|than)\w+){{0,6}}[^\w,)]*$")
+# A denial reaches to the end of its clause, however long that is.
+_CLAUSE_END = _pattern(
+    r"[,)]|[^\w\s'’*-]\s*+(?=\w)|\b(?:but|and|then|except|than|besides|apart|aside|beyond|however"
+    r"|although|though|whereas|while|because|since|until|before|after|during|only|just)\b"
+)
+_NO = r"\b(?:no|none|nothing|neither|without|unable|lack(?:s|ed)?|(?:false|untrue) that)\b"
+# What can follow a negation without denying that a visit exists.
+_HARMLESS = "particular|show|only|just|doubt|fewer|less|miss|problem|issue|comment|reason"
+_DENIAL = _pattern(rf"(?:{_NOT}\b|{_NO})(?! (?:{_HARMLESS}))")
 _DENIAL_AFTER = _pattern(
-    rf"{_NOT}(?: (?:been|be|ever|actually))* (?:booked|scheduled|happen(?:ed)?|occur(?:red)?"
-    r"|t(?:ake|aken|ook) place|exist(?:ed)?|found|on (?:file|record)|recorded)\b(?!\s*:)"
+    rf"{_NOT}(?: (?:been|be|ever|yet|\w+ly))* (?:booked|scheduled|made|happen(?:ed)?|occur(?:red)?"
+    r"|t(?:ake|aken|ook) place|exist(?:ed)?|found|located|listed|present|appear|recorded"
+    r"|on (?:file|record)|(?:in|among) (?:the|their|our|any) (?:records?|system|data))\b(?!\s*:)"
+)
+_ABSENCE = _pattern(
+    rf"[\s)]*(?:(?:visit|appointment|{_VISITS})\s*)?(?::|is|are|was|were)"
+    r" (?:none|absent|missing|non-?existent)(?: from\b|\W*$)"
+)
+_NEGATION = _pattern(rf"{_NOT}(?: (?:been|be|yet|ever|marked|as|\w+ly))*\W*$")
+_COUNT_BEFORE = _pattern(
+    rf"(?<![\w:./#]){_NUMBER}(?: (?:separate|different|distinct|more|further))?"
+    rf"(?:(?:(?<=couple)|(?<=pair)| (?:{_VISITS})) of(?: type)?|\s*[x×]?)[\s*]*$"
 )
-_NEGATION = _pattern(rf"{_NOT}(?: (?:been|yet))*\W*$")
-_COUNT_BEFORE = _pattern(rf"(?<![\w:./#]){_NUMBER}\s*[x×]?[\s*]*$")
-_COUNT_AFTER = _pattern(rf"(?<!\w)(?:[x×]\s*{_NUMBER}|{_NUMBER} times|(twice))\b")
-_LISTING = _pattern(rf"(?:\W|\b(?:and|or|nor|an?|visit|{_VISITS}|{_NUMBER})\b)*")
+_COUNT_AFTER = _pattern(rf"(?<!\w)(?:[x×]\s*{_NUMBER}|{_NUMBER} times|(twice|thrice))\b")
+_LISTING = _pattern(rf"(?:\W|\b(?:and|or|nor|an?|visit|{_VISITS}|{_NUMBER})\b)*+")
 
 
 class _Name(NamedTuple):
@@ -150,6 +171,7 @@ def claims_of_line(
         for each in merged
         if not each.is_denied and (is_bullet or each.templates or each.fields.keys() - {MINUTE})
         for template, n in each.templates or unnamed
+        if n
     ]
 
 
@@ -225,8 +247,8 @@ def _statements(rest: str, names: Sequence[_Name]) -> Iterator[_Statement]:
 
 
 def _add(said: list[_Statement], name: _Name, previous: _Name, before: str, after: str) -> None:
-    before, current = before[-120:], said[-1]
-    kind = OTHER_THAN if name.field == STATUS and _NEGATION.search(before) else name.field
+    clause, current = _CLAUSE_END.split(before)[-1], said[-1]
+    kind = OTHER_THAN if name.field == STATUS and _NEGATION.search(clause) else name.field
     is_listed = kind == previous.field == TEMPLATE and _LISTING.fullmatch(before)
     if kind == previous.field == TEMPLATE and not previous.meaning and "and" not in before.lower():
         current.templates.pop()
@@ -236,18 +258,20 @@ def _add(said: list[_Statement], name: _Name, previous: _Name, before: str, afte
         said.append(current := _Statement())
 
     if not current.templates and kind != OTHER_THAN:
-        current.is_denied |= bool(_DENIAL_BEFORE.search(before))
-    current.is_denied |= bool(_DENIAL_AFTER.search(after))
-    current.n = _count(_COUNT_BEFORE.search(before)) or current.n
+        current.is_denied |= bool(_DENIAL.search(clause))
+    current.is_denied |= bool(_DENIAL_AFTER.search(after) or _ABSENCE.match(after))
+    current.n = _count(_COUNT_BEFORE.search(before), current.n)
     if kind == TEMPLATE:
         current.templates.append([name.meaning, current.n])
         current.n = 1
     else:
         current.fields[kind] = name.meaning
-    if current.templates and (n := _count(_COUNT_AFTER.search(after))):
-        current.templates[-1][1] = n
+    if current.templates:
+        current.templates[-1][1] = _count(_COUNT_AFTER.search(after), current.templates[-1][1])
 
 
-def _count(found: re.Match | None) -> int | None:
-    number = found and found[found.lastindex].lower()
-    return number and (_COUNTS.get(number) or int(number))
+def _count(found: re.Match | None, otherwise: int) -> int:
+    if not found:
+        return otherwise
+    parts = re.split(r"[\s-]", found[found.lastindex].lower())
+    return sum(int(part) if part.isdecimal() else _COUNTS.get(part, 1) for part in parts)
