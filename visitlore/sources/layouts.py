@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from visitlore.operators.balance import fits_broadcast, input_bytes, join_each
 from visitlore.operators.merge import latest, merge_newer
 from visitlore.sources.files import Folder
-from visitlore.sources.pruning import PLACE, Ids, in_ranges, named, place_of, push_long_lists
+from visitlore.sources.pruning import (
+    PLACE,
+    Ids,
+    are_listed,
+    in_ranges,
+    named,
+    place_of,
+    push_long_lists,
+)
 from visitlore.sources.stored import KeyedTable, Part
 
 _BUCKETS, _ZONES = "_BUCKETS", "_ZONES"
@@ -126,6 +134,8 @@ class SortedTable(KeyedTable):
         """The rows of ``history`` with one of the ids, or with one of those for their section."""
         wanted = wanted if isinstance(wanted, Mapping) else {"": wanted}
         near = self.versions_near({section: ids.ranges for section, ids in wanted.items()})
+        if all(are_listed(ids.ranges) for ids in wanted.values()):
+            return near
         keys = named({section: ids.rows for section, ids in wanted.items()})
         sought = f"struct({self._section} AS name, {self._sorted_by} AS id) AS _sought"
         asked = {"_sought": keys.selectExpr("struct(name, id) AS _sought")}

@@ -42,9 +42,14 @@ def one_of(column: str, values: Sequence[int | str]) -> Column:
     return F.expr(" OR ".join(lists) or "false")
 
 
+def are_listed(ranges: np.ndarray) -> bool:
+    """Whether ``in_ranges`` names every value of the ranges, and so lets no other pass."""
+    return len(ranges) <= MAX_LISTED and np.array_equal(*ranges.T)
+
+
 def in_ranges(column: str, ranges: np.ndarray) -> Column:
     """A test that all values within some ascending ``[lowest, highest]`` pass, and few others."""
-    if len(ranges) <= MAX_LISTED and np.array_equal(*ranges.T):
+    if are_listed(ranges):
         return one_of(column, ranges[:, 0].tolist())
     gaps = ranges[1:, 0].astype(float) - ranges[:-1, 1]
     cuts = np.sort(np.argsort(-gaps, kind="stable")[: _MAX_RANGES - 1])
@@ -75,9 +80,10 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Ids:
-    """A stored column ``id`` of distinct numbers, and ascending ``ranges`` that cover them all.
+    """A column ``id`` of distinct numbers, and ascending ``ranges`` that cover them all.
 
-    The ranges only decide what a scan may skip. A join with the rows decides what it keeps.
+    The ranges decide what a scan may skip. Unless they ``are_listed``, a join with the rows decides
+    what it keeps. The rows are never computed again, so their sources may change or go.
     """
 
     rows: DataFrame
@@ -92,18 +98,26 @@ class Ids:
 
     @classmethod
     def each_of(cls, columns: Mapping[str, DataFrame]) -> dict[str, Ids]:
-        """Several sets for the price of one."""
-        return cls.by_name(materialize(named(columns).dropna().distinct(), "ids"), list(columns))
+        """Several sets for the price of one. They are stored only if ranges cannot spell them."""
+        pairs = named(columns).dropna()
+        if (cover := _exact_cover(pairs)) is None:
+            return cls.by_name(materialize(pairs.distinct(), "ids"), list(columns))
+        spelled = pairs.sparkSession.createDataFrame(cover.select(["name", "lowest"]))
+        return cls._split(spelled.toDF("name", "id"), cover, list(columns))
 
     @classmethod
     def by_name(cls, stored: DataFrame, names: Sequence[str]) -> dict[str, Ids]:
         """The sets in a stored table of distinct pairs of a name and an id."""
         stored = stored.toDF("name", "id")
-        cover = _cover(stored).sort_by("lowest")
-        own = {name: cover.filter(pc.field("name") == name) for name in names}
+        cover = _exact_cover(stored)
+        return cls._split(stored, _rough_cover(stored) if cover is None else cover, names)
+
+    @classmethod
+    def _split(cls, pairs: DataFrame, cover: pa.Table, names: Sequence[str]) -> dict[str, Ids]:
+        own = {name: cover.filter(pc.field("name") == name).sort_by("lowest") for name in names}
         return {
             name: cls(
-                stored.where(F.col("name") == name).select("id"),
+                pairs.where(F.col("name") == name).select("id"),
                 np.column_stack([part["lowest"], part["highest"]]),
             )
             for name, part in own.items()
@@ -116,11 +130,14 @@ def named(columns: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, stacked).toDF("name", "id")
 
 
-def _cover(ids: DataFrame) -> pa.Table:
-    """Few ids are each their own range. Many are grouped by their leading bits."""
+def _exact_cover(ids: DataFrame) -> pa.Table | None:
+    """Each distinct id as its own range, unless the rows are too many."""
     few = ids.selectExpr("name", "id AS lowest", "id AS highest").limit(1 << _COVER_BITS).toArrow()
-    if len(few) < 1 << _COVER_BITS:
-        return few
+    return few.group_by(few.column_names).aggregate([]) if len(few) < 1 << _COVER_BITS else None
+
+
+def _rough_cover(ids: DataFrame) -> pa.Table:
+    """A range for each group of ids that share their leading bits."""
     lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
     block = F.shiftright("id", max(0, (highest - lowest).bit_length() - _COVER_BITS))
     extremes = F.min("id").alias("lowest"), F.max("id").alias("highest")
