@@ -30,7 +30,7 @@ from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import usable_rows
+from visitlore.functions.vectors import in_slices, usable_rows
 from visitlore.operators.balance import broadcast_limit, join_multiplied, spread
 from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
@@ -61,6 +61,8 @@ _COPIES_PER_ROW = 2
 # Reading this many stored rows costs about as much as shuffling and sorting one.
 _READS_PER_COPY = 8
 _BLOCK_BYTES = 24 << 20
+# A task makes several copies of the entries that it compares at once.
+_ENTRIES_PER_STEP = 8_192
 
 
 def nearest(
@@ -164,7 +166,8 @@ class _Search:
         encode = self.encoder.load() if self.encoder else None
         asking = Block(prompts, "prompt_id", stored)
         vectors = embedded if encode else stored
-        return block_hits(asking, entries, vectors, self.selection, self.compared)
+        steps = (step for rows in entries for step in in_slices(rows, _ENTRIES_PER_STEP))
+        return block_hits(asking, steps, vectors, self.selection, self.compared)
 
 
 class _Size(NamedTuple):
@@ -246,8 +249,9 @@ def _meet_in_tiles(
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        is_prompt = pc.is_valid(tile["prompt_id"])
-        return search.hits(tile.filter(is_prompt), [tile.filter(pc.invert(is_prompt))])
+        steps = in_slices(tile, _ENTRIES_PER_STEP)
+        held = (step.filter(pc.is_null(step["prompt_id"])) for step in steps)
+        return search.hits(tile.filter(pc.is_valid(tile["prompt_id"])), held)
 
     return (
         rows.join(F.broadcast(spark.createDataFrame(grids)), "bucket")
