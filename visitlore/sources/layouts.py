@@ -33,6 +33,9 @@ from visitlore.sources.stored import KeyedTable, Part
 _BUCKETS, _ZONES = "_BUCKETS", "_ZONES"
 
 _INPUT_BYTES_PER_BUCKET = 32 << 20
+# A bucket is sorted after its rows are completed, when a document and a vector have made each about
+# this many times as large. So many more buckets keep that sort in memory.
+_COMPLETION_GROWTH = 10
 _UNKNOWN_SIZE = 2**63 - 1
 # Reading the footers of so few files costs less than finding out which to skip.
 _FEW_FILES = 32
@@ -73,7 +76,7 @@ class BucketedTable(KeyedTable):
         """``replace`` by rows that are ``completed`` in their buckets, so that less is shuffled."""
         self._remove_own_superseded()
         with self._new_part("whole", self.note, first=0) as name:
-            self._save_in_buckets(rows, name, completed)
+            self._save_in_buckets(rows, name, completed, _COMPLETION_GROWTH)
 
     def _save(self, rows: DataFrame, name: str, is_oldest: bool, is_folded: bool) -> None:
         if is_oldest:
@@ -81,9 +84,13 @@ class BucketedTable(KeyedTable):
         super()._save(rows, name, is_oldest, is_folded)
 
     def _save_in_buckets(
-        self, rows: DataFrame, name: str, completed: Callable[[DataFrame], DataFrame]
+        self,
+        rows: DataFrame,
+        name: str,
+        completed: Callable[[DataFrame], DataFrame],
+        growth: int = 1,
     ) -> None:
-        n = _number_of_buckets(rows)
+        n = _number_of_buckets(rows, growth)
         placed = completed(rows.repartition(n, *self.key)).withColumn(PLACE, place_of(*self.key))
         writer = placed.write.options(**self._file_options)
         with _passing_table(rows.sparkSession) as table:
@@ -197,10 +204,10 @@ class SortedTable(KeyedTable):
         return sorted(needed)
 
 
-def _number_of_buckets(rows: DataFrame) -> int:
+def _number_of_buckets(rows: DataFrame, growth: int) -> int:
     """A power of two, so that the buckets' places do not overlap."""
     spark, size = rows.sparkSession, input_bytes(rows)
-    by_size = math.ceil(size / _INPUT_BYTES_PER_BUCKET)
+    by_size = math.ceil(growth * size / _INPUT_BYTES_PER_BUCKET)
     if size >= _UNKNOWN_SIZE:
         by_size = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
