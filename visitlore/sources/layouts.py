@@ -149,6 +149,11 @@ class SortedTable(KeyedTable):
         near = self.versions_near({section: ids.ranges for section, ids in wanted.items()})
         if all(are_listed(ids.ranges) for ids in wanted.values()):
             return near
+        if len(wanted) == 1:
+            # Joined on the column itself, the rows stay where ``newest`` and later joins need them.
+            [ids] = wanted.values()
+            asked = {self._sorted_by: ids.rows.toDF(self._sorted_by)}
+            return join_each(near, ", ".join(self.key), asked, "left_semi").select(near.columns)
         keys = named({section: ids.rows for section, ids in wanted.items()})
         sought = f"struct({self._section} AS name, {self._sorted_by} AS id) AS _sought"
         asked = {"_sought": keys.selectExpr("struct(name, id) AS _sought")}
