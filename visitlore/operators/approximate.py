@@ -34,6 +34,7 @@ from visitlore.operators.cells import (
     split_cells,
     train_cells,
 )
+from visitlore.operators.conditions import Marked
 from visitlore.operators.matrices import load_matrix, save_matrix
 from visitlore.operators.search_index import ROW, SearchIndex, State, with_kth_best
 from visitlore.operators.similarity import nearest
@@ -52,6 +53,9 @@ _MAX_STRAY_SHARE = 0.1
 # their parts would cost more than it saves, and the lists would grow with the index.
 _EVERYWHERE = -2
 _FEW_CELLS = 256
+# A prompt that hopes for more split cells than this has that scope while its parts are chosen, and
+# only marks its cells, at one bit each.
+_MOST_LISTED_SPLIT_CELLS = 64
 
 _ROUNDING = 1e-5
 _NO_FLOOR = -1e18
@@ -180,7 +184,8 @@ class ApproximateIndex(SearchIndex):
         if self.probing.exact:
             cells, hopes = cells._replace(scatter=np.eye(self.width)), layout.radius
         most_listed = self._most_listed(layout) if by_floor else math.inf
-        probes = _with_hopeful_cells(asking, cells, hopes, n_best, by_floor, most_listed)
+        marked = by_floor and bool(layout.parts)
+        probes = _with_hopeful_cells(asking, cells, hopes, n_best, by_floor, most_listed, marked)
         if layout.parts:
             probes = materialize(probes, "probed-cells")
             hope = F.col("radius") if self.probing.exact else reach * F.col("spread")
@@ -200,14 +205,17 @@ class ApproximateIndex(SearchIndex):
     ) -> DataFrame:
         """A bound less the floor is itself an inner product, of vectors with two more numbers."""
         extended = extended_by(self.width, F.col("deviation"), -F.col("floor") * int(by_floor))
+        scopes = f"explode(array(bigint(cell), {_EVERYWHERE}L))" if by_floor else "bigint(cell)"
         offered = parts.select(
             F.col("part").alias("record_id"),
             extended_by(self.width, hope, F.lit(1.0)),
-            F.col("cell").cast("long").alias("scope"),
+            "cell",
+            F.expr(scopes).alias("scope"),
         )
-        search = partial(nearest, probes.select("prompt_id", extended, "scopes"), offered)
-        wanted = [Selection(n_best)] if n_best else []
-        wanted += [Selection(threshold=0.0)] if by_floor else []
+        search = partial(nearest, probes.select("prompt_id", extended, "scopes", "marks"), offered)
+        in_cells = partial(Selection, conditions=(Marked("marks", "cell"),) if by_floor else ())
+        wanted = [in_cells(n_best)] if n_best else []
+        wanted += [in_cells(threshold=0.0)] if by_floor else []
         hits = (search(each, ranked=False, width=self.width + 2).drop("rank") for each in wanted)
         by_prompt = reduce(DataFrame.union, hits).groupBy("prompt_id")
         return by_prompt.agg(F.collect_set("record_id").alias("scopes"))
@@ -322,11 +330,13 @@ def _with_hopeful_cells(
     n_best: int,
     by_floor: bool,
     most_listed: float,
+    marked: bool,
 ) -> DataFrame:
     """The usable prompts, packed, with their hopeful cells as ``scopes``.
 
     ``deviation`` is that of a prompt's scores in a cell whose spread is 1. A prompt that has probed
     nothing yet and hopes for more than ``most_listed`` cells lists none, and ``is_everywhere``.
+    ``marked`` cells are also the set bits of ``marks``, which take the place of a long list.
     """
     means, scatter = cells.means, cells.scatter
 
@@ -338,6 +348,7 @@ def _with_hopeful_cells(
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_cell = np.column_stack([means, hopes])
+        scopes = np.append(np.arange(len(means)), _EVERYWHERE)
         for batch in batches:
             usable, vectors = usable_rows(batch["embedding"], means.shape[1])
             deviations = np.sqrt(np.abs(row_products(vectors @ scatter, vectors)))
@@ -350,14 +361,18 @@ def _with_hopeful_cells(
                 is_new = some["probed"].value_lengths().to_numpy() == 0
                 is_everywhere = is_new & (is_chosen.sum(axis=1) > most_listed)
                 some = some.append_column("is_everywhere", pa.array(is_everywhere))
-                owners, chosen = np.nonzero(is_chosen & ~is_everywhere[:, None])
+                is_chosen[is_everywhere] = False
+                marks = [row.tobytes() if marked else b"" for row in np.packbits(is_chosen, axis=1)]
+                some = some.append_column("marks", pa.array(marks))
+                is_wide = marked & (is_chosen.sum(axis=1, keepdims=True) > _MOST_LISTED_SPLIT_CELLS)
+                owners, chosen = np.nonzero(np.hstack([is_chosen & ~is_wide, is_wide]))
                 starts = np.searchsorted(owners, np.arange(len(some) + 1))
-                yield some.append_column("scopes", pa.ListArray.from_arrays(starts, chosen))
+                yield some.append_column("scopes", pa.ListArray.from_arrays(starts, scopes[chosen]))
 
     kept = "prompt_id long, floor double, probed array<long>"
     asking = prompts.select("prompt_id", "floor", "probed", "embedding")
-    added = "embedding binary, deviation double, is_everywhere boolean, scopes array<long>"
-    return asking.mapInArrow(probe, f"{kept}, {added}")
+    added = "embedding binary, deviation double, is_everywhere boolean, marks binary"
+    return asking.mapInArrow(probe, f"{kept}, {added}, scopes array<long>")
 
 
 def extended_by(width: int, first: Column, second: Column) -> Column:

@@ -69,3 +69,24 @@ class OneOf:
         codes = pc.index_in(entries[self.value].take(holders), named.dictionary).fill_null(unnamed)
         chosen = pc.list_parent_indices(lists).to_numpy() * (unnamed + 1) + named.indices.to_numpy()
         return is_open | np.isin(places * (unnamed + 1) + codes.to_numpy(), chosen)
+
+
+@dataclass(frozen=True)
+class Marked:
+    """The entry's ``number`` is a set bit of the prompt's ``marks``, which are equally long."""
+
+    marks: str
+    number: str
+
+    @property
+    def columns(self) -> tuple[list[str], list[str]]:
+        return [self.marks], [self.number]
+
+    def admits(
+        self, prompts: pa.Table, askers: np.ndarray, entries: pa.Table, holders: np.ndarray
+    ) -> np.ndarray:
+        rows, places = np.unique(askers, return_inverse=True)
+        marks = np.frombuffer(b"".join(prompts[self.marks].take(rows).to_pylist()), np.uint8)
+        marks = marks.reshape(len(rows), len(marks) // max(1, len(rows)))
+        byte, bit = np.divmod(entries[self.number].to_numpy()[holders], 8)
+        return marks[places, byte] & (128 >> bit).astype(np.uint8) > 0
