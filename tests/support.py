@@ -9,6 +9,7 @@ import hashlib
 import io
 import json
 import os
+import tracemalloc
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -99,6 +100,16 @@ def bytes_read(spark: SparkSession) -> Iterator[Callable[[], int]]:
         spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
+def peak_bytes(work: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy held at once for some work in this process."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of one of the input tables; columns that a row leaves out are null."""
     return pa.Table.from_pylist(rows, to_arrow_schema(DataType.fromDDL(ddl(FILES[name]))))

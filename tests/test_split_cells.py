@@ -1,12 +1,14 @@
 """What an index whose cells are split into parts moves and holds, on made-up vectors."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import rows_of
-from visitlore.functions.vectors import from_matrix, unit_rows
-from visitlore.operators import approximate
+from tests.support import peak_bytes, rows_of
+from visitlore.functions.vectors import from_matrix, pack, unit_rows
+from visitlore.operators import approximate, cells
 from visitlore.operators.approximate import ApproximateIndex
 from visitlore.operators.blocks import Selection
 from visitlore.sources.workspace import materialize
@@ -47,3 +49,25 @@ def test_a_prompt_that_hopes_for_many_cells_does_not_list_them(
     monkeypatch.setattr(approximate, "_MOST_LISTED_SPLIT_CELLS", 4_096)
     assert rows_of(index.search(prompts, selection)) == found != []
     assert lengths[1] > 128 and index.compared.value == 2 * n_compared
+
+
+def test_a_full_batch_of_prompts_is_routed_in_little_memory():
+    vectors = np.random.default_rng(0).standard_normal((10_000, 384), np.float32)
+    batch = pa.record_batch(
+        {
+            "floor": np.zeros(len(vectors)),
+            "probed": [[0]] * len(vectors),
+            "embedding": from_matrix(vectors),
+        }
+    )
+    prompts, many = Mock(), cells.Cells(None, vectors[:4_096], None, np.eye(384))
+    approximate._with_hopeful_cells(prompts, many, np.ones(4_096), 8, True, np.inf, True)
+    route = prompts.select().mapInArrow.call_args.args[0]
+    assert peak_bytes(lambda: sum(map(len, route([batch])))) < 40e6
+
+
+def test_splitting_a_cell_unpacks_its_vectors_only_once():
+    chance = np.random.default_rng(0)
+    vectors = chance.standard_normal((30_000, 384), np.float32)
+    rows = pa.table({"embedding": pack(vectors), "draw": chance.permutation(len(vectors))})
+    assert peak_bytes(lambda: cells._part_means(rows, 384, 512)) < 1.6 * vectors.nbytes

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import numpy as np
@@ -119,6 +119,11 @@ def in_slices(rows: Rows, size: int) -> Iterator[Rows]:
     return (rows[start : start + size] for start in range(0, len(rows), size))
 
 
+def in_steps(batches: Iterable[Rows], size: int) -> Iterator[Rows]:
+    """The rows of some batches, at most so many at a time, however large the batches are."""
+    return (step for batch in batches for step in in_slices(batch, size))
+
+
 def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The inner product of each row pair in double precision.
 

@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlore.functions.binding import with_column_once
-from visitlore.functions.vectors import pack, row_lengths, row_products, unpack, usable_rows
+from visitlore.functions.vectors import (
+    in_steps,
+    pack,
+    row_lengths,
+    row_products,
+    unpack,
+    usable_rows,
+)
 from visitlore.operators.balance import fits_broadcast, join_each
 from visitlore.operators.blocks import L2, Selection
 from visitlore.operators.cells import (
@@ -30,7 +37,6 @@ from visitlore.operators.cells import (
     PART_SCHEMA,
     Cells,
     cells_of,
-    products,
     split_cells,
     train_cells,
 )
@@ -59,6 +65,8 @@ _MOST_LISTED_SPLIT_CELLS = 64
 
 _ROUNDING = 1e-5
 _NO_FLOOR = -1e18
+# A task holds several numbers for each cell and each of the prompts that it routes at once.
+_PROMPTS_PER_STEP = 128
 
 
 @dataclass(frozen=True)
@@ -349,25 +357,27 @@ def _with_hopeful_cells(
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_cell = np.column_stack([means, hopes])
         scopes = np.append(np.arange(len(means)), _EVERYWHERE)
-        for batch in batches:
+        for batch in in_steps(batches, _PROMPTS_PER_STEP):
             usable, vectors = usable_rows(batch["embedding"], means.shape[1])
+            if not len(some := batch.drop_columns("embedding").filter(usable)):
+                continue
             deviations = np.sqrt(np.abs(row_products(vectors @ scatter, vectors)))
-            rest = batch.drop_columns("embedding").filter(usable)
-            rest = rest.append_column("embedding", pack(vectors))
-            rest = rest.append_column("deviation", pa.array(deviations))
-            for bounds in products(np.column_stack([vectors, deviations]), per_cell):
-                some, rest = rest[: len(bounds)], rest[len(bounds) :]
-                is_chosen = reached(bounds, some["floor"].to_numpy())
-                is_new = some["probed"].value_lengths().to_numpy() == 0
-                is_everywhere = is_new & (is_chosen.sum(axis=1) > most_listed)
-                some = some.append_column("is_everywhere", pa.array(is_everywhere))
-                is_chosen[is_everywhere] = False
-                marks = [row.tobytes() if marked else b"" for row in np.packbits(is_chosen, axis=1)]
-                some = some.append_column("marks", pa.array(marks))
-                is_wide = marked & (is_chosen.sum(axis=1, keepdims=True) > _MOST_LISTED_SPLIT_CELLS)
-                owners, chosen = np.nonzero(np.hstack([is_chosen & ~is_wide, is_wide]))
-                starts = np.searchsorted(owners, np.arange(len(some) + 1))
-                yield some.append_column("scopes", pa.ListArray.from_arrays(starts, scopes[chosen]))
+            bounds = np.column_stack([vectors, deviations]) @ per_cell.T
+            is_chosen = reached(bounds, some["floor"].to_numpy())
+            is_new = some["probed"].value_lengths().to_numpy() == 0
+            is_everywhere = is_new & (is_chosen.sum(axis=1) > most_listed)
+            is_chosen[is_everywhere] = False
+            marks = [row.tobytes() if marked else b"" for row in np.packbits(is_chosen, axis=1)]
+            is_wide = marked & (is_chosen.sum(axis=1, keepdims=True) > _MOST_LISTED_SPLIT_CELLS)
+            owners, chosen = np.nonzero(np.hstack([is_chosen & ~is_wide, is_wide]))
+            starts = np.searchsorted(owners, np.arange(len(some) + 1))
+            yield (
+                some.append_column("embedding", pack(vectors))
+                .append_column("deviation", pa.array(deviations))
+                .append_column("is_everywhere", pa.array(is_everywhere))
+                .append_column("marks", pa.array(marks))
+                .append_column("scopes", pa.ListArray.from_arrays(starts, scopes[chosen]))
+            )
 
     kept = "prompt_id long, floor double, probed array<long>"
     asking = prompts.select("prompt_id", "floor", "probed", "embedding")

@@ -23,6 +23,7 @@ _TRAINING_PASSES = 3
 _PRODUCTS_PER_STEP = 1 << 22
 # A task splits at most about this many vectors, 100 MB of them.
 _ROWS_PER_SHARD = 1 << 16
+_ROWS_PER_STEP = 2_048
 
 
 class Cells(NamedTuple):
@@ -80,14 +81,7 @@ def split_cells(entries: DataFrame, cells: Cells, part_size: int) -> DataFrame:
     drawn = entries.select("cell", "embedding", seeded_hash(0, "parts", "record_id").alias("draw"))
 
     def split(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        vectors = unpack(rows.sort_by("draw")["embedding"].combine_chunks(), width)
-        counted = np.pad(vectors, ((0, 0), (0, 1)), constant_values=1)
-        means = vectors[: math.ceil(2 * len(vectors) / part_size)]
-        for _ in range(_TRAINING_PASSES):
-            sorters = np.column_stack([means, (means**2).sum(axis=1) / -2])
-            parts = np.concatenate([step.argmax(axis=1) for step in products(counted, sorters)])
-            sums = sums_by(parts, counted, len(means))[np.unique(parts)]
-            means = sums[:, :-1] / sums[:, -1:]
+        means = _part_means(rows, width, part_size)
         cell, shard = key
         numbers = (cell.as_py() << CELL_SHIFT | shard.as_py() << 20) + np.arange(len(means))
         columns = [pa.repeat(cell, len(means)), numbers, pack(means)]
@@ -97,6 +91,21 @@ def split_cells(entries: DataFrame, cells: Cells, part_size: int) -> DataFrame:
     return sharded.groupBy("cell", "shard").applyInArrow(split, PART_SCHEMA)
 
 
+def _part_means(rows: pa.Table, width: int, part_size: int) -> np.ndarray:
+    """K-means from the first rows by ``draw``, on one matrix that is filled in steps."""
+    places = np.argsort(np.argsort(rows["draw"].to_numpy(), kind="stable"))
+    counted = np.ones((len(rows), width + 1), np.float32)
+    for at, step in zip(*(in_slices(each, _ROWS_PER_STEP) for each in (places, rows))):
+        counted[at, :-1] = unpack(step["embedding"].combine_chunks(), width)
+    means = counted[: math.ceil(2 * len(rows) / part_size), :-1]
+    for _ in range(_TRAINING_PASSES):
+        sorters = np.column_stack([means, (means**2).sum(axis=1) / -2])
+        parts = np.concatenate([step.argmax(axis=1) for step in products(counted, sorters)])
+        sums = sums_by(parts, counted, len(means))[np.unique(parts)]
+        means = sums[:, :-1] / sums[:, -1:]
+    return means
+
+
 def _with_intercept(vectors: np.ndarray) -> np.ndarray:
     """Unit rows with a final 1, which counts them in a sum and lets a product subtract a mean."""
     return np.pad(unit_rows(vectors), ((0, 0), (0, 1)), constant_values=1)
