@@ -1,13 +1,15 @@
 """What an index whose cells are split into parts moves and holds, on made-up vectors."""
 
+import re
 from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.support import peak_bytes, rows_of
-from visitlore.functions.vectors import from_matrix, pack, unit_rows
+from tests.support import peak_bytes, plan_of, rows_of
+from visitlore.functions.vectors import from_matrix, pack, unit_rows, unpack
 from visitlore.operators import approximate, cells
 from visitlore.operators.approximate import ApproximateIndex
 from visitlore.operators.blocks import Selection
@@ -71,3 +73,30 @@ def test_splitting_a_cell_unpacks_its_vectors_only_once():
     vectors = chance.standard_normal((30_000, 384), np.float32)
     rows = pa.table({"embedding": pack(vectors), "draw": chance.permutation(len(vectors))})
     assert peak_bytes(lambda: cells._part_means(rows, 384, 512)) < 1.6 * vectors.nbytes
+
+
+def test_a_build_shuffles_the_vectors_once(spark, tmp_path, entries, monkeypatch):
+    plans, begin = [], DataFrameWriter.__init__
+
+    def watched(writer, rows):
+        plans.append(plan_of(rows))
+        begin(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", watched)
+    ApproximateIndex(spark, str(tmp_path), WIDTH, max_cells=6, part_size=64).build(entries)
+    assert len(re.findall(r"\) Exchange\nInput .*embedding", "".join(plans))) == 1
+
+
+def test_every_entry_lies_in_the_nearest_part_of_its_cell(spark, tmp_path, entries, monkeypatch):
+    monkeypatch.setattr(cells, "_ROWS_PER_SHARD", 300)
+    index = ApproximateIndex(spark, str(tmp_path), WIDTH, max_cells=6, part_size=64)
+    index.build(entries.selectExpr("*", "1L AS seq", "record_id LIKE '%7' AS deleted"))
+    layout = index._layout(index._state())
+    assert set(cells.shard_counts(layout.cells)) == {1, 2}
+
+    held, parts = index.entries.current().toArrow(), layout.parts.toArrow()
+    vectors, means = (unpack(rows["embedding"].combine_chunks(), WIDTH) for rows in (held, parts))
+    distances = np.linalg.norm(vectors[:, None] - means.astype(float), axis=2)
+    distances[held["cell"].to_numpy()[:, None] != parts["cell"].to_numpy()] = np.inf
+    assert held["part"].to_pylist() == parts["part"].take(distances.argmin(axis=1)).to_pylist()
+    assert (len(held), index.entries.read().count()) == (1_800, 2_000)

@@ -37,6 +37,7 @@ from visitlore.operators.cells import (
     PART_SCHEMA,
     Cells,
     cells_of,
+    shard_counts,
     split_cells,
     train_cells,
 )
@@ -124,15 +125,23 @@ class ApproximateIndex(SearchIndex):
         for cell, *extent in _extents(rows).collect():
             extents[cell] = extent
         if cells.sizes.max() > self.part_size:
-            means = split_cells(rows.where("NOT deleted"), cells, self.part_size)
-            means = materialize(means, "part-means")
-            rows = materialize(self._with_part(rows, means), "in-parts")
+            means, rows = self._split(rows.select(*ROW, "cell"), cells)
             self._parts(state).replace(means.join(_extents(rows), "part"))
             parts = self._parts(state).read()
         matrices = zip([np.hstack([*cells[:-1], extents]), cells.scatter], self._paths(state))
         side_by_side(self.spark, [partial(save_matrix, self.spark, *each) for each in matrices])
         self._layouts = {state.layout: _Layout(cells, *extents.T, parts)}
-        return self._as_stored(rows, state)
+        stored = self._as_stored(rows, state)
+        return stored if parts else _in_order(stored)
+
+    def _split(self, rows: DataFrame, cells: Cells) -> tuple[DataFrame, DataFrame]:
+        """``split_cells``, after which the entries of a sharded cell choose among all its parts."""
+        means, placed = split_cells(rows.where("NOT deleted"), cells, self.part_size)
+        if sharded := np.flatnonzero(shard_counts(cells) > 1).tolist():
+            is_sharded = one_of("cell", sharded)
+            moved = _in_order(self._with_part(placed.where(is_sharded), means))
+            placed = placed.where(~is_sharded).unionByName(materialize(moved, "in-parts"))
+        return means, placed.unionByName(rows.where("deleted"), allowMissingColumns=True)
 
     def _extend(self, rows: DataFrame, n_rows: int, state: State, tag: str) -> bool:
         """An entry joins a cell or part only within its radius, so the stored bounds stay true."""
@@ -151,7 +160,7 @@ class ApproximateIndex(SearchIndex):
         state = state._replace(n_strays=state.n_strays + rows.where(f"cell = {STRAYS}").count())
         if state.n_strays > _MAX_STRAY_SHARE * state.n_laid_out:
             return False
-        self._at(state).append(self._as_stored(rows, state), tag)
+        self._at(state).append(_in_order(self._as_stored(rows, state)), tag)
         return True
 
     def _hits(
@@ -260,9 +269,7 @@ class ApproximateIndex(SearchIndex):
         return nearest(probes, stored, selection, **options).drop("rank")
 
     def _as_stored(self, rows: DataFrame, state: State) -> DataFrame:
-        """In order of cell and part. A large cell spans files."""
-        placed = rows.select(*ROW, "cell", "part")
-        return placed.hint("rebalance", "cell").sortWithinPartitions("cell", "part")
+        return rows.select(*ROW, "cell", "part")
 
     def _with_part(self, rows: DataFrame, parts: DataFrame) -> DataFrame:
         """Rows with the nearest ``part`` of their cell, and their ``distance`` from its mean."""
@@ -303,6 +310,11 @@ def with_raised_floor(asking: DataFrame, found: DataFrame, k: int, useful: float
     return with_kth_best(asking, found, k).withColumn("floor", floor)
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """In order of cell and part. A large cell spans files."""
+    return rows.hint("rebalance", "cell").sortWithinPartitions("cell", "part")
+
+
 def _extents(rows: DataFrame) -> DataFrame:
     spread, radius = F.expr("sqrt(avg(distance * distance))"), F.max("distance")
     live = rows.where("NOT deleted")

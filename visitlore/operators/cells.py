@@ -11,9 +11,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import in_slices, pack, sums_by, unit_rows, unpack
+from visitlore.functions.vectors import (
+    in_slices,
+    in_steps,
+    pack,
+    row_products,
+    sums_by,
+    unit_rows,
+    unpack,
+)
 from visitlore.operators.matrices import sum_over_partitions
 from visitlore.operators.ordering import seeded_hash
+from visitlore.sources.workspace import materialize
 
 PART_SCHEMA = "cell int, part long, embedding binary"
 # The bits of a part's number from here up are those of its cell.
@@ -71,24 +80,56 @@ def train_cells(entries: DataFrame, n_entries: int, width: int, max_cells: int)
     return Cells(sorters, means.astype(np.float32), sizes, scatter / scatter.trace())
 
 
-def split_cells(entries: DataFrame, cells: Cells, part_size: int) -> DataFrame:
-    """The means of parts of about half ``part_size``, from entries that have their ``cell``.
+def shard_counts(cells: Cells) -> np.ndarray:
+    """For each cell, how many tasks share the splitting of it."""
+    return np.ceil(cells.sizes[:, 0] / _ROWS_PER_SHARD).astype(np.int32)
 
-    A cell too large for one task is dealt out to shards, each of which makes parts of its own.
+
+def split_cells(entries: DataFrame, cells: Cells, part_size: int) -> tuple[DataFrame, DataFrame]:
+    """The means of parts of about half ``part_size``, and the entries in order of those parts.
+
+    Entries come with their ``cell``, and get the nearest ``part`` and their ``distance`` from its
+    mean. A cell too large for one task is dealt out to shards, each of which makes parts of its
+    own, and knows no others.
     """
     width = cells.means.shape[1]
-    n_shards = F.lit(np.ceil(cells.sizes[:, 0] / _ROWS_PER_SHARD).astype(np.int32))[F.col("cell")]
-    drawn = entries.select("cell", "embedding", seeded_hash(0, "parts", "record_id").alias("draw"))
+    n_shards = F.lit(shard_counts(cells))[F.col("cell")]
+    drawn = entries.withColumn("draw", seeded_hash(0, "parts", "record_id"))
 
-    def split(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    def split(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        rows, (cell, shard) = pa.Table.from_batches(batches).combine_chunks(), key
         means = _part_means(rows, width, part_size)
-        cell, shard = key
         numbers = (cell.as_py() << CELL_SHIFT | shard.as_py() << 20) + np.arange(len(means))
-        columns = [pa.repeat(cell, len(means)), numbers, pack(means)]
-        return pa.table(columns, ["cell", "part", "embedding"])
-
-    sharded = drawn.withColumn("shard", F.pmod("draw", n_shards))
-    return sharded.groupBy("cell", "shard").applyInArrow(split, PART_SCHEMA)
+        steps = in_steps(rows["embedding"].chunks, _ROWS_PER_STEP)
+        found = [_nearest_means(unpack(step, width), means) for step in steps]
+        parts, distances = map(np.concatenate, zip(*found))
+        placed = (
+            rows.drop_columns(["draw", "shard"])
+            .append_column("part", pa.array(numbers[parts]))
+            .append_column("distance", pa.array(distances))
+            .append_column("mean", pa.nulls(len(rows), pa.binary()))
+        )
+        for step in in_slices(np.argsort(parts, kind="stable"), _ROWS_PER_STEP):
+            yield from placed.take(step).to_batches()
+        own = pa.table({"cell": pa.repeat(cell, len(means)), "part": numbers, "mean": pack(means)})
+        yield from pa.concat_tables([placed[:0], own], promote_options="default").to_batches()
+
+    added = [("part", "long"), ("distance", "double"), ("mean", "binary")]
+    schema = ", ".join(map(" ".join, entries.dtypes + added))
+    shards = drawn.withColumn("shard", F.pmod("draw", n_shards)).groupBy("cell", "shard")
+    both = materialize(shards.applyInArrow(split, schema), "in-parts")
+    means = both.where("mean IS NOT NULL").selectExpr("cell", "part", "mean AS embedding")
+    return materialize(means, "part-means"), both.where("mean IS NULL").drop("mean")
+
+
+def _nearest_means(vectors: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest mean, the first of those that tie, and its distance from that."""
+    means = means.astype(np.float64)
+    closest = (vectors @ means.T - row_products(means, means) / 2).argmax(axis=1)
+    offsets = vectors - means[closest]
+    return closest, np.sqrt(row_products(offsets, offsets))
 
 
 def _part_means(rows: pa.Table, width: int, part_size: int) -> np.ndarray:
