@@ -3,7 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
+from tests.support import peak_bytes
+from visitlore.functions.vectors import pack, usable_rows
+from visitlore.operators import sweeps
 from visitlore.operators.blocks import Selection
 from visitlore.operators.similarity import nearest
 
@@ -24,3 +28,38 @@ def test_a_full_tile_is_compared_in_steps(spark, no_broadcasts):
     hits = nearest(prompts, entries, Selection(threshold=0.0), **options)
     n_hits, at_once = hits.selectExpr("count(DISTINCT record_id)", "max(score)").first()
     assert n_hits == 30_000 and at_once <= 8_192
+
+
+def test_a_sweep_keeps_no_chunk_that_has_passed():
+    size = 1 << 20
+
+    def chunk():
+        noise = np.random.default_rng(0).integers(0, 256, size, np.uint8)
+        return sweeps._chunk_of([pa.record_batch({"noise": noise})])["content"]
+
+    def batches():
+        yield pa.record_batch({"block": chunk(), "content": chunk()})
+        for _ in range(5):
+            yield pa.record_batch({"block": pa.nulls(1, pa.binary()), "content": chunk()})
+
+    def meet(block, stripe):
+        return (pa.total_allocated_bytes() - before for _ in stripe)
+
+    before = pa.total_allocated_bytes()
+    held = list(sweeps._meet_stripe(meet, batches()))
+    # One chunk, as it came and decompressed.
+    assert len(held) == 6 and held[-1] < 2.5 * size
+
+
+def test_a_block_of_vectors_is_read_into_one_matrix():
+    vectors = np.random.default_rng(0).standard_normal((20_000, 384), np.float32)
+    block = pa.chunked_array([pack(vectors[:7]), pa.nulls(1, pa.binary()), pack(vectors[7:])])
+    usable, matrix = usable_rows(block)
+    assert np.flatnonzero(~usable).tolist() == [7] and np.array_equal(matrix, vectors)
+    pool = pa.proxy_memory_pool(usual := pa.default_memory_pool())
+    pa.set_memory_pool(pool)
+    try:
+        held = peak_bytes(lambda: usable_rows(block)) + pool.max_memory()
+    finally:
+        pa.set_memory_pool(usual)
+    assert held < 1.5 * vectors.nbytes

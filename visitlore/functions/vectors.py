@@ -14,6 +14,9 @@ from visitlore.schemas import EMBEDDING_WIDTH
 
 Rows = TypeVar("Rows", np.ndarray, pa.Array, pa.RecordBatch)
 
+# Checking, packing and unpacking make several copies of the vectors that they work on at once.
+_ROWS_PER_STEP = 2_048
+
 
 def is_usable(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     """Whether the column holds exactly ``width`` finite numbers; never null.
@@ -48,6 +51,8 @@ def usable_rows(
     The batch may also be one of ``packed`` vectors.
     """
     if isinstance(vectors, pa.ChunkedArray):
+        if len(vectors) > _ROWS_PER_STEP:
+            return _usable_in_steps(vectors, width)
         vectors = vectors.combine_chunks()
     if not pa.types.is_nested(vectors.type):
         return np.asarray(vectors.is_valid()), unpack(vectors.drop_null(), width)
@@ -58,6 +63,17 @@ def usable_rows(
     return usable, matrix if finite.all() else matrix[finite]
 
 
+def _usable_in_steps(vectors: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    masks, matrix, filled = [], None, 0
+    for step in in_steps(vectors.chunks, _ROWS_PER_STEP):
+        usable, some = usable_rows(step, width)
+        matrix = np.empty((len(vectors), width), some.dtype) if matrix is None else matrix
+        matrix[filled : filled + len(some)] = some
+        filled += len(some)
+        masks.append(usable)
+    return np.concatenate(masks), matrix[:filled]
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow batch of equally wide vectors as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):

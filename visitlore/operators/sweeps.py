@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,15 +44,17 @@ def sweep(held: DataFrame, n_blocks: int, passing: DataFrame, meet: Meet, schema
     cores = held.sparkSession.sparkContext.defaultParallelism
     stripes = materialize(chunks, "chunks", **_CHUNK_FILES).coalesce(cores)
     met = stripes.hint("shuffle_replicate_nl").crossJoin(blocks.repartitionById(n_blocks, "number"))
-
-    def meet_stripe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches := filter(len, batches), None)) is not None:
-            stripe = (chunk for batch in chain([first], batches) for chunk in batch["content"])
-            yield from meet(_table_of(first["block"][0]), map(_table_of, stripe))
-
     is_first = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     handed_over = met.select(F.when(is_first, F.col("block")).alias("block"), "content")
-    return handed_over.mapInArrow(meet_stripe, schema)
+    return handed_over.mapInArrow(partial(_meet_stripe, meet), schema)
+
+
+def _meet_stripe(meet: Meet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The block comes first, and then the chunks. None of them is kept here once it has passed."""
+    values = (value for batch in batches for row in zip(*batch.columns) for value in row)
+    tables = (_table_of(value) for value in values if value.is_valid)
+    block = next(tables, None)
+    return iter(()) if block is None else meet(block, tables)
 
 
 def _in_chunks(
