@@ -5,9 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tests.support import peak_bytes
+from tests.support import peak_bytes, plan_of
 from visitlore.functions.vectors import pack, usable_rows
-from visitlore.operators import sweeps
+from visitlore.operators import sweeps, tuning
 from visitlore.operators.blocks import Selection
 from visitlore.operators.similarity import nearest
 
@@ -63,3 +63,10 @@ def test_a_block_of_vectors_is_read_into_one_matrix():
     finally:
         pa.set_memory_pool(usual)
     assert held < 1.5 * vectors.nbytes
+
+
+def test_adapted_prompts_take_one_python_worker(spark, no_broadcasts):
+    rows = spark.range(9).selectExpr("id AS prompt_id", "id AS record_id", "array(float(id)) AS v")
+    prompts = rows.withColumn("embedding", tuning.adapt("v", np.ones((1, 1))))
+    hits = nearest(prompts, rows.withColumnRenamed("v", "embedding"), Selection(2), width=1)
+    assert plan_of(hits).count(") ArrowEvalPython") == 1 and hits.count() == 18
