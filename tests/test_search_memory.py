@@ -70,3 +70,22 @@ def test_adapted_prompts_take_one_python_worker(spark, no_broadcasts):
     prompts = rows.withColumn("embedding", tuning.adapt("v", np.ones((1, 1))))
     hits = nearest(prompts, rows.withColumnRenamed("v", "embedding"), Selection(2), width=1)
     assert plan_of(hits).count(") ArrowEvalPython") == 1 and hits.count() == 18
+
+
+def test_the_entries_of_a_tile_are_compared_as_they_arrive(spark, no_broadcasts, request):
+    @dataclass(frozen=True)
+    class Counting:
+        """Gives each text the number of texts that were embedded with it."""
+
+        name, width = "counting", 1
+
+        def load(self):
+            return lambda texts: np.full((len(texts), 1), len(texts))
+
+    spark.conf.set(batch_size := "spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    request.addfinalizer(lambda: spark.conf.unset(batch_size))
+    prompts = spark.range(1).selectExpr("id AS prompt_id", "array(1.0F) AS embedding")
+    entries = spark.range(1_000).selectExpr("id AS record_id", "'text' AS document")
+    hits = nearest(prompts, entries, Selection(threshold=0.0), encoder=Counting(), ranked=False)
+    n_hits, at_once = hits.selectExpr("count(DISTINCT record_id)", "max(score)").first()
+    assert n_hits == 1_000 and at_once <= 100
