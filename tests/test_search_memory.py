@@ -9,6 +9,7 @@ from tests.support import peak_bytes, plan_of
 from visitlore.functions.vectors import pack, usable_rows
 from visitlore.operators import sweeps, tuning
 from visitlore.operators.blocks import Selection
+from visitlore.operators.encoders import embed
 from visitlore.operators.similarity import nearest
 
 
@@ -89,3 +90,19 @@ def test_the_entries_of_a_tile_are_compared_as_they_arrive(spark, no_broadcasts,
     hits = nearest(prompts, entries, Selection(threshold=0.0), encoder=Counting(), ranked=False)
     n_hits, at_once = hits.selectExpr("count(DISTINCT record_id)", "max(score)").first()
     assert n_hits == 1_000 and at_once <= 100
+
+
+def test_a_full_batch_of_texts_is_embedded_in_steps(spark):
+    @dataclass(frozen=True)
+    class Counting:
+        """Gives each text its own number, and that of the texts that were embedded with it."""
+
+        name, width = "counting", 2
+
+        def load(self):
+            return lambda texts: np.array([[int(text), len(texts)] for text in texts.to_pylist()])
+
+    texts = spark.range(10_000, numPartitions=1).selectExpr("nullif(id, 5000) AS n")
+    rows = texts.withColumn("v", embed(texts.n.cast("string"), Counting()))
+    n_own, at_once = rows.selectExpr("count_if(v[0] <=> n)", "max(v[1])").first()
+    assert n_own == 10_000 and at_once <= 2_048
