@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,10 @@ from visitlore.sources.workspace import materialize, materialize_counted
 # A group of up to this many narrow rows is not worth slicing.
 SMALL_ENOUGH_FOR_ONE_TASK = 50_000
 
+# A task sorts this many narrow rows without spilling them.
+_ROWS_PER_SORT = 4_000_000
+_MOST_BROADCAST_GROUPS = 1 << 16
+
 _MAX_SLICE_BITS = 16
 _BITS_PER_PASS = 10
 
@@ -116,22 +121,42 @@ def with_rank(
 ) -> DataFrame:
     """Rows with their ``rank`` in their group, from 1, in an order that has no ties.
 
-    Slices are sampled ranges of the order, so they are even for any distribution.
+    Groups of more than ``small`` rows are sliced. Slices are sampled ranges of the order, so they
+    are even for any distribution. Every row is sorted once, in as many tasks as their number needs.
     """
     stored, count = materialize_counted(rows, "unranked")
-    if count <= small or stored.groupBy(group).count().where(f"count > {small}").isEmpty():
-        in_group = Window.partitionBy(group).orderBy(*order)
-        return stored.withColumn("rank", F.row_number().over(in_group))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = [count // _ROWS_PER_SORT] if count > usual * _ROWS_PER_SORT else []
 
+    def in_whole_groups(some: DataFrame) -> DataFrame:
+        some = some.repartition(*n_tasks, group) if n_tasks else some
+        in_group = Window.partitionBy(group).orderBy(*order)
+        return some.withColumn("rank", F.row_number().over(in_group))
+
+    def in_slices(some: DataFrame, join: str) -> DataFrame:
+        ranged = some.repartitionByRange(*n_tasks, group, *order)
+        ranged = ranged.sortWithinPartitions(group, *order)
+        return _ranked_in_slices(ranged, group, join)
+
+    large = stored.groupBy(F.col(group).alias("_large")).count().where(f"count > {small}")
+    if count <= small or large.isEmpty():
+        return in_whole_groups(stored)
+    large, n_large = materialize_counted(large.select("_large"), "large-groups")
+    if n_large > _MOST_BROADCAST_GROUPS:
+        return in_slices(stored, "merge")
+    by_size = partial(stored.join, F.broadcast(large), F.col(group).eqNullSafe(F.col("_large")))
+    sliced = in_slices(by_size("left_semi"), "broadcast")
+    return sliced.unionByName(in_whole_groups(by_size("left_anti")))
+
+
+def _ranked_in_slices(ranged: DataFrame, group: str, join: str) -> DataFrame:
+    """Rows whose partitions are sorted ranges, with their ``rank`` in their group."""
+    places = {"_number": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     # Sampled bounds differ from run to run; storing the slices fixes them for both uses below.
-    slice_id = F.struct(F.col(group).alias("group"), F.spark_partition_id().alias("number"))
-    ranged = stored.repartitionByRange(group, *order)
-    sliced = materialize(ranged.withColumn("_slice", slice_id), "sliced")
-    so_far = F.sum("count").over(Window.partitionBy("_slice.group").orderBy("_slice.number"))
-    starts = sliced.groupBy("_slice").count().withColumn("_start", so_far - F.col("count"))
-    in_slice = Window.partitionBy("_slice").orderBy(*order)
-    return (
-        sliced.withColumn("_step", F.row_number().over(in_slice))
-        .join(starts.drop("count").hint("merge"), "_slice")
-        .select(*rows.columns, F.expr("CAST(_start + _step AS int) AS rank"))
-    )
+    sliced = materialize(ranged.withColumns(places), "sliced")
+    sliced = sliced.withColumn("_slice", F.struct(F.col(group).alias("group"), "_number"))
+    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    so_far = F.sum("size").over(Window.partitionBy("_slice.group").orderBy("_slice._number"))
+    shifts = sizes.select("_slice", (so_far - F.col("last")).alias("_shift"))
+    shifted = sliced.join(materialize(shifts, "slice-shifts"), "_slice")
+    return shifted.select(*ranged.columns, F.expr("CAST(_place + _shift AS int) AS rank"))
