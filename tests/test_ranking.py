@@ -2,12 +2,15 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
 from visitlore.operators import ordering
+from visitlore.operators.blocks import Selection
+from visitlore.operators.similarity import nearest
 
 ORDER = ["score", "id"]
 
@@ -52,3 +55,24 @@ def test_more_rows_are_sorted_in_more_tasks(rows, monkeypatch, small):
     ranked = ordering.with_rank(rows, "key", ORDER, small)
     assert re.search(r"hashpartitioning\(key#\w+, 12\)", plan_of(ranked))
     assert rows_of(ranked) == in_one_window(rows)
+
+
+def test_hits_that_come_twice_cost_no_shuffle_of_their_own(spark, shuffles):
+    ids = "id % 3 AS prompt_id", "id % 3 AS record_id"
+    twice = spark.range(6).selectExpr(*ids, "array(1F) AS embedding", "array(1, 2) AS scopes")
+    hits = nearest(twice, twice, Selection(threshold=0.0), width=1)
+    assert shuffles(hits) == ["hash"]
+    assert rows_of(hits) == [(asker, n, n + 1, 1.0) for asker in range(3) for n in range(3)]
+
+
+def test_equal_rows_are_ranked_once_in_small_and_in_large_groups(rows):
+    repeated = rows.union(rows.where("id % 2 = 0")).union(rows.where("id % 5 = 0"))
+    ranked = ordering.with_rank(repeated, "key", ORDER, small=200, distinct=True)
+    assert rows_of(ranked) == in_one_window(rows)
+
+
+def test_a_repeat_is_seen_across_batches():
+    cut = [[None], [None, 1], [], [1], [1, 2, 2], [3]]
+    batches = (pa.record_batch({"n": pa.array(some, pa.int64())}) for some in cut)
+    kept = pa.Table.from_batches(ordering._without_repeats(batches))
+    assert kept["n"].to_pylist() == [None, 1, 2, 3]

@@ -6,11 +6,13 @@ slices, number the rows within each slice, and add the sizes of the slices befor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -118,11 +120,13 @@ def with_rank(
     group: str,
     order: Sequence[Column | str],
     small: int = SMALL_ENOUGH_FOR_ONE_TASK,
+    distinct: bool = False,
 ) -> DataFrame:
     """Rows with their ``rank`` in their group, from 1, in an order that has no ties.
 
     Groups of more than ``small`` rows are sliced. Slices are sampled ranges of the order, so they
     are even for any distribution. Every row is sorted once, in as many tasks as their number needs.
+    With ``distinct``, equal rows of plain columns may tie, and the same sort keeps one of them.
     """
     stored, count = materialize_counted(rows, "unranked")
     usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -131,11 +135,16 @@ def with_rank(
     def in_whole_groups(some: DataFrame) -> DataFrame:
         some = some.repartition(*n_tasks, group) if n_tasks else some
         in_group = Window.partitionBy(group).orderBy(*order)
-        return some.withColumn("rank", F.row_number().over(in_group))
+        if not distinct:
+            return some.withColumn("rank", F.row_number().over(in_group))
+        is_first = F.rank().over(in_group) == F.row_number().over(in_group)
+        ranked = some.withColumns({"rank": F.dense_rank().over(in_group), "_is_first": is_first})
+        return ranked.where("_is_first").drop("_is_first")
 
     def in_slices(some: DataFrame, join: str) -> DataFrame:
         ranged = some.repartitionByRange(*n_tasks, group, *order)
         ranged = ranged.sortWithinPartitions(group, *order)
+        ranged = ranged.mapInArrow(_without_repeats, ranged.schema) if distinct else ranged
         return _ranked_in_slices(ranged, group, join)
 
     large = stored.groupBy(F.col(group).alias("_large")).count().where(f"count > {small}")
@@ -149,6 +158,19 @@ def with_rank(
     return sliced.unionByName(in_whole_groups(by_size("left_anti")))
 
 
+def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that differ from the one before."""
+    last = None
+    for batch in filter(len, batches):
+        is_new = np.zeros(len(batch), bool)
+        is_new[0] = last is None or not batch[:1].equals(last)
+        for column in batch.columns:
+            is_new[1:] |= np.asarray(pc.not_equal(column[1:], column[:-1]).fill_null(False))
+            is_new[1:] |= np.diff(np.asarray(column.is_null()))
+        last = batch[-1:]
+        yield batch.filter(is_new)
+
+
 def _ranked_in_slices(ranged: DataFrame, group: str, join: str) -> DataFrame:
     """Rows whose partitions are sorted ranges, with their ``rank`` in their group."""
     places = {"_number": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}

@@ -112,20 +112,23 @@ def nearest(
         hits = _meet_in_tiles(asking, offered, search, asked, tile_side)
 
     # A pair that shares two scopes may have been found in two tiles, with the very same score.
-    if not selection.k and "scopes" in entries.columns:
-        hits = hits.distinct()
+    hits = selected(hits, selection, ranked, may_repeat="scopes" in entries.columns)
     most_hits = asked.rows * selection.k if selection.k else math.inf
-    return with_entry_columns(selected(hits, selection, ranked), entries, columns, most_hits)
+    return with_entry_columns(hits, entries, columns, most_hits)
 
 
-def selected(hits: DataFrame, selection: Selection, ranked: bool = True) -> DataFrame:
+def selected(
+    hits: DataFrame, selection: Selection, ranked: bool = True, may_repeat: bool = False
+) -> DataFrame:
     """The hits that separate searches found for the same prompts, cut to ``k`` and ranked."""
     best_first = [F.desc("score"), "record_id"]
     if selection.k:
         rank = F.dense_rank().over(Window.partitionBy("prompt_id").orderBy(*best_first))
         hits = hits.withColumn("rank", rank).where(f"rank <= {selection.k}").distinct()
     elif ranked:
-        hits = with_rank(hits, "prompt_id", best_first)
+        hits = with_rank(hits, "prompt_id", best_first, distinct=may_repeat)
+    elif may_repeat:
+        hits = hits.distinct()
     return hits.select(*hits.drop("score").columns, "score")
 
 
