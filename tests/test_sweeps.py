@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
 from tests.support import plan_of, rows_of
@@ -48,3 +49,14 @@ def test_a_sweep_embeds_documents_and_keeps_conditions(spark, request, monkeypat
     monkeypatch.setattr(similarity, "_BLOCK_BYTES", 40_000)
     swept = similarity.nearest(prompts, entries, selection, **options)
     assert rows_of(swept) == expected != [] and "tile" not in plan_of(swept)
+
+
+def test_blocks_that_fill_the_cores_give_one_partial_result_each(spark, monkeypatch):
+    def count_pairs(block, stripe):
+        yield pa.record_batch({"pairs": [len(block) * sum(map(len, stripe))]})
+
+    monkeypatch.setattr(sweeps, "_TASKS_PER_CORE", 1, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    held, passing = (spark.range(n * cores, numPartitions=cores) for n in (2, 5))
+    met = sweeps.sweep(held, cores, passing, count_pairs, "pairs long")
+    assert rows_of(met) == [(2 * 5 * cores,)] * cores

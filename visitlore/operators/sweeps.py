@@ -1,12 +1,14 @@
 """Bringing all rows of one large table past all rows of another, without shuffling copies.
 
 One table is cut into blocks of bounded size, and a task holds one of them. The other is stored once
-and divided into a stripe for each core, and the task reads one stripe, a chunk at a time. So what
-is shuffled and written follows the tables' sizes, and only the reading follows their product.
+and divided into stripes, at most one for each core, and the task reads one stripe, a chunk at a
+time. So what is shuffled and written follows the tables' sizes, and only the reading follows their
+product.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -30,6 +32,8 @@ _CHUNK_FILES = {
 }
 # The part of ``monotonically_increasing_id`` that counts the rows of a task.
 _ROWS_PER_TASK = 1 << 33
+# Enough to even out blocks of unequal cost. Each further stripe only adds partial results.
+_TASKS_PER_CORE = 16
 
 
 def sweep(held: DataFrame, n_blocks: int, passing: DataFrame, meet: Meet, schema: str) -> DataFrame:
@@ -42,7 +46,8 @@ def sweep(held: DataFrame, n_blocks: int, passing: DataFrame, meet: Meet, schema
     blocks = blocks.selectExpr("content AS block", "spark_partition_id() AS number")
     chunks = passing.mapInArrow(partial(_in_chunks, size=_CHUNK_BYTES), "content binary")
     cores = held.sparkSession.sparkContext.defaultParallelism
-    stripes = materialize(chunks, "chunks", **_CHUNK_FILES).coalesce(cores)
+    n_stripes = min(cores, math.ceil(_TASKS_PER_CORE * cores / n_blocks))
+    stripes = materialize(chunks, "chunks", **_CHUNK_FILES).coalesce(n_stripes)
     met = stripes.hint("shuffle_replicate_nl").crossJoin(blocks.repartitionById(n_blocks, "number"))
     is_first = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     handed_over = met.select(F.when(is_first, F.col("block")).alias("block"), "content")
