@@ -1,7 +1,7 @@
 """An approximate index for dense vectors: an inverted file of k-means cells (Jégou et al., 2011).
 
 Every entry lies in one cell. Once cells outgrow their size they are split into parts, whose means
-are a table of their own, so the index keeps getting finer without anything larger being broadcast.
+are a table of their own, so the index can get finer than what a task could hold.
 
 Each cell and part is stored with its mean and with how far its entries lie from that, which bounds
 the score that a prompt can find there. A search for the best k probes a few parts to learn what
@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,8 @@ _FEW_CELLS = 256
 # A prompt that hopes for more split cells than this has that scope while its parts are chosen, and
 # only marks its cells, at one bit each.
 _MOST_LISTED_SPLIT_CELLS = 64
+# Up to so many parts, 50 MB of means, are sent to a large table of prompts rather than joined to it.
+_MOST_SENT_PARTS = 32_768
 
 _ROUNDING = 1e-5
 _NO_FLOOR = -1e18
@@ -94,6 +97,14 @@ class _Layout(NamedTuple):
     parts: DataFrame | None
 
 
+class _Parts(NamedTuple):
+    """Parts in order of number. Each row of ``extended`` is a mean, its hope and 1."""
+
+    numbers: np.ndarray
+    cells: np.ndarray
+    extended: np.ndarray
+
+
 class ApproximateIndex(SearchIndex):
     """Entries stored by cell. Scores are exact; some hits may be missed.
 
@@ -120,28 +131,36 @@ class ApproximateIndex(SearchIndex):
 
     def _arranged(self, rows: DataFrame, state: State) -> DataFrame:
         cells = train_cells(rows.where("NOT deleted"), state.n_laid_out, self.width, self.max_cells)
-        rows = materialize(_with_cell(rows, cells), "in-cells")
         extents, parts = np.zeros((len(cells.means), 2)), None
-        for cell, *extent in _extents(rows).collect():
-            extents[cell] = extent
         if cells.sizes.max() > self.part_size:
-            means, rows = self._split(rows.select(*ROW, "cell"), cells)
-            self._parts(state).replace(means.join(_extents(rows), "part"))
+            means, placed = self._split(rows.where("NOT deleted"), cells)
+            self._parts(state).replace(means.join(_extents(placed), "part"))
             parts = self._parts(state).read()
+            in_cells = placed.selectExpr("deleted", "cell AS part", "from_cell AS distance")
+            gone = _with_cell(rows.where("deleted"), cells).select(*ROW, "cell")
+            rows = placed.unionByName(materialize(gone, "deleted"), allowMissingColumns=True)
+        else:
+            rows = in_cells = materialize(_with_cell(rows, cells), "in-cells")
+        for cell, *extent in _extents(in_cells).collect():
+            extents[cell] = extent
         matrices = zip([np.hstack([*cells[:-1], extents]), cells.scatter], self._paths(state))
         side_by_side(self.spark, [partial(save_matrix, self.spark, *each) for each in matrices])
         self._layouts = {state.layout: _Layout(cells, *extents.T, parts)}
         stored = self._as_stored(rows, state)
         return stored if parts else _in_order(stored)
 
-    def _split(self, rows: DataFrame, cells: Cells) -> tuple[DataFrame, DataFrame]:
-        """``split_cells``, after which the entries of a sharded cell choose among all its parts."""
-        means, placed = split_cells(rows.where("NOT deleted"), cells, self.part_size)
+    def _split(self, live: DataFrame, cells: Cells) -> tuple[DataFrame, DataFrame]:
+        """``split_cells``, after which the entries of a sharded cell choose among all its parts.
+
+        They find their cell on the way there, and keep their distance ``from_cell``.
+        """
+        in_cells = _with_cell(live, cells).selectExpr(*ROW, "cell", "distance AS from_cell")
+        means, placed = split_cells(in_cells, cells, self.part_size)
         if sharded := np.flatnonzero(shard_counts(cells) > 1).tolist():
             is_sharded = one_of("cell", sharded)
             moved = _in_order(self._with_part(placed.where(is_sharded), means))
             placed = placed.where(~is_sharded).unionByName(materialize(moved, "in-parts"))
-        return means, placed.unionByName(rows.where("deleted"), allowMissingColumns=True)
+        return means, placed
 
     def _extend(self, rows: DataFrame, n_rows: int, state: State, tag: str) -> bool:
         """An entry joins a cell or part only within its radius, so the stored bounds stay true."""
@@ -201,11 +220,14 @@ class ApproximateIndex(SearchIndex):
         if self.probing.exact:
             cells, hopes = cells._replace(scatter=np.eye(self.width)), layout.radius
         most_listed = self._most_listed(layout) if by_floor else math.inf
-        marked = by_floor and bool(layout.parts)
-        probes = _with_hopeful_cells(asking, cells, hopes, n_best, by_floor, most_listed, marked)
-        if layout.parts:
-            probes = materialize(probes, "probed-cells")
-            hope = F.col("radius") if self.probing.exact else reach * F.col("spread")
+        route = partial(_with_hopeful_cells, asking, cells, hopes, n_best, by_floor, most_listed)
+        hope = F.col("radius") if self.probing.exact else reach * F.col("spread")
+        if not layout.parts:
+            probes = route(marked=False)
+        elif not fits_broadcast(asking) and layout.parts.count() <= _MOST_SENT_PARTS:
+            probes = route(marked=False, sent=self._sent_parts(layout.parts, hope))
+        else:
+            probes = materialize(route(marked=by_floor), "probed-cells")
             parts = self._hopeful_parts(probes, layout.parts, hope, n_best, by_floor)
             probes = probes.drop("scopes").join(parts.hint("merge"), "prompt_id", "left")
         strays = f"array({STRAYS}L)" if with_strays else "array()"
@@ -217,6 +239,13 @@ class ApproximateIndex(SearchIndex):
         """A prompt that reaches more cells than this is compared with all entries."""
         return max(_FEW_CELLS, len(layout.radius) / 2) if self.probing.exact else math.inf
 
+    def _sent_parts(self, parts: DataFrame, hope: Column) -> Broadcast[_Parts]:
+        held = parts.select("part", "cell", "embedding", hope.alias("hope")).toArrow()
+        numbers, cells, means, hopes = (each.combine_chunks() for each in held.sort_by("part"))
+        extended = np.column_stack([unpack(means, self.width), hopes, np.ones(len(held))])
+        sent = _Parts(numbers.to_numpy(), cells.to_numpy(), extended.astype(np.float32))
+        return self.spark.sparkContext.broadcast(sent)
+
     def _hopeful_parts(
         self, probes: DataFrame, parts: DataFrame, hope: Column, n_best: int, by_floor: bool
     ) -> DataFrame:
@@ -351,12 +380,14 @@ def _with_hopeful_cells(
     by_floor: bool,
     most_listed: float,
     marked: bool,
+    sent: Broadcast[_Parts] | None = None,
 ) -> DataFrame:
     """The usable prompts, packed, with their hopeful cells as ``scopes``.
 
     ``deviation`` is that of a prompt's scores in a cell whose spread is 1. A prompt that has probed
     nothing yet and hopes for more than ``most_listed`` cells lists none, and ``is_everywhere``.
     ``marked`` cells are also the set bits of ``marks``, which take the place of a long list.
+    If the cells' parts are ``sent`` along, the scopes are the hopeful ones of those instead.
     """
     means, scatter = cells.means, cells.scatter
 
@@ -368,7 +399,8 @@ def _with_hopeful_cells(
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_cell = np.column_stack([means, hopes])
-        scopes = np.append(np.arange(len(means)), _EVERYWHERE)
+        scopes = np.append(sent.value.numbers if sent else np.arange(len(means)), _EVERYWHERE)
+        per_part = sent.value.extended.astype(np.float64) if sent else None
         for batch in in_steps(batches, _PROMPTS_PER_STEP):
             usable, vectors = usable_rows(batch["embedding"], means.shape[1])
             if not len(some := batch.drop_columns("embedding").filter(usable)):
@@ -379,6 +411,12 @@ def _with_hopeful_cells(
             is_new = some["probed"].value_lengths().to_numpy() == 0
             is_everywhere = is_new & (is_chosen.sum(axis=1) > most_listed)
             is_chosen[is_everywhere] = False
+            if sent:
+                lowering = -some["floor"].to_numpy() * by_floor
+                extended = np.column_stack([vectors, deviations, lowering]).astype(np.float32)
+                excess, in_cells = extended @ per_part.T, is_chosen.take(sent.value.cells, axis=1)
+                is_best = _highest(np.where(in_cells, excess, -np.inf), n_best)
+                is_chosen = in_cells & (is_best | by_floor & (excess >= 0))
             marks = [row.tobytes() if marked else b"" for row in np.packbits(is_chosen, axis=1)]
             is_wide = marked & (is_chosen.sum(axis=1, keepdims=True) > _MOST_LISTED_SPLIT_CELLS)
             owners, chosen = np.nonzero(np.hstack([is_chosen & ~is_wide, is_wide]))
@@ -397,6 +435,18 @@ def _with_hopeful_cells(
     return asking.mapInArrow(probe, f"{kept}, {added}, scopes array<long>")
 
 
+def _highest(scores: np.ndarray, n: int) -> np.ndarray:
+    """A mask of each row's n highest scores. Of those that tie, the first ones win."""
+    if not 0 < n < scores.shape[1]:
+        return np.full(scores.shape, n > 0)
+    last = np.partition(scores, -n, axis=1)[:, [-n]]
+    is_high = scores >= last
+    surplus = is_high.sum(axis=1) - n
+    for row in np.flatnonzero(surplus > 0):
+        is_high[row, np.flatnonzero(scores[row] == last[row])[-surplus[row] :]] = False
+    return is_high
+
+
 def extended_by(width: int, first: Column, second: Column) -> Column:
     """The packed ``embedding`` with two more numbers."""
 

@@ -13,7 +13,8 @@ hits, and the blocks meet in one of three ways:
 * Otherwise both sides are shuffled into tiles of bounded size. Scopes are hashed to buckets, and a
   bucket that is large on either side, such as that of a hot patient, is cut into a grid of tiles.
 * If that would copy the rows many times, as it does where most prompts meet most entries, the
-  entries are stored once instead, and swept past each block of prompts.
+  entries are stored once instead, and swept past each block of prompts. Where the blocks are few,
+  that also pays for rows with only a few scopes, such as a patient's name and record number.
 """
 
 from __future__ import annotations
@@ -56,9 +57,10 @@ _ROWS_PER_BUCKET = 2_048
 _MAX_BUCKETS = 1 << 20
 _MAX_TASKS = 1 << 17
 
-# Tiles may shuffle so many copies in all, or so many for each row, before a sweep is considered.
+# Tiles may shuffle so many copies in all, or each row once, before a sweep is considered.
 _FEW_COPIES = 1 << 16
-_COPIES_PER_ROW = 2
+# They never shuffle more than so many for each row, however much a sweep has to read.
+_MOST_COPIES_PER_ROW = 4
 # Reading this many stored rows costs about as much as shuffling and sorting one.
 _READS_PER_COPY = 8
 _BLOCK_BYTES = 24 << 20
@@ -243,8 +245,9 @@ def _meet_in_tiles(
     grids, n_tiles = _grids(sizes, cores, tile_side)
     copies = np.dot(sizes["prompts"], grids["across"]) + np.dot(sizes["entries"], grids["down"])
     n_blocks = math.ceil(asked.bytes(search.width) / _BLOCK_BYTES)
-    are_many = copies > max(_FEW_COPIES, _COPIES_PER_ROW * (asked.rows + offered.rows))
-    if are_many and n_blocks * offered.rows <= _READS_PER_COPY * copies:
+    reading_is_cheaper = n_blocks * offered.rows <= _READS_PER_COPY * copies
+    per_row = 1 if reading_is_cheaper else _MOST_COPIES_PER_ROW
+    if copies > max(_FEW_COPIES, per_row * (asked.rows + offered.rows)):
         return _sweep_entries(prompts, n_blocks, entries, search)
 
     # A prompt goes to one row of its bucket's grid and an entry to one column: they meet once.
