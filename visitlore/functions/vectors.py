@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import TypeVar
 
 import numpy as np
@@ -131,6 +132,28 @@ def packed(column: str, width: int = EMBEDDING_WIDTH) -> Column:
     return as_bytes(column)
 
 
+class SparseRows:
+    """A matrix that is held without its zeros. Indexing it gives some rows in full."""
+
+    def __init__(self, matrices: Iterable[np.ndarray], width: int):
+        steps = []
+        for matrix in chain([np.empty((0, width), np.float32)], matrices):
+            positions = np.nonzero(kept := matrix != 0)[1].astype(np.int32)
+            steps.append((kept.sum(axis=1), positions, matrix[kept]))
+        self.sizes, self.positions, self.values = map(np.concatenate, zip(*steps))
+        self.ends, self.width = self.sizes.cumsum(), width
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        sizes, matrix = self.sizes[rows], np.zeros((len(rows), self.width), self.values.dtype)
+        at = np.repeat(self.ends[rows] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+        matrix[np.repeat(np.arange(len(rows)), sizes), self.positions[at]] = self.values[at]
+        return matrix
+
+    def lengths(self) -> np.ndarray:
+        owners = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.sqrt(np.bincount(owners, self.values.astype(np.float64) ** 2, len(self.sizes)))
+
+
 def in_slices(rows: Rows, size: int) -> Iterator[Rows]:
     """The rows, so many at a time, without copying them."""
     return (rows[start : start + size] for start in range(0, len(rows), size))

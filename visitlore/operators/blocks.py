@@ -2,7 +2,7 @@
 
 A single-precision matrix product, widened by its worst rounding error, shortlists the pairs that
 could be hits. Only those are scored in double precision, so results are exact and do not depend
-on how Spark cut the blocks.
+on how Spark cut the blocks. For counts of words, sums of bytes take the place of the product.
 """
 
 from __future__ import annotations
@@ -16,20 +16,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
 
-from visitlore.functions.vectors import in_slices, row_lengths, row_products
+from visitlore.functions.vectors import SparseRows, in_slices, row_lengths, row_products
 from visitlore.operators.conditions import Condition
+from visitlore.operators.word_counts import EntryCounts, PromptCounts
 
 INNER_PRODUCT = "inner_product"
 L2 = "l2"
 
 # Gives a mask of a table's usable rows, and their vectors as a single-precision matrix.
-ReadVectors = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+ReadVectors = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | SparseRows]]
 
 _PRODUCT_SHAPE = (512, 2_048)
 _PAIRS_WORTH_A_PRODUCT = 128
+_SHAPE_WORTH_COUNTING = (256, 1_024)
 _PAIRS_PER_OUTPUT = 1 << 18
 _PAIRS_PER_RESCORE = 256
 _STRIPES_PER_HIT = 16
+_ENTRIES_PER_COPY_CHECK = 8_192
+# The best hits are sorted anew once so many candidates wait for each of them.
+_WAITING_PER_HIT = 0.5
 
 _BEST_FIRST = [("asker", "ascending"), ("score", "descending"), ("record_id", "ascending")]
 
@@ -55,13 +60,19 @@ class Selection:
         if self.k is not None and self.k < 1:
             raise ValueError("k must be at least 1")
 
+    @property
+    def is_plain_top(self) -> bool:
+        """Whether the hits are the best k by inner product, and nothing else decides."""
+        return self.threshold is None and self.metric == INNER_PRODUCT and not self.conditions
+
 
 class Block:
     """The usable rows of one side, which has an id, ``scopes``, and what ``vectors`` reads."""
 
     def __init__(self, rows: pa.Table, id_column: str, vectors: ReadVectors):
         usable, self.vectors = vectors(rows)
-        self.lengths = row_lengths(self.vectors)
+        self.is_sparse = isinstance(self.vectors, SparseRows)
+        self.lengths = self.vectors.lengths() if self.is_sparse else row_lengths(self.vectors)
         self.rows = rows.drop({"embedding", "document"} & {*rows.column_names}).filter(usable)
         self.ids = self.rows[id_column].combine_chunks()
         self.scopes = self.rows["scopes"].combine_chunks()
@@ -82,7 +93,10 @@ def block_hits(
     selection: Selection,
     compared: Accumulator | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """The prompts' hits among the offered entries that they share a scope with."""
+    """The prompts' hits among the offered entries that they share a scope with.
+
+    Prompts may be held as ``SparseRows`` if the selection ``is_plain_top``.
+    """
     comparison = _Comparison(prompts, selection)
     found = (hits for rows in offered for hits in comparison.candidates(rows, vectors))
     for hits in comparison.best_of(found) if selection.k else found:
@@ -101,6 +115,7 @@ class _Comparison:
         self.askers = prompts.members(self.scopes)
         lowest = -np.inf if selection.threshold is None else selection.threshold
         self.floors = np.full(len(prompts.ids), lowest, dtype=np.float64)
+        self.counted: dict[int, PromptCounts] = {}
 
     def candidates(self, rows: pa.Table, vectors: ReadVectors) -> Iterator[pa.Table]:
         """The pairs that reach their floor: ``asker``, a prompt's row, ``record_id``, ``score``."""
@@ -119,17 +134,23 @@ class _Comparison:
 
     def best_of(self, candidates: Iterable[pa.Table]) -> list[pa.Table]:
         """Each prompt's best ``k`` distinct candidates, as at most one table."""
-        best = []
+        best, waiting, n_waiting = [], [], 0
         for more in filter(len, candidates):
-            hits = pa.concat_tables([*best, more]).combine_chunks().sort_by(_BEST_FIRST)
-            askers, ids = hits["asker"].to_numpy(), hits["record_id"]
-            is_new = (askers[1:] != askers[:-1]) | pc.not_equal(ids[1:], ids[:-1]).to_numpy()
-            hits = hits.filter(np.append(True, is_new))
-            places = _places_in_runs(hits["asker"].to_numpy())
-            last = hits.filter(places == self.k - 1)
-            np.maximum.at(self.floors, last["asker"].to_numpy(), last["score"].to_numpy())
-            best = [hits.filter(places < self.k)]
-        return best
+            waiting.append(more)
+            n_waiting += len(more)
+            if n_waiting >= _WAITING_PER_HIT * sum(map(len, best)):
+                best, waiting, n_waiting = [self._best(best + waiting)], [], 0
+        return [self._best(best + waiting)] if waiting else best
+
+    def _best(self, candidates: list[pa.Table]) -> pa.Table:
+        hits = pa.concat_tables(candidates).combine_chunks().sort_by(_BEST_FIRST)
+        askers, ids = hits["asker"].to_numpy(), hits["record_id"]
+        is_new = (askers[1:] != askers[:-1]) | pc.not_equal(ids[1:], ids[:-1]).to_numpy()
+        hits = hits.filter(np.append(True, is_new))
+        places = _places_in_runs(hits["asker"].to_numpy())
+        last = hits.filter(places == self.k - 1)
+        np.maximum.at(self.floors, last["asker"].to_numpy(), last["score"].to_numpy())
+        return hits.filter(places < self.k)
 
     def _shortlists(self, entries: Block) -> Iterator[np.ndarray]:
         """Rows of prompts and entries that include all hits, as arrays of shape (2, pairs)."""
@@ -145,13 +166,36 @@ class _Comparison:
         for scope in np.flatnonzero(n_pairs >= _PAIRS_WORTH_A_PRODUCT):
             asking, offered = (side[scope].values.to_numpy() for side in (self.askers, holders))
             if self.k and len(offered) > _STRIPES_PER_HIT * self.k and not self.conditions:
-                offered = _first_copies(entries.vectors, offered, self.k)
-            for columns in in_slices(offered, _PRODUCT_SHAPE[1]):
-                vectors, lengths = entries.vectors[columns], entries.lengths[columns]
-                for rows in in_slices(asking, _PRODUCT_SHAPE[0]):
-                    admitted = self._admitted(rows[:, None], entries, columns)
-                    askers, places = self._possible_hits(rows, vectors, lengths, admitted)
-                    yield np.stack([askers, columns[places]])
+                steps = in_slices(offered, _ENTRIES_PER_COPY_CHECK)
+                offered = np.hstack([_first_copies(entries.vectors, s, self.k) for s in steps])
+            is_large = np.greater_equal((len(asking), len(offered)), _SHAPE_WORTH_COUNTING).all()
+            if self.prompts.is_sparse and is_large:
+                yield from self._added(scope, asking, entries, offered)
+            else:
+                yield from self._multiplied(asking, entries, offered)
+
+    def _added(
+        self, scope: int, asking: np.ndarray, entries: Block, offered: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The shortlist by sums of counts. Pairs of which either side has none are multiplied."""
+        if scope not in self.counted:
+            self.counted[scope] = PromptCounts(self.prompts.vectors, asking)
+        prompts, held = self.counted[scope], EntryCounts(entries.vectors, offered)
+        yield from prompts.possible_hits(held, self.floors, self.k)
+        yield from self._multiplied(prompts.rows, entries, held.others)
+        is_zero = self.prompts.lengths[prompts.others] == 0
+        yield from self._multiplied(prompts.others[~is_zero], entries, offered)
+        yield from self._multiplied(prompts.others[is_zero], entries, offered[: self.k])
+
+    def _multiplied(
+        self, asking: np.ndarray, entries: Block, offered: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        for columns in in_slices(offered, _PRODUCT_SHAPE[1]):
+            vectors, lengths = entries.vectors[columns], entries.lengths[columns]
+            for rows in in_slices(asking, _PRODUCT_SHAPE[0]):
+                admitted = self._admitted(rows[:, None], entries, columns)
+                askers, places = self._possible_hits(rows, vectors, lengths, admitted)
+                yield np.stack([askers, columns[places]])
 
     def _admitted(self, askers: np.ndarray, entries: Block, holders: np.ndarray) -> np.ndarray:
         pairs = self.prompts.rows, askers, entries.rows, holders

@@ -28,7 +28,10 @@ _TEXTS_PER_STEP = 2_048
 
 
 class Encoder(Protocol):
-    """Encoders of one ``name`` give the same vectors."""
+    """Encoders of one ``name`` give the same vectors.
+
+    One whose vectors are scaled counts of words may say that it ``counts_words``, to search faster.
+    """
 
     name: str
     width: int
@@ -47,6 +50,7 @@ class HashingEncoder:
 
     width: int = EMBEDDING_WIDTH
     name = "hashing"
+    counts_words = True
 
     def load(self) -> Encode:
         return self.encode

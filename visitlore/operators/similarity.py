@@ -15,6 +15,9 @@ hits, and the blocks meet in one of three ways:
 * If that would copy the rows many times, as it does where most prompts meet most entries, the
   entries are stored once instead, and swept past each block of prompts. Where the blocks are few,
   that also pays for rows with only a few scopes, such as a patient's name and record number.
+
+Prompts that are counts of words are held without their zeros. A block then takes many more of them,
+so that the documents are read and embedded only a few times.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlore.functions.vectors import in_steps, usable_rows
+from visitlore.functions.vectors import SparseRows, in_slices, in_steps, usable_rows
 from visitlore.operators.balance import broadcast_limit, join_multiplied, spread
 from visitlore.operators.blocks import Block, Selection, block_hits
 from visitlore.operators.encoders import Encoder
@@ -67,6 +70,14 @@ _BLOCK_BYTES = 24 << 20
 # A task makes several copies of the entries that it compares at once.
 _ENTRIES_PER_STEP = 8_192
 
+# A task that holds counts of words needs most of its memory for the prompts' hits.
+_HITS_PER_BLOCK = 3 << 19
+_MOST_COUNTED_PROMPTS = 1 << 18
+# Adding counts pays on long rows of entries, which are embedded a few at a time.
+_COUNTED_PER_STEP = 32_768
+_COUNTED_STEP_BYTES = 32 << 20
+_VECTORS_PER_STEP = 2_048
+
 
 def nearest(
     prompts: DataFrame,
@@ -110,6 +121,8 @@ def nearest(
         if asked.rows >= _PROMPTS_WORTH_SPREADING and not (encoder or "scope" in entries.columns):
             offered = spread(offered, "record_id")
         hits = _scan_with_prompts(listed, offered, search, _hit_schema(asking, offered))
+    elif search.counts_words and 0 < (n_blocks := search.n_blocks(asked)) <= _READS_PER_COPY:
+        hits = _sweep_entries(asking, n_blocks, offered, search)
     else:
         hits = _meet_in_tiles(asking, offered, search, asked, tile_side)
 
@@ -163,7 +176,22 @@ class _Search:
     encoder: Encoder | None
     compared: Accumulator | None
 
+    @property
+    def counts_words(self) -> bool:
+        return getattr(self.encoder, "counts_words", False) and self.selection.is_plain_top
+
+    def n_blocks(self, asked: _Size) -> int:
+        """Into how many blocks to cut the prompts, so that a task can hold one."""
+        whole = math.ceil(asked.bytes(self.width) / _BLOCK_BYTES)
+        if not self.counts_words:
+            return whole
+        rows = min(_MOST_COUNTED_PROMPTS, _HITS_PER_BLOCK / self.selection.k)
+        return min(whole, math.ceil(max(asked.rows / rows, asked.scope_bytes / _BLOCK_BYTES)))
+
     def hits(self, prompts: pa.Table, entries: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+        if self.counts_words:
+            return self._counted_hits(prompts, entries)
+
         def stored(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             return usable_rows(rows["embedding"], self.width)
 
@@ -177,6 +205,37 @@ class _Search:
         steps = in_steps(entries, _ENTRIES_PER_STEP)
         return block_hits(asking, steps, vectors, self.selection, self.compared)
 
+    def _counted_hits(
+        self, prompts: pa.Table, entries: Iterable[pa.Table]
+    ) -> Iterator[pa.RecordBatch]:
+        def stored(rows: pa.Table) -> tuple[np.ndarray, SparseRows]:
+            steps = list(in_steps(rows["embedding"].chunks, _VECTORS_PER_STEP))
+            masks = [np.zeros(0, bool), *(usable_rows(step, self.width)[0] for step in steps)]
+            vectors = SparseRows((usable_rows(step, self.width)[1] for step in steps), self.width)
+            return np.concatenate(masks), vectors
+
+        def embedded(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            texts = rows["document"].combine_chunks().fill_null("")
+            vectors = np.empty((len(texts), self.width), np.float32)
+            for some, step in zip(*(in_slices(a, _VECTORS_PER_STEP) for a in (texts, vectors))):
+                step[:] = encode(some)
+            return np.ones(len(texts), dtype=bool), vectors
+
+        encode, asking = self.encoder.load(), Block(prompts, "prompt_id", stored)
+        return block_hits(asking, _in_long_steps(entries), embedded, self.selection, self.compared)
+
+
+def _in_long_steps(entries: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    waiting, n_rows, n_bytes = [], 0, 0
+    for rows in in_steps(entries, _VECTORS_PER_STEP):
+        waiting.append(rows)
+        n_rows, n_bytes = n_rows + len(rows), n_bytes + rows.nbytes
+        if n_rows >= _COUNTED_PER_STEP or n_bytes >= _COUNTED_STEP_BYTES:
+            yield pa.concat_tables(waiting)
+            waiting, n_rows, n_bytes = [], 0, 0
+    if waiting:
+        yield pa.concat_tables(waiting)
+
 
 class _Size(NamedTuple):
     rows: int
